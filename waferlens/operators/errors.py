@@ -1,0 +1,23 @@
+"""Rows for the error log that all jobs share."""
+
+from __future__ import annotations
+
+from datetime import date, datetime
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from waferlens.functions.dates import timestamp
+from waferlens.functions.values import as_column
+
+
+def error_rows(
+    failures: DataFrame, app: str, message: Column | str, insert_time: date | datetime | None = None, alert: int = 1
+) -> DataFrame:
+    """One log row per failure, stamped with ``insert_time`` or else the time of this call."""
+    return failures.select(
+        F.lit(app).alias("app"),
+        as_column(message).alias("msg"),
+        timestamp(insert_time or datetime.now()).alias("insert_time"),
+        F.lit(alert).alias("alert"),
+    )

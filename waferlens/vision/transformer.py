@@ -1,0 +1,183 @@
+"""A vision transformer with 16-pixel patches and a two-class head (Dosovitskiy et al., 2021).
+
+Tensors carry their customary PyTorch names and shapes, so a trained ViT-B/16 loads as it is. Each layer returns its
+output and a function that takes the gradient at that output, records its own tensors' gradients, and returns the
+gradient at its input.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Sequence
+from functools import partial
+
+import numpy as np
+
+from waferlens.vision import transforms
+from waferlens.vision.models import Network, Tensors
+from waferlens.vision.transforms import GRID_SIZE, PATCH_SIZE
+
+Layer = Callable[[np.ndarray], tuple[np.ndarray, Callable[[np.ndarray, dict], np.ndarray]]]
+
+_NORM_EPSILON = 1e-6
+# The approximation of erf in Abramowitz and Stegun, formula 7.1.26, which is accurate to 1.5e-7.
+_ERF_SCALE = 0.3275911
+_ERF_POLYNOMIAL = (1.061405429, -1.453152027, 1.421413741, -0.284496736, 0.254829592)
+
+
+class VisionTransformer(Network):
+    """Width and depth follow from the tensors. ViT-B/16 has width 768, depth 12 and 12 attention ``heads``."""
+
+    examples_at_once = 4
+
+    def __init__(self, tensors: Tensors, heads: int = 12):
+        self.tensors = dict(tensors)
+        self.heads = heads
+
+    @classmethod
+    def untrained(cls, width: int = 768, depth: int = 12, heads: int = 12, seed: int = 0) -> VisionTransformer:
+        """A network with small random weights."""
+        random = np.random.default_rng(seed)
+        shapes = {"patch_embed.proj": (width, 3, PATCH_SIZE, PATCH_SIZE), "norm": (width,), "head": (2, width)}
+        for block in range(depth):
+            shapes |= {
+                f"blocks.{block}.norm1": (width,),
+                f"blocks.{block}.attn.qkv": (3 * width, width),
+                f"blocks.{block}.attn.proj": (width, width),
+                f"blocks.{block}.norm2": (width,),
+                f"blocks.{block}.mlp.fc1": (4 * width, width),
+                f"blocks.{block}.mlp.fc2": (width, 4 * width),
+            }
+        tensors = {"cls_token": np.zeros((1, 1, width)), "pos_embed": random.normal(size=(1, 1 + GRID_SIZE**2, width))}
+        for name, shape in shapes.items():
+            fan_in = math.prod(shape[1:])
+            tensors[f"{name}.weight"] = random.normal(0, 0.5 / fan_in**0.5, shape) if shape[1:] else np.ones(shape)
+            tensors[f"{name}.bias"] = np.zeros(shape[0])
+        return cls({name: tensor.astype(np.float32) for name, tensor in tensors.items()}, heads)
+
+    def prepare(self, pictures):
+        return transforms.model_inputs(pictures)
+
+    def settings(self):
+        return {"heads": self.heads}
+
+    def forward(self, inputs):
+        logits, undo = _chain(self._layers(), inputs)
+
+        def backward(slope):
+            gradients = {}
+            undo(slope, gradients)
+            return gradients
+
+        return logits, backward
+
+    def predict(self, inputs):
+        for layer in self._layers():
+            inputs = layer(inputs)[0]
+        return inputs
+
+    def _layers(self) -> list[Layer]:
+        def layer(method, *name):
+            return partial(method, ".".join(name))
+
+        layers = [self._embed]
+        for number in range(sum(name.endswith("norm1.bias") for name in self.tensors)):
+            block = f"blocks.{number}"
+            attend = [layer(self._linear, block, "attn.qkv"), self._attention, layer(self._linear, block, "attn.proj")]
+            expand = [layer(self._linear, block, "mlp.fc1"), _gelu, layer(self._linear, block, "mlp.fc2")]
+            layers.append(partial(_residual, [layer(self._norm, block, "norm1"), *attend]))
+            layers.append(partial(_residual, [layer(self._norm, block, "norm2"), *expand]))
+        return [*layers, _class_token, layer(self._norm, "norm"), layer(self._linear, "head")]
+
+    def _linear(self, name, values):
+        weight = self.tensors[f"{name}.weight"]
+        matrix, rows = weight.reshape(len(weight), -1), values.reshape(-1, values.shape[-1])
+
+        def backward(slope, gradients):
+            slope = slope.reshape(len(rows), -1)
+            gradients[f"{name}.weight"] = (slope.T @ rows).reshape(weight.shape)
+            gradients[f"{name}.bias"] = slope.sum(axis=0)
+            return (slope @ matrix).reshape(values.shape)
+
+        return (rows @ matrix.T + self.tensors[f"{name}.bias"]).reshape(*values.shape[:-1], -1), backward
+
+    def _norm(self, name, values):
+        centred = values - values.mean(axis=-1, keepdims=True)
+        scale = 1 / np.sqrt((centred**2).mean(axis=-1, keepdims=True) + _NORM_EPSILON)
+        unit, weight = centred * scale, self.tensors[f"{name}.weight"]
+
+        def backward(slope, gradients):
+            gradients[f"{name}.weight"] = (slope * unit).reshape(-1, len(weight)).sum(axis=0)
+            gradients[f"{name}.bias"] = slope.reshape(-1, len(weight)).sum(axis=0)
+            slope = slope * weight
+            along = (slope * unit).mean(axis=-1, keepdims=True)
+            return scale * (slope - slope.mean(axis=-1, keepdims=True) - unit * along)
+
+        return unit * weight + self.tensors[f"{name}.bias"], backward
+
+    def _embed(self, inputs):
+        grid = inputs.reshape(len(inputs), 3, GRID_SIZE, PATCH_SIZE, GRID_SIZE, PATCH_SIZE)
+        patches = grid.transpose(0, 2, 4, 1, 3, 5).reshape(len(inputs), GRID_SIZE**2, -1)
+        tokens, undo = self._linear("patch_embed.proj", patches)
+
+        def backward(slope, gradients):
+            gradients["pos_embed"] = slope.sum(axis=0, keepdims=True)
+            gradients["cls_token"] = gradients["pos_embed"][:, :1]
+            return undo(slope[:, 1:], gradients)
+
+        first = self.tensors["cls_token"].repeat(len(inputs), axis=0)
+        return np.concatenate([first, tokens], axis=1) + self.tensors["pos_embed"], backward
+
+    def _attention(self, packed):
+        pictures, tokens, _ = packed.shape
+        queries, keys, values = packed.reshape(pictures, tokens, 3, self.heads, -1).transpose(2, 0, 3, 1, 4)
+        scale = queries.shape[-1] ** -0.5
+        shares = (queries * scale) @ keys.mT
+        shares -= shares.max(axis=-1, keepdims=True)
+        np.exp(shares, out=shares)
+        shares /= shares.sum(axis=-1, keepdims=True)
+        mixed = shares @ values
+
+        def backward(slope, gradients):
+            slope = slope.reshape(pictures, tokens, self.heads, -1).swapaxes(1, 2)
+            at_scores = slope @ values.mT
+            at_scores -= (slope * mixed).sum(axis=-1, keepdims=True)
+            at_scores *= shares
+            parts = np.stack([at_scores @ keys * scale, at_scores.mT @ queries * scale, shares.mT @ slope])
+            return parts.transpose(1, 3, 0, 2, 4).reshape(packed.shape)
+
+        return mixed.swapaxes(1, 2).reshape(pictures, tokens, -1), backward
+
+
+def _chain(layers: Sequence[Layer], values):
+    undos = []
+    for layer in layers:
+        values, undo = layer(values)
+        undos.append(undo)
+
+    def backward(slope, gradients):
+        for undo in reversed(undos):
+            slope = undo(slope, gradients)
+        return slope
+
+    return values, backward
+
+
+def _residual(layers: Sequence[Layer], values):
+    change, undo = _chain(layers, values)
+    return values + change, lambda slope, gradients: slope + undo(slope, gradients)
+
+
+def _class_token(tokens):
+    others = tokens.shape[1] - 1
+    return tokens[:, 0], lambda slope, gradients: np.pad(slope[:, None], ((0, 0), (0, others), (0, 0)))
+
+
+def _gelu(values):
+    bell = np.exp(-0.5 * values * values)
+    term, polynomial = 1 / (1 + _ERF_SCALE / math.sqrt(2) * np.abs(values)), np.zeros_like(values)
+    for coefficient in _ERF_POLYNOMIAL:
+        polynomial += coefficient
+        polynomial *= term
+    below = 0.5 + np.copysign(0.5 - 0.5 * polynomial * bell, values)
+    return values * below, lambda slope, gradients: slope * (below + values * bell / math.sqrt(2 * math.pi))
