@@ -41,6 +41,11 @@ def significant_figures(number: Column | str, digits: int) -> Column:
     return F.when(F.isnan(number), number).when(is_finite(number) & (number > 0), rounded)
 
 
+def digest_columns(content: Column | str) -> list[Column]:
+    """``n_bytes`` and ``body_sha256``, by which two copies of a file can be compared."""
+    return [F.octet_length(content).cast("bigint").alias("n_bytes"), F.sha2(content, 256).alias("body_sha256")]
+
+
 def lookup(key: Column | str, table: Mapping[str, object], strict: bool = False) -> Column:
     """The entry of a small literal table. A null or unlisted key gives null, or fails the query if ``strict``."""
     key = as_column(key)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waferlens.functions.dates import timestamp
@@ -21,3 +23,13 @@ def error_rows(
         timestamp(insert_time or datetime.now()).alias("insert_time"),
         F.lit(alert).alias("alert"),
     )
+
+
+@contextmanager
+def crashes_logged(spark: SparkSession, append: Callable[[DataFrame], None], app: str) -> Iterator[None]:
+    """Put an exception from the block into the error log, where alerting finds it, and raise it again."""
+    try:
+        yield
+    except Exception as error:
+        append(error_rows(spark.range(1), app, F.lit(f"{type(error).__name__}: {error}")))
+        raise

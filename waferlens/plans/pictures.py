@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waferlens.functions.serials import serial_of_picture
+from waferlens.functions.serials import picture_name, serial_of_picture
+from waferlens.functions.values import digest_columns
 from waferlens.jobs.inference import log_unusable_lines
 from waferlens.operators import examples, pictures
 from waferlens.operators.ordering import with_sorted_position
+from waferlens.operators.skew import lookup_join
 from waferlens.plans.common import Workspace
 from waferlens.schemas import CLASSES, LABELLED_SPLITS, SERIAL
 from waferlens.sources import folders, manifests
@@ -64,15 +66,11 @@ def image_folder_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark, data_dir)
     folder = workspace.scratch.path("pictures")
     folders.write_files(workspace.read("image_files"), folder)
-    loaded = folders.read_listed_pictures(workspace.lines(*LABELLED_SPLITS, "test"), folder)
-    digests = loaded.withColumns(
-        {
-            "status": F.when(F.col("content").isNull(), examples.NO_FILE).otherwise(OK),
-            "n_bytes": F.octet_length("content").cast("bigint"),
-            "body_sha256": F.sha2("content", 256),
-        }
-    )
-    found = log_unusable_lines(workspace.scratch.materialize(digests.drop("content")), "scan", workspace.log())
+    lines = workspace.lines(*LABELLED_SPLITS, "test")
+    digests = folders.listed_pictures(lines, folder).select("file_name", *digest_columns("content"))
+    paired = lookup_join(lines.withColumn("file_name", picture_name(SERIAL)), digests, ["file_name"])
+    status = F.when(F.col("n_bytes").isNull(), examples.NO_FILE).otherwise(OK)
+    found = log_unusable_lines(workspace.scratch.materialize(paired.withColumn("status", status)), "scan", workspace.log())
     return found.select("line_id", SERIAL, "n_bytes", "body_sha256")
 
 

@@ -12,6 +12,7 @@ import requests
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waferlens.functions.values import digest_columns
 from waferlens.session import ship_package, shuffle_width
 
 OK = "ok"
@@ -87,10 +88,5 @@ class HttpDownloader:
 
 def download_digests(urls: DataFrame, download: Downloader) -> DataFrame:
     """Each of the distinct links with its ``status`` and, where a body came, ``n_bytes`` and ``body_sha256``."""
-    digests = download(urls).select(
-        "url",
-        "status",
-        F.octet_length("content").cast("bigint").alias("n_bytes"),
-        F.sha2("content", 256).alias("body_sha256"),
-    )
+    digests = download(urls).select("url", "status", *digest_columns("content"))
     return urls.join(digests, "url", "left").fillna({"status": NOT_FOUND})

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waferlens.functions.serials import picture_name
-from waferlens.schemas import LOG_FILES, SERIAL
+from waferlens.schemas import IMAGE_FILES, LOG_FILES, SERIAL
 from waferlens.session import hadoop_path, ship_package, shuffle_width
 
 _MAX_NAME_BYTES = 255
@@ -50,8 +50,8 @@ def write_files(files: DataFrame, folder: str) -> None:
     named.mapInArrow(write_all, "file_name string").write.format("noop").mode("append").save()
 
 
-def read_listed_pictures(lines: DataFrame, folder: str) -> DataFrame:
-    """Add to each manifest line the ``content`` of ``<folder>/<serial>.png``, null if there is no such file.
+def listed_pictures(lines: DataFrame, folder: str) -> DataFrame:
+    """``file_name`` and ``content`` of each ``<serial>.png`` in the folder that a manifest line names, even if empty.
 
     Files are opened by name, so the folder is never listed and may hold any number of them.
     """
@@ -64,12 +64,10 @@ def read_listed_pictures(lines: DataFrame, folder: str) -> DataFrame:
                 for start in range(0, len(batch), _FILES_IN_MEMORY):
                     rows = batch.slice(start, _FILES_IN_MEMORY)
                     contents = pa.array(pool.map(read, rows.column("file_name").to_pylist()), pa.binary())
-                    yield rows.drop_columns("file_name").append_column("content", contents)
+                    yield rows.append_column("content", contents).drop_null()
 
-    name = picture_name(SERIAL)
-    named = lines.withColumn("file_name", F.when(is_file_name(name), name))
-    spread = named.repartition(shuffle_width(lines.sparkSession), "line_id")
-    return spread.mapInArrow(read_all, lines.withColumn("content", F.lit(None).cast("binary")).schema)
+    names = lines.select(picture_name(SERIAL).alias("file_name")).where(is_file_name(F.col("file_name"))).distinct()
+    return names.repartition(shuffle_width(lines.sparkSession), "file_name").mapInArrow(read_all, IMAGE_FILES)
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,11 +105,11 @@ def _uri(spark: SparkSession, folder: str) -> str:
     return hadoop_path(spark, folder)[1].toUri().toASCIIString().replace("s3a://", "s3://", 1)
 
 
-def _file_reader(uri: str) -> Callable[[str | None], bytes | None]:
+def _file_reader(uri: str) -> Callable[[str], bytes | None]:
     store, root = fs.FileSystem.from_uri(uri)
 
-    def read(name: str | None) -> bytes | None:
-        if name is None or not store.get_file_info(f"{root}/{name}").is_file:
+    def read(name: str) -> bytes | None:
+        if not store.get_file_info(f"{root}/{name}").is_file:
             return None
         with store.open_input_stream(f"{root}/{name}", compression=None) as stream:
             return stream.read()

@@ -56,37 +56,34 @@ def marked_writer(rows: DataFrame) -> DataFrameWriter:
 
 
 class Versions:
-    """The subfolders of a location, one for each write to it."""
+    """The numbered subfolders of a location, one for each write to it."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
         self._location = location.rstrip("/")
 
-    def complete(self, pattern: str = "*") -> list[str]:
-        """The subfolders whose write has finished, in order of name."""
-        return [marker.removesuffix("/_SUCCESS") for marker in self._glob(f"{pattern}/_SUCCESS")]
+    def complete(self) -> list[str]:
+        """The subfolders whose write has finished, oldest first."""
+        return _complete_folders(self._spark, self._location, "*") if self._numbers() else []
 
     def next(self, kind: str = _WHOLE) -> str:
         """A new subfolder that sorts after all others, finished or not."""
-        names = [path.rsplit("/", 1)[1] for path in self._glob("[!_.]*")]
-        foreign = [name for name in names if not re.fullmatch(r"\d+-[a-z]+", name)]
+        return f"{self._location}/{max(self._numbers(), default=-1) + 1:010d}-{kind}"
+
+    def _numbers(self) -> list[int]:
+        names = [path.rsplit("/", 1)[1] for path in _glob(self._spark, self._location, "[!_.]*")]
+        foreign = [name for name in names if not re.fullmatch(rf"\d+-({_WHOLE}|{_PATCH})", name)]
         if foreign:
             raise ValueError(f"{self._location} holds {foreign[0]}, so it is not a folder of versions")
-        number = int(names[-1].split("-")[0]) + 1 if names else 0
-        return f"{self._location}/{number:010d}-{kind}"
-
-    def _glob(self, pattern: str) -> list[str]:
-        escaped = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self._location)
-        file_system, path = hadoop_path(self._spark, f"{escaped}/{pattern}")
-        return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
+        return [int(name.split("-")[0]) for name in names]
 
 
 class ParquetTable:
     """A table that one job at a time replaces or merges into.
 
     ``initial`` is its content until the first write, which adopts an existing table without copying it. By default
-    each write stores the whole table. With ``max_patches``, that many merges in a row store only the rows that they
-    touch, so that frequent small merges do not rewrite a large table.
+    each write stores the whole table. With ``max_patches``, that many merges after a whole write store only the rows
+    that they touch, so that frequent small merges do not rewrite a large table.
     """
 
     def __init__(
@@ -153,7 +150,10 @@ class ParquetTable:
         return whole, [folder for folder in folders if folder.endswith(_PATCH) and folder > (whole or "")]
 
     def _has_room_for_patch(self) -> bool:
-        return self._max_patches > 0 and len(self._current()[1]) < self._max_patches
+        if not self._max_patches:
+            return False
+        whole, patches = self._current()
+        return whole is not None and len(patches) < self._max_patches
 
     def _read_patches(self, folders: list[str]) -> DataFrame:
         rows = self._spark.read.schema(StructType([*self._schema]).add(_REMOVED, "boolean")).parquet(*folders)
@@ -174,17 +174,26 @@ class ParquetLog:
         self._spark = spark
         self._location = location.rstrip("/")
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
-        self._versions = Versions(spark, location)
 
     def read(self) -> DataFrame:
         """The rows of all finished appends."""
-        folders = self._versions.complete()
+        folders = _complete_folders(self._spark, self._location, "*")
         if not folders:
             return empty_table(self._spark, self._schema)
         return self._spark.read.schema(self._schema).parquet(*folders)
 
     def append(self, rows: DataFrame, once_as: str | None = None) -> None:
         """Add the rows. Of several appends named ``once_as``, only the first counts, which makes a replay harmless."""
-        if once_as and self._versions.complete(f"{once_as}.*"):
+        if once_as and _complete_folders(self._spark, self._location, f"{once_as}.*"):
             return
         marked_writer(rows.to(self._schema)).parquet(f"{self._location}/{once_as or 'rows'}.{uuid.uuid4().hex}")
+
+
+def _complete_folders(spark: SparkSession, location: str, pattern: str) -> list[str]:
+    return [marker.removesuffix("/_SUCCESS") for marker in _glob(spark, location, f"{pattern}/_SUCCESS")]
+
+
+def _glob(spark: SparkSession, location: str, pattern: str) -> list[str]:
+    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
+    file_system, path = hadoop_path(spark, f"{literal}/{pattern}")
+    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
