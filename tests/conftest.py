@@ -15,6 +15,11 @@ def spark(tmp_path_factory):
         "spark.master": "local[*, 2]",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        # On tables this small, most time goes into starting Python workers anew for each stream and into file renames.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        ),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
     }

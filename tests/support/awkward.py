@@ -119,7 +119,7 @@ _LOGITS = [[0.0, 2.0], [1.5, -1.0], [1000.0, 1000.0], [-3e30, 3e30], [nan, 0.0],
 LOGGED_SCORES = [
     *[("long", epoch, "val", 3 * row, f"H{row}", row % 2, _LOGITS[row % 3]) for epoch in (0, 1) for row in range(131)],
     *[("full", 0, "train", -row * 10**15, None, 1, _LOGITS[row % 2]) for row in range(128)],
-    *[("odd", 4, "val", row, None, label, _LOGITS[row % 9]) for row, label in zip(range(36), cycle([0, 1, None, 2]))] * 2,
+    *[("odd", 4, "val", row, None, [0, 1, None, 2][row % 4], _LOGITS[row % 9]) for row in range(36)] * 2,
     ("never right", 0, "val", 0, "A", 0, [0.0, 2.0]),
     ("never right", 1, "val", 0, "A", 0, [0.0, 1.0, 2.0]),
     ("score-1", 0, "test", 9, "HK7002JUDGED", None, [2.0, 0.0]),

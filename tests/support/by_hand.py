@@ -26,8 +26,9 @@ def readable_files(data_dir):
 def lines_with_pictures(data_dir, manifest, labelled=False):
     """Pairs of line and content, in line order."""
     files = readable_files(data_dir)
-    lines = [row for row in records(data_dir, "manifests") if row.manifest == manifest and row.head_serial_num is not None]
-    lines = sorted((row for row in lines if not labelled or row.label in (0, 1)), key=lambda row: row.line_id)
+    lines = [row for row in records(data_dir, "manifests") if row.manifest == manifest]
+    lines = [row for row in lines if row.head_serial_num is not None and (not labelled or row.label in (0, 1))]
+    lines.sort(key=lambda row: row.line_id)
     return [(row, files[f"{row.head_serial_num}.png"]) for row in lines if f"{row.head_serial_num}.png" in files]
 
 

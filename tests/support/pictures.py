@@ -39,7 +39,8 @@ def encode(samples, filters=(0, 1, 2, 3, 4), depth=8, palette=None, interlaced=F
         above = None
         for y, line in enumerate(_pack(np.concatenate(row), depth) for row in rows if row):
             kind, above = filters[y % len(filters)], above or bytes(len(line))
-            scanlines += bytes([kind, *[(line[i] - _guess(kind, line, above, i, step)) % 256 for i in range(len(line))]])
+            scanlines += bytes([kind])
+            scanlines += bytes((byte - _guess(kind, line, above, i, step)) % 256 for i, byte in enumerate(line))
             above = line
     colour = COLOUR_OF_CHANNELS[channels] if palette is None else 3
     return png_of((width, height, depth, colour, 0, 0, interlaced), scanlines, palette)

@@ -27,8 +27,13 @@ def test_each_failure_affects_only_its_own_link(spark):
         session.mount("https://", CannedAnswers())
         return session
 
+    def convert(body):
+        if not body:
+            raise OSError("no picture")
+        return body.upper()
+
     expected = [
-        ("https://pictures.example/200", "ok", b"body"),
+        ("https://pictures.example/200", "ok", b"BODY"),
         ("https://pictures.example/204", "ok", b""),
         ("https://pictures.example/404", "not_found", None),
         ("https://pictures.example/503", "no_response", None),
@@ -39,4 +44,5 @@ def test_each_failure_affects_only_its_own_link(spark):
         ("https://", "not_found", None),
     ]
     urls = frame(spark, [row[:1] for row in expected], "url string")
-    assert_same_rows(HttpDownloader(1, threads=1, timeout_seconds=3, new_session=new_session)(urls), expected)
+    download = HttpDownloader(1, threads=1, timeout_seconds=3, new_session=new_session, to_png=convert)
+    assert_same_rows(download(urls), expected)

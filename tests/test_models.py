@@ -5,8 +5,11 @@ import pytest
 
 from tests.support import by_hand, pictures
 from tests.support.tables import assert_same_rows
+from waferlens.jobs import training
 from waferlens.plans import classification
-from waferlens.sources.checkpoints import load_exported_model
+from waferlens.plans import training as plans
+from waferlens.plans.common import Workspace
+from waferlens.sources.checkpoints import load_checkpoint, load_exported_model
 from waferlens.vision.adam import cross_entropy
 from waferlens.vision.transformer import VisionTransformer
 
@@ -28,7 +31,7 @@ def textbook_logits(tensors, image):
         unit = (x - x.mean(axis=-1, keepdims=True)) / np.sqrt(x.var(axis=-1, keepdims=True) + 1e-6)
         return unit * tensors[f"{name}.weight"] + tensors[f"{name}.bias"]
 
-    patches = [image[:, row : row + 16, column : column + 16] for row in range(0, 224, 16) for column in range(0, 224, 16)]
+    patches = [image[:, y : y + 16, x : x + 16] for y in range(0, 224, 16) for x in range(0, 224, 16)]
     embedded = [(tensors["patch_embed.proj.weight"] * patch).sum(axis=(1, 2, 3)) for patch in patches]
     x = np.vstack([tensors["cls_token"][0], embedded + tensors["patch_embed.proj.bias"]]) + tensors["pos_embed"][0]
     for block in ("blocks.0", "blocks.1"):
@@ -50,7 +53,8 @@ def expected_scores(data_dir, logits_of):
 
 def test_an_exported_transformer_scores_as_the_textbook_says(spark, awkward_dir, transformer, tmp_path):
     np.savez(tmp_path / "model.npz", **{f"model.{name}": tensor for name, tensor in transformer.tensors.items()})
-    scores = classification.batch_inference(spark, awkward_dir, load_exported_model(str(tmp_path / "model.npz"), heads=2))
+    model = load_exported_model(str(tmp_path / "model.npz"), heads=2)
+    scores = classification.batch_inference(spark, awkward_dir, model)
     expected = expected_scores(awkward_dir, lambda image: textbook_logits(transformer.tensors, image))
     assert_same_rows(scores.select("line_id", "logit_intact", "logit_deformed"), expected, tolerance=1e-4)
 
@@ -66,6 +70,47 @@ def test_the_gradient_of_every_tensor_matches_finite_differences(transformer):
         assert (gradients[name] * nudge).sum() == pytest.approx((up - down) / 2, rel=1e-3), name
 
 
+def test_training_changes_every_layer_of_a_transformer(spark, awkward_dir, transformer, error_log, tmp_path):
+    workspace, folder = Workspace(spark, awkward_dir), training.TrainingFolder(spark, str(tmp_path / "run"))
+    lines, files = workspace.read("manifests"), workspace.pictures()
+    examples = training.prepare_examples(lines, files, error_log, workspace.scratch, whole_pictures=True)
+    training.train(examples, transformer, folder, training.Hyperparameters((1e-3,)))
+    saved = load_checkpoint(spark, folder.best).network
+    assert all(np.abs(saved.tensors[name] - tensor).max() > 1e-5 for name, tensor in transformer.tensors.items())
+    validated = by_hand.lines_with_pictures(awkward_dir, "val", labelled=True)
+    expected = [(line.line_id, saved.logits([pictures.decode(content)])[0].tolist()) for line, content in validated]
+    assert_same_rows(folder.validation_scores.read().where("kind = 'best'").select("line_id", "logits"), expected)
+
+
+def test_a_new_transformer_learns_to_classify_held_out_pictures(spark, sample_dir):
+    epochs = sorted(plans.train_transformer(spark, sample_dir).collect())
+    assert epochs[-1].val_loss < epochs[0].val_loss
+    assert max(epoch.val_acc for epoch in epochs) >= 0.75
+
+
+def test_without_a_model_file_a_transformer_is_trained_for_scoring(spark, awkward_dir):
+    scores = plans.transformer_inference(spark, awkward_dir)
+    expected = [(line.line_id, 1.0) for line, _ in by_hand.lines_with_pictures(awkward_dir, "test")]
+    assert_same_rows(scores.selectExpr("line_id", "probability_intact + probability_deformation"), expected)
+
+
+def test_a_patch_contributes_what_is_lost_by_swapping_it_for_the_background(spark, awkward_dir):
+    live = by_hand.checkpoint(awkward_dir)
+    known = [pictures.features(content) for _, content in by_hand.lines_with_pictures(awkward_dir, "train")]
+
+    def margin(features):
+        return features @ live.weights_deformed + live.bias_deformed - features @ live.weights_intact - live.bias_intact
+
+    expected = []
+    for line, content in by_hand.lines_with_pictures(awkward_dir, "test"):
+        own = pictures.features(content)
+        swapped = [np.where(np.arange(588) % 196 == patch, np.mean(known, axis=0), own) for patch in range(196)]
+        losses = [margin(own) - margin(features) for features in swapped]
+        strongest = divmod(int(np.abs(losses).argmax()), 14)
+        expected.append((line.line_id, line.head_serial_num, margin(own), *strongest, losses))
+    assert_same_rows(plans.patch_attribution(spark, awkward_dir), expected)
+
+
 def onnx_channel_means():
     """An ONNX graph, in protobuf wire format, whose logits are the mean red and the mean blue of the input."""
 
@@ -97,4 +142,5 @@ def test_an_onnx_model_gets_the_normalised_pictures(spark, awkward_dir, tmp_path
     (tmp_path / "model.onnx").write_bytes(onnx_channel_means())
     scores = classification.batch_inference(spark, awkward_dir, load_exported_model(str(tmp_path / "model.onnx")))
     expected = sorted(expected_scores(awkward_dir, lambda image: (image[0].mean(), image[2].mean())))
-    np.testing.assert_allclose(sorted(scores.select("line_id", "logit_intact", "logit_deformed").collect()), expected, atol=1e-4)
+    logits = scores.select("line_id", "logit_intact", "logit_deformed").collect()
+    np.testing.assert_allclose(sorted(logits), expected, atol=1e-4)

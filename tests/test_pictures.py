@@ -1,4 +1,5 @@
 import math
+from itertools import product
 
 import numpy as np
 import pytest
@@ -27,7 +28,8 @@ def test_decoding_agrees_with_the_image_source_of_spark(spark, sample_dir, tmp_p
     coloured = [row for row in plans.image_decode(spark, sample_dir).collect() if row.channels == 3]
     for row in coloured:
         (tmp_path / row.file_name).write_bytes(files[row.file_name])
-    decoded = spark.read.format("image").load(str(tmp_path)).selectExpr("substring_index(image.origin, '/', -1)", "image.data")
+    images = spark.read.format("image").load(str(tmp_path))
+    decoded = images.selectExpr("substring_index(image.origin, '/', -1)", "image.data")
     blue_first = [(row.file_name, np.frombuffer(row.pixels, np.uint8).reshape(-1, 3)[:, ::-1]) for row in coloured]
     assert_same_rows(decoded, [(name, pixels.tobytes()) for name, pixels in blue_first])
 
@@ -61,7 +63,7 @@ def test_patch_features(spark, data_dir):
 
 def test_random_flips_mirror_an_independent_half_each_epoch(spark, data_dir):
     originals, rows = readable(data_dir), plans.image_random_flip(spark, data_dir).collect()
-    assert sorted((row.file_name, row.epoch) for row in rows) == [(name, e) for name in sorted(originals) for e in (0, 1)]
+    assert sorted((row.file_name, row.epoch) for row in rows) == sorted(product(originals, (0, 1)))
     for row in rows:
         assert row.pixels == plain.rgb(originals[row.file_name])[:, :: -1 if row.flipped else 1].tobytes()
     first, second = ({row.file_name for row in rows if row.flipped and row.epoch == epoch} for epoch in (0, 1))

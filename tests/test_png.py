@@ -27,7 +27,8 @@ def test_pictures_of_mixed_shapes_survive_encoding(kinds):
 @pytest.mark.parametrize("depth", [1, 2, 4, 8])
 def test_palettes_and_low_depths_are_widened_to_eight_bits(depth, interlaced):
     samples, palette = noise(1, 7, 13, 1) >> (8 - depth), noise(2, 1, 2**depth)[0]
-    grey, coloured = decode_all([encode(samples, depth=depth, palette=p, interlaced=interlaced) for p in (None, palette)])
+    contents = [encode(samples, depth=depth, palette=colours, interlaced=interlaced) for colours in (None, palette)]
+    grey, coloured = decode_all(contents)
     np.testing.assert_array_equal(grey, samples.astype(int) * 255 // (2**depth - 1))
     np.testing.assert_array_equal(coloured, palette[samples[:, :, 0]])
 

@@ -57,13 +57,14 @@ def test_training_stops_where_the_history_report_says(spark, stopping):
         (run, next((epoch for epoch in range(16) if stopping.is_due(series[: epoch + 1])), None), 15)
         for run, series in losses.items()
     ]
-    assert_same_rows(history.stop_epochs(frame(spark, rows, "run_id string, epoch int, val_loss double"), stopping), expected)
+    logged = frame(spark, rows, "run_id string, epoch int, val_loss double")
+    assert_same_rows(history.stop_epochs(logged, stopping), expected)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, configure, how):
     configure(NO_SHORTCUTS)
-    rows = spark.range(3000).selectExpr("CASE id % 4 WHEN 0 THEN 6 WHEN 1 THEN 7 WHEN 2 THEN id END AS key", "id % 5 AS x")
+    rows = spark.range(3000).selectExpr("array(6, 7, id, NULL)[id % 4] AS key", "id % 5 AS x")
     lookup = spark.range(0, 3000, 3).selectExpr("id AS key", "explode(array(1, 2)) AS y")
     assert_same_rows(lookup_join(rows, lookup, ["key"], how), rows.join(lookup, "key", how))
 

@@ -62,8 +62,8 @@ def failing_once(monkeypatch, target, method, after_doing_it):
 
 
 def classify(workspace, results, source, progress, download=None):
-    download = download or workspace.downloader()
-    job = ClassifyStream(workspace.spark, results, workspace.log(), download, workspace.head(), progress, lambda: RUN_TIME)
+    download, model = download or workspace.downloader(), workspace.head()
+    job = ClassifyStream(workspace.spark, results, workspace.log(), download, model, progress, lambda: RUN_TIME)
     job.start(source).awaitTermination()
 
 
@@ -136,7 +136,7 @@ def test_the_streamed_feed_equals_one_merge(workspace, awkward_dir, deliver, pro
     assert_same_rows(quarantine.read(), [row for row in awkward.MEASUREMENT_FEED if None in row[1:4]])
 
 
-def test_pictures_are_scored_once_as_they_land(spark, workspace, awkward_dir, error_log, tmp_path, progress, monkeypatch):
+def test_pictures_are_scored_once_as_they_land(workspace, awkward_dir, error_log, tmp_path, progress, monkeypatch):
     inbox, scores = tmp_path / "pictures", workspace.log("scores", PICTURE_SCORES)
     inbox.mkdir()
     files = dict(awkward.IMAGE_FILES)
@@ -144,13 +144,15 @@ def test_pictures_are_scored_once_as_they_land(spark, workspace, awkward_dir, er
     def land(*names):
         for name in names:
             (inbox / name).write_bytes(files[name])
-        follow_pictures(arriving_pictures(spark, str(inbox)), workspace.head(), scores, error_log, progress).awaitTermination()
+        arriving = arriving_pictures(workspace.spark, str(inbox))
+        follow_pictures(arriving, workspace.head(), scores, error_log, progress).awaitTermination()
 
     failing_once(monkeypatch, error_log, "append", after_doing_it=True)
     with pytest.raises(Exception, match="power cut"):
         land("A.png", "CUT.png", "UPPER.PNG")
     land("007.png", "HALF.png.tmp")
-    logits = {serial: pictures.logits(files[f"{serial}.png"], by_hand.checkpoint(awkward_dir)) for serial in ("A", "007")}
+    live = by_hand.checkpoint(awkward_dir)
+    logits = {serial: pictures.logits(files[f"{serial}.png"], live) for serial in ("A", "007")}
     assert_same_rows(scores.read(), [(serial, *pictures.verdict(pair)) for serial, pair in logits.items()])
     assert [row.msg for row in error_log.read().collect()] == ["bad_image: file CUT.png"]
 
@@ -167,11 +169,20 @@ def test_a_head_leaves_the_waiting_list_for_good(spark, workspace, awkward_dir,
     assert_same_rows(waiting.read(), report.where("NOT linked_elsewhere").drop("linked_elsewhere"))
 
 
-def test_daily_intake_counts_a_row_once_however_often_it_comes(workspace, awkward_dir, deliver, progress):
+def test_daily_intake_counts_a_row_once_however_often_it_comes(workspace, awkward_dir, deliver, progress, monkeypatch):
     counts = workspace.table("intake", monitors.DAILY_INTAKE, ["capture_day"])
-    for rows in scattered(awkward.SOURCE_IMAGES * 2):
+
+    def drain(rows):
         monitors.follow_daily_intake(deliver(rows, schemas.SOURCE_IMAGES), counts, progress).awaitTermination()
-    assert_matches_sql(counts.read(), awkward_dir, reports.DAILY_INTAKE_SQL)
+
+    first, second, third = scattered(awkward.SOURCE_IMAGES * 2)
+    drain(first)
+    for after_doing_it in (False, True):
+        failing_once(monkeypatch, counts, "put", after_doing_it)
+        with pytest.raises(Exception, match="power cut"):
+            drain(second)
+    drain(third)
+    assert_matches_sql(counts.read().drop("last_batch"), awkward_dir, reports.DAILY_INTAKE_SQL)
 
 
 def test_late_epochs_correct_the_status_of_a_running_monitor(spark, workspace, awkward_dir, deliver, progress):

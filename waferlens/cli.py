@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from waferlens import schemas
 from waferlens.jobs import classify, inference, measurements, training
@@ -21,7 +22,7 @@ from waferlens.sources.downloads import ArchiveDownloader, Downloader, HttpDownl
 from waferlens.sources.tables import ParquetLog, ParquetTable
 from waferlens.streaming.batches import PATCHES_BETWEEN_REWRITES, arriving_rows
 from waferlens.streaming.classify import ClassifyStream
-from waferlens.vision.models import Classifier, LinearHead
+from waferlens.vision.models import Classifier, LinearHead, OnnxClassifier
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -61,8 +62,11 @@ def _score(spark: SparkSession, error_log: ParquetLog, options: argparse.Namespa
 
 def _train(spark: SparkSession, error_log: ParquetLog, options: argparse.Namespace) -> None:
     """Train the given model, or else a new linear head, on labelled pictures."""
-    train, val = (manifests.read_manifest(spark, getattr(options, name), name, True) for name in schemas.LABELLED_SPLITS)
-    lines, network = train.unionByName(val), options.model and _model(spark, options)
+    train = manifests.read_manifest(spark, options.train, "train", labelled=True)
+    lines = train.unionByName(manifests.read_manifest(spark, options.val, "val", labelled=True))
+    network = _model(spark, options) if options.model else None
+    if isinstance(network, OnnxClassifier):
+        raise ValueError("An ONNX model can only score; export its state dict as .npz to train it")
     settings = training.Hyperparameters(
         options.learning_rates, options.batch_size, options.epochs, options.seed, options.shards
     )
@@ -76,8 +80,10 @@ def _train(spark: SparkSession, error_log: ParquetLog, options: argparse.Namespa
 def _merge(spark: SparkSession, error_log: ParquetLog, options: argparse.Namespace) -> None:
     """Merge a feed into a measurements table."""
     feed, policy = standard_names(spark.read.parquet(options.feed)), measurements.POLICIES[options.policy]
-    initial = options.initial and standard_names(spark.read.parquet(options.initial))
-    initial = initial or measurements.feed_changes(feed).limit(0)
+    if options.initial:
+        initial = standard_names(spark.read.parquet(options.initial))
+    else:
+        initial = measurements.feed_changes(feed).where(F.lit(False))
     initial = as_text(initial) if policy.as_text else initial
     table = ParquetTable(spark, options.table, initial.schema, schemas.MEASUREMENT_KEY, initial)
     measurements.merge_feed(feed, table, ParquetLog(spark, options.quarantine, feed.schema), policy)

@@ -27,7 +27,8 @@ def fine_tune(
     """
     if has_checkpoint(examples.sparkSession, location):
         raise FileExistsError(f"{location} holds a checkpoint already; resume it or use a new location")
-    return _descend(examples, network, AdamState.starting_at(network.flatten()), location, steps, learning_rate, save_every)
+    start = AdamState.starting_at(network.flatten())
+    return _descend(examples, network, start, location, steps, learning_rate, save_every)
 
 
 def resume_fine_tuning(examples: DataFrame, location: str, steps: int, save_every: int = 25) -> list[EpochFigures]:

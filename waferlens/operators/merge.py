@@ -66,8 +66,8 @@ def new_rows(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> Data
 
 def tag_changes(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``status``: ``UPDATE`` where the target holds the row's key, else ``INSERT``. Keys may repeat."""
-    tagged = lookup_join(changes, target.select(*keys, F.lit(UPDATE).alias("status")), keys)
-    return tagged.fillna({"status": INSERT})
+    known = matching_rows(target.select(*keys), changes.select(*keys).distinct(), keys)
+    return lookup_join(changes, known.withColumn("status", F.lit(UPDATE)), keys).fillna({"status": INSERT})
 
 
 def update(target: DataFrame, changes: DataFrame, keys: Sequence[str], keep: Collection[str] = ()) -> DataFrame:

@@ -27,7 +27,7 @@ _TENSORS_PER_GROUP = 64
 
 
 def map_pictures(
-    files: DataFrame, compute: Callable[[Pictures], Sequence], schema: str, group_size: int = 2048
+    files: DataFrame, compute: Callable[[Pictures], Sequence], schema: str, group_size: int = 8192
 ) -> DataFrame:
     """Replace ``content`` by the flag ``decoded`` and by the columns in ``schema``, which are null where it is false.
 
@@ -64,6 +64,11 @@ def to_arrow(values: Sequence, arrow_type: pa.DataType) -> pa.Array:
     return pa.array(values, arrow_type)
 
 
+def is_bulky(rows: DataFrame) -> bool:
+    """Whether an operator's result still holds the pictures in some form, rather than a few figures about them."""
+    return not {"content", "pixels", "values", "features", "contributions"}.isdisjoint(rows.columns)
+
+
 def decodable(pictures: DataFrame) -> DataFrame:
     """The rows of an operator's result whose content was a complete picture."""
     return pictures.where("decoded").drop("decoded")
@@ -106,8 +111,8 @@ def random_flips(files: DataFrame, key: str, epochs: int, seed: int = DEFAULT_SE
     """As `to_rgb`, once per ``epoch``, mirrored left to right in the repeatable half of rows marked ``flipped``."""
 
     def both_ways(pictures: Pictures) -> list:
-        rgb = [transforms.to_rgb(picture) for picture in pictures]
-        return [*_dimensions(rgb)[:2], [each.tobytes() for each in rgb], [each[:, ::-1].tobytes() for each in rgb]]
+        ways = [[transforms.to_rgb(picture[:, ::step]).tobytes() for picture in pictures] for step in (1, -1)]
+        return [*_dimensions(pictures)[:2], *ways]
 
     decoded = map_pictures(files, both_ways, "width int, height int, pixels binary, mirrored binary")
     drawn = for_each_epoch(decoded, epochs).withColumn("flipped", is_mirrored(key, "epoch", seed))
@@ -142,8 +147,7 @@ def resize_statistics(files: DataFrame, probe_row: int, probe_column: int) -> Da
 
     def figures(picture: np.ndarray) -> tuple[float, float, float]:
         values = transforms.resize(picture)
-        mean_square = sum(np.vdot(plane, plane) for plane in values) / values.size
-        return values.mean(), np.sqrt(mean_square), values[0, probe_row, probe_column]
+        return values.mean(), np.sqrt(np.vdot(values, values) / values.size), values[0, probe_row, probe_column]
 
     return map_pictures(
         files,

@@ -39,12 +39,9 @@ def missing_links(source: DataFrame) -> DataFrame:
 
 
 def daily_intake(source: DataFrame) -> DataFrame:
-    """Distinct source rows per day of capture, with those that lack a link or arrived over 24 hours late.
-
-    This also works on a stream.
-    """
+    """Source rows per day of capture, with those that lack a link or arrived over 24 hours late."""
     is_late = F.col("insert_date") > F.col(TAKEN) + F.expr("INTERVAL 24 HOURS")
-    days = source.where(F.col(TAKEN).isNotNull()).distinct().groupBy(F.col(TAKEN).cast("date").alias("capture_day"))
+    days = source.where(F.col(TAKEN).isNotNull()).groupBy(F.col(TAKEN).cast("date").alias("capture_day"))
     return days.agg(
         F.count("*").alias("source_rows"),
         F.count_if(~non_empty(LINK)).alias("missing_links"),

@@ -14,7 +14,7 @@ from waferlens import schemas
 from waferlens.functions.scores import verdict_columns
 from waferlens.functions.values import non_empty
 from waferlens.operators.ordering import DEFAULT_BATCH_SIZE
-from waferlens.operators.pictures import Pictures, map_pictures
+from waferlens.operators.pictures import Pictures, is_bulky, map_pictures
 from waferlens.operators.selection import with_origin
 from waferlens.operators.skew import lookup_join
 from waferlens.schemas import LINK, SERIAL
@@ -53,7 +53,7 @@ def attach_downloads(rows: DataFrame, downloads: DataFrame, link: str = LINK) ->
     """
     status = F.when((F.col("status") == OK) & ~F.col("decoded"), BAD_IMAGE).otherwise(F.col("status"))
     outcomes = downloads.withColumn("status", status).drop("decoded").withColumnRenamed("url", link)
-    return lookup_join(rows, outcomes, [link]).fillna({"status": NOT_FOUND})
+    return lookup_join(rows, outcomes, [link], bulky=is_bulky(outcomes)).fillna({"status": NOT_FOUND})
 
 
 def score_links(rows: DataFrame, download: Downloader, model: Classifier, link: str = LINK) -> DataFrame:

@@ -2,38 +2,64 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waferlens.session import shuffle_width
+from waferlens.session import fits_broadcast, shuffle_width
 
 _KEY_HASH = "_key_hash"
 _SALT = "_salt"
-# The smallest share that Spark's frequent-items summary accepts.
-_MIN_SHARE = 1e-4
+_MAX_HOT_KEYS = 1000
+_PIECES_PER_PARTITION = 16
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", bulky: bool = False
+) -> DataFrame:
     """Join ``rows``, whose keys may repeat without limit, to a ``lookup`` of any size with few rows per key.
 
-    A first pass over the key columns finds every key that would fill half a shuffle partition by itself; there are
-    at most twice as many as partitions. The rows of those keys are salted over all partitions, and only their
-    ``lookup`` rows are copied to meet them. Adaptive execution cannot do this when ``lookup`` is an aggregate on the
-    key, as it is in most uses here. ``rows`` is computed twice, so it should be a scan or a materialized table.
+    A lookup within the session's broadcast threshold is broadcast, unless it is ``bulky``: Spark cannot estimate the
+    size of pictures or features that a Python stage makes. Otherwise a pass over the keys of ``rows``, which should
+    therefore be a scan or a materialized table, finds the hot ones. Their rows are salted over many partitions, and
+    only their lookup rows are copied to meet them. Adaptive execution does not split a hot key when the other side is
+    an aggregate on the key, as it is in most uses here.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the unmatched lookup rows")
     if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
         raise TypeError(f"The keys {list(keys)} must have the same types on both sides")
-    salts = 2 * shuffle_width(rows.sparkSession)
+    if not bulky and fits_broadcast(lookup):
+        joined = rows.join(F.broadcast(lookup), list(keys), how)
+    else:
+        joined = _salted_join(rows, lookup.hint("merge") if bulky else lookup, keys, how)
+    return joined.select(*rows.columns, *[name for name in joined.columns if name not in rows.columns])
+
+
+def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     left, right = (side.withColumn(_KEY_HASH, F.xxhash64(*keys)) for side in (rows, lookup))
-    frequent = left.freqItems([_KEY_HASH], max(1 / salts, _MIN_SHARE)).first()[0]
-    is_frequent = F.expr(f"{_KEY_HASH} IN ({', '.join(map(str, frequent))})" if frequent else "false")
+    hot = _pieces_of_hot_keys(left)
+    if not hot:
+        return rows.join(lookup, list(keys), how)
+    counts = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
+    pieces = F.when(F.col(_KEY_HASH).isin(*hot), counts[F.col(_KEY_HASH)]).otherwise(1)
     # The row's content spreads different rows and the partition id spreads copies; a retried task repeats both.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
-    left = left.withColumn(_SALT, F.when(is_frequent, salt).otherwise(0))
-    right = right.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_frequent, salts - 1).otherwise(0))))
-    joined = left.drop(_KEY_HASH).join(right.drop(_KEY_HASH), [*keys, _SALT], how).drop(_SALT)
-    return joined.select(*rows.columns, *[name for name in joined.columns if name not in rows.columns])
+    salt = F.when(pieces > 1, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), pieces)).otherwise(0)
+    left = left.withColumn(_SALT, salt).drop(_KEY_HASH)
+    right = right.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1))).drop(_KEY_HASH)
+    return left.join(right, [*keys, _SALT], how).drop(_SALT)
+
+
+def _pieces_of_hot_keys(rows: DataFrame) -> dict[int, int]:
+    """By key hash, into how many pieces to cut each key that would fill half a shuffle partition by itself.
+
+    The counts come from a sketch of fixed size. They only steer the balance and cannot change the join's result.
+    """
+    partitions = shuffle_width(rows.sparkSession)
+    at_most = min(2 * partitions, _MAX_HOT_KEYS)
+    top_keys = F.expr(f"approx_top_k({_KEY_HASH}, {at_most}, {16 * at_most})")
+    total, counts = rows.select(_KEY_HASH).coalesce(partitions).agg(F.count("*"), top_keys).first()
+    pieces = partitions * _PIECES_PER_PARTITION
+    return {key: math.ceil(pieces * count / total) for key, count in counts if count > total / at_most}

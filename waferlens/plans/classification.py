@@ -26,7 +26,9 @@ from waferlens.sources.tables import KeyedTable
 from waferlens.vision.models import Classifier
 
 
-def classify_job(workspace: Workspace, results: KeyedTable | None = None, model: Classifier | None = None) -> ClassifyJob:
+def classify_job(
+    workspace: Workspace, results: KeyedTable | None = None, model: Classifier | None = None
+) -> ClassifyJob:
     """The hourly job, by default on a working copy of the stored results and with the live model."""
     return ClassifyJob(
         results=results or workspace.working_copy("stored_results", RESULT_KEY),
@@ -112,7 +114,7 @@ def batch_inference(spark: SparkSession, data_dir: str, model: Classifier | None
     """Score the pictures of the test manifest, by default with the live model, and return the saved scores."""
     workspace = Workspace(spark, data_dir)
     scores = workspace.table("scores", inference.MANIFEST_SCORES)
-    lines, files = workspace.lines("test"), workspace.read("image_files")
+    lines, files = workspace.lines("test"), workspace.pictures()
     inference.score_manifest(lines, files, model or workspace.head(), scores, workspace.log())
     return scores.read()
 

@@ -13,7 +13,7 @@ from waferlens import schemas
 from waferlens.session import Scratch
 from waferlens.sources.checkpoints import registered_head
 from waferlens.sources.downloads import ArchiveDownloader
-from waferlens.sources.tables import ParquetLog, ParquetTable, read_table
+from waferlens.sources.tables import ParquetLog, ParquetTable, read_pictures, read_table
 from waferlens.vision.models import LinearHead
 
 RUN_TIME = datetime(2025, 3, 1)
@@ -34,6 +34,10 @@ class Workspace:
         """A standard table."""
         return read_table(self.spark, self._data_dir, name)
 
+    def pictures(self, name: str = "image_files") -> DataFrame:
+        """A standard table of pictures that are about to be decoded."""
+        return read_pictures(self.spark, self._data_dir, name)
+
     def lines(self, *manifests: str) -> DataFrame:
         """The lines of the named manifests."""
         return manifest_lines(self.spark, self._data_dir, *manifests)
@@ -44,7 +48,7 @@ class Workspace:
 
     def downloader(self) -> ArchiveDownloader:
         """Downloads that ``url_bodies`` answers."""
-        return ArchiveDownloader(self.read("url_bodies"))
+        return ArchiveDownloader(self.pictures("url_bodies"))
 
     def table(self, name: str, schema: StructType | str, keys: Sequence[str] = (), **options) -> ParquetTable:
         """An output table."""

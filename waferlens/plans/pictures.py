@@ -15,46 +15,46 @@ from waferlens.plans.common import Workspace
 from waferlens.schemas import CLASSES, LABELLED_SPLITS, SERIAL
 from waferlens.sources import folders, manifests
 from waferlens.sources.downloads import OK
-from waferlens.sources.tables import read_table
+from waferlens.sources.tables import read_pictures
 
 
 def image_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every file of the picture folder as pixels, or marked as unreadable."""
-    return pictures.decode(read_table(spark, data_dir, "image_files"))
+    return pictures.decode(read_pictures(spark, data_dir))
 
 
 def image_to_rgb(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every readable picture in three colour channels."""
-    return pictures.decodable(pictures.to_rgb(read_table(spark, data_dir, "image_files")))
+    return pictures.decodable(pictures.to_rgb(read_pictures(spark, data_dir)))
 
 
 def image_resize(spark: SparkSession, data_dir: str, probe_row: int = 70, probe_column: int = 90) -> DataFrame:
     """Summary figures of every readable picture at 224 by 224; `pictures.resized` gives the whole pictures."""
-    files = read_table(spark, data_dir, "image_files")
+    files = read_pictures(spark, data_dir)
     return pictures.decodable(pictures.resize_statistics(files, probe_row, probe_column))
 
 
 def image_random_flip(spark: SparkSession, data_dir: str, epochs: int = 2) -> DataFrame:
     """Every readable picture for each epoch, with a repeatable random half mirrored as in training."""
-    flips = pictures.random_flips(read_table(spark, data_dir, "image_files"), "file_name", epochs)
+    flips = pictures.random_flips(read_pictures(spark, data_dir), "file_name", epochs)
     return pictures.decodable(flips).select("file_name", "epoch", "flipped", "width", "height", "pixels")
 
 
 def image_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary figures per channel of every picture's model input; `pictures.model_inputs` gives the whole inputs."""
-    return pictures.input_statistics(read_table(spark, data_dir, "image_files"))
+    return pictures.input_statistics(read_pictures(spark, data_dir))
 
 
 def patch_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the feature table on which a linear head is trained and scored."""
     workspace = Workspace(spark, data_dir)
-    return workspace.stored("features", pictures.decodable(pictures.patch_features(workspace.read("image_files"))))
+    return workspace.stored("features", pictures.decodable(pictures.patch_features(workspace.pictures())))
 
 
 def labelled_image_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled line with its picture's size and whether it is fit for training; the unfit ones are logged."""
     workspace = Workspace(spark, data_dir)
-    lines, files = workspace.lines(*LABELLED_SPLITS), workspace.read("image_files")
+    lines, files = workspace.lines(*LABELLED_SPLITS), workspace.pictures()
     paired = examples.labelled_examples(lines, files, pictures.describe)
     paired = workspace.scratch.materialize(paired.select(*lines.columns, "status", "width", "height"))
     log_unusable_lines(paired, "train", workspace.log())
@@ -65,13 +65,13 @@ def image_folder_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the pictures as loose files, then load each manifest line's file and give its size and digest."""
     workspace = Workspace(spark, data_dir)
     folder = workspace.scratch.path("pictures")
-    folders.write_files(workspace.read("image_files"), folder)
+    folders.write_files(workspace.pictures(), folder)
     lines = workspace.lines(*LABELLED_SPLITS, "test")
     digests = folders.listed_pictures(lines, folder).select("file_name", *digest_columns("content"))
     paired = lookup_join(lines.withColumn("file_name", picture_name(SERIAL)), digests, ["file_name"])
     status = F.when(F.col("n_bytes").isNull(), examples.NO_FILE).otherwise(OK)
-    found = log_unusable_lines(workspace.scratch.materialize(paired.withColumn("status", status)), "scan", workspace.log())
-    return found.select("line_id", SERIAL, "n_bytes", "body_sha256")
+    paired = workspace.scratch.materialize(paired.withColumn("status", status))
+    return log_unusable_lines(paired, "scan", workspace.log()).select("line_id", SERIAL, "n_bytes", "body_sha256")
 
 
 IMAGE_FOLDER_SCAN_SQL = """

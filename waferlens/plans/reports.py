@@ -113,7 +113,7 @@ WHERE peg_class IS NOT NULL AND input_links IS DISTINCT FROM peg_from_core_url_b
 
 def daily_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct source rows per day of capture, with missing links and late arrivals."""
-    return quality.daily_intake(read_table(spark, data_dir, "source_images"))
+    return quality.daily_intake(read_table(spark, data_dir, "source_images").distinct())
 
 
 DAILY_INTAKE_SQL = """

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import io
 import tempfile
 import uuid
 import weakref
@@ -10,6 +9,7 @@ import zipfile
 from collections.abc import Mapping
 from pathlib import Path
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -19,6 +19,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression takes longer than planning most queries.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Micro-batches and epochs repeat more generated classes than the 100 that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 _contexts_with_package = weakref.WeakSet()
@@ -34,6 +36,16 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate of the size of ``rows``, which for files follows from their lengths."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor reaches. Only a session on a single machine may leave it unset."""
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
@@ -91,15 +103,11 @@ def ship_package(spark: SparkSession) -> None:
     package = Path(__file__).parent
     # Inside an archive, the package came through --py-files and the executors have it already.
     if package.is_dir():
-        archive = io.BytesIO()
+        # Spark serves the archive to every executor that joins, so it is kept with the application's own files.
+        archive = Path(SparkFiles.getRootDirectory(), uuid.uuid4().hex, f"{package.name}-modules.zip")
+        archive.parent.mkdir()
         with zipfile.ZipFile(archive, "w") as members:
             for module in package.rglob("*.py"):
                 members.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        file_system, path = hadoop_path(spark, Scratch(spark).path(f"{package.name}-{uuid.uuid4().hex}.zip"))
-        stream = file_system.create(path)
-        try:
-            stream.write(archive.getvalue())
-        finally:
-            stream.close()
-        context.addPyFile(path.toUri().toString())
+        context.addPyFile(str(archive))
     _contexts_with_package.add(context)

@@ -9,13 +9,10 @@ from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from waferlens.sources.tables import ParquetTable
+from waferlens.sources.tables import ParquetTable, small_table
 from waferlens.vision.adam import AdamState
 from waferlens.vision.models import Classifier, LinearHead, Network, OnnxClassifier
 from waferlens.vision.transformer import VisionTransformer
@@ -68,7 +65,7 @@ def checkpoint_rows(spark: SparkSession, checkpoints: Sequence[Checkpoint]) -> D
         for name, tensor in network.tensors.items():
             values = {kind: tensors[name].ravel() for kind, tensors in vectors.items()}
             rows.append({**shared, "tensor": name, "dtype": tensor.dtype.name, "shape": tensor.shape, **values})
-    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(CHECKPOINT))))
+    return small_table(spark, rows, CHECKPOINT)
 
 
 def checkpoint_from(rows: DataFrame) -> Checkpoint:
@@ -102,7 +99,7 @@ def load_checkpoint(spark: SparkSession, location: str) -> Checkpoint:
 
 
 def registered_heads(registry: DataFrame) -> dict[str, LinearHead]:
-    """The linear heads, by name, in a ``model_checkpoints`` table: a handful of rows that does not grow with the data."""
+    """The linear heads, by name, in a ``model_checkpoints`` table, which has one row per model and no more."""
     return {
         row.checkpoint_name: LinearHead(
             {"weight": [row.weights_intact, row.weights_deformed], "bias": [row.bias_intact, row.bias_deformed]}

@@ -50,13 +50,15 @@ class HttpDownloader:
     """Downloads ``http`` and ``https`` links on the executors, checking certificates.
 
     At most ``partitions * threads`` requests are open at a time. ``new_session`` runs once per task and is the place
-    for credentials, proxies, retries and a private certificate authority.
+    for credentials, proxies, retries and a private certificate authority. For servers that do not send PNG,
+    ``to_png`` converts each body; one for which it raises ``OSError`` or ``ValueError`` is passed on as it came.
     """
 
     partitions: int | None = None
     threads: int = 8
     timeout_seconds: float = 30.0
     new_session: Callable[[], requests.Session] = requests.Session
+    to_png: Callable[[bytes], bytes] = bytes
 
     def __call__(self, urls: DataFrame) -> DataFrame:
         ship_package(urls.sparkSession)
@@ -81,9 +83,12 @@ class HttpDownloader:
             return NOT_FOUND, None
         except requests.RequestException:
             return NO_RESPONSE, None
-        if response.ok:
+        if not response.ok:
+            return NOT_FOUND if response.status_code in _GONE else NO_RESPONSE, None
+        try:
+            return OK, self.to_png(response.content)
+        except (OSError, ValueError):
             return OK, response.content
-        return NOT_FOUND if response.status_code in _GONE else NO_RESPONSE, None
 
 
 def download_digests(urls: DataFrame, download: Downloader) -> DataFrame:

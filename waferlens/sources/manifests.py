@@ -17,20 +17,16 @@ LABEL_HEADER = "Type"
 _CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def read_manifest(spark: SparkSession, location: str, name: str, labelled: bool) -> DataFrame:
+def read_manifest(spark: SparkSession, location: str, name: str, labelled: bool, multi_line: bool = False) -> DataFrame:
     """One manifest, a CSV file or a folder of them, as ``line_id, manifest, head_serial_num, label``.
 
     ``line_id`` follows the order of the files and of their lines. A label that is no whole number is null.
+    ``multi_line`` allows line breaks inside quotes, at the price that Spark cannot split a large file.
     """
-    raw = _reader(spark, labelled).csv(location)
-    # A file with quoted line breaks is never split, so its lines get ascending numbers.
-    lines = raw.select(
-        F.lit(name).alias("manifest"),
-        *_parsed_columns(labelled),
-        F.col("_metadata.file_path").alias("file"),
-        F.monotonically_increasing_id().alias("line"),
-    )
-    numbered = with_sorted_position(lines, ["file", "line"], start=1)
+    raw = _reader(spark, labelled).option("multiLine", multi_line).csv(location)
+    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("line"))
+    lines = raw.select(F.lit(name).alias("manifest"), *_parsed_columns(labelled), place.alias("place"))
+    numbered = with_sorted_position(lines, ["place"], start=1)
     return numbered.select(F.col("position").alias("line_id"), "manifest", SERIAL, "label")
 
 

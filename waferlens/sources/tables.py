@@ -8,20 +8,24 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from typing import Protocol
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from waferlens import schemas
 from waferlens.operators import merge
-from waferlens.session import hadoop_path
+from waferlens.session import estimated_bytes, hadoop_path
 
 _WHOLE = "whole"
 _PATCH = "patch"
 _REMOVED = "_removed"
+# Spark does not cut files into splits smaller than this.
+_SMALLEST_SPLIT_BYTES = 4 << 20
 
 
 class KeyedTable(Protocol):
@@ -45,9 +49,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.BY_TABLE[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """A table that the optimizer knows to be empty."""
-    return spark.createDataFrame([], schema).where(F.lit(False))
+def read_pictures(spark: SparkSession, data_dir: str, name: str = "image_files") -> DataFrame:
+    """A standard table of pictures, ready to be decoded on all cores.
+
+    Decoding takes far longer than reading, so a table too small to give each core a split is shuffled by its key.
+    A larger one is left as it lies.
+    """
+    files, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    is_small = estimated_bytes(files) < cores * _SMALLEST_SPLIT_BYTES
+    return files.repartition(cores, files.columns[0]) if is_small else files
+
+
+def small_table(spark: SparkSession, rows: Sequence[Mapping], schema: StructType | str) -> DataFrame:
+    """A table from a few rows at hand, such as a model's tensors. It is sent through Arrow and its size is known."""
+    fields = as_struct(schema)
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(fields)), fields)
+
+
+def as_struct(schema: StructType | str) -> StructType:
+    """A schema in which every column may be null, as it may in any file."""
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
 
 
 def marked_writer(rows: DataFrame) -> DataFrameWriter:
@@ -97,7 +118,7 @@ class ParquetTable:
     ):
         self.keys = list(keys)
         self._spark = spark
-        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
+        self._schema = as_struct(schema)
         self._versions = Versions(spark, location)
         self._initial = initial
         self._max_patches = max_patches
@@ -107,8 +128,10 @@ class ParquetTable:
         whole, patches = self._current()
         if whole:
             rows = self._spark.read.schema(self._schema).parquet(whole)
+        elif self._initial is not None:
+            rows = self._initial.to(self._schema)
         else:
-            rows = empty_table(self._spark, self._schema) if self._initial is None else self._initial.to(self._schema)
+            rows = small_table(self._spark, [], self._schema)
         return self._patched(rows, self._read_patches(patches)) if patches else rows
 
     def is_written(self) -> bool:
@@ -173,13 +196,13 @@ class ParquetLog:
     def __init__(self, spark: SparkSession, location: str, schema: StructType | str):
         self._spark = spark
         self._location = location.rstrip("/")
-        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
+        self._schema = as_struct(schema)
 
     def read(self) -> DataFrame:
         """The rows of all finished appends."""
         folders = _complete_folders(self._spark, self._location, "*")
         if not folders:
-            return empty_table(self._spark, self._schema)
+            return small_table(self._spark, [], self._schema)
         return self._spark.read.schema(self._schema).parquet(*folders)
 
     def append(self, rows: DataFrame, once_as: str | None = None) -> None:

@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from waferlens.session import Scratch
 from waferlens.sources.folders import as_picture_table
+from waferlens.sources.tables import ParquetTable
 
-HOURLY = "1 hour"
 # How many micro-batches in a row store only the rows that they touch, before a table is written whole again.
 PATCHES_BETWEEN_REWRITES = 24
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def arriving_rows(spark: SparkSession, inbox: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
@@ -28,6 +36,13 @@ def arriving_pictures(spark: SparkSession, inbox: str, files_per_batch: int | No
     return as_picture_table(reader.load(inbox))
 
 
+def progress_table(
+    spark: SparkSession, progress: str, name: str, schema: StructType | str, keys: Sequence[str] = ()
+) -> ParquetTable:
+    """A table of a stream's own, kept in its progress folder."""
+    return ParquetTable(spark, f"{progress}/{name}", schema, keys, max_patches=PATCHES_BETWEEN_REWRITES)
+
+
 def start_batches(
     stream: DataFrame, handle: Callable[[DataFrame, str], None], progress: str, every: str | None
 ) -> StreamingQuery:
@@ -47,7 +62,21 @@ def start_batches(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{progress}/checkpoint")
-    return writer.trigger(**trigger).foreachBatch(handle_copy).start()
+    with _state_on_disk(spark):
+        return writer.trigger(**trigger).foreachBatch(handle_copy).start()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """State here never expires and would outgrow the heap, so use RocksDB unless the session chooses otherwise."""
+    unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STATE_ON_DISK[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def _limit(files_per_batch: int | None) -> dict:

@@ -17,8 +17,8 @@ from waferlens.operators.skew import lookup_join
 from waferlens.schemas import LINK, SERIAL, TAKEN
 from waferlens.session import Scratch
 from waferlens.sources.downloads import Downloader
-from waferlens.sources.tables import KeyedTable, ParquetLog, ParquetTable
-from waferlens.streaming.batches import PATCHES_BETWEEN_REWRITES, start_batches
+from waferlens.sources.tables import KeyedTable, ParquetLog
+from waferlens.streaming.batches import progress_table, start_batches
 from waferlens.vision.models import Classifier
 
 _ARRIVAL = f"{SERIAL} string, {LINK} string, {TAKEN} timestamp_ntz, insert_date timestamp_ntz"
@@ -54,9 +54,9 @@ class ClassifyStream:
         self._model = model
         self._progress = progress
         self._clock = clock
-        self._cutoff = ParquetTable(spark, f"{progress}/cutoff", "cutoff timestamp_ntz")
-        self._retries = ParquetTable(spark, f"{progress}/retries", _ARRIVAL)
-        self._verdicts = ParquetTable(spark, f"{progress}/verdicts", _VERDICT, [SERIAL], max_patches=PATCHES_BETWEEN_REWRITES)
+        self._cutoff = progress_table(spark, progress, "cutoff", "cutoff timestamp_ntz")
+        self._retries = progress_table(spark, progress, "retries", _ARRIVAL)
+        self._verdicts = progress_table(spark, progress, "verdicts", _VERDICT, [SERIAL])
 
     def start(self, source: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow ``source`` at an interval such as ``"1 hour"``, or without one until it is drained."""
@@ -89,15 +89,13 @@ class ClassifyStream:
         ``date_before`` is the picture date that the head had stored before the stream, which an undated row keeps.
         """
         heads = rows.select(SERIAL).distinct()
-        stored = self._results.read().select(F.col("hd_num").alias(SERIAL), F.struct("peg_class", TAKEN).alias("stored"))
-        given = self._verdicts.read().select(SERIAL, F.struct(_precedence().alias("rank"), "date_before").alias("given"))
-        standing = merge.matching_rows(stored, heads, [SERIAL]).join(
-            merge.matching_rows(given, heads, [SERIAL]), SERIAL, "full"
-        )
-        is_ours = F.col("given").isNotNull()
-        is_open = F.when(is_ours, _precedence() > F.col("given.rank")).otherwise(F.col("stored.peg_class").isNull())
-        date_before = F.when(is_ours, F.col("given.date_before")).otherwise(F.col(f"stored.{TAKEN}"))
-        open_rows = lookup_join(rows, standing, [SERIAL]).where(is_open)
+        stored = self._results.read().select(F.col("hd_num").alias(SERIAL), "peg_class", F.col(TAKEN).alias("date_now"))
+        given = self._verdicts.read().select(SERIAL, _precedence().alias("to_beat"), "date_before")
+        stored, given = (merge.matching_rows(table, heads, [SERIAL]) for table in (stored, given))
+        is_ours = F.col("to_beat").isNotNull()
+        is_open = F.when(is_ours, _precedence() > F.col("to_beat")).otherwise(F.col("peg_class").isNull())
+        date_before = F.when(is_ours, F.col("date_before")).otherwise(F.col("date_now"))
+        open_rows = lookup_join(rows, stored.join(given, SERIAL, "full"), [SERIAL]).where(is_open)
         return open_rows.select(*rows.columns, date_before.alias("date_before")).distinct()
 
 

@@ -9,7 +9,7 @@ from waferlens.jobs.measurements import WAREHOUSE, MergePolicy, feed_changes, un
 from waferlens.operators import merge
 from waferlens.schemas import MEASUREMENT_KEY
 from waferlens.sources.tables import KeyedTable, ParquetLog, ParquetTable
-from waferlens.streaming.batches import PATCHES_BETWEEN_REWRITES, start_batches
+from waferlens.streaming.batches import progress_table, start_batches
 
 
 def follow_feed(
@@ -27,7 +27,7 @@ def follow_feed(
     """
     changes = feed_changes(feed, policy)
     key_schema = changes.select(*MEASUREMENT_KEY).schema
-    inserted = ParquetTable(feed.sparkSession, f"{progress}/inserted", key_schema, MEASUREMENT_KEY, max_patches=PATCHES_BETWEEN_REWRITES)
+    inserted = progress_table(feed.sparkSession, progress, "inserted", key_schema, MEASUREMENT_KEY)
     return [
         start_batches(changes, lambda changed, _: apply_net_changes(changed, table, inserted, policy), progress, every),
         start_batches(unkeyed_rows(feed), quarantine.append, f"{progress}/quarantine", every),

@@ -9,11 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from waferlens.operators import history, quality
 from waferlens.operators.history import DEFAULT_STOPPING, EarlyStopping
 from waferlens.operators.skew import lookup_join
-from waferlens.sources.tables import ParquetLog, ParquetTable
-from waferlens.streaming.batches import start_batches
+from waferlens.sources.tables import ParquetTable
+from waferlens.streaming.batches import progress_table, start_batches
 
 WAITING_HEADS = "head_serial_num string, missing_rows bigint, latest_date timestamp_ntz"
-DAILY_INTAKE = "capture_day date, source_rows bigint, missing_links bigint, late_rows bigint"
+DAILY_INTAKE = "capture_day date, source_rows bigint, missing_links bigint, late_rows bigint, last_batch string"
 RUN_STATUS = "run_id string, stop_epoch int, kept_epoch int, kept_acc double"
 
 
@@ -32,8 +32,21 @@ def follow_missing_links(
 def follow_daily_intake(
     source: DataFrame, counts: ParquetTable, progress: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``counts`` (`DAILY_INTAKE`, keyed by day) at the `quality.daily_intake` of all rows so far."""
-    return start_batches(quality.daily_intake(source), lambda days, _: counts.put(days), progress, every)
+    """Keep ``counts`` (`DAILY_INTAKE`, keyed by day) at the `quality.daily_intake` of all distinct rows so far."""
+    # An aggregate merges copies before the shuffle, where a stream's dropDuplicates would send them all to one task.
+    # In a stream, the current time is that of the batch, and the same again when the batch is replayed.
+    stamped = source.withColumn("batch_time", F.current_timestamp())
+    sightings = stamped.groupBy(*source.columns).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+
+    def store(rows: DataFrame, batch: str) -> None:
+        added = quality.daily_intake(rows.where("is_new"))
+        figures = added.drop("capture_day").columns
+        stored = counts.read().select("capture_day", "last_batch", F.struct(*figures).alias("before"))
+        not_yet_added = added.join(stored, "capture_day", "left").where(~F.col("last_batch").eqNullSafe(batch))
+        totals = {name: F.col(name) + F.coalesce(f"before.{name}", F.lit(0)) for name in figures}
+        counts.put(not_yet_added.withColumns({**totals, "last_batch": F.lit(batch)}))
+
+    return start_batches(sightings, store, progress, every)
 
 
 def follow_training(
@@ -49,10 +62,10 @@ def follow_training(
     epochs. Those are kept in a table and not in the state store, where a long run would be one ever-growing value.
     """
     figures = epochs.select("run_id", "epoch", "val_loss", "val_acc")
-    seen = ParquetLog(epochs.sparkSession, f"{progress}/epochs", figures.schema)
+    seen = progress_table(epochs.sparkSession, progress, "epochs", figures.schema, ["run_id", "epoch"])
 
-    def store(arrived: DataFrame, batch: str) -> None:
-        seen.append(arrived, once_as=batch)
+    def store(arrived: DataFrame, _: str) -> None:
+        seen.put(arrived.distinct())
         touched = lookup_join(seen.read(), arrived.select("run_id").distinct(), ["run_id"], "left_semi")
         status.put(history.run_summaries(touched, stopping))
 

@@ -19,6 +19,9 @@ from waferlens.vision.transforms import GRID_SIZE, PATCH_SIZE
 
 Layer = Callable[[np.ndarray], tuple[np.ndarray, Callable[[np.ndarray, dict], np.ndarray]]]
 
+_TOKENS = 1 + GRID_SIZE**2
+# The matrices of a block, with their rows and columns as multiples of the width.
+_BLOCK_MATRICES = {"attn.qkv": (3, 1), "attn.proj": (1, 1), "mlp.fc1": (4, 1), "mlp.fc2": (1, 4)}
 _NORM_EPSILON = 1e-6
 # The approximation of erf in Abramowitz and Stegun, formula 7.1.26, which is accurate to 1.5e-7.
 _ERF_SCALE = 0.3275911
@@ -36,23 +39,24 @@ class VisionTransformer(Network):
 
     @classmethod
     def untrained(cls, width: int = 768, depth: int = 12, heads: int = 12, seed: int = 0) -> VisionTransformer:
-        """A network with small random weights."""
+        """A network with random weights, set up to learn from few pictures.
+
+        Strong position embeddings and large first queries and keys make each head start out looking at a few places
+        of its own. The class token starts faint and the head undecided, so that what those places show counts at once.
+        """
         random = np.random.default_rng(seed)
         shapes = {"patch_embed.proj": (width, 3, PATCH_SIZE, PATCH_SIZE), "norm": (width,), "head": (2, width)}
         for block in range(depth):
-            shapes |= {
-                f"blocks.{block}.norm1": (width,),
-                f"blocks.{block}.attn.qkv": (3 * width, width),
-                f"blocks.{block}.attn.proj": (width, width),
-                f"blocks.{block}.norm2": (width,),
-                f"blocks.{block}.mlp.fc1": (4 * width, width),
-                f"blocks.{block}.mlp.fc2": (width, 4 * width),
-            }
-        tensors = {"cls_token": np.zeros((1, 1, width)), "pos_embed": random.normal(size=(1, 1 + GRID_SIZE**2, width))}
+            shapes |= {f"blocks.{block}.{name}": (width,) for name in ("norm1", "norm2")}
+            shapes |= {f"blocks.{block}.{name}": (m * width, n * width) for name, (m, n) in _BLOCK_MATRICES.items()}
+        tensors = {"cls_token": np.zeros((1, 1, width)), "pos_embed": random.normal(0, 8, (1, _TOKENS, width))}
         for name, shape in shapes.items():
             fan_in = math.prod(shape[1:])
             tensors[f"{name}.weight"] = random.normal(0, 0.5 / fan_in**0.5, shape) if shape[1:] else np.ones(shape)
             tensors[f"{name}.bias"] = np.zeros(shape[0])
+        tensors["blocks.0.attn.qkv.weight"][: 2 * width] *= 5
+        tensors["pos_embed"][:, 0] /= 80
+        tensors["head.weight"][...] = 0
         return cls({name: tensor.astype(np.float32) for name, tensor in tensors.items()}, heads)
 
     def prepare(self, pictures):
@@ -66,30 +70,27 @@ class VisionTransformer(Network):
 
         def backward(slope):
             gradients = {}
-            undo(slope, gradients)
+            undo(slope[:, None], gradients)
             return gradients
 
-        return logits, backward
+        return logits[:, 0], backward
 
     def predict(self, inputs):
         for layer in self._layers():
             inputs = layer(inputs)[0]
-        return inputs
+        return inputs[:, 0]
 
     def _layers(self) -> list[Layer]:
-        def layer(method, *name):
-            return partial(method, ".".join(name))
-
-        layers = [self._embed]
-        for number in range(sum(name.endswith("norm1.bias") for name in self.tensors)):
-            block = f"blocks.{number}"
-            attend = [layer(self._linear, block, "attn.qkv"), self._attention, layer(self._linear, block, "attn.proj")]
-            expand = [layer(self._linear, block, "mlp.fc1"), _gelu, layer(self._linear, block, "mlp.fc2")]
-            layers.append(partial(_residual, [layer(self._norm, block, "norm1"), *attend]))
-            layers.append(partial(_residual, [layer(self._norm, block, "norm2"), *expand]))
-        return [*layers, _class_token, layer(self._norm, "norm"), layer(self._linear, "head")]
-
-    def _linear(self, name, values):
+        layers, depth = [self._embed], sum(name.endswith("norm1.bias") for name in self.tensors)
+        for block in range(depth):
+            norm1, norm2 = (partial(self._norm, f"blocks.{block}.{name}") for name in ("norm1", "norm2"))
+            qkv, proj, fc1, fc2 = (partial(self._linear, f"blocks.{block}.{name}") for name in _BLOCK_MATRICES)
+            # Only the class token reaches the head, so the last block need not work out the others.
+            attention = partial(self._attention, 1 if block == depth - 1 else _TOKENS)
+            layers += [partial(_residual, [norm1, qkv, attention, proj]), partial(_residual, [norm2, fc1, _gelu, fc2])]
+        return [*layers, partial(self._norm, "norm"), partial(self._linear, "head")]
+
+    def _linear(self, name, values, is_first=False):
         weight = self.tensors[f"{name}.weight"]
         matrix, rows = weight.reshape(len(weight), -1), values.reshape(-1, values.shape[-1])
 
@@ -97,7 +98,7 @@ class VisionTransformer(Network):
             slope = slope.reshape(len(rows), -1)
             gradients[f"{name}.weight"] = (slope.T @ rows).reshape(weight.shape)
             gradients[f"{name}.bias"] = slope.sum(axis=0)
-            return (slope @ matrix).reshape(values.shape)
+            return None if is_first else (slope @ matrix).reshape(values.shape)
 
         return (rows @ matrix.T + self.tensors[f"{name}.bias"]).reshape(*values.shape[:-1], -1), backward
 
@@ -118,35 +119,44 @@ class VisionTransformer(Network):
     def _embed(self, inputs):
         grid = inputs.reshape(len(inputs), 3, GRID_SIZE, PATCH_SIZE, GRID_SIZE, PATCH_SIZE)
         patches = grid.transpose(0, 2, 4, 1, 3, 5).reshape(len(inputs), GRID_SIZE**2, -1)
-        tokens, undo = self._linear("patch_embed.proj", patches)
+        tokens, undo = self._linear("patch_embed.proj", patches, is_first=True)
 
         def backward(slope, gradients):
             gradients["pos_embed"] = slope.sum(axis=0, keepdims=True)
             gradients["cls_token"] = gradients["pos_embed"][:, :1]
-            return undo(slope[:, 1:], gradients)
+            undo(slope[:, 1:], gradients)
 
         first = self.tensors["cls_token"].repeat(len(inputs), axis=0)
         return np.concatenate([first, tokens], axis=1) + self.tensors["pos_embed"], backward
 
-    def _attention(self, packed):
-        pictures, tokens, _ = packed.shape
-        queries, keys, values = packed.reshape(pictures, tokens, 3, self.heads, -1).transpose(2, 0, 3, 1, 4)
+    def _attention(self, asking, packed):
+        """The first ``asking`` tokens attend to all."""
+
+        def by_head(array):
+            return array.reshape(len(array), _TOKENS, 3, self.heads, -1).transpose(2, 0, 3, 1, 4)
+
+        queries, keys, values = by_head(packed)
         scale = queries.shape[-1] ** -0.5
-        shares = (queries * scale) @ keys.mT
+        queries = queries[:, :, :asking] * scale
+        shares = queries @ keys.mT
         shares -= shares.max(axis=-1, keepdims=True)
         np.exp(shares, out=shares)
         shares /= shares.sum(axis=-1, keepdims=True)
         mixed = shares @ values
 
         def backward(slope, gradients):
-            slope = slope.reshape(pictures, tokens, self.heads, -1).swapaxes(1, 2)
+            slope = slope.reshape(len(packed), asking, self.heads, -1).swapaxes(1, 2)
             at_scores = slope @ values.mT
             at_scores -= (slope * mixed).sum(axis=-1, keepdims=True)
             at_scores *= shares
-            parts = np.stack([at_scores @ keys * scale, at_scores.mT @ queries * scale, shares.mT @ slope])
-            return parts.transpose(1, 3, 0, 2, 4).reshape(packed.shape)
+            at_packed = np.zeros_like(packed)
+            at_queries, at_keys, at_values = by_head(at_packed)
+            at_queries[:, :, :asking] = at_scores @ keys * scale
+            at_keys[...] = at_scores.mT @ queries
+            at_values[...] = shares.mT @ slope
+            return at_packed
 
-        return mixed.swapaxes(1, 2).reshape(pictures, tokens, -1), backward
+        return mixed.swapaxes(1, 2).reshape(len(packed), asking, -1), backward
 
 
 def _chain(layers: Sequence[Layer], values):
@@ -165,12 +175,14 @@ def _chain(layers: Sequence[Layer], values):
 
 def _residual(layers: Sequence[Layer], values):
     change, undo = _chain(layers, values)
-    return values + change, lambda slope, gradients: slope + undo(slope, gradients)
+    kept = np.s_[:, : change.shape[1]]
 
+    def backward(slope, gradients):
+        at_values = undo(slope, gradients)
+        at_values[kept] += slope
+        return at_values
 
-def _class_token(tokens):
-    others = tokens.shape[1] - 1
-    return tokens[:, 0], lambda slope, gradients: np.pad(slope[:, None], ((0, 0), (0, others), (0, 0)))
+    return values[kept] + change, backward
 
 
 def _gelu(values):

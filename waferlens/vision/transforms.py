@@ -20,12 +20,12 @@ CHANNEL_STD = np.array([0.229, 0.224, 0.225]).reshape(3, 1, 1)
 
 def to_rgb(picture: np.ndarray) -> np.ndarray:
     """Repeat a grey channel three times and drop alpha without blending."""
-    return np.broadcast_to(_without_alpha(picture), (*picture.shape[:2], 3))
+    return picture.take([0, 1, 2] if picture.shape[2] >= 3 else [0, 0, 0], axis=2)
 
 
 def resize(picture: np.ndarray) -> np.ndarray:
     """The picture as ``(3, 224, 224)`` unrounded values from 0 to 255, by antialiased bilinear resampling."""
-    return np.broadcast_to(_resample(picture, pooling=1), (3, INPUT_SIZE, INPUT_SIZE))
+    return _resample(_planes(picture, np.float64))
 
 
 def normalize(values: np.ndarray) -> np.ndarray:
@@ -39,7 +39,7 @@ def model_inputs(pictures: Sequence[np.ndarray]) -> np.ndarray:
     """Resized and normalised pictures as one float32 array of shape ``(n, 3, 224, 224)``."""
     inputs = np.empty((len(pictures), 3, INPUT_SIZE, INPUT_SIZE), np.float32)
     for slot, picture in zip(inputs, pictures):
-        slot[...] = normalize(_resample(picture, pooling=1).astype(np.float32))
+        slot[...] = _resample(normalize(_planes(picture, np.float32)))
     return inputs
 
 
@@ -51,24 +51,41 @@ def patch_means(pictures: Sequence[np.ndarray]) -> np.ndarray:
     """
     means = np.empty((len(pictures), *FEATURE_SHAPE))
     for slot, picture in zip(means, pictures):
-        slot[...] = _resample(picture, pooling=PATCH_SIZE)
+        height, width, _ = picture.shape
+        slot[...] = _patch_weights(height) @ _planes(picture, np.float64) @ _patch_weights(width).T
     return normalize(means)
 
 
-def _without_alpha(picture: np.ndarray) -> np.ndarray:
-    return picture[:, :, : 3 if picture.shape[2] >= 3 else 1]
+def _planes(picture: np.ndarray, dtype: type) -> np.ndarray:
+    return to_rgb(picture).transpose(2, 0, 1).astype(dtype, order="C")
 
 
-def _resample(picture: np.ndarray, pooling: int) -> np.ndarray:
-    planes = np.ascontiguousarray(_without_alpha(picture).transpose(2, 0, 1), np.float64)
-    return _axis_weights(picture.shape[0], pooling) @ (planes @ _axis_weights(picture.shape[1], pooling).T)
+def _resample(planes: np.ndarray) -> np.ndarray:
+    """Resample the columns and then the rows, turning the planes each time."""
+    for _ in range(2):
+        sources, weights = _windowed_weights(planes.shape[2], planes.dtype)
+        planes = (weights @ planes.mT.take(sources, axis=1)).reshape(len(planes), INPUT_SIZE, -1)
+    return planes
 
 
-@lru_cache(maxsize=256)
-def _axis_weights(length: int, pooling: int) -> np.ndarray:
-    """Triangle weights from ``length`` pixels to 224, widened when shrinking, averaged over runs of ``pooling``."""
+def _triangle_weights(length: int) -> np.ndarray:
+    """The weights from ``length`` pixels to 224, by patch. They widen when shrinking, so that every pixel counts."""
     scale = length / INPUT_SIZE
     distance = np.abs(np.arange(length) + 0.5 - (np.arange(INPUT_SIZE)[:, None] + 0.5) * scale)
     weights = np.maximum(0.0, 1.0 - distance / max(1.0, scale))
-    weights /= weights.sum(axis=1, keepdims=True)
-    return weights.reshape(-1, pooling, length).mean(axis=1)
+    return (weights / weights.sum(axis=1, keepdims=True)).reshape(GRID_SIZE, PATCH_SIZE, length)
+
+
+@lru_cache(maxsize=256)
+def _patch_weights(length: int) -> np.ndarray:
+    return _triangle_weights(length).mean(axis=1)
+
+
+@lru_cache(maxsize=256)
+def _windowed_weights(length: int, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """Nearly all weights are zero, so give each patch only a window of source pixels and the weights on those."""
+    weights = _triangle_weights(length)
+    used = weights.any(axis=1)
+    window = used.sum(axis=1).max()
+    sources = np.minimum(used.argmax(axis=1), length - window)[:, None] + np.arange(window)
+    return sources, np.take_along_axis(weights, sources[:, None], axis=2).astype(dtype)
