@@ -16,8 +16,8 @@ def failing(rows):
     return rows.repartition(2).withColumn("value", F.when(F.col("value") > 0, F.raise_error("disk full")).otherwise(0))
 
 
-@pytest.mark.parametrize("max_patches, needed", [(0, 1), (2, 3), (9, 5)])
-def test_patches_give_the_same_table_as_whole_rewrites(spark, tmp_path, max_patches, needed):
+@pytest.mark.parametrize("max_patches, whole_writes", [(0, [0, 1, 2, 3, 4]), (2, [0, 3]), (9, [0])])
+def test_patches_give_the_same_table_as_whole_rewrites(spark, tmp_path, max_patches, whole_writes):
     initial = frame(spark, [("a", 1), ("b", 2), ("c", 3)], SCHEMA)
     table = ParquetTable(spark, str(tmp_path / "a table"), SCHEMA, ["key"], initial, max_patches)
     table.upsert(frame(spark, [("a", None), ("d", 4)], SCHEMA))
@@ -28,7 +28,9 @@ def test_patches_give_the_same_table_as_whole_rewrites(spark, tmp_path, max_patc
     table.upsert(frame(spark, [("e", 8)], SCHEMA), insert_only=["value"])
     assert_same_rows(table.read(), [("a", 1), ("b", None), ("d", 5), ("e", 7)])
     assert_same_rows(earlier, [("a", 1), ("b", 2), ("c", 3), ("d", 4)])
-    assert len(table.superseded()) == 5 - needed
+    assert sorted(int(folder.name[:10]) for folder in (tmp_path / "a table").glob("*-whole")) == whole_writes
+    assert len(table.superseded()) == whole_writes[-1]
+    assert_same_rows(ParquetTable(spark, str(tmp_path / "a table"), SCHEMA, ["key"]).read(), table.read())
 
 
 @pytest.mark.parametrize("changes", [[("a", 1), ("a", 1)], [(None, 1)]], ids=["repeated", "null"])
