@@ -12,6 +12,7 @@ from waferlens.operators import history, metrics, ordering
 from waferlens.operators.history import EarlyStopping
 from waferlens.operators.skew import lookup_join
 from waferlens.plans import classification, drives, runs, selection, training
+from waferlens.sources.downloads import HttpDownloader
 from waferlens.sources.tables import read_table
 
 NO_SHORTCUTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
@@ -78,6 +79,12 @@ def test_a_hot_key_is_spread_over_the_partitions(spark, configure, hot_key, payl
     assert sizes.agg(F.max("count")).first()[0] < 90_000 / 5
 
 
+def test_distinct_links_are_not_packed_into_one_download_task(spark):
+    links = spark.range(400).selectExpr("concat('junk ', id) AS url").distinct()
+    downloads = HttpDownloader()(links).select("url", F.spark_partition_id())
+    assert len({partition for _, partition in downloads.collect()}) == 8
+
+
 def test_keys_of_different_types_are_refused(spark):
     with pytest.raises(TypeError):
         lookup_join(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), ["id"])

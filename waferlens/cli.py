@@ -112,7 +112,7 @@ def _model(spark: SparkSession, options: argparse.Namespace) -> Classifier:
         return checkpoints.registered_head(registry, options.checkpoint_name)
     if options.model.endswith((".onnx", ".npz")):
         return checkpoints.load_exported_model(options.model, options.attention_heads)
-    return checkpoints.load_checkpoint(spark, options.model).network
+    return checkpoints.load_network(spark, options.model)
 
 
 def _parser() -> argparse.ArgumentParser:

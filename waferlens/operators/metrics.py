@@ -68,17 +68,21 @@ def epoch_metrics(logged_scores: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE
     return batch_metrics(rows, ["run_id", "epoch", "split"], "row_pos", batch_size)
 
 
-def best_and_last_scores(logged_scores: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
-    """Each run's validation scores at its most accurate epoch and at its last, told apart by ``kind``.
+def best_and_last_epochs(validation: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
+    """From one split's scores, each run's most accurate ``epoch`` and its last, told apart by ``kind``.
 
     Ties go to the earlier epoch, and a run that was never right has no best.
     """
-    validation = logged_scores.where((F.col("split") == "val") & F.col("label").isin(*CLASSES))
     accuracy = F.round("batch_accuracy", _ACCURACY_DECIMALS)
-    best = F.max_by("epoch", F.when(accuracy > 0, F.struct(accuracy, -F.col("epoch"))))
+    best = F.max_by("epoch", F.when(accuracy > 0, F.struct(accuracy, F.bitwise_not("epoch"))))
     runs = epoch_metrics(validation, batch_size).groupBy("run_id").agg(best.alias("best"), F.max("epoch").alias("last"))
-    chosen = runs.unpivot("run_id", ["best", "last"], "kind", "epoch")
-    rows = _distinct_scores(lookup_join(validation, chosen, ["run_id", "epoch"], "inner"), ["kind", SERIAL, "label"])
+    return runs.unpivot("run_id", ["best", "last"], "kind", "epoch").dropna()
+
+
+def scores_at(validation: DataFrame, epochs: DataFrame) -> DataFrame:
+    """The distinct usable scores of the `best_and_last_epochs`, as probabilities of deformation."""
+    labelled = validation.where(F.col("label").isin(*CLASSES))
+    rows = _distinct_scores(lookup_join(labelled, epochs, ["run_id", "epoch"], "inner"), ["kind", SERIAL, "label"])
     probability = scores.probability("logits", DEFORMED).alias("probability_deformation")
     return rows.select("run_id", "kind", "row_pos", "epoch", SERIAL, "label", probability)
 

@@ -27,7 +27,11 @@ _TENSORS_PER_GROUP = 64
 
 
 def map_pictures(
-    files: DataFrame, compute: Callable[[Pictures], Sequence], schema: str, group_size: int = 8192
+    files: DataFrame,
+    compute: Callable[[Pictures], Sequence],
+    schema: str,
+    group_size: int = 8192,
+    keep_content: bool = False,
 ) -> DataFrame:
     """Replace ``content`` by the flag ``decoded`` and by the columns in ``schema``, which are null where it is false.
 
@@ -37,10 +41,11 @@ def map_pictures(
     ship_package(files.sparkSession)
     added = StructType.fromDDL(schema)
     added_fields = to_arrow_schema(added)
+    consumed = [] if keep_content else ["content"]
 
     def decode_and_compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            remaining = batch.drop_columns("content")
+            remaining = batch.drop_columns(consumed)
             for group in png.decode_in_groups((cell.as_py() for cell in batch.column("content")), group_size):
                 decoded = np.array([picture is not None for picture in group])
                 pictures = [picture for picture in group if picture is not None]
@@ -52,7 +57,7 @@ def map_pictures(
                 yield rows
                 remaining = remaining.slice(len(group))
 
-    carried = files.drop("content").withColumn("decoded", F.lit(True)).schema
+    carried = files.drop(*consumed).withColumn("decoded", F.lit(True)).schema
     return files.mapInArrow(decode_and_compute, StructType([*carried, *added]))
 
 
@@ -76,8 +81,7 @@ def decodable(pictures: DataFrame) -> DataFrame:
 
 def verified(files: DataFrame) -> DataFrame:
     """The files as they are, ``content`` included, with the flag ``decoded``."""
-    checked = describe(files.withColumn("_original", F.col("content")))
-    return checked.withColumnRenamed("_original", "content").select(*files.columns, "decoded")
+    return map_pictures(files, lambda pictures: [], "struct<>", keep_content=True)
 
 
 def describe(files: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A many-to-one join that stays balanced when a few keys hold most of the rows."""
+"""Keeping tasks balanced when a few keys hold most of the rows, or when small rows stand for much work."""
 
 from __future__ import annotations
 
@@ -16,6 +16,12 @@ _MAX_HOT_KEYS = 1000
 _PIECES_PER_PARTITION = 16
 
 
+def spread(rows: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
+    """Deal out rows by a unique key, for a stage such as downloading that is slow however few bytes its input has."""
+    # Spark would drop a shuffle on the key itself after a distinct(), and then pack all the rows into one task.
+    return rows.repartition(partitions or shuffle_width(rows.sparkSession), F.xxhash64(key))
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", bulky: bool = False
 ) -> DataFrame:

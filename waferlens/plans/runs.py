@@ -61,7 +61,9 @@ FROM by_batch GROUP BY run_id, epoch, split
 def best_epoch_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return each run's validation scores at its best epoch and at its last."""
     workspace = Workspace(spark, data_dir)
-    return workspace.stored("validation_scores", metrics.best_and_last_scores(workspace.read("logged_scores")))
+    validation = workspace.read("logged_scores").where(F.col("split") == "val")
+    epochs = workspace.scratch.materialize(metrics.best_and_last_epochs(validation))
+    return workspace.stored("validation_scores", metrics.scores_at(validation, epochs))
 
 
 BEST_EPOCH_SCORES_SQL = f"""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waferlens.sources.tables import ParquetTable, small_table
-from waferlens.vision.adam import AdamState
+from waferlens.vision.adam import STATE_VECTORS, AdamState
 from waferlens.vision.models import Classifier, LinearHead, Network, OnnxClassifier
 from waferlens.vision.transformer import VisionTransformer
 
@@ -27,7 +27,6 @@ CHECKPOINT = (
 )
 
 _ARCHITECTURES = {network.__name__: network for network in (LinearHead, VisionTransformer)}
-_VECTORS = ("weights", "first_moment", "second_moment")
 
 
 class EpochFigures(NamedTuple):
@@ -61,7 +60,7 @@ def checkpoint_rows(spark: SparkSession, checkpoints: Sequence[Checkpoint]) -> D
             "settings": json.dumps(network.settings()),
             "steps": optimiser.steps,
         }
-        vectors = {kind: network.unflatten(getattr(optimiser, kind).astype(np.float64)) for kind in _VECTORS}
+        vectors = {kind: network.unflatten(getattr(optimiser, kind)) for kind in STATE_VECTORS}
         for name, tensor in network.tensors.items():
             values = {kind: tensors[name].ravel() for kind, tensors in vectors.items()}
             rows.append({**shared, "tensor": name, "dtype": tensor.dtype.name, "shape": tensor.shape, **values})
@@ -70,17 +69,10 @@ def checkpoint_rows(spark: SparkSession, checkpoints: Sequence[Checkpoint]) -> D
 
 def checkpoint_from(rows: DataFrame) -> Checkpoint:
     """The one checkpoint that the rows hold."""
-    table = rows.toArrow().sort_by("tensor")
-    tensors = table.drop_columns(list(_VECTORS)).to_pylist()
-    if not tensors:
-        raise FileNotFoundError("No checkpoint has been saved there")
-    shared = tensors[0]
-    network = _ARCHITECTURES[shared["architecture"]](
-        {row["tensor"]: np.empty(row["shape"], row["dtype"]) for row in tensors}, **json.loads(shared["settings"])
-    )
-    vectors = [table[kind].combine_chunks().flatten().to_numpy().astype(shared["dtype"]) for kind in _VECTORS]
-    figures = EpochFigures(*[shared[name] for name in EpochFigures._fields])
-    return Checkpoint(figures, network.with_weights(vectors[0]), AdamState(*vectors, shared["steps"]))
+    network, figures = _network_from(rows)
+    moments = [network.flatten(_tensors(rows, kind)[0]) for kind in STATE_VECTORS[1:]]
+    optimiser = AdamState(network.flatten(), *moments, figures["steps"])
+    return Checkpoint(EpochFigures(*[figures[name] for name in EpochFigures._fields]), network, optimiser)
 
 
 def save_checkpoint(spark: SparkSession, location: str, checkpoint: Checkpoint) -> None:
@@ -98,6 +90,11 @@ def load_checkpoint(spark: SparkSession, location: str) -> Checkpoint:
     return checkpoint_from(ParquetTable(spark, location, CHECKPOINT).read())
 
 
+def load_network(spark: SparkSession, location: str) -> Network:
+    """Only the network of that checkpoint, which is all that scoring needs."""
+    return _network_from(ParquetTable(spark, location, CHECKPOINT).read())[0]
+
+
 def registered_heads(registry: DataFrame) -> dict[str, LinearHead]:
     """The linear heads, by name, in a ``model_checkpoints`` table, which has one row per model and no more."""
     return {
@@ -127,3 +124,24 @@ def load_exported_model(file: str, heads: int = 12) -> Classifier:
     with np.load(file, allow_pickle=False) as saved:
         prefix = next(name for name in saved if name.endswith("cls_token")).removesuffix("cls_token")
         return VisionTransformer({name.removeprefix(prefix): saved[name].astype(np.float32) for name in saved}, heads)
+
+
+def _network_from(rows: DataFrame) -> tuple[Network, dict]:
+    tensors, shared = _tensors(rows, "weights")
+    return _ARCHITECTURES[shared["architecture"]](tensors, **json.loads(shared["settings"])), shared
+
+
+def _tensors(rows: DataFrame, kind: str) -> tuple[dict[str, np.ndarray], dict]:
+    """One kind of vector by tensor, and the columns that all rows share.
+
+    Fetching the kinds one by one keeps even a ViT-B/16 within Spark's default limit on the size of a result.
+    """
+    table = rows.drop(*[other for other in STATE_VECTORS if other != kind]).toArrow()
+    described = table.drop_columns(kind).to_pylist()
+    if not described:
+        raise FileNotFoundError("No checkpoint has been saved there")
+    tensors = {
+        row["tensor"]: cell.values.to_numpy().astype(row["dtype"]).reshape(row["shape"])
+        for row, cell in zip(described, table[kind])
+    }
+    return tensors, described[0]

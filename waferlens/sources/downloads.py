@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waferlens.functions.values import digest_columns
-from waferlens.session import ship_package, shuffle_width
+from waferlens.operators.skew import spread
+from waferlens.session import ship_package
 
 OK = "ok"
 NOT_FOUND = "not_found"
@@ -62,9 +63,8 @@ class HttpDownloader:
 
     def __call__(self, urls: DataFrame) -> DataFrame:
         ship_package(urls.sparkSession)
-        # Links are tiny, so Spark would pack them into few tasks. Hashing whole links also spreads a busy server's.
-        spread = urls.select("url").repartition(self.partitions or shuffle_width(urls.sparkSession), "url")
-        return spread.mapInArrow(self._download_all, "url string, status string, content binary")
+        links = spread(urls.select("url"), "url", self.partitions)
+        return links.mapInArrow(self._download_all, "url string, status string, content binary")
 
     def _download_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         in_memory = 8 * self.threads

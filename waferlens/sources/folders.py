@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waferlens.functions.serials import picture_name
+from waferlens.operators.skew import spread
 from waferlens.schemas import IMAGE_FILES, LOG_FILES, SERIAL
-from waferlens.session import hadoop_path, ship_package, shuffle_width
+from waferlens.session import hadoop_path, ship_package
 
 _MAX_NAME_BYTES = 255
 _FILES_IN_MEMORY = 256
@@ -67,7 +68,7 @@ def listed_pictures(lines: DataFrame, folder: str) -> DataFrame:
                     yield rows.append_column("content", contents).drop_null()
 
     names = lines.select(picture_name(SERIAL).alias("file_name")).where(is_file_name(F.col("file_name"))).distinct()
-    return names.repartition(shuffle_width(lines.sparkSession), "file_name").mapInArrow(read_all, IMAGE_FILES)
+    return spread(names, "file_name").mapInArrow(read_all, IMAGE_FILES)
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,8 +96,7 @@ def stat_paths(paths: DataFrame, file_system: str = "file:///") -> DataFrame:
             listed = listed.append_column("is_dir", pa.array([not entry.is_file for entry in entries], pa.bool_()))
             yield listed.filter(pa.array([entry.type != fs.FileType.NotFound for entry in entries], pa.bool_()))
 
-    distinct = paths.select("path").dropna().distinct()
-    return distinct.repartition(shuffle_width(paths.sparkSession), "path").mapInArrow(stat_all, LOG_FILES)
+    return spread(paths.select("path").dropna().distinct(), "path").mapInArrow(stat_all, LOG_FILES)
 
 
 def _uri(spark: SparkSession, folder: str) -> str:

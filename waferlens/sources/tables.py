@@ -61,9 +61,10 @@ def read_pictures(spark: SparkSession, data_dir: str, name: str = "image_files")
 
 
 def small_table(spark: SparkSession, rows: Sequence[Mapping], schema: StructType | str) -> DataFrame:
-    """A table from a few rows at hand, such as a model's tensors. It is sent through Arrow and its size is known."""
-    fields = as_struct(schema)
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(fields)), fields)
+    """A table from a few rows at hand. Each travels on its own, as one may hold a large tensor."""
+    fields = to_arrow_schema(as_struct(schema))
+    parts = [pa.Table.from_pylist([row], fields) for row in rows] or [fields.empty_table()]
+    return spark.createDataFrame(pa.concat_tables(parts), as_struct(schema))
 
 
 def as_struct(schema: StructType | str) -> StructType:
