@@ -1,4 +1,6 @@
 import csv
+import json
+import uuid
 
 import pytest
 
@@ -8,7 +10,8 @@ from waferlens import schemas
 from waferlens.cli import main
 from waferlens.jobs.inference import MANIFEST_SCORES
 from waferlens.plans import merges
-from waferlens.sources.tables import ParquetTable
+from waferlens.sources.database import Database
+from waferlens.sources.tables import ParquetTable, read_table
 
 
 @pytest.fixture
@@ -75,5 +78,21 @@ def test_train_on_a_folder_and_score_with_the_result(spark, run, sample_dir, tmp
 def test_merge_a_feed(spark, run, awkward_dir, tmp_path):
     inputs = {"feed": f"{awkward_dir}/measurement_feed.parquet", "initial": f"{awkward_dir}/measurements.parquet"}
     run("merge", table=tmp_path / "table", quarantine=tmp_path / "quarantine", policy="operational", **inputs)
-    merged = ParquetTable(spark, str(tmp_path / "table"), schemas.MEASUREMENTS).read()
+    read_table(spark, awkward_dir, "measurement_feed").drop("note").write.parquet(str(tmp_path / "narrow"))
+    run("merge", table=tmp_path / "table", quarantine=tmp_path / "quarantine", feed=tmp_path / "narrow")
+    merged = ParquetTable(spark, str(tmp_path / "table")).read()
     assert_matches_sql(merged, awkward_dir, merges.UPSERT_SKIP_UPDATE_DATE_SQL)
+
+
+def test_classify_wafers_in_a_database(spark, run, classify_options, awkward_dir, tmp_path):
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    # The user and password are made up for the test.
+    login = {"user": "inspector", "password": "made-up"}
+    (tmp_path / "login.json").write_text(json.dumps({"url": url, **login}))
+    database = Database(spark, url, login)
+    database.table("pictures").write(read_table(spark, awkward_dir, "source_images"))
+    tables = {"source": "pictures", "results": "verdicts", "errors": "failures"}
+    run("classify", database=tmp_path / "login.json", wafers="K7", run_time="2025-03-01", **classify_options | tables)
+    expected = by_hand.hourly_run(awkward_dir, {}, lambda row: row.wafercode == "K7")
+    assert_same_rows(database.table("verdicts").read(), by_hand.as_rows(expected))
+    assert database.table("failures").read().count() == 1

@@ -52,6 +52,14 @@ def test_policies_differ_in_their_audit_dates(spark, tmp_path, policy, matched_d
     assert_same_rows(quarantine.read(), sent[2:])
 
 
+def test_a_key_whose_parts_are_stored_apart_is_an_insert(spark):
+    target = frame(spark, [("a", 0, 1, 1.0), ("b", 1, 1, 1.0)], TARGET)
+    changes = frame(spark, [("a", 1), ("a", 0), ("a", 0)], "drive string, place int")
+    inserts, updates = merge.split_changes(merge.tag_changes(target, changes, KEYS))
+    assert_same_rows(inserts, [("a", 1)])
+    assert_same_rows(updates, [("a", 0), ("a", 0)])
+
+
 def test_a_change_to_an_unknown_column_is_refused(spark):
     target = frame(spark, [], TARGET)
     with pytest.raises(ValueError, match="colour"):

@@ -2,24 +2,29 @@
 
 from __future__ import annotations
 
-import argparse
+import json
 import logging
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 from datetime import datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from waferlens import schemas
 from waferlens.jobs import classify, inference, measurements, training
+from waferlens.jobs.database import classify_in_database
 from waferlens.operators.columns import as_text, standard_names
 from waferlens.operators.errors import crashes_logged
 from waferlens.operators.ordering import DEFAULT_BATCH_SIZE
 from waferlens.operators.selection import Scope
 from waferlens.session import Scratch, build_session
 from waferlens.sources import checkpoints, folders, manifests
+from waferlens.sources.database import Database
 from waferlens.sources.downloads import ArchiveDownloader, Downloader, HttpDownloader
-from waferlens.sources.tables import ParquetLog, ParquetTable
+from waferlens.sources.tables import KeyedTable, Log, ParquetLog, ParquetTable
 from waferlens.streaming.batches import PATCHES_BETWEEN_REWRITES, arriving_rows
 from waferlens.streaming.classify import ClassifyStream
 from waferlens.vision.models import Classifier, LinearHead, OnnxClassifier
@@ -30,120 +35,141 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("waferlens").setLevel(logging.INFO)
-    spark = build_session(f"waferlens {options.command}")
-    error_log = ParquetLog(spark, options.errors, schemas.ERROR_LOG)
-    with crashes_logged(spark, error_log.append, options.command):
-        options.job(spark, error_log, options)
-
-
-def _classify(spark: SparkSession, error_log: ParquetLog, options: argparse.Namespace) -> None:
-    """Classify the heads that have no verdict yet."""
-    report = options.missing_links and ParquetTable(spark, options.missing_links, classify.MISSING_LINKS)
-    heads = options.heads and manifests.read_manifest(spark, options.heads, "heads", labelled=False)
-    results, model = _results(spark, options), _model(spark, options)
-    job = classify.ClassifyJob(results, error_log, _downloader(spark, options), model, report)
-    source = spark.read.schema(schemas.SOURCE_IMAGES).parquet(options.source)
-    job.run(source, options.run_time, Scope(heads, options.wafers))
-
-
-def _follow(spark: SparkSession, error_log: ParquetLog, options: argparse.Namespace) -> None:
-    """Classify heads as Parquet files of source rows land in a folder."""
-    results, model = _results(spark, options, PATCHES_BETWEEN_REWRITES), _model(spark, options)
-    job = ClassifyStream(spark, results, error_log, _downloader(spark, options), model, options.progress)
-    job.start(arriving_rows(spark, options.source, schemas.SOURCE_IMAGES), options.every).awaitTermination()
-
-
-def _score(spark: SparkSession, error_log: ParquetLog, options: argparse.Namespace) -> None:
-    """Score the pictures that a manifest lists."""
-    lines = manifests.read_manifest(spark, options.manifest, "test", labelled=False)
-    files, scores = _pictures(lines, options), ParquetTable(spark, options.scores, inference.MANIFEST_SCORES)
-    inference.score_manifest(lines, files, _model(spark, options), scores, error_log, options.batch_size)
-
-
-def _train(spark: SparkSession, error_log: ParquetLog, options: argparse.Namespace) -> None:
-    """Train the given model, or else a new linear head, on labelled pictures."""
-    train = manifests.read_manifest(spark, options.train, "train", labelled=True)
-    lines = train.unionByName(manifests.read_manifest(spark, options.val, "val", labelled=True))
-    network = _model(spark, options) if options.model else None
-    if isinstance(network, OnnxClassifier):
-        raise ValueError("An ONNX model can only score; export its state dict as .npz to train it")
-    settings = training.Hyperparameters(
-        options.learning_rates, options.batch_size, options.epochs, options.seed, options.shards
-    )
-    with Scratch(spark) as scratch:
+    commands = _Commands(build_session(f"waferlens {options.command}"), options)
+    with crashes_logged(commands.spark, commands.error_log.append, options.command):
+        options.run(commands)
+
+
+class _Commands:
+    """Turns the options into tables, a model and a downloader, and hands those to a job."""
+
+    def __init__(self, spark: SparkSession, options: Namespace):
+        self.spark = spark
+        self.options = options
+        self.database = None
+        if options.database:
+            properties = json.loads(Path(options.database).read_text())
+            self.database = Database(spark, properties.pop("url"), properties)
+        self.error_log = self._log(options.errors, schemas.ERROR_LOG)
+
+    def classify(self) -> None:
+        """Classify the heads that have no verdict yet."""
+        spark, options = self.spark, self.options
+        heads = manifests.read_manifest(spark, options.heads, "heads", labelled=False) if options.heads else None
+        download, model, scope = self._downloader(), self._model(), Scope(heads, options.wafers)
+        if self.database:
+            names = options.source, options.results, options.errors
+            classify_in_database(self.database, *names, download, model, options.run_time, scope, options.missing_links)
+            return
+        report = ParquetTable(spark, options.missing_links, classify.MISSING_LINKS) if options.missing_links else None
+        job = classify.ClassifyJob(self._results(), self.error_log, download, model, report)
+        job.run(spark.read.schema(schemas.SOURCE_IMAGES).parquet(options.source), options.run_time, scope)
+
+    def follow(self) -> None:
+        """Classify heads as Parquet files of source rows land in a folder."""
+        spark, options, results = self.spark, self.options, self._results(PATCHES_BETWEEN_REWRITES)
+        job = ClassifyStream(spark, results, self.error_log, self._downloader(), self._model(), options.progress)
+        job.start(arriving_rows(spark, options.source, schemas.SOURCE_IMAGES), options.every).awaitTermination()
+
+    def score(self) -> None:
+        """Score the pictures that a manifest lists."""
+        spark, options = self.spark, self.options
+        lines = manifests.read_manifest(spark, options.manifest, "test", labelled=False)
+        files, scores = self._pictures(lines), ParquetTable(spark, options.scores, inference.MANIFEST_SCORES)
+        inference.score_manifest(lines, files, self._model(), scores, self.error_log, options.batch_size)
+
+    def train(self) -> None:
+        """Train the given model, or else a new linear head, on labelled pictures."""
+        spark, options = self.spark, self.options
+        network = self._model() if options.model else None
+        if isinstance(network, OnnxClassifier):
+            raise ValueError("An ONNX model can only score; export its state dict as .npz to train it")
+        lines = manifests.read_manifest(spark, options.train, "train", labelled=True)
+        lines = lines.unionByName(manifests.read_manifest(spark, options.val, "val", labelled=True))
+        settings = training.Hyperparameters(
+            options.learning_rates, options.batch_size, options.epochs, options.seed, options.shards
+        )
         whole_pictures = network is not None and not isinstance(network, LinearHead)
-        examples = training.prepare_examples(lines, _pictures(lines, options), error_log, scratch, whole_pictures)
-        folder = training.TrainingFolder(spark, options.output)
-        training.train(examples, network or training.untrained_head(examples), folder, settings)
-
-
-def _merge(spark: SparkSession, error_log: ParquetLog, options: argparse.Namespace) -> None:
-    """Merge a feed into a measurements table."""
-    feed, policy = standard_names(spark.read.parquet(options.feed)), measurements.POLICIES[options.policy]
-    if options.initial:
-        initial = standard_names(spark.read.parquet(options.initial))
-    else:
-        initial = measurements.feed_changes(feed).where(F.lit(False))
-    initial = as_text(initial) if policy.as_text else initial
-    table = ParquetTable(spark, options.table, initial.schema, schemas.MEASUREMENT_KEY, initial)
-    measurements.merge_feed(feed, table, ParquetLog(spark, options.quarantine, feed.schema), policy)
-
-
-def _results(spark: SparkSession, options: argparse.Namespace, max_patches: int = 0) -> ParquetTable:
-    initial = options.initial and spark.read.schema(schemas.RESULTS).parquet(options.initial)
-    return ParquetTable(spark, options.results, schemas.RESULTS, schemas.RESULT_KEY, initial, max_patches)
-
-
-def _downloader(spark: SparkSession, options: argparse.Namespace) -> Downloader:
-    if options.archive:
-        return ArchiveDownloader(spark.read.schema(schemas.URL_BODIES).parquet(options.archive))
-    return HttpDownloader(options.download_tasks)
-
-
-def _pictures(lines: DataFrame, options: argparse.Namespace) -> DataFrame:
-    if options.picture_table:
-        return lines.sparkSession.read.schema(schemas.IMAGE_FILES).parquet(options.picture_table)
-    return folders.listed_pictures(lines, options.picture_folder)
-
-
-def _model(spark: SparkSession, options: argparse.Namespace) -> Classifier:
-    if options.checkpoint_name:
-        registry = spark.read.schema(schemas.MODEL_CHECKPOINTS).parquet(options.model)
-        return checkpoints.registered_head(registry, options.checkpoint_name)
-    if options.model.endswith((".onnx", ".npz")):
-        return checkpoints.load_exported_model(options.model, options.attention_heads)
-    return checkpoints.load_network(spark, options.model)
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="waferlens", description=__doc__)
+        with Scratch(spark) as scratch:
+            examples = training.prepare_examples(lines, self._pictures(lines), self.error_log, scratch, whole_pictures)
+            folder = training.TrainingFolder(spark, options.output)
+            training.train(examples, network or training.untrained_head(examples), folder, settings)
+
+    def merge(self) -> None:
+        """Merge a feed into a measurements table."""
+        feed = standard_names(self.spark.read.parquet(self.options.feed))
+        policy, quarantine = measurements.POLICIES[self.options.policy], self._log(self.options.quarantine, feed.schema)
+        measurements.merge_feed(feed, self._measurements(feed, policy), quarantine, policy)
+
+    def _log(self, name: str, schema: StructType | str) -> Log:
+        return self.database.table(name) if self.database else ParquetLog(self.spark, name, schema)
+
+    def _initial(self) -> DataFrame | None:
+        return standard_names(self.spark.read.parquet(self.options.initial)) if self.options.initial else None
+
+    def _results(self, max_patches: int = 0) -> ParquetTable:
+        location = self.options.results
+        return ParquetTable(self.spark, location, schemas.RESULTS, schemas.RESULT_KEY, self._initial(), max_patches)
+
+    def _measurements(self, feed: DataFrame, policy: measurements.MergePolicy) -> KeyedTable:
+        if self.database:
+            return self.database.table(self.options.table, schemas.MEASUREMENT_KEY)
+        initial = self._initial()
+        if initial is None:
+            initial = measurements.feed_changes(feed).where(F.lit(False))
+        initial = as_text(initial) if policy.as_text else initial
+        return ParquetTable(self.spark, self.options.table, None, schemas.MEASUREMENT_KEY, initial)
+
+    def _downloader(self) -> Downloader:
+        if self.options.archive:
+            return ArchiveDownloader(self.spark.read.schema(schemas.URL_BODIES).parquet(self.options.archive))
+        return HttpDownloader(self.options.download_tasks)
+
+    def _pictures(self, lines: DataFrame) -> DataFrame:
+        if self.options.picture_table:
+            return self.spark.read.schema(schemas.IMAGE_FILES).parquet(self.options.picture_table)
+        return folders.listed_pictures(lines, self.options.picture_folder)
+
+    def _model(self) -> Classifier:
+        spark, options = self.spark, self.options
+        if options.checkpoint_name:
+            registry = spark.read.schema(schemas.MODEL_CHECKPOINTS).parquet(options.model)
+            return checkpoints.registered_head(registry, options.checkpoint_name)
+        if options.model.endswith((".onnx", ".npz")):
+            return checkpoints.load_exported_model(options.model, options.attention_heads)
+        return checkpoints.load_network(spark, options.model)
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="waferlens", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, job) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        added.set_defaults(job=job)
-        added.add_argument("--errors", required=True, help="location of the error log")
+    def command(run: Callable[[_Commands], None]) -> ArgumentParser:
+        added = commands.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
+        added.set_defaults(run=run, database=None)
+        added.add_argument("--errors", required=True, help="the error log")
         return added
 
-    once = command("classify", _classify)
+    once = command(_Commands.classify)
     _add_classify_options(once)
+    _add_database_option(once)
     once.add_argument("--heads", help="CSV manifest of the heads to classify, however old their pictures")
     once.add_argument("--wafers", nargs="+", default=(), help="wafers to classify, however old their pictures")
-    once.add_argument("--missing-links", help="location of the report of heads without a link")
+    once.add_argument("--missing-links", help="the report of heads without a link")
     once.add_argument("--run-time", type=datetime.fromisoformat, help="default: now")
 
-    follow = command("follow", _follow)
+    follow = command(_Commands.follow)
     _add_classify_options(follow)
     follow.add_argument("--progress", required=True, help="folder in which the stream keeps its state")
     follow.add_argument("--every", help="interval such as '1 hour'; default: drain what is there and end")
 
-    score = command("score", _score)
+    score = command(_Commands.score)
     _add_model_options(score, required=True)
     _add_picture_options(score)
     score.add_argument("--manifest", required=True, help="CSV with the header HEAD_SERIAL_NUM")
-    score.add_argument("--scores", required=True, help="location of the scores")
+    score.add_argument("--scores", required=True, help="the table of scores")
 
-    train, defaults = command("train", _train), training.Hyperparameters()
+    train, defaults = command(_Commands.train), training.Hyperparameters()
     _add_model_options(train, required=False)
     _add_picture_options(train)
     for split in schemas.LABELLED_SPLITS:
@@ -154,31 +180,38 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--seed", type=int, default=defaults.seed)
     train.add_argument("--shards", type=int, help="tasks that train side by side")
 
-    merge = command("merge", _merge)
+    merge = command(_Commands.merge)
+    _add_database_option(merge)
     merge.add_argument("--feed", required=True, help="Parquet of incoming rows")
-    merge.add_argument("--table", required=True, help="location of the measurements table")
-    merge.add_argument("--initial", help="plain Parquet that the table starts out as")
-    merge.add_argument("--quarantine", required=True, help="location for the rows with a null key")
+    merge.add_argument("--table", required=True, help="the measurements table")
+    merge.add_argument("--initial", help="plain Parquet that a new Parquet table starts out as")
+    merge.add_argument("--quarantine", required=True, help="the table for rows with a null key")
     merge.add_argument("--policy", choices=measurements.POLICIES, default="warehouse")
     return parser
 
 
-def _add_classify_options(parser: argparse.ArgumentParser) -> None:
+def _add_classify_options(parser: ArgumentParser) -> None:
     _add_model_options(parser, required=True)
-    parser.add_argument("--source", required=True, help="Parquet of registered pictures")
-    parser.add_argument("--results", required=True, help="location of the results table")
-    parser.add_argument("--initial", help="plain Parquet that the results table starts out as")
+    parser.add_argument("--source", required=True, help="the registered pictures")
+    parser.add_argument("--results", required=True, help="the results table")
+    parser.add_argument("--initial", help="plain Parquet that a new Parquet table of results starts out as")
     parser.add_argument("--archive", help="Parquet of url and content to use in place of the network")
     parser.add_argument("--download-tasks", type=int, help="tasks that download at once")
 
 
-def _add_model_options(parser: argparse.ArgumentParser, required: bool) -> None:
+def _add_database_option(parser: ArgumentParser) -> None:
+    parser.add_argument(
+        "--database", help="JSON file with the JDBC url, user and password; tables are then names in that database"
+    )
+
+
+def _add_model_options(parser: ArgumentParser, required: bool) -> None:
     parser.add_argument("--model", required=required, help="a saved checkpoint, an .onnx or .npz file, or a registry")
     parser.add_argument("--checkpoint-name", help="the row to use if --model is a table of linear heads")
     parser.add_argument("--attention-heads", type=int, default=12, help="of a transformer in an .npz file")
 
 
-def _add_picture_options(parser: argparse.ArgumentParser) -> None:
+def _add_picture_options(parser: ArgumentParser) -> None:
     where = parser.add_mutually_exclusive_group(required=True)
     where.add_argument("--picture-folder", help="folder of <serial>.png files")
     where.add_argument("--picture-table", help="Parquet of file_name and content")

@@ -15,7 +15,7 @@ from waferlens.operators.selection import RECENT, Scope
 from waferlens.schemas import SERIAL
 from waferlens.session import Scratch
 from waferlens.sources.downloads import Downloader
-from waferlens.sources.tables import KeyedTable, Log, ParquetTable
+from waferlens.sources.tables import KeyedTable, Log, Report
 from waferlens.vision.models import Classifier
 
 APP = "classify"
@@ -44,7 +44,7 @@ class ClassifyJob:
     error_log: Log
     download: Downloader
     model: Classifier
-    missing_links: ParquetTable | None = None
+    missing_links: Report | None = None
 
     def run(self, source: DataFrame, run_time: datetime | None = None, scope: Scope = RECENT) -> RunCounts:
         """Classify the pending heads in scope. Verdicts carry the date of ``run_time``, which is now by default.

@@ -32,7 +32,7 @@ def has_null_key(keys: Sequence[str]) -> Column:
 def require_unique_keys(changes: DataFrame, keys: Sequence[str]) -> None:
     """Raise `MergeKeyError` unless every key is complete and occurs once."""
     counts = changes.groupBy(*keys).agg(F.count("*").alias("occurrences"))
-    offender = counts.where(has_null_key(keys) | (F.col("occurrences") > 1)).first()
+    offender = counts.where(has_null_key(keys) | (F.col("occurrences") > 1)).orderBy(*keys).first()
     if offender is not None:
         raise MergeKeyError(f"Cannot merge changes with a null or repeated key, such as {offender.asDict()}")
 
@@ -70,6 +70,11 @@ def tag_changes(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> D
     return lookup_join(changes, known.withColumn("status", F.lit(UPDATE)), keys).fillna({"status": INSERT})
 
 
+def split_changes(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The inserts and the updates among the rows of `tag_changes`, without their ``status``."""
+    return tuple(tagged.where(F.col("status") == status).drop("status") for status in (INSERT, UPDATE))
+
+
 def update(target: DataFrame, changes: DataFrame, keys: Sequence[str], keep: Collection[str] = ()) -> DataFrame:
     """Overwrite matching target rows from the changes, one per key, and insert nothing.
 

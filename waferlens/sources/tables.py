@@ -38,6 +38,12 @@ class KeyedTable(Protocol):
     def put(self, rows: DataFrame) -> None: ...
 
 
+class Report(Protocol):
+    """What a job needs from a table that each run writes anew."""
+
+    def replace(self, rows: DataFrame) -> None: ...
+
+
 class Log(Protocol):
     """What a job needs from a table that it only adds rows to."""
 
@@ -103,26 +109,27 @@ class Versions:
 class ParquetTable:
     """A table that one job at a time replaces or merges into.
 
-    ``initial`` is its content until the first write, which adopts an existing table without copying it. By default
-    each write stores the whole table. With ``max_patches``, that many merges after a whole write store only the rows
-    that they touch, so that frequent small merges do not rewrite a large table.
+    ``initial`` is its content until the first write, which adopts an existing table without copying it. Without a
+    declared ``schema``, the table keeps the one it has. By default each write stores the whole table. With
+    ``max_patches``, that many merges after a whole write store only the rows that they touch, so that frequent small
+    merges do not rewrite a large table; readers then need the ``keys`` too.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         location: str,
-        schema: StructType | str,
+        schema: StructType | str | None = None,
         keys: Sequence[str] = (),
         initial: DataFrame | None = None,
         max_patches: int = 0,
     ):
         self.keys = list(keys)
         self._spark = spark
-        self._schema = as_struct(schema)
         self._versions = Versions(spark, location)
         self._initial = initial
         self._max_patches = max_patches
+        self._schema = as_struct(schema or self._found_schema(location))
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the DataFrame."""
@@ -167,6 +174,12 @@ class ParquetTable:
         whole, patches = self._current()
         return [folder for folder in self._versions.complete() if folder not in (whole, *patches)]
 
+    def _found_schema(self, location: str) -> StructType:
+        whole, _ = self._current()
+        if whole is None and self._initial is None:
+            raise FileNotFoundError(f"There is no table at {location}, and no schema was given for a new one")
+        return (self._spark.read.parquet(whole) if whole else self._initial).schema
+
     def _current(self) -> tuple[str | None, list[str]]:
         """The newest whole version, if any, and the patches written since."""
         folders = self._versions.complete()
@@ -180,6 +193,8 @@ class ParquetTable:
         return whole is not None and len(patches) < self._max_patches
 
     def _read_patches(self, folders: list[str]) -> DataFrame:
+        if not self.keys:
+            raise ValueError("The table has patches, which cannot be applied without its keys")
         rows = self._spark.read.schema(StructType([*self._schema]).add(_REMOVED, "boolean")).parquet(*folders)
         if len(folders) == 1:
             return rows

@@ -25,22 +25,23 @@ def to_rgb(picture: np.ndarray) -> np.ndarray:
 
 def resize(picture: np.ndarray) -> np.ndarray:
     """The picture as ``(3, 224, 224)`` unrounded values from 0 to 255, by antialiased bilinear resampling."""
-    return _resample(_planes(picture, np.float64))
+    planes = _resample(_planes(picture, np.float64))
+    return planes if len(planes) == 3 else planes.repeat(3, axis=0)
 
 
 def normalize(values: np.ndarray) -> np.ndarray:
-    """Bring channel-first values from the 0-255 scale to the models' scale, keeping their float type."""
-    scaled = values * (1 / (255 * CHANNEL_STD)).astype(values.dtype)
-    scaled -= (CHANNEL_MEAN / CHANNEL_STD).astype(values.dtype)
-    return scaled
+    """Bring channel-first floats from the 0-255 scale to the models' scale, in place."""
+    values *= (1 / (255 * CHANNEL_STD)).astype(values.dtype)
+    values -= (CHANNEL_MEAN / CHANNEL_STD).astype(values.dtype)
+    return values
 
 
 def model_inputs(pictures: Sequence[np.ndarray]) -> np.ndarray:
     """Resized and normalised pictures as one float32 array of shape ``(n, 3, 224, 224)``."""
     inputs = np.empty((len(pictures), 3, INPUT_SIZE, INPUT_SIZE), np.float32)
     for slot, picture in zip(inputs, pictures):
-        slot[...] = _resample(normalize(_planes(picture, np.float32)))
-    return inputs
+        slot[...] = _resample(_planes(picture, np.float32))
+    return normalize(inputs)
 
 
 def patch_means(pictures: Sequence[np.ndarray]) -> np.ndarray:
@@ -57,15 +58,18 @@ def patch_means(pictures: Sequence[np.ndarray]) -> np.ndarray:
 
 
 def _planes(picture: np.ndarray, dtype: type) -> np.ndarray:
-    return to_rgb(picture).transpose(2, 0, 1).astype(dtype, order="C")
+    """The three colour planes, or the one grey plane that stands for them."""
+    return picture.transpose(2, 0, 1)[: 3 if picture.shape[2] >= 3 else 1].astype(dtype, order="C")
 
 
 def _resample(planes: np.ndarray) -> np.ndarray:
-    """Resample the columns and then the rows, turning the planes each time."""
-    for _ in range(2):
-        sources, weights = _windowed_weights(planes.shape[2], planes.dtype)
-        planes = (weights @ planes.mT.take(sources, axis=1)).reshape(len(planes), INPUT_SIZE, -1)
-    return planes
+    _, height, width = planes.shape
+    sources, weights = _windowed_weights(height, planes.dtype)
+    rows = (weights @ planes.take(sources, axis=1)).reshape(-1, width)
+    sources, weights = _windowed_weights(width, planes.dtype)
+    resampled = np.empty((len(rows), GRID_SIZE, PATCH_SIZE), planes.dtype)
+    np.matmul(rows.take(sources, axis=1).swapaxes(0, 1), weights.mT, out=resampled.swapaxes(0, 1))
+    return resampled.reshape(-1, INPUT_SIZE, INPUT_SIZE)
 
 
 def _triangle_weights(length: int) -> np.ndarray:
