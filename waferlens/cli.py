@@ -16,14 +16,15 @@ from pyspark.sql.types import StructType
 from waferlens import schemas
 from waferlens.jobs import classify, inference, measurements, training
 from waferlens.jobs.database import classify_in_database
+from waferlens.jobs.failures import crashes_logged
 from waferlens.operators.columns import as_text, standard_names
-from waferlens.operators.errors import crashes_logged
+from waferlens.operators.links import Downloader
 from waferlens.operators.ordering import DEFAULT_BATCH_SIZE
 from waferlens.operators.selection import Scope
 from waferlens.session import Scratch, build_session
 from waferlens.sources import checkpoints, folders, manifests
 from waferlens.sources.database import Database
-from waferlens.sources.downloads import ArchiveDownloader, Downloader, HttpDownloader
+from waferlens.sources.downloads import ArchiveDownloader, HttpDownloader
 from waferlens.sources.tables import KeyedTable, Log, ParquetLog, ParquetTable
 from waferlens.streaming.batches import PATCHES_BETWEEN_REWRITES, arriving_rows
 from waferlens.streaming.classify import ClassifyStream
@@ -36,7 +37,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("waferlens").setLevel(logging.INFO)
     commands = _Commands(build_session(f"waferlens {options.command}"), options)
-    with crashes_logged(commands.spark, commands.error_log.append, options.command):
+    with crashes_logged(commands.spark, commands.error_log, options.command):
         options.run(commands)
 
 
@@ -67,7 +68,7 @@ class _Commands:
 
     def follow(self) -> None:
         """Classify heads as Parquet files of source rows land in a folder."""
-        spark, options, results = self.spark, self.options, self._results(PATCHES_BETWEEN_REWRITES)
+        spark, options, results = self.spark, self.options, self._results()
         job = ClassifyStream(spark, results, self.error_log, self._downloader(), self._model(), options.progress)
         job.start(arriving_rows(spark, options.source, schemas.SOURCE_IMAGES), options.every).awaitTermination()
 
@@ -107,8 +108,8 @@ class _Commands:
     def _initial(self) -> DataFrame | None:
         return standard_names(self.spark.read.parquet(self.options.initial)) if self.options.initial else None
 
-    def _results(self, max_patches: int = 0) -> ParquetTable:
-        location = self.options.results
+    def _results(self) -> ParquetTable:
+        location, max_patches = self.options.results, self.options.max_patches
         return ParquetTable(self.spark, location, schemas.RESULTS, schemas.RESULT_KEY, self._initial(), max_patches)
 
     def _measurements(self, feed: DataFrame, policy: measurements.MergePolicy) -> KeyedTable:
@@ -160,6 +161,7 @@ def _parser() -> ArgumentParser:
 
     follow = command(_Commands.follow)
     _add_classify_options(follow)
+    follow.set_defaults(max_patches=PATCHES_BETWEEN_REWRITES)
     follow.add_argument("--progress", required=True, help="folder in which the stream keeps its state")
     follow.add_argument("--every", help="interval such as '1 hour'; default: drain what is there and end")
 
@@ -195,6 +197,7 @@ def _add_classify_options(parser: ArgumentParser) -> None:
     parser.add_argument("--source", required=True, help="the registered pictures")
     parser.add_argument("--results", required=True, help="the results table")
     parser.add_argument("--initial", help="plain Parquet that a new Parquet table of results starts out as")
+    parser.add_argument("--max-patches", type=int, default=0, help="runs in a row that store only their own verdicts")
     parser.add_argument("--archive", help="Parquet of url and content to use in place of the network")
     parser.add_argument("--download-tasks", type=int, help="tasks that download at once")
 

@@ -9,12 +9,13 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from waferlens.functions.status import succeeded
+from waferlens.jobs.failures import download_errors
 from waferlens.operators import quality, scoring, selection
-from waferlens.operators.errors import error_rows
+from waferlens.operators.links import Downloader
 from waferlens.operators.selection import RECENT, Scope
 from waferlens.schemas import SERIAL
 from waferlens.session import Scratch
-from waferlens.sources.downloads import Downloader
 from waferlens.sources.tables import KeyedTable, Log, Report
 from waferlens.vision.models import Classifier
 
@@ -59,20 +60,19 @@ class ClassifyJob:
                 return RunCounts()
             scored, counts = self._score(pending, scratch)
             if counts.failed:
-                failures = scored.where(~scoring.succeeded())
-                self.error_log.append(error_rows(failures, APP, scoring.download_failure_message(), run_time))
+                self.error_log.append(download_errors(scored, APP, run_time))
             if self.missing_links:
                 self.missing_links.replace(quality.missing_links(source))
             # The merge comes last: once it is done, a restart may find nothing pending and write nothing more.
             if counts.classified:
-                self.results.upsert(scoring.result_rows(scored.where(scoring.succeeded()), run_time.date()))
+                self.results.upsert(scoring.result_rows(scored.where(succeeded()), run_time.date()))
         logger.info("Classified %d heads; %d have no usable picture", counts.classified, counts.failed)
         return counts
 
     def _score(self, pending: DataFrame, scratch: Scratch) -> tuple[DataFrame, RunCounts]:
         tally = Observation()
         scored = scoring.score_links(pending, self.download, self.model).observe(
-            tally, F.count_if(scoring.succeeded()).alias("classified"), F.count_if(~scoring.succeeded()).alias("failed")
+            tally, F.count_if(succeeded()).alias("classified"), F.count_if(~succeeded()).alias("failed")
         )
         return scratch.materialize(scored), RunCounts(**tally.get)
 

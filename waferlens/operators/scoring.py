@@ -13,16 +13,13 @@ from pyspark.sql.types import StructType
 from waferlens import schemas
 from waferlens.functions.scores import verdict_columns
 from waferlens.functions.values import non_empty
+from waferlens.operators.links import Downloader, with_downloads
 from waferlens.operators.ordering import DEFAULT_BATCH_SIZE
-from waferlens.operators.pictures import Pictures, is_bulky, map_pictures
+from waferlens.operators.pictures import Pictures, map_pictures
 from waferlens.operators.selection import with_origin
-from waferlens.operators.skew import lookup_join
 from waferlens.schemas import LINK, SERIAL
-from waferlens.sources.downloads import NOT_FOUND, OK, Downloader
 from waferlens.vision.models import Classifier
 
-BAD_IMAGE = "bad_image"
-
 
 def score_pictures(files: DataFrame, model: Classifier, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
     """Replace ``content`` by ``decoded`` and ``logits``. A bad picture gives nulls; a failing model fails the job."""
@@ -41,34 +38,9 @@ def score_with_each(
     return map_pictures(files, by_name, "logits map<string, array<double>>")
 
 
-def distinct_links(rows: DataFrame, link: str = LINK) -> DataFrame:
-    """The ``url`` table to hand to a downloader, so that a link that many rows share is fetched once."""
-    return rows.where(F.col(link).isNotNull()).select(F.col(link).alias("url")).distinct()
-
-
-def attach_downloads(rows: DataFrame, downloads: DataFrame, link: str = LINK) -> DataFrame:
-    """Give each row what a picture operator made of its link's download, and a ``status``.
-
-    That is ``ok``, ``not_found``, ``no_response``, or ``bad_image`` for a body that is not a complete picture.
-    """
-    status = F.when((F.col("status") == OK) & ~F.col("decoded"), BAD_IMAGE).otherwise(F.col("status"))
-    outcomes = downloads.withColumn("status", status).drop("decoded").withColumnRenamed("url", link)
-    return lookup_join(rows, outcomes, [link], bulky=is_bulky(outcomes)).fillna({"status": NOT_FOUND})
-
-
 def score_links(rows: DataFrame, download: Downloader, model: Classifier, link: str = LINK) -> DataFrame:
-    """Add the ``status`` and ``logits`` of each row's linked picture. Pictures are scored where they are fetched."""
-    return attach_downloads(rows, score_pictures(download(distinct_links(rows, link)), model), link)
-
-
-def succeeded() -> Column:
-    """Whether a row's ``status`` says that it has a usable picture."""
-    return F.col("status") == OK
-
-
-def download_failure_message() -> Column:
-    """What the error log says of a head whose picture could not be used."""
-    return F.format_string("%s: head %s, link %s", "status", SERIAL, LINK)
+    """Add the ``status`` and ``logits`` of each row's linked picture."""
+    return with_downloads(rows, download, lambda bodies: score_pictures(bodies, model), link)
 
 
 def result_rows(scored: DataFrame, run_date: date | Column) -> DataFrame:

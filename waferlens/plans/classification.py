@@ -11,16 +11,17 @@ from pyspark.sql import functions as F
 from waferlens import schemas
 from waferlens.functions.dates import timestamp
 from waferlens.functions.serials import serial_of_picture
+from waferlens.functions.status import succeeded
 from waferlens.functions.values import non_empty
 from waferlens.jobs import classify, inference, training
 from waferlens.jobs.classify import ClassifyJob
+from waferlens.jobs.failures import error_rows
 from waferlens.operators import examples, pictures, scoring, selection, verdicts
-from waferlens.operators.errors import error_rows
+from waferlens.operators.links import Downloader, download_digests, with_downloads
 from waferlens.operators.selection import Scope
 from waferlens.plans.common import HEAD_LIST, RUN_TIME, WAFERS, Workspace, source_and_results
 from waferlens.plans.selection import NEWEST_PICTURES_SQL
 from waferlens.schemas import LABELLED_SPLITS, LINK, RESULT_KEY, SERIAL
-from waferlens.sources.downloads import Downloader, download_digests
 from waferlens.sources.manifests import SortedManifest
 from waferlens.sources.tables import KeyedTable
 from waferlens.vision.models import Classifier
@@ -86,8 +87,8 @@ def classify_listed_wafers(
 def url_fetch(spark: SparkSession, data_dir: str, download: Downloader | None = None) -> DataFrame:
     """Download every distinct link of the source, giving each one's status and its body's size and digest."""
     workspace = Workspace(spark, data_dir)
-    urls = scoring.distinct_links(workspace.read("source_images").where(non_empty(LINK)))
-    return download_digests(urls, download or workspace.downloader())
+    linked = workspace.read("source_images").where(non_empty(LINK))
+    return download_digests(linked, download or workspace.downloader())
 
 
 URL_FETCH_SQL = """
@@ -160,8 +161,7 @@ def error_log_append(spark: SparkSession, data_dir: str, run_time: datetime = RU
     workspace = Workspace(spark, data_dir)
     log = workspace.log()
     pending = workspace.scratch.materialize(selection.pending_heads(*source_and_results(spark, data_dir)).select(LINK))
-    downloads = pictures.describe(workspace.downloader()(scoring.distinct_links(pending)))
-    unusable = scoring.attach_downloads(pending, downloads).where(~scoring.succeeded())
+    unusable = with_downloads(pending, workspace.downloader(), pictures.describe).where(~succeeded())
     log.append(error_rows(unusable, classify.APP, LINK, run_time))
     missing = examples.without_file(workspace.lines(*LABELLED_SPLITS), workspace.read("image_files"))
     log.append(error_rows(missing, training.APP, "file_name", run_time + timedelta(hours=1), alert=0))

@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waferlens.functions.serials import picture_name, serial_of_picture
+from waferlens.functions.status import NO_FILE, OK
 from waferlens.functions.values import digest_columns
-from waferlens.jobs.inference import log_unusable_lines
+from waferlens.jobs.failures import log_unusable_lines
 from waferlens.operators import examples, pictures
 from waferlens.operators.ordering import with_sorted_position
 from waferlens.operators.skew import lookup_join
 from waferlens.plans.common import Workspace
 from waferlens.schemas import CLASSES, LABELLED_SPLITS, SERIAL
 from waferlens.sources import folders, manifests
-from waferlens.sources.downloads import OK
 from waferlens.sources.tables import read_pictures
 
 
@@ -69,7 +69,7 @@ def image_folder_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = workspace.lines(*LABELLED_SPLITS, "test")
     digests = folders.listed_pictures(lines, folder).select("file_name", *digest_columns("content"))
     paired = lookup_join(lines.withColumn("file_name", picture_name(SERIAL)), digests, ["file_name"])
-    status = F.when(F.col("n_bytes").isNull(), examples.NO_FILE).otherwise(OK)
+    status = F.when(F.col("n_bytes").isNull(), NO_FILE).otherwise(OK)
     paired = workspace.scratch.materialize(paired.withColumn("status", status))
     return log_unusable_lines(paired, "scan", workspace.log()).select("line_id", SERIAL, "n_bytes", "body_sha256")
 

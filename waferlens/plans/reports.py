@@ -160,7 +160,7 @@ FROM (
 
 def approx_heads_per_wafer(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of how many distinct heads of each wafer have been photographed."""
-    return verdicts.approx_heads_per_wafer(read_table(spark, data_dir, "source_images"))
+    return quality.approx_heads_per_wafer(read_table(spark, data_dir, "source_images"))
 
 
 def probability_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,35 +1,24 @@
-"""Downloading a table of links. A link that fails becomes a row with a status and never stops the others."""
+"""Two kinds of `links.Downloader`. A link that fails becomes a row with a status and never stops the others."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from typing import Protocol
 
 import pyarrow as pa
 import requests
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waferlens.functions.values import digest_columns
+from waferlens.functions.status import NO_RESPONSE, NOT_FOUND, OK
 from waferlens.operators.skew import spread
 from waferlens.session import ship_package
 
-OK = "ok"
-NOT_FOUND = "not_found"
-NO_RESPONSE = "no_response"
-
 # HTTP statuses that say the picture is not there, rather than that the server has trouble.
 _GONE = (404, 410)
 
 
-class Downloader(Protocol):
-    """Turns a table of distinct ``url`` into ``url, status, content``; a link that gets no row counts as not found."""
-
-    def __call__(self, urls: DataFrame) -> DataFrame: ...
-
-
 @dataclass(frozen=True)
 class ArchiveDownloader:
     """Answers from a table of ``url`` and ``content``, such as a mirror of the image servers.
@@ -89,9 +78,3 @@ class HttpDownloader:
             return OK, self.to_png(response.content)
         except (OSError, ValueError):
             return OK, response.content
-
-
-def download_digests(urls: DataFrame, download: Downloader) -> DataFrame:
-    """Each of the distinct links with its ``status`` and, where a body came, ``n_bytes`` and ``body_sha256``."""
-    digests = download(urls).select("url", "status", *digest_columns("content"))
-    return urls.join(digests, "url", "left").fillna({"status": NOT_FOUND})

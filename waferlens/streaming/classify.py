@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from waferlens.functions.dates import timestamp
+from waferlens.functions.status import succeeded
 from waferlens.jobs.classify import APP
+from waferlens.jobs.failures import download_errors
 from waferlens.operators import merge, scoring, selection
-from waferlens.operators.errors import error_rows
+from waferlens.operators.links import Downloader
 from waferlens.operators.skew import lookup_join
 from waferlens.schemas import LINK, SERIAL, TAKEN
 from waferlens.session import Scratch
-from waferlens.sources.downloads import Downloader
 from waferlens.sources.tables import KeyedTable, ParquetLog
 from waferlens.streaming.batches import progress_table, start_batches
 from waferlens.vision.models import Classifier
@@ -73,15 +74,14 @@ class ClassifyStream:
             contenders = scratch.materialize(self._contenders(arrived.unionByName(self._retries.read())))
             scored = scratch.materialize(scoring.score_links(contenders, self._download, self._model))
             first = F.max_by(F.struct(*scored.columns), _precedence()).alias("first")
-            winners = scored.where(scoring.succeeded()).groupBy(SERIAL).agg(first).select("first.*")
+            winners = scored.where(succeeded()).groupBy(SERIAL).agg(first).select("first.*")
             self._verdicts.put(winners.withColumns({"run_date": F.lit(now.date()), "batch": F.lit(batch)}))
             # Reading them back also finds the verdicts of an earlier attempt at this batch that got no further.
             verdicts = self._verdicts.read().where(F.col("batch") == batch)
             dated = verdicts.withColumn(TAKEN, F.coalesce(TAKEN, "date_before"))
             self._results.put(scoring.result_rows(dated, F.col("run_date")))
-            failures = scored.where(~scoring.succeeded())
-            self._error_log.append(error_rows(failures, APP, scoring.download_failure_message(), now), once_as=batch)
-            self._retries.replace(failures)
+            self._error_log.append(download_errors(scored, APP, now), once_as=batch)
+            self._retries.replace(scored.where(~succeeded()))
 
     def _contenders(self, rows: DataFrame) -> DataFrame:
         """The distinct rows that would decide their head's verdict if their picture is usable.
@@ -92,9 +92,8 @@ class ClassifyStream:
         stored = self._results.read().select(F.col("hd_num").alias(SERIAL), "peg_class", F.col(TAKEN).alias("date_now"))
         given = self._verdicts.read().select(SERIAL, _precedence().alias("to_beat"), "date_before")
         stored, given = (merge.matching_rows(table, heads, [SERIAL]) for table in (stored, given))
-        is_ours = F.col("to_beat").isNotNull()
-        is_open = F.when(is_ours, _precedence() > F.col("to_beat")).otherwise(F.col("peg_class").isNull())
-        date_before = F.when(is_ours, F.col("date_before")).otherwise(F.col("date_now"))
+        is_open = F.col("peg_class").isNull() | (_precedence() > F.col("to_beat"))
+        date_before = F.when(F.col("to_beat").isNull(), F.col("date_now")).otherwise(F.col("date_before"))
         open_rows = lookup_join(rows, stored.join(given, SERIAL, "full"), [SERIAL]).where(is_open)
         return open_rows.select(*rows.columns, date_before.alias("date_before")).distinct()
 

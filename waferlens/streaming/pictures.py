@@ -11,8 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from waferlens.functions.scores import verdict_columns
 from waferlens.functions.serials import picture_name, serial_of_picture
-from waferlens.operators.errors import error_rows
-from waferlens.operators.scoring import BAD_IMAGE, score_pictures
+from waferlens.functions.status import BAD_IMAGE
+from waferlens.jobs.failures import error_rows
+from waferlens.operators.scoring import score_pictures
 from waferlens.schemas import SERIAL
 from waferlens.sources.tables import ParquetLog
 from waferlens.streaming.batches import start_batches
