@@ -25,7 +25,7 @@ def is_usable(logits: Column | str) -> Column:
 
 def probability(logits: Column | str, peg_class: int) -> Column:
     """One class's softmax probability."""
-    return 1 / (1 + F.exp(-_lead(logits, peg_class)))
+    return _sigmoid(_lead(logits, peg_class))
 
 
 def predicted_class(logits: Column | str) -> Column:
@@ -40,7 +40,7 @@ def is_right(logits: Column | str, label: Column | str) -> Column:
 
 def cross_entropy(logits: Column | str, label: Column | str) -> Column:
     """Minus the natural logarithm of the label's probability."""
-    lead = F.when(as_column(label) == DEFORMED, _lead(logits, DEFORMED)).otherwise(_lead(logits, INTACT))
+    lead = _lead(logits, DEFORMED) * F.when(as_column(label) == DEFORMED, 1).otherwise(-1)
     return F.greatest(-lead, F.lit(0.0)) + F.log1p(F.exp(-F.abs(lead)))
 
 
@@ -51,13 +51,17 @@ def logit_columns(logits: Column | str) -> list[Column]:
 
 def verdict_columns(logits: Column | str) -> list[Column]:
     """``probability_intact``, ``probability_deformation`` and ``peg_class``; all null unless the logits are usable."""
-    usable = is_usable(logits)
+    lead = F.when(is_usable(logits), _lead(logits, DEFORMED))
     return [
-        F.when(usable, probability(logits, INTACT)).alias("probability_intact"),
-        F.when(usable, probability(logits, DEFORMED)).alias("probability_deformation"),
-        F.when(usable, predicted_class(logits)).alias("peg_class"),
+        _sigmoid(-lead).alias("probability_intact"),
+        _sigmoid(lead).alias("probability_deformation"),
+        (lead > 0).cast("int").alias("peg_class"),
     ]
 
 
+def _sigmoid(lead: Column) -> Column:
+    return 1 / (1 + F.exp(-lead))
+
+
 def _lead(logits: Column | str, peg_class: int) -> Column:
     return logit(logits, peg_class) - logit(logits, 1 - peg_class)

@@ -12,6 +12,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from waferlens.operators.columns import without_nan
 from waferlens.operators.skew import lookup_join
@@ -119,5 +120,4 @@ def _fit(changes: DataFrame, target: DataFrame) -> DataFrame:
     unknown = [name for name in changes.columns if name.lower() not in fields]
     if unknown:
         raise ValueError(f"The target has no columns {unknown}")
-    matched = {name: fields[name.lower()] for name in changes.columns}
-    return without_nan(changes).select(*[F.col(name).cast(to.dataType).alias(to.name) for name, to in matched.items()])
+    return without_nan(changes).to(StructType([fields[name.lower()] for name in changes.columns]).toNullable())
