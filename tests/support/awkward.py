@@ -104,7 +104,7 @@ _LINES = {
     "val": [("007", 1), ('_B, "x" [1]*%20:', 0), ("\U0001f600", 2), ("UPPER", 0), ("EMPTY", 1), ("A", 1)],
     "test": [("A", None), ("A", 1), ("../outside", None), ("PAGE", None), ("a", None), ("two\nlines", None)],
     "recheck": [(serial, None) for serial in ("0070100", "0070100", "0070100-1", "HK7002JUDGED", "  ", None)],
-    "odd/name=1": [("HEAD_SERIAL_NUM", None), ("#1\\", None)],
+    "odd/name=1 +é\0": [("HEAD_SERIAL_NUM", None), ("#1\\", None)],
 }
 MANIFESTS = [
     (place * 10**12 - 7 * number, manifest, *line)

@@ -33,7 +33,9 @@ def read_manifest(spark: SparkSession, location: str, name: str, labelled: bool,
 def write_manifests(lines: DataFrame, location: str, labelled: bool) -> None:
     """Write the lines that have a serial to a new folder, each manifest's under ``manifest=<name>``."""
     labels = [F.col("label").alias(LABEL_HEADER)] if labelled else []
-    listed = lines.where(non_empty(SERIAL)).select("manifest", F.col(SERIAL).alias(SERIAL_HEADER), *labels)
+    # Not every file system or locale takes any character in a folder's name.
+    folder = F.url_encode("manifest").alias("manifest")
+    listed = lines.where(non_empty(SERIAL)).select(folder, F.col(SERIAL).alias(SERIAL_HEADER), *labels)
     _writer(listed).partitionBy("manifest").csv(location)
 
 
@@ -41,7 +43,7 @@ def read_manifests(spark: SparkSession, location: str, labelled: bool) -> DataFr
     """What `write_manifests` wrote, as ``manifest, head_serial_num, label``."""
     raw = _reader(spark, labelled, "manifest string").csv(location)
     # Spark gives back an empty folder name as null.
-    return raw.select(F.coalesce("manifest", F.lit("")).alias("manifest"), *_parsed_columns(labelled))
+    return raw.select(F.coalesce(F.url_decode("manifest"), F.lit("")).alias("manifest"), *_parsed_columns(labelled))
 
 
 class SortedManifest:
