@@ -72,6 +72,11 @@ def test_nonsense_does_not_disturb_its_neighbours(content):
     np.testing.assert_array_equal([before, after], [noise(1), noise(2)])
 
 
+def test_a_decompression_bomb_is_not_unpacked():
+    bomb = png_of((16384, 16384, 1, 0, 0, 0, 0), bytes(16384 * 2049))
+    assert len(bomb) < 50_000 and decode_all([bomb]) == [None]
+
+
 def test_groups_end_at_the_memory_limit():
     contents = [encode(noise(1, 10, 10, 1))] * 7
     assert [len(group) for group in png.decode_in_groups(contents, 100, max_bytes=300)] == [3, 3, 1]

@@ -188,7 +188,8 @@ def test_daily_intake_counts_a_row_once_however_often_it_comes(workspace, awkwar
 def test_late_epochs_correct_the_status_of_a_running_monitor(spark, workspace, awkward_dir, deliver, progress):
     status = workspace.table("status", monitors.RUN_STATUS, ["run_id"])
     first, *later = scattered(awkward.TRAINING_HISTORY)
-    query = monitors.follow_training(deliver(first, schemas.TRAINING_HISTORY), status, progress, every="1 second")
+    epochs = deliver(first, schemas.TRAINING_HISTORY)
+    query = monitors.follow_training(epochs, status, progress, every="1 second", block_size=5)
     try:
         for rows in later:
             deliver(rows, schemas.TRAINING_HISTORY)

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from waferlens.operators import history, quality
-from waferlens.operators.history import DEFAULT_STOPPING, EarlyStopping
-from waferlens.operators.skew import lookup_join
+from waferlens.operators import history, merge, quality
+from waferlens.operators.history import DEFAULT_STOPPING, EPOCHS_PER_BLOCK, EarlyStopping
 from waferlens.sources.tables import ParquetTable
 from waferlens.streaming.batches import progress_table, start_batches
 
@@ -16,6 +15,8 @@ WAITING_HEADS = "head_serial_num string, missing_rows bigint, latest_date timest
 DAILY_INTAKE = "capture_day date, source_rows bigint, missing_links bigint, late_rows bigint, last_batch string"
 RUN_STATUS = "run_id string, stop_epoch int, kept_epoch int, kept_acc double"
 
+_BLOCK_KEY = ("run_id", "block")
+
 
 def follow_missing_links(
     source: DataFrame, waiting: ParquetTable, progress: str, every: str | None = None
@@ -55,18 +56,25 @@ def follow_training(
     progress: str,
     every: str | None = None,
     stopping: EarlyStopping = DEFAULT_STOPPING,
+    block_size: int = EPOCHS_PER_BLOCK,
 ) -> StreamingQuery:
     """Keep ``status`` (`RUN_STATUS`, keyed by run) at each run's stop and the checkpoint to keep.
 
-    A late epoch can overturn any conclusion, so the runs that a batch touches are summarised anew from all their
-    epochs. Those are kept in a table and not in the state store, where a long run would be one ever-growing value.
+    A late epoch can overturn any conclusion, so no epoch is forgotten. The state store holds them by block, which
+    bounds each value however long a run gets. A batch rescans only the blocks that it changes, and then summarises
+    their runs from the stored landmarks of all blocks.
     """
-    figures = epochs.select("run_id", "epoch", "val_loss", "val_acc")
-    seen = progress_table(epochs.sparkSession, progress, "epochs", figures.schema, ["run_id", "epoch"])
 
-    def store(arrived: DataFrame, _: str) -> None:
-        seen.put(arrived.distinct())
-        touched = lookup_join(seen.read(), arrived.select("run_id").distinct(), ["run_id"], "left_semi")
-        status.put(history.run_summaries(touched, stopping))
+    def landmarks_of(blocks: DataFrame) -> DataFrame:
+        found = history.block_landmarks(blocks.select("run_id", F.inline("epochs")), stopping, block_size)
+        return found.groupBy(*_BLOCK_KEY).agg(F.collect_list(F.struct(*found.columns)).alias("landmarks"))
+
+    def store(changed: DataFrame, _: str) -> None:
+        fresh = landmarks_of(changed)
+        known = progress_table(changed.sparkSession, progress, "landmarks", fresh.schema, _BLOCK_KEY)
+        known.put(fresh)
+        touched = merge.matching_rows(known.read(), changed.select("run_id").distinct(), ["run_id"])
+        status.put(history.summarise_landmarks(touched.select(F.inline("landmarks")), stopping))
 
-    return start_batches(figures, store, progress, every)
+    figures = F.collect_set(F.struct("epoch", "val_loss", "val_acc")).alias("epochs")
+    return start_batches(epochs.groupBy("run_id", history.epoch_block(block_size)).agg(figures), store, progress, every)

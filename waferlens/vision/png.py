@@ -15,6 +15,8 @@ import numpy as np
 
 SIGNATURE = b"\x89PNG\r\n\x1a\n"
 PALETTE = 3
+# A small file can unpack to gigabytes. One that claims more pixels than any microscope takes is treated as broken.
+MAX_PIXELS = 1 << 27
 # Samples per pixel and permitted bit depths, by colour type.
 COLOUR_TYPES = {0: (1, (1, 2, 4, 8, 16)), 2: (3, (8, 16)), 3: (1, (1, 2, 4, 8)), 4: (2, (8, 16)), 6: (4, (8, 16))}
 # First row, first column, row step and column step of each pass, by interlace method.
@@ -52,7 +54,7 @@ def decode_in_groups(
         try:
             group.append(_inflate(content or b""))
             size += sum(part.data.size for part in group[-1].passes)
-        except (ValueError, KeyError, OverflowError, struct.error, zlib.error):
+        except (ValueError, KeyError, struct.error, zlib.error):
             group.append(None)
         if len(group) >= max_pictures or size >= max_bytes:
             yield _decode(group)
@@ -79,7 +81,7 @@ def _inflate(content: bytes) -> _Inflated:
     chunks = _chunks(content)
     width, height, depth, colour, compression, filtering, interlace = struct.unpack(">IIBBBBB", chunks[b"IHDR"])
     samples, depths = COLOUR_TYPES[colour]
-    if not width or not height or depth not in depths or compression or filtering:
+    if not 0 < width * height <= MAX_PIXELS or depth not in depths or compression or filtering:
         raise ValueError("invalid header")
     stream, packed, passes = zlib.decompressobj(), chunks[b"IDAT"], []
     for top, left, down, across in PASSES[interlace]:
