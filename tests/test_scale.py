@@ -10,6 +10,7 @@ from tests.support import awkward
 from tests.support.tables import assert_matches_sql, assert_same_rows, frame, records
 from waferlens.operators import history, metrics, ordering
 from waferlens.operators.history import EarlyStopping
+from waferlens.operators.sieve import probably_listed
 from waferlens.operators.skew import lookup_join
 from waferlens.plans import classification, drives, runs, selection, training
 from waferlens.sources.downloads import HttpDownloader
@@ -85,6 +86,25 @@ def test_distinct_links_are_not_packed_into_one_download_task(spark):
     assert len({partition for _, partition in downloads.collect()}) == 8
 
 
+@pytest.mark.parametrize("listed", [0, 1, 10_000])
+def test_a_long_list_finds_its_rows_without_moving_them(spark, configure, listed):
+    configure(NO_SHORTCUTS)
+    rows = spark.range(100_000).selectExpr("concat('picture ', id) AS name", "id")
+    wanted = rows.where(F.col("id") < listed)
+    found = probably_listed(rows, wanted.select("name"), "name")
+    assert found.where(F.col("id") < listed).count() == listed
+    assert found.count() - listed < 2000
+    assert "Exchange" not in plan_of(found)
+    assert_same_rows(probably_listed(rows, wanted.select("name"), "name", max_words=0), wanted)
+
+
+@pytest.mark.parametrize("query", [classification.incremental_classify, classification.batch_inference])
+def test_jobs_give_the_same_rows_when_nothing_may_be_broadcast(spark, sample_dir, configure, query):
+    expected = query(spark, sample_dir).collect()
+    configure(NO_SHORTCUTS)
+    assert_same_rows(query(spark, sample_dir), expected)
+
+
 def test_keys_of_different_types_are_refused(spark):
     with pytest.raises(TypeError):
         lookup_join(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), ["id"])

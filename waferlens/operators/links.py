@@ -16,7 +16,10 @@ from waferlens.schemas import LINK
 
 
 class Downloader(Protocol):
-    """Turns a table of distinct ``url`` into ``url, status, content``; a link that gets no row counts as not found."""
+    """Turns a table of distinct ``url`` into ``url, status, content``.
+
+    A link that gets no row counts as not found, and a row for a link that nobody asked for is ignored.
+    """
 
     def __call__(self, urls: DataFrame) -> DataFrame: ...
 

@@ -1,0 +1,40 @@
+"""Picking the wanted rows out of a table that is far too heavy to shuffle, such as one of pictures."""
+
+from __future__ import annotations
+
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from waferlens.session import fits_broadcast
+
+# With five keys to a 64-bit word and four bits to a key, about 1% of other keys get through.
+_KEYS_PER_WORD = 5
+_BITS_PER_KEY = 4
+# 64 MB of filter, which serves 42 million keys.
+MAX_WORDS = 1 << 23
+
+
+def probably_listed(rows: DataFrame, wanted: DataFrame, key: str, max_words: int = MAX_WORDS) -> DataFrame:
+    """Every row whose key is among the distinct ``wanted`` ones, and possibly a few others.
+
+    This is for callers that reduce each row to something small and then join exactly. A short list is broadcast, and
+    a longer one is packed into a Bloom filter. Only a list too long for ``max_words`` makes the rows move.
+    """
+    if fits_broadcast(wanted):
+        return rows.join(F.broadcast(wanted), key, "left_semi")
+    size = wanted.count() // _KEYS_PER_WORD + 1
+    if size > max_words:
+        return rows.join(wanted, key, "left_semi")
+    place = F.pmod(F.xxhash64(key), F.lit(size)).cast("int")
+    one = F.lit(1).cast("bigint")
+    bits = [F.call_function("shiftleft", one, F.hash(key, F.lit(draw))) for draw in range(_BITS_PER_KEY)]
+    mask = reduce(Column.bitwiseOR, bits)
+    filled = wanted.groupBy(place.alias("place")).agg(F.bit_or(mask).alias("word")).toArrow()
+    words = np.zeros(size, np.int64)
+    words[filled["place"].to_numpy()] = filled["word"].to_numpy()
+    bloom_filter = rows.sparkSession.createDataFrame(pa.table({"words": [words]})).scalar()
+    return rows.where(F.get(bloom_filter, place).bitwiseAND(mask) == mask)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waferlens.functions.status import NO_RESPONSE, NOT_FOUND, OK
+from waferlens.operators.sieve import probably_listed
 from waferlens.operators.skew import spread
 from waferlens.session import ship_package
 
@@ -29,8 +30,7 @@ class ArchiveDownloader:
     bodies: DataFrame
 
     def __call__(self, urls: DataFrame) -> DataFrame:
-        # With the bodies on the probe side, a short list of links reaches them without any picture being shuffled.
-        found = self.bodies.join(urls, "url", "left_semi")
+        found = probably_listed(self.bodies, urls, "url")
         status = F.when(F.col("content").isNull(), NO_RESPONSE).otherwise(OK)
         return found.select("url", status.alias("status"), "content")
 
