@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from tests.support import awkward
 from tests.support.tables import assert_matches_sql, assert_same_rows, frame, records
-from waferlens.operators import history, metrics, ordering
+from waferlens.operators import history, merge, metrics, ordering
 from waferlens.operators.history import EarlyStopping
 from waferlens.operators.sieve import probably_listed
 from waferlens.operators.skew import lookup_join
-from waferlens.plans import classification, drives, runs, selection, training
+from waferlens.plans import classification, drives, merges, runs, selection, training
 from waferlens.sources.downloads import HttpDownloader
 from waferlens.sources.tables import read_table
 
@@ -105,6 +105,23 @@ def test_jobs_give_the_same_rows_when_nothing_may_be_broadcast(spark, sample_dir
     assert_same_rows(query(spark, sample_dir), expected)
 
 
+@pytest.mark.parametrize("name", ["upsert_composite", "update_from_feed", "tag_changes", "probe_existing_keys"])
+def test_merges_are_exact_when_the_changes_are_too_large_to_broadcast(spark, awkward_dir, configure, name):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert_matches_sql(getattr(merges, name)(spark, awkward_dir), awkward_dir, getattr(merges, f"{name.upper()}_SQL"))
+
+
+@pytest.mark.parametrize("operator", [merge.upsert, merge.update, merge.matching_rows, merge.new_rows])
+def test_sorting_out_a_large_target_first_changes_nothing(spark, configure, operator):
+    target = spark.range(30_000).selectExpr("string(id % 7) AS drive", "id AS place", "0d AS reading")
+    changes = spark.range(0, 40_000, 97).selectExpr("string(id % 5) AS drive", "int(id) AS place", "1d AS reading")
+    expected = operator(target, changes, ["drive", "place"]).collect()
+    configure(NO_SHORTCUTS)
+    merged = operator(target, changes, ["drive", "place"])
+    assert "xxhash64" in plan_of(merged)
+    assert sorted(merged.collect()) == sorted(expected)
+
+
 def test_keys_of_different_types_are_refused(spark):
     with pytest.raises(TypeError):
         lookup_join(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), ["id"])

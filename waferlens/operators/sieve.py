@@ -1,7 +1,8 @@
-"""Picking the wanted rows out of a table that is far too heavy to shuffle, such as one of pictures."""
+"""Picking the wanted rows out of a table that is too heavy to shuffle: pictures, or the target of a merge."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 import numpy as np
@@ -18,23 +19,32 @@ _BITS_PER_KEY = 4
 MAX_WORDS = 1 << 23
 
 
-def probably_listed(rows: DataFrame, wanted: DataFrame, key: str, max_words: int = MAX_WORDS) -> DataFrame:
-    """Every row whose key is among the distinct ``wanted`` ones, and possibly a few others.
+def bloom_filter(wanted: DataFrame, keys: Sequence[str], max_words: int = MAX_WORDS) -> Column | None:
+    """A test of like-typed key columns that all ``wanted`` keys pass, and few others. It is never null.
 
-    This is for callers that reduce each row to something small and then join exactly. A short list is broadcast, and
-    a longer one is packed into a Bloom filter. Only a list too long for ``max_words`` makes the rows move.
+    There is none if ``wanted`` is small enough to be broadcast as it is, or has too many rows for ``max_words``.
     """
     if fits_broadcast(wanted):
-        return rows.join(F.broadcast(wanted), key, "left_semi")
+        return None
     size = wanted.count() // _KEYS_PER_WORD + 1
     if size > max_words:
-        return rows.join(wanted, key, "left_semi")
-    place = F.pmod(F.xxhash64(key), F.lit(size)).cast("int")
-    one = F.lit(1).cast("bigint")
-    bits = [F.call_function("shiftleft", one, F.hash(key, F.lit(draw))) for draw in range(_BITS_PER_KEY)]
+        return None
+    key_hash, one = F.xxhash64(*keys), F.lit(1).cast("bigint")
+    place = F.pmod(key_hash, F.lit(size)).cast("int")
+    bits = [F.call_function("shiftleft", one, F.hash(key_hash, F.lit(draw))) for draw in range(_BITS_PER_KEY)]
     mask = reduce(Column.bitwiseOR, bits)
     filled = wanted.groupBy(place.alias("place")).agg(F.bit_or(mask).alias("word")).toArrow()
     words = np.zeros(size, np.int64)
     words[filled["place"].to_numpy()] = filled["word"].to_numpy()
-    bloom_filter = rows.sparkSession.createDataFrame(pa.table({"words": [words]})).scalar()
-    return rows.where(F.get(bloom_filter, place).bitwiseAND(mask) == mask)
+    shipped = wanted.sparkSession.createDataFrame(pa.table({"words": [words]})).scalar()
+    return F.get(shipped, place).bitwiseAND(mask) == mask
+
+
+def probably_listed(rows: DataFrame, wanted: DataFrame, key: str, max_words: int = MAX_WORDS) -> DataFrame:
+    """Every row whose key is among the distinct ``wanted`` ones, and possibly a few others.
+
+    This is for callers that reduce each row to something small and then join exactly. Only a list too long for a
+    `bloom_filter` makes the rows move.
+    """
+    may_be_listed = bloom_filter(wanted, [key], max_words)
+    return rows.join(wanted, key, "left_semi") if may_be_listed is None else rows.where(may_be_listed)

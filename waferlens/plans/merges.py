@@ -84,7 +84,7 @@ def update_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update the stored measurements from the feed, inserting nothing."""
     workspace = Workspace(spark, data_dir)
     policy = measurements.TRACKING
-    changes = measurements.feed_changes(workspace.read("measurement_feed"), policy)
+    changes = workspace.scratch.materialize(measurements.feed_changes(workspace.read("measurement_feed"), policy))
     updated = merge.update(workspace.read("measurements"), changes, MEASUREMENT_KEY, keep=policy.insert_only)
     return workspace.stored("measurements", updated)
 
