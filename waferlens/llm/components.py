@@ -22,7 +22,7 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     roots = links.toDF("node", "root").limit(0)
     while not links.isEmpty():
         hooks = links.groupBy(F.greatest("a", "b").alias("node")).agg(F.min(F.least("a", "b")).alias("root"))
-        hooks = _jump_to_roots(scratch.materialize(hooks), scratch)
+        hooks = tree_roots(hooks, scratch)
         links = scratch.materialize(relabel(relabel(links, "a", hooks), "b", hooks).where("a != b"))
         roots = scratch.materialize(followed_by(roots, hooks))
     return roots
@@ -39,8 +39,9 @@ def followed_by(roots: DataFrame, roots_of_roots: DataFrame) -> DataFrame:
     return relabel(roots, "root", roots_of_roots).unionByName(roots_of_roots)
 
 
-def _jump_to_roots(hooks: DataFrame, scratch: Scratch) -> DataFrame:
-    """Point each node at its parent's parent until none moves, which halves the depth each time."""
+def tree_roots(hooks: DataFrame, scratch: Scratch) -> DataFrame:
+    """From each ``node`` of a forest with its parent as ``root``, the true roots. Each jump halves the depth."""
+    hooks = scratch.materialize(hooks)
     while True:
         jumped = scratch.materialize(relabel(hooks.withColumn("parent", F.col("root")), "root", hooks))
         hooks = jumped.drop("parent")

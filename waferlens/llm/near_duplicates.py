@@ -1,8 +1,9 @@
 """Classes of near-duplicate documents, by MinHash buckets, star-shaped candidates and exact confirmation.
 
 1. Documents with the same shingle set become one node, so a group of copies costs what one document does.
-2. Nodes that agree in a band of their signatures share a bucket. The smallest is the bucket's centre and is compared
-   with the others: n - 1 candidates instead of all pairs. Links are confirmed on the full sets of words.
+2. Nodes that agree in a band of their signatures share a bucket. Its centre is the node that collides with most
+   others, which is usually the original. Each node is compared with the foremost centre of its buckets: at most one
+   candidate per node instead of all pairs. Links are confirmed on the full sets of words.
 3. Two nodes that are unlike their centre may still be like each other. So nodes whose bucket still spans several
    classes are put in new buckets by their rarest shingles, one of which similar sets must share (Xiao and others,
    2008). That separates texts that have only boilerplate in common.
@@ -25,12 +26,12 @@ from pyspark.sql import functions as F
 
 from waferlens.llm import minhash
 from waferlens.llm.batches import map_texts, whole_text
-from waferlens.llm.components import connected_components, followed_by, relabel
+from waferlens.llm.components import connected_components, followed_by, relabel, tree_roots
 from waferlens.llm.corpus import document_key, spare_name
 from waferlens.session import Scratch
 
 # Centres per bucket and turn grow by this factor, up to the most that Spark picks in each task before the shuffle.
-_CENTRE_GROWTH = 16
+_CENTRE_GROWTH = 64
 _MOST_CENTRES = 1000
 
 
@@ -87,7 +88,8 @@ def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
 
         members = _band_members(nodes, scratch)
         wanted = nodes.select("node", "key").join(members.select("node").distinct(), "node", "left_semi")
-        texts = scratch.materialize(keyed.join(scratch.materialize(wanted), "key").select("node", "text"))
+        # The list of colliding nodes grows with the corpus, so it is not broadcast at any size.
+        texts = scratch.materialize(keyed.join(wanted.hint("shuffle_hash"), "key").select("node", "text"))
         roots = _StarSearch(texts, likeness, scratch).roots(members)
 
         rooted = relabel(nodes.select("digest", "first_id", F.col("node").alias("root")), "root", roots)
@@ -98,11 +100,11 @@ def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _band_members(nodes: DataFrame, scratch: Scratch) -> DataFrame:
-    """The members of the buckets that hold more than one node, each still a class of its own."""
+    """The members of the buckets that hold more than one node, with each node's ``collisions`` over all bands."""
     members = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
-    shared = scratch.materialize(members.groupBy("bucket").count().where("count > 1").select("bucket"))
-    members = scratch.materialize(members.join(shared, "bucket", "left_semi"))
-    return members.withColumns({"root": F.col("node"), "room": F.col("size")})
+    shared = scratch.materialize(members.groupBy("bucket").count().where("count > 1"))
+    collisions = F.sum(F.col("count") - 1).over(Window.partitionBy("node"))
+    return scratch.materialize(members.join(shared, "bucket").withColumn("collisions", collisions).drop("count"))
 
 
 @dataclass(frozen=True)
@@ -117,32 +119,42 @@ class _StarSearch:
     likeness: Likeness
     scratch: Scratch
 
-    def roots(self, members: DataFrame) -> DataFrame:
+    def roots(self, band_members: DataFrame) -> DataFrame:
         """The ``root`` of each ``node`` that is not a root itself."""
-        roots, members = self._turn(members, members, 1)
-        members, centres = self._by_rare_shingles(self._unsettled(members)), 1
-        while not (members := self._unsettled(members)).isEmpty():
+        # Each node has one centre, which outranks it, so the first links form trees.
+        first_links = self._confirmed(self._first_stars(band_members)).toDF("node", "root")
+        roots = tree_roots(first_links, self.scratch)
+        members = band_members.selectExpr("bucket", "node", "size", "node AS root", "size AS room")
+        members, centres = self._by_rare_shingles(self._unsettled(relabel(members, "root", roots))), 1
+        while not (members := self.scratch.materialize(self._unsettled(members))).isEmpty():
             centres = min(centres * _CENTRE_GROWTH, _MOST_CENTRES)
-            merged, members = self._turn(members.drop("main_root"), members.where("root != main_root"), centres)
+            merged, members = self._turn(members, centres)
             roots = self.scratch.materialize(followed_by(roots, merged))
         return roots
 
-    def _turn(self, members: DataFrame, eligible: DataFrame, per_bucket: int) -> tuple[DataFrame, DataFrame]:
+    def _first_stars(self, members: DataFrame) -> DataFrame:
+        centres = members.groupBy("bucket").agg(F.max(F.struct("collisions", "node")).alias("centre"))
+        stars = members.join(self.scratch.materialize(centres), "bucket").groupBy("node")
+        rays = stars.agg(F.max("centre")["node"].alias("centre")).where("node != centre")
+        return rays.selectExpr("node", "centre", "node AS a", "centre AS b")
+
+    def _turn(self, members: DataFrame, per_bucket: int) -> tuple[DataFrame, DataFrame]:
         """Compare centres with the other classes of their buckets. Returns the merges, and the members that remain."""
         place = F.row_number().over(Window.partitionBy("bucket").orderBy("size", "node"))
-        chosen = eligible.withColumn("place", place).where(F.col("place") <= per_bucket)
+        chosen = members.where("root != main_root").withColumn("place", place).where(F.col("place") <= per_bucket)
         centres = chosen.select("bucket", F.struct("node", "size", "root", "room").alias("centre"))
         centres = self.scratch.materialize(centres)
 
         has_room = self.likeness.holds(F.least("room", "centre.room"), F.col("size"), F.col("centre.size"))
         rays = members.join(centres, "bucket").where((F.col("root") != F.col("centre.root")) & has_room)
         candidates = rays.selectExpr("node", "centre.node AS centre", "root AS a", "centre.root AS b").distinct()
-        merged = connected_components(self._confirmed(self.scratch.materialize(candidates)), self.scratch)
+        merged = connected_components(self._confirmed(candidates), self.scratch)
 
         others = members.join(centres.select("bucket", "centre.node"), ["bucket", "node"], "left_anti")
-        return merged, self.scratch.materialize(relabel(others, "root", merged))
+        return merged, self.scratch.materialize(relabel(others.drop("main_root"), "root", merged))
 
     def _confirmed(self, candidates: DataFrame) -> DataFrame:
+        """The classes ``a`` and ``b`` of the candidates whose ``node`` and ``centre`` are alike."""
         likeness = self.likeness
 
         def is_link(text: pa.Scalar, other_text: pa.Scalar) -> bool:
@@ -154,9 +166,11 @@ class _StarSearch:
                 linked = pa.array(map(is_link, pairs["node_text"], pairs["centre_text"]), pa.bool_())
                 yield pairs.select(["a", "b"]).filter(linked)
 
+        candidates = self.scratch.materialize(candidates)
         for end in ("node", "centre"):
             texts = self.texts.select(F.col("node").alias(end), whole_text().cast("binary").alias(f"{end}_text"))
-            candidates = candidates.join(texts, end)
+            # Similar texts compress so well that their file size is no safe ground for a broadcast.
+            candidates = candidates.join(texts.hint("merge"), end)
         return candidates.mapInArrow(confirm, "a bigint, b bigint")
 
     def _unsettled(self, members: DataFrame) -> DataFrame:
@@ -167,7 +181,7 @@ class _StarSearch:
         )
         mixed = self.scratch.materialize(buckets.where("classes > 1").drop("classes"))
         has_room = self.likeness.holds(F.col("room"), F.col("size"), F.col("least_size"))
-        return self.scratch.materialize(members.join(mixed, "bucket").where(has_room).drop("least_size"))
+        return members.join(mixed, "bucket").where(has_room).drop("least_size")
 
     def _by_rare_shingles(self, members: DataFrame) -> DataFrame:
         """New buckets, in which a shingle is responsible for the pairs that share no rarer one."""
