@@ -136,17 +136,12 @@ def judge_quality(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 
 def drop_low_quality(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """The rows that ``judge_quality`` keeps, unchanged.
-
-    Texts are measured again where they lie, which spares shuffling them to meet their verdicts.
-    """
-    spark, limits = docs.sparkSession, spare_name()
-    measures = text_measures(F.col("text"))
-    with Scratch(spark) as scratch:
-        measured = scratch.materialize(docs.select(*GROUP, measures.alias("measures")))
-        thresholds = Scratch(spark).materialize(learn_thresholds(measured, F.col("measures"), policy))
-    joined = _join_on(docs, thresholds.withColumnRenamed("limits", limits), GROUP)
-    return joined.where(_once(measures, lambda found: _verdict(found, F.col(limits), policy)["kept"])).drop(limits)
+    """The rows that ``judge_quality`` keeps, unchanged. Meeting the verdicts costs far less than measuring again."""
+    key = spare_name()
+    keyed = docs.withColumn(key, document_key())
+    rejected = judge_quality(keyed.select(key, *GROUP, "text"), policy).where("NOT kept").select(key, *GROUP)
+    rejected = Scratch(docs.sparkSession).materialize(rejected.distinct())
+    return _join_on(keyed, rejected, [key, *GROUP], "left_anti").drop(key)
 
 
 def _verdict(measures: Column, limits: Column, policy: Policy) -> Column:
@@ -158,11 +153,11 @@ def _verdict(measures: Column, limits: Column, policy: Policy) -> Column:
     return F.struct(failed.alias("failed_rules"), (~measures["base_failed"] & (F.size(failed) == 0)).alias("kept"))
 
 
-def _join_on(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A left join in which null matches null. Spark broadcasts a written lookup if it fits, or else splits hot keys."""
+def _join_on(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """A join in which null matches null. Spark broadcasts a written lookup if it fits, or else splits hot keys."""
     renamed = {key: spare_name() for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return rows.join(lookup.withColumnsRenamed(renamed), matches, "left").drop(*renamed.values())
+    return rows.join(lookup.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
 def _repeated_words(words: Column) -> Column:
