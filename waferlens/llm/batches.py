@@ -32,6 +32,11 @@ def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def strings(texts: pa.Array) -> list:
+    """The texts as Python objects, several times faster than by ``to_pylist``."""
+    return texts.to_numpy(zero_copy_only=False).tolist()
+
+
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where pieces of these lengths begin when laid end to end, and where the last ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

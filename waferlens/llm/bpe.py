@@ -18,7 +18,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waferlens.llm.batches import Words, count_words, map_texts, offsets_of, record, split_words
+from waferlens.llm.batches import Words, count_words, map_texts, offsets_of, record, split_words, strings
 from waferlens.llm.corpus import with_fields
 from waferlens.llm.transducer import compile_arcs, join_lists, transduce
 from waferlens.llm.vocabulary import Vocabulary
@@ -42,7 +42,7 @@ def compile_lexicon(docs: DataFrame, tokenizer_file: str, folder: str, max_words
     shared = spark.sparkContext.broadcast(definition)
 
     def words_of(runs: pa.Array) -> pa.Array:
-        return pa.array(map(_vocabulary(shared.value).words, runs.to_pylist()), pa.list_(pa.string()))
+        return pa.array(map(_vocabulary(shared.value).words, strings(runs)), pa.list_(pa.string()))
 
     def split_fully(texts: pa.Array) -> Words:
         lists = words_of(texts)
@@ -59,7 +59,7 @@ def compile_lexicon(docs: DataFrame, tokenizer_file: str, folder: str, max_words
     recurring = counts.where((F.col("n") > 1) & (F.length("word") <= _LONGEST_ENTRY))
     frequent = recurring.orderBy(F.desc("n"), "word").limit(max_words).select("word").toArrow()["word"].to_pylist()
 
-    arcs = compile_arcs({word.encode(): vocabulary.merge(word) for word in frequent})
+    arcs = compile_arcs(dict(zip(map(str.encode, frequent), vocabulary.merge_all(frequent))))
     location = f"{folder}/lexicon-{uuid.uuid4().hex}.arrow"
     _write_file(spark, arcs.replace_schema_metadata({_DEFINITION: definition}), location)
     return location
@@ -116,7 +116,7 @@ class _MappedLexicon:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         runs, offsets = split_words(texts) if self.vocabulary.drops_white_space else (texts, np.arange(len(texts) + 1))
         runs = runs.dictionary_encode()
-        words = pa.array(map(self.vocabulary.words, runs.dictionary.to_pylist()), pa.list_(pa.string()))
+        words = pa.array(map(self.vocabulary.words, strings(runs.dictionary)), pa.list_(pa.string()))
         ids_of_runs = join_lists(self._encode_words(words.flatten()), words.offsets.to_numpy())
         return join_lists(ids_of_runs.take(runs.indices), offsets)
 
@@ -130,7 +130,7 @@ class _MappedLexicon:
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         words = words.dictionary_encode()
         accepted, known = transduce(self._arcs, words.dictionary)
-        merged = pa.array(map(self.vocabulary.merge, words.dictionary.filter(~accepted).to_pylist()), _IDS)
+        merged = pa.array(self.vocabulary.merge_all(strings(words.dictionary.filter(~accepted))), _IDS)
         places = np.where(accepted, np.cumsum(accepted), len(known) + np.cumsum(~accepted)) - 1
         return pa.concat_arrays([known, merged]).take(places[words.indices.to_numpy()])
 

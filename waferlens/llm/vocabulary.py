@@ -5,7 +5,11 @@ from __future__ import annotations
 import heapq
 import json
 import re
+import string
+from collections import defaultdict
+from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
@@ -13,8 +17,15 @@ from tokenizers import Tokenizer
 # Byte-level files spell these bytes as the same code points, and the others as the code points from 256 on.
 _VISIBLE_BYTES = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _HIDDEN_BYTES = dict(enumerate(sorted(set(range(256)) - set(_VISIBLE_BYTES)), 256))
+_ALPHABET = [*_VISIBLE_BYTES, *_HIDDEN_BYTES]
+_SPELLING = {byte: code for code, byte in _HIDDEN_BYTES.items()}
+# Most runs of text are Latin-1 letters, perhaps with punctuation after them. All Unicode versions treat those alike.
+_PLAIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PLAIN_MARKS = ".,;:!?#*$%&"
+_PLAIN_RUN = re.compile(f"([{_PLAIN_LETTERS}]+)([{_PLAIN_MARKS}]*)")
 # No byte is spelt as a space, so a leading one tells an added token from an ordinary word.
 _ADDED_MARK = " "
+_LONGEST_BATCHED_WORD = 64
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 
@@ -34,6 +45,13 @@ class Vocabulary:
             for rank, (left, right) in enumerate(pairs)
         }
 
+        # The same rules as arrays in order of their pair. A last entry, for no pair, ranks after all others.
+        rules = sorted((left << 32 | right, *rule) for (left, right), rule in self._merges.items())
+        self._pairs, self._ranks, self._results = np.array([*rules, (2**62, len(model["merges"]), 0)]).T.copy()
+        self._letter_ids = np.zeros((2, max(_HIDDEN_BYTES) + 1), np.int64)
+        for code in _ALPHABET:
+            self._letter_ids[:, code] = self._ids[chr(code)], self._ids[chr(code) + self._word_end]
+
         added = {token["content"]: token["id"] for token in spec["added_tokens"]}
         self._added_ids = {_ADDED_MARK + content: number for content, number in added.items()}
         longest_first = sorted(added, key=len, reverse=True)
@@ -43,6 +61,10 @@ class Vocabulary:
         splitter = Tokenizer.from_str(json.dumps(spec | {"model": model | {"vocab": {}, "merges": []}}))
         self._normalise = splitter.normalizer.normalize_str if splitter.normalizer else str
         self._split = splitter.pre_tokenizer.pre_tokenize_str
+        probe = _PLAIN_LETTERS + _PLAIN_MARKS
+        self._allows_shortcut = self._split_by_library(probe) == _split_plain(probe) and not any(
+            set(content) <= set(probe) for content in added
+        )
         self.drops_white_space = self.words(" a \t\n\v\f\rb ") == ["a", "b"]
 
         spellings = {number: token for token, number in (self._ids | added).items()}
@@ -52,13 +74,28 @@ class Vocabulary:
 
     def words(self, text: str) -> list[str]:
         """The normalised stretches of a text that are merged apart from each other."""
-        words = []
-        for position, part in enumerate(self._added_pattern.split(text)):
-            if position % 2:
-                words.append(_ADDED_MARK + part)
-            elif part:
-                words += [word for word, _ in self._split(self._normalise(part))]
-        return words
+        return (self._allows_shortcut and _split_plain(text)) or self._split_by_library(text)
+
+    def merge_all(self, words: Sequence[str]) -> list[list[int]]:
+        """As ``merge`` for many words. Those with equally many symbols left take each step together, as a matrix."""
+        found, by_length = {}, defaultdict(list)
+        for place, word in enumerate(words):
+            if len(word) > _LONGEST_BATCHED_WORD or word in self._added_ids:
+                found[place] = self.merge(word)
+            else:
+                by_length[len(word)].append(place)
+
+        longest = max(by_length, default=0)
+        places, symbols = np.empty(0, np.int64), np.empty((0, longest), np.int64)
+        for length in range(longest, 0, -1):
+            spelt = "".join(words[place] for place in by_length[length]).encode("utf-32-le")
+            is_last = (np.arange(length) == length - 1).astype(int)
+            symbols = np.vstack([symbols, self._letter_ids[is_last, np.frombuffer(spelt, "<u4").reshape(-1, length)]])
+            places = np.append(places, np.array(by_length[length], np.int64))
+            goes_on, shorter = self._merge_once(symbols)
+            found.update(zip(places[~goes_on].tolist(), symbols[~goes_on].tolist()))
+            places, symbols = places[goes_on], shorter
+        return [found[place] for place in range(len(words))]
 
     def merge(self, word: str) -> list[int]:
         """The ids of one of ``words``: the pair of lowest rank is merged, leftmost first, until none is left.
@@ -68,7 +105,7 @@ class Vocabulary:
         if word in self._added_ids:
             return [self._added_ids[word]]
         ids, rule_of = self._ids, self._merges.get
-        symbols = [ids[letter] for letter in (*word[:-1], word[-1] + self._word_end) if letter in ids]
+        symbols = [ids[letter] for letter in (*word[:-1], word[-1] + self._word_end)]
         queue = [(rule, left) for left, pair in enumerate(zip(symbols, symbols[1:])) if (rule := rule_of(pair))]
         heapq.heapify(queue)
         # One more place, which pairs with nothing, stands both after the last symbol and before the first.
@@ -96,6 +133,37 @@ class Vocabulary:
             return pc.binary_join(tokens, " ")
         return pa.array([raw.decode(errors="replace") for raw in pc.binary_join(tokens, b"").to_pylist()], pa.string())
 
+    def _split_by_library(self, text: str) -> list[str]:
+        words = []
+        for position, part in enumerate(self._added_pattern.split(text)):
+            if position % 2:
+                words.append(_ADDED_MARK + part)
+            elif part:
+                words += [word for word, _ in self._split(self._normalise(part))]
+        return words
+
+    def _merge_once(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which rows have a pair to merge, and those rows with their first pair of lowest rank merged."""
+        if symbols.shape[1] == 1:
+            return np.zeros(len(symbols), bool), symbols[:0, :0]
+        pairs = symbols[:, :-1] << 32 | symbols[:, 1:]
+        rules = np.searchsorted(self._pairs, pairs)
+        rules[self._pairs[rules] != pairs] = -1
+        left = self._ranks[rules].argmin(axis=1)
+        rule = rules[np.arange(len(rules)), left]
+        shorter = np.where(np.arange(pairs.shape[1]) < left[:, None], symbols[:, :-1], symbols[:, 1:])
+        shorter[np.arange(len(rules)), left] = self._results[rule]
+        return rule >= 0, shorter[rule >= 0]
+
+
+def _split_plain(text: str) -> list[str] | None:
+    """The words of a plain run under a lower-casing tokenizer, or None for any other text."""
+    if not (plain := _PLAIN_RUN.fullmatch(text)):
+        return None
+    letters, marks = plain[1].lower(), plain[2]
+    spelt = letters if letters.isascii() else letters.encode().decode("latin-1").translate(_SPELLING)
+    return [spelt, marks] if marks else [spelt]
+
 
 def _token_bytes(token: str) -> bytes:
     plain = token.translate(_HIDDEN_BYTES)
@@ -107,7 +175,8 @@ def _check_supported(spec: dict) -> None:
     steps = [step.get("type") for step in splitter.get("pretokenizers", [splitter])]
     faults = [option for option in _UNSUPPORTED_MODEL_OPTIONS if model.get(option)]
     faults += [option for option in _UNSUPPORTED_TOKEN_OPTIONS if any(token[option] for token in spec["added_tokens"])]
-    if model["type"] != "BPE" or "ByteLevel" not in steps:
+    letters = (chr(code) + ending for code in _ALPHABET for ending in ("", model.get("end_of_word_suffix") or ""))
+    if model["type"] != "BPE" or "ByteLevel" not in steps or not all(letter in model["vocab"] for letter in letters):
         faults.append("a model other than byte-level BPE")
     if spec["decoder"] and spec["decoder"]["type"] != "ByteLevel":
         faults.append(f"the decoder {spec['decoder']['type']}")
