@@ -32,8 +32,8 @@ def bit_by_bit(model, text):
         for bit in range(8):
             half, if_one = bit // 4, (byte >> (7 - bit) | 1) << (7 - bit)
             inputs = []
-            for predictor, table, slot in zip(model.predictors, model.tables, slots):
-                slot = (slot[place] + half * ((byte >> 4) + 1)) % 2**predictor.bits
+            for table, of_predictor in zip(model.tables, slots):
+                slot = of_predictor[place] + half * ((byte >> 4) + 1)
                 cell = 16 * slot + (if_one & 15 if half else if_one >> 4)
                 inputs.append(table.view(np.int8)[4 * cell + bit % 4] * bit_predictors.LOG_ODDS_STEP)
             mixed = np.clip(weights[gate, half] @ inputs, -12, 12)
@@ -64,7 +64,7 @@ def test_batched_coding_equals_coding_bit_by_bit(model):
 
 
 def test_counts_over_partitions_equal_counts_in_one_place(model):
-    counts = [np.zeros(16 << predictor.bits) for predictor in SMALL]
+    counts = [np.zeros(predictor.size) for predictor in SMALL]
     bit_predictors.count_cells(pa.array(TRAINING), SMALL, counts)
     assert all(table.sum() == 2 * sum(len(text) + 1 for text in TRAINING) for table in counts)
     assert all(np.array_equal(bit_predictors.log_odds_table(own), table) for own, table in zip(counts, model.tables))

@@ -43,19 +43,28 @@ class Predictor:
     order: int | None
     bits: int
 
+    @property
+    def size(self) -> int:
+        """The cells of the table, with room for the low halves that follow the last slot."""
+        return VALUES * ((1 << self.bits) + VALUES)
+
     def slots(self, positions: Positions) -> np.ndarray:
         """The slot that predicts the high half of each byte."""
-        context = positions.history & _LAST_BYTES[positions.in_word if self.order is None else self.order]
-        context ^= context >> np.uint64(32)
+        length = positions.in_word if self.order is None else self.order
+        context = positions.history >> np.uint8(64 - 8 * length)
         context *= _MULTIPLIER
         context >>= np.uint64(64 - self.bits)
         return context.view(np.int64)
 
-    def cells(self, positions: Positions) -> tuple[np.ndarray, np.ndarray]:
-        """The table cells of both halves of each byte. The low half's slot also depends on the high half."""
-        slots, high = self.slots(positions), positions.value >> 4
-        low_slots = (slots + (high + 1)) & ((1 << self.bits) - 1)
-        return slots * VALUES + high, low_slots * VALUES + (positions.value & 15)
+
+def cells(positions: Positions, predictors: tuple[Predictor, ...]) -> Iterator[tuple[int, int, np.ndarray]]:
+    """By predictor and half-byte, the table cells. The high half's value picks one of the next slots for the low."""
+    halves = (positions.value >> 4).astype(np.int64), positions.value.astype(np.int64) + VALUES
+    for number, predictor in enumerate(predictors):
+        first_cells = predictor.slots(positions)
+        first_cells <<= 4
+        for half, distance in enumerate(halves):
+            yield number, half, first_cells + distance
 
 
 def segments(texts: pa.Array) -> Iterator[tuple[Positions, np.ndarray, np.ndarray]]:
@@ -79,9 +88,8 @@ def segments(texts: pa.Array) -> Iterator[tuple[Positions, np.ndarray, np.ndarra
 def count_cells(texts: pa.Array, predictors: tuple[Predictor, ...], counts: list[np.ndarray]) -> None:
     """Add every half-byte of the texts to each predictor's counts."""
     for positions, _, _ in segments(texts):
-        for predictor, table in zip(predictors, counts):
-            for cells in predictor.cells(positions):
-                np.add.at(table, cells, table.dtype.type(1))
+        for number, _, places in cells(positions, predictors):
+            np.add.at(counts[number], places, counts[number].dtype.type(1))
 
 
 def log_odds_table(counts: np.ndarray) -> np.ndarray:
@@ -99,8 +107,11 @@ def log_odds_table(counts: np.ndarray) -> np.ndarray:
 
 def _positions(data: np.ndarray, offsets: np.ndarray) -> Positions:
     padded = np.concatenate([np.zeros(8, np.uint8), data])
-    history = np.ndarray(len(data), "<u8", padded, strides=1)
+    history = np.ndarray(len(data), "<u8", padded, strides=1).copy()
+    for known in range(8):
+        history[offsets[:-1][np.diff(offsets) > known] + known] &= _LAST_BYTES[known]
+    starts_word = padded[7:-1] <= ord(" ")
+    starts_word[offsets[:-1]] = True
     places = np.arange(len(data), dtype=np.int32)
-    in_segment = np.minimum(places - np.repeat(offsets[:-1].astype(np.int32), np.diff(offsets)), 8)
-    word_starts = np.maximum.accumulate(places * (padded[7:-1] <= ord(" ")))
-    return Positions(data, history & _LAST_BYTES[in_segment], np.minimum(places - word_starts, in_segment))
+    in_word = np.minimum(places - np.maximum.accumulate(places * starts_word), 8)
+    return Positions(data, history, in_word.astype(np.uint8))

@@ -76,7 +76,7 @@ def score_bits(docs: DataFrame, model: Mixer) -> DataFrame:
 def _count(texts: DataFrame, predictors: tuple[Predictor, ...]) -> np.ndarray:
     """The counts of all predictors, end to end."""
     ship_package(texts.sparkSession)
-    size = sum(VALUES << predictor.bits for predictor in predictors)
+    size = sum(predictor.size for predictor in predictors)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(size, np.int64)
@@ -112,7 +112,7 @@ def _unpacked(packed: bytes) -> np.ndarray:
 
 
 def _split(counts: np.ndarray, predictors: tuple[Predictor, ...]) -> list[np.ndarray]:
-    return np.split(counts, offsets_of([VALUES << predictor.bits for predictor in predictors])[1:-1])
+    return np.split(counts, offsets_of([predictor.size for predictor in predictors])[1:-1])
 
 
 def _mixer(predictors: tuple[Predictor, ...], counts: list[np.ndarray], weights: np.ndarray) -> Mixer:

@@ -17,9 +17,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from waferlens.llm.batches import offsets_of, owners
-from waferlens.llm.bit_predictors import LOG_ODDS_STEP, Positions, Predictor, segments
+from waferlens.llm.bit_predictors import LOG_ODDS_STEP, Positions, Predictor, cells, segments
 
 _STAGE_IN_WORD = np.array([0, 0, 1, 1, 1, 2, 2, 2, 2], np.uint8)
 GATES = 6
@@ -30,6 +31,11 @@ _MAP_RATE = np.float32(0.004)
 # The map has a correction for each whole log-odds value up to this size.
 _MAP_REACH = 12
 _MAP_SIZE = 2 * _MAP_REACH + 1
+# The cost and the error of a bit are looked up by its final log-odds, rounded to a fine grid.
+_GRID_STEPS = 128
+_GRID = np.arange(-16 * _GRID_STEPS, 16 * _GRID_STEPS + 1) / _GRID_STEPS
+_BITS = np.log2(1 + np.exp(-_GRID)).astype(np.float32)
+_ERROR = (1 / (1 + np.exp(_GRID))).astype(np.float32)
 
 
 class Coding(NamedTuple):
@@ -55,11 +61,13 @@ class Mixer:
         """The length to which an arithmetic coder would compress each text."""
         bits = np.zeros(len(texts))
         weight_sums, lengths = self.weights.astype(float), np.ones(GATES)
-        for positions, offsets, text_of in segments(texts):
+        # Texts of similar length go together, so that few steps are taken for the sake of a single long lane.
+        by_length = np.argsort(pc.binary_length(texts).to_numpy())
+        for positions, offsets, text_of in segments(texts.take(by_length)):
             gate = 2 * _STAGE_IN_WORD[positions.in_word] + self.is_familiar[self.predictors[-1].slots(positions)]
             lanes = _Lanes(gate, offsets)
             lane_bits, weights = _mix(self._inputs(positions, lanes), lanes, self.weights[lanes.gate])
-            np.add.at(bits, text_of[lanes.segment], lane_bits)
+            np.add.at(bits, by_length[text_of[lanes.segment]], lane_bits)
             np.add.at(weight_sums, lanes.gate, weights * lanes.length[:, None, None])
             np.add.at(lengths, lanes.gate, lanes.length)
         return Coding(bits, (weight_sums / lengths[:, None, None]).astype(np.float32))
@@ -68,10 +76,10 @@ class Mixer:
         """By block, half-byte, predictor and bit, the log-odds of the bit that occurs; 0 where a block is not full."""
         arranged = Positions(*(lanes.arrange(column) for column in positions))
         inputs = np.empty((len(arranged.value), 2, len(self.predictors), _BLOCK_BYTES), np.uint32)
-        for number, (predictor, table) in enumerate(zip(self.predictors, self.tables)):
-            for half, cells in enumerate(predictor.cells(arranged)):
-                inputs[:, half, number] = table.take(cells)
-        inputs *= lanes.arrange(np.ones(len(positions.value), np.uint32))[:, None, None]
+        for number, half, places in cells(arranged, self.predictors):
+            inputs[:, half, number] = self.tables[number].take(places, mode="clip")
+        is_filled = np.arange(_BLOCK_BYTES) <= (lanes.length[:, None] - 1) % _BLOCK_BYTES
+        inputs[lanes.last_blocks] *= is_filled[:, None, None]
         return inputs.view(np.int8)
 
 
@@ -86,6 +94,7 @@ class _Lanes:
         self.gate, self.segment, self.length = used // n_segments, used % n_segments, lengths[used]
         self.blocks = -(-self.length // _BLOCK_BYTES)
         self.step_offsets = offsets_of(np.searchsorted(-self.blocks, -np.arange(self.blocks[0])))
+        self.last_blocks = self.step_offsets[self.blocks - 1] + np.arange(len(used))
 
         in_lane = np.arange(len(gate)) - np.repeat(offsets_of(lengths)[:-1], lengths)
         block = self.step_offsets[in_lane // _BLOCK_BYTES] + np.repeat(np.argsort(by_length), lengths)
@@ -101,21 +110,22 @@ class _Lanes:
 
 def _mix(inputs: np.ndarray, lanes: _Lanes, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The bits of each lane and its final weights."""
-    corrections = np.zeros((len(weights), _MAP_SIZE), np.float32)
-    map_centres = (np.arange(len(weights)) * _MAP_SIZE + _MAP_REACH)[:, None, None, None]
+    # Corrections are in steps of the grid. They start at its middle, and the half step makes truncation round.
+    corrections = np.full((len(weights), _MAP_SIZE), len(_GRID) / 2, np.float32)
+    map_centres = np.float32(np.arange(len(weights)) * _MAP_SIZE + _MAP_REACH)[:, None, None, None]
     bits = np.zeros(len(weights))
     for start, stop in pairwise(lanes.step_offsets.tolist()):
         active, block = stop - start, inputs[start:stop].astype(np.float32)
         log_odds = ((weights[:active, :, None] * np.float32(LOG_ODDS_STEP)) @ block).clip(-_MAP_REACH, _MAP_REACH)
-        entries = np.rint(log_odds).astype(np.int64) + map_centres[:active]
-        odds_against = np.exp(-(log_odds + corrections.take(entries)))
-        inverse_probability = 1 + odds_against
-        bits[:active] += np.log2(inverse_probability).reshape(active, -1).sum(axis=1)
+        entries = (np.rint(log_odds) + map_centres[:active]).astype(np.int64)
+        refined = (log_odds * _GRID_STEPS + corrections.take(entries, mode="clip")).astype(np.int64)
+        bits[:active] += _BITS.take(refined, mode="clip").reshape(active, -1).sum(axis=1)
 
-        error = odds_against / inverse_probability
+        error = _ERROR.take(refined, mode="clip")
         weights[:active] += _WEIGHT_RATE * np.float32(LOG_ODDS_STEP) * (block @ error.swapaxes(2, 3))[..., 0]
         # A correction for some log-odds is the opposite for the other bit's, so both probabilities still sum to 1.
-        pull = np.bincount(entries.ravel(), error.ravel(), active * _MAP_SIZE).reshape(active, _MAP_SIZE)
-        corrections[:active] += _MAP_RATE * (pull - pull[:, ::-1])
+        pull = np.zeros((active, _MAP_SIZE), np.float32)
+        np.add.at(pull.ravel(), entries.ravel(), error.ravel())
+        corrections[:active] += _MAP_RATE * _GRID_STEPS * (pull - pull[:, ::-1])
     # Each bit of padding has even odds, and so added exactly one bit.
     return bits - 8 * (lanes.blocks * _BLOCK_BYTES - lanes.length), weights

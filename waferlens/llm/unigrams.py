@@ -7,18 +7,23 @@ looked up where the texts lie. Only the other words are joined by a shuffle, whi
 from __future__ import annotations
 
 import math
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waferlens.llm.batches import count_words, map_texts, offsets_of, owners, record, split_lowered_words
+from waferlens.llm.batches import count_words, map_texts, record, split_lowered_words
 from waferlens.llm.corpus import document_key, spare_name, with_fields
 from waferlens.session import Scratch
 
 _LOOKED_UP = "n_words bigint, n_known bigint, log_counts double, rare_words array<string>"
+# The frequent words are hashed anew for each chunk.
+_CHUNK_BYTES = 16 << 20
 
 
 def score_unigrams(docs: DataFrame, training: DataFrame, broadcast_words: int = 1 << 18) -> DataFrame:
@@ -36,11 +41,12 @@ def score_unigrams(docs: DataFrame, training: DataFrame, broadcast_words: int =
         n_words, n_distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
         frequent = spark.sparkContext.broadcast(counts.orderBy(F.desc("n"), "word").limit(broadcast_words).toArrow())
 
-        found = map_texts(spark, lambda: lambda texts: _look_up(texts, frequent.value), _LOOKED_UP)
-        partial = docs.select(document_key().alias("key"), found.alias("found")).select("key", "found.*")
-        partial = scratch.materialize(partial.dropDuplicates(["key"]))
-        rare = partial.select("key", F.explode("rare_words").alias("word")).join(counts, "word")
-        rare = rare.selectExpr("key", "0L AS n_words", "1L AS n_known", "log10(n + 1) AS log_counts")
+        look_up = partial(_look_up, frequent=frequent)
+        found = map_texts(spark, lambda: look_up, _LOOKED_UP, chunk_bytes=_CHUNK_BYTES)
+        rows = docs.select(document_key().alias("key"), found.alias("found")).select("key", "found.*")
+        rows = scratch.materialize(rows.withColumn("row", F.monotonically_increasing_id()))
+        rare = rows.select("row", F.explode("rare_words").alias("word")).join(counts.hint("shuffle_hash"), "word")
+        rare = rare.groupBy("row").agg(F.count("*").alias("n_known"), F.expr("sum(log10(n + 1)) AS log_counts"))
 
         n_tokens = F.sum("n_words") + 1
         denominator = n_words + n_ends + n_distinct + (n_ends > 0) + 1
@@ -50,20 +56,23 @@ def score_unigrams(docs: DataFrame, training: DataFrame, broadcast_words: int =
             F.lit(n_words + n_ends).cast("long").alias("train_tokens"),
             (F.sum("log_counts") + math.log10(n_ends + 1) - n_tokens * math.log10(denominator)).alias("base_score"),
         )
-        parts = partial.drop("rare_words").unionByName(rare)
-        scores = Scratch(spark).materialize(parts.groupBy(F.col("key").alias(key)).agg(score.alias(fields)))
+        parts = rows.drop("rare_words").unionByName(rare, allowMissingColumns=True)
+        scores = parts.groupBy("row").agg(F.max("key").alias(key), score.alias(fields))
+        scores = Scratch(spark).materialize(scores.drop("row").dropDuplicates([key]))
     joined = docs.withColumn(key, document_key()).drop("text").join(scores, key)
     return with_fields(joined, F.col(fields)).drop(key, fields)
 
 
-def _look_up(texts: pa.Array, frequent: pa.Table) -> pa.StructArray:
+def _look_up(texts: pa.Array, frequent: Broadcast[pa.Table]) -> pa.StructArray:
     words, offsets = split_lowered_words(texts)
-    counts = frequent["n"].take(pc.index_in(words, frequent["word"])).fill_null(0).to_numpy()
-    text_of, is_rare = owners(offsets), counts == 0
-    n_rare = np.bincount(text_of[is_rare], minlength=len(texts))
+    words = words.dictionary_encode()
+    counts = frequent.value["n"].take(pc.index_in(words.dictionary, frequent.value["word"])).fill_null(0).to_numpy()
+    log_counts = np.log10(counts + 1)[words.indices.to_numpy()]
+    rare = np.flatnonzero(log_counts == 0)
+    rare_offsets = np.searchsorted(rare, offsets)
     return record(
         n_words=np.diff(offsets),
-        n_known=np.diff(offsets) - n_rare,
-        log_counts=np.bincount(text_of, np.log10(counts + 1), len(texts)).astype(float),
-        rare_words=pa.ListArray.from_arrays(offsets_of(n_rare), words.filter(is_rare)),
+        n_known=np.diff(offsets - rare_offsets),
+        log_counts=np.array([log_counts[start:stop].sum() for start, stop in pairwise(offsets)]),
+        rare_words=pa.ListArray.from_arrays(rare_offsets, words.take(rare).dictionary_decode()),
     )
