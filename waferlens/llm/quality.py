@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waferlens.llm import sketches
-from waferlens.llm.corpus import WORD, spare_name, with_fields
+from waferlens.llm.corpus import WORD, document_key, spare_name, with_fields
 from waferlens.session import Scratch
 
 GROUP = ("lang", "source")
