@@ -93,6 +93,8 @@ def map_texts(
             function = function or prepare()
             for chunk in chunks(texts, chunk_bytes):
                 yield function(texts[chunk])
+                # A worker serves many stages, and Arrow would keep the memory of the hungriest.
+                pa.default_memory_pool().release_unused()
 
     # Without the mark, Spark copies the call into every filter on its result, and so repeats the work.
     return F.arrow_udf(apply, return_type).asNondeterministic()(whole_text(name))

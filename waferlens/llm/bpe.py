@@ -28,7 +28,6 @@ _IDS = pa.list_(pa.int32())
 _DEFINITION = b"tokenizer"
 # Longer words would add a state per letter and hardly recur; they are merged when they are met.
 _LONGEST_ENTRY = 48
-_CHUNK_BYTES = 8 << 20
 
 
 def compile_lexicon(docs: DataFrame, tokenizer_file: str, folder: str, max_words: int = 1 << 17) -> str:
@@ -81,7 +80,7 @@ class LexiconTokenizer:
     def encode(self, docs: DataFrame) -> DataFrame:
         """Add the ``token_ids`` of ``text``."""
         name = self._file_name
-        ids = map_texts(self._spark, lambda: _mapped(name).encode, "array<int>", chunk_bytes=_CHUNK_BYTES)
+        ids = map_texts(self._spark, lambda: _mapped(name).encode, "array<int>")
         return docs.withColumn("token_ids", ids)
 
     def decode(self, rows: DataFrame) -> DataFrame:
@@ -102,7 +101,7 @@ class LexiconTokenizer:
         """
         name = self._file_name
         fields = "token_ids array<int>, packed_ids binary, decoded string"
-        both = map_texts(self._spark, lambda: _mapped(name).round_trip, fields, chunk_bytes=_CHUNK_BYTES)
+        both = map_texts(self._spark, lambda: _mapped(name).round_trip, fields)
         return with_fields(docs, both)
 
 
