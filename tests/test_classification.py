@@ -15,9 +15,9 @@ from waferlens.jobs import inference
 from waferlens.jobs.classify import RunCounts
 from waferlens.operators import selection
 from waferlens.operators.selection import Scope
-from waferlens.plans import classification
+from waferlens.plans import classification, merges
 from waferlens.plans.common import Workspace
-from waferlens.plans.pictures import labelled_image_join
+from waferlens.plans.pictures import image_folder_scan, labelled_image_join
 from waferlens.session import shared_folder
 from waferlens.sources.manifests import SortedManifest
 from waferlens.sources.tables import ParquetTable
@@ -63,8 +63,8 @@ def test_listed_wafers(spark, data_dir):
 
 @pytest.mark.parametrize(
     "heads, wafers, expected",
-    [(["H"], ["07"], {"H"}), ([], ["07"], {"0070100", "0070100-1"}), ([], [], set())],
-    ids=["heads win", "wafers without heads", "nothing listed"],
+    [(["H"], ["07"], {"H"}), ([], ["07"], {"0070100", "0070100-1"})],
+    ids=["heads win", "wafers without heads"],
 )
 def test_precedence_of_lists(spark, workspace, heads, wafers, expected):
     scope = Scope(frame(spark, [(head,) for head in heads], "head_serial_num string"), wafers)
@@ -72,6 +72,28 @@ def test_precedence_of_lists(spark, workspace, heads, wafers, expected):
     assert {row.head_serial_num for row in pending.collect()} == expected
 
 
+def test_without_entries_in_either_list_the_dates_decide(spark, workspace):
+    tables = workspace.read("source_images"), workspace.read("stored_results")
+    unlisted = Scope(frame(spark, [], "head_serial_num string"))
+    assert_same_rows(selection.pending_heads(*tables, unlisted), selection.pending_heads(*tables))
+
+
+@pytest.mark.parametrize(
+    "query, folder",
+    [
+        (labelled_image_join, "error_log/*"),
+        (image_folder_scan, "error_log/*"),
+        (classification.stage_images, "error_log/*"),
+        (merges.tag_changes, "changes/status=INSERT"),
+        (merges.tag_changes, "changes/status=UPDATE"),
+    ],
+)
+def test_queries_write_their_side_tables(spark, awkward_dir, tmp_path, monkeypatch, query, folder):
+    monkeypatch.setattr("waferlens.session.shared_folder", lambda _: str(tmp_path))
+    query(spark, awkward_dir)
+    assert spark.read.parquet(f"{tmp_path}/*/{folder}").count() > 0
+
+
 def test_columns_of_the_same_name_can_be_chosen_from_both_tables(workspace):
     source, results = workspace.read("source_images"), workspace.read("stored_results")
     chosen = selection.with_results(source, results, ["wafercode"], ["wafercode", "hd_num"], Scope(wafers=["B2"]))
@@ -84,12 +106,12 @@ def test_a_run_logs_its_failures_and_reports_missing_links(workspace, after_one_
     assert job.run(workspace.read("source_images"), run_time) == RunCounts(classified=10, failed=6)
     assert_same_rows(job.results.read(), after_one_run)
     messages = [
-        f"bad_image: head HC3006NEWESTBAD, link {awkward.link('cut')}",
-        f"not_found: head HE5011GONE, link {awkward.link('gone')}",
-        f"no_response: head HE5012BROKEN, link {awkward.link('broken')}",
-        f"bad_image: head HE5013PAGE, link {awkward.link('page')}",
-        f"bad_image: head HE5014EMPTY, link {awkward.link('empty')}",
-        "not_found: head HE5015BLANK, link  ",
+        f"bad_image: head HC3006NEWESTBAD, link {awkward.link('cut')} (broken_picture 200)",
+        f"not_found: head HE5011GONE, link {awkward.link('gone')} (http_error 404)",
+        f"no_response: head HE5012BROKEN, link {awkward.link('broken')} (connection_error)",
+        f"bad_image: head HE5013PAGE, link {awkward.link('page')} (not_a_picture 200)",
+        f"bad_image: head HE5014EMPTY, link {awkward.link('empty')} (empty_body 200)",
+        "not_found: head HE5015BLANK, link   (bad_link)",
     ]
     assert_same_rows(job.error_log.read(), [("classify", message, run_time, 1) for message in messages])
     assert job.missing_links.read().count() == 3

@@ -33,16 +33,18 @@ def test_each_failure_affects_only_its_own_link(spark):
         return body.upper()
 
     expected = [
-        ("https://pictures.example/200", "ok", b"BODY"),
-        ("https://pictures.example/204", "ok", b""),
-        ("https://pictures.example/404", "not_found", None),
-        ("https://pictures.example/503", "no_response", None),
-        ("https://pictures.example/Timeout", "no_response", None),
-        ("https://pictures.example/SSLError", "no_response", None),
-        ("file:///etc/hostname", "not_found", None),
-        ("to follow", "not_found", None),
-        ("https://", "not_found", None),
+        ("https://pictures.example/200", "ok", b"BODY", None, 200),
+        ("https://pictures.example/204", "ok", b"", None, 204),
+        ("https://pictures.example/404", "not_found", None, "http_error", 404),
+        ("https://pictures.example/503", "no_response", None, "http_error", 503),
+        ("https://pictures.example/Timeout", "no_response", None, "timeout", None),
+        ("https://pictures.example/SSLError", "no_response", None, "tls_error", None),
+        ("file:///etc/hostname", "not_found", None, "bad_link", None),
+        ("to follow", "not_found", None, "bad_link", None),
+        ("https://", "not_found", None, "bad_link", None),
     ]
     urls = frame(spark, [row[:1] for row in expected], "url string")
     download = HttpDownloader(1, threads=1, timeout_seconds=3, new_session=new_session, to_png=convert)
-    assert_same_rows(download(urls), expected)
+    answers = download(urls).collect()
+    assert_same_rows([answer[:5] for answer in answers], expected)
+    assert all(answer.http_status or answer.detail for answer in answers)

@@ -1,49 +1,15 @@
-import math
+import os
 
 import numpy as np
 import pytest
 
 from tests.support import by_hand, pictures
 from tests.support.tables import assert_same_rows
-from waferlens.jobs import training
+from waferlens.operators import scoring
 from waferlens.plans import classification
 from waferlens.plans import training as plans
-from waferlens.plans.common import Workspace
-from waferlens.sources.checkpoints import load_checkpoint, load_exported_model
-from waferlens.vision.adam import cross_entropy
-from waferlens.vision.transformer import VisionTransformer
-
-
-@pytest.fixture(scope="module")
-def transformer():
-    random, shapes = np.random.default_rng(3), VisionTransformer.untrained(width=8, depth=2, heads=2).tensors
-    spreads = {name: 0.02 if tensor.ndim == 4 else 0.4 for name, tensor in shapes.items()}
-    return VisionTransformer({name: random.normal(0, spreads[name], shapes[name].shape) for name in shapes}, heads=2)
-
-
-def textbook_logits(tensors, image):
-    """A transformer of width 8 with two blocks and two heads, one patch and one head at a time."""
-
-    def linear(name, x):
-        return x @ tensors[f"{name}.weight"].T + tensors[f"{name}.bias"]
-
-    def norm(name, x):
-        unit = (x - x.mean(axis=-1, keepdims=True)) / np.sqrt(x.var(axis=-1, keepdims=True) + 1e-6)
-        return unit * tensors[f"{name}.weight"] + tensors[f"{name}.bias"]
-
-    patches = [image[:, y : y + 16, x : x + 16] for y in range(0, 224, 16) for x in range(0, 224, 16)]
-    embedded = [(tensors["patch_embed.proj.weight"] * patch).sum(axis=(1, 2, 3)) for patch in patches]
-    x = np.vstack([tensors["cls_token"][0], embedded + tensors["patch_embed.proj.bias"]]) + tensors["pos_embed"][0]
-    for block in ("blocks.0", "blocks.1"):
-        queries, keys, values = np.split(linear(f"{block}.attn.qkv", norm(f"{block}.norm1", x)), 3, axis=1)
-        heads = []
-        for head in (slice(0, 4), slice(4, 8)):
-            odds = np.exp(queries[:, head] @ keys[:, head].T / 2)
-            heads.append(odds / odds.sum(axis=1, keepdims=True) @ values[:, head])
-        x = x + linear(f"{block}.attn.proj", np.hstack(heads))
-        hidden = linear(f"{block}.mlp.fc1", norm(f"{block}.norm2", x))
-        x = x + linear(f"{block}.mlp.fc2", hidden * (1 + np.vectorize(math.erf)(hidden / math.sqrt(2))) / 2)
-    return linear("head", norm("norm", x)[0])
+from waferlens.sources.checkpoints import load_exported_model
+from waferlens.sources.tables import read_table
 
 
 def expected_scores(data_dir, logits_of):
@@ -51,47 +17,29 @@ def expected_scores(data_dir, logits_of):
     return [(line.line_id, *logits_of(pictures.model_input(pictures.decode(content)))) for line, content in pairs]
 
 
-def test_an_exported_transformer_scores_as_the_textbook_says(spark, awkward_dir, transformer, tmp_path):
-    np.savez(tmp_path / "model.npz", **{f"model.{name}": tensor for name, tensor in transformer.tensors.items()})
-    model = load_exported_model(str(tmp_path / "model.npz"), heads=2)
-    scores = classification.batch_inference(spark, awkward_dir, model)
-    expected = expected_scores(awkward_dir, lambda image: textbook_logits(transformer.tensors, image))
-    assert_same_rows(scores.select("line_id", "logit_intact", "logit_deformed"), expected, tolerance=1e-4)
-
-
-def test_the_gradient_of_every_tensor_matches_finite_differences(transformer):
-    inputs, labels = np.array([pictures.model_input(pictures.noise(seed)) for seed in (1, 2)]), np.array([0, 1])
-    logits, backward = transformer.forward(inputs)
-    gradients = backward(cross_entropy(logits, labels)[1])
-    for name, tensor in transformer.tensors.items():
-        nudge = np.random.default_rng(4).normal(0, 1e-6, tensor.shape)
-        nudged = [VisionTransformer({**transformer.tensors, name: tensor + way * nudge}, 2) for way in (1, -1)]
-        up, down = (cross_entropy(network.predict(inputs), labels)[0].sum() for network in nudged)
-        assert (gradients[name] * nudge).sum() == pytest.approx((up - down) / 2, rel=1e-3), name
-
-
-def test_training_changes_every_layer_of_a_transformer(spark, awkward_dir, transformer, error_log, tmp_path):
-    workspace, folder = Workspace(spark, awkward_dir), training.TrainingFolder(spark, str(tmp_path / "run"))
-    lines, files = workspace.read("manifests"), workspace.pictures()
-    examples = training.prepare_examples(lines, files, error_log, workspace.scratch, whole_pictures=True)
-    training.train(examples, transformer, folder, training.Hyperparameters((1e-3,)))
-    saved = load_checkpoint(spark, folder.best).network
-    assert all(np.abs(saved.tensors[name] - tensor).max() > 1e-5 for name, tensor in transformer.tensors.items())
-    validated = by_hand.lines_with_pictures(awkward_dir, "val", labelled=True)
-    expected = [(line.line_id, saved.logits([pictures.decode(content)])[0].tolist()) for line, content in validated]
-    assert_same_rows(folder.validation_scores.read().where("kind = 'best'").select("line_id", "logits"), expected)
+def test_a_model_is_loaded_once_per_worker(spark, sample_dir, tmp_path):
+    class Lazy:
+        is_loaded = False
 
+        def logits(self, batch):
+            if not self.is_loaded:
+                self.is_loaded = True
+                with open(tmp_path / "loads", "a") as loads:
+                    print(os.getpid(), file=loads)
+            return np.zeros((len(batch), 2))
 
-def test_a_new_transformer_learns_to_classify_held_out_pictures(spark, sample_dir):
-    epochs = sorted(plans.train_transformer(spark, sample_dir).collect())
-    assert epochs[-1].val_loss < epochs[0].val_loss
-    assert max(epoch.val_acc for epoch in epochs) >= 0.75
+    scoring.score_pictures(read_table(spark, sample_dir, "image_files").repartition(96), Lazy()).collect()
+    workers = (tmp_path / "loads").read_text().split()
+    assert 0 < len(workers) == len(set(workers)) < 90
 
 
-def test_without_a_model_file_a_transformer_is_trained_for_scoring(spark, awkward_dir):
-    scores = plans.transformer_inference(spark, awkward_dir)
-    expected = [(line.line_id, 1.0) for line, _ in by_hand.lines_with_pictures(awkward_dir, "test")]
-    assert_same_rows(scores.selectExpr("line_id", "probability_intact + probability_deformation"), expected)
+def test_mirror_sensitivity(spark, data_dir):
+    live, expected = by_hand.checkpoint(data_dir), []
+    for line, content in by_hand.lines_with_pictures(data_dir, "test"):
+        both = content, pictures.encode(pictures.decode(content)[:, ::-1], filters=(0,))
+        (_, plain, one), (_, mirrored, other) = (pictures.verdict(pictures.logits(file, live)) for file in both)
+        expected.append((line.line_id, line.head_serial_num, plain, mirrored, (plain + mirrored) / 2, one != other))
+    assert_same_rows(classification.mirror_sensitivity(spark, data_dir), expected)
 
 
 def test_a_patch_contributes_what_is_lost_by_swapping_it_for_the_background(spark, awkward_dir):

@@ -72,9 +72,10 @@ def test_nonsense_does_not_disturb_its_neighbours(content):
     np.testing.assert_array_equal([before, after], [noise(1), noise(2)])
 
 
-def test_a_decompression_bomb_is_not_unpacked():
-    bomb = png_of((16384, 16384, 1, 0, 0, 0, 0), bytes(16384 * 2049))
-    assert len(bomb) < 50_000 and decode_all([bomb]) == [None]
+def test_a_very_large_picture_is_decoded_alone():
+    large, small = png_of((11600, 11600, 8, 0, 0, 0, 0), (b"\0" + b"\7" * 11600) * 11600), encode(noise(1))
+    _, (picture,), _ = png.decode_in_groups([small, large, small], 100)
+    assert picture.shape == (11600, 11600, 1) and picture.min() == picture.max() == 7
 
 
 def test_groups_end_at_the_memory_limit():

@@ -10,10 +10,9 @@ from tests.support import awkward
 from tests.support.tables import assert_matches_sql, assert_same_rows, frame, records
 from waferlens.operators import history, merge, metrics, ordering
 from waferlens.operators.history import EarlyStopping
-from waferlens.operators.sieve import probably_listed
 from waferlens.operators.skew import lookup_join
 from waferlens.plans import classification, drives, merges, runs, selection, training
-from waferlens.sources.downloads import HttpDownloader
+from waferlens.sources.downloads import ArchiveDownloader, HttpDownloader
 from waferlens.sources.tables import read_table
 
 NO_SHORTCUTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
@@ -86,16 +85,11 @@ def test_distinct_links_are_not_packed_into_one_download_task(spark):
     assert len({partition for _, partition in downloads.collect()}) == 8
 
 
-@pytest.mark.parametrize("listed", [0, 1, 10_000])
-def test_a_long_list_finds_its_rows_without_moving_them(spark, configure, listed):
+def test_only_the_links_asked_for_are_downloaded(spark, sample_dir, configure):
     configure(NO_SHORTCUTS)
-    rows = spark.range(100_000).selectExpr("concat('picture ', id) AS name", "id")
-    wanted = rows.where(F.col("id") < listed)
-    found = probably_listed(rows, wanted.select("name"), "name")
-    assert found.where(F.col("id") < listed).count() == listed
-    assert found.count() - listed < 2000
-    assert "Exchange" not in plan_of(found)
-    assert_same_rows(probably_listed(rows, wanted.select("name"), "name", max_words=0), wanted)
+    bodies = read_table(spark, sample_dir, "url_bodies")
+    wanted = bodies.select("url").where("hash(url) < 0")
+    assert_same_rows(ArchiveDownloader(bodies)(wanted).select("url"), wanted)
 
 
 @pytest.mark.parametrize("query", [classification.incremental_classify, classification.batch_inference])
@@ -112,13 +106,13 @@ def test_merges_are_exact_when_the_changes_are_too_large_to_broadcast(spark, awk
 
 
 @pytest.mark.parametrize("operator", [merge.upsert, merge.update, merge.matching_rows, merge.new_rows])
-def test_sorting_out_a_large_target_first_changes_nothing(spark, configure, operator):
+def test_a_shuffled_merge_equals_a_broadcast_one(spark, configure, operator):
     target = spark.range(30_000).selectExpr("string(id % 7) AS drive", "id AS place", "0d AS reading")
     changes = spark.range(0, 40_000, 97).selectExpr("string(id % 5) AS drive", "int(id) AS place", "1d AS reading")
     expected = operator(target, changes, ["drive", "place"]).collect()
     configure(NO_SHORTCUTS)
     merged = operator(target, changes, ["drive", "place"])
-    assert "xxhash64" in plan_of(merged)
+    assert "Broadcast" not in plan_of(merged)
     assert sorted(merged.collect()) == sorted(expected)
 
 

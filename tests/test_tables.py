@@ -33,6 +33,14 @@ def test_patches_give_the_same_table_as_whole_rewrites(spark, tmp_path, max_patc
     assert_same_rows(ParquetTable(spark, str(tmp_path / "a table"), SCHEMA, ["key"]).read(), table.read())
 
 
+def test_by_default_a_merge_writes_only_the_rows_that_it_touches(spark, tmp_path):
+    table = ParquetTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table.replace(spark.range(10_000).selectExpr("string(id) AS key", "0 AS value"))
+    table.upsert(spark.range(10).selectExpr("string(id) AS key", "1 AS value"))
+    assert spark.read.parquet(str(max(tmp_path.iterdir()))).count() == 10
+    assert tuple(ParquetTable(spark, str(tmp_path)).read().agg(F.count("*"), F.sum("value")).first()) == (10_000, 10)
+
+
 @pytest.mark.parametrize("changes", [[("a", 1), ("a", 1)], [(None, 1)]], ids=["repeated", "null"])
 def test_bad_keys_are_refused(spark, tmp_path, changes):
     table = ParquetTable(spark, str(tmp_path), SCHEMA, ["key"])

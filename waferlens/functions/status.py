@@ -10,6 +10,16 @@ NO_FILE = "no_file"
 BAD_IMAGE = "bad_image"
 BAD_LABEL = "bad_label"
 
+# The values of a ``cause`` column, which says more closely why a link led to none.
+BAD_LINK = "bad_link"
+HTTP_ERROR = "http_error"
+TIMEOUT = "timeout"
+TLS_ERROR = "tls_error"
+CONNECTION_ERROR = "connection_error"
+EMPTY_BODY = "empty_body"
+NOT_A_PICTURE = "not_a_picture"
+BROKEN_PICTURE = "broken_picture"
+
 
 def succeeded() -> Column:
     """Whether the row's status is ok."""

@@ -30,7 +30,8 @@ def error_rows(
 
 def download_errors(heads: DataFrame, app: str, run_time: datetime | None = None) -> DataFrame:
     """The log rows, with reason and link, of the heads whose ``status`` is not ok."""
-    message = F.format_string("%s: head %s, link %s", "status", SERIAL, LINK)
+    reason = F.concat_ws(" ", "cause", "http_status", "detail")
+    message = F.format_string("%s: head %s, link %s (%s)", "status", SERIAL, LINK, reason)
     return error_rows(heads.where(~succeeded()), app, message, run_time)
 
 

@@ -8,15 +8,28 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waferlens.functions.status import BAD_IMAGE, NOT_FOUND, succeeded
+from waferlens.functions.status import (
+    BAD_IMAGE,
+    BAD_LINK,
+    BROKEN_PICTURE,
+    EMPTY_BODY,
+    HTTP_ERROR,
+    NOT_A_PICTURE,
+    NOT_FOUND,
+    succeeded,
+)
 from waferlens.functions.values import digest_columns
+from waferlens.operators.merge import update_where
 from waferlens.operators.pictures import is_bulky
 from waferlens.operators.skew import lookup_join
 from waferlens.schemas import LINK
+from waferlens.vision.png import SIGNATURE
+
+DOWNLOADS = "url string, status string, content binary, cause string, http_status int, detail string"
 
 
 class Downloader(Protocol):
-    """Turns a table of distinct ``url`` into ``url, status, content``.
+    """Turns a table of distinct ``url`` into `DOWNLOADS`.
 
     A link that gets no row counts as not found, and a row for a link that nobody asked for is ignored.
     """
@@ -30,12 +43,21 @@ def with_downloads(
     """Give each row what a picture ``operator`` makes of its link's download, and a ``status``.
 
     That is ok, not_found, no_response, or bad_image for a body that is not a complete picture. The operator runs
-    where the picture was fetched, so only its result is shuffled.
+    where the picture was fetched, so only its result is shuffled. A failure also has a ``cause``, and the
+    ``http_status`` or an error text as ``detail`` where there is one.
     """
-    status = F.when(succeeded() & ~F.col("decoded"), BAD_IMAGE).otherwise(F.col("status"))
-    outcomes = operator(download(_distinct_links(rows, link))).withColumn("status", status)
-    outcomes = outcomes.drop("decoded").withColumnRenamed("url", link)
-    return lookup_join(rows, outcomes, [link], bulky=is_bulky(outcomes)).fillna({"status": NOT_FOUND})
+    body_fault = F.when(F.length("content") == 0, EMPTY_BODY)
+    body_fault = body_fault.when(F.substring("content", 1, len(SIGNATURE)) != F.lit(SIGNATURE), NOT_A_PICTURE)
+    fetched = download(_distinct_links(rows, link)).withColumn("body_fault", body_fault.otherwise(BROKEN_PICTURE))
+    bad_image = {"status": BAD_IMAGE, "cause": F.col("body_fault")}
+    outcomes = update_where(operator(fetched), succeeded() & ~F.col("decoded"), bad_image)
+    outcomes = outcomes.drop("decoded", "body_fault").withColumnRenamed("url", link)
+
+    is_web_link = F.col(link).rlike("(?i)^https?://")
+    cause = F.when(is_web_link, HTTP_ERROR).otherwise(BAD_LINK)
+    not_found = {"status": NOT_FOUND, "cause": cause, "http_status": F.when(is_web_link, 404)}
+    joined = lookup_join(rows, outcomes, [link], bulky=is_bulky(outcomes))
+    return update_where(joined, F.col("status").isNull(), not_found)
 
 
 def download_digests(rows: DataFrame, download: Downloader, link: str = LINK) -> DataFrame:

@@ -1,8 +1,7 @@
 """Upserts, updates and deletes. Each returns the new state of a table whose keys are unique and never null.
 
-Small changes are broadcast to the target. Larger ones first sort out, by a Bloom filter, the target rows that they
-cannot touch. So, unlike in a full outer join, the whole target is shuffled only for very many changes. The changes are
-read several times, so they should be a scan or a materialized table.
+There is no full outer join, so Spark can broadcast changes that are small enough and leave the target where it lies.
+The changes are read several times, so they should be a scan or a materialized table.
 """
 
 from __future__ import annotations
@@ -16,16 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from waferlens.operators.columns import without_nan
-from waferlens.operators.sieve import bloom_filter
 from waferlens.operators.skew import lookup_join
-from waferlens.session import estimated_bytes
 
 INSERT = "INSERT"
 UPDATE = "UPDATE"
 
-# Sorting out the target costs a second scan of it, which pays once it is this many times the size of the changes.
-_WORTHWHILE_RATIO = 10
-
 
 class MergeKeyError(ValueError):
     """The changes to merge have a null or repeated key."""
@@ -62,7 +56,7 @@ def collapse(changes: DataFrame, keys: Sequence[str], sequence: str, insert_only
 
 def matching_rows(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The target rows whose key is among the changes, which hold each key at most a few times."""
-    return _among(target.where(_may_match(target, changes, keys)), changes, keys)
+    return target.join(changes.select(*keys), list(keys), "left_semi").select(*target.columns)
 
 
 def new_rows(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -87,9 +81,7 @@ def update(target: DataFrame, changes: DataFrame, keys: Sequence[str], keep: Col
 
     Null and NaN never overwrite. Columns in ``keep``, and those that the changes lack, stay as they are.
     """
-    changes = _fit(changes, target)
-    may_match = _may_match(target, changes, keys)
-    return _overwritten(target.where(may_match), changes, keys, keep).unionByName(target.where(~may_match))
+    return _overwritten(target, _fit(changes, target), keys, keep)
 
 
 def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str], insert_only: Collection[str] = ()) -> DataFrame:
@@ -98,11 +90,8 @@ def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str], insert_on
     The changes hold one row per key; see `collapse` and `require_unique_keys`.
     """
     changes = _fit(changes, target)
-    may_match = _may_match(target, changes, keys)
-    candidates = target.where(may_match)
-    inserts = changes.join(_among(candidates.select(*keys), changes, keys), list(keys), "left_anti")
-    kept = _overwritten(candidates, changes, keys, insert_only).unionByName(target.where(~may_match))
-    return kept.unionByName(inserts, allowMissingColumns=True)
+    kept = _overwritten(target, changes, keys, insert_only)
+    return kept.unionByName(new_rows(target, changes, keys), allowMissingColumns=True)
 
 
 def update_where(target: DataFrame, condition: Column, values: Mapping[str, object]) -> DataFrame:
@@ -123,19 +112,6 @@ def delete_where(target: DataFrame, condition: Column) -> DataFrame:
     return target.where(~condition | condition.isNull())
 
 
-def _may_match(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> Column:
-    """False only for target rows whose key is certainly not among the changes."""
-    stored = target.select(*keys)
-    wanted = changes.to(stored.schema.toNullable())
-    is_worthwhile = estimated_bytes(wanted) * _WORTHWHILE_RATIO < estimated_bytes(stored)
-    test = bloom_filter(wanted, keys) if is_worthwhile else None
-    return F.lit(True) if test is None else test
-
-
-def _among(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.join(changes.select(*keys), list(keys), "left_semi").select(*rows.columns)
-
-
 def _overwritten(rows: DataFrame, changes: DataFrame, keys: Sequence[str], keep: Collection[str]) -> DataFrame:
     incoming = {name: f"_new_{name}" for name in changes.columns if name not in (*keys, *keep)}
     joined = rows.join(changes.select(*keys, *incoming).withColumnsRenamed(incoming), list(keys), "left")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from waferlens.functions import scores
 from waferlens.operators.ordering import DEFAULT_BATCH_SIZE
 from waferlens.operators.skew import lookup_join
-from waferlens.schemas import CLASSES, DEFORMED, SCORE_KEY, SERIAL
+from waferlens.schemas import CLASSES, DEFORMED, INTACT, SCORE_KEY, SERIAL
 
 # Accuracies that agree to this many decimals differ only by the order of summation.
 _ACCURACY_DECIMALS = 12
@@ -87,6 +87,32 @@ def scores_at(validation: DataFrame, epochs: DataFrame) -> DataFrame:
     return rows.select("run_id", "kind", "row_pos", "epoch", SERIAL, "label", probability)
 
 
+def threshold_curves(validation: DataFrame) -> DataFrame:
+    """Per run, epoch and distinct ``margin`` of the logits, what rejecting every head from that margin up would do.
+
+    Running counts are taken within narrow ranges of margins, and then across the ranges, so no task sorts an epoch.
+    """
+    rows, epoch = _distinct_scores(validation.where(F.col("label").isin(*CLASSES)), ["label"]), ["run_id", "epoch"]
+    margin = (scores.logit("logits", DEFORMED) - scores.logit("logits", INTACT)).alias("margin")
+    steps = rows.groupBy(*epoch, margin).agg(
+        F.count_if(F.col("label") == DEFORMED).alias("caught"),
+        F.count_if(F.col("label") == INTACT).alias("false_alarms"),
+    )
+    steps = steps.withColumns({"position": F.lit(1), "range": F.floor(32 * F.asinh("margin"))})
+
+    counts, of_epoch = ["position", "caught", "false_alarms"], Window.partitionBy(*epoch)
+    ranges = steps.groupBy(*epoch, "range").agg(*[F.sum(name).alias(name) for name in counts])
+    above = [(F.sum(name).over(of_epoch.orderBy(F.desc("range"))) - F.col(name)).alias(name) for name in counts]
+    totals = [F.sum(name).over(of_epoch).alias(name) for name in counts]
+    context = ranges.select(*epoch, "range", F.struct(*above).alias("above"), F.struct(*totals).alias("total"))
+    in_range = Window.partitionBy(*epoch, "range").orderBy(F.desc("margin"))
+    running = {name: F.sum(name).over(in_range) + F.col(f"above.{name}") for name in counts}
+    rates = {"catch_rate": "caught", "false_alarm_rate": "false_alarms"}
+    shares = [F.try_divide(name, f"total.{name}").alias(rate) for rate, name in rates.items()]
+    curves = steps.join(context, [*epoch, "range"]).withColumns(running)
+    return curves.select(*epoch, "position", "margin", "caught", "false_alarms", *shares)
+
+
 def _distinct_scores(logged_scores: DataFrame, carried: Sequence[str]) -> DataFrame:
     """Drop unusable logits and copies. The pair is unpacked meanwhile, so that generated code can hash the rows."""
     usable = logged_scores.where(scores.is_usable("logits"))

@@ -38,7 +38,8 @@ def link_tallies(source: DataFrame) -> DataFrame:
 
 def missing_links(source: DataFrame) -> DataFrame:
     """The `link_tallies` of the heads that were registered at least once without a link."""
-    return link_tallies(source).where(F.col("missing_rows") > 0)
+    unlinked = source.where(~non_empty(LINK)).select(SERIAL).distinct()
+    return link_tallies(source).join(unlinked, SERIAL, "left_semi")
 
 
 def daily_intake(source: DataFrame) -> DataFrame:

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import date
+from functools import cached_property
 
 import numpy as np
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -23,16 +25,28 @@ from waferlens.vision.models import Classifier
 
 def score_pictures(files: DataFrame, model: Classifier, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
     """Replace ``content`` by ``decoded`` and ``logits``. A bad picture gives nulls; a failing model fails the job."""
-    return map_pictures(files, lambda pictures: [_logits(model, pictures, batch_size)], "logits array<double>")
+    shared = _broadcast(files, model)
+    return map_pictures(files, lambda pictures: [_logits(shared.value, pictures, batch_size)], "logits array<double>")
+
+
+def score_both_ways(files: DataFrame, model: Classifier, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
+    """As `score_pictures`, also with the ``mirrored_logits`` of each picture turned left to right."""
+    shared = _broadcast(files, model)
+
+    def both_ways(pictures: Pictures) -> list:
+        return [_logits(shared.value, [picture[:, ::step] for picture in pictures], batch_size) for step in (1, -1)]
+
+    return map_pictures(files, both_ways, "logits array<double>, mirrored_logits array<double>")
 
 
 def score_with_each(
     files: DataFrame, models: Mapping[str, Classifier], batch_size: int = DEFAULT_BATCH_SIZE
 ) -> DataFrame:
     """As `score_pictures`, decoding only once for several models; ``logits`` maps each model's name to its pair."""
+    shared = {name: _broadcast(files, model) for name, model in models.items()}
 
     def by_name(pictures: Pictures) -> list:
-        scores = {name: _logits(model, pictures, batch_size).tolist() for name, model in models.items()}
+        scores = {name: _logits(model.value, pictures, batch_size).tolist() for name, model in shared.items()}
         return [[[(name, logits[row]) for name, logits in scores.items()] for row in range(len(pictures))]]
 
     return map_pictures(files, by_name, "logits map<string, array<double>>")
@@ -56,6 +70,25 @@ def latest_scores(logged_scores: DataFrame) -> DataFrame:
     return logged_scores.where(non_empty(SERIAL)).groupBy(SERIAL).agg(latest.alias("logits"))
 
 
+class _PackedModel:
+    """A model in a broadcast. Unlike the broadcast's own pickling, this also carries classes defined in a script."""
+
+    def __init__(self, model: Classifier):
+        self._packed = cloudpickle.dumps(model)
+
+    @cached_property
+    def _model(self) -> Classifier:
+        return cloudpickle.loads(self._packed)
+
+    def logits(self, pictures: Pictures) -> np.ndarray:
+        return self._model.logits(pictures)
+
+
+def _broadcast(files: DataFrame, model: Classifier) -> Broadcast[Classifier]:
+    """A worker keeps a broadcast from task to task, so it loads the model once. The architecture fixes its size."""
+    return files.sparkSession.sparkContext.broadcast(_PackedModel(model))
+
+
 def _logits(model: Classifier, pictures: Pictures, batch_size: int) -> np.ndarray:
     batches = [model.logits(pictures[start : start + batch_size]) for start in range(0, len(pictures), batch_size)]
     logits = np.concatenate(batches, dtype=np.float64)

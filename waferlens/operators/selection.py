@@ -25,8 +25,7 @@ FIRST_UPDATE = datetime(2023, 4, 1)
 class Scope:
     """The part of the source to work on: listed heads, or else listed wafers, or else whatever is recent.
 
-    ``heads`` is a table of any length with a ``head_serial_num`` column. An empty one gives way to a wafer list;
-    without one it selects nothing.
+    ``heads`` is a table of any length with a ``head_serial_num`` column. An empty one counts as no list.
     """
 
     heads: DataFrame | None = None
@@ -35,11 +34,11 @@ class Scope:
 
     def lists_heads(self) -> bool:
         """Whether the head list decides."""
-        return self.heads is not None and not (self.wafers and self.heads.isEmpty())
+        return self.heads is not None and not self.heads.isEmpty()
 
     def is_by_date(self) -> bool:
         """Whether there is no list at all, so that the dates decide."""
-        return self.heads is None and not self.wafers
+        return not self.wafers and not self.lists_heads()
 
 
 RECENT = Scope()

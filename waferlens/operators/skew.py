@@ -12,7 +12,8 @@ from waferlens.session import fits_broadcast, shuffle_width
 
 _KEY_HASH = "_key_hash"
 _SALT = "_salt"
-_MAX_HOT_KEYS = 1000
+# The most counters that Spark's sketch of frequent items can have.
+_SKETCH_LIMIT = 1_000_000
 _PIECES_PER_PARTITION = 16
 
 
@@ -64,8 +65,8 @@ def _pieces_of_hot_keys(rows: DataFrame) -> dict[int, int]:
     The counts come from a sketch of fixed size. They only steer the balance and cannot change the join's result.
     """
     partitions = shuffle_width(rows.sparkSession)
-    at_most = min(2 * partitions, _MAX_HOT_KEYS)
-    top_keys = F.expr(f"approx_top_k({_KEY_HASH}, {at_most}, {16 * at_most})")
-    total, counts = rows.select(_KEY_HASH).coalesce(partitions).agg(F.count("*"), top_keys).first()
+    at_most = 2 * partitions
+    top_keys = F.expr(f"approx_top_k({_KEY_HASH}, {at_most}, {min(16 * at_most, _SKETCH_LIMIT)})")
+    total, counts = rows.select(_KEY_HASH).agg(F.count("*"), top_keys).first()
     pieces = partitions * _PIECES_PER_PARTITION
     return {key: math.ceil(pieces * count / total) for key, count in counts if count > total / at_most}

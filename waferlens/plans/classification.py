@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waferlens import schemas
 from waferlens.functions.dates import timestamp
+from waferlens.functions.scores import predicted_class, probability
 from waferlens.functions.serials import serial_of_picture
 from waferlens.functions.status import succeeded
 from waferlens.functions.values import non_empty
@@ -21,7 +23,7 @@ from waferlens.operators.links import Downloader, download_digests, with_downloa
 from waferlens.operators.selection import Scope
 from waferlens.plans.common import HEAD_LIST, RUN_TIME, WAFERS, Workspace, source_and_results
 from waferlens.plans.selection import NEWEST_PICTURES_SQL
-from waferlens.schemas import LABELLED_SPLITS, LINK, RESULT_KEY, SERIAL
+from waferlens.schemas import DEFORMED, LABELLED_SPLITS, LINK, RESULT_KEY, SERIAL
 from waferlens.sources.manifests import SortedManifest
 from waferlens.sources.tables import KeyedTable
 from waferlens.vision.models import Classifier
@@ -120,6 +122,22 @@ def batch_inference(spark: SparkSession, data_dir: str, model: Classifier | None
     return scores.read()
 
 
+def mirror_sensitivity(spark: SparkSession, data_dir: str, model: Classifier | None = None) -> DataFrame:
+    """Score each test picture plain and mirrored, to find the verdicts that random mirroring would leave to chance."""
+    workspace = Workspace(spark, data_dir)
+    both_ways = partial(scoring.score_both_ways, model=model or workspace.head())
+    scored = examples.with_pictures(workspace.lines("test"), workspace.pictures(), both_ways).where(succeeded())
+    plain, mirrored = probability("logits", DEFORMED), probability("mirrored_logits", DEFORMED)
+    return scored.select(
+        "line_id",
+        SERIAL,
+        plain.alias("probability_plain"),
+        mirrored.alias("probability_mirrored"),
+        ((plain + mirrored) / 2).alias("probability_expected"),
+        (predicted_class("logits") != predicted_class("mirrored_logits")).alias("unstable"),
+    )
+
+
 def store_results(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Upsert each head's latest logged test score into the results, and return the whole table."""
     workspace = Workspace(spark, data_dir)

@@ -13,7 +13,7 @@ from waferlens import schemas
 from waferlens.session import Scratch
 from waferlens.sources.checkpoints import registered_head
 from waferlens.sources.downloads import ArchiveDownloader
-from waferlens.sources.tables import ParquetLog, ParquetTable, read_pictures, read_table
+from waferlens.sources.tables import ParquetLog, ParquetTable, read_table
 from waferlens.vision.models import LinearHead
 
 RUN_TIME = datetime(2025, 3, 1)
@@ -35,8 +35,8 @@ class Workspace:
         return read_table(self.spark, self._data_dir, name)
 
     def pictures(self, name: str = "image_files") -> DataFrame:
-        """A standard table of pictures that are about to be decoded."""
-        return read_pictures(self.spark, self._data_dir, name)
+        """A standard table of pictures."""
+        return self.read(name)
 
     def lines(self, *manifests: str) -> DataFrame:
         """The lines of the named manifests."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waferlens.jobs.training import DEFAULT_LEARNING_RATE
 from waferlens.operators import history, metrics
 from waferlens.plans.common import Workspace
 from waferlens.schemas import LABELLED_SPLITS
@@ -134,3 +135,25 @@ LEARNING_CURVES_SQL = """
 SELECT DISTINCT run_id, epoch, series, if(isnan(value), NULL, value) AS value
 FROM training_history UNPIVOT INCLUDE NULLS (value FOR series IN (train_loss, train_acc, val_loss, val_acc))
 """
+
+
+def learning_rate_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The learning rate that halving on a plateau gave each logged epoch of each run."""
+    return history.rate_schedules(read_table(spark, data_dir, "training_history"), DEFAULT_LEARNING_RATE)
+
+
+def threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each decision threshold, the deformed validation heads that it catches and the intact ones it rejects."""
+    return metrics.threshold_curves(read_table(spark, data_dir, "logged_scores").where(F.col("split") == "val"))
+
+
+THRESHOLD_CURVE_SQL = f"""
+SELECT run_id, epoch, row_number() OVER so_far AS position, margin,
+       (sum(deformed) OVER so_far)::BIGINT AS caught, (sum(intact) OVER so_far)::BIGINT AS false_alarms,
+       caught / nullif(sum(deformed) OVER whole, 0) AS catch_rate,
+       false_alarms / nullif(sum(intact) OVER whole, 0) AS false_alarm_rate
+FROM (
+    SELECT run_id, epoch, logit_deformed - logit_intact AS margin, sum(label) AS deformed, sum(1 - label) AS intact
+    FROM ({USABLE_SCORES_SQL}) WHERE split = 'val' AND label IN (0, 1) GROUP BY ALL)
+WINDOW whole AS (PARTITION BY run_id, epoch), so_far AS (PARTITION BY run_id, epoch ORDER BY margin DESC)
+"""

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from waferlens.sources.tables import ParquetTable, small_table
 from waferlens.vision.adam import STATE_VECTORS, AdamState
 from waferlens.vision.models import Classifier, LinearHead, Network, OnnxClassifier
-from waferlens.vision.transformer import VisionTransformer
 
 FIGURES = (
     "run_id string, epoch int, learning_rate double, train_loss double, train_acc double, val_loss double, "
@@ -26,7 +25,7 @@ CHECKPOINT = (
     "weights array<double>, first_moment array<double>, second_moment array<double>"
 )
 
-_ARCHITECTURES = {network.__name__: network for network in (LinearHead, VisionTransformer)}
+_ARCHITECTURES = {LinearHead.__name__: LinearHead}
 
 
 class EpochFigures(NamedTuple):
@@ -113,17 +112,9 @@ def registered_head(registry: DataFrame, name: str) -> LinearHead:
     return heads[name]
 
 
-def load_exported_model(file: str, heads: int = 12) -> Classifier:
-    """A network that was trained elsewhere, from a file on the machine that submits the job.
-
-    That is an ``.onnx`` graph, or a vision transformer's state dict saved with ``numpy.savez``. Any prefix that a
-    wrapping module gave the tensor names is dropped.
-    """
-    if file.endswith(".onnx"):
-        return OnnxClassifier(Path(file).read_bytes())
-    with np.load(file, allow_pickle=False) as saved:
-        prefix = next(name for name in saved if name.endswith("cls_token")).removesuffix("cls_token")
-        return VisionTransformer({name.removeprefix(prefix): saved[name].astype(np.float32) for name in saved}, heads)
+def load_exported_model(file: str) -> Classifier:
+    """A network that was trained elsewhere, such as a vision transformer, from an ONNX file on this machine."""
+    return OnnxClassifier(Path(file).read_bytes())
 
 
 def _network_from(rows: DataFrame) -> tuple[Network, dict]:
@@ -134,7 +125,7 @@ def _network_from(rows: DataFrame) -> tuple[Network, dict]:
 def _tensors(rows: DataFrame, kind: str) -> tuple[dict[str, np.ndarray], dict]:
     """One kind of vector by tensor, and the columns that all rows share.
 
-    Fetching the kinds one by one keeps even a ViT-B/16 within Spark's default limit on the size of a result.
+    Fetching the kinds one by one keeps a large model within Spark's default limit on the size of a result.
     """
     table = rows.drop(*[other for other in STATE_VECTORS if other != kind]).toArrow()
     described = table.drop_columns(kind).to_pylist()

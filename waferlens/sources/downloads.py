@@ -5,34 +5,60 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import pyarrow as pa
 import requests
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waferlens.functions.status import NO_RESPONSE, NOT_FOUND, OK
-from waferlens.operators.sieve import probably_listed
+from waferlens.functions.status import (
+    BAD_LINK,
+    CONNECTION_ERROR,
+    HTTP_ERROR,
+    NO_RESPONSE,
+    NOT_FOUND,
+    OK,
+    TIMEOUT,
+    TLS_ERROR,
+)
+from waferlens.operators.links import DOWNLOADS
 from waferlens.operators.skew import spread
 from waferlens.session import ship_package
 
 # HTTP statuses that say the picture is not there, rather than that the server has trouble.
 _GONE = (404, 410)
+_ANSWER_TYPES = (pa.string(), pa.binary(), pa.string(), pa.int32(), pa.string())
 
 
 @dataclass(frozen=True)
 class ArchiveDownloader:
     """Answers from a table of ``url`` and ``content``, such as a mirror of the image servers.
 
-    A null content stands for a connection that broke.
+    A null content stands for a connection that broke, unless the table records a ``cause`` and ``http_status``.
     """
 
     bodies: DataFrame
 
     def __call__(self, urls: DataFrame) -> DataFrame:
-        found = probably_listed(self.bodies, urls, "url")
-        status = F.when(F.col("content").isNull(), NO_RESPONSE).otherwise(OK)
-        return found.select("url", status.alias("status"), "content")
+        found, failed = self.bodies.join(urls, "url", "left_semi"), F.col("content").isNull()
+        cause, code = (F.col(name) if name in found.columns else F.lit(None) for name in ("cause", "http_status"))
+        return found.select(
+            "url",
+            F.when(failed, NO_RESPONSE).otherwise(OK).alias("status"),
+            "content",
+            F.when(failed, F.coalesce(cause, F.lit(CONNECTION_ERROR))).alias("cause"),
+            F.when(failed, code).otherwise(200).alias("http_status"),
+            F.lit(None).cast("string").alias("detail"),
+        )
+
+
+class _Answer(NamedTuple):
+    status: str
+    content: bytes | None = None
+    cause: str | None = None
+    http_status: int | None = None
+    detail: str | None = None
 
 
 @dataclass(frozen=True)
@@ -53,7 +79,7 @@ class HttpDownloader:
     def __call__(self, urls: DataFrame) -> DataFrame:
         ship_package(urls.sparkSession)
         links = spread(urls.select("url"), "url", self.partitions)
-        return links.mapInArrow(self._download_all, "url string, status string, content binary")
+        return links.mapInArrow(self._download_all, DOWNLOADS)
 
     def _download_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         in_memory = 8 * self.threads
@@ -61,20 +87,25 @@ class HttpDownloader:
             for batch in batches:
                 for start in range(0, len(batch), in_memory):
                     urls = batch.column("url").slice(start, in_memory)
-                    statuses, bodies = zip(*pool.map(lambda url: self._download(session, url), urls.to_pylist()))
-                    yield pa.record_batch({"url": urls, "status": statuses, "content": pa.array(bodies, pa.binary())})
+                    answers = zip(*pool.map(lambda url: self._download(session, url), urls.to_pylist()))
+                    yield pa.record_batch([urls, *map(pa.array, answers, _ANSWER_TYPES)], ["url", *_Answer._fields])
 
-    def _download(self, session: requests.Session, url: str) -> tuple[str, bytes | None]:
+    def _download(self, session: requests.Session, url: str) -> _Answer:
         try:
             response = session.get(url, timeout=self.timeout_seconds)
-        except ValueError:
+        except ValueError as error:
             # Junk text and schemes such as file: are rejected before anything is sent.
-            return NOT_FOUND, None
-        except requests.RequestException:
-            return NO_RESPONSE, None
+            return _Answer(NOT_FOUND, cause=BAD_LINK, detail=repr(error))
+        except requests.exceptions.SSLError as error:
+            return _Answer(NO_RESPONSE, cause=TLS_ERROR, detail=repr(error))
+        except requests.Timeout as error:
+            return _Answer(NO_RESPONSE, cause=TIMEOUT, detail=repr(error))
+        except requests.RequestException as error:
+            return _Answer(NO_RESPONSE, cause=CONNECTION_ERROR, detail=repr(error))
+        code = response.status_code
         if not response.ok:
-            return NOT_FOUND if response.status_code in _GONE else NO_RESPONSE, None
+            return _Answer(NOT_FOUND if code in _GONE else NO_RESPONSE, cause=HTTP_ERROR, http_status=code)
         try:
-            return OK, self.to_png(response.content)
+            return _Answer(OK, self.to_png(response.content), http_status=code)
         except (OSError, ValueError):
-            return OK, response.content
+            return _Answer(OK, response.content, http_status=code)

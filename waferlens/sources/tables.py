@@ -19,13 +19,14 @@ from pyspark.sql.types import StructType
 
 from waferlens import schemas
 from waferlens.operators import merge
-from waferlens.session import estimated_bytes, hadoop_path
+from waferlens.session import hadoop_path
+
+# How many merges in a row store only the rows that they touch, before a table is written whole again.
+PATCHES_BETWEEN_REWRITES = 24
 
 _WHOLE = "whole"
 _PATCH = "patch"
 _REMOVED = "_removed"
-# Spark does not cut files into splits smaller than this.
-_SMALLEST_SPLIT_BYTES = 4 << 20
 
 
 class KeyedTable(Protocol):
@@ -47,6 +48,10 @@ class Report(Protocol):
 class Log(Protocol):
     """What a job needs from a table that it only adds rows to."""
 
+    def read(self) -> DataFrame: ...
+
+    def is_written(self) -> bool: ...
+
     def append(self, rows: DataFrame) -> None: ...
 
 
@@ -55,17 +60,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.BY_TABLE[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_pictures(spark: SparkSession, data_dir: str, name: str = "image_files") -> DataFrame:
-    """A standard table of pictures, ready to be decoded on all cores.
-
-    Decoding takes far longer than reading, so a table too small to give each core a split is shuffled by its key.
-    A larger one is left as it lies.
-    """
-    files, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    is_small = estimated_bytes(files) < cores * _SMALLEST_SPLIT_BYTES
-    return files.repartition(cores, files.columns[0]) if is_small else files
-
-
 def small_table(spark: SparkSession, rows: Sequence[Mapping], schema: StructType | str) -> DataFrame:
     """A table from a few rows at hand. Each travels on its own, as one may hold a large tensor."""
     fields = to_arrow_schema(as_struct(schema))
@@ -110,9 +104,9 @@ class ParquetTable:
     """A table that one job at a time replaces or merges into.
 
     ``initial`` is its content until the first write, which adopts an existing table without copying it. Without a
-    declared ``schema``, the table keeps the one it has. By default each write stores the whole table. With
-    ``max_patches``, that many merges after a whole write store only the rows that they touch, so that frequent small
-    merges do not rewrite a large table; readers then need the ``keys`` too.
+    declared ``schema``, the table keeps the one it has. The first write stores the whole table. The next
+    ``max_patches`` merges store only the rows that they touch, and the one after folds them in. Patches record the
+    ``keys``, so readers need not know them.
     """
 
     def __init__(
@@ -122,7 +116,7 @@ class ParquetTable:
         schema: StructType | str | None = None,
         keys: Sequence[str] = (),
         initial: DataFrame | None = None,
-        max_patches: int = 0,
+        max_patches: int = PATCHES_BETWEEN_REWRITES,
     ):
         self.keys = list(keys)
         self._spark = spark
@@ -165,7 +159,7 @@ class ParquetTable:
         if removed is not None:
             patch = patch.unionByName(removed.select(*self.keys, F.lit(True).alias(_REMOVED)), allowMissingColumns=True)
         if self._has_room_for_patch():
-            marked_writer(patch).parquet(self._versions.next(_PATCH))
+            marked_writer(patch.withMetadata(_REMOVED, {"keys": self.keys})).parquet(self._versions.next(_PATCH))
         else:
             self.replace(self._patched(self.read(), patch))
 
@@ -193,8 +187,7 @@ class ParquetTable:
         return whole is not None and len(patches) < self._max_patches
 
     def _read_patches(self, folders: list[str]) -> DataFrame:
-        if not self.keys:
-            raise ValueError("The table has patches, which cannot be applied without its keys")
+        self.keys = self.keys or self._spark.read.parquet(folders[-1]).schema[_REMOVED].metadata["keys"]
         rows = self._spark.read.schema(StructType([*self._schema]).add(_REMOVED, "boolean")).parquet(*folders)
         if len(folders) == 1:
             return rows
@@ -221,6 +214,10 @@ class ParquetLog:
             return small_table(self._spark, [], self._schema)
         return self._spark.read.schema(self._schema).parquet(*folders)
 
+    def is_written(self) -> bool:
+        """Whether any append has finished."""
+        return bool(_complete_folders(self._spark, self._location, "*"))
+
     def append(self, rows: DataFrame, once_as: str | None = None) -> None:
         """Add the rows. Of several appends named ``once_as``, only the first counts, which makes a replay harmless."""
         if once_as and _complete_folders(self._spark, self._location, f"{once_as}.*"):

@@ -117,7 +117,7 @@ class OnnxClassifier:
         return {**self.__dict__, "_runtime": None}
 
     def logits(self, pictures: Sequence[np.ndarray]) -> np.ndarray:
-        """The logits of decoded pictures. The graph is loaded when a task first needs it."""
+        """The logits of decoded pictures. The graph is loaded when a worker first needs it."""
         if self._runtime is None:
             import onnxruntime
 

@@ -5,6 +5,7 @@ Spark's image source reads only files, and most pictures here are bytes in a col
 
 from __future__ import annotations
 
+import math
 import struct
 import zlib
 from collections import defaultdict
@@ -15,8 +16,6 @@ import numpy as np
 
 SIGNATURE = b"\x89PNG\r\n\x1a\n"
 PALETTE = 3
-# A small file can unpack to gigabytes. One that claims more pixels than any microscope takes is treated as broken.
-MAX_PIXELS = 1 << 27
 # Samples per pixel and permitted bit depths, by colour type.
 COLOUR_TYPES = {0: (1, (1, 2, 4, 8, 16)), 2: (3, (8, 16)), 3: (1, (1, 2, 4, 8)), 4: (2, (8, 16)), 6: (4, (8, 16))}
 # First row, first column, row step and column step of each pass, by interlace method.
@@ -47,15 +46,20 @@ def decode_in_groups(
     """Decode files to 8-bit ``(height, width, channels)`` arrays; anything but a complete PNG gives ``None``.
 
     The results come in order, in groups that end at ``max_pictures`` files or ``max_bytes`` of pixels, which bounds
-    a task's memory however large its input batch is.
+    a task's memory however large its input batch is. A picture beyond that size is a group of its own.
     """
     group, size = [], 0
     for content in contents:
         try:
-            group.append(_inflate(content or b""))
-            size += sum(part.data.size for part in group[-1].passes)
-        except (ValueError, KeyError, struct.error, zlib.error):
-            group.append(None)
+            file = _inflate(content or b"")
+            unpacked = math.prod(file.shape) * (3 if file.palette is not None else max(1, file.depth // 8))
+        except (ValueError, KeyError, OverflowError, struct.error, zlib.error):
+            file, unpacked = None, 0
+        if group and size + unpacked > max_bytes:
+            yield _decode(group)
+            group, size = [], 0
+        group.append(file)
+        size += unpacked
         if len(group) >= max_pictures or size >= max_bytes:
             yield _decode(group)
             group, size = [], 0
@@ -81,7 +85,7 @@ def _inflate(content: bytes) -> _Inflated:
     chunks = _chunks(content)
     width, height, depth, colour, compression, filtering, interlace = struct.unpack(">IIBBBBB", chunks[b"IHDR"])
     samples, depths = COLOUR_TYPES[colour]
-    if not 0 < width * height <= MAX_PIXELS or depth not in depths or compression or filtering:
+    if not width * height or depth not in depths or compression or filtering:
         raise ValueError("invalid header")
     stream, packed, passes = zlib.decompressobj(), chunks[b"IDAT"], []
     for top, left, down, across in PASSES[interlace]:
@@ -106,7 +110,7 @@ def _inflate(content: bytes) -> _Inflated:
 def _decode(files: list[_Inflated | None]) -> list[np.ndarray | None]:
     similar = defaultdict(list)
     for file in filter(None, files):
-        for part in file.passes:
+        for part in (part for part in file.passes if part.filters.any()):
             rows, columns, _ = part.data.shape
             similar[(rows - 1).bit_length(), (columns - 1).bit_length()].append(part)
     for passes in similar.values():

@@ -12,6 +12,8 @@ PATCH_SIZE = 16
 GRID_SIZE = INPUT_SIZE // PATCH_SIZE
 FEATURE_SHAPE = (3, GRID_SIZE, GRID_SIZE)
 FEATURE_COUNT = 3 * GRID_SIZE * GRID_SIZE
+# A large picture is widened to floats this many rows at a time.
+_STRIP_ROWS = 512
 
 # Mean and standard deviation of the red, green and blue channels of ImageNet, on a scale from 0 to 1.
 CHANNEL_MEAN = np.array([0.485, 0.456, 0.406]).reshape(3, 1, 1)
@@ -53,7 +55,9 @@ def patch_means(pictures: Sequence[np.ndarray]) -> np.ndarray:
     means = np.empty((len(pictures), *FEATURE_SHAPE))
     for slot, picture in zip(means, pictures):
         height, width, _ = picture.shape
-        slot[...] = _patch_weights(height) @ _planes(picture, np.float64) @ _patch_weights(width).T
+        strips = [np.s_[top : top + _STRIP_ROWS] for top in range(0, height, _STRIP_ROWS)]
+        rows = sum(_patch_weights(height)[:, strip] @ _planes(picture[strip], np.float64) for strip in strips)
+        slot[...] = rows @ _patch_weights(width).T
     return normalize(means)
 
 
