@@ -15,10 +15,10 @@ from waferlens.plans import merges, reports, runs
 from waferlens.plans.common import Workspace
 from waferlens.sources.downloads import ArchiveDownloader
 from waferlens.streaming import monitors
-from waferlens.streaming.batches import arriving_pictures, arriving_rows
+from waferlens.streaming.batches import arriving_rows
 from waferlens.streaming.classify import ClassifyStream
 from waferlens.streaming.measurements import follow_feed
-from waferlens.streaming.pictures import PICTURE_SCORES, follow_pictures
+from waferlens.streaming.pictures import PICTURE_SCORES, score_new_files
 
 
 @pytest.fixture
@@ -64,7 +64,7 @@ def failing_once(monkeypatch, target, method, after_doing_it):
 def classify(workspace, results, source, progress, download=None):
     download, model = download or workspace.downloader(), workspace.head()
     job = ClassifyStream(workspace.spark, results, workspace.log(), download, model, progress, lambda: RUN_TIME)
-    job.start(source).awaitTermination()
+    job.drain(source)
 
 
 def drained(data_dir):
@@ -95,13 +95,15 @@ def test_a_late_undated_row_restores_the_stored_date(spark, tmp_path, deliver, p
     assert_same_rows(results.read(), drained(data_dir))
 
 
-def test_downloads_that_failed_are_tried_in_the_next_batch(workspace, awkward_dir, deliver, progress):
+def test_downloads_that_failed_are_tried_without_any_new_file(workspace, awkward_dir, deliver, progress):
     results = workspace.working_copy("stored_results", schemas.RESULT_KEY)
     outage = ArchiveDownloader(workspace.read("url_bodies").where("server != 'sem01'"))
-    classify(workspace, results, deliver(awkward.SOURCE_IMAGES, schemas.SOURCE_IMAGES), progress, outage)
+    source = deliver(awkward.SOURCE_IMAGES, schemas.SOURCE_IMAGES)
+    for _ in range(2):
+        classify(workspace, results, source, progress, outage)
     assert results.read().where("hd_num = 'HK7001NEW'").isEmpty()
     assert workspace.log().read().where("msg LIKE 'not_found: head HK7001NEW,%'").count() == 1
-    classify(workspace, results, deliver([], schemas.SOURCE_IMAGES), progress)
+    classify(workspace, results, source, progress)
     assert_same_rows(results.read(), drained(awkward_dir))
 
 
@@ -131,30 +133,30 @@ def test_the_streamed_feed_equals_one_merge(workspace, awkward_dir, deliver, pro
     with pytest.raises(Exception, match="power cut"):
         drain(feed)
     drain(deliver(older, schemas.MEASUREMENT_FEED))
-    drain(deliver(awkward.MEASUREMENT_FEED[:1], schemas.MEASUREMENT_FEED))
+    drain(deliver(awkward.MEASUREMENT_FEED, schemas.MEASUREMENT_FEED))
     assert_matches_sql(table.read(), awkward_dir, merges.UPSERT_COMPOSITE_SQL)
-    assert_same_rows(quarantine.read(), [row for row in awkward.MEASUREMENT_FEED if None in row[1:4]])
+    assert_same_rows(quarantine.read(), {row[0]: row for row in awkward.MEASUREMENT_FEED if None in row[1:4]}.values())
 
 
 def test_pictures_are_scored_once_as_they_land(workspace, awkward_dir, error_log, tmp_path, progress, monkeypatch):
     inbox, scores = tmp_path / "pictures", workspace.log("scores", PICTURE_SCORES)
     inbox.mkdir()
     files = dict(awkward.IMAGE_FILES)
+    files |= {"_B.png": files["A.png"], "EMPTY.png": b""}
 
     def land(*names):
         for name in names:
             (inbox / name).write_bytes(files[name])
-        arriving = arriving_pictures(workspace.spark, str(inbox))
-        follow_pictures(arriving, workspace.head(), scores, error_log, progress).awaitTermination()
+        score_new_files(workspace.spark, str(inbox), workspace.head(), scores, error_log, progress)
 
     failing_once(monkeypatch, error_log, "append", after_doing_it=True)
     with pytest.raises(Exception, match="power cut"):
         land("A.png", "CUT.png", "UPPER.PNG")
-    land("007.png", "HALF.png.tmp")
+    land("007.png", "HALF.png.tmp", "_B.png", "EMPTY.png")
     live = by_hand.checkpoint(awkward_dir)
-    logits = {serial: pictures.logits(files[f"{serial}.png"], live) for serial in ("A", "007")}
+    logits = {serial: pictures.logits(files[f"{serial}.png"], live) for serial in ("A", "007", "_B")}
     assert_same_rows(scores.read(), [(serial, *pictures.verdict(pair)) for serial, pair in logits.items()])
-    assert [row.msg for row in error_log.read().collect()] == ["bad_image: file CUT.png"]
+    assert_same_rows(error_log.read().select("msg"), [("bad_image: file CUT.png",), ("bad_image: file EMPTY.png",)])
 
 
 def test_a_head_leaves_the_waiting_list_for_good(spark, workspace, awkward_dir, deliver, progress):

@@ -7,28 +7,32 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from waferlens import schemas
 from waferlens.jobs import classify, inference, measurements, training
-from waferlens.jobs.database import classify_in_database
+from waferlens.jobs.database import DatabaseJob, SourceTable, error_table
 from waferlens.jobs.failures import crashes_logged
+from waferlens.jobs.repeating import every, repeat
 from waferlens.operators.columns import as_text, standard_names
 from waferlens.operators.links import Downloader
 from waferlens.operators.ordering import DEFAULT_BATCH_SIZE
+from waferlens.operators.quality import missing_links
 from waferlens.operators.selection import Scope
 from waferlens.session import Scratch, build_session
 from waferlens.sources import checkpoints, folders, manifests
 from waferlens.sources.database import Database
 from waferlens.sources.downloads import ArchiveDownloader, HttpDownloader
-from waferlens.sources.tables import KeyedTable, Log, ParquetLog, ParquetTable
-from waferlens.streaming.batches import PATCHES_BETWEEN_REWRITES, arriving_rows
+from waferlens.sources.tables import PATCHES_BETWEEN_REWRITES, KeyedTable, Log, ParquetLog, ParquetTable
+from waferlens.streaming.batches import arriving_rows
 from waferlens.streaming.classify import ClassifyStream
-from waferlens.vision.models import Classifier, LinearHead, OnnxClassifier
+from waferlens.vision.models import Classifier, OnnxClassifier
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -59,18 +63,28 @@ class _Commands:
         heads = manifests.read_manifest(spark, options.heads, "heads", labelled=False) if options.heads else None
         download, model, scope = self._downloader(), self._model(), Scope(heads, options.wafers)
         if self.database:
-            names = options.source, options.results, options.errors
-            classify_in_database(self.database, *names, download, model, options.run_time, scope, options.missing_links)
-            return
-        report = ParquetTable(spark, options.missing_links, classify.MISSING_LINKS) if options.missing_links else None
-        job = classify.ClassifyJob(self._results(), self.error_log, download, model, report)
-        job.run(spark.read.schema(schemas.SOURCE_IMAGES).parquet(options.source), options.run_time, scope)
+            columns = options.serial_column, options.link_column, options.date_column, options.wafer_column
+            tables = SourceTable(options.source, *columns), options.results, options.errors
+            run = partial(DatabaseJob(self.database, *tables, download, model, options.missing_links).run, scope=scope)
+        else:
+            job = classify.ClassifyJob(self._results(), self.error_log, download, model, self._missing_links())
+
+            def run(run_time: datetime | None) -> None:
+                job.run(self._source(), run_time, scope)
+
+        self._once_or_repeatedly(run)
 
     def follow(self) -> None:
         """Classify heads as Parquet files of source rows land in a folder."""
-        spark, options, results = self.spark, self.options, self._results()
+        spark, options, results, report = self.spark, self.options, self._results(), self._missing_links()
         job = ClassifyStream(spark, results, self.error_log, self._downloader(), self._model(), options.progress)
-        job.start(arriving_rows(spark, options.source, schemas.SOURCE_IMAGES), options.every).awaitTermination()
+
+        def run(_: datetime | None) -> None:
+            job.drain(arriving_rows(spark, options.source, schemas.SOURCE_IMAGES))
+            if report:
+                report.replace(missing_links(self._source()))
+
+        self._once_or_repeatedly(run)
 
     def score(self) -> None:
         """Score the pictures that a manifest lists."""
@@ -84,15 +98,14 @@ class _Commands:
         spark, options = self.spark, self.options
         network = self._model() if options.model else None
         if isinstance(network, OnnxClassifier):
-            raise ValueError("An ONNX model can only score; export its state dict as .npz to train it")
+            raise ValueError("An ONNX model can only score")
         lines = manifests.read_manifest(spark, options.train, "train", labelled=True)
         lines = lines.unionByName(manifests.read_manifest(spark, options.val, "val", labelled=True))
         settings = training.Hyperparameters(
             options.learning_rates, options.batch_size, options.epochs, options.seed, options.shards
         )
-        whole_pictures = network is not None and not isinstance(network, LinearHead)
         with Scratch(spark) as scratch:
-            examples = training.prepare_examples(lines, self._pictures(lines), self.error_log, scratch, whole_pictures)
+            examples = training.prepare_examples(lines, self._pictures(lines), self.error_log, scratch)
             folder = training.TrainingFolder(spark, options.output)
             training.train(examples, network or training.untrained_head(examples), folder, settings)
 
@@ -102,8 +115,21 @@ class _Commands:
         policy, quarantine = measurements.POLICIES[self.options.policy], self._log(self.options.quarantine, feed.schema)
         measurements.merge_feed(feed, self._measurements(feed, policy), quarantine, policy)
 
+    def _once_or_repeatedly(self, run: Callable[[datetime | None], object]) -> None:
+        if self.options.every:
+            repeat(self.spark, run, self.error_log, self.options.command, every(self.options.every))
+        else:
+            run(self.options.run_time)
+
+    def _source(self) -> DataFrame:
+        return self.spark.read.schema(schemas.SOURCE_IMAGES).parquet(self.options.source)
+
+    def _missing_links(self) -> ParquetTable | None:
+        location = self.options.missing_links
+        return ParquetTable(self.spark, location, classify.MISSING_LINKS) if location else None
+
     def _log(self, name: str, schema: StructType | str) -> Log:
-        return self.database.table(name) if self.database else ParquetLog(self.spark, name, schema)
+        return error_table(self.database, name) if self.database else ParquetLog(self.spark, name, schema)
 
     def _initial(self) -> DataFrame | None:
         return standard_names(self.spark.read.parquet(self.options.initial)) if self.options.initial else None
@@ -136,8 +162,8 @@ class _Commands:
         if options.checkpoint_name:
             registry = spark.read.schema(schemas.MODEL_CHECKPOINTS).parquet(options.model)
             return checkpoints.registered_head(registry, options.checkpoint_name)
-        if options.model.endswith((".onnx", ".npz")):
-            return checkpoints.load_exported_model(options.model, options.attention_heads)
+        if options.model.endswith(".onnx"):
+            return checkpoints.load_exported_model(options.model)
         return checkpoints.load_network(spark, options.model)
 
 
@@ -147,7 +173,7 @@ def _parser() -> ArgumentParser:
 
     def command(run: Callable[[_Commands], None]) -> ArgumentParser:
         added = commands.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
-        added.set_defaults(run=run, database=None)
+        added.set_defaults(run=run, database=None, run_time=None)
         added.add_argument("--errors", required=True, help="the error log")
         return added
 
@@ -156,14 +182,14 @@ def _parser() -> ArgumentParser:
     _add_database_option(once)
     once.add_argument("--heads", help="CSV manifest of the heads to classify, however old their pictures")
     once.add_argument("--wafers", nargs="+", default=(), help="wafers to classify, however old their pictures")
-    once.add_argument("--missing-links", help="the report of heads without a link")
+    columns = {"serial": schemas.SERIAL, "link": schemas.LINK, "date": schemas.TAKEN, "wafer": "wafercode"}
+    for role, name in columns.items():
+        once.add_argument(f"--{role}-column", default=name, help="its name in a database source")
     once.add_argument("--run-time", type=datetime.fromisoformat, help="default: now")
 
     follow = command(_Commands.follow)
     _add_classify_options(follow)
-    follow.set_defaults(max_patches=PATCHES_BETWEEN_REWRITES)
     follow.add_argument("--progress", required=True, help="folder in which the stream keeps its state")
-    follow.add_argument("--every", help="interval such as '1 hour'; default: drain what is there and end")
 
     score = command(_Commands.score)
     _add_model_options(score, required=True)
@@ -180,7 +206,7 @@ def _parser() -> ArgumentParser:
     train.add_argument("--learning-rates", type=float, nargs="+", default=defaults.learning_rates)
     train.add_argument("--epochs", type=int, default=defaults.epochs)
     train.add_argument("--seed", type=int, default=defaults.seed)
-    train.add_argument("--shards", type=int, help="tasks that train side by side")
+    train.add_argument("--shards", type=int, default=defaults.shards, help="tasks that train side by side")
 
     merge = command(_Commands.merge)
     _add_database_option(merge)
@@ -197,7 +223,9 @@ def _add_classify_options(parser: ArgumentParser) -> None:
     parser.add_argument("--source", required=True, help="the registered pictures")
     parser.add_argument("--results", required=True, help="the results table")
     parser.add_argument("--initial", help="plain Parquet that a new Parquet table of results starts out as")
-    parser.add_argument("--max-patches", type=int, default=0, help="runs in a row that store only their own verdicts")
+    parser.add_argument("--max-patches", type=int, default=PATCHES_BETWEEN_REWRITES, help="runs between full rewrites")
+    parser.add_argument("--missing-links", help="the report of heads without a link")
+    parser.add_argument("--every", type=pd.Timedelta, nargs="?", const="1 hour", help="repeat, by default hourly")
     parser.add_argument("--archive", help="Parquet of url and content to use in place of the network")
     parser.add_argument("--download-tasks", type=int, help="tasks that download at once")
 
@@ -209,9 +237,8 @@ def _add_database_option(parser: ArgumentParser) -> None:
 
 
 def _add_model_options(parser: ArgumentParser, required: bool) -> None:
-    parser.add_argument("--model", required=required, help="a saved checkpoint, an .onnx or .npz file, or a registry")
+    parser.add_argument("--model", required=required, help="a saved checkpoint, an .onnx file, or a registry")
     parser.add_argument("--checkpoint-name", help="the row to use if --model is a table of linear heads")
-    parser.add_argument("--attention-heads", type=int, default=12, help="of a transformer in an .npz file")
 
 
 def _add_picture_options(parser: ArgumentParser) -> None:

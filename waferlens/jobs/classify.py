@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -14,12 +15,13 @@ from waferlens.jobs.failures import download_errors
 from waferlens.operators import quality, scoring, selection
 from waferlens.operators.links import Downloader
 from waferlens.operators.selection import RECENT, Scope
-from waferlens.schemas import SERIAL
+from waferlens.schemas import LINK, SERIAL
 from waferlens.session import Scratch
 from waferlens.sources.tables import KeyedTable, Log, Report
 from waferlens.vision.models import Classifier
 
 APP = "classify"
+ATTEMPTS = f"run_date date, {SERIAL} string, {LINK} string, status string"
 MISSING_LINKS = "head_serial_num string, missing_rows bigint, latest_date timestamp_ntz, linked_elsewhere boolean"
 
 logger = logging.getLogger(__name__)
@@ -39,6 +41,7 @@ class ClassifyJob:
 
     The results table is the job's only state, and a run changes it in one step. So a run that is stopped anywhere
     can simply be started again, and a head whose download fails is still pending in the next run.
+    ``attempts``, if given, keeps a record of every download tried, in the layout `ATTEMPTS`.
     """
 
     results: KeyedTable
@@ -46,15 +49,20 @@ class ClassifyJob:
     download: Downloader
     model: Classifier
     missing_links: Report | None = None
+    attempts: Log | None = None
 
     def run(self, source: DataFrame, run_time: datetime | None = None, scope: Scope = RECENT) -> RunCounts:
         """Classify the pending heads in scope. Verdicts carry the date of ``run_time``, which is now by default.
 
         Nothing is written if no head is pending. A failure of the model or of a write is raised.
         """
+        return self.classify(selection.pending_heads(source, self.results.read(), scope), lambda: source, run_time)
+
+    def classify(self, pending: DataFrame, to_report: Callable[[], DataFrame], run_time: datetime | None) -> RunCounts:
+        """As `run`, for a ready work list. ``to_report`` gives the source rows that the missing-link report needs."""
         run_time = run_time or datetime.now()
-        with Scratch(source.sparkSession) as scratch:
-            pending = scratch.materialize(selection.pending_heads(source, self.results.read(), scope))
+        with Scratch(pending.sparkSession) as scratch:
+            pending = scratch.materialize(pending)
             if pending.isEmpty():
                 logger.info("No head is pending")
                 return RunCounts()
@@ -62,7 +70,9 @@ class ClassifyJob:
             if counts.failed:
                 self.error_log.append(download_errors(scored, APP, run_time))
             if self.missing_links:
-                self.missing_links.replace(quality.missing_links(source))
+                self.missing_links.replace(quality.missing_links(to_report()))
+            if self.attempts:
+                self.attempts.append(scored.select(F.lit(run_time.date()).alias("run_date"), SERIAL, LINK, "status"))
             # The merge comes last: once it is done, a restart may find nothing pending and write nothing more.
             if counts.classified:
                 self.results.upsert(scoring.result_rows(scored.where(succeeded()), run_time.date()))

@@ -56,7 +56,12 @@ def listed_pictures(lines: DataFrame, folder: str) -> DataFrame:
 
     Files are opened by name, so the folder is never listed and may hold any number of them.
     """
-    uri = _uri(lines.sparkSession, folder)
+    return read_files(lines.select(picture_name(SERIAL).alias("file_name")), folder)
+
+
+def read_files(names: DataFrame, folder: str) -> DataFrame:
+    """``file_name`` and ``content`` of each distinct ``file_name`` that the folder has."""
+    uri = _uri(names.sparkSession, folder)
 
     def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         read = _file_reader(uri)
@@ -67,18 +72,26 @@ def listed_pictures(lines: DataFrame, folder: str) -> DataFrame:
                     contents = pa.array(pool.map(read, rows.column("file_name").to_pylist()), pa.binary())
                     yield rows.append_column("content", contents).drop_null()
 
-    names = lines.select(picture_name(SERIAL).alias("file_name")).where(is_file_name(F.col("file_name"))).distinct()
-    return spread(names, "file_name").mapInArrow(read_all, IMAGE_FILES)
+    wanted = names.select("file_name").where(is_file_name(F.col("file_name"))).distinct()
+    return spread(wanted, "file_name").mapInArrow(read_all, IMAGE_FILES)
 
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name`` and ``content`` of a folder's files. Spark passes over empty and hidden ones."""
-    return as_picture_table(spark.read.format("binaryFile").load(folder))
+def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name`` of every file in a folder. Spark's own file sources pass over empty and hidden ones."""
+    uri = _uri(spark, folder)
 
+    def list_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = fs.FileSystem.from_uri(uri)
+        for _ in batches:
+            names = [entry.base_name for entry in store.get_file_info(fs.FileSelector(root)) if entry.is_file]
+            yield pa.record_batch({"file_name": pa.array(names, pa.string())})
 
-def as_picture_table(binary_files: DataFrame) -> DataFrame:
-    """``file_name`` and ``content`` from Spark's ``binaryFile`` source, batch or stream."""
-    return binary_files.select(F.substring_index("path", "/", -1).alias("file_name"), "content")
+    return spark.range(1, numPartitions=1).mapInArrow(list_all, "file_name string")
+
+
+def read_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_name`` and ``content`` of all of a folder's files."""
+    return read_files(list_folder(spark, folder), folder)
 
 
 def stat_paths(paths: DataFrame, file_system: str = "file:///") -> DataFrame:

@@ -10,13 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from waferlens.session import Scratch
-from waferlens.sources.folders import as_picture_table
 from waferlens.sources.tables import ParquetTable
 
-# How many micro-batches in a row store only the rows that they touch, before a table is written whole again.
-PATCHES_BETWEEN_REWRITES = 24
-
-_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -30,17 +25,11 @@ def arriving_rows(spark: SparkSession, inbox: str, schema: str, files_per_batch:
     return spark.readStream.schema(schema).options(**_limit(files_per_batch)).parquet(inbox)
 
 
-def arriving_pictures(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
-    """``file_name`` and ``content`` of the loose files that land in ``inbox``, as a stream."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES).options(**_limit(files_per_batch))
-    return as_picture_table(reader.load(inbox))
-
-
 def progress_table(
     spark: SparkSession, progress: str, name: str, schema: StructType | str, keys: Sequence[str] = ()
 ) -> ParquetTable:
     """A table of a stream's own, kept in its progress folder."""
-    return ParquetTable(spark, f"{progress}/{name}", schema, keys, max_patches=PATCHES_BETWEEN_REWRITES)
+    return ParquetTable(spark, f"{progress}/{name}", schema, keys)
 
 
 def start_batches(

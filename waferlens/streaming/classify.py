@@ -2,23 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from waferlens.functions.dates import timestamp
 from waferlens.functions.status import succeeded
 from waferlens.jobs.classify import APP
 from waferlens.jobs.failures import download_errors
+from waferlens.jobs.repeating import repeat
 from waferlens.operators import merge, scoring, selection
 from waferlens.operators.links import Downloader
 from waferlens.operators.skew import lookup_join
 from waferlens.schemas import LINK, SERIAL, TAKEN
 from waferlens.session import Scratch
-from waferlens.sources.tables import KeyedTable, ParquetLog
+from waferlens.sources.tables import KeyedTable, ParquetLog, small_table
 from waferlens.streaming.batches import progress_table, start_batches
 from waferlens.vision.models import Classifier
 
@@ -35,7 +35,7 @@ class ClassifyStream:
     so the outcome does not depend on how the rows fall into batches.
 
     Beside Spark's checkpoint, the ``progress`` folder holds the cutoff, the rows to retry, and the row behind each of
-    the stream's verdicts.
+    the stream's verdicts. A failure is never dropped, and is logged again only if its cause changes.
     """
 
     def __init__(
@@ -56,33 +56,46 @@ class ClassifyStream:
         self._progress = progress
         self._clock = clock
         self._cutoff = progress_table(spark, progress, "cutoff", "cutoff timestamp_ntz")
-        self._retries = progress_table(spark, progress, "retries", _ARRIVAL)
+        self._retries = progress_table(spark, progress, "retries", f"{_ARRIVAL}, cause string")
         self._verdicts = progress_table(spark, progress, "verdicts", _VERDICT, [SERIAL])
 
-    def start(self, source: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Follow ``source`` at an interval such as ``"1 hour"``, or without one until it is drained."""
+    def follow(self, source: DataFrame, run_times: Iterable[datetime] | None = None) -> None:
+        """`drain` the source at each of the times, by default hourly. A failure is logged and ends only that turn."""
+        repeat(self._spark, lambda _: self.drain(source), self._error_log, APP, run_times)
+
+    def drain(self, source: DataFrame) -> None:
+        """Process what has arrived. Failed downloads are tried again even if nothing has."""
         if not self._cutoff.is_written():
             latest = self._results.read().agg((F.max("last_update_date") - F.lit(selection.LOOKBACK)).alias("cutoff"))
             self._cutoff.replace(latest)
         recent = selection.pictured(source).where(selection.is_recent(self._cutoff.read().first().cutoff))
-        return start_batches(recent.select(SERIAL, LINK, TAKEN, "insert_date"), self.handle, self._progress, every)
+        query = start_batches(recent.select(SERIAL, LINK, TAKEN, "insert_date"), self.handle, self._progress, None)
+        query.awaitTermination()
+        if not any(batch["numInputRows"] for batch in query.recentProgress) and not self._retries.read().isEmpty():
+            # The name changes only once the retry list is written anew, so an unfinished turn is repeated under it.
+            self.handle(small_table(self._spark, [], _ARRIVAL), f"{query.id}-retry-{self._turn()}")
 
     def handle(self, arrived: DataFrame, batch: str) -> None:
         """Process one batch together with the earlier failures. Repeating it, from any point, changes nothing."""
-        now = self._clock()
+        now, turn = self._clock(), self._turn()
         with Scratch(self._spark) as scratch:
-            contenders = scratch.materialize(self._contenders(arrived.unionByName(self._retries.read())))
+            contenders = scratch.materialize(self._contenders(arrived.unionByName(self._retries.read().drop("cause"))))
             scored = scratch.materialize(scoring.score_links(contenders, self._download, self._model))
             first = F.max_by(F.struct(*scored.columns), _precedence()).alias("first")
             winners = scored.where(succeeded()).groupBy(SERIAL).agg(first).select("first.*")
-            self._verdicts.put(winners.withColumns({"run_date": F.lit(now.date()), "batch": F.lit(batch)}))
-            # Reading them back also finds the verdicts of an earlier attempt at this batch that got no further.
-            verdicts = self._verdicts.read().where(F.col("batch") == batch)
+            self._verdicts.put(winners.withColumns({"run_date": F.lit(now.date()), "batch": F.lit(turn)}))
+            # Reading them back also finds the verdicts of an earlier attempt at this turn that got no further.
+            verdicts = self._verdicts.read().where(F.col("batch") == turn)
             dated = verdicts.withColumn(TAKEN, F.coalesce(TAKEN, "date_before"))
             self._results.put(scoring.result_rows(dated, F.col("run_date")))
-            self._error_log.append(download_errors(scored, APP, now), once_as=batch)
+            news = scored.join(self._retries.read(), [SERIAL, LINK, "cause"], "left_anti")
+            self._error_log.append(download_errors(news, APP, now), once_as=batch)
             self._retries.replace(scored.where(~succeeded()))
 
+    def _turn(self) -> str:
+        """How many batches and retries have been handled to their end."""
+        return str(len(self._retries.superseded()) + self._retries.is_written())
+
     def _contenders(self, rows: DataFrame) -> DataFrame:
         """The distinct rows that would decide their head's verdict if their picture is usable.
 

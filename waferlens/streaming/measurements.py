@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from waferlens.jobs.measurements import WAREHOUSE, MergePolicy, feed_changes, unkeyed_rows
+from waferlens.jobs.measurements import WAREHOUSE, MergePolicy, feed_changes, set_aside, unkeyed_rows
 from waferlens.operators import merge
 from waferlens.schemas import MEASUREMENT_KEY
 from waferlens.sources.tables import KeyedTable, ParquetLog, ParquetTable
@@ -30,7 +30,7 @@ def follow_feed(
     inserted = progress_table(feed.sparkSession, progress, "inserted", key_schema, MEASUREMENT_KEY)
     return [
         start_batches(changes, lambda changed, _: apply_net_changes(changed, table, inserted, policy), progress, every),
-        start_batches(unkeyed_rows(feed), quarantine.append, f"{progress}/quarantine", every),
+        start_batches(unkeyed_rows(feed), lambda rows, _: set_aside(rows, quarantine), f"{progress}/quarantine", every),
     ]
 
 

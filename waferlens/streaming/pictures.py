@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,8 +16,10 @@ from waferlens.functions.status import BAD_IMAGE
 from waferlens.jobs.failures import error_rows
 from waferlens.operators.scoring import score_pictures
 from waferlens.schemas import SERIAL
+from waferlens.session import Scratch
+from waferlens.sources.folders import list_folder, read_files
 from waferlens.sources.tables import ParquetLog
-from waferlens.streaming.batches import start_batches
+from waferlens.streaming.batches import progress_table, start_batches
 from waferlens.vision.models import Classifier
 
 PICTURE_SCORES = "head_serial_num string, probability_intact double, probability_deformation double, peg_class int"
@@ -32,11 +35,44 @@ def follow_pictures(
     clock: Callable[[], datetime] = datetime.now,
 ) -> StreamingQuery:
     """Append the `PICTURE_SCORES` of each arriving ``<serial>.png`` exactly once, and log the unreadable ones."""
-    named = files.select(serial_of_picture("file_name").alias(SERIAL), "content").where(F.col(SERIAL).isNotNull())
 
     def store(scored: DataFrame, batch: str) -> None:
-        scores.append(scored.where("decoded").select(SERIAL, *verdict_columns("logits")), once_as=batch)
-        message = F.concat(F.lit(f"{BAD_IMAGE}: file "), picture_name(SERIAL))
-        error_log.append(error_rows(scored.where("NOT decoded"), "score", message, clock()), once_as=batch)
+        _store(scored, batch, scores, error_log, clock())
+
+    return start_batches(_scored(files, model), store, progress, every)
+
+
+def score_new_files(
+    spark: SparkSession, folder: str, model: Classifier, scores: ParquetLog, error_log: ParquetLog, progress: str
+) -> None:
+    """As `follow_pictures`, for the loose files that have landed in a folder since the last call.
+
+    The names of a batch are saved before it is scored, so a call after a stop first finishes that same batch.
+    """
+    seen = ParquetLog(spark, f"{progress}/seen", "file_name string")
+    claimed = progress_table(spark, progress, "claimed", "file_name string, batch string")
+
+    def unseen(names: DataFrame) -> DataFrame:
+        return names.join(seen.read(), "file_name", "left_anti")
+
+    def finish_batch() -> None:
+        if unfinished := unseen(claimed.read()).first():
+            with Scratch(spark) as scratch:
+                scored = scratch.materialize(_scored(read_files(claimed.read(), folder), model))
+                _store(scored, unfinished.batch, scores, error_log, datetime.now())
+            seen.append(claimed.read())
+
+    finish_batch()
+    claimed.replace(unseen(list_folder(spark, folder)).withColumn("batch", F.lit(uuid.uuid4().hex)))
+    finish_batch()
+
+
+def _scored(files: DataFrame, model: Classifier) -> DataFrame:
+    named = files.select(serial_of_picture("file_name").alias(SERIAL), "content").where(F.col(SERIAL).isNotNull())
+    return score_pictures(named, model)
+
 
-    return start_batches(score_pictures(named, model), store, progress, every)
+def _store(scored: DataFrame, batch: str, scores: ParquetLog, error_log: ParquetLog, now: datetime) -> None:
+    scores.append(scored.where("decoded").select(SERIAL, *verdict_columns("logits")), once_as=batch)
+    message = F.concat(F.lit(f"{BAD_IMAGE}: file "), picture_name(SERIAL))
+    error_log.append(error_rows(scored.where("NOT decoded"), "score", message, now), once_as=batch)
