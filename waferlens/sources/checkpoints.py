@@ -91,7 +91,12 @@ def load_checkpoint(spark: SparkSession, location: str) -> Checkpoint:
 
 def load_network(spark: SparkSession, location: str) -> Network:
     """Only the network of that checkpoint, which is all that scoring needs."""
-    return _network_from(ParquetTable(spark, location, CHECKPOINT).read())[0]
+    return network_from(ParquetTable(spark, location, CHECKPOINT).read())
+
+
+def network_from(rows: DataFrame) -> Network:
+    """Only the network in the rows of one checkpoint."""
+    return _network_from(rows)[0]
 
 
 def registered_heads(registry: DataFrame) -> dict[str, LinearHead]:
