@@ -2,14 +2,14 @@
 
 import random
 import uuid
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.support import awkward, by_hand, pictures
 from tests.support.by_hand import RUN_TIME, as_rows
-from tests.support.tables import arrow_table, assert_matches_sql, assert_same_rows
+from tests.support.tables import arrow_table, assert_matches_sql, assert_same_rows, frame
 from waferlens import schemas
 from waferlens.plans import merges, reports, runs
 from waferlens.plans.common import Workspace
@@ -107,6 +107,26 @@ def test_downloads_that_failed_are_tried_without_any_new_file(workspace, awkward
     assert_same_rows(results.read(), drained(awkward_dir))
 
 
+def test_a_dead_link_is_tried_ever_more_rarely_but_never_given_up(spark, workspace, progress):
+    results = workspace.working_copy("stored_results", schemas.RESULT_KEY)
+    server, asked = ArchiveDownloader(workspace.read("url_bodies").where("false")), []
+
+    def download(urls):
+        asked.append(urls.count())
+        return server(urls)
+
+    clock = (RUN_TIME + timedelta(hours=hour) for hour in (0, 1, 2, 3, 4)).__next__
+    job = ClassifyStream(spark, results, workspace.log(), download, workspace.head(), progress, clock)
+    row = ("HK7001NEW", awkward.link("rgb"), awkward.day(2), "K7", awkward.day(2))
+    arrived = frame(spark, [row], schemas.SOURCE_IMAGES).drop("wafercode")
+    for hour in range(4):
+        job.handle(arrived.limit(0) if hour else arrived, f"hour-{hour}")
+    assert asked == [1, 1, 1, 0] and not results.is_written() and workspace.log().read().count() == 1
+    server = workspace.downloader()
+    job.handle(arrived.limit(0), "hour-4")
+    assert results.read().where("hd_num = 'HK7001NEW' AND peg_class IS NOT NULL").count() == 1
+
+
 @pytest.mark.parametrize("after_the_merge", [False, True])
 def test_a_batch_of_verdicts_can_be_replayed(workspace, awkward_dir, deliver, progress, monkeypatch, after_the_merge):
     results = workspace.working_copy("stored_results", schemas.RESULT_KEY)

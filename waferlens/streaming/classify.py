@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +24,10 @@ from waferlens.vision.models import Classifier
 
 _ARRIVAL = f"{SERIAL} string, {LINK} string, {TAKEN} timestamp_ntz, insert_date timestamp_ntz"
 _VERDICT = f"{_ARRIVAL}, logits array<double>, run_date date, date_before timestamp_ntz, batch string"
+_RETRY = f"{_ARRIVAL}, cause string, attempts int, next_try timestamp_ntz"
+
+RETRY_PAUSE = timedelta(minutes=30)
+LONGEST_PAUSE = timedelta(days=1)
 
 
 class ClassifyStream:
@@ -35,7 +39,9 @@ class ClassifyStream:
     so the outcome does not depend on how the rows fall into batches.
 
     Beside Spark's checkpoint, the ``progress`` folder holds the cutoff, the rows to retry, and the row behind each of
-    the stream's verdicts. A failure is never dropped, and is logged again only if its cause changes.
+    the stream's verdicts. A failure is never dropped, and is logged again only if its cause changes. It is retried
+    in the next turn, then after pauses of 1, 3, 7 and more times `RETRY_PAUSE` up to `LONGEST_PAUSE`, so that dead
+    links cost little. The first turn after a start retries all failures, however long they had to wait.
     """
 
     def __init__(
@@ -56,41 +62,56 @@ class ClassifyStream:
         self._progress = progress
         self._clock = clock
         self._cutoff = progress_table(spark, progress, "cutoff", "cutoff timestamp_ntz")
-        self._retries = progress_table(spark, progress, "retries", f"{_ARRIVAL}, cause string")
+        self._retries = progress_table(spark, progress, "retries", _RETRY)
         self._verdicts = progress_table(spark, progress, "verdicts", _VERDICT, [SERIAL])
+        self._has_just_started = True
 
     def follow(self, source: DataFrame, run_times: Iterable[datetime] | None = None) -> None:
         """`drain` the source at each of the times, by default hourly. A failure is logged and ends only that turn."""
         repeat(self._spark, lambda _: self.drain(source), self._error_log, APP, run_times)
 
     def drain(self, source: DataFrame) -> None:
-        """Process what has arrived. Failed downloads are tried again even if nothing has."""
+        """Process what has arrived. Failed downloads that are due are tried again even if nothing has."""
         if not self._cutoff.is_written():
             latest = self._results.read().agg((F.max("last_update_date") - F.lit(selection.LOOKBACK)).alias("cutoff"))
             self._cutoff.replace(latest)
         recent = selection.pictured(source).where(selection.is_recent(self._cutoff.read().first().cutoff))
         query = start_batches(recent.select(SERIAL, LINK, TAKEN, "insert_date"), self.handle, self._progress, None)
         query.awaitTermination()
-        if not any(batch["numInputRows"] for batch in query.recentProgress) and not self._retries.read().isEmpty():
+        is_idle = not any(batch["numInputRows"] for batch in query.recentProgress)
+        if is_idle and not self._retries.read().where(self._is_due(self._clock())).isEmpty():
             # The name changes only once the retry list is written anew, so an unfinished turn is repeated under it.
             self.handle(small_table(self._spark, [], _ARRIVAL), f"{query.id}-retry-{self._turn()}")
 
     def handle(self, arrived: DataFrame, batch: str) -> None:
-        """Process one batch together with the earlier failures. Repeating it, from any point, changes nothing."""
-        now, turn = self._clock(), self._turn()
+        """Process one batch with the failures that are due. Repeating it, from any point, changes no verdict."""
+        now, retries = self._clock(), self._retries.read()
+        due, waiting = retries.where(self._is_due(now)), retries.where(~self._is_due(now))
+        rows = arrived.unionByName(due.drop("cause", "next_try"), allowMissingColumns=True).fillna({"attempts": 0})
         with Scratch(self._spark) as scratch:
-            contenders = scratch.materialize(self._contenders(arrived.unionByName(self._retries.read().drop("cause"))))
+            contenders = scratch.materialize(self._contenders(rows))
             scored = scratch.materialize(scoring.score_links(contenders, self._download, self._model))
-            first = F.max_by(F.struct(*scored.columns), _precedence()).alias("first")
-            winners = scored.where(succeeded()).groupBy(SERIAL).agg(first).select("first.*")
+            self._store_verdicts(scored.where(succeeded()), now)
+            news = scored.join(retries, [SERIAL, LINK, "cause"], "left_anti")
+            self._error_log.append(download_errors(news, APP, now), once_as=batch)
+            self._retries.replace(_rescheduled(scored.where(~succeeded()), waiting, now))
+        self._has_just_started = False
+
+    def _store_verdicts(self, usable: DataFrame, now: datetime) -> None:
+        """Write each head's winner. A turn without any leaves both tables alone, and brings no rewrite nearer."""
+        turn, has_winners = self._turn(), not usable.isEmpty()
+        if has_winners:
+            first = F.max_by(F.struct(*usable.columns), _precedence()).alias("first")
+            winners = usable.groupBy(SERIAL).agg(first).select("first.*")
             self._verdicts.put(winners.withColumns({"run_date": F.lit(now.date()), "batch": F.lit(turn)}))
-            # Reading them back also finds the verdicts of an earlier attempt at this turn that got no further.
-            verdicts = self._verdicts.read().where(F.col("batch") == turn)
+        # Reading them back also finds the verdicts of an earlier attempt at this turn that got no further.
+        verdicts = self._verdicts.read().where(F.col("batch") == turn)
+        if has_winners or not verdicts.isEmpty():
             dated = verdicts.withColumn(TAKEN, F.coalesce(TAKEN, "date_before"))
             self._results.put(scoring.result_rows(dated, F.col("run_date")))
-            news = scored.join(self._retries.read(), [SERIAL, LINK, "cause"], "left_anti")
-            self._error_log.append(download_errors(news, APP, now), once_as=batch)
-            self._retries.replace(scored.where(~succeeded()))
+
+    def _is_due(self, now: datetime) -> Column:
+        return F.lit(self._has_just_started) | (F.col("next_try") <= timestamp(now))
 
     def _turn(self) -> str:
         """How many batches and retries have been handled to their end."""
@@ -108,7 +129,17 @@ class ClassifyStream:
         is_open = F.col("peg_class").isNull() | (_precedence() > F.col("to_beat"))
         date_before = F.when(F.col("to_beat").isNull(), F.col("date_now")).otherwise(F.col("date_before"))
         open_rows = lookup_join(rows, stored.join(given, SERIAL, "full"), [SERIAL]).where(is_open)
-        return open_rows.select(*rows.columns, date_before.alias("date_before")).distinct()
+        distinct = open_rows.groupBy(*rows.drop("attempts").columns, date_before.alias("date_before"))
+        return distinct.agg(F.max("attempts").alias("attempts"))
+
+
+def _rescheduled(failed: DataFrame, waiting: DataFrame, now: datetime) -> DataFrame:
+    """The new retry list. A waiting row that was sent again, and so has just failed again, is listed once."""
+    pauses = F.least(F.pow(2, "attempts") - 1, F.lit(LONGEST_PAUSE / RETRY_PAUSE))
+    schedule = {"attempts": F.col("attempts") + 1, "next_try": timestamp(now) + F.lit(RETRY_PAUSE) * pauses}
+    rows = waiting.unionByName(failed.withColumns(schedule).select(*waiting.columns))
+    latest = F.max_by(F.struct(*rows.columns), F.struct("attempts", "next_try")).alias("latest")
+    return rows.groupBy(SERIAL, LINK, TAKEN, "insert_date").agg(latest).select("latest.*")
 
 
 def _precedence() -> Column:
