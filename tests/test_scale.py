@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from tests.support import awkward
 from tests.support.tables import assert_matches_sql, assert_same_rows, frame, records
-from waferlens.operators import history, merge, metrics, ordering
+from waferlens.operators import history, links, merge, metrics, ordering, pictures
 from waferlens.operators.history import EarlyStopping
 from waferlens.operators.skew import lookup_join
 from waferlens.plans import classification, drives, merges, runs, selection, training
+from waferlens.schemas import LINK, SERIAL
 from waferlens.sources.downloads import ArchiveDownloader, HttpDownloader
 from waferlens.sources.tables import read_table
 
@@ -80,11 +81,22 @@ def test_a_hot_key_is_spread_over_the_partitions(spark, configure, hot_key, payl
 
 
 def test_distinct_links_are_not_packed_into_one_download_task(spark):
-    links = spark.range(400).selectExpr("concat('junk ', id) AS url").distinct()
-    downloads = HttpDownloader()(links).select("url", F.spark_partition_id())
+    urls = spark.range(400).selectExpr("concat('junk ', id) AS url").distinct()
+    downloads = HttpDownloader()(urls).select("url", F.spark_partition_id())
     assert len({partition for _, partition in downloads.collect()}) == 8
 
 
+def test_heads_go_through_the_download_in_bundles_so_that_no_picture_is_shuffled(spark, configure):
+    configure(NO_SHORTCUTS)
+    heads = spark.range(300).selectExpr(f"string(id) AS {SERIAL}", f"concat('junk ', least(id, 150)) AS {LINK}")
+    fetched = links.download_outcomes(links.bundle_by_link(heads, size=10), HttpDownloader(), pictures.verified)
+    assert "Exchange" not in plan_of(fetched).partition("_download_all")[0]
+    rows = fetched.withColumn("task", F.spark_partition_id()).collect()
+    assert_same_rows(heads, [(serial, row.url) for row in rows for serial in row.serials])
+    assert max(len(row.serials) for row in rows) < 25
+    assert len({row.task for row in rows if row.url == "junk 150"}) > 4
+
+
 def test_only_the_links_asked_for_are_downloaded(spark, sample_dir, configure):
     configure(NO_SHORTCUTS)
     bodies = read_table(spark, sample_dir, "url_bodies")
@@ -153,6 +165,22 @@ def test_only_the_last_batch_of_a_group_is_shuffled_for_sorting(spark, sample_di
     assert "row_number(), 64, Partial" in plan_of(runs.epoch_metrics(spark, sample_dir))
 
 
+def test_large_batches_are_found_piece_by_piece(spark):
+    rows = spark.range(20_000).selectExpr("'run' AS run", "id", "array(0d, 2d) AS logits", "int(id < 19700) AS label")
+    figures = metrics.batch_metrics(rows, ["run"], "id", batch_size=1024)
+    batches = np.split(np.arange(20_000) < 19_700, range(1024, 20_000, 1024))
+    assert figures.first().batch_accuracy == pytest.approx(np.mean([batch.mean() for batch in batches]))
+    assert "pmod(xxhash64(id" in plan_of(figures)
+
+
+def test_planning_a_join_with_a_scan_starts_no_job(spark, sample_dir, configure):
+    configure(NO_SHORTCUTS)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "planning")
+    drives.log_audit(spark, sample_dir)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("planning")
+
+
 def test_selection_reads_only_what_it_needs(spark, sample_dir, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     plan = plan_of(selection.pending_heads(spark, sample_dir))

@@ -24,7 +24,8 @@ def audit_logs(expected: DataFrame, listing: DataFrame) -> DataFrame:
     """Whether each expected log is in a ``listing`` of ``path`` and ``size_bytes``, in which paths are unique."""
     wanted = expected.where(F.col("log_path").isNotNull()).select("test_id", "log_path")
     present = listing.select(F.col("path").alias("log_path"), F.lit(True).alias("log_exists"), "size_bytes")
-    return lookup_join(wanted, present, ["log_path"]).fillna({"log_exists": False})
+    audited = wanted.join(present, "log_path", "left").fillna({"log_exists": False})
+    return audited.select("test_id", *present.columns)
 
 
 def readings_against_limits(measurements: DataFrame, tests: DataFrame) -> DataFrame:

@@ -22,14 +22,15 @@ from waferlens.functions.values import digest_columns
 from waferlens.operators.merge import update_where
 from waferlens.operators.pictures import is_bulky
 from waferlens.operators.skew import lookup_join
-from waferlens.schemas import LINK
+from waferlens.schemas import LINK, SERIAL
 from waferlens.vision.png import SIGNATURE
 
 DOWNLOADS = "url string, status string, content binary, cause string, http_status int, detail string"
+HEADS_PER_BUNDLE = 1000
 
 
 class Downloader(Protocol):
-    """Turns a table of distinct ``url`` into `DOWNLOADS`.
+    """Turns distinct rows with a ``url`` into `DOWNLOADS`, and passes their other columns on.
 
     A link that gets no row counts as not found, and a row for a link that nobody asked for is ignored.
     """
@@ -46,18 +47,37 @@ def with_downloads(
     where the picture was fetched, so only its result is shuffled. A failure also has a ``cause``, and the
     ``http_status`` or an error text as ``detail`` where there is one.
     """
+    outcomes = download_outcomes(_distinct_links(rows, link), download, operator).withColumnRenamed("url", link)
+    return or_not_found(lookup_join(rows, outcomes, [link], bulky=is_bulky(outcomes)), link)
+
+
+def download_outcomes(urls: DataFrame, download: Downloader, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The downloads of ``urls`` after a picture ``operator``, with the status bad_image where it could not decode."""
     body_fault = F.when(F.length("content") == 0, EMPTY_BODY)
     body_fault = body_fault.when(F.substring("content", 1, len(SIGNATURE)) != F.lit(SIGNATURE), NOT_A_PICTURE)
-    fetched = download(_distinct_links(rows, link)).withColumn("body_fault", body_fault.otherwise(BROKEN_PICTURE))
+    fetched = download(urls).withColumn("body_fault", body_fault.otherwise(BROKEN_PICTURE))
     bad_image = {"status": BAD_IMAGE, "cause": F.col("body_fault")}
-    outcomes = update_where(operator(fetched), succeeded() & ~F.col("decoded"), bad_image)
-    outcomes = outcomes.drop("decoded", "body_fault").withColumnRenamed("url", link)
+    return update_where(operator(fetched), succeeded() & ~F.col("decoded"), bad_image).drop("decoded", "body_fault")
 
+
+def or_not_found(rows: DataFrame, link: str = LINK) -> DataFrame:
+    """Fill in the status and cause of the rows that met no outcome."""
     is_web_link = F.col(link).rlike("(?i)^https?://")
     cause = F.when(is_web_link, HTTP_ERROR).otherwise(BAD_LINK)
     not_found = {"status": NOT_FOUND, "cause": cause, "http_status": F.when(is_web_link, 404)}
-    joined = lookup_join(rows, outcomes, [link], bulky=is_bulky(outcomes))
-    return update_where(joined, F.col("status").isNull(), not_found)
+    return update_where(rows, F.col("status").isNull(), not_found)
+
+
+def bundle_by_link(heads: DataFrame, size: int = HEADS_PER_BUNDLE) -> DataFrame:
+    """Each link as ``url`` with the ``serials`` of its heads, in rows of about ``size`` where it has more than that.
+
+    The serials go along through the download, so a picture need not be shuffled to meet its heads.
+    """
+    linked = heads.where(F.col(LINK).isNotNull()).select(F.col(LINK).alias("url"), SERIAL)
+    crowded = linked.groupBy("url").agg(F.ceil(F.count("*") / size).alias("bundles")).where("bundles > 1")
+    bundle = F.pmod(F.xxhash64(SERIAL), "bundles").alias("bundle")
+    bundles = lookup_join(linked, crowded, ["url"]).groupBy("url", bundle)
+    return bundles.agg(F.sort_array(F.collect_set(SERIAL)).alias("serials")).drop("bundle")
 
 
 def download_digests(rows: DataFrame, download: Downloader, link: str = LINK) -> DataFrame:

@@ -11,6 +11,7 @@ from waferlens.functions import scores
 from waferlens.operators.ordering import DEFAULT_BATCH_SIZE
 from waferlens.operators.skew import lookup_join
 from waferlens.schemas import CLASSES, DEFORMED, INTACT, SCORE_KEY, SERIAL
+from waferlens.session import shuffle_width
 
 # Accuracies that agree to this many decimals differ only by the order of summation.
 _ACCURACY_DECIMALS = 12
@@ -24,8 +25,7 @@ def batch_metrics(
     ``row_*`` are means over rows. ``batch_*`` are what a training loop reports: unweighted means over batches cut in
     ``order_by`` order, which give extra weight to a short last batch.
 
-    All rows of full batches weigh the same, so no group has to be numbered. It is enough to find its last few rows,
-    which for batch sizes below 1,000 each task does before the shuffle.
+    All rows of full batches weigh the same, so no group has to be numbered. It is enough to find its last few rows.
     """
     rows = examples.select(
         *within,
@@ -36,8 +36,7 @@ def batch_metrics(
     totals = rows.groupBy(*within).agg(
         F.count("*").alias("examples"), F.sum("accuracy").alias("total_accuracy"), F.sum("loss").alias("total_loss")
     )
-    from_end = F.row_number().over(Window.partitionBy(*within).orderBy(F.desc(order_by)))
-    last_rows = rows.withColumn("from_end", from_end).where(F.col("from_end") <= batch_size)
+    last_rows = _last_rows(rows, within, order_by, batch_size)
     last_size = (F.col("examples") - 1) % batch_size + 1
     last_batch = totals.join(last_rows, list(within)).where(F.col("from_end") <= last_size)
     batches = F.ceil(F.col("examples") / batch_size)
@@ -113,6 +112,19 @@ def threshold_curves(validation: DataFrame) -> DataFrame:
     return curves.select(*epoch, "position", "margin", "caught", "false_alarms", *shares)
 
 
+def _last_rows(rows: DataFrame, within: Sequence[str], order_by: str, count: int) -> DataFrame:
+    """The last ``count`` rows of each group, numbered ``from_end``, without bringing a whole group into one task."""
+
+    def last_of(rows: DataFrame, *group: Column | str) -> DataFrame:
+        from_end = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc(order_by)))
+        return rows.withColumn("from_end", from_end).where(F.col("from_end") <= count)
+
+    # Up to this count, Spark itself has each task pick its last rows before the shuffle.
+    if count > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = last_of(rows, *within, F.pmod(F.xxhash64(order_by), shuffle_width(rows.sparkSession)))
+    return last_of(rows, *within)
+
+
 def _distinct_scores(logged_scores: DataFrame, carried: Sequence[str]) -> DataFrame:
     """Drop unusable logits and copies. The pair is unpacked meanwhile, so that generated code can hash the rows."""
     usable = logged_scores.where(scores.is_usable("logits"))

@@ -89,7 +89,7 @@ def with_results(
     names = {name: f"stored_{name}" if name in carried else name for name in result_columns}
     stored = results.select(F.col("hd_num").alias(SERIAL), *[F.col(old).alias(new) for old, new in names.items()])
     selected = in_scope(source, results, scope, backfill=False).select(*carried)
-    return lookup_join(selected, stored, [SERIAL]).select(*source_columns, *names.values())
+    return selected.join(stored, SERIAL, "left").select(*source_columns, *names.values())
 
 
 def not_yet_stored(source: DataFrame, results: DataFrame, scope: Scope = RECENT) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waferlens.session import fits_broadcast, shuffle_width
@@ -17,7 +17,7 @@ _SKETCH_LIMIT = 1_000_000
 _PIECES_PER_PARTITION = 16
 
 
-def spread(rows: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
+def spread(rows: DataFrame, key: Column | str, partitions: int | None = None) -> DataFrame:
     """Deal out rows by a unique key, for a stage such as downloading that is slow however few bytes its input has."""
     # Spark would drop a shuffle on the key itself after a distinct(), and then pack all the rows into one task.
     return rows.repartition(partitions or shuffle_width(rows.sparkSession), F.xxhash64(key))
@@ -32,7 +32,7 @@ def lookup_join(
     size of pictures or features that a Python stage makes. Otherwise a pass over the keys of ``rows``, which should
     therefore be a scan or a materialized table, finds the hot ones. Their rows are salted over many partitions, and
     only their lookup rows are copied to meet them. Adaptive execution does not split a hot key when the other side is
-    an aggregate on the key, as it is in most uses here.
+    an aggregate on the key. Where that side is a scan it does, and a plain join saves the pass.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the unmatched lookup rows")

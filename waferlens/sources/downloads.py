@@ -11,6 +11,7 @@ import pyarrow as pa
 import requests
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from waferlens.functions.status import (
     BAD_LINK,
@@ -41,7 +42,7 @@ class ArchiveDownloader:
     bodies: DataFrame
 
     def __call__(self, urls: DataFrame) -> DataFrame:
-        found, failed = self.bodies.join(urls, "url", "left_semi"), F.col("content").isNull()
+        found, failed = self.bodies.join(urls, "url"), F.col("content").isNull()
         cause, code = (F.col(name) if name in found.columns else F.lit(None) for name in ("cause", "http_status"))
         return found.select(
             "url",
@@ -50,6 +51,7 @@ class ArchiveDownloader:
             F.when(failed, F.coalesce(cause, F.lit(CONNECTION_ERROR))).alias("cause"),
             F.when(failed, code).otherwise(200).alias("http_status"),
             F.lit(None).cast("string").alias("detail"),
+            *urls.drop("url").columns,
         )
 
 
@@ -78,17 +80,19 @@ class HttpDownloader:
 
     def __call__(self, urls: DataFrame) -> DataFrame:
         ship_package(urls.sparkSession)
-        links = spread(urls.select("url"), "url", self.partitions)
-        return links.mapInArrow(self._download_all, DOWNLOADS)
+        schema = StructType([*StructType.fromDDL(DOWNLOADS), *urls.drop("url").schema])
+        return spread(urls, F.struct(*urls.columns), self.partitions).mapInArrow(self._download_all, schema)
 
     def _download_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         in_memory = 8 * self.threads
         with self.new_session() as session, ThreadPoolExecutor(self.threads) as pool:
             for batch in batches:
                 for start in range(0, len(batch), in_memory):
-                    urls = batch.column("url").slice(start, in_memory)
+                    rows = batch.slice(start, in_memory)
+                    urls, carried = rows.column("url"), rows.drop_columns("url")
                     answers = zip(*pool.map(lambda url: self._download(session, url), urls.to_pylist()))
-                    yield pa.record_batch([urls, *map(pa.array, answers, _ANSWER_TYPES)], ["url", *_Answer._fields])
+                    columns = [urls, *map(pa.array, answers, _ANSWER_TYPES), *carried.columns]
+                    yield pa.record_batch(columns, ["url", *_Answer._fields, *carried.column_names])
 
     def _download(self, session: requests.Session, url: str) -> _Answer:
         try:
