@@ -18,6 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 
 from waferlens.llm.batches import offsets_of, owners
 from waferlens.llm.bit_predictors import LOG_ODDS_STEP, Positions, Predictor, cells, segments
@@ -31,6 +32,9 @@ _MAP_RATE = np.float32(0.004)
 # The map has a correction for each whole log-odds value up to this size.
 _MAP_REACH = 12
 _MAP_SIZE = 2 * _MAP_REACH + 1
+# How many lanes take a step together, and for each bit of their blocks the middle of its lane's map.
+_LANES_AT_ONCE = 128
+_MAP_CENTRES = np.repeat(np.arange(_LANES_AT_ONCE, dtype=np.float32) * _MAP_SIZE + _MAP_REACH, 8 * _BLOCK_BYTES)
 # The cost and the error of a bit are looked up by its final log-odds, rounded to a fine grid.
 _GRID_STEPS = 128
 _GRID = np.arange(-16 * _GRID_STEPS, 16 * _GRID_STEPS + 1) / _GRID_STEPS
@@ -64,8 +68,8 @@ class Mixer:
         # Texts of similar length go together, so that few steps are taken for the sake of a single long lane.
         by_length = np.argsort(pc.binary_length(texts).to_numpy())
         for positions, offsets, text_of in segments(texts.take(by_length)):
-            gate = 2 * _STAGE_IN_WORD[positions.in_word] + self.is_familiar[self.predictors[-1].slots(positions)]
-            lanes = _Lanes(gate, offsets)
+            is_familiar = self.is_familiar.take(self.predictors[-1].slots(positions))
+            lanes = _Lanes(2 * _STAGE_IN_WORD.take(positions.in_word) + is_familiar, offsets)
             lane_bits, weights = _mix(self._inputs(positions, lanes), lanes, self.weights[lanes.gate])
             np.add.at(bits, by_length[text_of[lanes.segment]], lane_bits)
             np.add.at(weight_sums, lanes.gate, weights * lanes.length[:, None, None])
@@ -74,58 +78,66 @@ class Mixer:
 
     def _inputs(self, positions: Positions, lanes: _Lanes) -> np.ndarray:
         """By block, half-byte, predictor and bit, the log-odds of the bit that occurs; 0 where a block is not full."""
-        arranged = Positions(*(lanes.arrange(column) for column in positions))
-        inputs = np.empty((len(arranged.value), 2, len(self.predictors), _BLOCK_BYTES), np.uint32)
+        arranged = Positions(*(column.take(lanes.places) for column in positions))
+        inputs = np.empty((2, len(self.predictors), len(lanes.places)), np.uint32)
         for number, half, places in cells(arranged, self.predictors):
-            inputs[:, half, number] = self.tables[number].take(places, mode="clip")
+            self.tables[number].take(places, mode="wrap", out=inputs[half, number])
+        inputs = inputs.reshape(2, len(self.predictors), -1, _BLOCK_BYTES).transpose(2, 0, 1, 3)
         is_filled = np.arange(_BLOCK_BYTES) <= (lanes.length[:, None] - 1) % _BLOCK_BYTES
         inputs[lanes.last_blocks] *= is_filled[:, None, None]
         return inputs.view(np.int8)
 
 
 class _Lanes:
-    """Lanes from the longest to the shortest, and their blocks laid out step by step."""
+    """Lanes from the longest to the shortest, and their blocks laid out step by step.
+
+    ``places`` lists the positions block after block. A lane's last block is filled up with arbitrary ones.
+    """
 
     def __init__(self, gate: np.ndarray, offsets: np.ndarray):
-        n_segments = len(offsets) - 1
-        lengths = np.bincount(gate.astype(np.int64) * n_segments + owners(offsets))
-        by_length = np.argsort(-lengths, kind="stable")
-        used = by_length[: np.count_nonzero(lengths)]
-        self.gate, self.segment, self.length = used // n_segments, used % n_segments, lengths[used]
+        by_gate = [np.flatnonzero(gate == number) for number in range(GATES)]
+        lengths = np.diff([np.searchsorted(places, offsets) for places in by_gate]).ravel()
+        used = np.argsort(-lengths, kind="stable")[: np.count_nonzero(lengths)]
+        self.gate, self.segment = np.divmod(used, len(offsets) - 1)
+        self.length = lengths[used]
         self.blocks = -(-self.length // _BLOCK_BYTES)
         self.step_offsets = offsets_of(np.searchsorted(-self.blocks, -np.arange(self.blocks[0])))
         self.last_blocks = self.step_offsets[self.blocks - 1] + np.arange(len(used))
 
-        in_lane = np.arange(len(gate)) - np.repeat(offsets_of(lengths)[:-1], lengths)
-        block = self.step_offsets[in_lane // _BLOCK_BYTES] + np.repeat(np.argsort(by_length), lengths)
-        self._places = np.empty(len(gate), np.int64)
-        self._places[np.argsort(gate, kind="stable")] = block * _BLOCK_BYTES + (in_lane & (_BLOCK_BYTES - 1))
-
-    def arrange(self, column: np.ndarray) -> np.ndarray:
-        """A value per position, as rows of blocks that are filled up with zeros."""
-        blocks = np.zeros(self.step_offsets[-1] * _BLOCK_BYTES, column.dtype)
-        blocks[self._places] = column
-        return blocks.reshape(-1, _BLOCK_BYTES)
+        step = owners(self.step_offsets)
+        lane = used[np.arange(len(step)) - self.step_offsets[step]]
+        windows = sliding_window_view(np.concatenate([*by_gate, np.zeros(_BLOCK_BYTES, np.int64)]), _BLOCK_BYTES)
+        self.places = windows[offsets_of(lengths)[lane] + step * _BLOCK_BYTES].ravel()
 
 
 def _mix(inputs: np.ndarray, lanes: _Lanes, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The bits of each lane and its final weights."""
     # Corrections are in steps of the grid. They start at its middle, and the half step makes truncation round.
     corrections = np.full((len(weights), _MAP_SIZE), len(_GRID) / 2, np.float32)
-    map_centres = np.float32(np.arange(len(weights)) * _MAP_SIZE + _MAP_REACH)[:, None, None, None]
     bits = np.zeros(len(weights))
     for start, stop in pairwise(lanes.step_offsets.tolist()):
-        active, block = stop - start, inputs[start:stop].astype(np.float32)
-        log_odds = ((weights[:active, :, None] * np.float32(LOG_ODDS_STEP)) @ block).clip(-_MAP_REACH, _MAP_REACH)
-        entries = (np.rint(log_odds) + map_centres[:active]).astype(np.int64)
-        refined = (log_odds * _GRID_STEPS + corrections.take(entries, mode="clip")).astype(np.int64)
-        bits[:active] += _BITS.take(refined, mode="clip").reshape(active, -1).sum(axis=1)
-
-        error = _ERROR.take(refined, mode="clip")
-        weights[:active] += _WEIGHT_RATE * np.float32(LOG_ODDS_STEP) * (block @ error.swapaxes(2, 3))[..., 0]
-        # A correction for some log-odds is the opposite for the other bit's, so both probabilities still sum to 1.
-        pull = np.zeros((active, _MAP_SIZE), np.float32)
-        np.add.at(pull.ravel(), entries.ravel(), error.ravel())
-        corrections[:active] += _MAP_RATE * _GRID_STEPS * (pull - pull[:, ::-1])
+        for first in range(0, stop - start, _LANES_AT_ONCE):
+            some = slice(first, min(first + _LANES_AT_ONCE, stop - start))
+            bits[some] += _learn_from(inputs[start:stop][some].astype(np.float32), weights[some], corrections[some])
     # Each bit of padding has even odds, and so added exactly one bit.
     return bits - 8 * (lanes.blocks * _BLOCK_BYTES - lanes.length), weights
+
+
+def _learn_from(blocks: np.ndarray, weights: np.ndarray, corrections: np.ndarray) -> np.ndarray:
+    """The bits of one block of each of some lanes, whose weights and corrections then take their step in place."""
+    log_odds = (weights[:, :, None] * np.float32(LOG_ODDS_STEP)) @ blocks
+    log_odds = log_odds.clip(-_MAP_REACH, _MAP_REACH, out=log_odds).ravel()
+    entries = np.rint(log_odds)
+    entries += _MAP_CENTRES[: len(entries)]
+    entries = entries.astype(np.int64)
+    log_odds *= _GRID_STEPS
+    log_odds += corrections.take(entries, mode="clip")
+    refined = log_odds.astype(np.int64)
+
+    error = _ERROR.take(refined, mode="clip")
+    weights += _WEIGHT_RATE * np.float32(LOG_ODDS_STEP) * (blocks @ error.reshape(len(blocks), 2, -1, 1))[..., 0]
+    # A correction for some log-odds is the opposite for the other bit's, so both probabilities still sum to 1.
+    pull = np.zeros(corrections.shape, np.float32)
+    np.add.at(pull.ravel(), entries, error)
+    corrections += _MAP_RATE * _GRID_STEPS * (pull - pull[:, ::-1])
+    return _BITS.take(refined, mode="clip").reshape(len(blocks), -1).sum(axis=1)
