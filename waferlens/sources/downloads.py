@@ -42,7 +42,9 @@ class ArchiveDownloader:
     bodies: DataFrame
 
     def __call__(self, urls: DataFrame) -> DataFrame:
-        found, failed = self.bodies.join(urls, "url"), F.col("content").isNull()
+        carried = urls.drop("url").columns
+        # Where it is enough, a semi join keeps Spark from broadcasting the pictures instead of the links.
+        found, failed = self.bodies.join(urls, "url", "inner" if carried else "left_semi"), F.col("content").isNull()
         cause, code = (F.col(name) if name in found.columns else F.lit(None) for name in ("cause", "http_status"))
         return found.select(
             "url",
@@ -51,7 +53,7 @@ class ArchiveDownloader:
             F.when(failed, F.coalesce(cause, F.lit(CONNECTION_ERROR))).alias("cause"),
             F.when(failed, code).otherwise(200).alias("http_status"),
             F.lit(None).cast("string").alias("detail"),
-            *urls.drop("url").columns,
+            *carried,
         )
 
 
