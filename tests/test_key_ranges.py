@@ -1,0 +1,61 @@
+import pytest
+from pyspark.sql import functions as F
+
+from tests.support.tables import assert_same_rows, frame
+from waferlens.operators import merge
+from waferlens.operators.key_ranges import covering
+from waferlens.sources.tables import ParquetTable
+
+SCHEMA = "key string, value int"
+SERIAL = "format_string('L%03d-%04d', id % 1000, id div 1000)"
+
+
+def rows_scanned(rows):
+    """How many rows the file scans of a plan without shuffles hand on, after Parquet has skipped what it can."""
+    rows.collect()
+    scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(place).metrics().apply("numOutputRows").value() for place in range(scans.size()))
+
+
+def test_a_merge_of_a_few_lots_reads_and_writes_a_small_part_of_the_table(spark, tmp_path, configure, monkeypatch):
+    table = ParquetTable(spark, str(tmp_path), SCHEMA, ["key"])
+    heads = spark.range(1_000_000)
+    table.replace(heads.selectExpr(f"{SERIAL} AS key", "0 AS value"))
+    changes = heads.where("id % 1000 IN (3, 997) AND id < 500000").selectExpr(f"{SERIAL} AS key", "1 AS value")
+    changes = frame(spark, [*map(tuple, changes.collect()), ("L003-new", 1)], SCHEMA)
+
+    configure({"spark.sql.adaptive.enabled": "false"})
+    put, scanned = table.put, []
+    monkeypatch.setattr(table, "put", lambda rows: (scanned.append(rows_scanned(rows)), put(rows)))
+    table.upsert(changes)
+
+    assert 1000 <= scanned[0] < 60_000
+    assert spark.read.parquet(str(max(tmp_path.iterdir()))).count() == 1001
+    assert tuple(table.read().agg(F.count("*"), F.sum("value")).first()) == (1_000_001, 1001)
+
+
+@pytest.mark.parametrize("ranges", [1, 4, 1000])
+def test_every_complete_key_is_covered(spark, ranges):
+    texts = ["", " ", "a", "a ", "A", "a\0", "é", "￿", "😀", "it's", "x" * 100, "x" * 100 + "y"]
+    rows = [(first, second, 1) for first in texts for second in ("", "z", None)]
+    changes = frame(spark, rows, "first string, second string, place int")
+    # Made-up keys that are not valid UTF-8.
+    changes = changes.union(spark.sql("SELECT string(x'FF01'), string(x'80'), 2 UNION SELECT string(x'C3'), '', 2"))
+    kept = changes.where(covering(changes, ["first", "second", "place"], ranges))
+    assert kept.dropna().count() == changes.dropna().count()
+
+
+def test_no_changes_cover_nothing_and_keys_without_text_everything(spark):
+    rows = frame(spark, [("a", 1), ("b", 2)], SCHEMA)
+    assert rows.where(covering(rows.limit(0), ["key"])).isEmpty()
+    assert_same_rows(rows.where(covering(rows.limit(1), ["value"])), rows)
+
+
+def test_upserted_rows_are_those_of_a_whole_upsert(spark):
+    schema = "key string, reading double, first_seen int, note string"
+    target = frame(spark, [("a", 1.0, None, "kept"), ("b", 2.0, 5, None), ("c", 3.0, 6, "untouched")], schema)
+    changes = [("a", float("nan"), 7), ("b", 4.0, 8), ("d", None, 9)]
+    changes = frame(spark, changes, "KEY string, reading double, first_seen int")
+    expected = [("a", 1.0, None, "kept"), ("b", 4.0, 5, None), ("d", None, 9, None)]
+    assert_same_rows(merge.upserted_rows(target, changes, ["key"], ["first_seen"]), expected)
+    assert_same_rows(merge.upsert(target, changes, ["key"], ["first_seen"]).where("key != 'c'"), expected)

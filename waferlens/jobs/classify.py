@@ -70,7 +70,7 @@ class ClassifyJob:
             if counts.failed:
                 self.error_log.append(download_errors(scored, APP, run_time))
             if self.missing_links:
-                self.missing_links.replace(quality.missing_links(to_report()))
+                self.missing_links.replace(quality.missing_links(to_report(), scratch))
             if self.attempts:
                 self.attempts.append(scored.select(F.lit(run_time.date()).alias("run_date"), SERIAL, LINK, "status"))
             # The merge comes last: once it is done, a restart may find nothing pending and write nothing more.

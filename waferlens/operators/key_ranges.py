@@ -1,0 +1,51 @@
+"""Reading only the part of a keyed table that some changes can touch.
+
+Parquet records the least and greatest value of each row group and page, and skips those that a filter rules out. A
+table that is stored `in_key_order` has narrow ranges there, and `covering` turns the changes into such a filter. An
+hour's changes come from a few lots or test groups, whose keys begin alike, so most of the table is never read.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from operator import and_, or_
+
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
+
+RANGES = 32
+
+_PREFIX_LENGTHS = (1, 2, 3, 4, 6, 8, 12, 16, 24, 32, 64)
+_COUNT_ERROR = 0.15
+
+
+def in_key_order(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows in partitions that each hold one range of the keys, sorted. Without keys they stay as they are."""
+    return rows.repartitionByRange(*keys).sortWithinPartitions(*keys) if keys else rows
+
+
+def covering(changes: DataFrame, keys: Sequence[str], ranges: int = RANGES) -> Column:
+    """A condition on the text columns among ``keys`` that every complete key of the changes meets.
+
+    The keys are grouped by the longest prefix that leaves about ``ranges`` groups, and only the bounds of each group
+    are collected. Other keys may meet the condition too, so it goes before an exact join and never decides a result.
+    """
+    texts = [key for key, kind in changes.select(*keys).dtypes if kind == "string"]
+    if not texts:
+        return F.lit(True)
+    prefixes = [F.substring(F.concat_ws(" ", *texts), 1, length) for length in _PREFIX_LENGTHS]
+    counts = changes.agg(*[F.approx_count_distinct(prefix, _COUNT_ERROR) for prefix in prefixes]).first()
+    few_enough = [prefix for prefix, count in zip(prefixes, counts) if count <= ranges]
+    # Text that is not valid UTF-8 would not survive as a literal, so such a bound becomes null and its end stays open.
+    bounds = [F.array(F.try_validate_utf8(F.min(key)), F.try_validate_utf8(F.max(key))).alias(key) for key in texts]
+    groups = changes.dropna(subset=texts).groupBy(*few_enough[-1:]).agg(*bounds).select(*texts).collect()
+    return reduce(or_, [reduce(and_, _comparisons(group), F.lit(True)) for group in groups], F.lit(False))
+
+
+def _comparisons(bounds: Row) -> Iterator[Column]:
+    for key, (low, high) in bounds.asDict().items():
+        if low is not None:
+            yield F.col(key) >= low
+        if high is not None:
+            yield F.col(key) <= high

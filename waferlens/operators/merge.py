@@ -20,6 +20,8 @@ from waferlens.operators.skew import lookup_join
 INSERT = "INSERT"
 UPDATE = "UPDATE"
 
+_STORED = "_stored"
+
 
 class MergeKeyError(ValueError):
     """The changes to merge have a null or repeated key."""
@@ -94,6 +96,23 @@ def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str], insert_on
     return kept.unionByName(new_rows(target, changes, keys), allowMissingColumns=True)
 
 
+def upserted_rows(
+    target: DataFrame, changes: DataFrame, keys: Sequence[str], insert_only: Collection[str] = ()
+) -> DataFrame:
+    """Of the result of `upsert`, only the rows of the changed keys. The target is scanned once."""
+    changes, stored = _fit(changes, target), F.col(_STORED)
+    known = matching_rows(target, changes, keys).select(*keys, F.struct(*target.columns).alias(_STORED))
+
+    def value(name: str) -> Column:
+        if name not in changes.columns:
+            return stored[name]
+        if name in insert_only:
+            return F.when(stored.isNull(), F.col(name)).otherwise(stored[name])
+        return F.coalesce(name, stored[name])
+
+    return changes.join(known, list(keys), "left").select(*[value(name).alias(name) for name in target.columns])
+
+
 def update_where(target: DataFrame, condition: Column, values: Mapping[str, object]) -> DataFrame:
     """Set columns to constants, nulls or expressions over the old row, wherever the condition is true."""
     types = dict(target.dtypes)

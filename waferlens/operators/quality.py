@@ -15,6 +15,7 @@ from waferlens.operators import selection
 from waferlens.operators.merge import has_null_key
 from waferlens.operators.skew import lookup_join
 from waferlens.schemas import LINK, SERIAL, TAKEN
+from waferlens.session import Scratch
 
 HEAD_STATES = ("classified", "no_link", "pending", "missed")
 
@@ -36,10 +37,14 @@ def link_tallies(source: DataFrame) -> DataFrame:
     )
 
 
-def missing_links(source: DataFrame) -> DataFrame:
-    """The `link_tallies` of the heads that were registered at least once without a link."""
+def missing_links(source: DataFrame, scratch: Scratch | None = None) -> DataFrame:
+    """The `link_tallies` of the heads that were registered at least once without a link.
+
+    With ``scratch``, the list of these heads is written first. Spark then knows its size, and if it is short enough
+    to broadcast, groups only the rows of these heads instead of the whole source.
+    """
     unlinked = source.where(~non_empty(LINK)).select(SERIAL).distinct()
-    return link_tallies(source).join(unlinked, SERIAL, "left_semi")
+    return link_tallies(source).join(scratch.materialize(unlinked) if scratch else unlinked, SERIAL, "left_semi")
 
 
 def daily_intake(source: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from waferlens import schemas
 from waferlens.operators import merge
+from waferlens.operators.key_ranges import covering, in_key_order
 from waferlens.session import hadoop_path
 
 # How many merges in a row store only the rows that they touch, before a table is written whole again.
@@ -104,9 +105,9 @@ class ParquetTable:
     """A table that one job at a time replaces or merges into.
 
     ``initial`` is its content until the first write, which adopts an existing table without copying it. Without a
-    declared ``schema``, the table keeps the one it has. The first write stores the whole table. The next
-    ``max_patches`` merges store only the rows that they touch, and the one after folds them in. Patches record the
-    ``keys``, so readers need not know them.
+    declared ``schema``, the table keeps the one it has. The first write stores the whole table, in key order. The next
+    ``max_patches`` merges read only the key ranges and store only the rows that they touch, and the one after folds
+    them in. Patches record the ``keys``, so readers need not know them.
     """
 
     def __init__(
@@ -142,14 +143,14 @@ class ParquetTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        marked_writer(rows.to(self._schema)).parquet(self._versions.next(_WHOLE))
+        marked_writer(in_key_order(rows.to(self._schema), self.keys)).parquet(self._versions.next(_WHOLE))
 
     def upsert(self, changes: DataFrame, insert_only: Collection[str] = ()) -> None:
         """Apply `merge.upsert`. Null and repeated keys are refused before anything is written."""
         merge.require_unique_keys(changes, self.keys)
         if self._has_room_for_patch():
-            touched = merge.matching_rows(self.read(), changes, self.keys)
-            self.put(merge.upsert(touched, changes, self.keys, insert_only))
+            nearby = self.read().where(covering(changes, self.keys))
+            self.put(merge.upserted_rows(nearby, changes, self.keys, insert_only))
         else:
             self.replace(merge.upsert(self.read(), changes, self.keys, insert_only))
 

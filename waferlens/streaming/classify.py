@@ -14,6 +14,7 @@ from waferlens.jobs.classify import APP
 from waferlens.jobs.failures import download_errors
 from waferlens.jobs.repeating import repeat
 from waferlens.operators import merge, scoring, selection
+from waferlens.operators.key_ranges import covering
 from waferlens.operators.links import Downloader
 from waferlens.operators.skew import lookup_join
 from waferlens.schemas import LINK, SERIAL, TAKEN
@@ -88,16 +89,17 @@ class ClassifyStream:
         now, retries = self._clock(), self._retries.read()
         due, waiting = retries.where(self._is_due(now)), retries.where(~self._is_due(now))
         rows = arrived.unionByName(due.drop("cause", "next_try"), allowMissingColumns=True).fillna({"attempts": 0})
+        nearby = covering(rows, [SERIAL])
         with Scratch(self._spark) as scratch:
-            contenders = scratch.materialize(self._contenders(rows))
+            contenders = scratch.materialize(self._contenders(rows, nearby))
             scored = scratch.materialize(scoring.score_links(contenders, self._download, self._model))
-            self._store_verdicts(scored.where(succeeded()), now)
+            self._store_verdicts(scored.where(succeeded()), nearby, now)
             news = scored.join(retries, [SERIAL, LINK, "cause"], "left_anti")
             self._error_log.append(download_errors(news, APP, now), once_as=batch)
             self._retries.replace(_rescheduled(scored.where(~succeeded()), waiting, now))
         self._has_just_started = False
 
-    def _store_verdicts(self, usable: DataFrame, now: datetime) -> None:
+    def _store_verdicts(self, usable: DataFrame, nearby: Column, now: datetime) -> None:
         """Write each head's winner. A turn without any leaves both tables alone, and brings no rewrite nearer."""
         turn, has_winners = self._turn(), not usable.isEmpty()
         if has_winners:
@@ -105,7 +107,7 @@ class ClassifyStream:
             winners = usable.groupBy(SERIAL).agg(first).select("first.*")
             self._verdicts.put(winners.withColumns({"run_date": F.lit(now.date()), "batch": F.lit(turn)}))
         # Reading them back also finds the verdicts of an earlier attempt at this turn that got no further.
-        verdicts = self._verdicts.read().where(F.col("batch") == turn)
+        verdicts = self._verdicts.read().where(nearby & (F.col("batch") == turn))
         if has_winners or not verdicts.isEmpty():
             dated = verdicts.withColumn(TAKEN, F.coalesce(TAKEN, "date_before"))
             self._results.put(scoring.result_rows(dated, F.col("run_date")))
@@ -117,7 +119,7 @@ class ClassifyStream:
         """How many batches and retries have been handled to their end."""
         return str(len(self._retries.superseded()) + self._retries.is_written())
 
-    def _contenders(self, rows: DataFrame) -> DataFrame:
+    def _contenders(self, rows: DataFrame, nearby: Column) -> DataFrame:
         """The distinct rows that would decide their head's verdict if their picture is usable.
 
         ``date_before`` is the picture date that the head had stored before the stream, which an undated row keeps.
@@ -125,7 +127,7 @@ class ClassifyStream:
         heads = rows.select(SERIAL).distinct()
         stored = self._results.read().select(F.col("hd_num").alias(SERIAL), "peg_class", F.col(TAKEN).alias("date_now"))
         given = self._verdicts.read().select(SERIAL, _precedence().alias("to_beat"), "date_before")
-        stored, given = (merge.matching_rows(table, heads, [SERIAL]) for table in (stored, given))
+        stored, given = (merge.matching_rows(table.where(nearby), heads, [SERIAL]) for table in (stored, given))
         is_open = F.col("peg_class").isNull() | (_precedence() > F.col("to_beat"))
         date_before = F.when(F.col("to_beat").isNull(), F.col("date_now")).otherwise(F.col("date_before"))
         open_rows = lookup_join(rows, stored.join(given, SERIAL, "full"), [SERIAL]).where(is_open)
