@@ -1,16 +1,20 @@
 """From raw documents to training tokens: toxicity, quality, near-duplicates, mixing and encoding.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the corpus's tables.
+As a job: ``spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT``.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waferlens.llm import mixing, near_duplicates, quality, queries, toxicity
 from waferlens.llm.corpus import read_corpus_table
-from waferlens.session import Scratch
+from waferlens.session import Scratch, build_session
+from waferlens.sources.tables import Versions, marked_writer
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,8 +55,46 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to the shared folder, and read by the next stage."""
-    scratch, docs = Scratch(spark), read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = scratch.materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to ``documents``, each to the written result of the one before. Only the last result stays."""
+    docs, (*filters, (_, last_stage)) = read_corpus_table(spark, sf_dir, "documents"), STAGES
+    with Scratch(spark) as between_stages:
+        for _, stage in filters:
+            docs = between_stages.materialize(stage(spark, docs, sf_dir))
+        return Scratch(spark).materialize(last_stage(spark, docs, sf_dir))
+
+
+def run_into(spark: SparkSession, sf_dir: str, folder: str) -> dict[str, str]:
+    """As ``run``, but keep every stage's result under ``folder``, and return their locations by the stages' names.
+
+    A job that was stopped goes on after its last finished stage. If an input file has changed, it starts afresh.
+    """
+    docs, results = read_corpus_table(spark, sf_dir, "documents"), {}
+    of_input = f"{folder}/input-{_input_digest(spark, sf_dir)}"
+    for name, stage in STAGES:
+        attempts = Versions(spark, f"{of_input}/{name}")
+        if not attempts.complete():
+            marked_writer(stage(spark, docs, sf_dir)).parquet(attempts.next())
+        results[name] = attempts.complete()[-1]
+        docs = spark.read.parquet(results[name])
+    return results
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run or resume the pipeline, and print how many documents each stage kept and where they are."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("tables", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder for the results; name it again to resume a stopped job")
+    options, spark = parser.parse_args(arguments), build_session("corpus pipeline")
+    for name, location in run_into(spark, options.tables, options.output).items():
+        print(name, spark.read.parquet(location).count(), location, sep="\t")
+
+
+def _input_digest(spark: SparkSession, sf_dir: str) -> str:
+    """A digest of the paths, sizes and times of the files that the stages read."""
+    stamp = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("stamp")
+    documents, labels = (read_corpus_table(spark, sf_dir, name).select(stamp) for name in ("documents", "labels"))
+    return documents.union(labels).distinct().agg(F.hex(F.bit_xor("stamp"))).first()[0] or "empty"
+
+
+if __name__ == "__main__":
+    main()

@@ -37,6 +37,31 @@ def test_each_stage_removes_what_it_is_for(spark, planted_dir, tmp_path):
     assert_same_rows(corpus_pipeline.run(spark, planted_dir), docs)
 
 
+def test_a_stopped_job_resumes_and_a_changed_input_starts_afresh(spark, tmp_path, monkeypatch, capsys):
+    calls = []
+
+    def drop_first(spark, docs, sf_dir):
+        calls.append("drop")
+        return docs.where("doc_id > 0")
+
+    def fail_once(spark, docs, sf_dir):
+        calls.append("keep")
+        return docs.where("raise_error('stopped') IS NULL") if calls.count("keep") == 1 else docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("drop", drop_first), ("keep", fail_once)])
+    write_table(frame(spark, [], "doc_id bigint, toxic int"), tmp_path, "labels")
+    arguments = [write_table(documents(spark, ["a", "b", "c"]), tmp_path, "documents"), str(tmp_path / "output")]
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.main(arguments)
+    corpus_pipeline.main(arguments)
+    assert calls == ["drop", "keep", "keep"]
+
+    documents(spark, [(3, "d")]).write.mode("append").parquet(str(tmp_path / "documents.parquet"))
+    corpus_pipeline.main(arguments)
+    reported = [line.split("\t")[:2] for line in capsys.readouterr().out.splitlines()]
+    assert reported == [["drop", "2"], ["keep", "2"], ["drop", "3"], ["keep", "3"]]
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_rows_and_no_rows(spark, planted_dir, odd_docs, no_docs, name, stage):
     result = stage(spark, odd_docs, planted_dir)
