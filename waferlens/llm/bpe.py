@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from waferlens.llm.batches import Words, count_words, map_texts, offsets_of, record, split_words, strings
 from waferlens.llm.corpus import with_fields
+from waferlens.llm.shortlists import most_frequent
 from waferlens.llm.transducer import compile_arcs, join_lists, transduce
 from waferlens.llm.vocabulary import Vocabulary
-from waferlens.session import hadoop_path, ship_package, shuffle_width
+from waferlens.session import Scratch, hadoop_path, ship_package, shuffle_width
 
 _IDS = pa.list_(pa.int32())
 _DEFINITION = b"tokenizer"
@@ -55,8 +56,9 @@ def compile_lexicon(docs: DataFrame, tokenizer_file: str, folder: str, max_words
         counts = words.select(F.explode("words").alias("word"), "n").groupBy("word").agg(F.sum("n").alias("n"))
     else:
         counts = count_words(docs, split_fully)
-    recurring = counts.where((F.col("n") > 1) & (F.length("word") <= _LONGEST_ENTRY))
-    frequent = recurring.orderBy(F.desc("n"), "word").limit(max_words).select("word").toArrow()["word"].to_pylist()
+    with Scratch(spark) as scratch:
+        recurring = scratch.materialize(counts.where((F.col("n") > 1) & (F.length("word") <= _LONGEST_ENTRY)))
+        frequent = most_frequent(recurring, max_words).toArrow()["word"].to_pylist()
 
     arcs = compile_arcs(dict(zip(map(str.encode, frequent), vocabulary.merge_all(frequent))))
     location = f"{folder}/lexicon-{uuid.uuid4().hex}.arrow"

@@ -22,6 +22,7 @@ from waferlens.llm.batches import CHUNK_BYTES, chunks, map_texts, offsets_of, re
 from waferlens.llm.bit_predictors import VALUES, Predictor, count_cells, log_odds_table
 from waferlens.llm.corpus import with_fields
 from waferlens.llm.mixer import GATES, Mixer
+from waferlens.llm.shortlists import hash_sample
 from waferlens.session import ship_package
 
 # 43 MB of tables. The last predictor also feeds the gate.
@@ -31,24 +32,23 @@ _STRIPE = "stripe int, counts binary"
 _STRIPE_CELLS = 1 << 16
 _TASKS_PER_SUM = 256
 _FAMILIAR_COUNT = 16
-_LONGEST_TUNING_TEXT = 1 << 14
 _TUNING_PASSES = 6
 
 
 def fit_context_model(
-    docs: DataFrame, predictors: tuple[Predictor, ...] = PREDICTORS, tuning_texts: int = 128
+    docs: DataFrame, predictors: tuple[Predictor, ...] = PREDICTORS, tuning_texts: int = 128, tuning_bytes: int = 16384
 ) -> Mixer:
     """Count all of ``text``, in which null is empty and repeated rows count again, and tune the starting weights.
 
-    The weights are those that online learning reaches on a sample of at most ``tuning_texts`` texts of up to 16 KB.
-    The sample's own counts are left out meanwhile, or the mixer would learn to trust contexts that were seen only
-    once. Without any text the model gives every bit even odds.
+    The weights are those that online learning reaches on a sample of at most ``tuning_texts`` distinct whole texts of
+    up to ``tuning_bytes`` each. The sample's own counts are left out meanwhile, or the mixer would learn to trust
+    contexts that were seen only once. Without any text the model gives every bit even odds.
     """
     texts = docs.select(whole_text().alias("text"))
     counts = _split(_count(texts, predictors), predictors)
 
-    eligible = texts.where((F.pmod(F.xxhash64("text"), 8) == 0) & (F.octet_length("text") <= _LONGEST_TUNING_TEXT))
-    sample = eligible.orderBy(F.xxhash64("text")).limit(tuning_texts).toArrow()["text"].combine_chunks()
+    eligible = texts.where(F.octet_length("text") <= tuning_bytes)
+    sample = hash_sample(eligible, "text", tuning_texts, population=docs.count()).toArrow()["text"].combine_chunks()
     weights = _tuned_weights(sample, predictors, counts)
     return _mixer(predictors, counts, weights)
 

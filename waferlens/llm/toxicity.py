@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from waferlens.llm.abuse_evidence import EvidenceReader, distinct_words
 from waferlens.llm.batches import CHUNK_BYTES, chunks, count_words, map_texts, owners, whole_text
 from waferlens.llm.fuzzy import FuzzyLexicon
+from waferlens.llm.shortlists import hash_sample
 from waferlens.session import Scratch
 
 # Without labels: one plain hit is not enough, while two, or one aimed at the reader, are.
@@ -56,7 +57,7 @@ def fit_toxicity(
     """
     labelled = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
     labelled = labelled.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    sample = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    sample = hash_sample(labelled, "doc_id", max_examples)
     examples = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
 
     with Scratch(docs.sparkSession) as scratch:

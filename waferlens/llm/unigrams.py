@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from waferlens.llm.batches import count_words, map_texts, record, split_lowered_words
 from waferlens.llm.corpus import document_key, spare_name, with_fields
+from waferlens.llm.shortlists import most_frequent
 from waferlens.session import Scratch
 
 _LOOKED_UP = "n_words bigint, n_known bigint, log_counts double, rare_words array<string>"
@@ -39,7 +40,7 @@ def score_unigrams(docs: DataFrame, training: DataFrame, broadcast_words: int =
         counts = scratch.materialize(count_words(training, split_lowered_words))
         n_ends = training.count()
         n_words, n_distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-        frequent = spark.sparkContext.broadcast(_most_frequent(counts, n_distinct, broadcast_words))
+        frequent = spark.sparkContext.broadcast(most_frequent(counts, broadcast_words).toArrow())
 
         look_up = partial(_look_up, frequent=frequent)
         found = map_texts(spark, lambda: look_up, _LOOKED_UP, chunk_bytes=_CHUNK_BYTES)
@@ -63,12 +64,6 @@ def score_unigrams(docs: DataFrame, training: DataFrame, broadcast_words: int =
     return with_fields(joined, F.col(fields)).drop(key, fields)
 
 
-def _most_frequent(counts: DataFrame, n_distinct: int, limit: int) -> pa.Table:
-    """About ``limit`` words and never more. Without the cut at a quantile, every task would hand in that many."""
-    cut = counts.approxQuantile("n", [1 - limit / max(n_distinct, limit, 1)], 0.001)
-    return counts.where(F.col("n") >= min(cut, default=0)).orderBy(F.desc("n"), "word").limit(limit).toArrow()
-
-
 def _look_up(texts: pa.Array, frequent: Broadcast[pa.Table]) -> pa.StructArray:
     words, offsets = split_lowered_words(texts)
     words = words.dictionary_encode()
