@@ -117,7 +117,7 @@ def batch_inference(spark: SparkSession, data_dir: str, model: Classifier | None
     """Score the pictures of the test manifest, by default with the live model, and return the saved scores."""
     workspace = Workspace(spark, data_dir)
     scores = workspace.table("scores", inference.MANIFEST_SCORES)
-    lines, files = workspace.lines("test"), workspace.pictures()
+    lines, files = workspace.lines("test"), workspace.read("image_files")
     inference.score_manifest(lines, files, model or workspace.head(), scores, workspace.log())
     return scores.read()
 
@@ -126,7 +126,8 @@ def mirror_sensitivity(spark: SparkSession, data_dir: str, model: Classifier | N
     """Score each test picture plain and mirrored, to find the verdicts that random mirroring would leave to chance."""
     workspace = Workspace(spark, data_dir)
     both_ways = partial(scoring.score_both_ways, model=model or workspace.head())
-    scored = examples.with_pictures(workspace.lines("test"), workspace.pictures(), both_ways).where(succeeded())
+    lines, files = workspace.lines("test"), workspace.read("image_files")
+    scored = examples.with_pictures(lines, files, both_ways).where(succeeded())
     plain, mirrored = probability("logits", DEFORMED), probability("mirrored_logits", DEFORMED)
     return scored.select(
         "line_id",

@@ -21,6 +21,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Micro-batches and epochs repeat more generated classes than the 100 that Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # This is also the smallest split of a file. Spark's 4 MB would leave thousands of pictures to a single task.
+    "spark.sql.files.openCostInBytes": "512k",
 }
 
 _contexts_with_package = weakref.WeakSet()
