@@ -82,6 +82,23 @@ def test_terms_are_learnt_without_look_alikes_or_the_words_of_a_much_copied_text
     assert [score >= 0.5 for score in found] == [True, False, False]
 
 
+def test_terms_are_not_crowded_out_by_the_words_of_near_copies(spark):
+    toxic = [with_words(n, random.Random(n).sample(INSULTS, 3)) for n in range(12)]
+    incidental = " ".join(f"incidental{n}" for n in range(6000))
+    near_copies = [f"{incidental} edition{n}" for n in range(30)]
+    clean = [with_words(n, []) for n in range(100, 300)]
+    labels = frame(spark, [(n, int(n < 42)) for n in range(242)], LABELS)
+    terms = fit_toxicity(documents(spark, toxic + near_copies + clean), labels).terms
+    assert set(INSULTS) <= set(terms) and not any(term.startswith("incidental") for term in terms)
+
+
+def test_copies_of_a_labelled_text_count_once(spark):
+    texts = [with_words(n, INSULTS * (n >= 50)) for n in range(60)]
+    labels = frame(spark, [(n, int(n >= 50)) for n in range(360)], LABELS)
+    with_copies = fit_toxicity(documents(spark, texts + texts[-1:] * 300), labels)
+    assert with_copies == fit_toxicity(documents(spark, texts), labels)
+
+
 def test_held_out_labels_teach_nothing(spark, tmp_path):
     texts = [with_words(n, INSULTS * (fold(n, 5) == 0)) for n in range(60)]
     write_table(documents(spark, texts), tmp_path, "documents")

@@ -6,18 +6,17 @@ terms. ``abuse_evidence`` weighs the hits in a text, and a logistic regression t
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from types import MappingProxyType
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waferlens.llm.abuse_evidence import EvidenceReader, distinct_words
-from waferlens.llm.batches import CHUNK_BYTES, chunks, count_words, map_texts, owners, whole_text
+from waferlens.llm.batches import count_words, map_texts
 from waferlens.llm.fuzzy import FuzzyLexicon
 from waferlens.llm.shortlists import hash_sample
 from waferlens.session import Scratch
@@ -47,25 +46,26 @@ def fit_toxicity(
     labels: DataFrame,
     known_terms: Mapping[str, float] = MappingProxyType({}),
     max_examples: int = 50_000,
-    max_terms: int = 5_000,
 ) -> ToxicityModel:
     """Learn from the ``text`` of the documents whose ``doc_id`` has a ``toxic`` label of 0 or 1.
 
     At most ``max_examples`` ids, chosen by hash, are used; that bounds what is broadcast and collected. Of several
-    labels of an id the highest counts, and of several texts the greatest. Null ids and labels teach nothing. Without
-    examples, the model has only the ``known_terms`` and the prior coefficients.
+    labels of an id the highest counts, and of several texts the greatest. Copies of a text with the same label count
+    once. Null ids and labels teach nothing. Without examples, the model has only the ``known_terms`` and the prior
+    coefficients.
     """
     labelled = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
     labelled = labelled.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sample = hash_sample(labelled, "doc_id", max_examples)
     examples = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    examples = examples.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
 
     with Scratch(docs.sparkSession) as scratch:
-        examples = scratch.materialize(examples.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")))
+        examples = scratch.materialize(examples.groupBy("text", "toxic").agg(F.min("doc_id").alias("doc_id")))
         by_label = count_words(examples, distinct_words, ["toxic"]).where(F.length("word") <= _LONGEST_TERM)
         toxic, clean = (F.sum(F.col("n") * share) for share in (F.col("toxic"), 1 - F.col("toxic")))
         words = scratch.materialize(by_label.groupBy("word").agg(toxic.alias("toxic"), clean.alias("clean")))
-        terms = _learn_terms(examples, words, max_terms) | dict(known_terms)
+        terms = _learn_terms(examples, words) | dict(known_terms)
         model = ToxicityModel(terms, _innocent_words(words, terms))
         features = _from_features(examples, model, lambda found: pa.array(found.tolist()), "array<double>")
         rows = examples.select("doc_id", "toxic", features.alias("features")).toArrow().sort_by("doc_id")
@@ -100,30 +100,28 @@ def _from_features(
     return map_texts(docs.sparkSession, lambda: lambda texts: finish(shared.value.features(texts)), return_type)
 
 
-def _learn_terms(examples: DataFrame, words: DataFrame, max_terms: int) -> dict[str, float]:
+def _learn_terms(examples: DataFrame, words: DataFrame) -> dict[str, float]:
     """The words that surely lean to toxic documents, weighted by how many of those they account for.
 
     Each toxic document divides one unit of credit among its candidates. The incidental words of a much-copied document
-    thus get little each, and any clean documents that have them outweigh it.
+    thus get little each, and any clean documents that have them outweigh it. Every candidate is weighed. The least
+    weight takes a ninth of a unit, so there are at most nine terms per toxic document.
     """
     n, toxic = F.col("toxic") + F.col("clean"), F.col("toxic")
     # The lower end of Wilson's interval at two standard deviations.
     precision = (toxic + 2 - 2 * F.sqrt(toxic * F.col("clean") / n + 1)) / (n + 4)
-    candidates = words.where(precision >= _LEAST_PRECISION).orderBy(precision.desc(), "word").limit(max_terms).collect()
-    listed = pa.array([row["word"] for row in candidates], pa.string())
-
-    def share_credit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk in chunks(batch["text"], CHUNK_BYTES):
-                found, offsets = distinct_words(batch["text"][chunk])
-                is_listed = pc.is_in(found, listed).to_numpy(zero_copy_only=False)
-                text_of = owners(offsets)[is_listed]
-                yield pa.record_batch({"word": found.filter(is_listed), "credit": 1 / np.bincount(text_of)[text_of]})
-
-    toxic_texts = examples.where("toxic = 1").select(whole_text().alias("text"))
-    credit = dict(toxic_texts.mapInArrow(share_credit, "word string, credit double").groupBy("word").sum().collect())
-    weights = {word: round(credit[word] / (credit[word] + clean + 1), 6) for word, _, clean in candidates}
-    return {word: weight for word, weight in weights.items() if weight >= _LEAST_WEIGHT}
+    candidates = words.where(precision >= _LEAST_PRECISION).select("word", "clean")
+
+    def word_lists(texts: pa.Array) -> pa.Array:
+        found, offsets = distinct_words(texts)
+        return pa.ListArray.from_arrays(offsets, found)
+
+    listed = map_texts(examples.sparkSession, lambda: word_lists, "array<string>")
+    of_texts = examples.where("toxic = 1").select("doc_id", listed.alias("words"))
+    uses = of_texts.select("doc_id", F.explode("words").alias("word")).join(candidates, "word")
+    shares = uses.withColumn("credit", 1 / F.count("*").over(Window.partitionBy("doc_id")))
+    weight = F.round(F.sum("credit") / (F.sum("credit") + F.max("clean") + 1), 6)
+    return dict(shares.groupBy("word").agg(weight.alias("weight")).where(F.col("weight") >= _LEAST_WEIGHT).collect())
 
 
 def _innocent_words(words: DataFrame, terms: Mapping[str, float]) -> frozenset[str]:
