@@ -71,6 +71,31 @@ def test_small_values_share_a_class(corpus):
     assert targets["source"] == {"hot": 1, None: 1}
 
 
+def test_each_of_many_sources_meets_its_own_target(spark, corpus):
+    rows = [(n, "", f"site{n}", "en", "x", 1_000_000 // n) for n in range(1, 1001)]
+    mixed = mixing.mix(spark.createDataFrame(rows, corpus.schema), 0.1).collect()
+    scale = 0.1 * sum(row.n_tokens for row in mixed) / sum(row.n_tokens**0.7 for row in mixed)
+    assert len(mixed) == len(rows)
+    assert [row.probability for row in mixed] == pytest.approx([scale * row.n_tokens**-0.3 for row in mixed])
+
+
+def test_only_occupied_combinations_take_room(spark):
+    sums = frame(spark, [(f"v{n}", f"v{n}", 10) for n in range(2100)], "source string, lang string, n_tokens bigint")
+    even = {f"v{n}": 1 for n in range(2100)}
+    raked = mixing.calibrate(sums, {"source": even, "lang": even}, 0.5).probabilities.collect()
+    assert [row.probability for row in raked] == pytest.approx([0.5] * 2100)
+
+
+@pytest.mark.parametrize("targets", [None, {"source": {"a": 1, "b": 9}, "lang": {"en": 1, None: 1}}])
+def test_raking_in_spark_equals_raking_in_memory(spark, targets):
+    rows = [("a", "en", 900), ("a", None, 700), ("b", "en", 2), (None, "en", 500), (None, None, 400)]
+    sums = frame(spark, rows, "source string, lang string, n_tokens bigint")
+    mixtures = [mixing.calibrate(sums, targets, 0.4, local_cells) for local_cells in (0, len(rows))]
+    in_spark, in_memory = ({row[:2]: row.probability for row in each.probabilities.collect()} for each in mixtures)
+    assert len(in_spark) == len(rows) and in_spark == pytest.approx(in_memory, rel=1e-9)
+    assert mixtures[0].error == pytest.approx(mixtures[1].error, abs=1e-9)
+
+
 def test_odd_rows_and_no_rows(odd_docs, no_docs):
     rows = mixing.mix(mixing.with_tokens_and_topic(odd_docs), 1.0).collect()
     assert [(row.doc_id, row.n_tokens) for row in rows] == [(row[0], len(words(row[1]))) for row in odd_rows()]

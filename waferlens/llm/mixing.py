@@ -1,14 +1,16 @@
 """Mixing a corpus to target weights by iterative proportional fitting (Deming and Stephan, 1940).
 
 Spark sums tokens per combination of source, language and topic. The sums are raked to all targets at once, which gives
-each combination a sampling probability, and documents are then drawn where they lie. No text is shuffled.
+each combination a sampling probability, and documents are then drawn where they lie. They are shuffled only if the
+probabilities are too many to broadcast.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,7 @@ from waferlens.session import Scratch
 Targets = Mapping[str, Mapping[str | None, float]]
 
 DIMENSIONS = ("source", "lang", "topic")
-MAX_CELLS = 1 << 22
+EXPONENT = 0.7
 
 # Parts of words that mark a topic, for corpora that come without one. The first topic with a cue in the text applies.
 TOPIC_CUES = {
@@ -41,12 +43,13 @@ _LARGEST_FACTOR = 1e12
 class Mixture:
     """A sampling probability per combination of classes.
 
+    ``classes`` tells, for each key column of ``probabilities``, how to find a document's value in it.
     ``error`` is the largest gap between a class's expected and wanted tokens, as a share of the budget. It is near 0
     unless the targets contradict each other.
     """
 
-    targets: Targets
-    probabilities: pa.Table
+    classes: Mapping[str, Column]
+    probabilities: DataFrame
     error: float
 
 
@@ -63,39 +66,50 @@ def token_sums(docs: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataF
     return docs.groupBy(*dimensions).agg(F.sum("n_tokens").alias("n_tokens")).where("n_tokens > 0")
 
 
-def tempered_targets(sums: DataFrame, exponent: float = 0.7, classes: int = 128) -> Targets:
+def tempered_targets(sums: DataFrame, exponent: float = EXPONENT, classes: int | None = None) -> Targets:
     """Weights in proportion to a power of each value's tokens: 1 keeps the corpus's mix and 0 makes it even.
 
-    The ``classes`` largest values of each dimension get a weight of their own. The others, and null, share one.
+    They are collected, as a start for targets set by hand. Every value gets a weight of its own, unless the caller asks
+    for only the ``classes`` largest of each dimension. The others then share that of null.
     """
     total, targets = sums.agg(F.sum("n_tokens")).first()[0] or 0, {}
     for dimension in sums.drop("n_tokens").columns:
         named = token_sums(sums.where(F.col(dimension).isNotNull()), [dimension])
-        tokens = dict(named.orderBy(F.desc("n_tokens"), dimension).limit(classes).collect())
+        if classes is not None:
+            named = named.orderBy(F.desc("n_tokens"), dimension).limit(classes)
+        tokens = dict(named.collect())
         tokens[None] = total - sum(tokens.values())
         targets[dimension] = {value: count**exponent for value, count in tokens.items() if count}
     return targets
 
 
-def calibrate(sums: DataFrame, targets: Targets, token_share: float) -> Mixture:
+def calibrate(sums: DataFrame, targets: Targets | None, token_share: float, local_cells: int = 1 << 20) -> Mixture:
     """Rake ``token_sums`` so that ``token_share`` of all tokens is expected, divided as each dimension's targets ask.
 
-    No document is used twice: a class that holds fewer tokens than it is due gives all, and the other classes of its
-    dimension make up for it. A class without a weight gives nothing. What is collected and broadcast has at most a row
-    per combination of the targets' classes, which may not exceed ``MAX_CELLS``.
+    Without ``targets``, every value of every dimension, null included, is a class whose weight is its tokens to the
+    power of ``EXPONENT``. No document is used twice: a class that holds fewer tokens than it is due gives all, and the
+    other classes of its dimension make up for it. A class without a weight gives nothing.
+
+    A cell is a combination of classes that has tokens. Up to ``local_cells`` of them are raked in memory, which saves
+    several jobs per sweep. More stay a table and take the same steps in Spark.
     """
     if not 0 < token_share <= 1:
         raise ValueError("token_share must be above 0 and at most 1")
-    weights = [np.array([target.get(value, 0.0) for value in _classes(target)], float) for target in targets.values()]
-    shape = [len(of_dimension) for of_dimension in weights]
-    if math.prod(shape) > MAX_CELLS:
-        raise ValueError(f"The targets have more than {MAX_CELLS} combinations; let small values share the class None")
-
-    pooled = token_sums(sums.select(_cell(targets).alias("cell"), "n_tokens"), ["cell"]).toArrow().sort_by("cell")
-    tokens = pooled["n_tokens"].to_numpy().astype(float)
-    classes = np.unravel_index(pooled["cell"].to_numpy(), shape)
-    probabilities, error = _rake(tokens, classes, weights, token_share * tokens.sum()) if len(tokens) else (tokens, 0.0)
-    return Mixture(targets, pa.table({"cell": pooled["cell"], "probability": probabilities}), error)
+    wanted = targets or dict.fromkeys(sums.drop("n_tokens").columns)
+    classes = {spare_name(): _class_of(dimension, target) for dimension, target in wanted.items()}
+    spark, keys = sums.sparkSession, list(classes)
+
+    with Scratch(spark) as scratch:
+        cells = occupied = scratch.materialize(token_sums(sums.withColumns(classes), keys))
+        n_cells, total = occupied.agg(F.count("*"), F.sum("n_tokens")).first()
+        if not n_cells:
+            nothing = occupied.select(*keys, F.lit(0.0).alias("probability"))
+            return Mixture(classes, Scratch(spark).materialize(nothing), 0.0)
+        for key, target in zip(keys, wanted.values()):
+            weights = token_sums(occupied, [key]).select(key, _weight(key, target).alias(f"weight{key}"))
+            cells = _join_class(cells, weights, key)
+        rake = _rake_in_memory if n_cells <= local_cells else _rake_in_spark
+        return Mixture(classes, *rake(cells, keys, token_share * total))
 
 
 def draw(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
@@ -104,38 +118,97 @@ def draw(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
     The draw is a hash of the seed, ``doc_id`` and ``text``, either of which may be null. It is the same on every
     attempt and under any partitioning, and repeated rows share it. A combination without tokens has probability 0.
     """
-    cell = spare_name()
-    table = mixture.probabilities.rename_columns([cell, "probability"])
-    probabilities = F.broadcast(docs.sparkSession.createDataFrame(table))
-    joined = docs.drop("probability").join(probabilities, _cell(mixture.targets) == F.col(cell), "left").drop(cell)
-    probability = F.coalesce("probability", F.lit(0.0))
+    drawn = spare_name()
     uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / float(1 << 53)
-    return joined.withColumns({"probability": probability, "sampled": uniform < probability})
+    matches = [of_document.eqNullSafe(F.col(key)) for key, of_document in mixture.classes.items()]
+    joined = docs.drop("probability").withColumn(drawn, uniform).join(mixture.probabilities, matches, "left")
+    probability = F.coalesce("probability", F.lit(0.0))
+    verdict = {"probability": probability, "sampled": F.col(drawn) < probability}
+    return joined.withColumns(verdict).drop(drawn, *mixture.classes)
 
 
 def mix(docs: DataFrame, token_share: float, targets: Targets | None = None, seed: int = 0) -> DataFrame:
     """Calibrate on documents that have ``n_tokens``, and ``draw`` from them. No rows give no rows.
 
-    Without ``targets``, source, language and topic are evened out by ``tempered_targets``.
+    Without ``targets``, all sources, languages and topics are evened out, however many there are.
     """
-    with Scratch(docs.sparkSession) as scratch:
-        sums = scratch.materialize(token_sums(docs, list(targets or DIMENSIONS)))
-        mixture = calibrate(sums, targets or tempered_targets(sums), token_share)
-    return draw(docs, mixture, seed)
+    return draw(docs, calibrate(token_sums(docs, list(targets or DIMENSIONS)), targets, token_share), seed)
 
 
 def _classes(target: Mapping[str | None, float]) -> list[str | None]:
     return [None, *sorted(value for value in target if value is not None)]
 
 
-def _cell(targets: Targets) -> Column:
-    """The number of a row's combination of classes, with the last dimension counting fastest."""
-    cell = F.lit(0).cast("long")
-    for dimension, target in targets.items():
-        _, *listed = _classes(target)
-        place = F.array_position(F.lit(listed), F.col(dimension)) if listed else F.lit(0)
-        cell = cell * (len(listed) + 1) + F.coalesce(place, F.lit(0))
-    return cell
+def _class_of(dimension: str, target: Mapping[str | None, float] | None) -> Column:
+    """A row's place among the target's ``_classes``, or without a target the value itself."""
+    if target is None:
+        return F.col(dimension)
+    _, *listed = _classes(target)
+    return F.coalesce(F.array_position(F.lit(listed), F.col(dimension)), F.lit(0)) if listed else F.lit(0)
+
+
+def _weight(key: str, target: Mapping[str | None, float] | None) -> Column:
+    """The weight of a class, from its row of ``token_sums``."""
+    if target is None:
+        return F.pow("n_tokens", EXPONENT)
+    return F.lit([float(target.get(value, 0)) for value in _classes(target)])[F.col(key)]
+
+
+def _join_class(cells: DataFrame, by_class: DataFrame, key: str) -> DataFrame:
+    other = spare_name()
+    return cells.join(by_class.withColumnRenamed(key, other), F.col(key).eqNullSafe(F.col(other))).drop(other)
+
+
+def _rake_in_memory(cells: DataFrame, keys: list[str], budget: float) -> tuple[DataFrame, float]:
+    table = cells.toArrow().sort_by([(key, "ascending") for key in keys])
+    classes = [table[key].combine_chunks().dictionary_encode("encode").indices.to_numpy() for key in keys]
+    firsts = [np.unique(of_cell, return_index=True)[1] for of_cell in classes]
+    weights = [table[f"weight{key}"].to_numpy()[first] for key, first in zip(keys, firsts)]
+    probabilities, error = _rake(table["n_tokens"].to_numpy().astype(float), classes, weights, budget)
+    raked = cells.sparkSession.createDataFrame(table.select(keys).append_column("probability", pa.array(probabilities)))
+    return Scratch(cells.sparkSession).materialize(raked), error
+
+
+def _rake_in_spark(cells: DataFrame, keys: list[str], budget: float) -> tuple[DataFrame, float]:
+    """The steps of ``_rake`` as sums and joins. Only the tables of the last two sweeps are kept."""
+    spark, probability = cells.sparkSession, F.least("factor", F.lit(1.0))
+    expected = F.sum(F.col("n_tokens") * probability)
+    with ExitStack() as latest:
+        scratch = latest.enter_context(Scratch(spark))
+        is_wanted = F.array_min(F.array(*(f"weight{key}" for key in keys))) > 0
+        cells = weighed = scratch.materialize(cells.withColumn("factor", is_wanted.cast("double")))
+        for key in keys:
+            supply = weighed.groupBy(key).agg(expected.alias("available"), F.max(f"weight{key}").alias("weight"))
+            supply = scratch.materialize(supply)
+            quotas = supply.select(key, _quota_column(supply, budget).alias(f"quota{key}"))
+            cells = _join_class(cells, quotas, key).drop(f"weight{key}")
+
+        for _ in range(_MAX_SWEEPS):
+            with latest.pop_all():
+                scratch = latest.enter_context(Scratch(spark))
+                for key in keys:
+                    scale = F.coalesce(F.try_divide(F.max(f"quota{key}"), expected), F.lit(0.0))
+                    scaled = _join_class(cells, cells.groupBy(key).agg(scale.alias("scale")), key)
+                    factor = F.least(F.col("factor") * F.col("scale"), F.lit(_LARGEST_FACTOR))
+                    cells = scratch.materialize(scaled.withColumn("factor", factor).drop("scale"))
+            gaps = [cells.groupBy(key).agg(F.abs(expected - F.max(f"quota{key}")).alias("gap")) for key in keys]
+            gap = reduce(DataFrame.union, (of_key.select("gap") for of_key in gaps)).agg(F.max("gap")).first()[0]
+            if gap <= _TOLERANCE * budget:
+                break
+        return Scratch(spark).materialize(cells.select(*keys, probability.alias("probability"))), gap / budget
+
+
+def _quota_column(supply: DataFrame, budget: float) -> Column:
+    """As ``_quotas``, for a table of the classes' ``available`` tokens and ``weight``."""
+    per_weight = 0.0
+    while True:
+        quota = per_weight * F.col("weight")
+        exhausted = quota > F.col("available")
+        given = F.sum(F.when(exhausted, F.col("available")).otherwise(0.0))
+        raised = supply.agg(F.try_divide(budget - given, F.sum(F.when(~exhausted, F.col("weight"))))).first()[0]
+        if raised is None or raised <= per_weight:
+            return F.least(quota, "available")
+        per_weight = raised
 
 
 def _rake(
