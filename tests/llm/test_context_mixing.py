@@ -1,4 +1,7 @@
 import math
+import random
+import re
+import string
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -11,7 +14,7 @@ from waferlens.llm import bit_predictors, context_mixing, mixer, queries
 from waferlens.llm.bit_predictors import Predictor
 from waferlens.llm.unigrams import score_unigrams
 
-SMALL = (Predictor(1, 10), Predictor(3, 13), Predictor(None, 13))
+SMALL = (Predictor(1), Predictor(3), Predictor(None))
 TRAINING = [prose(n, 300) for n in range(60)]
 BASELINE = ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score"]
 
@@ -21,21 +24,35 @@ def model(spark):
     return context_mixing.fit_context_model(documents(spark, TRAINING).repartition(5), SMALL)
 
 
+def context(data, place, predictor):
+    before = data[max(place - (predictor.order or 8), 0) : place]
+    return before.rjust(predictor.order, b"\0") if predictor.order else re.split(rb"[\0- ]", before)[-1]
+
+
+def followers(predictor):
+    counts = defaultdict(Counter)
+    for data in map(str.encode, TRAINING):
+        for place, byte in enumerate([*data, 0xFF]):
+            counts[context(data, place, predictor)][byte] += 1
+    return counts
+
+
 def bit_by_bit(model, text):
     """The coder in its textbook form: it predicts that a bit is 1 before it looks at the bit."""
     ((positions, _, _),) = bit_predictors.segments(pa.array([text]))
-    slots = [predictor.slots(positions) for predictor in model.predictors]
+    counts = [followers(predictor) for predictor in model.predictors]
     weights, corrections = model.weights.astype(float), defaultdict(float)
     pending, bits = defaultdict(list), 0.0
     for place, byte in enumerate([*text.encode(), 0xFF]):
-        gate = 2 * int(mixer._STAGE_IN_WORD[positions.in_word[place]]) + int(model.is_familiar[slots[-1][place]])
+        seen = [known[context(text.encode(), place, predictor)] for known, predictor in zip(counts, model.predictors)]
+        gate = 2 * int(mixer._STAGE_IN_WORD[positions.in_word[place]]) + (seen[-1].total() >= 16)
         for bit in range(8):
-            half, if_one = bit // 4, (byte >> (7 - bit) | 1) << (7 - bit)
+            half, if_one = bit // 4, byte >> (7 - bit) | 1
             inputs = []
-            for table, of_predictor in zip(model.tables, slots):
-                slot = of_predictor[place] + half * ((byte >> 4) + 1)
-                cell = 16 * slot + (if_one & 15 if half else if_one >> 4)
-                inputs.append(table.view(np.int8)[4 * cell + bit % 4] * bit_predictors.LOG_ODDS_STEP)
+            for after in seen:
+                one, zero = (sum(after[b] for b in after if b >> (7 - bit) == start) for start in (if_one, if_one - 1))
+                steps = round(math.log((one + 0.1) / (zero + 0.1)) / bit_predictors.LOG_ODDS_STEP)
+                inputs.append(max(-127, min(steps, 127)) * bit_predictors.LOG_ODDS_STEP)
             mixed = np.clip(weights[gate, half] @ inputs, -12, 12)
             chance = 1 / (1 + math.exp(-mixed - corrections[gate, round(mixed)]))
             actual = byte >> (7 - bit) & 1
@@ -64,16 +81,39 @@ def test_batched_coding_equals_coding_bit_by_bit(model):
 
 
 def test_counts_over_partitions_equal_counts_in_one_place(model):
-    counts = [np.zeros(predictor.size) for predictor in SMALL]
-    bit_predictors.count_cells(pa.array(TRAINING), SMALL, counts)
-    assert all(table.sum() == 2 * sum(len(text) + 1 for text in TRAINING) for table in counts)
-    assert all(np.array_equal(bit_predictors.log_odds_table(own), table) for own, table in zip(counts, model.tables))
+    stored = model.counts.orderBy("shard").collect()
+    for row, (pairs, counts) in zip(stored, bit_predictors.count_pairs(pa.array(TRAINING), SMALL), strict=True):
+        assert counts.sum() == sum(len(text) + 1 for text in TRAINING)
+        assert np.array_equal(context_mixing._unpacked(row.pairs), pairs)
+        assert np.array_equal(context_mixing._unpacked(row.counts), counts)
+
+
+def test_unseen_contexts_get_no_counts_however_many_others_there_are(spark):
+    # Random letters, made up for the test: about a million contexts, none of them with a digit.
+    draw = random.Random(0)
+    crowd = ["".join(draw.choices(string.ascii_letters, k=50_000)) for _ in range(20)]
+    fitted = context_mixing.fit_context_model(documents(spark, crowd), context_mixing.PREDICTORS[2:3])
+    digits = "".join(draw.choices(string.digits, k=60))
+    start, whole = fitted.code(pa.array([digits[:10], digits])).bits
+    assert whole - start == pytest.approx(8 * 50, abs=0.01)
+
+
+def test_scores_do_not_depend_on_shards_or_blocks(spark, model):
+    sharded = context_mixing.fit_context_model(documents(spark, TRAINING), SMALL, shard_bytes=10_000)
+    texts = [prose(n, 200) for n in range(50, 70)]
+    scored = context_mixing.score_bits(documents(spark, texts).repartition(4), sharded).orderBy("doc_id").collect()
+    assert sharded.shards > 5 and [row.bits for row in scored] == pytest.approx(model.code(pa.array(texts)).bits)
+
+
+def test_texts_that_are_left_out_do_not_predict_themselves(model):
+    tables = model.mixer(pa.array(TRAINING), leave_out=True).tables
+    assert not any(table.log_odds.any() or table.is_familiar.any() for table in tables)
 
 
-def test_a_cell_holds_the_odds_of_each_bit_after_the_bits_before():
-    counts = np.zeros(16)
-    counts[[0b1010, 0b1011, 0b1100, 0b0000]] = 300, 100, 200, 50
-    odds = bit_predictors.log_odds_table(counts).view(np.int8).reshape(16, 4)[0b1010] * bit_predictors.LOG_ODDS_STEP
+def test_a_pair_gets_the_odds_of_each_bit_after_the_bits_before():
+    pairs = np.uint64([0b1010, 0b1011, 0b1100, 0b0000]) << 4
+    predicted, _ = bit_predictors.Counts([pairs], [np.uint64([300, 100, 200, 50])]).predict(pairs[:1])
+    odds = predicted.view(np.int8)[:4] * bit_predictors.LOG_ODDS_STEP
     assert odds == pytest.approx(np.log([600 / 50, 400 / 200, 400 / 0.1, 300 / 100]), abs=0.05)
 
 

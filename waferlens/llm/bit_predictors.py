@@ -1,13 +1,13 @@
-"""Hashed-context predictors of the next bit, as tables.
+"""Context predictors of the next bit, from counts that keep contexts apart.
 
-A text is its UTF-8 bytes and an end mark. Each predictor hashes some of the bytes before a position to a slot. A slot
-counts the 16 values of a half-byte, which gives the odds of each of its four bits after the bits before it. One table
-lookup therefore yields four bit predictions.
+A text is its UTF-8 bytes and an end mark. Each predictor turns some of the bytes before a position into a 56-bit key.
+That key and the byte at the position form a pair, which is one number. Among sorted pairs, those that share a context
+and the first bits of their byte lie together, so their counts give the odds of each bit after the bits before it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -16,13 +16,13 @@ import pyarrow as pa
 
 from waferlens.llm.batches import bytes_of, offsets_of, owners
 
-VALUES = 16
 # Log-odds are stored in one signed byte, in steps of this size.
 LOG_ODDS_STEP = 1 / 12
 
 # This byte never occurs in UTF-8.
 _END_MARK = 0xFF
 _PSEUDO_COUNT = 0.1
+_FAMILIAR_COUNT = 16
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _LAST_BYTES = np.array([(1 << 64) - (1 << (64 - 8 * count)) for count in range(9)], np.uint64)
 _SEGMENT_BYTES = 1 << 18
@@ -38,33 +38,78 @@ class Positions(NamedTuple):
 
 @dataclass(frozen=True)
 class Predictor:
-    """Looks at the last ``order`` bytes, or at the word so far if that is None, in a table of ``2**bits`` slots."""
+    """Looks at the last ``order`` bytes, or at the word so far if that is None."""
 
     order: int | None
-    bits: int
 
-    @property
-    def size(self) -> int:
-        """The cells of the table, with room for the low halves that follow the last slot."""
-        return VALUES * ((1 << self.bits) + VALUES)
-
-    def slots(self, positions: Positions) -> np.ndarray:
-        """The slot that predicts the high half of each byte."""
+    def pairs(self, positions: Positions) -> np.ndarray:
+        """The pair at each position. Up to seven bytes are their own key; an eighth is hashed over all 56 bits."""
         length = positions.in_word if self.order is None else self.order
         context = positions.history >> np.uint8(64 - 8 * length)
-        context *= _MULTIPLIER
-        context >>= np.uint64(64 - self.bits)
-        return context.view(np.int64)
+        if self.order in (None, 8):
+            context ^= (context >> 56) * _MULTIPLIER
+        context <<= 8
+        context |= positions.value
+        return context
+
 
+class Counts:
+    """How often each pair occurs, from lists in which a pair may come several times."""
 
-def cells(positions: Positions, predictors: tuple[Predictor, ...]) -> Iterator[tuple[int, int, np.ndarray]]:
-    """By predictor and half-byte, the table cells. The high half's value picks one of the next slots for the low."""
-    halves = (positions.value >> 4).astype(np.int64), positions.value.astype(np.int64) + VALUES
-    for number, predictor in enumerate(predictors):
-        first_cells = predictor.slots(positions)
-        first_cells <<= 4
-        for half, distance in enumerate(halves):
-            yield number, half, first_cells + distance
+    def __init__(self, pairs: Sequence[np.ndarray] = (), counts: Sequence[np.ndarray] = ()):
+        pairs, counts = (np.concatenate([np.zeros(0, np.uint64), *parts]) for parts in (pairs, counts))
+        order = np.argsort(pairs, kind="stable")
+        self.pairs, offsets = _runs(pairs[order])
+        self._before = offsets_of(counts[order])[offsets]
+
+    @property
+    def counts(self) -> np.ndarray:
+        """The sum for each of the sorted, distinct ``pairs``."""
+        return np.diff(self._before).view(np.uint64)
+
+    def predict(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per pair, the log-odds of its bits as eight signed bytes in one word, and whether its context is familiar.
+
+        A bit has even odds if its context was never followed by the bits before it.
+        """
+        odds = np.empty((len(pairs), 8), np.int8)
+        low, high = self._below(pairs >> 8 << 8), self._below(pairs | 0xFF, "right")
+        is_familiar = high - low >= _FAMILIAR_COUNT
+        for bit in range(8):
+            leading = pairs >> (7 - bit)
+            middle, is_one = self._below((leading | 1) << (7 - bit)), (leading & 1).astype(bool)
+            for_one = np.rint(np.log((high - middle + _PSEUDO_COUNT) / (middle - low + _PSEUDO_COUNT)) / LOG_ODDS_STEP)
+            odds[:, bit] = np.where(is_one, for_one, -for_one).clip(-127, 127)
+            low, high = np.where(is_one, middle, low), np.where(is_one, high, middle)
+        return odds.view(np.uint64).ravel(), is_familiar
+
+    def _below(self, pairs: np.ndarray, side: str = "left") -> np.ndarray:
+        return self._before.take(np.searchsorted(self.pairs, pairs, side))
+
+
+class Predictions:
+    """What ``Counts.predict`` gives for some distinct pairs, with an index by pair."""
+
+    def __init__(self, pairs: np.ndarray, log_odds: np.ndarray, is_familiar: np.ndarray):
+        order = np.argsort(pairs, kind="stable")
+        self._pairs, self.log_odds, self.is_familiar = pairs[order], log_odds[order], is_familiar[order].astype(bool)
+        self._bits = (4 * len(pairs) + 1).bit_length()
+        self._guesses = np.zeros(1 << self._bits, np.int32)
+        self._guesses[scatter(self._pairs, self._bits)] = np.arange(len(pairs))
+
+    def places(self, pairs: np.ndarray) -> np.ndarray:
+        """Where these pairs are held. Those that lost their slot in the index to another are searched for."""
+        places = self._guesses.take(scatter(pairs, self._bits))
+        missed = np.flatnonzero(self._pairs.take(places) != pairs)
+        places[missed] = np.searchsorted(self._pairs, pairs[missed])
+        return places
+
+
+def scatter(keys: np.ndarray, bits: int) -> np.ndarray:
+    """A hash of so many bits."""
+    hashes = keys * _MULTIPLIER
+    hashes >>= 64 - bits
+    return hashes.view(np.int64)
 
 
 def segments(texts: pa.Array) -> Iterator[tuple[Positions, np.ndarray, np.ndarray]]:
@@ -85,24 +130,25 @@ def segments(texts: pa.Array) -> Iterator[tuple[Positions, np.ndarray, np.ndarra
         yield _positions(data[bounds[first] : bounds[stop]], offsets), offsets, text_of[first:stop]
 
 
-def count_cells(texts: pa.Array, predictors: tuple[Predictor, ...], counts: list[np.ndarray]) -> None:
-    """Add every half-byte of the texts to each predictor's counts."""
-    for positions, _, _ in segments(texts):
-        for number, _, places in cells(positions, predictors):
-            np.add.at(counts[number], places, counts[number].dtype.type(1))
-
-
-def log_odds_table(counts: np.ndarray) -> np.ndarray:
-    """Per cell, four signed bytes in one word: the log-odds of each bit of the cell's value against the other bit."""
-    by_value = counts.reshape(-1, VALUES).astype(np.float32)
-    table = np.empty((*by_value.shape, 4), np.int8)
-    for bit in reversed(range(4)):
-        zero, one = by_value[:, 0::2], by_value[:, 1::2]
-        for_zero = np.rint(np.log((zero + _PSEUDO_COUNT) / (one + _PSEUDO_COUNT)) / LOG_ODDS_STEP).clip(-127, 127)
-        for_both = np.stack([for_zero, -for_zero], axis=2).astype(np.int8).reshape(len(by_value), -1)
-        table[:, :, bit] = np.repeat(for_both, 8 >> bit, axis=1)
-        by_value = zero + one
-    return table.view(np.uint32).ravel()
+def count_pairs(texts: pa.Array, predictors: tuple[Predictor, ...]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """By predictor, the sorted, distinct pairs of the texts and how often each occurs."""
+    groups = [positions for positions, _, _ in segments(texts)]
+    starts = offsets_of([len(positions.value) for positions in groups])
+    pairs = np.empty(starts[-1], np.uint64)
+    for predictor in predictors:
+        for positions, start, stop in zip(groups, starts, starts[1:]):
+            pairs[start:stop] = predictor.pairs(positions)
+        pairs.sort()
+        distinct, offsets = _runs(pairs)
+        yield distinct, np.diff(offsets).view(np.uint64)
+
+
+def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values, and the offsets of their runs."""
+    is_edge = np.ones(len(ordered) + 1, bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=is_edge[1:-1])
+    offsets = np.flatnonzero(is_edge)
+    return ordered[offsets[:-1]], offsets
 
 
 def _positions(data: np.ndarray, offsets: np.ndarray) -> Positions:

@@ -1,15 +1,19 @@
 """Scoring texts in bits per byte with a context-mixing model of the corpus.
 
-Spark counts, for several hashed contexts, what follows them in all training texts: each task fills tables of its own,
-and these are summed stripe by stripe in a tree. The tables' size is set by the predictors, which bounds what is
-collected and broadcast. Scoring then needs no shuffle; see ``bit_predictors`` and ``mixer`` for what a task does.
+Spark counts what follows each context in all training texts. The counts grow with the corpus and stay a table, dealt
+into shards by context. To be scored, a block of texts asks the shards for its distinct pairs of context and byte, and
+then meets their answers. A block names a pair once however frequent it is, so no context is hot. See
+``bit_predictors`` and ``mixer`` for what a task does.
 """
 
 from __future__ import annotations
 
 import pickle
-from collections.abc import Callable, Iterator
-from dataclasses import replace
+import uuid
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -18,114 +22,197 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waferlens.llm.batches import CHUNK_BYTES, chunks, map_texts, offsets_of, record, whole_text
-from waferlens.llm.bit_predictors import VALUES, Predictor, count_cells, log_odds_table
-from waferlens.llm.corpus import with_fields
-from waferlens.llm.mixer import GATES, Mixer
+from waferlens.llm.batches import chunks, offsets_of, whole_text
+from waferlens.llm.bit_predictors import Counts, Predictions, Predictor, count_pairs, scatter
+from waferlens.llm.corpus import document_key, spare_name
+from waferlens.llm.mixer import GATES, Coding, Mixer
 from waferlens.llm.shortlists import hash_sample
-from waferlens.session import ship_package
+from waferlens.session import Scratch, ship_package
 
-# 43 MB of tables. The last predictor also feeds the gate.
-PREDICTORS = (Predictor(1, 14), Predictor(3, 17), Predictor(5, 18), Predictor(None, 18))
+# The last predictor also feeds the gate.
+PREDICTORS = (Predictor(1), Predictor(3), Predictor(5), Predictor(None))
 
-_STRIPE = "stripe int, counts binary"
-_STRIPE_CELLS = 1 << 16
-_TASKS_PER_SUM = 256
-_FAMILIAR_COUNT = 16
+_COUNTS = "shard bigint, pairs binary, counts binary"
+# A block has one row of ``texts``, and one of ``pairs`` for each shard that it asks.
+_BLOCKS = "block string, shard bigint, pairs binary, texts binary"
+_ANSWERS = "block string, shard bigint, pairs binary, log_odds binary, is_familiar binary"
+_BLOCK_BYTES = 8 << 20
+_PAIRS_AT_ONCE = 1 << 20
 _TUNING_PASSES = 6
 
 
+@dataclass(frozen=True)
+class ContextModel:
+    """The written ``counts``, in so many ``shards`` for each predictor, and the mixer's starting weights."""
+
+    predictors: tuple[Predictor, ...]
+    shards: int
+    counts: DataFrame
+    weights: np.ndarray
+
+    def code(self, texts: pa.Array) -> Coding:
+        """As ``Mixer.code``, for a few texts."""
+        return self.mixer(texts).code(texts)
+
+    def mixer(self, texts: pa.Array, leave_out: bool = False) -> Mixer:
+        """A local mixer for a few texts. ``leave_out`` takes them out of the counts, which must then include them."""
+        rows = [("", shard, pairs, own if leave_out else None) for shard, pairs, own in _dealt(texts, *self.layout)]
+        asked = self.counts.sparkSession.createDataFrame(rows, "block string, shard bigint, pairs binary, own binary")
+        return _mixer(_answers(self.counts, asked).toArrow().to_pylist(), *self.layout, self.weights)
+
+    @property
+    def layout(self) -> tuple[tuple[Predictor, ...], int]:
+        """What a task needs to find the shard of a context."""
+        return self.predictors, self.shards
+
+
 def fit_context_model(
-    docs: DataFrame, predictors: tuple[Predictor, ...] = PREDICTORS, tuning_texts: int = 128, tuning_bytes: int = 16384
-) -> Mixer:
+    docs: DataFrame,
+    predictors: tuple[Predictor, ...] = PREDICTORS,
+    tuning_texts: int = 128,
+    tuning_bytes: int = 16384,
+    shard_bytes: int = 16 << 20,
+) -> ContextModel:
     """Count all of ``text``, in which null is empty and repeated rows count again, and tune the starting weights.
 
+    Each predictor gets a shard per ``shard_bytes`` of text, and every context is kept.
+
     The weights are those that online learning reaches on a sample of at most ``tuning_texts`` distinct whole texts of
     up to ``tuning_bytes`` each. The sample's own counts are left out meanwhile, or the mixer would learn to trust
     contexts that were seen only once. Without any text the model gives every bit even odds.
     """
+    ship_package(docs.sparkSession)
     texts = docs.select(whole_text().alias("text"))
-    counts = _split(_count(texts, predictors), predictors)
+    n_texts, n_bytes = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    shards = (n_bytes or 0) // shard_bytes + 1
+    counts = Scratch(docs.sparkSession).materialize(_count(texts, predictors, shards))
+    even = np.full((GATES, 2, len(predictors)), 1.2 / len(predictors), np.float32)
+    model = ContextModel(predictors, shards, counts, even)
 
     eligible = texts.where(F.octet_length("text") <= tuning_bytes)
-    sample = hash_sample(eligible, "text", tuning_texts, population=docs.count()).toArrow()["text"].combine_chunks()
-    weights = _tuned_weights(sample, predictors, counts)
-    return _mixer(predictors, counts, weights)
+    sample = hash_sample(eligible, "text", tuning_texts, population=n_texts).toArrow()["text"].combine_chunks()
+    mixer = model.mixer(sample, leave_out=True)
+    for _ in range(_TUNING_PASSES):
+        mixer = replace(mixer, weights=mixer.code(sample).weights)
+    return replace(model, weights=mixer.weights)
 
 
-def score_bits(docs: DataFrame, model: Mixer) -> DataFrame:
+def score_bits(docs: DataFrame, model: ContextModel) -> DataFrame:
     """Add the ``bits`` that the model needs for the whole ``text`` and its end mark, and ``bits_per_byte``.
 
-    ``2 ** -bits`` is a probability over all texts. A null text is empty and has only the end mark. Rows are treated one
-    by one, so repeated rows stay and no rows give no rows. The new columns replace those of the same names.
+    ``2 ** -bits`` is a probability over all texts. A null text is empty and has only the end mark, and ``doc_id`` may
+    be null. Repeated rows stay and no rows give no rows. The new columns replace those of the same names.
     """
-    packed = docs.sparkSession.sparkContext.broadcast(zstandard.compress(pickle.dumps(model), 1))
-
-    def prepare() -> Callable[[pa.Array], pa.Array]:
-        mixer = pickle.loads(zstandard.decompress(packed.value))
+    key = spare_name()
+    keyed = docs.drop("bits", "bits_per_byte").withColumn(key, document_key())
+    return keyed.join(bits_by_document(docs, model, key), key, "left").drop(key)
 
-        def score(texts: pa.Array) -> pa.Array:
-            bits = mixer.code(texts).bits
-            return record(bits=bits, bits_per_byte=bits / (pc.binary_length(texts).to_numpy() + 1))
 
-        return score
+def bits_by_document(docs: DataFrame, model: ContextModel, key: str) -> DataFrame:
+    """The columns that ``score_bits`` adds, once for each ``document_key``, which is in the column ``key``."""
+    spark, layout, weights = docs.sparkSession, model.layout, model.weights
 
-    return with_fields(docs, map_texts(docs.sparkSession, prepare, "bits double, bits_per_byte double"))
-
-
-def _count(texts: DataFrame, predictors: tuple[Predictor, ...]) -> np.ndarray:
-    """The counts of all predictors, end to end."""
-    ship_package(texts.sparkSession)
-    size = sum(predictor.size for predictor in predictors)
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in chunks(batch["text"], _BLOCK_BYTES):
+                shards, pairs, _ = zip(*_dealt(batch["text"][chunk], *layout))
+                texts = [*[None] * len(shards), zstandard.compress(pickle.dumps(batch[chunk].to_pydict()), 1)]
+                columns = {"shard": [*shards, None], "pairs": [*pairs, None], "texts": texts}
+                yield pa.record_batch({"block": [uuid.uuid4().hex] * len(texts)} | columns)
+
+    def score(block: pa.Table) -> pa.Table:
+        rows = pickle.loads(zstandard.decompress(block["texts"].drop_null()[0].as_py()))
+        texts = pa.array(rows.pop("text"))
+        answers = block.drop_columns("texts").drop_null().to_pylist()
+        bits = _mixer(answers, *layout, weights).code(texts).bits
+        return pa.table(rows | {"bits": bits, "bits_per_byte": bits / (pc.binary_length(texts).to_numpy() + 1)})
+
+    with Scratch(spark) as scratch:
+        keyed = docs.select(document_key().alias(key), whole_text().alias("text"))
+        blocks = scratch.materialize(keyed.mapInArrow(cut, _BLOCKS))
+        asked = blocks.where("shard IS NOT NULL").selectExpr("block", "shard", "pairs", "CAST(NULL AS binary) AS own")
+        waiting = blocks.where("shard IS NULL").select("block", "texts")
+        met = _answers(model.counts, asked).unionByName(waiting, allowMissingColumns=True)
+        scores = met.groupBy("block").applyInArrow(score, f"{key} string, bits double, bits_per_byte double")
+        return Scratch(spark).materialize(scores.dropDuplicates([key]))
+
+
+def _dealt(texts: pa.Array, predictors: tuple[Predictor, ...], shards: int) -> Iterator[tuple[int, bytes, bytes]]:
+    """By shard, the texts' distinct pairs and their counts."""
+    for number, (pairs, counts) in enumerate(count_pairs(texts, predictors)):
+        shard_of = scatter(pairs >> 8, 32) % shards
+        order = np.argsort(shard_of.astype(np.min_scalar_type(shards)), kind="stable")
+        for places in np.split(order, np.flatnonzero(np.diff(shard_of[order], prepend=-1)))[1:]:
+            yield number * shards + int(shard_of[places[0]]), _packed(pairs[places]), _packed(counts[places])
+
+
+def _count(texts: DataFrame, predictors: tuple[Predictor, ...], shards: int) -> DataFrame:
+    """A row for each shard that has any counts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(size, np.int64)
         for batch in batches:
-            for chunk in chunks(batch["text"], CHUNK_BYTES):
-                count_cells(batch["text"][chunk], predictors, _split(counts, predictors))
-        stripes = np.split(counts, range(_STRIPE_CELLS, size, _STRIPE_CELLS))
-        return _stripe_rows({number: stripe for number, stripe in enumerate(stripes) if stripe.any()})
+            for chunk in chunks(batch["text"], _BLOCK_BYTES):
+                columns = zip(*_dealt(batch["text"][chunk], predictors, shards))
+                yield pa.record_batch(dict(zip(("shard", "pairs", "counts"), columns)))
 
-    of_tasks = texts.mapInArrow(count, _STRIPE).withColumn("branch", F.floor(F.spark_partition_id() / _TASKS_PER_SUM))
-    of_branches = of_tasks.repartition("stripe", "branch").mapInArrow(_add_stripes, _STRIPE)
-    totals = np.zeros(size, np.float32)
-    for number, packed in of_branches.repartition("stripe").mapInArrow(_add_stripes, _STRIPE).collect():
-        totals[number * _STRIPE_CELLS : (number + 1) * _STRIPE_CELLS] = _unpacked(packed)
-    return totals
+    def add(parts: pa.Table) -> pa.Table:
+        total = Counts(*([_unpacked(part.as_py()) for part in parts[name]] for name in ("pairs", "counts")))
+        sums = {"pairs": [_packed(total.pairs)], "counts": [_packed(total.counts)]}
+        return pa.table({"shard": parts["shard"][:1]} | sums)
 
+    return texts.mapInArrow(count, _COUNTS).groupBy("shard").applyInArrow(add, _COUNTS)
 
-def _add_stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    sums: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for number, packed in zip(batch["stripe"].to_pylist(), batch["counts"]):
-            sums[number] = sums.get(number, 0) + _unpacked(packed.as_py())
-    return _stripe_rows(sums)
 
+def _answers(counts: DataFrame, asked: DataFrame) -> DataFrame:
+    """The predictions for each row of ``pairs``. A shard's counts come first, and the questions stream past them."""
 
-def _stripe_rows(stripes: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
-    for number, counts in stripes.items():
-        yield pa.record_batch({"stripe": np.int32([number]), "counts": [zstandard.compress(counts.tobytes(), 1)]})
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, rows in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("shard")):
+            known, questions, n_pairs = Counts(), [], 0
+            for row in rows:
+                pairs = _unpacked(row["pairs"])
+                if row["block"] is None:
+                    known = Counts([pairs], [_unpacked(row["counts"])])
+                elif row["own"] is not None:
+                    others = Counts([known.pairs, pairs], [known.counts, -_unpacked(row["own"])])
+                    yield _answer_together(others, [(row, pairs)])
+                else:
+                    questions.append((row, pairs))
+                    n_pairs += len(pairs)
+                if n_pairs >= _PAIRS_AT_ONCE:
+                    yield _answer_together(known, questions)
+                    questions, n_pairs = [], 0
+            if questions:
+                yield _answer_together(known, questions)
 
+    by_shard = counts.unionByName(asked, allowMissingColumns=True).repartition("shard")
+    return by_shard.sortWithinPartitions("shard", F.asc_nulls_first("block")).mapInArrow(answer, _ANSWERS)
 
-def _unpacked(packed: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(packed), np.int64)
 
+def _answer_together(known: Counts, questions: list[tuple[dict, np.ndarray]]) -> pa.RecordBatch:
+    rows, pairs = zip(*questions)
+    distinct, places = np.unique(np.concatenate(pairs), return_inverse=True)
+    of_rows = np.split(places, offsets_of([len(of_row) for of_row in pairs])[1:-1])
+    columns = {name: [row[name] for row in rows] for name in ("block", "shard", "pairs")}
+    for name, predicted in zip(("log_odds", "is_familiar"), known.predict(distinct)):
+        columns[name] = [_packed(predicted.take(of_row)) for of_row in of_rows]
+    return pa.record_batch(columns)
 
-def _split(counts: np.ndarray, predictors: tuple[Predictor, ...]) -> list[np.ndarray]:
-    return np.split(counts, offsets_of([predictor.size for predictor in predictors])[1:-1])
 
+def _mixer(answers: list[dict], predictors: tuple[Predictor, ...], shards: int, weights: np.ndarray) -> Mixer:
+    def gathered(number: int, name: str) -> np.ndarray:
+        parts = (_unpacked(row[name]) for row in answers if row["shard"] // shards == number)
+        return np.concatenate([np.zeros(0, np.uint64), *parts])
 
-def _mixer(predictors: tuple[Predictor, ...], counts: list[np.ndarray], weights: np.ndarray) -> Mixer:
-    is_familiar = counts[-1].reshape(-1, VALUES).sum(axis=1) >= _FAMILIAR_COUNT
-    return Mixer(predictors, [log_odds_table(table) for table in counts], is_familiar, weights)
+    names = "pairs", "log_odds", "is_familiar"
+    tables = [Predictions(*(gathered(number, name) for name in names)) for number in range(len(predictors))]
+    return Mixer(predictors, tables, weights)
 
 
-def _tuned_weights(sample: pa.Array, predictors: tuple[Predictor, ...], counts: list[np.ndarray]) -> np.ndarray:
-    others = [np.zeros_like(table) for table in counts]
-    count_cells(sample, predictors, others)
-    for table, own in zip(counts, others):
-        np.maximum(table - own, 0, out=own)
-    mixer = _mixer(predictors, others, np.full((GATES, 2, len(predictors)), 1.2 / len(predictors), np.float32))
-    for _ in range(_TUNING_PASSES):
-        mixer = replace(mixer, weights=mixer.code(sample).weights)
-    return mixer.weights
+def _packed(numbers: np.ndarray) -> bytes:
+    """The numbers' first bytes, then their second and so on, which compresses far better than one after the other."""
+    return zstandard.compress(numbers.astype(np.uint64, copy=False).view(np.uint8).reshape(-1, 8).T.ravel(), 1)
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel()

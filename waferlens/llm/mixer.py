@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
 from waferlens.llm.batches import offsets_of, owners
-from waferlens.llm.bit_predictors import LOG_ODDS_STEP, Positions, Predictor, cells, segments
+from waferlens.llm.bit_predictors import LOG_ODDS_STEP, Predictions, Predictor, segments
 
 _STAGE_IN_WORD = np.array([0, 0, 1, 1, 1, 2, 2, 2, 2], np.uint8)
 GATES = 6
@@ -51,14 +51,13 @@ class Coding(NamedTuple):
 
 @dataclass(frozen=True)
 class Mixer:
-    """Predictors with their ``log_odds_table``, and the starting weights by gate, half-byte and predictor.
+    """Predictors with their predictions, and the starting weights by gate, half-byte and predictor.
 
-    ``is_familiar`` marks the well-filled slots of the last predictor.
+    The ``tables`` must hold every pair of the texts to be coded. The last one also feeds the gate.
     """
 
     predictors: tuple[Predictor, ...]
-    tables: list[np.ndarray]
-    is_familiar: np.ndarray
+    tables: list[Predictions]
     weights: np.ndarray
 
     def code(self, texts: pa.Array) -> Coding:
@@ -68,20 +67,20 @@ class Mixer:
         # Texts of similar length go together, so that few steps are taken for the sake of a single long lane.
         by_length = np.argsort(pc.binary_length(texts).to_numpy())
         for positions, offsets, text_of in segments(texts.take(by_length)):
-            is_familiar = self.is_familiar.take(self.predictors[-1].slots(positions))
+            found = [table.places(predictor.pairs(positions)) for predictor, table in zip(self.predictors, self.tables)]
+            is_familiar = self.tables[-1].is_familiar.take(found[-1])
             lanes = _Lanes(2 * _STAGE_IN_WORD.take(positions.in_word) + is_familiar, offsets)
-            lane_bits, weights = _mix(self._inputs(positions, lanes), lanes, self.weights[lanes.gate])
+            lane_bits, weights = _mix(self._inputs(found, lanes), lanes, self.weights[lanes.gate])
             np.add.at(bits, by_length[text_of[lanes.segment]], lane_bits)
             np.add.at(weight_sums, lanes.gate, weights * lanes.length[:, None, None])
             np.add.at(lengths, lanes.gate, lanes.length)
         return Coding(bits, (weight_sums / lengths[:, None, None]).astype(np.float32))
 
-    def _inputs(self, positions: Positions, lanes: _Lanes) -> np.ndarray:
+    def _inputs(self, found: list[np.ndarray], lanes: _Lanes) -> np.ndarray:
         """By block, half-byte, predictor and bit, the log-odds of the bit that occurs; 0 where a block is not full."""
-        arranged = Positions(*(column.take(lanes.places) for column in positions))
         inputs = np.empty((2, len(self.predictors), len(lanes.places)), np.uint32)
-        for number, half, places in cells(arranged, self.predictors):
-            self.tables[number].take(places, mode="wrap", out=inputs[half, number])
+        for number, (table, places) in enumerate(zip(self.tables, found)):
+            inputs[:, number] = table.log_odds.take(places.take(lanes.places)).view(np.uint32).reshape(-1, 2).T
         inputs = inputs.reshape(2, len(self.predictors), -1, _BLOCK_BYTES).transpose(2, 0, 1, 3)
         is_filled = np.arange(_BLOCK_BYTES) <= (lanes.length[:, None] - 1) % _BLOCK_BYTES
         inputs[lanes.last_blocks] *= is_filled[:, None, None]

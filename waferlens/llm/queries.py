@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waferlens.llm import bpe, context_mixing, language, mixing, near_duplicates, quality, search, toxicity, warc
-from waferlens.llm.corpus import in_fold, read_corpus_table
+from waferlens.llm.corpus import document_key, in_fold, read_corpus_table
 from waferlens.llm.licenses import scan_licenses
 from waferlens.llm.unigrams import score_unigrams
 from waferlens.session import Scratch
@@ -95,7 +95,8 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log10 probability of each document under context mixing and under unigrams, learnt from six sevenths."""
     docs, held_out = _documents(spark, data_dir).select("doc_id", "text"), in_fold(2, 7)
     training = docs.where(~held_out)
-    scored = score_unigrams(context_mixing.score_bits(docs, context_mixing.fit_context_model(training)), training)
+    bits = context_mixing.bits_by_document(docs, context_mixing.fit_context_model(training), "key")
+    scored = score_unigrams(docs.withColumn("key", document_key()), training).join(bits, "key")
     score = (F.col("bits") * -math.log10(2)).alias("score")
     baseline = ["n_tokens", "n_known", "train_tokens", "base_score"]
     return scored.select("doc_id", held_out.alias("held_out"), *baseline, score, "bits_per_byte")
