@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waferlens.session import ship_package
+from waferlens.session import ship_package, shuffle_width
 
 CHUNK_BYTES = 4 << 20
 
@@ -47,6 +47,13 @@ def owners(offsets: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
 
 
+def ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers from each start up to its stop, end to end, and for each the range that it belongs to."""
+    offsets = offsets_of(stops - starts)
+    range_of = owners(offsets)
+    return np.arange(offsets[-1]) + (starts - offsets[:-1])[range_of], range_of
+
+
 def chunks(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
     """Consecutive ranges of texts within ``max_bytes``. A longer text has a range to itself."""
     offsets = offsets_of(pc.binary_length(texts).to_numpy())
@@ -100,6 +107,20 @@ def map_texts(
     return F.arrow_udf(apply, return_type).asNondeterministic()(whole_text(name))
 
 
+def sum_of_batches(rows: DataFrame, summand: Callable[[pa.RecordBatch], np.ndarray], length: int) -> np.ndarray:
+    """The sum of a short vector that each batch of a written table gives, in one job without a shuffle.
+
+    One vector is collected per task, and there are no more tasks than the shuffle width, however large the table is.
+    """
+    ship_package(rows.sparkSession)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"total": [sum(map(summand, batches), np.zeros(length)).tobytes()]})
+
+    of_tasks = rows.coalesce(shuffle_width(rows.sparkSession)).mapInArrow(add, "total binary").collect()
+    return sum((np.frombuffer(row.total) for row in of_tasks), np.zeros(length))
+
+
 def count_words(docs: DataFrame, split: Callable[[pa.Array], Words], by: Sequence[str] = ()) -> DataFrame:
     """The columns ``by``, ``word`` and its number of occurrences ``n`` in ``text``.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ SCHEMAS = {
     "labels": "doc_id bigint, quality int, toxic int",
     "pages": "page_id bigint, url string, html string",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
+    "benchmark": "item_id bigint, text string",
 }
 
 # A word is a run of anything but ASCII white space.
@@ -44,3 +46,8 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     extended = rows.withColumn(spare, record)
     names = extended.schema[spare].dataType.names
     return extended.withColumns({name: F.col(spare)[name] for name in names}).drop(spare)
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute a value once. Written out inside an array function, it would be computed again for every element."""
+    return F.transform(F.array(value), use)[0]

@@ -9,27 +9,12 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
 from waferlens.llm.batches import offsets_of, record
-from waferlens.session import Scratch, ship_package, shuffle_width
-
-_QUERIES_PER_PRODUCT = 128
-_LARGEST_SCORE = 2**63 - 1
-_LARGEST_EXACT_DOUBLE = 2**53
-
-
-def is_finite_vector(vector: Column) -> Column:
-    """Whether a vector is there and has no null, NaN or infinite component."""
-    finite = F.forall(vector, lambda component: F.abs(component.cast("double")) < float("inf"))
-    return F.coalesce(finite, F.lit(False))
-
-
-def quantise(vector: Column, scale: int) -> Column:
-    """Each component times ``scale``, rounded down to a 64-bit integer. Null unless the vector is finite."""
-    return F.when(is_finite_vector(vector), F.transform(vector, lambda part: F.floor(part.cast("double") * scale)))
+from waferlens.llm.vectors import inner_products, is_finite_vector, merge_in_tree, number_type, tiles
+from waferlens.session import Scratch, ship_package
 
 
 def top_k(
@@ -53,27 +38,20 @@ def top_k(
     spark = candidates.sparkSession
     ship_package(spark)
     sides = (queries, candidates)
-    is_integer = all(isinstance(side.schema["embedding"].dataType.elementType, IntegralType) for side in sides)
-    number = "bigint" if is_integer else "double"
+    number = number_type(*sides)
     scratch = Scratch(spark)
     queries, candidates = (scratch.materialize(_usable(side, number)) for side in sides)
     blocks, shards = max(1, -(-queries.count() // block_rows)), max(1, -(-candidates.count() // shard_rows))
 
-    def tiles(side: DataFrame, own: str, own_count: int, other: str, other_count: int):
-        placed = side.withColumn(own, F.pmod(F.xxhash64("vec_id", "embedding"), own_count).cast("int"))
-        copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
-        # A tile is much work for its bytes, so the width is fixed against the merging of small partitions.
-        return copied.repartition(shuffle_width(spark), "block", "shard").groupBy("block", "shard")
-
     def search(key: tuple, block: pa.Table, shard: pa.Table) -> pa.Table:
         best = _best_of_tile(block, shard, k, exclude_own_id)
         return pa.table({"query_id": block["vec_id"], "branch": pa.repeat(key[1], len(block)), "best": best})
 
-    query_tiles = tiles(queries, "block", blocks, "shard", shards)
-    lists = query_tiles.cogroup(tiles(candidates, "shard", shards, "block", blocks)).applyInArrow(
+    lists = tiles(queries, blocks, candidates, shards).applyInArrow(
         search, f"query_id bigint, branch int, best array<struct<cost {number}, vec_id bigint>>"
     )
-    ranked = _merge_in_tree(lists, shards, k, fan_in).select("query_id", F.posexplode("best").alias("place", "found"))
+    merged = merge_in_tree(lists, ["query_id"], shards, k, fan_in)
+    ranked = merged.select("query_id", F.posexplode("best").alias("place", "found"))
     score = F.lit(0) - F.col("found.cost")
     return ranked.select("query_id", (F.col("place") + 1).alias("rank"), "found.vec_id", score.alias("score"))
 
@@ -83,29 +61,13 @@ def _usable(side: DataFrame, number: str) -> DataFrame:
     return usable.select(F.col("vec_id").cast("long"), F.col("embedding").cast(f"array<{number}>")).distinct()
 
 
-def _merge_in_tree(lists: DataFrame, branches: int, k: int, fan_in: int) -> DataFrame:
-    """Merge ``fan_in`` lists at a time. An entry's cost is its negated score, so the best entries sort first."""
-    best = F.slice(F.sort_array(F.flatten(F.collect_list("best"))), 1, k).alias("best")
-    merged = lists.groupBy("query_id", F.floor(F.col("branch") / fan_in).alias("branch")).agg(best)
-    return merged if branches <= fan_in else _merge_in_tree(merged, -(-branches // fan_in), k, fan_in)
-
-
 def _best_of_tile(block: pa.Table, shard: pa.Table, k: int, exclude_own_id: bool) -> pa.ChunkedArray:
     query_ids, ids = block["vec_id"].to_numpy(), shard["vec_id"].to_numpy()
-    left, right = _matrix(block["embedding"]), _matrix(shard["embedding"])
-    width, score_type = min(left.shape[1], right.shape[1]), left.dtype
-    working_type = _exact_type(left, right, width)
-    left, right = left[:, :width].astype(working_type), right[:, :width].astype(working_type)
-
     lists = []
-    for start in range(0, max(len(left), 1), _QUERIES_PER_PRODUCT):
-        strip = slice(start, start + _QUERIES_PER_PRODUCT)
-        costs = -left[strip] @ right.T
-        if working_type is object:
-            costs = costs.clip(-_LARGEST_SCORE, _LARGEST_SCORE).astype(np.int64)
-        barred = (query_ids[strip, None] == ids) & exclude_own_id
+    for strip, scores in inner_products(block["embedding"], shard["embedding"]):
+        costs, barred = -scores, (query_ids[strip, None] == ids) & exclude_own_id
         rows, columns = _cheapest(costs, ids, barred, k)
-        entries = record(cost=costs[rows, columns].astype(score_type), vec_id=ids[columns])
+        entries = record(cost=costs[rows, columns], vec_id=ids[columns])
         lists.append(pa.ListArray.from_arrays(offsets_of(np.bincount(rows, minlength=len(costs))), entries))
     return pa.chunked_array(lists)
 
@@ -121,20 +83,3 @@ def _cheapest(costs: np.ndarray, ids: np.ndarray, barred: np.ndarray, k: int) ->
     columns = columns[np.lexsort((ids[columns], costs[rows, columns], rows))]
     among_first = np.arange(len(rows)) - np.searchsorted(rows, rows) < k
     return rows[among_first], columns[among_first]
-
-
-def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
-    lists = vectors.combine_chunks()
-    lengths, values = lists.value_lengths().to_numpy(), lists.flatten().to_numpy()
-    matrix = np.zeros((len(lengths), lengths.max(initial=0)), values.dtype)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
-    return matrix
-
-
-def _exact_type(left: np.ndarray, right: np.ndarray, width: int) -> type:
-    """The fastest type in which no sum of these integers' products is rounded or overflows."""
-    if left.dtype.kind == "f":
-        return np.float64
-    left_size, right_size = (max(int(side.max(initial=0)), -int(side.min(initial=0))) for side in (left, right))
-    bound = width * left_size * right_size
-    return np.float64 if bound <= _LARGEST_EXACT_DOUBLE else np.int64 if bound <= _LARGEST_SCORE else object
