@@ -3,9 +3,9 @@ import random
 import re
 import string
 from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from tests.llm.support import documents, fold, odd_rows, prose, words
@@ -21,7 +21,11 @@ BASELINE = ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score"]
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return context_mixing.fit_context_model(documents(spark, TRAINING).repartition(5), SMALL)
+    return context_mixing.fit_context_model(documents(spark, TRAINING).repartition(5))
+
+
+def bits_of(spark, texts, model):
+    return [row.bits for row in context_mixing.score_bits(documents(spark, texts), model).orderBy("doc_id").collect()]
 
 
 def context(data, place, predictor):
@@ -29,6 +33,7 @@ def context(data, place, predictor):
     return before.rjust(predictor.order, b"\0") if predictor.order else re.split(rb"[\0- ]", before)[-1]
 
 
+@cache
 def followers(predictor):
     counts = defaultdict(Counter)
     for data in map(str.encode, TRAINING):
@@ -37,33 +42,64 @@ def followers(predictor):
     return counts
 
 
+@cache
+def odds_of_one(predictor, before, byte, left_out=0):
+    """For each bit, the log-odds that it is 1 after the byte's earlier bits, and how often the context occurs."""
+    after, odds = followers(predictor)[before] - Counter({byte: left_out}), []
+    for bit in range(8):
+        if_one = byte >> (7 - bit) | 1
+        one, zero = (sum(after[b] for b in after if b >> (7 - bit) == start) for start in (if_one, if_one - 1))
+        odds.append(max(-127, min(round(math.log((one + 0.1) / (zero + 0.1)) / bit_predictors.LOG_ODDS_STEP), 127)))
+    return odds, after.total()
+
+
+@cache
+def odds_of_recalled(expected, byte):
+    still_right = [expected is not None and expected >> (8 - bit) == byte >> (8 - bit) for bit in range(8)]
+    signs = [2 * (expected >> (7 - bit) & 1) - 1 if still_right[bit] else 0 for bit in range(8)]
+    return [sign * bit_predictors.RECALL_STEPS for sign in signs]
+
+
+def inputs_by_byte(model, text, left_out=0):
+    """The gate, the predictors' log-odds of a 1 for each bit, and the byte."""
+    data, last_after = text.encode(), {}
+    for place, byte in enumerate([*data, 0xFF]):
+        counted = [odds_of_one(one, context(data, place, one), byte, left_out) for one in model.predictors]
+        recent = [context(data, place, recall) for recall in model.recalls]
+        recalled = [odds_of_recalled(last_after.get(before), byte) for before in recent]
+        last_after.update(dict.fromkeys(recent, byte))
+        in_word = len(context(data, place, Predictor(None)))
+        gate = 2 * ((in_word >= 2) + (in_word >= 5)) + (counted[-1][1] >= 16)
+        yield gate, [odds for odds, _ in counted] + recalled, byte
+
+
+def as_arrays(block):
+    """By byte and bit, the predictors' inputs and the bit."""
+    inputs = np.array([odds for odds, _ in block]).swapaxes(1, 2) * bit_predictors.LOG_ODDS_STEP
+    return inputs, np.unpackbits(np.uint8([byte for _, byte in block])[:, None], axis=1)
+
+
 def bit_by_bit(model, text):
     """The coder in its textbook form: it predicts that a bit is 1 before it looks at the bit."""
-    ((positions, _, _),) = bit_predictors.segments(pa.array([text]))
-    counts = [followers(predictor) for predictor in model.predictors]
-    weights, corrections = model.weights.astype(float), defaultdict(float)
-    pending, bits = defaultdict(list), 0.0
-    for place, byte in enumerate([*text.encode(), 0xFF]):
-        seen = [known[context(text.encode(), place, predictor)] for known, predictor in zip(counts, model.predictors)]
-        gate = 2 * int(mixer._STAGE_IN_WORD[positions.in_word[place]]) + (seen[-1].total() >= 16)
-        for bit in range(8):
-            half, if_one = bit // 4, byte >> (7 - bit) | 1
-            inputs = []
-            for after in seen:
-                one, zero = (sum(after[b] for b in after if b >> (7 - bit) == start) for start in (if_one, if_one - 1))
-                steps = round(math.log((one + 0.1) / (zero + 0.1)) / bit_predictors.LOG_ODDS_STEP)
-                inputs.append(max(-127, min(steps, 127)) * bit_predictors.LOG_ODDS_STEP)
-            mixed = np.clip(weights[gate, half] @ inputs, -12, 12)
-            chance = 1 / (1 + math.exp(-mixed - corrections[gate, round(mixed)]))
-            actual = byte >> (7 - bit) & 1
-            bits -= math.log2(chance if actual else 1 - chance)
-            pending[gate].append((half, np.array(inputs), round(mixed), actual - chance))
-        if len(pending[gate]) == 8 * mixer._BLOCK_BYTES:
-            for half, inputs, entry, error in pending.pop(gate):
-                weights[gate, half] += mixer._WEIGHT_RATE * error * inputs
-                corrections[gate, entry] += mixer._MAP_RATE * error
-                corrections[gate, -entry] -= mixer._MAP_RATE * error
-    return bits
+    weights, corrections, pending = model.weights.astype(float), np.zeros((6, 25)), defaultdict(list)
+
+    def code_and_learn(gate):
+        inputs, actual = as_arrays(pending.pop(gate))
+        mixed = (inputs * weights[gate].repeat(4, axis=0)).sum(axis=2).clip(-12, 12)
+        entries = mixed.round().astype(int)
+        chance = 1 / (1 + np.exp(-mixed - corrections[gate, entries]))
+        error = actual - chance
+        weights[gate] += mixer._WEIGHT_RATE * (error[..., None] * inputs).sum(axis=0).reshape(2, 4, -1).sum(axis=1)
+        for sign in (1, -1):
+            np.add.at(corrections[gate], sign * entries, sign * mixer._MAP_RATE * error)
+        return -np.log2(np.where(actual, chance, 1 - chance)).sum()
+
+    bits = 0.0
+    for gate, odds, byte in inputs_by_byte(model, text):
+        pending[gate].append((odds, byte))
+        if len(pending[gate]) == mixer._BLOCK_BYTES:
+            bits += code_and_learn(gate)
+    return bits + sum(map(code_and_learn, list(pending)))
 
 
 def unigram_scores(rows, training):
@@ -75,17 +111,21 @@ def unigram_scores(rows, training):
         yield doc_id, len(seen), sum(map(bool, seen)), total, score
 
 
-def test_batched_coding_equals_coding_bit_by_bit(model):
+def test_batched_coding_equals_coding_bit_by_bit(spark, model):
     texts = [prose(100, 250), "", prose(101, 120, "de"), "a" * 700, "😀\x00"]
-    assert model.code(pa.array(texts)).bits == pytest.approx([bit_by_bit(model, text) for text in texts], rel=1e-3)
+    assert bits_of(spark, texts, model) == pytest.approx([bit_by_bit(model, text) for text in texts], rel=1e-3)
+
+
+def test_a_text_of_a_megabyte_is_coded_without_a_break(spark, model):
+    text = prose(106, 150_000) + prose(107, 8000, "de")
+    assert len(text.encode()) > 1_000_000
+    assert bits_of(spark, [text], model) == pytest.approx([bit_by_bit(model, text)], rel=1e-4)
 
 
 def test_counts_over_partitions_equal_counts_in_one_place(model):
-    stored = model.counts.orderBy("shard").collect()
-    for row, (pairs, counts) in zip(stored, bit_predictors.count_pairs(pa.array(TRAINING), SMALL), strict=True):
-        assert counts.sum() == sum(len(text) + 1 for text in TRAINING)
-        assert np.array_equal(context_mixing._unpacked(row.pairs), pairs)
-        assert np.array_equal(context_mixing._unpacked(row.counts), counts)
+    stored = [sorted(divmod(follower, 256) for follower in row.followers) for row in model.counts.collect()]
+    counted = [after for predictor in model.predictors for after in followers(predictor).values() if after]
+    assert sorted(stored) == sorted(sorted((n, byte) for byte, n in after.items()) for after in counted)
 
 
 def test_unseen_contexts_get_no_counts_however_many_others_there_are(spark):
@@ -94,25 +134,37 @@ def test_unseen_contexts_get_no_counts_however_many_others_there_are(spark):
     crowd = ["".join(draw.choices(string.ascii_letters, k=50_000)) for _ in range(20)]
     fitted = context_mixing.fit_context_model(documents(spark, crowd), context_mixing.PREDICTORS[2:3])
     digits = "".join(draw.choices(string.digits, k=60))
-    start, whole = fitted.code(pa.array([digits[:10], digits])).bits
+    start, whole = bits_of(spark, [digits[:10], digits], fitted)
     assert whole - start == pytest.approx(8 * 50, abs=0.01)
 
 
-def test_scores_do_not_depend_on_shards_or_blocks(spark, model):
-    sharded = context_mixing.fit_context_model(documents(spark, TRAINING), SMALL, shard_bytes=10_000)
+@pytest.mark.parametrize("broadcast_pairs", [0, 20_000])
+def test_scores_do_not_depend_on_the_broadcast_or_on_blocks(spark, model, configure, broadcast_pairs):
     texts = [prose(n, 200) for n in range(50, 70)]
-    scored = context_mixing.score_bits(documents(spark, texts).repartition(4), sharded).orderBy("doc_id").collect()
-    assert sharded.shards > 5 and [row.bits for row in scored] == pytest.approx(model.code(pa.array(texts)).bits)
-
-
-def test_texts_that_are_left_out_do_not_predict_themselves(model):
-    tables = model.mixer(pa.array(TRAINING), leave_out=True).tables
-    assert not any(table.log_odds.any() or table.is_familiar.any() for table in tables)
+    expected = bits_of(spark, texts, model)
+    configure({"spark.sql.shuffle.partitions": "3"})
+    joined = context_mixing.fit_context_model(documents(spark, TRAINING), broadcast_pairs=broadcast_pairs)
+    assert 0.9 * broadcast_pairs <= len(joined.frequent.value.pairs) <= broadcast_pairs < len(model.frequent.value.pairs)
+    assert bits_of(spark, texts, joined) == pytest.approx(expected)
+
+
+def test_the_weights_are_the_best_for_all_training_bytes_predicted_without_their_own_count(model):
+    by_gate = defaultdict(list)
+    for gate, odds, byte in (found for text in TRAINING for found in inputs_by_byte(model, text, left_out=1)):
+        by_gate[gate].append((odds[:4], byte))
+    for gate, half in np.ndindex(6, 2):
+        if by_gate[gate]:
+            inputs, actual = (part[:, 4 * half : 4 * half + 4] for part in as_arrays(by_gate[gate]))
+            inputs, weights = inputs.reshape(-1, 4), model.weights[gate, half, :4]
+            chance, pull = 1 / (1 + np.exp(-inputs @ weights)), context_mixing._PRIOR_STRENGTH
+            gradient = (actual.ravel() - chance) @ inputs - pull * (weights - 0.3)
+            curvature = (inputs.T * chance * (1 - chance)) @ inputs + pull * np.eye(4)
+            assert np.abs(np.linalg.solve(curvature, gradient)).max() < 0.005
 
 
 def test_a_pair_gets_the_odds_of_each_bit_after_the_bits_before():
     pairs = np.uint64([0b1010, 0b1011, 0b1100, 0b0000]) << 4
-    predicted, _ = bit_predictors.Counts([pairs], [np.uint64([300, 100, 200, 50])]).predict(pairs[:1])
+    predicted, _ = bit_predictors.Counts(pairs, np.array([300, 100, 200, 50])).predict(pairs[:1])
     odds = predicted.view(np.int8)[:4] * bit_predictors.LOG_ODDS_STEP
     assert odds == pytest.approx(np.log([600 / 50, 400 / 200, 400 / 0.1, 300 / 100]), abs=0.05)
 
@@ -124,9 +176,9 @@ def test_familiar_text_is_cheap_and_the_mixer_adapts_to_foreign_text(spark, mode
     assert familiar < 2.5 < long_foreign < 0.8 * short_foreign
 
 
-def test_the_end_of_a_very_long_text_counts(model):
+def test_the_end_of_a_very_long_text_counts(spark, model):
     text = prose(104, 120_000)
-    whole, longer = model.code(pa.array([text, text + prose(105, 100, "fr")])).bits
+    whole, longer = bits_of(spark, [text, text + prose(105, 100, "fr")], model)
     assert 1.5 < whole / len(text) < 2.5 and longer > whole + 2000
 
 

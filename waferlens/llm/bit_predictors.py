@@ -1,163 +1,247 @@
-"""Context predictors of the next bit, from counts that keep contexts apart.
+"""Predictors of the next bit: from the corpus's counts of a context, and from the text so far.
 
-A text is its UTF-8 bytes and an end mark. Each predictor turns some of the bytes before a position into a 56-bit key.
-That key and the byte at the position form a pair, which is one number. Among sorted pairs, those that share a context
-and the first bits of their byte lie together, so their counts give the odds of each bit after the bits before it.
+A text is its UTF-8 bytes and an end mark. The *situation* of a byte is one 64-bit number. From the top, it holds the
+five bytes before it (the latest first), a 16-bit hash of up to three earlier bytes of the same word, and the byte.
+
+Every predictor's context is a part of that, so counting situations counts for all predictors at once. A context and
+the byte that follows it form a *pair*. Among sorted pairs, those that share a context and the first bits of their
+byte lie together, so their counts give the odds of each bit after the bits before it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from waferlens.llm.batches import bytes_of, offsets_of, owners
+from waferlens.llm.batches import bytes_of, chunks, offsets_of
 
-# Log-odds are stored in one signed byte, in steps of this size.
+# Log-odds are stored in one signed byte, in steps of this size. Those of a byte's eight bits fill one word.
 LOG_ODDS_STEP = 1 / 12
+# The log-odds, in steps, that a recalled byte gives to each of its bits.
+RECALL_STEPS = 18
+GATES = 6
 
 # This byte never occurs in UTF-8.
 _END_MARK = 0xFF
 _PSEUDO_COUNT = 0.1
 _FAMILIAR_COUNT = 16
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_LAST_BYTES = np.array([(1 << 64) - (1 << (64 - 8 * count)) for count in range(9)], np.uint64)
-_SEGMENT_BYTES = 1 << 18
+_EXACT_BYTES = 5
+# Where a word's context has its hash, that of a fixed order has a mark below this, so one table holds both.
+_LEAST_HASH = 8
+_PAIR_MASKS = np.array([(1 << 64) - (1 << (64 - 8 * count)) | 0xFF for count in range(_EXACT_BYTES + 1)], np.uint64)
+_WORD_MASKS = np.append(_PAIR_MASKS[:-1], ~np.uint64(0))
+_STAGE_IN_WORD = np.array([0, 0, 1, 1, 1, 2], np.uint8)
+# Long arrays are worked on in slices that stay in the processor's cache.
+_SLICE = 1 << 16
+
+
+@dataclass(frozen=True)
+class Predictor:
+    """Knows what follows the last ``order`` bytes in the corpus or, if that is None, up to eight of the word so far."""
 
+    order: int | None
 
-class Positions(NamedTuple):
-    """Bytes to predict, each with the eight before it (the latest on top) and how many of those are in its word."""
+    def __post_init__(self):
+        if self.order not in (None, *range(_EXACT_BYTES + 1)):
+            raise ValueError(f"The order must be None or from 0 to {_EXACT_BYTES}")
 
-    value: np.ndarray
-    history: np.ndarray
-    in_word: np.ndarray
+    def pairs(self, situations: np.ndarray) -> np.ndarray:
+        """The pair in each situation."""
+        if self.order is None:
+            return situations & _WORD_MASKS.take(_in_word(situations))
+        return situations & _PAIR_MASKS[self.order] | np.uint64((self.order + 1) << 8)
 
 
 @dataclass(frozen=True)
-class Predictor:
-    """Looks at the last ``order`` bytes, or at the word so far if that is None."""
+class Recall:
+    """Expects the byte that followed the last ``order`` bytes, 1 or 2, when they last occurred in the same text."""
+
+    order: int
+
+    def __post_init__(self):
+        if self.order not in (1, 2):
+            raise ValueError("The order must be 1 or 2")
+
+    def log_odds(self, situations: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """For the situations of texts that start at these offsets, the log-odds of the bits that occur."""
+        contexts = (situations >> np.uint64(64 - 8 * self.order)).astype(np.uint16)
+        order = np.argsort(contexts, kind="stable")
+        marks = np.repeat(np.arange(len(offsets) - 1) << 24, np.diff(offsets))
+        marks |= contexts.astype(np.int32) << 8 | situations.astype(np.uint8)
+        marks = marks.take(order)
+        # Neighbours of the same text and context differ only in the bits that were expected wrongly.
+        wrong_bits = np.full(len(situations), 256, np.uint16)
+        wrong_bits[order[1:]] = np.minimum(marks[1:] ^ marks[:-1], 256).astype(np.uint16)
+        return _RECALLED.take(wrong_bits)
 
-    order: int | None
 
-    def pairs(self, positions: Positions) -> np.ndarray:
-        """The pair at each position. Up to seven bytes are their own key; an eighth is hashed over all 56 bits."""
-        length = positions.in_word if self.order is None else self.order
-        context = positions.history >> np.uint8(64 - 8 * length)
-        if self.order in (None, 8):
-            context ^= (context >> 56) * _MULTIPLIER
-        context <<= 8
-        context |= positions.value
-        return context
+def _recalled(wrong_bits: int) -> list[int]:
+    """A recalled byte speaks for the bits before the first wrong one, against that one, and says nothing after it."""
+    return ([RECALL_STEPS] * (8 - wrong_bits.bit_length()) + [-RECALL_STEPS] + [0] * 7)[:8]
+
+
+_RECALLED = np.array([*map(_recalled, range(256)), [0] * 8], np.int8).view(np.uint64).ravel()
 
 
 class Counts:
-    """How often each pair occurs, from lists in which a pair may come several times."""
+    """How often each pair occurs, from a list in which a pair may come several times."""
 
-    def __init__(self, pairs: Sequence[np.ndarray] = (), counts: Sequence[np.ndarray] = ()):
-        pairs, counts = (np.concatenate([np.zeros(0, np.uint64), *parts]) for parts in (pairs, counts))
-        order = np.argsort(pairs, kind="stable")
-        self.pairs, offsets = _runs(pairs[order])
-        self._before = offsets_of(counts[order])[offsets]
+    def __init__(self, pairs: np.ndarray, counts: np.ndarray):
+        self.pairs, counts = add_up(pairs, counts)
+        self._before = offsets_of(counts)
 
-    @property
-    def counts(self) -> np.ndarray:
-        """The sum for each of the sorted, distinct ``pairs``."""
-        return np.diff(self._before).view(np.uint64)
+    def knows_context(self, pairs: np.ndarray) -> np.ndarray:
+        """Whether anything follows each pair's context."""
+        if not len(self.pairs):
+            return np.zeros(len(pairs), bool)
+        return self.pairs.take(np.searchsorted(self.pairs, pairs >> 8 << 8), mode="clip") ^ pairs < 256
 
-    def predict(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per pair, the log-odds of its bits as eight signed bytes in one word, and whether its context is familiar.
+    def predict(self, pairs: np.ndarray, left_out: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """Per pair, the log-odds of its bits and whether its context is familiar, without so many of its occurrences.
 
         A bit has even odds if its context was never followed by the bits before it.
         """
+        pairs, places = np.unique(pairs, return_inverse=True)
         odds = np.empty((len(pairs), 8), np.int8)
         low, high = self._below(pairs >> 8 << 8), self._below(pairs | 0xFF, "right")
-        is_familiar = high - low >= _FAMILIAR_COUNT
+        is_familiar = high - low - left_out >= _FAMILIAR_COUNT
         for bit in range(8):
             leading = pairs >> (7 - bit)
             middle, is_one = self._below((leading | 1) << (7 - bit)), (leading & 1).astype(bool)
-            for_one = np.rint(np.log((high - middle + _PSEUDO_COUNT) / (middle - low + _PSEUDO_COUNT)) / LOG_ODDS_STEP)
-            odds[:, bit] = np.where(is_one, for_one, -for_one).clip(-127, 127)
-            low, high = np.where(is_one, middle, low), np.where(is_one, high, middle)
-        return odds.view(np.uint64).ravel(), is_familiar
+            either, low, high = high - low, np.where(is_one, middle, low), np.where(is_one, high, middle)
+            ratio = (high - low - left_out + _PSEUDO_COUNT) / (either - (high - low) + _PSEUDO_COUNT)
+            odds[:, bit] = np.rint(np.log(ratio) / LOG_ODDS_STEP).clip(-127, 127)
+        return odds.view(np.uint64).take(places), is_familiar.take(places)
 
     def _below(self, pairs: np.ndarray, side: str = "left") -> np.ndarray:
         return self._before.take(np.searchsorted(self.pairs, pairs, side))
 
 
-class Predictions:
-    """What ``Counts.predict`` gives for some distinct pairs, with an index by pair."""
-
-    def __init__(self, pairs: np.ndarray, log_odds: np.ndarray, is_familiar: np.ndarray):
-        order = np.argsort(pairs, kind="stable")
-        self._pairs, self.log_odds, self.is_familiar = pairs[order], log_odds[order], is_familiar[order].astype(bool)
-        self._bits = (4 * len(pairs) + 1).bit_length()
-        self._guesses = np.zeros(1 << self._bits, np.int32)
-        self._guesses[scatter(self._pairs, self._bits)] = np.arange(len(pairs))
-
-    def places(self, pairs: np.ndarray) -> np.ndarray:
-        """Where these pairs are held. Those that lost their slot in the index to another are searched for."""
-        places = self._guesses.take(scatter(pairs, self._bits))
-        missed = np.flatnonzero(self._pairs.take(places) != pairs)
-        places[missed] = np.searchsorted(self._pairs, pairs[missed])
-        return places
+class FrequentCounts(Counts):
+    """Counts that every task asks about, with the predictions for their own pairs worked out beforehand."""
 
+    def __init__(self, pairs: np.ndarray, counts: np.ndarray):
+        super().__init__(pairs, counts)
+        self._log_odds, self._is_familiar = np.empty(len(self.pairs), np.uint64), np.empty(len(self.pairs), bool)
+        for some in slices(len(self.pairs)):
+            self._log_odds[some], self._is_familiar[some] = self.predict(self.pairs[some])
 
-def scatter(keys: np.ndarray, bits: int) -> np.ndarray:
-    """A hash of so many bits."""
-    hashes = keys * _MULTIPLIER
-    hashes >>= 64 - bits
-    return hashes.view(np.int64)
+    def predict_with(self, rare: Counts, pairs: np.ndarray, left_out: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """As ``predict``, taking the contexts that are not known here from ``rare``."""
+        if left_out or not len(self.pairs):
+            missing = np.arange(len(pairs))
+            log_odds, is_familiar = np.empty(len(pairs), np.uint64), np.empty(len(pairs), bool)
+        else:
+            places = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
+            missing = np.flatnonzero(self.pairs.take(places) != pairs)
+            log_odds, is_familiar = self._log_odds.take(places), self._is_familiar.take(places)
+        is_here = self.knows_context(pairs[missing])
+        for counts, wanted in ((self, missing[is_here]), (rare, missing[~is_here])):
+            if len(wanted):
+                log_odds[wanted], is_familiar[wanted] = counts.predict(pairs[wanted], left_out)
+        return log_odds, is_familiar
 
 
-def segments(texts: pa.Array) -> Iterator[tuple[Positions, np.ndarray, np.ndarray]]:
-    """All positions of the texts, in groups of bounded size, with the offsets of the segments and their texts' numbers.
+class Predictions:
+    """For sorted, distinct situations, each predictor's ``log_odds`` and the ``gate``; a last row has even odds.
 
-    A text is one segment or, if it is very long, several, each of which starts without a history.
+    The gate tells how far into a word the byte is, and whether the last predictor's context is familiar.
     """
-    data, text_offsets = bytes_of(texts)
-    data = np.insert(data, text_offsets[1:], _END_MARK)
-    text_offsets = text_offsets + np.arange(len(text_offsets))
-    first_segments = offsets_of(-(-np.diff(text_offsets) // _SEGMENT_BYTES))
-    text_of = owners(first_segments)
-    starts = text_offsets[text_of] + (np.arange(len(text_of)) - first_segments[text_of]) * _SEGMENT_BYTES
-    bounds = np.append(starts, len(data))
-    cuts = np.append(np.unique(starts // _SEGMENT_BYTES, return_index=True)[1], len(starts))
-    for first, stop in zip(cuts, cuts[1:]):
-        offsets = bounds[first : stop + 1] - bounds[first]
-        yield _positions(data[bounds[first] : bounds[stop]], offsets), offsets, text_of[first:stop]
-
-
-def count_pairs(texts: pa.Array, predictors: tuple[Predictor, ...]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """By predictor, the sorted, distinct pairs of the texts and how often each occurs."""
-    groups = [positions for positions, _, _ in segments(texts)]
-    starts = offsets_of([len(positions.value) for positions in groups])
-    pairs = np.empty(starts[-1], np.uint64)
-    for predictor in predictors:
-        for positions, start, stop in zip(groups, starts, starts[1:]):
-            pairs[start:stop] = predictor.pairs(positions)
-        pairs.sort()
-        distinct, offsets = _runs(pairs)
-        yield distinct, np.diff(offsets).view(np.uint64)
-
-
-def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct values, and the offsets of their runs."""
+
+    def __init__(
+        self,
+        situations: np.ndarray,
+        predictors: Sequence[Predictor],
+        frequent: FrequentCounts,
+        rare: Counts,
+        left_out: int = 0,
+    ):
+        self._situations, self._bits = situations, (3 * len(situations) + 1).bit_length()
+        self._guesses = np.zeros(1 << self._bits, np.int32)
+        self.log_odds = np.zeros((len(situations) + 1, len(predictors)), np.uint64)
+        self.gate = np.empty(len(situations), np.uint8)
+        for some in slices(len(situations)):
+            for number, predictor in enumerate(predictors):
+                pairs = predictor.pairs(situations[some])
+                self.log_odds[some, number], is_familiar = frequent.predict_with(rare, pairs, left_out)
+            self.gate[some] = 2 * _STAGE_IN_WORD.take(_in_word(situations[some])) + is_familiar
+            self._guesses[self._slots(situations[some])] = np.arange(some.start, some.stop, dtype=np.int32)
+
+    def rows(self, situations: np.ndarray) -> np.ndarray:
+        """Where these situations are held. Those that lost their slot in the hash index are searched for."""
+        rows = np.empty(len(situations), np.int64)
+        for some in slices(len(situations)):
+            wanted, found = situations[some], rows[some]
+            found[:] = self._guesses.take(self._slots(wanted))
+            missed = np.flatnonzero(self._situations.take(found) != wanted)
+            missed = missed[np.argsort(wanted[missed])]
+            # Taking the slot back lets frequent situations win it.
+            self._guesses[self._slots(wanted[missed])] = found[missed] = self._situations.searchsorted(wanted[missed])
+        return rows
+
+    def _slots(self, situations: np.ndarray) -> np.ndarray:
+        return (situations * _MULTIPLIER >> np.uint64(64 - self._bits)).view(np.int64)
+
+
+def situations_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The situations of all bytes and end marks of at least one text, and the offsets of each text's."""
+    data, offsets = bytes_of(texts)
+    # Eight zero bytes stand before each text as its history.
+    between = np.tile(np.array([_END_MARK] + [0] * 8, np.uint8), len(offsets))
+    padded = np.insert(data, np.repeat(offsets, 9), between)[1:-8]
+    is_padding = np.zeros(len(padded), bool)
+    is_padding[(offsets[:-1] + 9 * np.arange(len(texts)))[:, None] + np.arange(8)] = True
+
+    is_letter = padded > ord(" ")
+    in_word = np.logical_and.reduce([is_letter[8 - back : -back] for back in range(1, _EXACT_BYTES + 2)])
+    letters = (padded * is_letter).astype(np.uint16)
+    older = letters[2:-6] + 41 * (letters[1:-7] + 41 * letters[:-8] * is_letter[1:-7])
+    older = np.maximum(older, _LEAST_HASH) * in_word
+
+    situations = np.ndarray(len(older), "<u8", padded, strides=1) & (_PAIR_MASKS[-1] - 0xFF)
+    situations |= older.astype(np.uint32) << 8 | padded[8:]
+    return situations[~is_padding[8:]], offsets + np.arange(len(offsets))
+
+
+def count_situations(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted, distinct situations of the texts, and how often each occurs."""
+    situations, filled = np.empty(len(bytes_of(texts)[0]) + len(texts), np.uint64), 0
+    for some in chunks(texts, 2 * _SLICE):
+        found, _ = situations_of(texts[some])
+        situations[filled : filled + len(found)] = found
+        filled += len(found)
+    situations.sort()
+    offsets = _run_offsets(situations)
+    return situations[offsets[:-1]], np.diff(offsets)
+
+
+def add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted, distinct keys with the sums of their counts. This is fastest for a few sorted runs."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    starts = _run_offsets(keys)[:-1]
+    return keys[starts], np.add.reduceat(counts[order], starts)
+
+
+def slices(length: int) -> Iterator[slice]:
+    """Consecutive ranges that cover an array."""
+    return (slice(start, min(start + _SLICE, length)) for start in range(0, length, _SLICE))
+
+
+def _run_offsets(ordered: np.ndarray) -> np.ndarray:
     is_edge = np.ones(len(ordered) + 1, bool)
     np.not_equal(ordered[1:], ordered[:-1], out=is_edge[1:-1])
-    offsets = np.flatnonzero(is_edge)
-    return ordered[offsets[:-1]], offsets
-
-
-def _positions(data: np.ndarray, offsets: np.ndarray) -> Positions:
-    padded = np.concatenate([np.zeros(8, np.uint8), data])
-    history = np.ndarray(len(data), "<u8", padded, strides=1).copy()
-    for known in range(8):
-        history[offsets[:-1][np.diff(offsets) > known] + known] &= _LAST_BYTES[known]
-    starts_word = padded[7:-1] <= ord(" ")
-    starts_word[offsets[:-1]] = True
-    places = np.arange(len(data), dtype=np.int32)
-    in_word = np.minimum(places - np.maximum.accumulate(places * starts_word), 8)
-    return Positions(data, history, in_word.astype(np.uint8))
+    return np.flatnonzero(is_edge)
+
+
+def _in_word(situations: np.ndarray) -> np.ndarray:
+    """How many of the last five bytes come after the last space or control character."""
+    is_letter = (np.ascontiguousarray(situations).view(np.uint8) > ord(" ")).reshape(-1, 8)
+    count = np.zeros(len(situations), np.uint8)
+    for place in range(8 - _EXACT_BYTES, 8):
+        count = (count + 1) * is_letter[:, place]
+    return count

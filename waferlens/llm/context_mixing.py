@@ -1,107 +1,108 @@
 """Scoring texts in bits per byte with a context-mixing model of the corpus.
 
-Spark counts what follows each context in all training texts. The counts grow with the corpus and stay a table, dealt
-into shards by context. To be scored, a block of texts asks the shards for its distinct pairs of context and byte, and
-then meets their answers. A block names a pair once however frequent it is, so no context is hot. See
-``bit_predictors`` and ``mixer`` for what a task does.
+Spark counts what follows each context in all training texts. The counts grow with the corpus and stay a table, of
+which only the most frequent contexts, a bounded number, are broadcast. Texts are dealt into blocks. A block names each
+of its other contexts once, a join fetches their counts, and the block is then coded. So no context is hot, and a score
+does not depend on what was broadcast. See ``bit_predictors`` and ``mixer`` for what a task does.
 """
 
 from __future__ import annotations
 
-import pickle
-import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from itertools import groupby
-from operator import itemgetter
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waferlens.llm.batches import chunks, offsets_of, whole_text
-from waferlens.llm.bit_predictors import Counts, Predictions, Predictor, count_pairs, scatter
+from waferlens.llm.batches import chunks, sum_of_batches, whole_text
+from waferlens.llm.bit_predictors import (
+    GATES,
+    LOG_ODDS_STEP,
+    Counts,
+    FrequentCounts,
+    Predictions,
+    Predictor,
+    Recall,
+    add_up,
+    count_situations,
+    slices,
+)
 from waferlens.llm.corpus import document_key, spare_name
-from waferlens.llm.mixer import GATES, Coding, Mixer
-from waferlens.llm.shortlists import hash_sample
-from waferlens.session import Scratch, ship_package
+from waferlens.llm.mixer import Mixer
+from waferlens.session import Scratch, ship_package, short_lived_shuffles, shuffle_width
 
-# The last predictor also feeds the gate.
-PREDICTORS = (Predictor(1), Predictor(3), Predictor(5), Predictor(None))
+# The last predictor of the corpus also feeds the gate.
+PREDICTORS = (Predictor(1), Predictor(3), Predictor(5), Predictor(None), Recall(2))
 
-_COUNTS = "shard bigint, pairs binary, counts binary"
-# A block has one row of ``texts``, and one of ``pairs`` for each shard that it asks.
-_BLOCKS = "block string, shard bigint, pairs binary, texts binary"
-_ANSWERS = "block string, shard bigint, pairs binary, log_odds binary, is_familiar binary"
-_BLOCK_BYTES = 8 << 20
-_PAIRS_AT_ONCE = 1 << 20
-_TUNING_PASSES = 6
+_BLOCK_BYTES = 6 << 20
+_BLOCK_SITUATIONS = 1 << 18
+# A task adds up its counts until it holds so many, and then hands them to the shuffle.
+_TALLY_LENGTH = 1 << 21
+_NEWTON_STEPS = 6
+# A step may change the mixed log-odds by so large a share of their size.
+_LONGEST_STEP = 0.5
+# How hard the weights are pulled towards equal ones; this only matters to gates that have hardly any bytes.
+_PRIOR_STRENGTH = 10.0
 
 
 @dataclass(frozen=True)
 class ContextModel:
-    """The written ``counts``, in so many ``shards`` for each predictor, and the mixer's starting weights."""
+    """The predictors, the counts of all their contexts, and the mixer's starting weights.
+
+    ``counts`` has a row per ``context``. Each of its ``followers`` is a count times 256 plus the byte that it is for.
+    The rows whose ``priority`` is above ``rare_priority`` are also in the broadcast ``frequent``.
+    """
 
     predictors: tuple[Predictor, ...]
-    shards: int
+    recalls: tuple[Recall, ...]
     counts: DataFrame
+    rare_priority: int
+    frequent: Broadcast[FrequentCounts]
     weights: np.ndarray
 
-    def code(self, texts: pa.Array) -> Coding:
-        """As ``Mixer.code``, for a few texts."""
-        return self.mixer(texts).code(texts)
-
-    def mixer(self, texts: pa.Array, leave_out: bool = False) -> Mixer:
-        """A local mixer for a few texts. ``leave_out`` takes them out of the counts, which must then include them."""
-        rows = [("", shard, pairs, own if leave_out else None) for shard, pairs, own in _dealt(texts, *self.layout)]
-        asked = self.counts.sparkSession.createDataFrame(rows, "block string, shard bigint, pairs binary, own binary")
-        return _mixer(_answers(self.counts, asked).toArrow().to_pylist(), *self.layout, self.weights)
-
-    @property
-    def layout(self) -> tuple[tuple[Predictor, ...], int]:
-        """What a task needs to find the shard of a context."""
-        return self.predictors, self.shards
-
 
 def fit_context_model(
     docs: DataFrame,
-    predictors: tuple[Predictor, ...] = PREDICTORS,
-    tuning_texts: int = 128,
-    tuning_bytes: int = 16384,
-    shard_bytes: int = 16 << 20,
+    predictors: Sequence[Predictor | Recall] = PREDICTORS,
+    broadcast_pairs: int = 3 << 20,
+    store: Scratch | None = None,
 ) -> ContextModel:
-    """Count all of ``text``, in which null is empty and repeated rows count again, and tune the starting weights.
+    """Count all of ``text``, in which null is empty and repeated rows count again, and fit the starting weights.
 
-    Each predictor gets a shard per ``shard_bytes`` of text, and every context is kept.
+    Every context is kept, in a table in ``store``; ``broadcast_pairs`` bounds the broadcast and changes no score.
 
-    The weights are those that online learning reaches on a sample of at most ``tuning_texts`` distinct whole texts of
-    up to ``tuning_bytes`` each. The sample's own counts are left out meanwhile, or the mixer would learn to trust
-    contexts that were seen only once. Without any text the model gives every bit even odds.
+    The weights are those that code all these texts in the fewest bits when each byte is predicted without its own
+    count. With that count, the mixer would learn to trust contexts that were seen only once. A ``Recall`` starts at 0
+    and earns its weight within each text. Without any text the counts give every bit even odds.
     """
-    ship_package(docs.sparkSession)
-    texts = docs.select(whole_text().alias("text"))
-    n_texts, n_bytes = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-    shards = (n_bytes or 0) // shard_bytes + 1
-    counts = Scratch(docs.sparkSession).materialize(_count(texts, predictors, shards))
-    even = np.full((GATES, 2, len(predictors)), 1.2 / len(predictors), np.float32)
-    model = ContextModel(predictors, shards, counts, even)
-
-    eligible = texts.where(F.octet_length("text") <= tuning_bytes)
-    sample = hash_sample(eligible, "text", tuning_texts, population=n_texts).toArrow()["text"].combine_chunks()
-    mixer = model.mixer(sample, leave_out=True)
-    for _ in range(_TUNING_PASSES):
-        mixer = replace(mixer, weights=mixer.code(sample).weights)
-    return replace(model, weights=mixer.weights)
+    spark = docs.sparkSession
+    counted, recalls = (tuple(one for one in predictors if isinstance(one, kind)) for kind in (Predictor, Recall))
+    if not counted or len(set(predictors)) < len(predictors):
+        raise ValueError("The predictors must differ, and at least one must draw on the corpus")
+    ship_package(spark)
+    with Scratch(spark) as scratch, short_lived_shuffles(spark):
+        seen = scratch.materialize(_count_situations(docs))
+        counts = (store or Scratch(spark)).materialize(_count_contexts(seen, counted))
+        rare_priority = _rare_priority(counts, broadcast_pairs)
+        frequent = counts.where(F.col("priority") > rare_priority).select("context", "followers")
+        frequent = spark.sparkContext.broadcast(FrequentCounts(*_pairs_and_counts(frequent.toArrow())))
+        even = np.full((GATES, 2, len(counted)), 1.2 / len(counted))
+        model = ContextModel(counted, recalls, counts, rare_priority, frequent, even)
+        weights = _fit_weights(scratch.materialize(_predicted_from_others(seen, model)), even)
+    return replace(model, weights=np.pad(weights, [(0, 0), (0, 0), (0, len(recalls))]).astype(np.float32))
 
 
 def score_bits(docs: DataFrame, model: ContextModel) -> DataFrame:
     """Add the ``bits`` that the model needs for the whole ``text`` and its end mark, and ``bits_per_byte``.
 
-    ``2 ** -bits`` is a probability over all texts. A null text is empty and has only the end mark, and ``doc_id`` may
-    be null. Repeated rows stay and no rows give no rows. The new columns replace those of the same names.
+    ``2 ** -bits`` is a probability over all texts. A text of any length is coded in one piece by one task, which needs
+    some 60 bytes of memory for each byte of its longest. A null text is empty and has only the end mark, and
+    ``doc_id`` may be null. Repeated rows stay and no rows give no rows. The new columns replace those of the same names.
     """
     key = spare_name()
     keyed = docs.drop("bits", "bits_per_byte").withColumn(key, document_key())
@@ -110,109 +111,185 @@ def score_bits(docs: DataFrame, model: ContextModel) -> DataFrame:
 
 def bits_by_document(docs: DataFrame, model: ContextModel, key: str) -> DataFrame:
     """The columns that ``score_bits`` adds, once for each ``document_key``, which is in the column ``key``."""
-    spark, layout, weights = docs.sparkSession, model.layout, model.weights
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk in chunks(batch["text"], _BLOCK_BYTES):
-                shards, pairs, _ = zip(*_dealt(batch["text"][chunk], *layout))
-                texts = [*[None] * len(shards), zstandard.compress(pickle.dumps(batch[chunk].to_pydict()), 1)]
-                columns = {"shard": [*shards, None], "pairs": [*pairs, None], "texts": texts}
-                yield pa.record_batch({"block": [uuid.uuid4().hex] * len(texts)} | columns)
-
-    def score(block: pa.Table) -> pa.Table:
-        rows = pickle.loads(zstandard.decompress(block["texts"].drop_null()[0].as_py()))
-        texts = pa.array(rows.pop("text"))
-        answers = block.drop_columns("texts").drop_null().to_pylist()
-        bits = _mixer(answers, *layout, weights).code(texts).bits
-        return pa.table(rows | {"bits": bits, "bits_per_byte": bits / (pc.binary_length(texts).to_numpy() + 1)})
-
-    with Scratch(spark) as scratch:
-        keyed = docs.select(document_key().alias(key), whole_text().alias("text"))
-        blocks = scratch.materialize(keyed.mapInArrow(cut, _BLOCKS))
-        asked = blocks.where("shard IS NOT NULL").selectExpr("block", "shard", "pairs", "CAST(NULL AS binary) AS own")
-        waiting = blocks.where("shard IS NULL").select("block", "texts")
-        met = _answers(model.counts, asked).unionByName(waiting, allowMissingColumns=True)
-        scores = met.groupBy("block").applyInArrow(score, f"{key} string, bits double, bits_per_byte double")
+    spark = docs.sparkSession
+    predictors, recalls, frequent, weights = model.predictors, model.recalls, model.frequent, model.weights
+
+    def situations_in(block: pa.Table) -> np.ndarray:
+        return count_situations(block["text"].combine_chunks())[0]
+
+    def code(block: pa.Table, rare: Counts) -> pa.Table:
+        texts, predictions = block["text"], Predictions(situations_in(block), predictors, frequent.value, rare)
+        bits = Mixer(predictions, recalls, weights).bits(texts.combine_chunks())
+        per_byte = bits / (pc.binary_length(texts).to_numpy() + 1)
+        return pa.table({key: block[key], "bits": bits, "bits_per_byte": per_byte})
+
+    keyed = docs.select(document_key().alias(key), whole_text().alias("text"))
+    n_bytes = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()[0] or 0
+    # The partition's number spreads a much-repeated row, whose copies in a block then become one.
+    blocks = _in_blocks(keyed, F.xxhash64(key, F.spark_partition_id()), n_bytes // _BLOCK_BYTES + 1)
+    schema = f"{key} string, bits double, bits_per_byte double"
+    scores = _with_rare_counts(blocks.dropDuplicates(["block", key]), model, situations_in, code, schema)
+    with short_lived_shuffles(spark):
         return Scratch(spark).materialize(scores.dropDuplicates([key]))
 
 
-def _dealt(texts: pa.Array, predictors: tuple[Predictor, ...], shards: int) -> Iterator[tuple[int, bytes, bytes]]:
-    """By shard, the texts' distinct pairs and their counts."""
-    for number, (pairs, counts) in enumerate(count_pairs(texts, predictors)):
-        shard_of = scatter(pairs >> 8, 32) % shards
-        order = np.argsort(shard_of.astype(np.min_scalar_type(shards)), kind="stable")
-        for places in np.split(order, np.flatnonzero(np.diff(shard_of[order], prepend=-1)))[1:]:
-            yield number * shards + int(shard_of[places[0]]), _packed(pairs[places]), _packed(counts[places])
+def _count_situations(docs: DataFrame) -> DataFrame:
+    """Each ``situation`` of the texts and its count ``n``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts = (batch["text"][chunk] for batch in batches for chunk in chunks(batch["text"], _BLOCK_BYTES // 2))
+        return _tallied(map(count_situations, texts), "situation")
+
+    partial_counts = docs.select(whole_text().alias("text")).mapInArrow(count, "situation bigint, n bigint")
+    # The tasks have added up their own counts, so Spark need not try that again before the shuffle.
+    return partial_counts.repartition("situation").groupBy("situation").agg(F.sum("n").alias("n"))
 
 
-def _count(texts: DataFrame, predictors: tuple[Predictor, ...], shards: int) -> DataFrame:
-    """A row for each shard that has any counts."""
+def _count_contexts(seen: DataFrame, predictors: Sequence[Predictor]) -> DataFrame:
+    """The table of ``ContextModel``. A priority is the logarithm of a context's count, with ties broken by a hash."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk in chunks(batch["text"], _BLOCK_BYTES):
-                columns = zip(*_dealt(batch["text"][chunk], predictors, shards))
-                yield pa.record_batch(dict(zip(("shard", "pairs", "counts"), columns)))
-
-    def add(parts: pa.Table) -> pa.Table:
-        total = Counts(*([_unpacked(part.as_py()) for part in parts[name]] for name in ("pairs", "counts")))
-        sums = {"pairs": [_packed(total.pairs)], "counts": [_packed(total.counts)]}
-        return pa.table({"shard": parts["shard"][:1]} | sums)
-
-    return texts.mapInArrow(count, _COUNTS).groupBy("shard").applyInArrow(add, _COUNTS)
-
-
-def _answers(counts: DataFrame, asked: DataFrame) -> DataFrame:
-    """The predictions for each row of ``pairs``. A shard's counts come first, and the questions stream past them."""
-
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, rows in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("shard")):
-            known, questions, n_pairs = Counts(), [], 0
-            for row in rows:
-                pairs = _unpacked(row["pairs"])
-                if row["block"] is None:
-                    known = Counts([pairs], [_unpacked(row["counts"])])
-                elif row["own"] is not None:
-                    others = Counts([known.pairs, pairs], [known.counts, -_unpacked(row["own"])])
-                    yield _answer_together(others, [(row, pairs)])
-                else:
-                    questions.append((row, pairs))
-                    n_pairs += len(pairs)
-                if n_pairs >= _PAIRS_AT_ONCE:
-                    yield _answer_together(known, questions)
-                    questions, n_pairs = [], 0
-            if questions:
-                yield _answer_together(known, questions)
-
-    by_shard = counts.unionByName(asked, allowMissingColumns=True).repartition("shard")
-    return by_shard.sortWithinPartitions("shard", F.asc_nulls_first("block")).mapInArrow(answer, _ANSWERS)
-
-
-def _answer_together(known: Counts, questions: list[tuple[dict, np.ndarray]]) -> pa.RecordBatch:
-    rows, pairs = zip(*questions)
-    distinct, places = np.unique(np.concatenate(pairs), return_inverse=True)
-    of_rows = np.split(places, offsets_of([len(of_row) for of_row in pairs])[1:-1])
-    columns = {name: [row[name] for row in rows] for name in ("block", "shard", "pairs")}
-    for name, predicted in zip(("log_odds", "is_familiar"), known.predict(distinct)):
-        columns[name] = [_packed(predicted.take(of_row)) for of_row in of_rows]
-    return pa.record_batch(columns)
-
-
-def _mixer(answers: list[dict], predictors: tuple[Predictor, ...], shards: int, weights: np.ndarray) -> Mixer:
-    def gathered(number: int, name: str) -> np.ndarray:
-        parts = (_unpacked(row[name]) for row in answers if row["shard"] // shards == number)
-        return np.concatenate([np.zeros(0, np.uint64), *parts])
-
-    names = "pairs", "log_odds", "is_familiar"
-    tables = [Predictions(*(gathered(number, name) for name in names)) for number in range(len(predictors))]
-    return Mixer(predictors, tables, weights)
-
-
-def _packed(numbers: np.ndarray) -> bytes:
-    """The numbers' first bytes, then their second and so on, which compresses far better than one after the other."""
-    return zstandard.compress(numbers.astype(np.uint64, copy=False).view(np.uint8).reshape(-1, 8).T.ravel(), 1)
-
-
-def _unpacked(packed: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel()
+        def pairs_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+            pairs = [predictor.pairs(_unsigned(batch["situation"])) for predictor in predictors]
+            return np.concatenate(pairs), np.tile(batch["n"].to_numpy(), len(predictors))
+
+        return _tallied(map(pairs_of, batches), "pair")
+
+    pairs = seen.sortWithinPartitions("situation").mapInArrow(count, "pair bigint, n bigint")
+    by_context = pairs.withColumn("context", F.shiftrightunsigned("pair", 8)).repartition("context")
+    summed = by_context.groupBy("context", "pair").agg(F.sum("n").alias("n"))
+    followers = F.collect_list(F.col("n") * 256 + F.col("pair").bitwiseAND(0xFF))
+    priority = (256 * F.log2(F.sum("n") + F.pmod(F.xxhash64("context"), 1024) / 1024)).cast("int")
+    return summed.groupBy("context").agg(followers.alias("followers"), priority.alias("priority"))
+
+
+def _tallied(parts: Iterable[tuple[np.ndarray, np.ndarray]], name: str) -> Iterator[pa.RecordBatch]:
+    """Add up lists of keys and counts in bounded memory. A key may come in several of the batches."""
+
+    def batches(keys: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch({name: keys[some].view(np.int64), "n": counts[some]}) for some in slices(len(keys)))
+
+    held, length = [], 0
+    for part in parts:
+        held.append(part)
+        length += len(part[0])
+        if length >= _TALLY_LENGTH:
+            held = [add_up(*map(np.concatenate, zip(*held)))]
+            length = len(held[0][0])
+            if length >= 0.8 * _TALLY_LENGTH:
+                yield from batches(*held.pop())
+                length = 0
+    if held:
+        yield from batches(*add_up(*map(np.concatenate, zip(*held))))
+
+
+def _rare_priority(counts: DataFrame, broadcast_pairs: int) -> int:
+    """The highest priority that no longer fits into the broadcast. There are at most 256 per doubling of a count."""
+    for priority, n_pairs in sorted(counts.groupBy("priority").agg(F.sum(F.size("followers"))).collect(), reverse=True):
+        broadcast_pairs -= n_pairs
+        if broadcast_pairs < 0:
+            return priority
+    return -1
+
+
+def _in_blocks(rows: DataFrame, row_hash: Column, least_blocks: int) -> DataFrame:
+    """Deal the rows by ``block``. Blocks are much work for their bytes, so their partitions are never merged."""
+    width = shuffle_width(rows.sparkSession)
+    return rows.withColumn("block", F.pmod(row_hash, max(least_blocks, width)).cast("int")).repartition(width, "block")
+
+
+def _with_rare_counts(
+    blocks: DataFrame,
+    model: ContextModel,
+    situations_in: Callable[[pa.Table], np.ndarray],
+    finish: Callable[[pa.Table, Counts], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Call ``finish`` with each block and the counts of those contexts of its situations that are not broadcast."""
+    predictors, frequent = model.predictors, model.frequent
+
+    def ask(block: pa.Table) -> pa.Table:
+        situations, wanted = situations_in(block), []
+        for some in slices(len(situations)):
+            for predictor in predictors:
+                contexts = _distinct(predictor.pairs(situations[some]) >> 8)
+                wanted.append(contexts[~frequent.value.knows_context(contexts << 8)])
+        contexts = _distinct(np.concatenate(wanted)).view(np.int64)
+        return pa.table({"context": contexts, "block": pa.repeat(block["block"][0], len(contexts))})
+
+    def meet(block: pa.Table, answers: pa.Table) -> pa.Table:
+        return finish(block, Counts(*_pairs_and_counts(answers)))
+
+    rare = model.counts.where(F.col("priority") <= model.rare_priority).drop("priority")
+    questions = blocks.groupBy("block").applyInArrow(ask, "context bigint, block int")
+    # Spark cannot tell how many questions a Python stage asks, and must not try to broadcast them.
+    answers = questions.hint("merge").join(rare, "context")
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(meet, schema)
+
+
+def _predicted_from_others(seen: DataFrame, model: ContextModel) -> DataFrame:
+    """In bundles of one ``gate``, the ``counts`` of situations and their ``log_odds`` with one occurrence left out."""
+    predictors, frequent = model.predictors, model.frequent
+
+    def situations_in(block: pa.Table) -> np.ndarray:
+        return np.sort(_unsigned(block["situation"]))
+
+    def predict(block: pa.Table, rare: Counts) -> pa.Table:
+        situations, counts = add_up(_unsigned(block["situation"]), block["n"].to_numpy())
+        found = Predictions(situations, predictors, frequent.value, rare, left_out=1)
+        bundles = [
+            {"gate": gate, "log_odds": found.log_odds[rows].T.tobytes(), "counts": counts[rows].tobytes()}
+            for gate in range(GATES)
+            for rows in np.array_split(np.flatnonzero(found.gate == gate), len(situations) // 8192 + 1)
+            if len(rows)
+        ]
+        return pa.Table.from_pylist(bundles)
+
+    blocks = _in_blocks(seen, F.xxhash64("situation"), seen.count() // _BLOCK_SITUATIONS + 1)
+    return _with_rare_counts(blocks, model, situations_in, predict, "gate bigint, log_odds binary, counts binary")
+
+
+def _fit_weights(bundles: DataFrame, prior: np.ndarray) -> np.ndarray:
+    """Newton's method for each gate and half-byte. Weighting situations by their counts covers every training bit."""
+    weights, size = prior, prior.shape[-1]
+    for _ in range(_NEWTON_STEPS):
+        slopes = sum_of_batches(bundles, partial(_slopes, weights=weights), prior.size * (size + 1))
+        slopes = slopes.reshape(*prior.shape, size + 1)
+        gradient = slopes[..., -1:] - _PRIOR_STRENGTH * (weights - prior)[..., None]
+        curvature = slopes[..., :-1] + _PRIOR_STRENGTH * np.eye(size)
+        step = np.linalg.solve(curvature, gradient)[..., 0]
+        change, present = (np.einsum("...i,...ij,...j", one, curvature, one) for one in (step, weights))
+        weights = weights + step / np.maximum(1, np.sqrt(change / present) / _LONGEST_STEP)[..., None]
+    # Rounding keeps the order of summation out of the scores.
+    return weights.round(5)
+
+
+def _slopes(bundles: pa.RecordBatch, weights: np.ndarray) -> np.ndarray:
+    """By gate and half-byte, the curvature of the log-likelihood, with its gradient as a last column."""
+    size = weights.shape[-1]
+    slopes = np.zeros((*weights.shape, size + 1))
+    for gate, log_odds, counts in zip(bundles["gate"].to_pylist(), bundles["log_odds"], bundles["counts"]):
+        of_bits = np.frombuffer(counts.as_buffer(), np.int64).repeat(4).astype(float)
+        halves = np.frombuffer(log_odds.as_buffer(), np.uint32).reshape(size, -1, 2)
+        for half in range(2):
+            inputs = halves[..., half].copy().view(np.int8) * LOG_ODDS_STEP
+            error = 1 / (1 + np.exp(weights[gate, half] @ inputs))
+            slopes[gate, half, :, :-1] += inputs * (of_bits * error * (1 - error)) @ inputs.T
+            slopes[gate, half, :, -1] += inputs @ (of_bits * error)
+    return slopes.ravel()
+
+
+def _pairs_and_counts(contexts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    followers, lengths = pc.list_flatten(contexts["followers"]), pc.list_value_length(contexts["followers"])
+    pairs = np.repeat(_unsigned(contexts["context"]) << 8, lengths.to_numpy()) | _unsigned(followers) & 0xFF
+    return pairs, followers.to_numpy() >> 8
+
+
+def _unsigned(numbers: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return numbers.to_numpy().view(np.uint64)
+
+
+def _distinct(numbers: np.ndarray) -> np.ndarray:
+    """As ``np.unique``, which hashes and is slower on numbers that come nearly sorted."""
+    numbers = np.sort(numbers)
+    return np.append(numbers[:1], numbers[1:][numbers[1:] != numbers[:-1]])

@@ -2,30 +2,29 @@
 
 The log-odds of the predictors are summed with weights. A gate picks one of several weight sets for each byte, by how
 far into a word it is and whether the corpus knows that word's start. An adaptive map then refines the mixed log-odds.
-Weights and map start afresh with each text and take a gradient step after every block of bytes, so a bit is predicted
-only from the tables and from what came before it in its own text.
+Weights and map start afresh with each text and take a gradient step after every block of bytes, up to the text's end
+however long it is. So a bit is predicted only from the corpus's counts and from what came before it in its own text.
 
-The bytes of one segment and gate form a lane. Lanes learn independently, so the n-th blocks of all lanes are one
-batched matrix product.
+The bytes of one text and gate form a lane. Lanes learn independently, so the n-th blocks of all lanes are one batched
+matrix product.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from waferlens.llm.batches import offsets_of, owners
-from waferlens.llm.bit_predictors import LOG_ODDS_STEP, Predictions, Predictor, segments
-
-_STAGE_IN_WORD = np.array([0, 0, 1, 1, 1, 2, 2, 2, 2], np.uint8)
-GATES = 6
+from waferlens.llm.batches import chunks, offsets_of, owners
+from waferlens.llm.bit_predictors import GATES, LOG_ODDS_STEP, Predictions, Recall, situations_of
 
+_GROUP_BYTES = 1 << 19
 _BLOCK_BYTES = 64
 _WEIGHT_RATE = np.float32(0.0015)
 _MAP_RATE = np.float32(0.004)
@@ -42,84 +41,85 @@ _BITS = np.log2(1 + np.exp(-_GRID)).astype(np.float32)
 _ERROR = (1 / (1 + np.exp(_GRID))).astype(np.float32)
 
 
-class Coding(NamedTuple):
-    """The bits of each text, and per gate the weights that its lanes ended with, averaged by their lengths."""
-
-    bits: np.ndarray
-    weights: np.ndarray
-
-
 @dataclass(frozen=True)
 class Mixer:
-    """Predictors with their predictions, and the starting weights by gate, half-byte and predictor.
+    """The corpus's predictions for every situation of the texts to be coded, and the predictors that need none.
 
-    The ``tables`` must hold every pair of the texts to be coded. The last one also feeds the gate.
+    The starting ``weights`` are by gate, half-byte and predictor, with the ``recalls`` last.
     """
 
-    predictors: tuple[Predictor, ...]
-    tables: list[Predictions]
+    predictions: Predictions
+    recalls: Sequence[Recall]
     weights: np.ndarray
 
-    def code(self, texts: pa.Array) -> Coding:
+    def bits(self, texts: pa.Array) -> np.ndarray:
         """The length to which an arithmetic coder would compress each text."""
-        bits = np.zeros(len(texts))
-        weight_sums, lengths = self.weights.astype(float), np.ones(GATES)
         # Texts of similar length go together, so that few steps are taken for the sake of a single long lane.
         by_length = np.argsort(pc.binary_length(texts).to_numpy())
-        for positions, offsets, text_of in segments(texts.take(by_length)):
-            found = [table.places(predictor.pairs(positions)) for predictor, table in zip(self.predictors, self.tables)]
-            is_familiar = self.tables[-1].is_familiar.take(found[-1])
-            lanes = _Lanes(2 * _STAGE_IN_WORD.take(positions.in_word) + is_familiar, offsets)
-            lane_bits, weights = _mix(self._inputs(found, lanes), lanes, self.weights[lanes.gate])
-            np.add.at(bits, by_length[text_of[lanes.segment]], lane_bits)
-            np.add.at(weight_sums, lanes.gate, weights * lanes.length[:, None, None])
-            np.add.at(lengths, lanes.gate, lanes.length)
-        return Coding(bits, (weight_sums / lengths[:, None, None]).astype(np.float32))
-
-    def _inputs(self, found: list[np.ndarray], lanes: _Lanes) -> np.ndarray:
-        """By block, half-byte, predictor and bit, the log-odds of the bit that occurs; 0 where a block is not full."""
-        inputs = np.empty((2, len(self.predictors), len(lanes.places)), np.uint32)
-        for number, (table, places) in enumerate(zip(self.tables, found)):
-            inputs[:, number] = table.log_odds.take(places.take(lanes.places)).view(np.uint32).reshape(-1, 2).T
-        inputs = inputs.reshape(2, len(self.predictors), -1, _BLOCK_BYTES).transpose(2, 0, 1, 3)
-        is_filled = np.arange(_BLOCK_BYTES) <= (lanes.length[:, None] - 1) % _BLOCK_BYTES
-        inputs[lanes.last_blocks] *= is_filled[:, None, None]
+        texts, bits = texts.take(by_length), np.zeros(len(texts))
+        for group in chunks(texts, _GROUP_BYTES):
+            bits[by_length[group]] = self._bits_of_group(*situations_of(texts[group]))
+        return bits
+
+    def _bits_of_group(self, situations: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        rows = self.predictions.rows(situations)
+        lanes = _Lanes(self.predictions.gate.take(rows), offsets)
+        # One more position, at which every predictor gives even odds, fills the lanes' last blocks.
+        rows = np.append(rows, -1)
+        recalled = [np.append(recall.log_odds(situations, offsets), np.uint64(0)) for recall in self.recalls]
+
+        weights, bits = self.weights[lanes.gate], np.zeros(len(lanes.gate))
+        # Corrections are in steps of the grid. They start at its middle, and the half step makes truncation round.
+        corrections = np.full((len(weights), _MAP_SIZE), len(_GRID) / 2, np.float32)
+        for places, steps in lanes.schedule():
+            inputs = self._inputs(rows.take(places), [log_odds.take(places) for log_odds in recalled])
+            for blocks, some in steps:
+                bits[some] += _learn_from(inputs[blocks].astype(np.float32), weights[some], corrections[some])
+        # Each bit of the filling added exactly one bit.
+        return np.bincount(lanes.text, bits - 8 * (-lanes.length % _BLOCK_BYTES))
+
+    def _inputs(self, rows: np.ndarray, recalled: list[np.ndarray]) -> np.ndarray:
+        """By block, half-byte, predictor and bit, the log-odds of the bit that occurs."""
+        counted = self.predictions.log_odds.take(rows, axis=0)
+        inputs = np.empty((len(rows), 2, self.weights.shape[-1], _BLOCK_BYTES), np.uint32)
+        for number, log_odds in enumerate([*np.moveaxis(counted, 2, 0), *recalled]):
+            inputs[:, :, number] = log_odds[..., None].view(np.uint32).swapaxes(1, 2)
         return inputs.view(np.int8)
 
 
 class _Lanes:
-    """Lanes from the longest to the shortest, and their blocks laid out step by step.
-
-    ``places`` lists the positions block after block. A lane's last block is filled up with arbitrary ones.
-    """
+    """Lanes from the longest to the shortest, and their blocks laid out step by step."""
 
     def __init__(self, gate: np.ndarray, offsets: np.ndarray):
         by_gate = [np.flatnonzero(gate == number) for number in range(GATES)]
         lengths = np.diff([np.searchsorted(places, offsets) for places in by_gate]).ravel()
         used = np.argsort(-lengths, kind="stable")[: np.count_nonzero(lengths)]
-        self.gate, self.segment = np.divmod(used, len(offsets) - 1)
+        self.gate, self.text = np.divmod(used, len(offsets) - 1)
         self.length = lengths[used]
-        self.blocks = -(-self.length // _BLOCK_BYTES)
-        self.step_offsets = offsets_of(np.searchsorted(-self.blocks, -np.arange(self.blocks[0])))
-        self.last_blocks = self.step_offsets[self.blocks - 1] + np.arange(len(used))
+        blocks = -(-self.length // _BLOCK_BYTES)
+        step_offsets = offsets_of(np.searchsorted(-blocks, -np.arange(blocks[0])))
 
-        step = owners(self.step_offsets)
-        lane = used[np.arange(len(step)) - self.step_offsets[step]]
+        step = owners(step_offsets)
+        self._lane = np.arange(len(step)) - step_offsets[step]
         windows = sliding_window_view(np.concatenate([*by_gate, np.zeros(_BLOCK_BYTES, np.int64)]), _BLOCK_BYTES)
-        self.places = windows[offsets_of(lengths)[lane] + step * _BLOCK_BYTES].ravel()
-
-
-def _mix(inputs: np.ndarray, lanes: _Lanes, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The bits of each lane and its final weights."""
-    # Corrections are in steps of the grid. They start at its middle, and the half step makes truncation round.
-    corrections = np.full((len(weights), _MAP_SIZE), len(_GRID) / 2, np.float32)
-    bits = np.zeros(len(weights))
-    for start, stop in pairwise(lanes.step_offsets.tolist()):
-        for first in range(0, stop - start, _LANES_AT_ONCE):
-            some = slice(first, min(first + _LANES_AT_ONCE, stop - start))
-            bits[some] += _learn_from(inputs[start:stop][some].astype(np.float32), weights[some], corrections[some])
-    # Each bit of padding has even odds, and so added exactly one bit.
-    return bits - 8 * (lanes.blocks * _BLOCK_BYTES - lanes.length), weights
+        self._places = windows[offsets_of(lengths)[used[self._lane]] + step * _BLOCK_BYTES]
+        last_blocks = step_offsets[blocks - 1] + np.arange(len(used))
+        is_filled = np.arange(_BLOCK_BYTES) <= (self.length[:, None] - 1) % _BLOCK_BYTES
+        self._places[last_blocks] = np.where(is_filled, self._places[last_blocks], len(gate))
+
+    def schedule(self) -> Iterator[tuple[np.ndarray, list[tuple[slice, slice]]]]:
+        """The positions of a few blocks at a time, and in order which of these blocks step together in which lanes."""
+        edges = [*np.flatnonzero(self._lane % _LANES_AT_ONCE == 0).tolist(), len(self._lane)]
+        first = 0
+        while first < len(edges) - 1:
+            origin = edges[first]
+            last = bisect_right(edges, origin + _LANES_AT_ONCE) - 1
+            steps = [
+                (slice(start - origin, stop - origin), slice(self._lane[start], self._lane[stop - 1] + 1))
+                for start, stop in pairwise(edges[first : last + 1])
+            ]
+            yield self._places[origin : edges[last]], steps
+            first = last
 
 
 def _learn_from(blocks: np.ndarray, weights: np.ndarray, corrections: np.ndarray) -> np.ndarray:

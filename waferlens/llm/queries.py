@@ -6,14 +6,17 @@ import math
 import os
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waferlens.llm import bpe, context_mixing, language, mixing, near_duplicates, quality, search, toxicity, warc
 from waferlens.llm.corpus import document_key, in_fold, read_corpus_table
+from waferlens.llm.decontamination import find_contamination
 from waferlens.llm.licenses import scan_licenses
 from waferlens.llm.unigrams import score_unigrams
-from waferlens.session import Scratch
+from waferlens.llm.vectors import quantise
+from waferlens.llm.whitening import Whitening, fit_whitening, whiten
+from waferlens.session import Scratch, short_lived_shuffles
 
 CAPTURE_TIME = datetime(2025, 3, 1)
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -86,17 +89,53 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth vector, the five others with the highest inner product, in steps of 1/256."""
-    vectors = read_corpus_table(spark, data_dir, "embeddings")
-    vectors = vectors.select("vec_id", search.quantise(F.col("embedding"), 256).alias("embedding"))
+    vectors = quantised_vectors(spark, data_dir)
     return search.top_k(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
 
 
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's whitened coordinate along the four leading components of the distinct vectors, in steps of 1/256.
+
+    ``deviation`` is its exact squared distance from their mean, times the square of their number ``n``; it is null
+    where that exceeds 64 bits.
+    """
+    vectors = quantised_vectors(spark, data_dir).select("vec_id", "embedding")
+    model = fit_whitening(vectors, components=4)
+    rows = whiten(vectors.withColumn("deviation", _exact_deviation(F.col("embedding"), model)), model)
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "place").alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in ten-word windows of the benchmark, and of which items."""
+    found = find_contamination(_documents(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
+    listed = F.array_join(F.sort_array(F.col("items").cast("array<string>")), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(listed, 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log10 probability of each document under context mixing and under unigrams, learnt from six sevenths."""
     docs, held_out = _documents(spark, data_dir).select("doc_id", "text"), in_fold(2, 7)
     training = docs.where(~held_out)
-    bits = context_mixing.bits_by_document(docs, context_mixing.fit_context_model(training), "key")
-    scored = score_unigrams(docs.withColumn("key", document_key()), training).join(bits, "key")
+    with Scratch(spark) as store, short_lived_shuffles(spark):
+        model = context_mixing.fit_context_model(training, store=store)
+        bits = context_mixing.bits_by_document(docs, model, "key")
+        model.frequent.destroy()
+        scored = score_unigrams(docs.withColumn("key", document_key()), training).join(bits, "key")
     score = (F.col("bits") * -math.log10(2)).alias("score")
     baseline = ["n_tokens", "n_known", "train_tokens", "base_score"]
     return scored.select("doc_id", held_out.alias("held_out"), *baseline, score, "bits_per_byte")
@@ -127,10 +166,24 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel
     return toxicity.fit_toxicity(_documents(spark, data_dir), labels)
 
 
+def quantised_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table ``embeddings`` with each vector in whole steps of 1/256, so that sums and products are exact."""
+    return read_corpus_table(spark, data_dir, "embeddings").withColumn("embedding", quantise(F.col("embedding"), 256))
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
 
 
+def _exact_deviation(vector: Column, model: Whitening) -> Column:
+    def square(entry: Column, total: Column) -> Column:
+        gap = (F.coalesce(entry, F.lit(0)).cast("decimal(19, 0)") * model.count - total).try_cast("long")
+        return F.try_multiply(gap, gap)
+
+    sums = F.lit([str(total) for total in model.sums]).cast("array<decimal(38, 0)>")
+    return F.aggregate(F.zip_with(vector, sums, square), F.lit(0).cast("long"), lambda so_far, x: F.try_add(so_far, x))
+
+
 NEAREST_VECTORS_SQL = """
 WITH vectors AS (
     SELECT DISTINCT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS steps
@@ -171,3 +224,30 @@ WITH RECURSIVE worded AS (
 SELECT doc_id, n_shingles, min(other) AS component_id, doc_id = min(other) AS kept
 FROM sizes JOIN reachable USING (doc_id) GROUP BY doc_id, n_shingles
 """
+
+DOCUMENT_CONTAMINATION_SQL = r"""
+WITH texts AS (
+    SELECT true AS is_item, item_id AS id, text FROM benchmark UNION ALL SELECT false, doc_id, text FROM documents
+), worded AS (
+    SELECT is_item, id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM texts
+), widths AS (
+    SELECT DISTINCT least(len(words), 10) AS width FROM worded WHERE is_item AND len(words) > 0
+), windows AS (
+    SELECT is_item, id, width, unnest(range(1, len(words) - width + 2)) AS start,
+           unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS phrase
+    FROM worded, widths WHERE NOT is_item OR width = least(len(words), 10)
+), hit_words AS (
+    SELECT d.id, i.id::VARCHAR AS item, unnest(range(d.start, d.start + d.width)) AS place
+    FROM windows d JOIN windows i USING (phrase) WHERE i.is_item AND NOT d.is_item
+), hits AS (
+    SELECT id, count(DISTINCT place) AS n_hit, count(DISTINCT item) AS n_items,
+           string_agg(DISTINCT item, ',' ORDER BY item) AS items
+    FROM hit_words GROUP BY id
+)
+SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_items, 0) AS n_items,
+       sha256(coalesce(items, '')) AS items_sha256, hits.n_hit IS NOT NULL AS contaminated
+FROM worded LEFT JOIN hits USING (id) WHERE NOT is_item
+"""
