@@ -1,3 +1,4 @@
+import itertools
 import random
 import re
 from collections import Counter
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import documents, odd_rows, plan_of, prose, words
 from tests.support.tables import assert_same_rows, frame, records
 from waferlens.llm import quality, queries, sketches
+from waferlens.session import Scratch
 
 MEASURES = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 
@@ -23,6 +25,27 @@ def measures(doc_id, text):
     return doc_id, *counts, repeated, len(found) < 50 or 100 * repeated > 50 * len(found)
 
 
+def exact_limits(values, sizes, rule, is_own):
+    """From exact quantiles, with the ends of the score interval as the roots of its quadratic equation."""
+    lower, median, upper = np.quantile(values, [0.25, 0.5, 0.75], method="inverted_cdf")
+    weight = 36 / np.quantile(sizes, 0.25, method="inverted_cdf")
+
+    def widened(low, high, bottom, top):
+        ends = [np.roots([1 + rule.is_share * weight, -2 * ratio - weight, ratio**2]) for ratio in (bottom, top)]
+        return min(low, *ends[0]) * rule.two_sided, max(high, *ends[1])
+
+    reach = 6 * min(upper - median, median - lower)
+    low, high = widened(median - reach, median + reach, *((lower, upper) if is_own else (median, median)))
+    allowed = [value for value in values if low <= value <= high]
+    return widened(low, high, *np.quantile(allowed, [0.01, 0.99], method="inverted_cdf"))
+
+
+def limits_of(docs):
+    measured = docs.select(*quality.GROUP, quality.text_measures(F.col("text")).alias("measures"))
+    learnt = quality.learn_thresholds(measured, F.col("measures"), Scratch(docs.sparkSession))
+    return {(row.lang, row.source): row.limits for row in learnt.collect()}
+
+
 def table_like(seed):
     return prose(seed, 120).replace(" ", "| ")
 
@@ -57,6 +80,44 @@ def test_thresholds_follow_the_group_and_small_groups_borrow_them(spark):
     assert not re.search("Python|Pandas|Arrow", plan_of(kept) + plan_of(rejected))
 
 
+def test_groups_without_symbols_in_most_texts_get_limits_by_their_tails(spark):
+    def text(n, most):
+        return prose(n, 200).replace(" ", "# ", (n % 10 == 0) * most * n // 100)
+
+    rows = [(n, text(n, most), "en", str(most)) for most in (0, 8, 30) for n in range(100)]
+    limits = limits_of(documents(spark, rows))
+    none, few, many = (limits["en", source]["symbols"].high for source in ("0", "8", "30"))
+    assert 1.2 * none < few and 1.2 * few < many
+
+
+def test_limits_and_verdicts_equal_those_of_exact_quantiles(spark):
+    draw, rows = random.Random(1), []
+    groups = [("en", "a", 150, 9), ("en", "b", 110, 150), ("en", "c", 30, 9), ("de", "a", 20, 9)]
+    for lang, source, count, most in groups:
+        for n in range(count):
+            text = prose(n, draw.randint(60, 400), lang).replace(" ", "## ", int(most * draw.paretovariate(1) - most))
+            rows.append((len(rows), text + f"\n{prose(n, 12, lang)}" * int(draw.paretovariate(1.5) - 1), lang, source))
+    limits, verdicts = limits_of(documents(spark, rows)), quality.judge_quality(documents(spark, rows)).collect()
+
+    usable, margins = [row for row in verdicts if not row.base_failed], {}
+    for (lang, source), rule in itertools.product(limits, quality.RULES):
+        of_language = [row for row in usable if row.lang == lang]
+        own = [row for row in of_language if row.source == source]
+        basis = next(some for some in (own, of_language, usable) if len(some) >= 100)
+        counts, sizes = np.array([(row[rule.numerator], row[rule.denominator]) for row in basis]).T
+        low, high = exact_limits(counts / sizes, sizes, rule, basis is own)
+        # The errors of the median and a quartile are both multiplied by the number of spreads.
+        error = sketches.RELATIVE_ERROR * (3 * high + 13 * np.median(counts / sizes))
+        assert limits[lang, source][rule.name] == pytest.approx((low, high), abs=error)
+        for row in own:
+            value = row[rule.numerator] / row[rule.denominator]
+            margin = min(high - value, value - low if rule.two_sided else np.inf) / error
+            margins[row.doc_id] = min(margin, margins.get(row.doc_id, np.inf))
+    clear = [row for row in usable if abs(margins[row.doc_id]) > 1]
+    assert [row.kept for row in clear] == [margins[row.doc_id] > 0 for row in clear]
+    assert len(clear) > 0.9 * len(usable) and sum(not row.kept for row in clear) > 3
+
+
 def test_filtering_odd_rows_and_no_rows(odd_docs, no_docs):
     kept = quality.drop_low_quality(odd_docs)
     assert kept.columns == odd_docs.columns

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,3 +51,10 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """Compute a value once. Written out inside an array function, it would be computed again for every element."""
     return F.transform(F.array(value), use)[0]
+
+
+def join_null_safe(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """A join in which null matches null. Spark broadcasts a written lookup if it fits, or else splits hot keys."""
+    renamed = {key: spare_name() for key in keys}
+    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return rows.join(lookup.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())

@@ -1,20 +1,20 @@
 """Quality rules whose thresholds adapt to each language and source, in built-in Spark functions only.
 
 Long words are normal in one language, and symbols on one site. So each measure is sketched per language and source,
-and a document fails a rule if it lies far outside what is usual in its own group. Thresholds stand a number of spreads
-from the median, not at a fixed quantile, so a group without outliers loses nothing.
+and a document fails a rule if it lies far outside what is usual in its own group. No rule has a fixed cutoff or floor.
+Nor does a threshold stand at a fixed quantile, so a group without outliers loses nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waferlens.llm import sketches
-from waferlens.llm.corpus import WORD, document_key, spare_name, with_fields
+from waferlens.llm.corpus import WORD, document_key, join_null_safe, once, spare_name, with_fields
 from waferlens.session import Scratch
 
 GROUP = ("lang", "source")
@@ -23,20 +23,23 @@ MAX_REPEAT_PERCENT = 50
 
 _SYMBOL = r"[#*$%&|<>]"
 _WINDOW_WORDS = 3
+_TAIL_SHARE = 0.01
+# The sketches are merged at three levels, which keep these parts of the group.
+_LEVELS = {"group": GROUP, "language": ("lang",), "corpus": ()}
 
 
 @dataclass(frozen=True)
 class Rule:
     """A ratio of two measures that may not be unusually high, nor unusually low if ``two_sided``.
 
-    ``least_spread`` stands in where a group hardly varies, as when most of its documents have no symbol at all.
+    ``is_share`` says that the numerator counts some of the things that the denominator counts.
     """
 
     name: str
     numerator: str
     denominator: str
-    least_spread: float
     two_sided: bool = False
+    is_share: bool = False
 
     def value(self, measures: Column) -> Column:
         """The ratio, from a struct of ``text_measures``."""
@@ -44,16 +47,16 @@ class Rule:
 
 
 RULES = (
-    Rule("word_length", "word_chars", "n_words", least_spread=0.35, two_sided=True),
-    Rule("symbols", "n_symbols", "n_words", least_spread=0.025),
-    Rule("duplicate_lines", "n_dup_lines", "n_lines", least_spread=0.075),
-    Rule("repeated_words", "n_repeat_words", "n_words", least_spread=0.075),
+    Rule("word_length", "word_chars", "n_words", two_sided=True),
+    Rule("symbols", "n_symbols", "n_words"),
+    Rule("duplicate_lines", "n_dup_lines", "n_lines", is_share=True),
+    Rule("repeated_words", "n_repeat_words", "n_words", is_share=True),
 )
 
 
 @dataclass(frozen=True)
 class Policy:
-    """The rules, how many spreads from the median they allow, and how many documents make a group's sketch count."""
+    """The rules, how many spreads or standard errors they allow, and how many documents make a group's sketch count."""
 
     rules: Sequence[Rule] = RULES
     spreads: float = 6.0
@@ -85,52 +88,56 @@ def text_measures(text: Column) -> Column:
 
     def of_words(words: Column) -> Column:
         lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-        return _once(lines, lambda lines: _once(_repeated_words(words), lambda count: counts(words, lines, count)))
+        return once(lines, lambda lines: once(_repeated_words(words), lambda count: counts(words, lines, count)))
 
-    return _once(F.regexp_extract_all(text, F.lit(WORD), 0), of_words)
+    return once(F.regexp_extract_all(text, F.lit(WORD), 0), of_words)
 
 
-def learn_thresholds(measured: DataFrame, measures: Column, policy: Policy = Policy()) -> DataFrame:
+def learn_thresholds(measured: DataFrame, measures: Column, scratch: Scratch, policy: Policy = Policy()) -> DataFrame:
     """Per ``lang`` and ``source``, the ``limits``: a map from each rule to its ``low`` and ``high`` threshold.
 
     All documents that pass the base rules count. A group with too few of them takes the merged sketches of its
-    language, and a language with too few those of the corpus. The spread is the distance from the median to the nearer
-    quartile, which junk on the far side cannot widen.
-    """
-    values = F.create_map(*(part for rule in policy.rules for part in (F.lit(rule.name), rule.value(measures))))
-    usable = measured.where(~measures["base_failed"]).select(*GROUP, F.explode(values).alias("rule", "value"))
-    sketched = sketches.sketch(usable, ["rule", *GROUP], F.col("value"))
-
-    def quartiles(name: str, keys: Sequence[str]) -> DataFrame:
-        found = sketches.quantiles(sketched, ["rule", *keys], {"lower": 0.25, "median": 0.5, "upper": 0.75})
-        return found.select("rule", *keys, F.struct("n", "lower", "median", "upper").alias(name))
-
-    levels = _join_on(quartiles("of_group", GROUP), quartiles("of_language", ["lang"]), ["rule", "lang"])
-    levels = _join_on(levels, quartiles("of_corpus", []), ["rule"])
-    trusted = [F.when(F.col(level)["n"] >= policy.min_documents, F.col(level)) for level in ("of_group", "of_language")]
-    usual = F.coalesce(*trusted, "of_corpus")
-
-    def limits(rule: Rule) -> Column:
-        nearer = F.least(usual["upper"] - usual["median"], usual["median"] - usual["lower"])
-        reach = policy.spreads * F.greatest(nearer, F.lit(rule.least_spread))
-        low = usual["median"] - reach if rule.two_sided else F.lit(0.0)
-        return F.when(F.col("rule") == rule.name, F.struct(low.alias("low"), (usual["median"] + reach).alias("high")))
-
-    entry = F.struct("rule", F.coalesce(*map(limits, policy.rules)))
-    return levels.groupBy(*GROUP).agg(F.map_from_entries(F.collect_list(entry)).alias("limits"))
-
+    language, and a language with too few those of the corpus. Three things in a sketch can widen the limits:
 
-def judge_quality(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
+    - The spread: the distance from the median to the nearer quartile, which junk on the far side cannot change.
+    - Chance: what a text of the group's lower-quartile length could show if its true ratio were the quartile. Merged
+      sketches take the median here, as their quartile may be the style of another source.
+    - The tail: the same, from the outermost hundredth of the values that those first two allow.
+    """
+    entries = [
+        F.struct(F.lit(rule.name).alias("rule"), F.lit(is_size).alias("is_size"), value.cast("double").alias("value"))
+        for rule in policy.rules
+        for is_size, value in ((False, rule.value(measures)), (True, measures[rule.denominator]))
+    ]
+    usable = measured.where(~measures["base_failed"]).select(*GROUP, F.inline(F.array(*entries)))
+    sketched = sketches.sketch(usable, ["rule", "is_size", *GROUP], F.col("value"))
+    level, keys = F.col("level"), ["rule", "level", *GROUP]
+    kept = {key: F.when(level.isin([name for name in _LEVELS if key in _LEVELS[name]]), F.col(key)) for key in GROUP}
+    at_levels = sketched.withColumn("level", F.explode(F.lit(list(_LEVELS)))).withColumns(kept)
+    merged = scratch.materialize(sketches.merge(at_levels, [*keys, "is_size"]))
+    limits = scratch.materialize(_limits(merged, keys, policy))
+
+    groups = limits.where(level == "group").select("rule", *GROUP)
+    for name, parts in _LEVELS.items():
+        is_trusted = (level == name) & ((F.col("documents") >= policy.min_documents) | (level == "corpus"))
+        trusted = limits.where(is_trusted).select("rule", *parts, F.struct("low", "high").alias(name))
+        groups = join_null_safe(groups, trusted, ["rule", *parts])
+    entry = F.struct("rule", F.coalesce(*_LEVELS))
+    return groups.groupBy(*GROUP).agg(F.map_from_entries(F.collect_list(entry)).alias("limits"))
+
+
+def judge_quality(docs: DataFrame, policy: Policy = Policy(), store: Scratch | None = None) -> DataFrame:
     """Each row without its ``text``, with the ``text_measures``, the names of its ``failed_rules``, and ``kept``.
 
     A null language or source is a group like any other. A null or empty text fails the base rules. A value right at a
     threshold passes. Repeated rows all count and all stay, and no rows give no rows. The new columns replace those of
-    the same names.
+    the same names. The result is read from tables in ``store``.
     """
-    scratch, measures, limits = Scratch(docs.sparkSession), spare_name(), spare_name()
-    measured = scratch.materialize(docs.withColumn(measures, text_measures(F.col("text"))).drop("text"))
-    thresholds = scratch.materialize(learn_thresholds(measured, F.col(measures), policy))
-    joined = _join_on(measured, thresholds.withColumnRenamed("limits", limits), GROUP)
+    store, measures, limits = store or Scratch(docs.sparkSession), spare_name(), spare_name()
+    measured = store.materialize(docs.withColumn(measures, text_measures(F.col("text"))).drop("text"))
+    with Scratch(docs.sparkSession) as scratch:
+        thresholds = store.materialize(learn_thresholds(measured, F.col(measures), scratch, policy))
+    joined = join_null_safe(measured, thresholds.withColumnRenamed("limits", limits), GROUP)
     judged = with_fields(with_fields(joined, F.col(measures)), _verdict(F.col(measures), F.col(limits), policy))
     return judged.drop(measures, limits)
 
@@ -139,9 +146,36 @@ def drop_low_quality(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """The rows that ``judge_quality`` keeps, unchanged. Meeting the verdicts costs far less than measuring again."""
     key = spare_name()
     keyed = docs.withColumn(key, document_key())
-    rejected = judge_quality(keyed.select(key, *GROUP, "text"), policy).where("NOT kept").select(key, *GROUP)
-    rejected = Scratch(docs.sparkSession).materialize(rejected.distinct())
-    return _join_on(keyed, rejected, [key, *GROUP], "left_anti").drop(key)
+    with Scratch(docs.sparkSession) as scratch:
+        rejected = judge_quality(keyed.select(key, *GROUP, "text"), policy, scratch).where("NOT kept")
+        rejected = Scratch(docs.sparkSession).materialize(rejected.select(key, *GROUP).distinct())
+    return join_null_safe(keyed, rejected, [key, *GROUP], "left_anti").drop(key)
+
+
+def _limits(sketched: DataFrame, keys: Sequence[str], policy: Policy) -> DataFrame:
+    """Per key, the ``low`` and ``high`` limit that its sketches of so many ``documents`` give."""
+    ratios, median = sketched.where("NOT is_size"), F.col("median")
+    sizes = sketches.quantiles(sketched.where("is_size"), keys, {"size": 0.25}).withColumnRenamed("n", "documents")
+    usual = join_null_safe(sketches.quantiles(ratios, keys, {"lower": 0.25, "median": 0.5, "upper": 0.75}), sizes, keys)
+    is_share = F.col("rule").isin([rule.name for rule in policy.rules if rule.is_share]).cast("int")
+    is_two_sided = F.col("rule").isin([rule.name for rule in policy.rules if rule.two_sided])
+
+    def by_chance(ratio: Column, side: int) -> Column:
+        """One end of the score interval: Wilson's for a share, and its Poisson counterpart for a rate."""
+        weight = policy.spreads**2 / F.col("size")
+        variance = F.greatest(ratio * (1 - is_share * ratio), F.lit(0.0))
+        return (ratio + weight / 2 + side * F.sqrt(variance * weight + weight**2 / 4)) / (1 + is_share * weight)
+
+    def widened(low: Column, high: Column, bottom: Column, top: Column) -> list[Column]:
+        low = F.when(is_two_sided, F.least(low, by_chance(bottom, -1))).otherwise(0.0)
+        return [low.alias("low"), F.greatest(high, by_chance(top, 1)).alias("high")]
+
+    reach = policy.spreads * F.least(F.col("upper") - median, median - F.col("lower"))
+    ends = [F.when(F.col("level") == "group", F.col(name)).otherwise(median) for name in ("lower", "upper")]
+    first = usual.select(*keys, "documents", "size", *widened(median - reach, median + reach, *ends))
+    allowed = join_null_safe(ratios, first, keys).where(sketches.bucket_value().between(F.col("low"), F.col("high")))
+    tails = sketches.quantiles(allowed, first.columns, {"bottom": _TAIL_SHARE, "top": 1 - _TAIL_SHARE})
+    return tails.select(*keys, "documents", *widened(*map(F.col, ("low", "high", "bottom", "top"))))
 
 
 def _verdict(measures: Column, limits: Column, policy: Policy) -> Column:
@@ -153,13 +187,6 @@ def _verdict(measures: Column, limits: Column, policy: Policy) -> Column:
     return F.struct(failed.alias("failed_rules"), (~measures["base_failed"] & (F.size(failed) == 0)).alias("kept"))
 
 
-def _join_on(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """A join in which null matches null. Spark broadcasts a written lookup if it fits, or else splits hot keys."""
-    renamed = {key: spare_name() for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return rows.join(lookup.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
-
-
 def _repeated_words(words: Column) -> Column:
     """Sorting the windows brings equal ones together, so a text of n words takes n log n steps."""
 
@@ -176,9 +203,4 @@ def _repeated_words(words: Column) -> Column:
         return F.size(F.array_distinct(F.flatten(places)))
 
     first_words = F.slice(words, 1, F.greatest(F.size(words) - (_WINDOW_WORDS - 1), F.lit(0)))
-    return _once(F.sort_array(F.transform(first_words, window)), covered)
-
-
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Compute a value once. Written out inside an array function, it would be computed again for every element."""
-    return F.transform(F.array(value), use)[0]
+    return once(F.sort_array(F.transform(first_words, window)), covered)

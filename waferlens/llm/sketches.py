@@ -30,11 +30,15 @@ def merge(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sketches.groupBy(*keys, "bucket").agg(F.sum("n").alias("n"))
 
 
+def bucket_value() -> Column:
+    """The value that stands for all those in a row of a sketch."""
+    middle = 2 * F.pow(F.lit(_GROWTH), "bucket") / (_GROWTH + 1)
+    return F.when(F.col("bucket") > _ZERO_BUCKET, middle).otherwise(0.0)
+
+
 def quantiles(sketches: DataFrame, keys: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
     """Per key, the number of values ``n`` and a column for each named quantile, within ``RELATIVE_ERROR``."""
     of_key = Window.partitionBy(*keys)
     reached = F.sum("n").over(of_key.orderBy("bucket")) / F.sum("n").over(of_key)
-    middle = 2 * F.pow(F.lit(_GROWTH), "bucket") / (_GROWTH + 1)
-    value = F.when(F.col("bucket") > _ZERO_BUCKET, middle).otherwise(0.0)
-    found = [F.min(F.when(F.col("reached") >= share, value)).alias(name) for name, share in shares.items()]
+    found = [F.min(F.when(F.col("reached") >= share, bucket_value())).alias(name) for name, share in shares.items()]
     return merge(sketches, keys).withColumn("reached", reached).groupBy(*keys).agg(F.sum("n").alias("n"), *found)
