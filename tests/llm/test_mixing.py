@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from tests.llm.support import odd_rows, plan_of, words
+from tests.llm.support import documents, odd_rows, plan_of, prose, words
 from tests.support.tables import frame, records
 from waferlens.llm import mixing, queries
 
@@ -56,7 +56,20 @@ def test_a_scarce_class_gives_all_and_an_unlisted_one_nothing(corpus):
 
 def test_contradictory_targets_are_reported(spark):
     sums = frame(spark, [("a", "en", 100), ("b", "de", 100)], "source string, lang string, n_tokens bigint")
-    assert mixing.calibrate(sums, {"source": {"a": 4, "b": 1}, "lang": {"en": 1, "de": 4}}, 0.2).error > 0.5
+    targets = {"source": {"a": 4, "b": 1}, "lang": {"en": 1, "de": 4}}
+    assert mixing.calibrate(sums, targets, 0.2).error > 0.5
+    with pytest.raises(mixing.UnmetTargetsError, match="60.0%"):
+        mixing.mix(sums, 0.2, targets)
+
+
+@pytest.mark.parametrize("stray_tokens", [0, 3], ids=["only", "nearly only"])
+def test_sources_of_one_language_meet_the_default_targets(spark, corpus, stray_tokens):
+    rows = [(n, "", f"site{n}", "de" if n == 0 else "en", "x", 1000) for n in range(10)]
+    rows += [(10 + n, "", f"site{n}", "en" if n == 0 else "de", "x", stray_tokens) for n in range(10)]
+    mixed = mixing.mix(spark.createDataFrame(rows, corpus.schema), 0.5, tolerance=1e-6).selectExpr("*", "1 AS whole")
+    before, after = (tokens_by(mixed.collect(), lambda row: row.lang, weight) for weight in ("whole", "probability"))
+    assert after["de"] / after["en"] == pytest.approx((before["de"] / before["en"]) ** 0.7, rel=1e-4)
+    assert after.total() == pytest.approx(before.total() / 2)
 
 
 def test_the_draw_depends_on_the_seed_and_not_on_partitions(corpus):
@@ -86,20 +99,46 @@ def test_only_occupied_combinations_take_room(spark):
     assert [row.probability for row in raked] == pytest.approx([0.5] * 2100)
 
 
-@pytest.mark.parametrize("targets", [None, {"source": {"a": 1, "b": 9}, "lang": {"en": 1, None: 1}}])
-def test_raking_in_spark_equals_raking_in_memory(spark, targets):
-    rows = [("a", "en", 900), ("a", None, 700), ("b", "en", 2), (None, "en", 500), (None, None, 400)]
-    sums = frame(spark, rows, "source string, lang string, n_tokens bigint")
-    mixtures = [mixing.calibrate(sums, targets, 0.4, local_cells) for local_cells in (0, len(rows))]
-    in_spark, in_memory = ({row[:2]: row.probability for row in each.probabilities.collect()} for each in mixtures)
-    assert len(in_spark) == len(rows) and in_spark == pytest.approx(in_memory, rel=1e-9)
-    assert mixtures[0].error == pytest.approx(mixtures[1].error, abs=1e-9)
+@pytest.mark.parametrize("share", [0.1, 0.38], ids=["no cell whole", "some cells whole"])
+def test_raking_equals_scaling_one_class_after_the_other(corpus, share):
+    rows = mixing.mix(corpus, share, TARGETS).selectExpr("*", "1 AS whole").collect()
+
+    def cell_of(row):
+        return tuple(row[name] if row[name] in target else None for name, target in TARGETS.items())
+
+    tokens = tokens_by(rows, cell_of, "whole")
+    factors = dict.fromkeys(tokens, 1.0)
+    for _, (place, target) in itertools.product(range(2000), enumerate(TARGETS.values())):
+        for value, weight in target.items():
+            cells = [cell for cell in tokens if cell[place] == value]
+            reached = sum(tokens[cell] * min(factors[cell], 1) for cell in cells)
+            for cell in cells:
+                factors[cell] *= share * tokens.total() * weight / sum(target.values()) / reached
+    expected = {cell: min(factor, 1) for cell, factor in factors.items()}
+    assert {cell_of(row): row.probability for row in rows} == pytest.approx(expected, rel=1e-4)
+    assert (1 in expected.values()) == (share > 0.3)
+
+
+def test_topics_are_learnt_from_the_words_whatever_the_partitioning(spark):
+    # Made-up subjects, each with words of its own among the common ones.
+    def text(n):
+        own = [f"{n % 3}subj{word}" for word in random.Random(n).choices(range(40), k=50)]
+        return " ".join([*own, prose(n, 100)])
+
+    docs = documents(spark, [text(n) for n in range(300)])
+    found = sorted(mixing.with_tokens_and_topic(docs).collect())
+    sizes = Counter((row.topic, row.doc_id % 3) for row in found)
+    assert sum(max(sizes[topic, subject] for subject in range(3)) for topic in {row.topic for row in found}) >= 290
+    assert sorted(mixing.with_tokens_and_topic(docs.repartition(7)).collect()) == found
 
 
-def test_odd_rows_and_no_rows(odd_docs, no_docs):
-    rows = mixing.mix(mixing.with_tokens_and_topic(odd_docs), 1.0).collect()
+@pytest.mark.parametrize("dropped, prefix", [([], "own"), (["topic"], "topic-")], ids=["given topics", "learnt topics"])
+def test_odd_rows_and_no_rows(odd_docs, no_docs, dropped, prefix):
+    rows = mixing.mix(mixing.with_tokens_and_topic(odd_docs.drop(*dropped)), 1.0).collect()
     assert [(row.doc_id, row.n_tokens) for row in rows] == [(row[0], len(words(row[1]))) for row in odd_rows()]
-    assert all(row.sampled and row.topic == "general" and row.cell == "own" for row in rows)
+    with_tokens = {(row.source, row.lang, row.topic) for row in rows if row.n_tokens}
+    assert all(row.sampled == ((row.source, row.lang, row.topic) in with_tokens) for row in rows)
+    assert all(row.topic.startswith(prefix) and row.cell == "own" for row in rows)
     assert mixing.mix(mixing.with_tokens_and_topic(no_docs), 0.5).collect() == []
 
 

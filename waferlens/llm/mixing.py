@@ -1,4 +1,4 @@
-"""Mixing a corpus to target weights by iterative proportional fitting (Deming and Stephan, 1940).
+"""Mixing a corpus to target weights by iterative proportional fitting.
 
 Spark sums tokens per combination of source, language and topic. The sums are raked to all targets at once, which gives
 each combination a sampling probability, and documents are then drawn where they lie. They are shuffled only if the
@@ -8,16 +8,14 @@ probabilities are too many to broadcast.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from contextlib import ExitStack
 from dataclasses import dataclass
-from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waferlens.llm.corpus import WORD, spare_name
+from waferlens.llm.corpus import WORD, join_null_safe, spare_name
+from waferlens.llm.raking import rake
+from waferlens.llm.topics import assign_topics, learn_topics
 from waferlens.session import Scratch
 
 # The weight of each value of each column. The value None stands for null and for all values that are not listed.
@@ -26,17 +24,9 @@ Targets = Mapping[str, Mapping[str | None, float]]
 DIMENSIONS = ("source", "lang", "topic")
 EXPONENT = 0.7
 
-# Parts of words that mark a topic, for corpora that come without one. The first topic with a cue in the text applies.
-TOPIC_CUES = {
-    "legal": ("icense", "opyright", "rights reserved"),
-    "technical": ("://", "_key", "password", "function("),
-    "contact": ("@", "Tel.", "phone"),
-}
-GENERAL_TOPIC = "general"
 
-_MAX_SWEEPS = 1000
-_TOLERANCE = 1e-6
-_LARGEST_FACTOR = 1e12
+class UnmetTargetsError(ValueError):
+    """No sample of the corpus meets all the targets, as when a source is wanted and its only language is not."""
 
 
 @dataclass(frozen=True)
@@ -53,12 +43,14 @@ class Mixture:
     error: float
 
 
-def with_tokens_and_topic(docs: DataFrame, cues: Mapping[str, Sequence[str]] = TOPIC_CUES) -> DataFrame:
-    """Add or replace ``n_tokens``, the number of words in ``text``, and ``topic``. A null text counts as empty."""
-    text = F.coalesce("text", F.lit(""))
-    found = [F.when(text.contains(cue), topic) for topic, parts in cues.items() for cue in parts]
-    n_tokens = F.regexp_count(text, F.lit(WORD)).cast("long")
-    return docs.withColumns({"n_tokens": n_tokens, "topic": F.coalesce(*found, F.lit(GENERAL_TOPIC))})
+def with_tokens_and_topic(docs: DataFrame) -> DataFrame:
+    """Add or replace ``n_tokens``, the number of words in ``text``, in which null counts as empty.
+
+    A column ``topic`` stays as it is. Without one, topics are learnt from these texts.
+    """
+    if "topic" not in map(str.lower, docs.columns):
+        return assign_topics(docs, learn_topics(docs))
+    return docs.withColumn("n_tokens", F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long"))
 
 
 def token_sums(docs: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
@@ -66,50 +58,56 @@ def token_sums(docs: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataF
     return docs.groupBy(*dimensions).agg(F.sum("n_tokens").alias("n_tokens")).where("n_tokens > 0")
 
 
-def tempered_targets(sums: DataFrame, exponent: float = EXPONENT, classes: int | None = None) -> Targets:
+def tempered_targets(sums: DataFrame, classes: int, exponent: float = EXPONENT) -> Targets:
     """Weights in proportion to a power of each value's tokens: 1 keeps the corpus's mix and 0 makes it even.
 
-    They are collected, as a start for targets set by hand. Every value gets a weight of its own, unless the caller asks
-    for only the ``classes`` largest of each dimension. The others then share that of null.
+    They are a start for targets set by hand, and list the ``classes`` largest values of each dimension. The others
+    share the weight of null.
     """
     total, targets = sums.agg(F.sum("n_tokens")).first()[0] or 0, {}
     for dimension in sums.drop("n_tokens").columns:
         named = token_sums(sums.where(F.col(dimension).isNotNull()), [dimension])
-        if classes is not None:
-            named = named.orderBy(F.desc("n_tokens"), dimension).limit(classes)
-        tokens = dict(named.collect())
+        tokens = dict(named.orderBy(F.desc("n_tokens"), dimension).take(classes))
         tokens[None] = total - sum(tokens.values())
         targets[dimension] = {value: count**exponent for value, count in tokens.items() if count}
     return targets
 
 
-def calibrate(sums: DataFrame, targets: Targets | None, token_share: float, local_cells: int = 1 << 20) -> Mixture:
+def calibrate(sums: DataFrame, targets: Targets | None, token_share: float) -> Mixture:
     """Rake ``token_sums`` so that ``token_share`` of all tokens is expected, divided as each dimension's targets ask.
 
-    Without ``targets``, every value of every dimension, null included, is a class whose weight is its tokens to the
-    power of ``EXPONENT``. No document is used twice: a class that holds fewer tokens than it is due gives all, and the
-    other classes of its dimension make up for it. A class without a weight gives nothing.
+    No document is used twice: a class that holds fewer tokens than it is due gives all, and the other classes of its
+    dimension make up for it. A class without a weight gives nothing.
 
-    A cell is a combination of classes that has tokens. Up to ``local_cells`` of them are raked in memory, which saves
-    several jobs per sweep. More stay a table and take the same steps in Spark.
+    Without ``targets``, every value, null included, is a class. The budget is divided among the languages by their
+    tokens to the power of ``EXPONENT``, each language's part likewise among its sources, and so on. The totals of that
+    plan are the targets, which can therefore all be met however the dimensions depend on each other.
     """
     if not 0 < token_share <= 1:
         raise ValueError("token_share must be above 0 and at most 1")
-    wanted = targets or dict.fromkeys(sums.drop("n_tokens").columns)
+    wanted = targets or dict.fromkeys(sorted(sums.drop("n_tokens").columns, key=lambda name: name != "lang"))
     classes = {spare_name(): _class_of(dimension, target) for dimension, target in wanted.items()}
     spark, keys = sums.sparkSession, list(classes)
 
     with Scratch(spark) as scratch:
-        cells = occupied = scratch.materialize(token_sums(sums.withColumns(classes), keys))
-        n_cells, total = occupied.agg(F.count("*"), F.sum("n_tokens")).first()
-        if not n_cells:
-            nothing = occupied.select(*keys, F.lit(0.0).alias("probability"))
+        cells = scratch.materialize(token_sums(sums.withColumns(classes), keys))
+        weights = {key: _weight(key, target) for key, target in zip(keys, wanted.values())}
+        is_wanted = F.array_min(F.array(*weights.values())) > 0
+        n_wanted, total = cells.agg(F.count_if(is_wanted), F.sum("n_tokens")).first()
+        if not n_wanted:
+            nothing = cells.select(*keys, F.lit(0.0).alias("probability"))
             return Mixture(classes, Scratch(spark).materialize(nothing), 0.0)
-        for key, target in zip(keys, wanted.values()):
-            weights = token_sums(occupied, [key]).select(key, _weight(key, target).alias(f"weight{key}"))
-            cells = _join_class(cells, weights, key)
-        rake = _rake_in_memory if n_cells <= local_cells else _rake_in_spark
-        return Mixture(classes, *rake(cells, keys, token_share * total))
+
+        quoted = cells = cells.where(is_wanted)
+        budget = token_share * total
+        plan = None if targets else _nested_plan(cells, weights, budget, scratch)
+        for key in keys:
+            if targets:
+                quotas = _divided(token_sums(cells, [key]).withColumn("budget", F.lit(budget)), weights[key], [])
+            else:
+                quotas = plan.groupBy(key).agg(F.sum("quota").alias("quota"))
+            quoted = join_null_safe(quoted, quotas.select(key, F.col("quota").alias(f"quota{key}")), [key])
+        return Mixture(classes, *rake(scratch.materialize(quoted), keys, budget))
 
 
 def draw(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
@@ -127,12 +125,18 @@ def draw(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
     return joined.withColumns(verdict).drop(drawn, *mixture.classes)
 
 
-def mix(docs: DataFrame, token_share: float, targets: Targets | None = None, seed: int = 0) -> DataFrame:
-    """Calibrate on documents that have ``n_tokens``, and ``draw`` from them. No rows give no rows.
+def mix(
+    docs: DataFrame, token_share: float, targets: Targets | None = None, seed: int = 0, tolerance: float = 1e-3
+) -> DataFrame:
+    """``calibrate`` on documents that have ``n_tokens``, and ``draw`` from them. No rows give no rows.
 
-    Without ``targets``, all sources, languages and topics are evened out, however many there are.
+    Without ``targets``, all sources, languages and topics are evened out, however many there are. If some class would
+    miss its target by more than the share ``tolerance`` of the budget, ``UnmetTargetsError`` is raised.
     """
-    return draw(docs, calibrate(token_sums(docs, list(targets or DIMENSIONS)), targets, token_share), seed)
+    mixture = calibrate(token_sums(docs, list(targets or DIMENSIONS)), targets, token_share)
+    if mixture.error > tolerance:
+        raise UnmetTargetsError(f"The targets contradict each other: one is missed by {mixture.error:.1%} of the budget")
+    return draw(docs, mixture, seed)
 
 
 def _classes(target: Mapping[str | None, float]) -> list[str | None]:
@@ -154,92 +158,29 @@ def _weight(key: str, target: Mapping[str | None, float] | None) -> Column:
     return F.lit([float(target.get(value, 0)) for value in _classes(target)])[F.col(key)]
 
 
-def _join_class(cells: DataFrame, by_class: DataFrame, key: str) -> DataFrame:
-    other = spare_name()
-    return cells.join(by_class.withColumnRenamed(key, other), F.col(key).eqNullSafe(F.col(other))).drop(other)
+def _nested_plan(cells: DataFrame, weights: Mapping[str, Column], budget: float, scratch: Scratch) -> DataFrame:
+    """The ``quota`` of each cell when the budget is divided by one key after the other."""
+    (first, weight), *later = weights.items()
+    plan, within = _divided(token_sums(cells, [first]).withColumn("budget", F.lit(budget)), weight, []), [first]
+    for key, weight in later:
+        budgets = plan.select(*within, F.col("quota").alias("budget"))
+        classes = scratch.materialize(join_null_safe(token_sums(cells, [*within, key]), budgets, within))
+        plan, within = _divided(classes, weight, within), [*within, key]
+    return scratch.materialize(plan)
 
 
-def _rake_in_memory(cells: DataFrame, keys: list[str], budget: float) -> tuple[DataFrame, float]:
-    table = cells.toArrow().sort_by([(key, "ascending") for key in keys])
-    classes = [table[key].combine_chunks().dictionary_encode("encode").indices.to_numpy() for key in keys]
-    firsts = [np.unique(of_cell, return_index=True)[1] for of_cell in classes]
-    weights = [table[f"weight{key}"].to_numpy()[first] for key, first in zip(keys, firsts)]
-    probabilities, error = _rake(table["n_tokens"].to_numpy().astype(float), classes, weights, budget)
-    raked = cells.sparkSession.createDataFrame(table.select(keys).append_column("probability", pa.array(probabilities)))
-    return Scratch(cells.sparkSession).materialize(raked), error
+def _divided(classes: DataFrame, weight: Column, within: Sequence[str]) -> DataFrame:
+    """Add each class's ``quota`` of its group's ``budget``: by weight, passing on what its ``n_tokens`` cannot supply.
 
-
-def _rake_in_spark(cells: DataFrame, keys: list[str], budget: float) -> tuple[DataFrame, float]:
-    """The steps of ``_rake`` as sums and joins. Only the tables of the last two sweeps are kept."""
-    spark, probability = cells.sparkSession, F.least("factor", F.lit(1.0))
-    expected = F.sum(F.col("n_tokens") * probability)
-    with ExitStack() as latest:
-        scratch = latest.enter_context(Scratch(spark))
-        is_wanted = F.array_min(F.array(*(f"weight{key}" for key in keys))) > 0
-        cells = weighed = scratch.materialize(cells.withColumn("factor", is_wanted.cast("double")))
-        for key in keys:
-            supply = weighed.groupBy(key).agg(expected.alias("available"), F.max(f"weight{key}").alias("weight"))
-            supply = scratch.materialize(supply)
-            quotas = supply.select(key, _quota_column(supply, budget).alias(f"quota{key}"))
-            cells = _join_class(cells, quotas, key).drop(f"weight{key}")
-
-        for _ in range(_MAX_SWEEPS):
-            with latest.pop_all():
-                scratch = latest.enter_context(Scratch(spark))
-                for key in keys:
-                    scale = F.coalesce(F.try_divide(F.max(f"quota{key}"), expected), F.lit(0.0))
-                    scaled = _join_class(cells, cells.groupBy(key).agg(scale.alias("scale")), key)
-                    factor = F.least(F.col("factor") * F.col("scale"), F.lit(_LARGEST_FACTOR))
-                    cells = scratch.materialize(scaled.withColumn("factor", factor).drop("scale"))
-            gaps = [cells.groupBy(key).agg(F.abs(expected - F.max(f"quota{key}")).alias("gap")) for key in keys]
-            gap = reduce(DataFrame.union, (of_key.select("gap") for of_key in gaps)).agg(F.max("gap")).first()[0]
-            if gap <= _TOLERANCE * budget:
-                break
-        return Scratch(spark).materialize(cells.select(*keys, probability.alias("probability"))), gap / budget
-
-
-def _quota_column(supply: DataFrame, budget: float) -> Column:
-    """As ``_quotas``, for a table of the classes' ``available`` tokens and ``weight``."""
-    per_weight = 0.0
-    while True:
-        quota = per_weight * F.col("weight")
-        exhausted = quota > F.col("available")
-        given = F.sum(F.when(exhausted, F.col("available")).otherwise(0.0))
-        raised = supply.agg(F.try_divide(budget - given, F.sum(F.when(~exhausted, F.col("weight"))))).first()[0]
-        if raised is None or raised <= per_weight:
-            return F.least(quota, "available")
-        per_weight = raised
-
-
-def _rake(
-    tokens: np.ndarray, classes: Sequence[np.ndarray], weights: Sequence[np.ndarray], budget: float
-) -> tuple[np.ndarray, float]:
-    """Scale the cells to each dimension's quotas in turn, counting no cell more than fully, until all are met."""
-    factors = np.all([weight[of_cell] > 0 for of_cell, weight in zip(classes, weights)], axis=0).astype(float)
-
-    def expected(of_cell: np.ndarray, size: int) -> np.ndarray:
-        return np.bincount(of_cell, tokens * np.minimum(factors, 1), size)
-
-    quotas = [_quotas(expected(of_cell, len(weight)), weight, budget) for of_cell, weight in zip(classes, weights)]
-    for _ in range(_MAX_SWEEPS):
-        for of_cell, quota in zip(classes, quotas):
-            reached = expected(of_cell, len(quota))
-            scale = np.divide(quota, reached, out=np.zeros(len(quota)), where=reached > 0)
-            factors = np.minimum(factors * scale[of_cell], _LARGEST_FACTOR)
-        gap = max(np.abs(expected(of_cell, len(quota)) - quota).max() for of_cell, quota in zip(classes, quotas))
-        if gap <= _TOLERANCE * budget:
-            break
-    return np.minimum(factors, 1), float(gap / budget)
-
-
-def _quotas(available: np.ndarray, weights: np.ndarray, budget: float) -> np.ndarray:
-    """Divide the budget by weight, passing on what a class cannot supply."""
-    quotas, has_more = np.zeros(len(weights)), weights > 0
-    while has_more.any():
-        quotas[has_more] = (budget - quotas[~has_more].sum()) * weights[has_more] / weights[has_more].sum()
-        exhausted = quotas > available
-        if not exhausted.any():
-            break
-        quotas[exhausted] = available[exhausted]
-        has_more &= ~exhausted
-    return quotas
+    Classes run out in order of their tokens per weight. Only the distinct values of that are sorted, and among
+    tempered weights there are at most about as many as the square root of all tokens.
+    """
+    levels = classes.groupBy(*within, "budget", (F.col("n_tokens") / weight).alias("level"))
+    levels = levels.agg(F.sum("n_tokens").alias("tokens"), F.sum(weight).alias("weight"))
+    group = Window.partitionBy(*within, "budget")
+    given_below = F.sum("tokens").over(group.orderBy("level")) - F.col("tokens")
+    weight_from_here = F.sum("weight").over(group.orderBy(F.desc("level")))
+    rates = levels.withColumn("rate", (F.col("budget") - given_below) / weight_from_here)
+    rates = rates.groupBy(*within).agg(F.max("rate").alias("rate"))
+    rated = join_null_safe(classes, rates, within) if within else classes.withColumn("rate", F.lit(rates.first().rate))
+    return rated.withColumn("quota", F.least(F.col("rate") * weight, "n_tokens"))
