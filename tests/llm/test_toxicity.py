@@ -1,4 +1,8 @@
+import math
 import random
+from collections import Counter
+from functools import cache
+from itertools import takewhile
 
 import pytest
 from hypothesis import given
@@ -7,6 +11,7 @@ from hypothesis import strategies as st
 from tests.llm.support import documents, fold, odd_rows, plan_of, prose, write_table
 from tests.support.tables import frame, records
 from waferlens.llm import queries
+from waferlens.llm.abuse_evidence import ADDRESSING, MENTIONING
 from waferlens.llm.fuzzy import FuzzyLexicon, allowed_edits
 from waferlens.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity, score_toxicity
 
@@ -16,13 +21,38 @@ INSULTS = ["blorvik", "snorkwit", "grumblezank", "mudlark"]
 BY_HAND = ToxicityModel(dict.fromkeys(INSULTS, 1.0))
 
 
+@cache
 def levenshtein(one, other):
-    row = list(range(len(other) + 1))
-    for letter in one:
-        above, row = row, [row[0] + 1]
-        for place, wanted in enumerate(other):
-            row.append(min(row[-1] + 1, above[place + 1] + 1, above[place] + (letter != wanted)))
-    return row[-1]
+    """With a swap of neighbouring letters as one edit."""
+    if not one or not other:
+        return len(one + other)
+    ways = [levenshtein(one[1:], other) + 1, levenshtein(one, other[1:]) + 1]
+    ways += [levenshtein(one[2:], other[2:]) + 1] * (len(one) > 1 and one[:2] == other[1::-1])
+    return min(*ways, levenshtein(one[1:], other[1:]) + (one[0] != other[0]))
+
+
+def hit_by_hit(tokens, model):
+    """The score of a text that is given as words, commas and quotation marks."""
+    sums, own = Counter(), {}
+    for place, word in enumerate(tokens):
+        near = [(edits, term) for term in model.terms if (edits := levenshtein(word, term)) <= allowed_edits(term)]
+        if not near or word in model.innocent_words:
+            continue
+        evidence = model.terms[min(near)[1]] * 0.75 ** min(near)[0]
+        sides = tokens[:place][::-1], tokens[place + 1 :]
+        quotes = [next(((far, one) for far, one in enumerate(side, 1) if one in "«»"), (0, "")) for side in sides]
+        before, after = (list(takewhile(lambda one: one not in ",»", side[:3])) for side in sides)
+        cues = [one for one in before if one in MENTIONING + ADDRESSING]
+        if quotes[0][1] + quotes[1][1] == "«»" and quotes[0][0] + quotes[1][0] <= 40:
+            sums["quoted"] += evidence
+        elif cues and cues[0] in MENTIONING:
+            sums["mentioned"] += evidence
+        else:
+            own[place] = evidence
+            sums["addressed"] += evidence * any(one in ADDRESSING for one in before + after)
+    peak = max((sum(own.get(start + step, 0) for step in range(100)) for start in own), default=0)
+    found = sum(own.values()), peak, len(tokens) / 100, sums["addressed"], sums["mentioned"], sums["quoted"]
+    return 1 / (1 + math.exp(-math.sumprod([1, *map(math.log1p, found)], model.coefficients)))
 
 
 def scores(spark, texts, model=BY_HAND):
@@ -39,7 +69,8 @@ def with_words(seed, extra):
 @given(st.sets(st.text("abc", min_size=1, max_size=11), max_size=8), st.lists(st.text("abcz", max_size=12)))
 def test_the_automaton_equals_edit_distance_to_every_term(terms, others):
     lexicon = FuzzyLexicon(terms)
-    for word in [*others, *terms, *(term[1:] for term in terms), *(f"z{term[:-1]}b" for term in terms)]:
+    misspelt = [word for term in terms for word in (term[1:], f"z{term[:-1]}b", term[1::-1] + term[2:])]
+    for word in [*others, *terms, *misspelt]:
         near = [(edits, term) for term in terms if (edits := levenshtein(word, term)) <= allowed_edits(term)]
         assert lexicon.nearest(word) == min(near, default=None)
 
@@ -63,6 +94,29 @@ def test_misspelt_abuse_is_caught_and_quotation_is_not(spark):
     assert [score >= 0.5 for score in scores(spark, abusive + harmless)] == [True] * 6 + [False] * 5
 
 
+def test_a_cue_in_another_clause_and_swapped_letters_hide_nothing(spark):
+    texts = ["do not reply, you blorvik; never again, you snorkwit", "you blrovik, you snokrwit"]
+    texts += ["never trust you blorvik", "You are not a blorvik, and never a snorkwit."]
+    assert [score >= 0.5 for score in scores(spark, texts)] == [True, True, True, False]
+
+
+def test_scores_equal_weighing_hit_by_hit(spark):
+    model, draw = ToxicityModel({"blorvik": 0.2, "grumblezank": 0.1}, frozenset(["blorviks"])), random.Random(0)
+    choices = "blorvik blorivk blorviks grumbelzanck you du not said , « »".split()
+    texts = [draw.choices(choices + ["tree"] * draw.choice([0, 10, 60]), k=draw.randrange(250)) for _ in range(150)]
+    found = scores(spark, ["  ".join(tokens) + " " for tokens in texts], model)
+    assert found == pytest.approx([hit_by_hit(tokens, model) for tokens in texts], rel=1e-5)
+
+
+def test_every_innocent_look_alike_and_every_long_term_is_learnt(spark):
+    letters = [chr(code) for code in range(0x4E00, 0x4E00 + 320)]
+    look_alikes, long_term = [f"grumblezank{one}{other}" for one in letters for other in letters], "snork" * 20
+    clean = [" ".join(look_alikes[start::20]) for start in range(20)]
+    toxic = [f"grumblezank {long_term} {n}" for n in range(10)]
+    model = fit_toxicity(documents(spark, toxic + clean), frame(spark, [(n, int(n < 10)) for n in range(30)], LABELS))
+    assert len(look_alikes) > 100_000 and model.innocent_words == set(look_alikes) and long_term in model.terms
+
+
 def test_context_stops_at_the_edge_of_a_text(spark):
     texts = ['he said "you', "blorvik snorkwit", 'you" mudlark']
     together = score_toxicity(documents(spark, texts).coalesce(1), BY_HAND).collect()

@@ -19,23 +19,24 @@ MENTIONING = (
     "sagte schrieb nannte wort begriff kein keine dit écrit traité mot terme dijo escribió llamó palabra término"
 ).split()
 
-_OPENS, _CLOSES = "\x02", "\x03"
+_MARKS = _CLAUSE_ENDS, _OPENS, _CLOSES = "\x01\x02\x03"
 _QUOTE = "[\"'‘’‚“”„«»‹›]"
 _OPENING_QUOTE = rf"(?:^|[\s(\[:]){_QUOTE}+([\pL\pN¡¿$@*])|«\s"
 _CLOSING_QUOTE = rf"{_QUOTE}+(?:$|[^\pL\pN])"
 _MASKS = "*$@"
-_SEPARATORS = rf"[^\pL\pM\pN\s{_MASKS}{_OPENS}{_CLOSES}]+"
+_CLAUSE_MARK = r"[,;.!?…–—]+"
+_SEPARATORS = rf"[^\pL\pM\pN\s{_MASKS}{_MARKS}]+"
 
 _WEIGHT_PER_EDIT = 0.75
 _CUE_WINDOW, _QUOTE_WINDOW, _PEAK_WINDOW = 3, 40, 100
-_QUOTED, _MENTIONED, _ADDRESSED = 0.1, 0.4, 1.5
 
 
 def tokens(texts: pa.Array) -> Words:
-    """Lower-case words, which may have masked letters inside as in ``st*pid``, and the marks of quotations."""
-    marked = pc.replace_substring_regex(pc.utf8_lower(texts), f"[{_OPENS}{_CLOSES}]", " ")
+    """Lower-case words, which may have masked letters inside as in ``st*pid``, and marks of quotes and clauses."""
+    marked = pc.replace_substring_regex(pc.utf8_lower(texts), f"[{_MARKS}]", " ")
     marked = pc.replace_substring_regex(marked, _OPENING_QUOTE, rf" {_OPENS} \1")
     marked = pc.replace_substring_regex(marked, _CLOSING_QUOTE, f" {_CLOSES} ")
+    marked = pc.replace_substring_regex(marked, _CLAUSE_MARK, f" {_CLAUSE_ENDS} ")
     words, offsets = split_words(pc.replace_substring_regex(marked, _SEPARATORS, " "))
     return pc.ascii_trim(words, _MASKS), offsets
 
@@ -45,7 +46,7 @@ def distinct_words(texts: pa.Array) -> Words:
     words, offsets = tokens(texts)
     words = words.dictionary_encode()
     numbers = words.indices.to_numpy()
-    is_word = ~_is_among(words.dictionary, ["", _OPENS, _CLOSES])[numbers]
+    is_word = ~_is_among(words.dictionary, ["", *_MARKS])[numbers]
     pairs = pc.unique(pa.array((owners(offsets) << 32 | numbers)[is_word])).to_numpy()
     return words.dictionary.take(pairs & 0xFFFFFFFF), offsets_of(np.bincount(pairs >> 32, minlength=len(texts)))
 
@@ -62,7 +63,12 @@ class EvidenceReader:
         return FuzzyLexicon(self._terms)
 
     def features(self, texts: pa.Array) -> np.ndarray:
-        """Per text: 1, and the logarithms of its evidence, of the most in any stretch, and of its length."""
+        """Per text, 1 and six logarithms.
+
+        They are of the evidence that is the writer's own, the most of that in any stretch, the text's length, and the
+        evidence that is addressed to someone, only mentioned, and quoted. A cue reaches no further than its clause,
+        and of two cues before a hit the nearer decides.
+        """
         words, offsets = tokens(texts)
         words = words.dictionary_encode()
         numbers = words.indices.to_numpy()
@@ -79,17 +85,22 @@ class EvidenceReader:
 
         (since_open, to_open), (since_close, to_close) = distances([_OPENS]), distances([_CLOSES])
         is_quoted = (since_open < since_close) & (to_close < to_open) & (since_open + to_close <= _QUOTE_WINDOW)
-        is_mentioned = distances(MENTIONING)[0] <= _CUE_WINDOW
-        is_addressed = np.minimum(*distances(ADDRESSING)) <= _CUE_WINDOW
-        context = np.select([is_quoted, is_mentioned, is_addressed], [_QUOTED, _MENTIONED, _ADDRESSED], 1.0)
-        evidence = weights[numbers[hits]] * context
-
-        running = np.concatenate([[0], np.cumsum(evidence)])
+        since_clause, to_clause = distances([_CLAUSE_ENDS, _CLOSES])
+        reach_back, reach_on = np.minimum(since_clause, _CUE_WINDOW), np.minimum(to_clause, _CUE_WINDOW)
+        (since_mention, _), (since_address, to_address) = distances(MENTIONING), distances(ADDRESSING)
+        is_mentioned = ~is_quoted & (since_mention <= reach_back) & (since_mention < since_address)
+        is_own = ~is_quoted & ~is_mentioned
+        is_addressed = is_own & ((since_address <= reach_back) | (to_address <= reach_on))
+        evidence = weights[numbers[hits]]
+
+        running = np.concatenate([[0], np.cumsum(evidence * is_own)])
         in_stretch = running[np.searchsorted(hits, np.minimum(hits + _PEAK_WINDOW, stops))] - running[:-1]
         peak = np.zeros(len(texts))
         np.maximum.at(peak, text_of, in_stretch.round(6))
-        total = np.bincount(text_of, evidence, len(texts))
-        return np.column_stack([np.ones(len(texts)), *np.log1p([total, peak, np.diff(offsets) / _PEAK_WINDOW])])
+        kinds = is_own, is_addressed, is_mentioned, is_quoted
+        own, *by_context = (np.bincount(text_of, evidence * kind, len(texts)) for kind in kinds)
+        sums = [own, peak, np.diff(offsets) / _PEAK_WINDOW, *by_context]
+        return np.column_stack([np.ones(len(texts)), *np.log1p(sums)])
 
     def _weight(self, word: str) -> float:
         match = self._lexicon.nearest(word)

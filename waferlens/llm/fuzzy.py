@@ -13,7 +13,7 @@ _MOST_STATES = 100_000
 
 
 def allowed_edits(term: str) -> int:
-    """How many insertions, deletions and substitutions still leave a term recognisable."""
+    """How many insertions, deletions, substitutions and swaps of neighbouring letters still leave a term recognisable."""
     return 0 if len(term) < 5 else 1 if len(term) < 9 else 2
 
 
@@ -28,13 +28,17 @@ class _Node:
         self.term: str | None = None
 
 
+# A swap that is half read: the letter that has to come next, and the position that it then leads to.
+_Swap = tuple[str, _Node, int]
+
+
 class _State:
     """The fewest edits with which each node is reached, the moves found so far, and the match if a word ends here."""
 
-    __slots__ = ("match", "moves", "positions")
+    __slots__ = ("match", "moves", "positions", "swaps")
 
-    def __init__(self, positions: frozenset[tuple[_Node, int]]):
-        self.positions = positions
+    def __init__(self, positions: frozenset[tuple[_Node, int]], swaps: frozenset[_Swap]):
+        self.positions, self.swaps = positions, swaps
         self.moves: dict[str, _State] = {}
         ends = [(edits, node.term) for node, edits in positions if node.term and edits <= allowed_edits(node.term)]
         self.match = min(ends, default=None)
@@ -78,10 +82,17 @@ class FuzzyLexicon:
             reached = [(node, edits + 1) for node, edits in state.positions]
             for node, edits in state.positions:
                 reached += [(child, edits + (label != letter)) for label, child in node.children.items()]
-            state.moves[letter] = self._closure(reached)
+            reached += [(node, edits) for awaited, node, edits in state.swaps if awaited == letter]
+            swaps = [
+                (label, beyond, edits + 1)
+                for node, edits in state.positions
+                for label, child in node.children.items()
+                if (beyond := child.children.get(letter)) and edits < beyond.budget
+            ]
+            state.moves[letter] = self._closure(reached, swaps)
         return state.moves[letter]
 
-    def _closure(self, reached: list[tuple[_Node, int]]) -> _State:
+    def _closure(self, reached: list[tuple[_Node, int]], swaps: Iterable[_Swap] = ()) -> _State:
         """The state of these positions and of those that leaving out letters of a term leads to."""
         fewest: dict[_Node, int] = {}
         while reached:
@@ -89,7 +100,7 @@ class FuzzyLexicon:
             if edits < fewest.get(node, node.budget + 1):
                 fewest[node] = edits
                 reached += [(child, edits + 1) for child in node.children.values() if edits < child.budget]
-        positions = frozenset(fewest.items())
-        if positions not in self._states:
-            self._states[positions] = _State(positions)
-        return self._states[positions]
+        key = frozenset(fewest.items()), frozenset(swaps)
+        if key not in self._states:
+            self._states[key] = _State(*key)
+        return self._states[key]

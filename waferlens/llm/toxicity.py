@@ -21,14 +21,12 @@ from waferlens.llm.fuzzy import FuzzyLexicon
 from waferlens.llm.shortlists import hash_sample
 from waferlens.session import Scratch
 
-# Without labels: one plain hit is not enough, while two, or one aimed at the reader, are.
-PRIOR_COEFFICIENTS = (-4.0, 3.0, 2.0, -0.7)
+# For `EvidenceReader.features` without labels: one plain hit is not enough, while two, or one aimed at the reader, are.
+PRIOR_COEFFICIENTS = (-4.0, 3.0, 2.0, -0.7, 1.5, 2.0, 0.5)
 
 _PRIOR_STRENGTH = 0.05
-_LONGEST_TERM = 40
 _LEAST_PRECISION = 0.4
 _LEAST_WEIGHT = 0.1
-_MOST_INNOCENT_WORDS = 100_000
 _NEWTON_STEPS = 100
 
 
@@ -62,7 +60,7 @@ def fit_toxicity(
 
     with Scratch(docs.sparkSession) as scratch:
         examples = scratch.materialize(examples.groupBy("text", "toxic").agg(F.min("doc_id").alias("doc_id")))
-        by_label = count_words(examples, distinct_words, ["toxic"]).where(F.length("word") <= _LONGEST_TERM)
+        by_label = count_words(examples, distinct_words, ["toxic"])
         toxic, clean = (F.sum(F.col("n") * share) for share in (F.col("toxic"), 1 - F.col("toxic")))
         words = scratch.materialize(by_label.groupBy("word").agg(toxic.alias("toxic"), clean.alias("clean")))
         terms = _learn_terms(examples, words) | dict(known_terms)
@@ -132,8 +130,7 @@ def _innocent_words(words: DataFrame, terms: Mapping[str, float]) -> frozenset[s
         return lambda found: pa.array([word not in terms and bool(nearest(word)) for word in found.to_pylist()])
 
     look_alikes = words.where("clean >= toxic").where(map_texts(words.sparkSession, prepare, "boolean", "word"))
-    commonest = look_alikes.orderBy(F.desc("clean"), "word").limit(_MOST_INNOCENT_WORDS)
-    return frozenset(commonest.toArrow()["word"].to_pylist())
+    return frozenset(look_alikes.select("word").toArrow()["word"].to_pylist())
 
 
 def _fit_logistic(features: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
