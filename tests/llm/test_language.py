@@ -1,8 +1,12 @@
+import math
+from collections import Counter
+
 import pytest
 
 from tests.llm.support import SYLLABLES, documents, fold, odd_rows, prose, write_table
 from tests.support.tables import records
 from waferlens.llm import language, queries
+from waferlens.llm.compression import SizeGiven
 
 
 @pytest.fixture(scope="module")
@@ -41,6 +45,30 @@ def test_a_narrow_margin_is_rejected_and_a_tie_goes_to_the_first_language(spark,
     assert (clear.best_lang, clear.language) == ("de", "de")
 
 
+def test_dictionaries_and_verdicts_equal_a_plain_version(spark, dictionaries):
+    plain = {}
+    for lang in sorted(SYLLABLES):
+        counts = Counter(word for n in range(20) for word in prose(n, 400, lang).split())
+        plain[lang] = f" {' '.join(sorted(counts, key=lambda word: (counts[word], word)))} ".encode()
+    assert dictionaries == plain
+
+    texts = [f"{prose(n, 1 + n**3, lang)} {prose(-n, n)}" for lang in SYLLABLES for n in range(15)]
+    for text, row in zip(texts, identify(spark, texts, dictionaries), strict=True):
+        data = f" {' '.join(text.split())} ".encode()
+        blocks = [data[start : start + 8192] for start in range(0, len(data), 8192)]
+        sizes = sorted((sum(map(SizeGiven(content), blocks)), lang) for lang, content in plain.items())
+        (least, best), (second, _), *_ = sizes
+        score = 1 / sum(math.exp((least - size) / 2) for size, _ in sizes)
+        assert (row.best_lang, row.margin, row.score) == (best, pytest.approx(1 - least / second), pytest.approx(score))
+
+
+def test_any_number_of_languages(spark):
+    texts = [prose(0, 30).translate({code: 0x4E00 + 26 * n + code - 97 for code in range(97, 123)}) for n in range(501)]
+    learnt = language.learn_dictionaries(documents(spark, [(n, text, f"x{n}") for n, text in enumerate(texts)]))
+    assert len(learnt) == 501
+    assert [row.best_lang for row in identify(spark, texts[::250], learnt)] == ["x0", "x250", "x500"]
+
+
 def test_odd_rows(odd_docs):
     learnt = language.learn_dictionaries(odd_docs)
     assert sorted(learnt) == ["de", "en"]

@@ -15,7 +15,6 @@ from waferlens.llm.compression import SizeGiven
 from waferlens.llm.corpus import with_fields
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 500
 
 _LONGEST_WORD = 40
 _WORDS_PER_SLICE = 512
@@ -29,7 +28,8 @@ def learn_dictionaries(docs: DataFrame, words_per_language: int = 16384) -> dict
     """A raw-content dictionary for each ``lang``, made of its frequent words over all of ``text``.
 
     Rows with a null language, or without a word, teach nothing. The words of a language are ranked in many slices,
-    so that a dominant language is not sorted by one task. More than ``MAX_LANGUAGES`` languages are refused.
+    so that a dominant language is not sorted by one task. There may be any number of languages, and each dictionary
+    holds about ``words_per_language`` words.
     """
     slices = -(-words_per_language // _WORDS_PER_SLICE)
     counts = count_words(docs.where(F.col("lang").isNotNull()), _dictionary_words, ["lang"])
@@ -41,10 +41,7 @@ def learn_dictionaries(docs: DataFrame, words_per_language: int = 16384) -> dict
     )
     # The most frequent words come last, where matches have the shortest offsets.
     content = F.array_join(F.sort_array(F.collect_list(F.struct("n", "word")))["word"], " ")
-    rows = frequent.groupBy("lang").agg(content).orderBy("lang").limit(MAX_LANGUAGES + 1).collect()
-    if len(rows) > MAX_LANGUAGES:
-        raise ValueError(f"The column lang holds more than {MAX_LANGUAGES} languages")
-    return {lang: f" {words} ".encode() for lang, words in rows}
+    return {lang: f" {words} ".encode() for lang, words in sorted(frequent.groupBy("lang").agg(content).collect())}
 
 
 def identify_language(docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = 0.02) -> DataFrame:
@@ -69,15 +66,16 @@ def identify_language(docs: DataFrame, dictionaries: Mapping[str, bytes], min_ma
 
 
 class _Contest:
-    """Compresses texts with every dictionary."""
+    """Compresses texts with every dictionary. Only one compressor, with its tables, is held at a time."""
 
     def __init__(self, dictionaries: Mapping[str, bytes]):
         self._languages = pa.array(list(dictionaries))
-        self._measures = [SizeGiven(content) for content in dictionaries.values()]
+        self._contents = list(dictionaries.values())
 
     def __call__(self, texts: pa.Array) -> pa.StructArray:
         letters = [b" %b " % text.strip() for text in _letters(texts).cast(pa.binary()).to_pylist()]
-        sizes = np.array([[_size(measure, text) for text in letters] for measure in self._measures], float)
+        measures = map(SizeGiven, self._contents)
+        sizes = np.array([[_size(measure, text) for text in letters] for measure in measures], float)
         ranked = np.sort(sizes, axis=0)
         margin = (ranked[1] - ranked[0]) / ranked[1] if len(ranked) > 1 else np.ones(len(texts))
         score = 1 / np.exp(_LOG_ODDS_PER_BYTE * (ranked[0] - ranked)).sum(axis=0)
