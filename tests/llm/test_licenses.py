@@ -1,10 +1,12 @@
+import random
 import textwrap
 
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import documents, odd_rows, plan_of, prose
 from tests.support.tables import assert_same_rows, records
-from waferlens.llm import queries
+from waferlens.llm import licenses, queries
 from waferlens.llm.license_templates import TEMPLATES
 from waferlens.llm.licenses import scan_licenses
 
@@ -38,6 +40,37 @@ def test_changed_wording_is_listed_and_a_changed_meaning_is_refused(spark):
     assert refused == [[]] * 5
 
 
+def test_a_licence_is_known_by_its_whole_name(spark):
+    notice = TEMPLATES["GPL-2.0-or-later"][0].replace("program", "library")
+    # The names with Acme are made up.
+    cases = {
+        notice.replace("GNU General", "GNU Library General"): ["LGPL-2.0-or-later"],
+        notice.replace("GNU General", "GNU Acme General"): [],
+        "Released under the Acme MIT License.": [],
+        "// SPDX-License-Identifier: MIT": ["MIT"],
+        "// SPDX-License-Identifier: MIT-0": [],
+        "# SPDX-License-Identifier: GPL-2.0+": ["GPL-2.0-or-later"],
+        "# SPDX-License-Identifier: LGPL-2.1-only": ["LGPL-2.1-only"],
+        "This text is licensed under the Creative Commons Attribution-ShareAlike 3.0 Unported License": ["CC-BY-SA-3.0"],
+        "GNU LESSER GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007": ["LGPL-3.0-only"],
+        "Creative Commons Legal Code\n\nCC0 1.0 Universal": ["CC0-1.0"],
+    }
+    assert [[one.license for one in row] for row in findings(spark, list(cases))] == list(cases.values())
+
+
+def test_the_shortlist_by_compression_finds_what_aligning_every_template_finds(spark, monkeypatch):
+    listed, draw, texts = sorted((name, one) for name in TEMPLATES for one in TEMPLATES[name]), random.Random(0), []
+    for n in range(40):
+        # Two statements, with one word deliberately replaced.
+        words = f"{draw.choice(listed)[1]} {prose(n, draw.choice([0, 20, 200]))} {draw.choice(listed)[1]}".split()
+        words[draw.randrange(len(words))] = "changed"
+        texts.append(f"{prose(-n, 30)} {' '.join(words)}")
+    shortlisted = [[one.asDict() for one in row] for row in findings(spark, texts)]
+    monkeypatch.setattr(licenses, "_WINNERS", len(listed))
+    assert shortlisted == licenses._Scanner(listed, 0.8)(pa.array(texts)).to_pylist()
+    assert sum(map(len, shortlisted)) > len(texts)
+
+
 def test_a_negation_in_the_sentence_before_does_not_count(spark):
     (found,) = findings(spark, ["Believe it or not. All rights reserved."])
     assert [one.license for one in found] == ["LicenseRef-All-Rights-Reserved"]

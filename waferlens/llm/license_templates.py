@@ -1,4 +1,4 @@
-"""The standard notices and usual one-line statements of common licences, by SPDX identifier."""
+"""The standard notices, titles, tags and usual one-line statements of common licences, by SPDX identifier."""
 
 from __future__ import annotations
 
@@ -17,6 +17,7 @@ _APACHE_NOTICE = """
 Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the
 License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
 """
+_APACHE_TITLE = "Apache License Version 2.0, January 2004"
 _BSD_TERMS = """
 Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
 following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of
@@ -32,17 +33,29 @@ _MOZILLA_NOTICE = """
 This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
 distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
 """
+_MOZILLA_TITLE = "Mozilla Public License Version 2.0"
 _GNU_NOTICE = """
 This program is free software: you can redistribute it and/or modify it under the terms of the {name} as published by
-the Free Software Foundation, either version {version} of the License, or (at your option) any later version.
+the Free Software Foundation, {versions}.
 """
+_ANY_LATER = "either version {} of the License, or (at your option) any later version"
+_GFDL_NOTICE = """
+Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free Documentation
+License, Version {} or any later version published by the Free Software Foundation.
+"""
+# The identifier, name, version and date of publication of each.
 _GNU_LICENSES = [
-    ("GPL-2.0", "GNU General Public License", "2"),
-    ("GPL-3.0", "GNU General Public License", "3"),
-    ("LGPL-2.1", "GNU Lesser General Public License", "2.1"),
-    ("LGPL-3.0", "GNU Lesser General Public License", "3"),
-    ("AGPL-3.0", "GNU Affero General Public License", "3"),
+    ("GPL-1.0", "GNU General Public License", "1", "February 1989"),
+    ("GPL-2.0", "GNU General Public License", "2", "June 1991"),
+    ("GPL-3.0", "GNU General Public License", "3", "29 June 2007"),
+    ("LGPL-2.0", "GNU Library General Public License", "2", "June 1991"),
+    ("LGPL-2.1", "GNU Lesser General Public License", "2.1", "February 1999"),
+    ("LGPL-3.0", "GNU Lesser General Public License", "3", "29 June 2007"),
+    ("AGPL-3.0", "GNU Affero General Public License", "3", "19 November 2007"),
+    ("GFDL-1.2", "GNU Free Documentation License", "1.2", "November 2002"),
+    ("GFDL-1.3", "GNU Free Documentation License", "1.3", "3 November 2008"),
 ]
+_CREATIVE_COMMONS_EDITIONS = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
 _CREATIVE_COMMONS = {
     "BY": "Attribution",
     "BY-SA": "Attribution-ShareAlike",
@@ -52,29 +65,42 @@ _CREATIVE_COMMONS = {
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
 
-TEMPLATES = {
+
+def _gnu(identifier: str, name: str, version: str, date: str) -> dict[str, list[str]]:
+    only = [f"This work is licensed under the {name}, version {version}.", f"{name} Version {version}, {date}"]
+    if identifier.startswith("GFDL"):
+        return {f"{identifier}-only": only, f"{identifier}-or-later": [_GFDL_NOTICE.format(version)]}
+    only.append(_GNU_NOTICE.format(name=name, versions=f"version {version}"))
+    later = _GNU_NOTICE.format(name=name, versions=_ANY_LATER.format(version))
+    old_tag = f"SPDX-License-Identifier: {identifier}"
+    return {f"{identifier}-only": [*only, old_tag], f"{identifier}-or-later": [later, f"{old_tag}+"]}
+
+
+def _creative_commons(letters: str, version: str) -> list[str]:
+    name, edition = _CREATIVE_COMMONS[letters], _CREATIVE_COMMONS_EDITIONS[version]
+    name = name if version == "4.0" else name.replace("NoDerivatives", "NoDerivs")
+    start = f"This work is licensed under a Creative Commons {name} {version}"
+    return [f"Licensed under CC {letters} {version}.", f"{start} {edition} License.", f"{start} License."]
+
+
+_STATEMENTS = {
     "MIT": ["Released under the MIT License.", "Licensed under the MIT License.", _MIT_TERMS],
     "ISC": ["Licensed under the ISC License.", _ISC_TERMS],
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0.", _APACHE_NOTICE],
+    "Apache-2.0": ["Licensed under the Apache License, Version 2.0.", _APACHE_NOTICE, _APACHE_TITLE],
     "BSD-2-Clause": ["Licensed under the BSD 2-Clause License.", _BSD_TERMS],
     "BSD-3-Clause": ["Licensed under the BSD 3-Clause License.", _BSD_TERMS + _BSD_THIRD_CLAUSE],
-    "MPL-2.0": ["Licensed under the Mozilla Public License, Version 2.0.", _MOZILLA_NOTICE],
+    "MPL-2.0": ["Licensed under the Mozilla Public License, Version 2.0.", _MOZILLA_NOTICE, _MOZILLA_TITLE],
+    **{identifier: wordings for listed in _GNU_LICENSES for identifier, wordings in _gnu(*listed).items()},
     **{
-        f"{identifier}-only": [f"This work is licensed under the {name}, version {version}."]
-        for identifier, name, version in _GNU_LICENSES
+        f"CC-{letters}-{version}": _creative_commons(letters, version)
+        for letters in _CREATIVE_COMMONS
+        for version in _CREATIVE_COMMONS_EDITIONS
     },
-    **{
-        f"{identifier}-or-later": [_GNU_NOTICE.format(name=name, version=version)]
-        for identifier, name, version in _GNU_LICENSES
-    },
-    **{
-        f"CC-{letters}-4.0": [
-            f"Licensed under CC {letters} 4.0.",
-            f"This work is licensed under a Creative Commons {name} 4.0 International License.",
-        ]
-        for letters, name in _CREATIVE_COMMONS.items()
-    },
-    "CC0-1.0": ["This work is dedicated to the public domain under CC0 1.0."],
+    "CC0-1.0": ["This work is dedicated to the public domain under CC0 1.0.", "CC0 1.0 Universal"],
     "Unlicense": ["This is free and unencumbered software released into the public domain."],
+}
+
+TEMPLATES = {
+    **{name: [*wordings, f"SPDX-License-Identifier: {name}"] for name, wordings in _STATEMENTS.items()},
     "LicenseRef-All-Rights-Reserved": ["All rights reserved."],
 }

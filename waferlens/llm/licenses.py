@@ -24,13 +24,14 @@ from waferlens.llm.license_templates import TEMPLATES
 FINDING = "license string, start int, end int, saved_bytes int, similarity double, differences array<string>"
 
 # Every template must hold one of these.
-_CUE = re.compile(r"(?i)licen[cs]|copyright|rights\W+reserved|public\W+domain")
-_TERM = re.compile(r"\d+(?:\.\d+)+|[^\W_]+")
-# Besides numbers, the words that name or reverse a licence. A statement that differs in one is another statement.
-_DECISIVE_TERMS = frozenset(
-    "not no never without mit isc apache bsd mozilla gnu lesser affero cc nc sa nd noncommercial sharealike "
-    "noderivatives".split()
-)
+_CUE = re.compile(r"(?i)licen[cs]|copyright|rights\W+reserved|public\W+domain|cc0")
+_TERM = re.compile(r"\d+(?:\.\d+)+\+?|[^\W_]+")
+# A statement is another statement if it differs in a number, inside the template's name for the licence, or in one of
+# the words below. A name is a run of capitalised words up to "License", a CC abbreviation, or a whole SPDX tag.
+_NAME = re.compile(r"SPDX.*|CC [A-Z-]+|(?:\b[A-Z\d][\w-]*(?:\.\d)*\s)+Licen[cs]e\b")
+_DECISIVE_TERMS = frozenset("not no never without later nc sa nd cc0".split())
+# An identifier that goes on, as MIT does in MIT-0, names another licence.
+_GOES_ON = re.compile(r"-[^\W_]")
 _NEGATION = re.compile(r"(?i)\b(?:not|never|no longer) \Z")
 _NEGATION_REACH = 16
 _WINNERS = 10
@@ -53,8 +54,9 @@ def scan_licenses(
     """Add ``licenses``, with a ``FINDING`` for each licence statement in the whole ``text``, in order of position.
 
     Case, punctuation and layout do not count. ``differences`` lists each change as ``expected -> found``. A statement
-    must agree with its template in ``min_similarity`` of the words and in all that are decisive, and not follow a
-    negation. Of templates that fit the same words, the one with most agreeing words wins, and then the first by name.
+    must agree with its template in ``min_similarity`` of the words and in the licence's whole name and version, and
+    not follow a negation. Of templates that fit the same words, the one with most agreeing words wins, and then the
+    first by name.
 
     A null or empty text has no findings. Rows are treated one by one without a shuffle, so repeated rows stay and no
     rows give no rows. A column ``licenses`` is replaced, and all others pass through.
@@ -80,6 +82,9 @@ class _Template:
     def __init__(self, name: str, wording: str):
         self.name = name
         self.terms = _TERM.findall(wording.lower())
+        in_names = {place for found in _NAME.finditer(wording) for place in range(*found.span())}
+        self._is_in_name = [term.start() in in_names for term in _TERM.finditer(wording)]
+        self.name_terms = {term for term, in_name in zip(self.terms, self._is_in_name) if in_name or term[0].isdigit()}
         plain = _spaced(self.terms).encode()
         self.size_given = SizeGiven(plain)
         self.own_saving = max(1, SizeGiven()(plain) - self.size_given(plain))
@@ -96,14 +101,13 @@ class _Template:
             return None
 
         first, stop = equal[0][0], equal[-1][1]
-        changes = [
-            (self.terms[own_start:own_stop], near[max(start, first) : min(end, stop)])
-            for kind, own_start, own_stop, start, end in steps
-            if kind != "equal"
-        ]
-        changed = [term for expected, found in changes for term in (*expected, *found)]
-        if any(term in _DECISIVE_TERMS or term[0].isdigit() for term in changed):
-            return None
+        changes = []
+        for _, own_start, own_stop, start, end in (step for step in steps if step[0] != "equal"):
+            expected, found = self.terms[own_start:own_stop], near[max(start, first) : min(end, stop)]
+            touches_name = any(self._is_in_name[own_start : max(own_stop, own_start + bool(found))])
+            if touches_name or any(term in _DECISIVE_TERMS or term[0].isdigit() for term in (*expected, *found)):
+                return None
+            changes.append((expected, found))
         return _Alignment(
             first=low + first,
             stop=low + stop,
@@ -139,7 +143,8 @@ class _Scanner:
             for finding in sorted(self._in_block(terms), key=lambda finding: finding.start):
                 if finding.start < position:
                     settled = finding.end
-                    if not _NEGATION.search(text, max(0, finding.start - _NEGATION_REACH), finding.start):
+                    is_negated = _NEGATION.search(text, max(0, finding.start - _NEGATION_REACH), finding.start)
+                    if not is_negated and not _GOES_ON.match(text, finding.end):
                         yield finding
             position = max(position, settled)
 
@@ -161,6 +166,9 @@ class _Scanner:
         plain = _spaced(terms).encode()
         alone = self._size_alone(plain)
         savings = [(template, alone - template.size_given(plain)) for template in self._templates]
+        # Whole families of templates differ only in name or version, and would crowd out all others.
+        present = set(terms)
+        savings = [(template, saved) for template, saved in savings if template.name_terms <= present]
         # A long template saves a few bytes on any text, so short ones are ranked by their share of what they can save.
         by_bytes = heapq.nlargest(_WINNERS, savings, lambda entry: entry[1])
         by_share = heapq.nlargest(_WINNERS, savings, lambda entry: entry[1] / entry[0].own_saving)
