@@ -12,37 +12,63 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waferlens.llm import mixing, near_duplicates, quality, queries, toxicity
-from waferlens.llm.corpus import read_corpus_table
+from waferlens.llm.corpus import read_corpus_table, spare_name
 from waferlens.session import Scratch, build_session
 from waferlens.sources.tables import Versions, marked_writer
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the corpus's labels finds toxic. Null and empty texts have no hit."""
-    return toxicity.drop_toxic(docs, queries.toxicity_model(spark, sf_dir))
+    """Drop the documents that a model of all the corpus's labels finds toxic.
+
+    A text of any length is scored whole, and a score of exactly one half goes. Null and empty texts have no hit.
+    Repeated rows share their fate, other columns pass through whatever their names, and no rows give no rows.
+    """
+    documents, labels = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    return toxicity.drop_toxic(docs, toxicity.fit_toxicity(documents, labels))
 
 
 def remove_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what is null, too short, too repetitive, or far from what is usual in its language and source."""
+    """Drop what is null, empty, too short, too repetitive, or far from what is usual in its language and source.
+
+    A text of any length is measured whole, and a value right at a threshold stays. A null language or source is a
+    group of its own. Repeated rows share their fate, other columns pass through whatever their names, and no rows give
+    no rows.
+    """
     return quality.drop_low_quality(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that share 80% of their five-word shingles, and of repeated rows, keep the first by id."""
+    """Of documents that share 80% of their five-word shingles, and of repeated rows, keep the first by id.
+
+    A text of any length is compared whole, and null and empty texts are like no other. Other columns pass through
+    whatever their names, and no rows give no rows.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample towards more even shares of sources, languages and topics. Nulls in these form a class of their own."""
-    weighed = mixing.with_tokens_and_topic(docs.select("doc_id", "text", "lang", "source", F.struct("*").alias("row")))
+    """Sample towards more even shares of sources, languages and topics, which are learnt unless there is a ``topic``.
+
+    Nulls in these form a class of their own. A text of any length weighs as much as it has words, so null and empty
+    ones nothing. Repeated rows share their draw, other columns pass through whatever their names, and no rows give no
+    rows.
+    """
+    used = [name for name in docs.columns if name in ("doc_id", "text", *mixing.DIMENSIONS)]
+    weighed = mixing.with_tokens_and_topic(docs.select(*used, F.struct("*").alias("row")))
     return mixing.mix(weighed, queries.TOKEN_SHARE).where("sampled").select("row.*")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids``, their number, and a digest of the text that they decode to."""
-    encoded = queries.tokenizer_for(docs).round_trip(docs)
+    """Replace each text by its ``token_ids``, their number ``n_tokens``, and ``decoded_sha256`` of what they decode to.
+
+    A text of any length is encoded whole, and null and empty ones have no tokens. Repeated rows stay, and no rows give
+    no rows. The three new columns replace those of the same names, and all others pass through.
+    """
+    own = {name: spare_name() for name in docs.columns if name.lower() in ("packed_ids", "decoded")}
+    encoded = queries.tokenizer_for(docs).round_trip(docs.withColumnsRenamed(own))
     summary = {"n_tokens": F.size("token_ids").cast("long"), "decoded_sha256": F.sha2("decoded", 256)}
-    return encoded.withColumns(summary).drop("text", "packed_ids", "decoded")
+    encoded = encoded.withColumns(summary).drop("text", "packed_ids", "decoded")
+    return encoded.withColumnsRenamed({spare: name for name, spare in own.items()})
 
 
 STAGES = [
