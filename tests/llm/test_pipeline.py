@@ -1,7 +1,7 @@
 import pytest
 
 import corpus_pipeline
-from tests.llm.support import documents, prose, write_table
+from tests.llm.support import documents, fold, prose, write_table
 from tests.support.tables import assert_same_rows, frame
 
 # A made-up insult.
@@ -37,6 +37,13 @@ def test_each_stage_removes_what_it_is_for(spark, planted_dir, tmp_path):
     assert_same_rows(corpus_pipeline.run(spark, planted_dir), docs)
 
 
+def test_toxicity_is_learnt_from_the_labels_of_every_fold(spark, tmp_path):
+    docs = documents(spark, [prose(n, 100) + ABUSE * (fold(n, 5) == 0) for n in range(60)])
+    write_table(docs.selectExpr("doc_id", "int(text LIKE '%snorkwit%') AS toxic"), tmp_path, "labels")
+    kept = corpus_pipeline.remove_toxic(spark, docs, write_table(docs, tmp_path, "documents"))
+    assert_same_rows(kept, docs.where("text NOT LIKE '%snorkwit%'"))
+
+
 def test_a_stopped_job_resumes_and_a_changed_input_starts_afresh(spark, tmp_path, monkeypatch, capsys):
     calls = []
 
@@ -66,7 +73,8 @@ def test_a_stopped_job_resumes_and_a_changed_input_starts_afresh(spark, tmp_path
 def test_each_stage_takes_odd_rows_and_no_rows(spark, planted_dir, odd_docs, no_docs, name, stage):
     result = stage(spark, odd_docs, planted_dir)
     if name == "encoding":
-        assert result.where("n_tokens = size(token_ids)").count() == odd_docs.count()
+        assert result.where("n_tokens = size(token_ids) AND decoded = 'own'").count() == odd_docs.count()
+        assert set(result.columns) ^ set(odd_docs.columns) == {"text", "decoded_sha256"}
     else:
         assert result.columns == odd_docs.columns and set() < set(result.collect()) <= set(odd_docs.collect())
     assert stage(spark, no_docs, planted_dir).collect() == []
