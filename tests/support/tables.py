@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 import math
+import shutil
 from functools import cache
 from types import SimpleNamespace
 
@@ -28,6 +29,12 @@ def records(data_dir, table):
     return [SimpleNamespace(**row) for row in pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()]
 
 
+def expire(folders):
+    """Does what a retention job would, to folders that the test itself has written."""
+    for folder in folders:
+        shutil.rmtree(str(folder).removeprefix("file:"))
+
+
 def run_sql(data_dir, sql):
     """The column names and rows that DuckDB gives."""
     with duckdb.connect() as connection:

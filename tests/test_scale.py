@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import awkward
+from tests.support.plans import NO_SHORTCUTS, plan_of
 from tests.support.tables import assert_matches_sql, assert_same_rows, frame, records
 from waferlens.operators import history, links, merge, metrics, ordering, pictures
 from waferlens.operators.history import EarlyStopping
@@ -16,12 +17,6 @@ from waferlens.schemas import LINK, SERIAL
 from waferlens.sources.downloads import ArchiveDownloader, HttpDownloader
 from waferlens.sources.tables import read_table
 
-NO_SHORTCUTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
-
-
-def plan_of(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
-
 
 @pytest.fixture(scope="module")
 def erratic_dir(spark, tmp_path_factory):

@@ -1,13 +1,14 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.tables import assert_same_rows, frame
+from tests.support.tables import assert_same_rows, expire, frame
 from waferlens.operators.merge import MergeKeyError
 from waferlens.session import Scratch, shared_folder
-from waferlens.sources.tables import ParquetLog, ParquetTable
+from waferlens.sources.tables import ParquetLog, ParquetTable, Partitioning
 
 SCHEMA = "key string, value int"
 
@@ -16,10 +17,10 @@ def failing(rows):
     return rows.repartition(2).withColumn("value", F.when(F.col("value") > 0, F.raise_error("disk full")).otherwise(0))
 
 
-@pytest.mark.parametrize("max_patches, whole_writes", [(0, [0, 1, 2, 3, 4]), (2, [0, 3]), (9, [0])])
-def test_patches_give_the_same_table_as_whole_rewrites(spark, tmp_path, max_patches, whole_writes):
+@pytest.mark.parametrize("buckets", [1, 64])
+def test_merges_give_the_same_table_however_it_is_partitioned(spark, tmp_path, buckets):
     initial = frame(spark, [("a", 1), ("b", 2), ("c", 3)], SCHEMA)
-    table = ParquetTable(spark, str(tmp_path / "a table"), SCHEMA, ["key"], initial, max_patches)
+    table = ParquetTable(spark, str(tmp_path / "a table"), SCHEMA, ["key"], initial, Partitioning("key", buckets))
     table.upsert(frame(spark, [("a", None), ("d", 4)], SCHEMA))
     earlier = table.read()
     table.put(frame(spark, [("b", None)], SCHEMA), removed=frame(spark, [("c",), ("d",)], "key string"))
@@ -28,19 +29,11 @@ def test_patches_give_the_same_table_as_whole_rewrites(spark, tmp_path, max_patc
     table.upsert(frame(spark, [("e", 8)], SCHEMA), insert_only=["value"])
     assert_same_rows(table.read(), [("a", 1), ("b", None), ("d", 5), ("e", 7)])
     assert_same_rows(earlier, [("a", 1), ("b", 2), ("c", 3), ("d", 4)])
-    assert sorted(int(folder.name[:10]) for folder in (tmp_path / "a table").glob("*-whole")) == whole_writes
-    assert len(table.superseded()) == whole_writes[-1]
+    expire(table.superseded())
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) == 4
     assert_same_rows(ParquetTable(spark, str(tmp_path / "a table"), SCHEMA, ["key"]).read(), table.read())
 
 
-def test_by_default_a_merge_writes_only_the_rows_that_it_touches(spark, tmp_path):
-    table = ParquetTable(spark, str(tmp_path), SCHEMA, ["key"])
-    table.replace(spark.range(10_000).selectExpr("string(id) AS key", "0 AS value"))
-    table.upsert(spark.range(10).selectExpr("string(id) AS key", "1 AS value"))
-    assert spark.read.parquet(str(max(tmp_path.iterdir()))).count() == 10
-    assert tuple(ParquetTable(spark, str(tmp_path)).read().agg(F.count("*"), F.sum("value")).first()) == (10_000, 10)
-
-
 @pytest.mark.parametrize("changes", [[("a", 1), ("a", 1)], [(None, 1)]], ids=["repeated", "null"])
 def test_bad_keys_are_refused(spark, tmp_path, changes):
     table = ParquetTable(spark, str(tmp_path), SCHEMA, ["key"])

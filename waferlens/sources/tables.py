@@ -6,28 +6,30 @@ marked it complete. A job can therefore read the table that it is rewriting, and
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 from collections.abc import Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass
 from typing import Protocol
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from waferlens import schemas
 from waferlens.operators import merge
-from waferlens.operators.key_ranges import covering, in_key_order
 from waferlens.session import hadoop_path
 
-# How many merges in a row store only the rows that they touch, before a table is written whole again.
-PATCHES_BETWEEN_REWRITES = 24
+DEFAULT_BUCKETS = 16
+# The two partition columns in the folder names of a table.
+VERSION = "table_version"
+BUCKET = "key_bucket"
 
-_WHOLE = "whole"
-_PATCH = "patch"
-_REMOVED = "_removed"
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_LAYOUT_FILE = "_layout.json"
 
 
 class KeyedTable(Protocol):
@@ -35,6 +37,8 @@ class KeyedTable(Protocol):
 
     def read(self) -> DataFrame: ...
 
+    def matching(self, keys: DataFrame) -> DataFrame: ...
+
     def upsert(self, changes: DataFrame, insert_only: Collection[str] = ()) -> None: ...
 
     def put(self, rows: DataFrame) -> None: ...
@@ -75,7 +79,12 @@ def as_struct(schema: StructType | str) -> StructType:
 
 def marked_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that leaves a ``_SUCCESS`` file even on clusters where that is switched off."""
-    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    return rows.write.option(_MARK_SUCCESS, "true")
+
+
+def unmarked_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer for a version that only `Versions.finish` completes."""
+    return rows.write.option(_MARK_SUCCESS, "false")
 
 
 class Versions:
@@ -89,25 +98,68 @@ class Versions:
         """The subfolders whose write has finished, oldest first."""
         return _complete_folders(self._spark, self._location, "*") if self._numbers() else []
 
-    def next(self, kind: str = _WHOLE) -> str:
+    def next(self) -> str:
         """A new subfolder that sorts after all others, finished or not."""
-        return f"{self._location}/{max(self._numbers(), default=-1) + 1:010d}-{kind}"
+        return f"{self._location}/{VERSION}={max(self._numbers(), default=-1) + 1:010d}"
+
+    def finish(self, folder: str, layout: Mapping | None = None) -> None:
+        """Mark a subfolder complete, after recording how its rows are laid out."""
+        files = {_LAYOUT_FILE: json.dumps(layout)} if layout else {}
+        for name, text in (files | {"_SUCCESS": ""}).items():
+            file_system, path = hadoop_path(self._spark, f"{folder}/{name}")
+            stream = file_system.create(path)
+            stream.write(text.encode())
+            stream.close()
+
+    def layout(self, folder: str) -> dict | None:
+        """What `finish` recorded, if anything."""
+        file_system, path = hadoop_path(self._spark, f"{folder}/{_LAYOUT_FILE}")
+        if not file_system.exists(path):
+            return None
+        stream = file_system.open(path)
+        try:
+            return json.loads(stream.readAllBytes())
+        finally:
+            stream.close()
 
     def _numbers(self) -> list[int]:
         names = [path.rsplit("/", 1)[1] for path in _glob(self._spark, self._location, "[!_.]*")]
-        foreign = [name for name in names if not re.fullmatch(rf"\d+-({_WHOLE}|{_PATCH})", name)]
+        foreign = [name for name in names if not re.fullmatch(rf"{VERSION}=\d+", name)]
         if foreign:
             raise ValueError(f"{self._location} holds {foreign[0]}, so it is not a folder of versions")
-        return [int(name.split("-")[0]) for name in names]
+        return [_number(name) for name in names]
+
+
+@dataclass(frozen=True)
+class Partitioning:
+    """Deals the rows of a keyed table into ``buckets`` by a hash of ``by``, which is SQL over the key columns.
+
+    It should name what changes together, so that a merge touches few buckets. Allow about one bucket per gigabyte.
+    """
+
+    by: str
+    buckets: int = DEFAULT_BUCKETS
+
+    @classmethod
+    def usual(cls, keys: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> Partitioning:
+        """By lot for a table of heads, and else by the first key column, such as the test group of measurements."""
+        is_serial = keys[0] in (schemas.SERIAL, *schemas.RESULT_KEY)
+        return cls(f"substring(`{keys[0]}`, 2, 5)" if is_serial else f"`{keys[0]}`", buckets)
+
+    def bucket(self) -> Column:
+        """The bucket of a row."""
+        return F.pmod(F.hash(F.expr(self.by).cast("string")), self.buckets).alias(BUCKET)
 
 
 class ParquetTable:
     """A table that one job at a time replaces or merges into.
 
-    ``initial`` is its content until the first write, which adopts an existing table without copying it. Without a
-    declared ``schema``, the table keeps the one it has. The first write stores the whole table, in key order. The next
-    ``max_patches`` merges read only the key ranges and store only the rows that they touch, and the one after folds
-    them in. Patches record the ``keys``, so readers need not know them.
+    ``initial`` is its content until the first write, which adopts an existing table. Without a declared ``schema``,
+    the table keeps the one it has.
+
+    A table with ``keys`` is ordinary Parquet, partitioned by key bucket. A merge reads the partitions of its keys and
+    writes those anew, and a reader takes each partition from the newest version that has it. ``partitioning`` applies
+    whenever the table is written whole; without it the table keeps the one it has, or gets the usual one.
     """
 
     def __init__(
@@ -117,25 +169,23 @@ class ParquetTable:
         schema: StructType | str | None = None,
         keys: Sequence[str] = (),
         initial: DataFrame | None = None,
-        max_patches: int = PATCHES_BETWEEN_REWRITES,
+        partitioning: Partitioning | None = None,
     ):
         self.keys = list(keys)
         self._spark = spark
+        self._location = location.rstrip("/")
         self._versions = Versions(spark, location)
         self._initial = initial
-        self._max_patches = max_patches
-        self._schema = as_struct(schema or self._found_schema(location))
+        self._partitioning = partitioning
+        self._schema = as_struct(schema or self._found_schema())
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the DataFrame."""
-        whole, patches = self._current()
-        if whole:
-            rows = self._spark.read.schema(self._schema).parquet(whole)
-        elif self._initial is not None:
-            rows = self._initial.to(self._schema)
-        else:
-            rows = small_table(self._spark, [], self._schema)
-        return self._patched(rows, self._read_patches(patches)) if patches else rows
+        return self._scan().drop(BUCKET)
+
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """The rows whose key is listed, each at most a few times. Only their partitions are read."""
+        return merge.matching_rows(self._partitions_of(keys), keys, self.keys)
 
     def is_written(self) -> bool:
         """Whether any write has finished."""
@@ -143,61 +193,93 @@ class ParquetTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        marked_writer(in_key_order(rows.to(self._schema), self.keys)).parquet(self._versions.next(_WHOLE))
+        if self.keys:
+            partitioning = self._partitioning or self._stored_partitioning() or Partitioning.usual(self.keys)
+            self._write_partitions(rows, partitioning, replaced=self._partition_folders())
+        else:
+            marked_writer(rows.to(self._schema)).parquet(self._versions.next())
 
     def upsert(self, changes: DataFrame, insert_only: Collection[str] = ()) -> None:
         """Apply `merge.upsert`. Null and repeated keys are refused before anything is written."""
         merge.require_unique_keys(changes, self.keys)
-        if self._has_room_for_patch():
-            nearby = self.read().where(covering(changes, self.keys))
-            self.put(merge.upserted_rows(nearby, changes, self.keys, insert_only))
-        else:
-            self.replace(merge.upsert(self.read(), changes, self.keys, insert_only))
+        self._rewrite(merge.upsert(self._partitions_of(changes), changes, self.keys, insert_only))
 
     def put(self, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Store whole rows under their keys, nulls included, and drop the keys in ``removed``. No key may repeat."""
-        patch = rows.to(self._schema).withColumn(_REMOVED, F.lit(False))
-        if removed is not None:
-            patch = patch.unionByName(removed.select(*self.keys, F.lit(True).alias(_REMOVED)), allowMissingColumns=True)
-        if self._has_room_for_patch():
-            marked_writer(patch.withMetadata(_REMOVED, {"keys": self.keys})).parquet(self._versions.next(_PATCH))
-        else:
-            self.replace(self._patched(self.read(), patch))
+        rows = rows.to(self._schema)
+        keys = rows.select(*self.keys) if removed is None else rows.select(*self.keys).union(self._typed_keys(removed))
+        untouched = self._partitions_of(keys).join(keys, self.keys, "left_anti")
+        self._rewrite(untouched.unionByName(rows), removed)
 
     def superseded(self) -> list[str]:
-        """The subfolders that new readers no longer need, for the site's retention job to expire."""
-        whole, patches = self._current()
-        return [folder for folder in self._versions.complete() if folder not in (whole, *patches)]
-
-    def _found_schema(self, location: str) -> StructType:
-        whole, _ = self._current()
-        if whole is None and self._initial is None:
-            raise FileNotFoundError(f"There is no table at {location}, and no schema was given for a new one")
-        return (self._spark.read.parquet(whole) if whole else self._initial).schema
-
-    def _current(self) -> tuple[str | None, list[str]]:
-        """The newest whole version, if any, and the patches written since."""
-        folders = self._versions.complete()
-        whole = max((folder for folder in folders if folder.endswith(_WHOLE)), default=None)
-        return whole, [folder for folder in folders if folder.endswith(_PATCH) and folder > (whole or "")]
-
-    def _has_room_for_patch(self) -> bool:
-        if not self._max_patches:
-            return False
-        whole, patches = self._current()
-        return whole is not None and len(patches) < self._max_patches
-
-    def _read_patches(self, folders: list[str]) -> DataFrame:
-        self.keys = self.keys or self._spark.read.parquet(folders[-1]).schema[_REMOVED].metadata["keys"]
-        rows = self._spark.read.schema(StructType([*self._schema]).add(_REMOVED, "boolean")).parquet(*folders)
-        if len(folders) == 1:
-            return rows
-        newest = F.max_by(F.struct(*rows.columns), "_metadata.file_path").alias("newest")
-        return rows.groupBy(*self.keys).agg(newest).select("newest.*")
-
-    def _patched(self, rows: DataFrame, patch: DataFrame) -> DataFrame:
-        untouched = rows.join(patch.select(*self.keys), self.keys, "left_anti").select(*rows.columns)
-        return untouched.unionByName(patch.where(~F.col(_REMOVED)).drop(_REMOVED))
+        """The versions and partitions that new readers no longer need, for the site's retention job to expire."""
+        versions, needed = self._versions.complete(), set(self._partition_folders().values())
+        in_use = {folder.rpartition("/")[0] for folder in needed} | set(versions[-1:])
+        partitions = [folder for version in sorted(in_use) for folder in _glob(self._spark, version, f"{BUCKET}=*")]
+        return [folder for folder in (*versions, *partitions) if folder not in in_use | needed]
+
+    def _found_schema(self) -> StructType:
+        versions = self._versions.complete()
+        if versions:
+            layout = self._versions.layout(versions[-1])
+            return StructType.fromJson(layout["schema"]) if layout else self._spark.read.parquet(versions[-1]).schema
+        if self._initial is None:
+            raise FileNotFoundError(f"There is no table at {self._location}, and no schema was given for a new one")
+        return self._initial.schema
+
+    def _stored_partitioning(self) -> Partitioning | None:
+        versions = self._versions.complete()
+        layout = self._versions.layout(versions[-1]) if versions else None
+        return Partitioning(layout["by"], layout["buckets"]) if layout else None
+
+    def _partition_folders(self) -> dict[int, str]:
+        """The newest finished folder of each bucket."""
+        finished, folders = set(self._versions.complete()), _glob(self._spark, self._location, f"*/{BUCKET}=*")
+        return {_number(folder): folder for folder in folders if folder.rpartition("/")[0] in finished}
+
+    def _scan(self) -> DataFrame:
+        """The rows, with their bucket where they are stored in one."""
+        if self._stored_partitioning():
+            schema = StructType([*self._schema]).add(VERSION, "string").add(BUCKET, "integer")
+            reader = self._spark.read.schema(schema).option("basePath", self._location)
+            return reader.parquet(*self._partition_folders().values()).drop(VERSION)
+        if versions := self._versions.complete():
+            return self._spark.read.schema(self._schema).parquet(versions[-1])
+        return small_table(self._spark, [], self._schema) if self._initial is None else self._initial.to(self._schema)
+
+    def _typed_keys(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*[F.col(key).cast(self._schema[key].dataType).alias(key) for key in self.keys])
+
+    def _buckets_of(self, keys: DataFrame, partitioning: Partitioning) -> DataFrame:
+        # Spark prunes partitions by a join only if the other side has a filter, even one that all its rows pass.
+        return self._typed_keys(keys).groupBy(partitioning.bucket()).count().where("count > 0").select(BUCKET)
+
+    def _partitions_of(self, keys: DataFrame) -> DataFrame:
+        """All rows that share a partition with any of the keys. Dynamic partition pruning skips the other files."""
+        partitioning = self._stored_partitioning()
+        if not partitioning:
+            return self._scan()
+        return self._scan().join(F.broadcast(self._buckets_of(keys, partitioning)), BUCKET, "left_semi").drop(BUCKET)
+
+    def _rewrite(self, partitions: DataFrame, removed: DataFrame | None = None) -> None:
+        """Store the new content of what `_partitions_of` gave."""
+        partitioning = self._stored_partitioning()
+        if not partitioning:
+            self.replace(partitions)
+            return
+        shrunk = [] if removed is None else [bucket for (bucket,) in self._buckets_of(removed, partitioning).collect()]
+        self._write_partitions(partitions, partitioning, replaced=shrunk)
+
+    def _write_partitions(self, rows: DataFrame, partitioning: Partitioning, replaced: Collection[int]) -> None:
+        """A ``replaced`` bucket that is left without rows gets an empty folder, which hides its older ones."""
+        folder = self._versions.next()
+        # Unlike a repartition, this cuts a bucket that holds much of the table into several tasks and files.
+        dealt = rows.to(self._schema).select("*", partitioning.bucket()).hint("rebalance", BUCKET)
+        unmarked_writer(dealt).partitionBy(BUCKET).parquet(folder)
+        for bucket in set(replaced) - set(map(_number, _glob(self._spark, folder, f"{BUCKET}=*"))):
+            file_system, path = hadoop_path(self._spark, f"{folder}/{BUCKET}={bucket}")
+            file_system.mkdirs(path)
+        self._versions.finish(folder, asdict(partitioning) | {"schema": self._schema.jsonValue()})
 
 
 class ParquetLog:
@@ -226,6 +308,10 @@ class ParquetLog:
         marked_writer(rows.to(self._schema)).parquet(f"{self._location}/{once_as or 'rows'}.{uuid.uuid4().hex}")
 
 
+def _number(partition_folder: str) -> int:
+    return int(partition_folder.rpartition("=")[2])
+
+
 def _complete_folders(spark: SparkSession, location: str, pattern: str) -> list[str]:
     return [marker.removesuffix("/_SUCCESS") for marker in _glob(spark, location, f"{pattern}/_SUCCESS")]
 

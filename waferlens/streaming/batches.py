@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from waferlens.session import Scratch
+from waferlens.session import Scratch, default_settings
 from waferlens.sources.tables import ParquetTable
 
+# State here never expires and would outgrow the heap, so it is kept in RocksDB unless the session chooses otherwise.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -51,22 +51,9 @@ def start_batches(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{progress}/checkpoint")
-    with _state_on_disk(spark):
+    with default_settings(spark, _STATE_ON_DISK):
         return writer.trigger(**trigger).foreachBatch(handle_copy).start()
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """State here never expires and would outgrow the heap, so use RocksDB unless the session chooses otherwise."""
-    unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_ON_DISK[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 def _limit(files_per_batch: int | None) -> dict:
     return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}

@@ -7,8 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from waferlens.jobs.measurements import WAREHOUSE, MergePolicy, feed_changes, set_aside, unkeyed_rows
 from waferlens.operators import merge
-from waferlens.operators.key_ranges import covering
 from waferlens.schemas import MEASUREMENT_KEY
+from waferlens.session import Scratch
 from waferlens.sources.tables import KeyedTable, ParquetLog, ParquetTable
 from waferlens.streaming.batches import progress_table, start_batches
 
@@ -41,9 +41,8 @@ def apply_net_changes(changes: DataFrame, table: KeyedTable, inserted: ParquetTa
     ``inserted`` remembers which keys came from the feed. Their rows are written afresh rather than updated, because
     a late feed row can still turn out to be the one whose insert-only dates count.
     """
-    nearby = covering(changes, MEASUREMENT_KEY)
-    current = table.read().where(nearby)
-    inserted.put(merge.new_rows(current, changes.select(*MEASUREMENT_KEY), MEASUREMENT_KEY))
-    from_feed = merge.matching_rows(inserted.read().where(nearby), changes, MEASUREMENT_KEY)
-    original = merge.delete_keys(merge.matching_rows(current, changes, MEASUREMENT_KEY), from_feed, MEASUREMENT_KEY)
-    table.put(merge.upserted_rows(original, changes, MEASUREMENT_KEY, policy.insert_only))
+    with Scratch(changes.sparkSession) as scratch:
+        current = scratch.materialize(table.matching(changes))
+        inserted.put(merge.new_rows(current, changes.select(*MEASUREMENT_KEY), MEASUREMENT_KEY))
+        original = merge.delete_keys(current, inserted.matching(changes), MEASUREMENT_KEY)
+        table.put(merge.upserted_rows(original, changes, MEASUREMENT_KEY, policy.insert_only))

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from waferlens.operators import history, merge, quality
 from waferlens.operators.history import DEFAULT_STOPPING, EPOCHS_PER_BLOCK, EarlyStopping
+from waferlens.session import Scratch
 from waferlens.sources.tables import ParquetTable
 from waferlens.streaming.batches import progress_table, start_batches
 
@@ -70,11 +71,13 @@ def follow_training(
         return found.groupBy(*_BLOCK_KEY).agg(F.collect_list(F.struct(*found.columns)).alias("landmarks"))
 
     def store(changed: DataFrame, _: str) -> None:
-        fresh = landmarks_of(changed)
-        known = progress_table(changed.sparkSession, progress, "landmarks", fresh.schema, _BLOCK_KEY)
-        known.put(fresh)
-        touched = merge.matching_rows(known.read(), changed.select("run_id").distinct(), ["run_id"])
-        status.put(history.summarise_landmarks(touched.select(F.inline("landmarks")), stopping))
+        with Scratch(changed.sparkSession) as scratch:
+            fresh = scratch.materialize(landmarks_of(changed))
+            known = progress_table(changed.sparkSession, progress, "landmarks", fresh.schema, _BLOCK_KEY)
+            known.put(fresh)
+            touched = merge.matching_rows(known.read(), changed.select("run_id").distinct(), ["run_id"])
+            summaries = history.summarise_landmarks(touched.select(F.inline("landmarks")), stopping)
+            status.put(scratch.materialize(summaries))
 
     figures = F.collect_set(F.struct("epoch", "val_loss", "val_acc")).alias("epochs")
     return start_batches(epochs.groupBy("run_id", history.epoch_block(block_size)).agg(figures), store, progress, every)
