@@ -5,9 +5,13 @@ A folder is a path that is mounted on every machine, or a URI that Arrow's file
 
 from __future__ import annotations
 
+import os
 import uuid
-from collections.abc import Callable, Iterator
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
@@ -17,11 +21,15 @@ from pyspark.sql import functions as F
 from waferlens.functions.serials import picture_name
 from waferlens.operators.skew import spread
 from waferlens.schemas import IMAGE_FILES, LOG_FILES, SERIAL
-from waferlens.session import hadoop_path, ship_package
+from waferlens.session import Scratch, hadoop_path, ship_package
 
 _MAX_NAME_BYTES = 255
 _FILES_IN_MEMORY = 256
 _THREADS = 4
+_ENTRIES_PER_BATCH = 10_000
+# Paths are bytes until the end, since a name on disk need not be valid UTF-8. A folder's path ends in a slash.
+_ENTRIES = "path binary, size_bytes bigint, is_dir boolean"
+_Entry = tuple[bytes, int | None, bool]
 
 
 def is_file_name(name: Column) -> Column:
@@ -30,8 +38,11 @@ def is_file_name(name: Column) -> Column:
     return name.isNotNull() & fits & ~name.isin(".", "..") & ~name.contains("/") & ~name.contains("\0")
 
 
-def write_files(files: DataFrame, folder: str) -> None:
-    """Write each row's ``content`` under its ``file_name``, skipping names that no file can have."""
+def write_files(files: DataFrame, folder: str, subfolder: Column | None = None) -> None:
+    """Write each row's ``content`` under its ``file_name``, inside its ``subfolder`` if one is given.
+
+    Names that no file or folder can have are skipped.
+    """
     uri = _uri(files.sparkSession, folder)
     file_system, path = hadoop_path(files.sparkSession, folder)
     file_system.mkdirs(path)
@@ -39,16 +50,21 @@ def write_files(files: DataFrame, folder: str) -> None:
     def write_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(uri)
         for batch in batches:
-            for name, content in zip(batch.column("file_name").to_pylist(), batch.column("content")):
+            paths = [f"{root}/{path}" for path in batch.column("path").to_pylist()]
+            for parent in {path.rpartition("/")[0] for path in paths} - {root}:
+                store.create_dir(parent)
+            for path, content in zip(paths, batch.column("content")):
                 # A task that is lost or run twice must never leave half a file under a real name.
                 unfinished = f"{root}/.{uuid.uuid4().hex}"
                 with store.open_output_stream(unfinished, compression=None) as stream:
                     stream.write(content.as_py() or b"")
-                store.move(unfinished, f"{root}/{name}")
-            yield batch.select(["file_name"])
+                store.move(unfinished, path)
+            yield batch.select(["path"])
 
-    named = files.where(is_file_name(F.col("file_name"))).select("file_name", "content")
-    named.mapInArrow(write_all, "file_name string").write.format("noop").mode("append").save()
+    parts = [F.col("file_name")] if subfolder is None else [subfolder, F.col("file_name")]
+    named = reduce(DataFrame.where, map(is_file_name, parts), files)
+    placed = named.select(F.concat_ws("/", *parts).alias("path"), "content")
+    placed.mapInArrow(write_all, "path string").write.format("noop").mode("append").save()
 
 
 def listed_pictures(lines: DataFrame, folder: str) -> DataFrame:
@@ -77,16 +93,38 @@ def read_files(names: DataFrame, folder: str) -> DataFrame:
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_name`` of every file in a folder. Spark's own file sources pass over empty and hidden ones."""
-    uri = _uri(spark, folder)
+    """The ``file_name`` of every file directly in a folder. Spark's own file sources pass over empty and hidden ones."""
+    entries = _root(spark).mapInArrow(partial(_walk, uri=_uri(spark, folder), visits=1), _ENTRIES)
+    return entries.where("NOT is_dir").select(F.make_valid_utf8(F.col("path").cast("string")).alias("file_name"))
 
-    def list_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(uri)
-        for _ in batches:
-            names = [entry.base_name for entry in store.get_file_info(fs.FileSelector(root)) if entry.is_file]
-            yield pa.record_batch({"file_name": pa.array(names, pa.string())})
 
-    return spark.range(1, numPartitions=1).mapInArrow(list_all, "file_name string")
+def list_tree(spark: SparkSession, folder: str, scratch: Scratch, visits: int = 32) -> DataFrame:
+    """The ``path`` below the folder and the ``size_bytes`` of every file at any depth, hidden and empty ones included.
+
+    The executors walk the tree in rounds, and the driver never holds any of it. The subfolders of the root are dealt
+    out over the tasks. A task makes so many ``visits`` for each folder that it was given, and hands the folders that
+    it did not reach back to be dealt out again. So a subtree that holds most of the files is shared as well, and the
+    files of one huge folder are streamed by one task and measured by all. Links to folders are not followed. The
+    result is a table in ``scratch``.
+    """
+    uri, rounds = _uri(spark, folder), 0
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        root = f"{fs.FileSystem.from_uri(uri)[1]}/".encode()
+        paths = (path for batch in batches for path in batch.column("path").to_pylist())
+        return _in_batches((path, _size_on_disk(root + path), False) for path in paths)
+
+    with Scratch(spark) as walked:
+        pending = _root(spark)
+        while not rounds or not pending.isEmpty():
+            walk, location = partial(_walk, uri=uri, visits=visits if rounds else 1), walked.path(f"round={rounds}")
+            (spread(pending, "path") if rounds else pending).mapInArrow(walk, _ENTRIES).write.parquet(location)
+            pending, rounds = spark.read.schema(_ENTRIES).parquet(location).where("is_dir"), rounds + 1
+        files = spark.read.schema(_ENTRIES).parquet(walked.path("")).where("NOT is_dir").drop("round")
+        measured = spread(files.where("size_bytes IS NULL"), "path").mapInArrow(measure, _ENTRIES)
+        # A file that has vanished since it was listed has no size, and is left out.
+        sized = files.union(measured).where("size_bytes IS NOT NULL")
+        return scratch.materialize(sized.selectExpr("make_valid_utf8(string(path)) AS path", "size_bytes"))
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,6 +156,53 @@ def _uri(spark: SparkSession, folder: str) -> str:
     return hadoop_path(spark, folder)[1].toUri().toASCIIString().replace("s3a://", "s3://", 1)
 
 
+def _root(spark: SparkSession) -> DataFrame:
+    return spark.range(1, numPartitions=1).select(F.lit(b"").alias("path"))
+
+
+def _walk(batches: Iterator[pa.RecordBatch], uri: str, visits: int) -> Iterator[pa.RecordBatch]:
+    """The files in the first so many folders from each ``path`` down, and the folders that were left unvisited."""
+    store, root = fs.FileSystem.from_uri(uri)
+
+    def below(start: bytes) -> Iterator[_Entry]:
+        unvisited, visits_left = deque([start]), visits - 1
+        while unvisited:
+            folder = unvisited.popleft()
+            for name, size, is_dir in _entries(store, f"{root}/".encode() + folder):
+                if is_dir and visits_left:
+                    unvisited.append(folder + name + b"/")
+                    visits_left -= 1
+                else:
+                    yield folder + name + b"/" * is_dir, size, is_dir
+
+    return _in_batches(entry for batch in batches for path in batch.column("path").to_pylist() for entry in below(path))
+
+
+def _entries(store: fs.FileSystem, folder: bytes) -> Iterator[_Entry]:
+    """A mounted folder is streamed without sizes. An object store gives a folder's names and sizes in one answer."""
+    if isinstance(store, fs.LocalFileSystem):
+        with os.scandir(folder) as entries:
+            for entry in entries:
+                if (is_dir := entry.is_dir(follow_symlinks=False)) or entry.is_file():
+                    yield entry.name, None, is_dir
+    else:
+        for entry in store.get_file_info(fs.FileSelector(folder.decode().removesuffix("/"))):
+            yield entry.base_name.encode(), entry.size, not entry.is_file
+
+
+def _in_batches(entries: Iterable[_Entry]) -> Iterator[pa.RecordBatch]:
+    for some in batched(entries, _ENTRIES_PER_BATCH):
+        columns = map(pa.array, zip(*some), (pa.binary(), pa.int64(), pa.bool_()))
+        yield pa.record_batch(list(columns), ["path", "size_bytes", "is_dir"])
+
+
+def _size_on_disk(path: bytes) -> int | None:
+    try:
+        return os.path.getsize(path)
+    except FileNotFoundError:
+        return None
+
+
 def _file_reader(uri: str) -> Callable[[str], bytes | None]:
     store, root = fs.FileSystem.from_uri(uri)
 
