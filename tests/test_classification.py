@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tests.support import awkward, by_hand, pictures
 from tests.support.by_hand import RUN_TIME, as_rows
 from tests.support.tables import assert_same_rows, frame, records
-from waferlens import schemas
 from waferlens.jobs import inference
 from waferlens.jobs.classify import RunCounts
 from waferlens.operators import selection
@@ -20,6 +19,7 @@ from waferlens.plans.common import Workspace
 from waferlens.plans.pictures import image_folder_scan, labelled_image_join
 from waferlens.session import shared_folder
 from waferlens.sources.manifests import SortedManifest
+from waferlens.sources.picture_stores import StagedPictures
 from waferlens.sources.tables import ParquetTable
 
 
@@ -176,7 +176,7 @@ def test_staged_pictures(spark, data_dir):
 
 
 def test_staging_replaces_the_pictures_of_earlier_runs(spark, workspace, error_log):
-    store = workspace.table("pictures", schemas.IMAGE_FILES)
+    store = StagedPictures(spark, workspace.scratch.path("pictures"))
     manifest = SortedManifest(spark, workspace.scratch.path("manifest"))
     for wafer in ("D4", "07"):
         heads = selection.newest_pictures(workspace.read("source_images").where(F.col("wafercode") == wafer))

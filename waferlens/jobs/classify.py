@@ -6,22 +6,25 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from waferlens.functions.formats import picture_format
 from waferlens.functions.status import succeeded
 from waferlens.jobs.failures import download_errors
 from waferlens.operators import quality, scoring, selection
-from waferlens.operators.links import Downloader
+from waferlens.operators.links import Downloader, with_downloads
 from waferlens.operators.selection import RECENT, Scope
 from waferlens.schemas import LINK, SERIAL
 from waferlens.session import Scratch
+from waferlens.sources.image_source import any_format
 from waferlens.sources.tables import KeyedTable, Log, Report
 from waferlens.vision.models import Classifier
 
 APP = "classify"
-ATTEMPTS = f"run_date date, {SERIAL} string, {LINK} string, status string"
+ATTEMPTS = f"run_date date, {SERIAL} string, {LINK} string, status string, picture_format string, width int, height int"
 MISSING_LINKS = "head_serial_num string, missing_rows bigint, latest_date timestamp_ntz, linked_elsewhere boolean"
 
 logger = logging.getLogger(__name__)
@@ -37,7 +40,7 @@ class RunCounts:
 
 @dataclass(frozen=True)
 class ClassifyJob:
-    """Keeps ``results`` up to date with a source of registered pictures.
+    """Keeps ``results`` up to date with a source of registered pictures, in any of `formats.SIGNATURES`.
 
     The results table is the job's only state, and a run changes it in one step. So a run that is stopped anywhere
     can simply be started again, and a head whose download fails is still pending in the next run.
@@ -72,7 +75,7 @@ class ClassifyJob:
             if self.missing_links:
                 self.missing_links.replace(quality.missing_links(to_report(), scratch))
             if self.attempts:
-                self.attempts.append(scored.select(F.lit(run_time.date()).alias("run_date"), SERIAL, LINK, "status"))
+                self.attempts.append(scored.withColumn("run_date", F.lit(run_time.date())))
             # The merge comes last: once it is done, a restart may find nothing pending and write nothing more.
             if counts.classified:
                 self.results.upsert(scoring.result_rows(scored.where(succeeded()), run_time.date()))
@@ -80,8 +83,12 @@ class ClassifyJob:
         return counts
 
     def _score(self, pending: DataFrame, scratch: Scratch) -> tuple[DataFrame, RunCounts]:
+        def score(bodies: DataFrame) -> DataFrame:
+            named = bodies.withColumn("picture_format", picture_format("content"))
+            return any_format(partial(scoring.score_and_describe, model=self.model), scratch)(named)
+
         tally = Observation()
-        scored = scoring.score_links(pending, self.download, self.model).observe(
+        scored = with_downloads(pending, self.download, score).observe(
             tally, F.count_if(succeeded()).alias("classified"), F.count_if(~succeeded()).alias("failed")
         )
         return scratch.materialize(scored), RunCounts(**tally.get)

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waferlens.functions.formats import picture_format
 from waferlens.functions.status import (
     BAD_IMAGE,
     BAD_LINK,
@@ -20,10 +20,9 @@ from waferlens.functions.status import (
 )
 from waferlens.functions.values import digest_columns
 from waferlens.operators.merge import update_where
-from waferlens.operators.pictures import is_bulky
+from waferlens.operators.pictures import Operator, is_bulky
 from waferlens.operators.skew import lookup_join
 from waferlens.schemas import LINK, SERIAL
-from waferlens.vision.png import SIGNATURE
 
 DOWNLOADS = "url string, status string, content binary, cause string, http_status int, detail string"
 HEADS_PER_BUNDLE = 1000
@@ -38,9 +37,7 @@ class Downloader(Protocol):
     def __call__(self, urls: DataFrame) -> DataFrame: ...
 
 
-def with_downloads(
-    rows: DataFrame, download: Downloader, operator: Callable[[DataFrame], DataFrame], link: str = LINK
-) -> DataFrame:
+def with_downloads(rows: DataFrame, download: Downloader, operator: Operator, link: str = LINK) -> DataFrame:
     """Give each row what a picture ``operator`` makes of its link's download, and a ``status``.
 
     That is ok, not_found, no_response, or bad_image for a body that is not a complete picture. The operator runs
@@ -51,10 +48,10 @@ def with_downloads(
     return or_not_found(lookup_join(rows, outcomes, [link], bulky=is_bulky(outcomes)), link)
 
 
-def download_outcomes(urls: DataFrame, download: Downloader, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def download_outcomes(urls: DataFrame, download: Downloader, operator: Operator) -> DataFrame:
     """The downloads of ``urls`` after a picture ``operator``, with the status bad_image where it could not decode."""
     body_fault = F.when(F.length("content") == 0, EMPTY_BODY)
-    body_fault = body_fault.when(F.substring("content", 1, len(SIGNATURE)) != F.lit(SIGNATURE), NOT_A_PICTURE)
+    body_fault = body_fault.when(picture_format("content").isNull(), NOT_A_PICTURE)
     fetched = download(urls).withColumn("body_fault", body_fault.otherwise(BROKEN_PICTURE))
     bad_image = {"status": BAD_IMAGE, "cause": F.col("body_fault")}
     return update_where(operator(fetched), succeeded() & ~F.col("decoded"), bad_image).drop("decoded", "body_fault")

@@ -1,12 +1,13 @@
-"""Operators on tables of pictures, held as encoded bytes in a ``content`` column.
+"""Operators on tables of pictures, held in a ``content`` column as PNG bytes or as structs of Spark's image source.
 
 Each is one Arrow stage that decodes and computes together, without a shuffle. Pixels reach the JVM only where they
-are the result.
+are the result. `sources.image_source.any_format` extends an operator to the bytes of other formats.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from waferlens.session import ship_package
 from waferlens.vision import png, transforms
 
 Pictures = Sequence[np.ndarray]
+Operator = Callable[[DataFrame], DataFrame]
 
 # A whole model input takes 600 kB, so these are passed on in small groups.
 _TENSORS_PER_GROUP = 64
@@ -46,7 +48,7 @@ def map_pictures(
     def decode_and_compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             remaining = batch.drop_columns(consumed)
-            for group in png.decode_in_groups((cell.as_py() for cell in batch.column("content")), group_size):
+            for group in _in_groups(batch.column("content"), group_size):
                 decoded = np.array([picture is not None for picture in group])
                 pictures = [picture for picture in group if picture is not None]
                 places = pa.array(decoded.cumsum() - 1, mask=~decoded)
@@ -69,6 +71,11 @@ def to_arrow(values: Sequence, arrow_type: pa.DataType) -> pa.Array:
     return pa.array(values, arrow_type)
 
 
+def dimensions(pictures: Pictures) -> list[list[int]]:
+    """The widths, the heights and the numbers of channels."""
+    return [[picture.shape[axis] for picture in pictures] for axis in (1, 0, 2)]
+
+
 def is_bulky(rows: DataFrame) -> bool:
     """Whether an operator's result still holds the pictures in some form, rather than a few figures about them."""
     return not {"content", "pixels", "values", "features", "contributions"}.isdisjoint(rows.columns)
@@ -88,7 +95,7 @@ def describe(files: DataFrame) -> DataFrame:
     """``width``, ``height``, ``channels`` and ``pixel_sum``, a checksum over all 8-bit values."""
     return map_pictures(
         files,
-        lambda pictures: [*_dimensions(pictures), [int(picture.sum(dtype=np.int64)) for picture in pictures]],
+        lambda pictures: [*dimensions(pictures), [int(picture.sum(dtype=np.int64)) for picture in pictures]],
         "width int, height int, channels int, pixel_sum bigint",
     )
 
@@ -97,7 +104,7 @@ def decode(files: DataFrame) -> DataFrame:
     """``width``, ``height``, ``channels`` and ``pixels``: row by row, with each pixel's channels together."""
     return map_pictures(
         files,
-        lambda pictures: [*_dimensions(pictures), [picture.tobytes() for picture in pictures]],
+        lambda pictures: [*dimensions(pictures), [picture.tobytes() for picture in pictures]],
         "width int, height int, channels int, pixels binary",
     )
 
@@ -106,7 +113,7 @@ def to_rgb(files: DataFrame) -> DataFrame:
     """``width``, ``height`` and ``pixels`` in three channels: grey is repeated and alpha dropped."""
     return map_pictures(
         files,
-        lambda pictures: [*_dimensions(pictures)[:2], [transforms.to_rgb(picture).tobytes() for picture in pictures]],
+        lambda pictures: [*dimensions(pictures)[:2], [transforms.to_rgb(picture).tobytes() for picture in pictures]],
         "width int, height int, pixels binary",
     )
 
@@ -116,7 +123,7 @@ def random_flips(files: DataFrame, key: str, epochs: int, seed: int = DEFAULT_SE
 
     def both_ways(pictures: Pictures) -> list:
         ways = [[transforms.to_rgb(picture[:, ::step]).tobytes() for picture in pictures] for step in (1, -1)]
-        return [*_dimensions(pictures)[:2], *ways]
+        return [*dimensions(pictures)[:2], *ways]
 
     decoded = map_pictures(files, both_ways, "width int, height int, pixels binary, mirrored binary")
     drawn = for_each_epoch(decoded, epochs).withColumn("flipped", is_mirrored(key, "epoch", seed))
@@ -155,7 +162,7 @@ def resize_statistics(files: DataFrame, probe_row: int, probe_column: int) -> Da
 
     return map_pictures(
         files,
-        lambda pictures: [*_dimensions(pictures)[:2], *zip(*map(figures, pictures))],
+        lambda pictures: [*dimensions(pictures)[:2], *zip(*map(figures, pictures))],
         "source_width int, source_height int, mean_value double, rms_value double, probe_red double",
     )
 
@@ -176,6 +183,16 @@ def input_statistics(files: DataFrame) -> DataFrame:
     return by_channel.select(*carried, "channel", "figures.*")
 
 
-def _dimensions(pictures: Pictures) -> list[list[int]]:
-    """The widths, the heights and the numbers of channels."""
-    return [[picture.shape[axis] for picture in pictures] for axis in (1, 0, 2)]
+def _in_groups(contents: pa.Array, size: int) -> Iterator[Sequence[np.ndarray | None]]:
+    if pa.types.is_struct(contents.type):
+        return batched(map(_from_image_struct, contents), size)
+    return png.decode_in_groups((cell.as_py() for cell in contents), size)
+
+
+def _from_image_struct(image: pa.StructScalar) -> np.ndarray | None:
+    """Spark stores blue, green, red and alpha in that order, and gives an unreadable file the width -1."""
+    if not image.is_valid or image["width"].as_py() < 1:
+        return None
+    shape = [image[name].as_py() for name in ("height", "width", "nChannels")]
+    pixels = np.frombuffer(image["data"].as_buffer(), np.uint8).reshape(shape)
+    return pixels if shape[2] == 1 else pixels[..., [2, 1, 0, 3][: shape[2]]]

@@ -17,7 +17,7 @@ from waferlens.functions.scores import verdict_columns
 from waferlens.functions.values import non_empty
 from waferlens.operators.links import Downloader, with_downloads
 from waferlens.operators.ordering import DEFAULT_BATCH_SIZE
-from waferlens.operators.pictures import Pictures, map_pictures
+from waferlens.operators.pictures import Pictures, dimensions, map_pictures
 from waferlens.operators.selection import with_origin
 from waferlens.schemas import LINK, SERIAL
 from waferlens.vision.models import Classifier
@@ -29,6 +29,16 @@ def score_pictures(files: DataFrame, model: Classifier, batch_size: int = DEFAUL
     return map_pictures(files, lambda pictures: [_logits(shared.value, pictures, batch_size)], "logits array<double>")
 
 
+def score_and_describe(files: DataFrame, model: Classifier, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
+    """As `score_pictures`, also with each picture's ``width`` and ``height``."""
+    shared = _broadcast(files, model)
+    return map_pictures(
+        files,
+        lambda pictures: [_logits(shared.value, pictures, batch_size), *dimensions(pictures)[:2]],
+        "logits array<double>, width int, height int",
+    )
+
+
 def score_both_ways(files: DataFrame, model: Classifier, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
     """As `score_pictures`, also with the ``mirrored_logits`` of each picture turned left to right."""
     shared = _broadcast(files, model)

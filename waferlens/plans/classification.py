@@ -25,6 +25,7 @@ from waferlens.plans.common import HEAD_LIST, RUN_TIME, WAFERS, Workspace, sourc
 from waferlens.plans.selection import NEWEST_PICTURES_SQL
 from waferlens.schemas import DEFORMED, LABELLED_SPLITS, LINK, RESULT_KEY, SERIAL
 from waferlens.sources.manifests import SortedManifest
+from waferlens.sources.picture_stores import StagedPictures
 from waferlens.sources.tables import KeyedTable
 from waferlens.vision.models import Classifier
 
@@ -105,7 +106,7 @@ LEFT JOIN url_bodies b ON b.url = link
 def stage_images(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Store the pending heads' readable pictures with a manifest, and describe the pictures as stored."""
     workspace = Workspace(spark, data_dir)
-    store = workspace.table("staged_pictures", schemas.IMAGE_FILES)
+    store = StagedPictures(spark, workspace.scratch.path("staged_pictures"))
     manifest = SortedManifest(spark, workspace.scratch.path("manifest"))
     pending = selection.pending_heads(*source_and_results(spark, data_dir))
     inference.stage_pictures(pending, workspace.downloader(), store, manifest, workspace.log(), run_time)

@@ -13,6 +13,7 @@ from waferlens import schemas
 from waferlens.session import Scratch
 from waferlens.sources.checkpoints import registered_head
 from waferlens.sources.downloads import ArchiveDownloader
+from waferlens.sources.picture_stores import BucketedStore
 from waferlens.sources.tables import ParquetLog, ParquetTable, read_table
 from waferlens.vision.models import LinearHead
 
@@ -31,7 +32,10 @@ class Workspace:
         self._data_dir = data_dir
 
     def read(self, name: str) -> DataFrame:
-        """A standard table."""
+        """A standard table. One of pictures is taken from the `BucketedStore` at ``<name>.store`` if there is one."""
+        store = BucketedStore(self.spark, f"{self._data_dir}/{name}.store")
+        if name in ("image_files", "url_bodies") and store.is_written():
+            return store.read()
         return read_table(self.spark, self._data_dir, name)
 
     def lines(self, *manifests: str) -> DataFrame:
