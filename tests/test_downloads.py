@@ -1,9 +1,56 @@
 import io
+import time
+from collections import Counter
+from email.utils import formatdate
+from itertools import accumulate
 
+import pytest
 import requests
+from pyspark.sql import functions as F
 
 from tests.support.tables import assert_same_rows, frame
-from waferlens.sources.downloads import HttpDownloader
+from waferlens.sources.downloads import HostPolicy, HttpDownloader
+
+
+@pytest.fixture
+def servers(tmp_path):
+    """Stands in for the network. A link's last part lists its statuses, request by request; the last one stays."""
+    journal = tmp_path / "requests"
+
+    class Recording(requests.adapters.BaseAdapter):
+        def __init__(self):
+            self.asked = Counter()
+
+        def send(self, request, **_):
+            began, statuses, response = time.monotonic(), request.url.rsplit("/", 1)[1].split("-"), requests.Response()
+            response.status_code = int(statuses[min(self.asked[request.url], len(statuses) - 1)])
+            response.raw = io.BytesIO(b"body")
+            if response.status_code == 429:
+                response.headers["Retry-After"] = "1"
+            self.asked[request.url] += 1
+            time.sleep(0.01)
+            with journal.open("a") as stream:
+                stream.write(f"{began} {time.monotonic()} {request.url}\n")
+            return response
+
+        def close(self):
+            pass
+
+    class Servers:
+        def __call__(self):
+            session = requests.Session()
+            session.mount("https://", Recording())
+            return session
+
+        def requests_for(self, part):
+            lines = map(str.split, journal.read_text().splitlines())
+            return sorted((float(began), float(ended)) for began, ended, url in lines if part in url)
+
+        def most_open(self, host):
+            changes = sorted(change for times in self.requests_for(host) for change in zip(times, (1, -1)))
+            return max(accumulate(step for _, step in changes))
+
+    return Servers()
 
 
 def test_each_failure_affects_only_its_own_link(spark):
@@ -48,3 +95,31 @@ def test_each_failure_affects_only_its_own_link(spark):
     answers = download(urls).collect()
     assert_same_rows([answer[:5] for answer in answers], expected)
     assert all(answer.http_status or answer.detail for answer in answers)
+
+
+def test_a_host_with_most_of_the_links_stays_within_its_budget(spark, servers):
+    hosts = ["hot.example", "HOT.example:443", "user@hot.example"] * 3 + ["frail.example"]
+    links = [(f"https://{hosts[number % 10]}/{number}/200", number) for number in range(600)]
+    download = HttpDownloader(new_session=servers, hosts=HostPolicy(connections=4, by_host={"frail.example": 1}))
+    rows = download(frame(spark, links, "url string, number int")).withColumn("task", F.spark_partition_id()).collect()
+    assert_same_rows([(row.url, row.number, row.status) for row in rows], [(*link, "ok") for link in links])
+    assert 1 < servers.most_open("hot.example") <= 4 and servers.most_open("frail.example") == 1
+    assert len({row.task for row in rows if "frail" not in row.url}) > 1
+
+
+def test_a_busy_host_gets_pauses_and_holds_up_no_other(spark, servers):
+    links = ["https://limited.example/429-200", "https://busy.example/503-503-200"]
+    links += [f"https://{host}.example/{n}/{status}" for host, status in (("down", 503), ("up", 200)) for n in range(10)]
+    download = HttpDownloader(1, new_session=servers, hosts=HostPolicy(connections=1, attempts=3, first_pause=0.1))
+    rows = download(frame(spark, [(link,) for link in links], "url string")).select("url", "http_status")
+    assert_same_rows(rows, [(link, 503 if "down" in link else 200) for link in links])
+    (_, refused), (asked_again, _) = servers.requests_for("limited")
+    assert asked_again - refused >= 1 and asked_again > servers.requests_for("up.example")[-1][1]
+    first, second, third = servers.requests_for("busy")
+    assert second[0] - first[1] >= 0.1 and third[0] - second[1] >= 0.2
+    assert len(servers.requests_for("down")) == 3 + 9
+
+
+def test_a_pause_is_what_the_server_asks_for_within_bounds():
+    headers = ["", "soon", "0", "7", "86400", formatdate(time.time() + 30, usegmt=True), formatdate(0, usegmt=True)]
+    assert [HostPolicy().pause(3, header) for header in headers] == [2, 2, 2, 7, 60, pytest.approx(30, abs=2), 2]

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+import time
+from collections import defaultdict, deque
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import FIRST_COMPLETED, Executor, ThreadPoolExecutor, wait
+from dataclasses import dataclass, field
+from email.utils import parsedate_to_datetime
+from itertools import batched
 from typing import NamedTuple
 
 import pyarrow as pa
 import requests
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,12 +27,19 @@ from waferlens.functions.status import (
     TIMEOUT,
     TLS_ERROR,
 )
+from waferlens.functions.values import lookup
 from waferlens.operators.links import DOWNLOADS
+from waferlens.operators.picking import pick
 from waferlens.operators.skew import spread
 from waferlens.session import ship_package
 
 # HTTP statuses that say the picture is not there, rather than that the server has trouble.
 _GONE = (404, 410)
+# Those by which it asks for fewer requests.
+_BUSY = (429, 503)
+_HOST = r"(?i)^\s*https?://(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:]*)"
+_LANE = "_lane"
+_BODIES_IN_MEMORY = 64
 _ANSWER_TYPES = (pa.string(), pa.binary(), pa.string(), pa.int32(), pa.string())
 
 
@@ -43,8 +54,7 @@ class ArchiveDownloader:
 
     def __call__(self, urls: DataFrame) -> DataFrame:
         carried = urls.drop("url").columns
-        # Where it is enough, a semi join keeps Spark from broadcasting the pictures instead of the links.
-        found, failed = self.bodies.join(urls, "url", "inner" if carried else "left_semi"), F.col("content").isNull()
+        found, failed = pick(self.bodies, urls, "url"), F.col("content").isNull()
         cause, code = (F.col(name) if name in found.columns else F.lit(None) for name in ("cause", "http_status"))
         return found.select(
             "url",
@@ -65,13 +75,54 @@ class _Answer(NamedTuple):
     detail: str | None = None
 
 
+@dataclass(frozen=True)
+class HostPolicy:
+    """How hard the whole cluster may press one server.
+
+    A host's links are dealt into as many lanes as it allows ``connections``, or as ``by_host`` says for its name in
+    lower case. A lane lies in one task and has one request open at a time. If the server answers 429 or 503, the lane
+    waits as long as it asks, or else for a pause that doubles, but never beyond ``longest_pause`` seconds. A link gets
+    so many ``attempts``.
+    """
+
+    connections: int = 8
+    by_host: Mapping[str, int] = field(default_factory=dict)
+    attempts: int = 4
+    first_pause: float = 0.5
+    longest_pause: float = 60.0
+
+    def __post_init__(self):
+        if min(self.connections, self.attempts, *self.by_host.values()) < 1:
+            raise ValueError("A host needs at least one connection and one attempt")
+
+    def lane(self, url: str, row_hash: Column) -> Column:
+        """A number for each host and connection. Text that names no host costs no request, and is spread freely."""
+        host = F.lower(F.regexp_extract(url, _HOST, 1))
+        connections = F.coalesce(lookup(host, self.by_host), F.lit(self.connections))
+        return F.when(host != "", F.xxhash64(host, F.pmod(row_hash, connections))).otherwise(row_hash)
+
+    def pause(self, attempts_made: int, retry_after: str) -> float:
+        """The seconds to wait after a refusal with this ``Retry-After`` header, which is a number or a date."""
+        try:
+            asked = int(retry_after) if retry_after.isdigit() else _seconds_until(retry_after)
+        except ValueError:
+            asked = 0
+        return min(max(asked, self.first_pause * 2 ** (attempts_made - 1)), self.longest_pause)
+
+
+def _seconds_until(http_date: str) -> float:
+    return parsedate_to_datetime(http_date).timestamp() - time.time()
+
+
 @dataclass(frozen=True)
 class HttpDownloader:
-    """Downloads ``http`` and ``https`` links on the executors, checking certificates.
+    """Downloads ``http`` and ``https`` links on the executors, checking certificates and keeping to ``hosts``.
 
-    At most ``partitions * threads`` requests are open at a time. ``new_session`` runs once per task and is the place
-    for credentials, proxies, retries and a private certificate authority. For servers that do not send PNG,
-    ``to_png`` converts each body; one for which it raises ``OSError`` or ``ValueError`` is passed on as it came.
+    Each of ``partitions`` tasks serves up to ``threads`` lanes at a time. The budget is that of the host in the link,
+    wherever it redirects to, and holds as long as Spark runs no task twice at once, as ``spark.speculation`` does.
+    ``new_session`` runs once per task and is the place for credentials, proxies and a private certificate authority.
+    For formats that Spark cannot decode, ``to_png`` converts each body; one for which it raises ``OSError`` or
+    ``ValueError`` is passed on as it came.
     """
 
     partitions: int | None = None
@@ -79,26 +130,74 @@ class HttpDownloader:
     timeout_seconds: float = 30.0
     new_session: Callable[[], requests.Session] = requests.Session
     to_png: Callable[[bytes], bytes] = bytes
+    hosts: HostPolicy = field(default_factory=HostPolicy)
 
     def __call__(self, urls: DataFrame) -> DataFrame:
         ship_package(urls.sparkSession)
         schema = StructType([*StructType.fromDDL(DOWNLOADS), *urls.drop("url").schema])
-        return spread(urls, F.struct(*urls.columns), self.partitions).mapInArrow(self._download_all, schema)
+        row_hash = F.xxhash64(*urls.columns)
+        in_lanes = spread(urls.withColumn(_LANE, self.hosts.lane("url", row_hash)), _LANE, self.partitions)
+        # In order of hash, every batch has links of all the task's lanes.
+        return in_lanes.sortWithinPartitions(row_hash).mapInArrow(self._download_all, schema)
 
     def _download_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        in_memory = 8 * self.threads
         with self.new_session() as session, ThreadPoolExecutor(self.threads) as pool:
+            lanes = _Lanes(self, session, pool)
             for batch in batches:
-                for start in range(0, len(batch), in_memory):
-                    rows = batch.slice(start, in_memory)
-                    urls, carried = rows.column("url"), rows.drop_columns("url")
-                    answers = zip(*pool.map(lambda url: self._download(session, url), urls.to_pylist()))
-                    columns = [urls, *map(pa.array, answers, _ANSWER_TYPES), *carried.columns]
+                for finished in batched(lanes.answers(batch), _BODIES_IN_MEMORY):
+                    places, answers = zip(*finished)
+                    rows = batch.take(places)
+                    carried = rows.drop_columns(["url", _LANE])
+                    columns = [rows["url"], *map(pa.array, zip(*answers), _ANSWER_TYPES), *carried.columns]
                     yield pa.record_batch(columns, ["url", *_Answer._fields, *carried.column_names])
 
-    def _download(self, session: requests.Session, url: str) -> _Answer:
+
+class _Lanes:
+    """The requests of one task.
+
+    A lane whose link was refused on every attempt counts as down. Its next links get one attempt each, until the
+    server takes one again, so that an outage does not cost the full pauses for every link.
+    """
+
+    def __init__(self, settings: HttpDownloader, session: requests.Session, pool: Executor):
+        self._settings = settings
+        self._session = session
+        self._pool = pool
+        self._down: set[int] = set()
+
+    def answers(self, rows: pa.RecordBatch) -> Iterator[tuple[int, _Answer]]:
+        """Each row's place and answer as it comes in. The lanes take turns, so a slow host holds up only its own."""
+        waiting, running = defaultdict(deque), {}
+        for place, (lane, url) in enumerate(zip(rows[_LANE].to_pylist(), rows["url"].to_pylist())):
+            waiting[lane].append((place, url))
+        idle = deque(waiting)
+        while idle or running:
+            while idle and len(running) < self._settings.threads:
+                lane = idle.popleft()
+                place, url = waiting[lane].popleft()
+                running[self._pool.submit(self._download, lane, url)] = lane, place
+            for request in wait(running, return_when=FIRST_COMPLETED).done:
+                lane, place = running.pop(request)
+                if waiting[lane]:
+                    idle.append(lane)
+                yield place, request.result()
+
+    def _get(self, lane: int, url: str) -> requests.Response:
+        policy = self._settings.hosts
+        for attempt in range(1, policy.attempts + 1):
+            response = self._session.get(url, timeout=self._settings.timeout_seconds)
+            if response.status_code not in _BUSY:
+                self._down.discard(lane)
+                break
+            if lane in self._down or attempt == policy.attempts:
+                self._down.add(lane)
+                break
+            time.sleep(policy.pause(attempt, response.headers.get("Retry-After", "").strip()))
+        return response
+
+    def _download(self, lane: int, url: str) -> _Answer:
         try:
-            response = session.get(url, timeout=self.timeout_seconds)
+            response = self._get(lane, url)
         except ValueError as error:
             # Junk text and schemes such as file: are rejected before anything is sent.
             return _Answer(NOT_FOUND, cause=BAD_LINK, detail=repr(error))
@@ -112,6 +211,6 @@ class HttpDownloader:
         if not response.ok:
             return _Answer(NOT_FOUND if code in _GONE else NO_RESPONSE, cause=HTTP_ERROR, http_status=code)
         try:
-            return _Answer(OK, self.to_png(response.content), http_status=code)
+            return _Answer(OK, self._settings.to_png(response.content), http_status=code)
         except (OSError, ValueError):
             return _Answer(OK, response.content, http_status=code)
