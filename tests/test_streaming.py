@@ -3,17 +3,20 @@
 import random
 import uuid
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import awkward, by_hand, pictures
 from tests.support.by_hand import RUN_TIME, as_rows
-from tests.support.tables import arrow_table, assert_matches_sql, assert_same_rows, frame
+from tests.support.tables import arrow_table, assert_matches_sql, assert_same_rows, expire
 from waferlens import schemas
 from waferlens.plans import merges, reports, runs
 from waferlens.plans.common import Workspace
 from waferlens.sources.downloads import ArchiveDownloader
+from waferlens.sources.tables import ParquetTable
 from waferlens.streaming import monitors
 from waferlens.streaming.batches import arriving_rows
 from waferlens.streaming.classify import ClassifyStream
@@ -74,7 +77,7 @@ def drained(data_dir):
 
 @pytest.mark.parametrize("backwards", [False, True])
 def test_verdicts_do_not_depend_on_arrival_order(workspace, awkward_dir, deliver, progress, backwards):
-    results = workspace.working_copy("stored_results", schemas.RESULT_KEY, max_patches=1)
+    results = workspace.working_copy("stored_results", schemas.RESULT_KEY)
     early = [row for row in awkward.SOURCE_IMAGES if (row[4] or datetime.max) <= awkward.day(2)]
     late = [row for row in awkward.SOURCE_IMAGES if row not in early]
     for rows in [late, early, late] if backwards else [early, late]:
@@ -107,26 +110,42 @@ def test_downloads_that_failed_are_tried_without_any_new_file(workspace, awkward
     assert_same_rows(results.read(), drained(awkward_dir))
 
 
-def test_a_dead_link_is_tried_ever_more_rarely_but_never_given_up(spark, workspace, progress):
+def test_a_dead_link_is_tried_ever_more_rarely_but_never_given_up(spark, workspace, deliver, progress):
     results = workspace.working_copy("stored_results", schemas.RESULT_KEY)
-    server, asked = ArchiveDownloader(workspace.read("url_bodies").where("false")), []
+    server, asked = ArchiveDownloader(workspace.read("url_bodies").where("false")), [0] * 5
 
     def download(urls):
-        asked.append(urls.count())
+        asked[hour] += urls.count()
         return server(urls)
 
-    clock = (RUN_TIME + timedelta(hours=hour) for hour in (0, 1, 2, 3, 4)).__next__
+    def clock():
+        return RUN_TIME + timedelta(hours=hour)
+
     job = ClassifyStream(spark, results, workspace.log(), download, workspace.head(), progress, clock)
-    row = ("HK7001NEW", awkward.link("rgb"), awkward.day(2), "K7", awkward.day(2))
-    arrived = frame(spark, [row], schemas.SOURCE_IMAGES).drop("wafercode")
+    source = deliver([("HK7001NEW", awkward.link("rgb"), awkward.day(2), "K7", awkward.day(2))], schemas.SOURCE_IMAGES)
     for hour in range(4):
-        job.handle(arrived.limit(0) if hour else arrived, f"hour-{hour}")
-    assert asked == [1, 1, 1, 0] and not results.is_written() and workspace.log().read().count() == 1
-    server = workspace.downloader()
-    job.handle(arrived.limit(0), "hour-4")
+        job.drain(source)
+    assert asked[:4] == [1, 1, 1, 0] and not results.is_written() and workspace.log().read().count() == 1
+    server, hour = workspace.downloader(), 4
+    job.drain(source)
     assert results.read().where("hd_num = 'HK7001NEW' AND peg_class IS NOT NULL").count() == 1
 
 
+def test_a_retried_row_wins_late_and_each_new_cause_is_logged_after_expiry(spark, workspace, deliver, progress):
+    results, bodies = workspace.working_copy("stored_results", schemas.RESULT_KEY), workspace.read("url_bodies")
+    rows = [("H1", awkward.link(name), awkward.day(2), "K7", awkward.day(day)) for name, day in (("rgb", 1), ("dot", 2))]
+    source, is_first = deliver(rows, schemas.SOURCE_IMAGES), F.col("url") == awkward.link("rgb")
+    gone, broken = bodies.where(~is_first), bodies.withColumn("content", F.when(~is_first, F.col("content")))
+    judged = []
+    for served in (gone, broken, bodies):
+        classify(workspace, results, source, progress, ArchiveDownloader(served))
+        judged += [row.input_links for row in results.read().where("hd_num = 'H1'").collect()]
+        expire([*Path(progress, "outcomes").iterdir(), *ParquetTable(spark, f"{progress}/ticks").superseded()])
+    assert judged == [awkward.link(name) for name in ("dot", "dot", "rgb")]
+    assert sorted(row.msg.split(":")[0] for row in workspace.log().read().collect()) == ["no_response", "not_found"]
+    assert {folder.name for folder in Path(progress).iterdir()} == {"checkpoint", "outcomes", "ticks"}
+
+
 @pytest.mark.parametrize("after_the_merge", [False, True])
 def test_a_batch_of_verdicts_can_be_replayed(workspace, awkward_dir, deliver, progress, monkeypatch, after_the_merge):
     results = workspace.working_copy("stored_results", schemas.RESULT_KEY)
@@ -140,7 +159,7 @@ def test_a_batch_of_verdicts_can_be_replayed(workspace, awkward_dir, deliver, pr
 
 
 def test_the_streamed_feed_equals_one_merge(workspace, awkward_dir, deliver, progress, monkeypatch):
-    table = workspace.working_copy("measurements", schemas.MEASUREMENT_KEY, max_patches=2)
+    table = workspace.working_copy("measurements", schemas.MEASUREMENT_KEY)
     quarantine = workspace.log("quarantine", schemas.MEASUREMENT_FEED)
 
     def drain(feed):
@@ -180,7 +199,7 @@ def test_pictures_are_scored_once_as_they_land(workspace, awkward_dir, error_log
 
 
 def test_a_head_leaves_the_waiting_list_for_good(spark, workspace, awkward_dir, deliver, progress):
-    waiting = workspace.table("waiting", monitors.WAITING_HEADS, [schemas.SERIAL], max_patches=5)
+    waiting = workspace.table("waiting", monitors.WAITING_HEADS, [schemas.SERIAL])
     linked, unlinked = ([row for row in awkward.SOURCE_IMAGES if bool(row[1]) == side] for side in (True, False))
     sizes = []
     for rows in (unlinked, linked, [("HK7001NEW", None, None, None, None)]):

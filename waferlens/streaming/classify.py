@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from datetime import datetime, timedelta
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waferlens.functions.dates import timestamp
@@ -13,22 +13,20 @@ from waferlens.functions.status import succeeded
 from waferlens.jobs.classify import APP
 from waferlens.jobs.failures import download_errors
 from waferlens.jobs.repeating import repeat
-from waferlens.operators import merge, scoring, selection
-from waferlens.operators.key_ranges import covering
-from waferlens.operators.links import Downloader
+from waferlens.operators import scoring, selection
+from waferlens.operators.links import Downloader, with_downloads
 from waferlens.operators.skew import lookup_join
 from waferlens.schemas import LINK, SERIAL, TAKEN
 from waferlens.session import Scratch
+from waferlens.sources.image_source import any_format
 from waferlens.sources.tables import KeyedTable, ParquetLog, small_table
-from waferlens.streaming.batches import progress_table, start_batches
+from waferlens.streaming import head_state
+from waferlens.streaming.batches import arriving_rows, progress_table, start_batches
+from waferlens.streaming.head_state import ADMITTED, CLAIM, DUE, EVENT, FAILED, NEWS, SCORED, WINNER, precedence
 from waferlens.vision.models import Classifier
 
-_ARRIVAL = f"{SERIAL} string, {LINK} string, {TAKEN} timestamp_ntz, insert_date timestamp_ntz"
-_VERDICT = f"{_ARRIVAL}, logits array<double>, run_date date, date_before timestamp_ntz, batch string"
-_RETRY = f"{_ARRIVAL}, cause string, attempts int, next_try timestamp_ntz"
-
-RETRY_PAUSE = timedelta(minutes=30)
-LONGEST_PAUSE = timedelta(days=1)
+_ARRIVED = "arrived"
+_TICK = "milliseconds bigint, first_day date, cutoff timestamp_ntz"
 
 
 class ClassifyStream:
@@ -39,10 +37,10 @@ class ClassifyStream:
     late, or its download succeeds only on a retry, it replaces the verdict that this stream gave from a later row,
     so the outcome does not depend on how the rows fall into batches.
 
-    Beside Spark's checkpoint, the ``progress`` folder holds the cutoff, the rows to retry, and the row behind each of
-    the stream's verdicts. A failure is never dropped, and is logged again only if its cause changes. It is retried
-    in the next turn, then after pauses of 1, 3, 7 and more times `RETRY_PAUSE` up to `LONGEST_PAUSE`, so that dead
-    links cost little. The first turn after a start retries all failures, however long they had to wait.
+    A batch downloads and scores its rows and writes their outcomes into the ``progress`` folder. The stream reads them
+    from there in its next batch, where `head_state` decides what is stored, logged and retried. A failure is never
+    dropped, and is logged again only if its cause changes. It is retried in the next turn, then after pauses of 1, 3,
+    7 and more half hours up to a day, so that dead links cost little. The first turn after a start retries all.
     """
 
     def __init__(
@@ -62,89 +60,87 @@ class ClassifyStream:
         self._model = model
         self._progress = progress
         self._clock = clock
-        self._cutoff = progress_table(spark, progress, "cutoff", "cutoff timestamp_ntz")
-        self._retries = progress_table(spark, progress, "retries", _RETRY)
-        self._verdicts = progress_table(spark, progress, "verdicts", _VERDICT, [SERIAL])
-        self._has_just_started = True
+        self._ticks = progress_table(spark, progress, "ticks", _TICK)
+        self._outcomes = ParquetLog(spark, f"{progress}/outcomes", EVENT)
+        self._last_tick: dict = {}
+        self._ticked_at: datetime | None = None
 
     def follow(self, source: DataFrame, run_times: Iterable[datetime] | None = None) -> None:
         """`drain` the source at each of the times, by default hourly. A failure is logged and ends only that turn."""
         repeat(self._spark, lambda _: self.drain(source), self._error_log, APP, run_times)
 
     def drain(self, source: DataFrame) -> None:
-        """Process what has arrived. Failed downloads that are due are tried again even if nothing has."""
-        if not self._cutoff.is_written():
-            latest = self._results.read().agg((F.max("last_update_date") - F.lit(selection.LOOKBACK)).alias("cutoff"))
-            self._cutoff.replace(latest)
-        recent = selection.pictured(source).where(selection.is_recent(self._cutoff.read().first().cutoff))
-        query = start_batches(recent.select(SERIAL, LINK, TAKEN, "insert_date"), self.handle, self._progress, None)
-        query.awaitTermination()
-        is_idle = not any(batch["numInputRows"] for batch in query.recentProgress)
-        if is_idle and not self._retries.read().where(self._is_due(self._clock())).isEmpty():
-            # The name changes only once the retry list is written anew, so an unfinished turn is repeated under it.
-            self.handle(small_table(self._spark, [], _ARRIVAL), f"{query.id}-retry-{self._turn()}")
-
-    def handle(self, arrived: DataFrame, batch: str) -> None:
-        """Process one batch with the failures that are due. Repeating it, from any point, changes no verdict."""
-        now, retries = self._clock(), self._retries.read()
-        due, waiting = retries.where(self._is_due(now)), retries.where(~self._is_due(now))
-        rows = arrived.unionByName(due.drop("cause", "next_try"), allowMissingColumns=True).fillna({"attempts": 0})
-        nearby = covering(rows, [SERIAL])
-        with Scratch(self._spark) as scratch:
-            contenders = scratch.materialize(self._contenders(rows, nearby))
-            scored = scratch.materialize(scoring.score_links(contenders, self._download, self._model))
-            self._store_verdicts(scored.where(succeeded()), nearby, now)
-            news = scored.join(retries, [SERIAL, LINK, "cause"], "left_anti")
-            self._error_log.append(download_errors(news, APP, now), once_as=batch)
-            self._retries.replace(_rescheduled(scored.where(~succeeded()), waiting, now))
-        self._has_just_started = False
-
-    def _store_verdicts(self, usable: DataFrame, nearby: Column, now: datetime) -> None:
-        """Write each head's winner. A turn without any leaves both tables alone, and brings no rewrite nearer."""
-        turn, has_winners = self._turn(), not usable.isEmpty()
-        if has_winners:
-            first = F.max_by(F.struct(*usable.columns), _precedence()).alias("first")
-            winners = usable.groupBy(SERIAL).agg(first).select("first.*")
-            self._verdicts.put(winners.withColumns({"run_date": F.lit(now.date()), "batch": F.lit(turn)}))
-        # Reading them back also finds the verdicts of an earlier attempt at this turn that got no further.
-        verdicts = self._verdicts.read().where(nearby & (F.col("batch") == turn))
-        if has_winners or not verdicts.isEmpty():
-            dated = verdicts.withColumn(TAKEN, F.coalesce(TAKEN, "date_before"))
-            self._results.put(scoring.result_rows(dated, F.col("run_date")))
-
-    def _is_due(self, now: datetime) -> Column:
-        return F.lit(self._has_just_started) | (F.col("next_try") <= timestamp(now))
+        """Take a turn: process what has arrived, and the failures that are due even if nothing has.
 
-    def _turn(self) -> str:
-        """How many batches and retries have been handled to their end."""
-        return str(len(self._retries.superseded()) + self._retries.is_written())
-
-    def _contenders(self, rows: DataFrame, nearby: Column) -> DataFrame:
-        """The distinct rows that would decide their head's verdict if their picture is usable.
-
-        ``date_before`` is the picture date that the head had stored before the stream, which an undated row keeps.
+        Once it has ended, all ``outcomes`` and the superseded ``ticks`` in the progress folder may be expired.
         """
-        heads = rows.select(SERIAL).distinct()
-        stored = self._results.read().select(F.col("hd_num").alias(SERIAL), "peg_class", F.col(TAKEN).alias("date_now"))
-        given = self._verdicts.read().select(SERIAL, _precedence().alias("to_beat"), "date_before")
-        stored, given = (merge.matching_rows(table.where(nearby), heads, [SERIAL]) for table in (stored, given))
-        is_open = F.col("peg_class").isNull() | (_precedence() > F.col("to_beat"))
-        date_before = F.when(F.col("to_beat").isNull(), F.col("date_now")).otherwise(F.col("date_before"))
-        open_rows = lookup_join(rows, stored.join(given, SERIAL, "full"), [SERIAL]).where(is_open)
-        distinct = open_rows.groupBy(*rows.drop("attempts").columns, date_before.alias("date_before"))
-        return distinct.agg(F.max("attempts").alias("attempts"))
-
-
-def _rescheduled(failed: DataFrame, waiting: DataFrame, now: datetime) -> DataFrame:
-    """The new retry list. A waiting row that was sent again, and so has just failed again, is listed once."""
-    pauses = F.least(F.pow(2, "attempts") - 1, F.lit(LONGEST_PAUSE / RETRY_PAUSE))
-    schedule = {"attempts": F.col("attempts") + 1, "next_try": timestamp(now) + F.lit(RETRY_PAUSE) * pauses}
-    rows = waiting.unionByName(failed.withColumns(schedule).select(*waiting.columns))
-    latest = F.max_by(F.struct(*rows.columns), F.struct("attempts", "next_try")).alias("latest")
-    return rows.groupBy(SERIAL, LINK, TAKEN, "insert_date").agg(latest).select("latest.*")
-
-
-def _precedence() -> Column:
-    """Greatest for the earliest registered row, then the latest picture, then the greatest link; nulls come last."""
-    earliness = timestamp(datetime(2000, 1, 1)) - F.col("insert_date")
-    return F.struct(earliness.alias("earliness"), TAKEN, LINK)
+        self._tick()
+        recent = selection.pictured(source).where(selection.is_recent(self._last_tick["cutoff"]))
+        arrived = recent.select(F.lit(_ARRIVED).alias("kind"), SERIAL, LINK, TAKEN, "insert_date")
+        outcomes = arriving_rows(self._spark, f"{self._progress}/outcomes/*", EVENT)
+        ticks = arriving_rows(self._spark, f"{self._progress}/ticks/*", _TICK)
+        events = head_state.decisions(outcomes, ticks).unionByName(arrived, allowMissingColumns=True)
+        # A trigger that stops by itself would fix its files at the start, and miss the outcomes of its own batches.
+        query = start_batches(events, self._handle, self._progress, every="0 seconds")
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+
+    def _tick(self) -> None:
+        """Move the stream's time on by what has passed, or at a start by enough for every timer to fire."""
+        now = self._clock()
+        if self._ticked_at:
+            last, passed = self._last_tick, now - self._ticked_at
+        elif self._ticks.is_written():
+            last, passed = self._ticks.read().first().asDict(), head_state.LONGEST_PAUSE
+        else:
+            cutoff = selection.lookback_cutoff(self._results.read())
+            last, passed = {"milliseconds": 0, "first_day": now.date(), "cutoff": cutoff}, head_state.LONGEST_PAUSE
+        tick = last | {"milliseconds": last["milliseconds"] + max(passed // head_state.MILLISECOND, 0) + 1}
+        self._ticks.replace(small_table(self._spark, [tick], _TICK))
+        self._last_tick, self._ticked_at = tick, now
+
+    def _handle(self, events: DataFrame, batch: str) -> None:
+        """Act on one batch. Repeating it, from any point, changes nothing."""
+        now, kind = self._clock(), F.col("kind")
+        kinds = set(events.agg(F.collect_set("kind")).first()[0])
+        if WINNER in kinds:
+            dated = events.where(kind == WINNER).withColumn(TAKEN, F.coalesce(TAKEN, "date_before"))
+            self._results.put(scoring.result_rows(dated, F.col("run_date")))
+        if NEWS in kinds:
+            self._error_log.append(download_errors(events.where(kind == NEWS), APP, now), once_as=batch)
+        if kinds & {_ARRIVED, DUE, ADMITTED}:
+            with Scratch(self._spark) as scratch:
+                contenders = scratch.materialize(self._contenders(events.where(kind.isin(_ARRIVED, DUE, ADMITTED))))
+                if not contenders.isEmpty():
+                    outcomes = self._outcomes_of(contenders, scratch).withColumn("run_date", F.lit(now.date()))
+                    self._outcomes.append(outcomes, once_as=batch)
+        # While rows keep arriving the turn does not end, and the timers must not wait for the next one.
+        if _ARRIVED in kinds and now - self._ticked_at > head_state.RETRY_PAUSE:
+            self._tick()
+
+    def _contenders(self, rows: DataFrame) -> DataFrame:
+        """The best row of each head and link, if the head ``is_open`` or its verdict may be from this stream."""
+        best = rows.groupBy(SERIAL, LINK).agg(
+            F.max_by(F.struct(TAKEN, "insert_date"), precedence()).alias("dates"),
+            F.coalesce(F.max("attempts"), F.lit(0)).alias("attempts"),
+            F.max("logged_cause").alias("logged_cause"),
+            F.bool_or(F.col("kind") == ADMITTED).alias("is_admitted"),
+        )
+        stored = self._results.matching(rows.select(F.col(SERIAL).alias("hd_num")).distinct())
+        stored = stored.selectExpr(f"hd_num AS {SERIAL}", f"{TAKEN} AS date_before", "peg_class", "last_update_date")
+        is_open = F.col("peg_class").isNull() | F.col("is_admitted")
+        may_be_own = F.col("last_update_date") >= timestamp(self._last_tick["first_day"])
+        contenders = lookup_join(best, stored, [SERIAL]).where(is_open | may_be_own).withColumn("is_open", is_open)
+        return contenders.select(SERIAL, LINK, "dates.*", "date_before", "attempts", "logged_cause", "is_open")
+
+    def _outcomes_of(self, contenders: DataFrame, scratch: Scratch) -> DataFrame:
+        """Each open head's best usable row, every failure, and the other heads' rows as claims."""
+        score = any_format(lambda bodies: scoring.score_pictures(bodies, self._model), scratch)
+        tried = with_downloads(contenders.where("is_open"), self._download, score)
+        tried = tried.withColumn("kind", F.when(succeeded(), SCORED).otherwise(FAILED))
+        best = F.max_by(F.struct(*tried.columns), precedence()).alias("best")
+        reduced = tried.groupBy(SERIAL, F.when(~succeeded(), F.col(LINK))).agg(best).select("best.*")
+        claims = contenders.where("NOT is_open").withColumn("kind", F.lit(CLAIM))
+        return reduced.unionByName(claims, allowMissingColumns=True)
