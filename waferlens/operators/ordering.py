@@ -15,11 +15,13 @@ DEFAULT_BATCH_SIZE = 64
 _BLOCK = "_block"
 
 
-def with_sorted_position(rows: DataFrame, order_by: Sequence[str], start: int = 0) -> DataFrame:
-    """Add ``position``, which numbers the rows from ``start`` in ascending order of the given columns."""
+def with_sorted_position(
+    rows: DataFrame, order_by: Sequence[str], start: int = 0, scratch: Scratch | None = None
+) -> DataFrame:
+    """Add ``position``, which numbers the rows from ``start`` in ascending order. They are read from ``scratch``."""
     ranges = rows.repartitionByRange(*order_by).withColumn(_BLOCK, F.spark_partition_id())
     # Spark picks the ranges from a sample each time, so they are fixed before they are used twice.
-    return _number(Scratch(rows.sparkSession).materialize(ranges), [], order_by, start)
+    return _number((scratch or Scratch(rows.sparkSession)).materialize(ranges), [], order_by, start)
 
 
 def for_each_epoch(rows: DataFrame, epochs: int) -> DataFrame:
@@ -36,7 +38,12 @@ def shuffled_batches(
 
     The order depends only on the seed, the epoch and the unique ``key``. Only an epoch's last batch can be short.
     """
-    drawn = for_each_epoch(rows, epochs).withColumn("_draw", shuffle_key(key, "epoch", seed))
+    return in_batches(for_each_epoch(rows, epochs), key, batch_size, seed)
+
+
+def in_batches(rows: DataFrame, key: str, batch_size: int = DEFAULT_BATCH_SIZE, seed: int = DEFAULT_SEED) -> DataFrame:
+    """As `shuffled_batches`, for rows that have their ``epoch`` already."""
+    drawn = rows.withColumn("_draw", shuffle_key(key, "epoch", seed))
     # The draws are uniform, so their leading bits cut each epoch into equal blocks, several for each partition.
     block_bits = (8 * shuffle_width(rows.sparkSession)).bit_length()
     blocks = drawn.withColumn(_BLOCK, F.shiftright("_draw", 64 - block_bits))
