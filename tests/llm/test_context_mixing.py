@@ -81,17 +81,16 @@ def as_arrays(block):
 
 def bit_by_bit(model, text):
     """The coder in its textbook form: it predicts that a bit is 1 before it looks at the bit."""
-    weights, corrections, pending = model.weights.astype(float), np.zeros((6, 25)), defaultdict(list)
+    weights, corrections, pending = model.weights.astype(float), np.zeros((6, 3)), defaultdict(list)
 
     def code_and_learn(gate):
         inputs, actual = as_arrays(pending.pop(gate))
-        mixed = (inputs * weights[gate].repeat(4, axis=0)).sum(axis=2).clip(-12, 12)
-        entries = mixed.round().astype(int)
-        chance = 1 / (1 + np.exp(-mixed - corrections[gate, entries]))
+        mixed = (inputs * weights[gate].repeat(4, axis=0)).sum(axis=2)
+        ramps = np.stack([mixed.clip(-knot, knot) for knot in mixer._MAP_KNOTS], axis=2)
+        chance = 1 / (1 + np.exp(-np.clip(mixed + ramps @ corrections[gate], -16, 16)))
         error = actual - chance
         weights[gate] += mixer._WEIGHT_RATE * (error[..., None] * inputs).sum(axis=0).reshape(2, 4, -1).sum(axis=1)
-        for sign in (1, -1):
-            np.add.at(corrections[gate], sign * entries, sign * mixer._MAP_RATE * error)
+        corrections[gate] += mixer._MAP_RATE * (error[..., None] * ramps).sum(axis=(0, 1))
         return -np.log2(np.where(actual, chance, 1 - chance)).sum()
 
     bits = 0.0
@@ -113,13 +112,13 @@ def unigram_scores(rows, training):
 
 def test_batched_coding_equals_coding_bit_by_bit(spark, model):
     texts = [prose(100, 250), "", prose(101, 120, "de"), "a" * 700, "😀\x00"]
-    assert bits_of(spark, texts, model) == pytest.approx([bit_by_bit(model, text) for text in texts], rel=1e-3)
+    assert bits_of(spark, texts, model) == pytest.approx([bit_by_bit(model, text) for text in texts], rel=1e-5)
 
 
 def test_a_text_of_a_megabyte_is_coded_without_a_break(spark, model):
-    text = prose(106, 150_000) + prose(107, 8000, "de")
+    text = prose(106, 155_000) + prose(107, 8000, "de")
     assert len(text.encode()) > 1_000_000
-    assert bits_of(spark, [text], model) == pytest.approx([bit_by_bit(model, text)], rel=1e-4)
+    assert bits_of(spark, [text], model) == pytest.approx([bit_by_bit(model, text)], rel=1e-5)
 
 
 def test_counts_over_partitions_equal_counts_in_one_place(model):
@@ -144,7 +143,8 @@ def test_scores_do_not_depend_on_the_broadcast_or_on_blocks(spark, model, config
     expected = bits_of(spark, texts, model)
     configure({"spark.sql.shuffle.partitions": "3"})
     joined = context_mixing.fit_context_model(documents(spark, TRAINING), broadcast_pairs=broadcast_pairs)
-    assert 0.9 * broadcast_pairs <= len(joined.frequent.value.pairs) <= broadcast_pairs < len(model.frequent.value.pairs)
+    some_pairs, all_pairs = (len(fitted.frequent.value.pairs) for fitted in (joined, model))
+    assert 0.9 * broadcast_pairs <= some_pairs <= broadcast_pairs < all_pairs
     assert bits_of(spark, texts, joined) == pytest.approx(expected)
 
 

@@ -81,6 +81,12 @@ def record(**fields: pa.Array | np.ndarray) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), names=list(fields))
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system, from Arrow's allocator and from the one that NumPy uses."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_texts(
     spark: SparkSession,
     prepare: Callable[[], Callable[[pa.Array], pa.Array]],

@@ -155,6 +155,7 @@ class Predictions:
     def __init__(
         self,
         situations: np.ndarray,
+        counts: np.ndarray,
         predictors: Sequence[Predictor],
         frequent: FrequentCounts,
         rare: Counts,
@@ -169,7 +170,10 @@ class Predictions:
                 pairs = predictor.pairs(situations[some])
                 self.log_odds[some, number], is_familiar = frequent.predict_with(rare, pairs, left_out)
             self.gate[some] = 2 * _STAGE_IN_WORD.take(_in_word(situations[some])) + is_familiar
-            self._guesses[self._slots(situations[some])] = np.arange(some.start, some.stop, dtype=np.int32)
+        # Of situations that share a slot, the more frequent one is entered later and keeps it.
+        for least_count in (1, 3, 16, 128):
+            rows = np.flatnonzero(counts >= least_count)
+            self._guesses[self._slots(situations[rows])] = rows
 
     def rows(self, situations: np.ndarray) -> np.ndarray:
         """Where these situations are held. Those that lost their slot in the hash index are searched for."""
@@ -179,12 +183,11 @@ class Predictions:
             found[:] = self._guesses.take(self._slots(wanted))
             missed = np.flatnonzero(self._situations.take(found) != wanted)
             missed = missed[np.argsort(wanted[missed])]
-            # Taking the slot back lets frequent situations win it.
-            self._guesses[self._slots(wanted[missed])] = found[missed] = self._situations.searchsorted(wanted[missed])
+            found[missed] = self._situations.searchsorted(wanted[missed])
         return rows
 
     def _slots(self, situations: np.ndarray) -> np.ndarray:
-        return (situations * _MULTIPLIER >> np.uint64(64 - self._bits)).view(np.int64)
+        return scatter(situations, self._bits)
 
 
 def situations_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -215,7 +218,7 @@ def count_situations(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         situations[filled : filled + len(found)] = found
         filled += len(found)
     situations.sort()
-    offsets = _run_offsets(situations)
+    offsets = run_offsets(situations)
     return situations[offsets[:-1]], np.diff(offsets)
 
 
@@ -223,16 +226,22 @@ def add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     """The sorted, distinct keys with the sums of their counts. This is fastest for a few sorted runs."""
     order = np.argsort(keys, kind="stable")
     keys = keys[order]
-    starts = _run_offsets(keys)[:-1]
+    starts = run_offsets(keys)[:-1]
     return keys[starts], np.add.reduceat(counts[order], starts)
 
 
+def scatter(keys: np.ndarray, bits: int) -> np.ndarray:
+    """A hash of so many bits."""
+    return (keys * _MULTIPLIER >> np.uint64(64 - bits)).view(np.int64)
+
+
 def slices(length: int) -> Iterator[slice]:
     """Consecutive ranges that cover an array."""
     return (slice(start, min(start + _SLICE, length)) for start in range(0, length, _SLICE))
 
 
-def _run_offsets(ordered: np.ndarray) -> np.ndarray:
+def run_offsets(ordered: np.ndarray) -> np.ndarray:
+    """Where each run of equal numbers begins, and where the last ends."""
     is_edge = np.ones(len(ordered) + 1, bool)
     np.not_equal(ordered[1:], ordered[:-1], out=is_edge[1:-1])
     return np.flatnonzero(is_edge)

@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waferlens.llm.batches import chunks, sum_of_batches, whole_text
+from waferlens.llm.batches import chunks, release_memory, sum_of_batches, whole_text
 from waferlens.llm.bit_predictors import (
     GATES,
     LOG_ODDS_STEP,
@@ -30,6 +30,8 @@ from waferlens.llm.bit_predictors import (
     Recall,
     add_up,
     count_situations,
+    run_offsets,
+    scatter,
     slices,
 )
 from waferlens.llm.corpus import document_key, spare_name
@@ -39,10 +41,14 @@ from waferlens.session import Scratch, ship_package, short_lived_shuffles, shuff
 # The last predictor of the corpus also feeds the gate.
 PREDICTORS = (Predictor(1), Predictor(3), Predictor(5), Predictor(None), Recall(2))
 
+# Keys, and the count of each.
+_Tally = tuple[np.ndarray, np.ndarray]
+
+_SITUATIONS = "situations array<bigint>, counts array<bigint>"
+_CONTEXTS = "context bigint, followers array<bigint>, priority int"
 _BLOCK_BYTES = 6 << 20
-_BLOCK_SITUATIONS = 1 << 18
 # A task adds up its counts until it holds so many, and then hands them to the shuffle.
-_TALLY_LENGTH = 1 << 21
+_TALLY_LENGTH = 3 << 19
 _NEWTON_STEPS = 6
 # A step may change the mixed log-odds by so large a share of their size.
 _LONGEST_STEP = 0.5
@@ -102,7 +108,8 @@ def score_bits(docs: DataFrame, model: ContextModel) -> DataFrame:
 
     ``2 ** -bits`` is a probability over all texts. A text of any length is coded in one piece by one task, which needs
     some 60 bytes of memory for each byte of its longest. A null text is empty and has only the end mark, and
-    ``doc_id`` may be null. Repeated rows stay and no rows give no rows. The new columns replace those of the same names.
+    ``doc_id`` may be null. Repeated rows stay and no rows give no rows. The new columns replace those of the same
+    names.
     """
     key = spare_name()
     keyed = docs.drop("bits", "bits_per_byte").withColumn(key, document_key())
@@ -118,8 +125,9 @@ def bits_by_document(docs: DataFrame, model: ContextModel, key: str) -> DataFram
         return count_situations(block["text"].combine_chunks())[0]
 
     def code(block: pa.Table, rare: Counts) -> pa.Table:
-        texts, predictions = block["text"], Predictions(situations_in(block), predictors, frequent.value, rare)
-        bits = Mixer(predictions, recalls, weights).bits(texts.combine_chunks())
+        texts = block["text"].combine_chunks()
+        predictions = Predictions(*count_situations(texts), predictors, frequent.value, rare)
+        bits = Mixer(predictions, recalls, weights).bits(texts)
         per_byte = bits / (pc.binary_length(texts).to_numpy() + 1)
         return pa.table({key: block[key], "bits": bits, "bits_per_byte": per_byte})
 
@@ -134,41 +142,63 @@ def bits_by_document(docs: DataFrame, model: ContextModel, key: str) -> DataFram
 
 
 def _count_situations(docs: DataFrame) -> DataFrame:
-    """Each ``situation`` of the texts and its count ``n``."""
+    """The ``situations`` of the texts and their ``counts``, in lists of bounded length. A situation may be in several.
+
+    A task sends each shuffle partition one list, which costs Spark far less than as many rows.
+    """
+    width = shuffle_width(docs.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = (batch["text"][chunk] for batch in batches for chunk in chunks(batch["text"], _BLOCK_BYTES // 2))
-        return _tallied(map(count_situations, texts), "situation")
+        for situations, counts in _tallied(map(count_situations, texts)):
+            # Those that share their last five bytes stay together, as they share most of their contexts.
+            shard = (scatter(situations >> 24, 32) % width).astype(np.min_scalar_type(width))
+            order = np.argsort(shard, kind="stable")
+            offsets = run_offsets(shard[order])
+            lists = _as_lists(situations[order], counts[order], offsets)
+            yield lists.append_column("shard", pa.array(shard[order[offsets[:-1]]], pa.int32()))
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (part for batch in batches for part in _in_slices(*_from_lists(batch)))
+        for situations, counts in (part for tally in _tallied(parts) for part in _in_slices(*tally)):
+            yield _as_lists(situations, counts, [0, len(counts)])
 
-    partial_counts = docs.select(whole_text().alias("text")).mapInArrow(count, "situation bigint, n bigint")
-    # The tasks have added up their own counts, so Spark need not try that again before the shuffle.
-    return partial_counts.repartition("situation").groupBy("situation").agg(F.sum("n").alias("n"))
+    counted = docs.select(whole_text().alias("text")).mapInArrow(count, f"{_SITUATIONS}, shard int")
+    return counted.repartitionById(width, "shard").mapInArrow(merge, _SITUATIONS)
 
 
 def _count_contexts(seen: DataFrame, predictors: Sequence[Predictor]) -> DataFrame:
     """The table of ``ContextModel``. A priority is the logarithm of a context's count, with ties broken by a hash."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def pairs_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-            pairs = [predictor.pairs(_unsigned(batch["situation"])) for predictor in predictors]
-            return np.concatenate(pairs), np.tile(batch["n"].to_numpy(), len(predictors))
-
-        return _tallied(map(pairs_of, batches), "pair")
-
-    pairs = seen.sortWithinPartitions("situation").mapInArrow(count, "pair bigint, n bigint")
-    by_context = pairs.withColumn("context", F.shiftrightunsigned("pair", 8)).repartition("context")
-    summed = by_context.groupBy("context", "pair").agg(F.sum("n").alias("n"))
-    followers = F.collect_list(F.col("n") * 256 + F.col("pair").bitwiseAND(0xFF))
-    priority = (256 * F.log2(F.sum("n") + F.pmod(F.xxhash64("context"), 1024) / 1024)).cast("int")
-    return summed.groupBy("context").agg(followers.alias("followers"), priority.alias("priority"))
-
-
-def _tallied(parts: Iterable[tuple[np.ndarray, np.ndarray]], name: str) -> Iterator[pa.RecordBatch]:
-    """Add up lists of keys and counts in bounded memory. A key may come in several of the batches."""
-
-    def batches(keys: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-        return (pa.record_batch({name: keys[some].view(np.int64), "n": counts[some]}) for some in slices(len(keys)))
-
+        parts = (part for batch in batches for part in _in_slices(*_from_lists(batch)))
+        paired = ((predictor.pairs(situations), counts) for situations, counts in parts for predictor in predictors)
+        for pairs, counts in (part for tally in _tallied(paired) for part in _in_slices(*tally)):
+            yield pa.record_batch({"pair": pairs.view(np.int64), "n": counts})
+
+    def contexts(pairs: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        offsets = run_offsets(pairs >> 8)
+        context, total = pairs[offsets[:-1]] >> 8, np.add.reduceat(counts, offsets[:-1])
+        followers = pa.ListArray.from_arrays(offsets, counts << 8 | pairs.view(np.int64) & 0xFF)
+        priority = (256 * np.log2(total + scatter(context, 10) / 1024)).astype(np.int32)
+        return pa.record_batch({"context": context.view(np.int64), "followers": followers, "priority": priority})
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        for batch in batches:
+            pairs, counts = add_up(np.append(pairs, _unsigned(batch["pair"])), np.append(counts, batch["n"]))
+            # The batch's last context may go on in the next.
+            is_open = pairs >> 8 == _unsigned(batch["pair"])[-1] >> 8
+            yield contexts(pairs[~is_open], counts[~is_open])
+            pairs, counts = pairs[is_open], counts[is_open]
+        yield contexts(pairs, counts)
+
+    by_context = seen.mapInArrow(count, "pair bigint, n bigint").repartition(F.shiftright("pair", 8))
+    return by_context.sortWithinPartitions("pair").mapInArrow(gather, _CONTEXTS)
+
+
+def _tallied(parts: Iterable[_Tally]) -> Iterator[_Tally]:
+    """Add up lists of keys and counts in bounded memory. A key may be in several of the results."""
     held, length = [], 0
     for part in parts:
         held.append(part)
@@ -177,10 +207,25 @@ def _tallied(parts: Iterable[tuple[np.ndarray, np.ndarray]], name: str) -> Itera
             held = [add_up(*map(np.concatenate, zip(*held)))]
             length = len(held[0][0])
             if length >= 0.8 * _TALLY_LENGTH:
-                yield from batches(*held.pop())
+                yield held.pop()
                 length = 0
     if held:
-        yield from batches(*add_up(*map(np.concatenate, zip(*held))))
+        held = [add_up(*map(np.concatenate, zip(*held)))]
+        yield held.pop()
+    release_memory()
+
+
+def _in_slices(keys: np.ndarray, counts: np.ndarray) -> Iterator[_Tally]:
+    return ((keys[some], counts[some]) for some in slices(len(keys)))
+
+
+def _as_lists(situations: np.ndarray, counts: np.ndarray, offsets: Sequence[int]) -> pa.RecordBatch:
+    lists = [pa.ListArray.from_arrays(offsets, numbers.view(np.int64)) for numbers in (situations, counts)]
+    return pa.record_batch(lists, ["situations", "counts"])
+
+
+def _from_lists(rows: pa.RecordBatch | pa.Table) -> _Tally:
+    return _unsigned(pc.list_flatten(rows["situations"])), pc.list_flatten(rows["counts"]).to_numpy()
 
 
 def _rare_priority(counts: DataFrame, broadcast_pairs: int) -> int:
@@ -218,7 +263,9 @@ def _with_rare_counts(
         return pa.table({"context": contexts, "block": pa.repeat(block["block"][0], len(contexts))})
 
     def meet(block: pa.Table, answers: pa.Table) -> pa.Table:
-        return finish(block, Counts(*_pairs_and_counts(answers)))
+        finished = finish(block, Counts(*_pairs_and_counts(answers)))
+        release_memory()
+        return finished
 
     rare = model.counts.where(F.col("priority") <= model.rare_priority).drop("priority")
     questions = blocks.groupBy("block").applyInArrow(ask, "context bigint, block int")
@@ -232,11 +279,11 @@ def _predicted_from_others(seen: DataFrame, model: ContextModel) -> DataFrame:
     predictors, frequent = model.predictors, model.frequent
 
     def situations_in(block: pa.Table) -> np.ndarray:
-        return np.sort(_unsigned(block["situation"]))
+        return _from_lists(block)[0]
 
     def predict(block: pa.Table, rare: Counts) -> pa.Table:
-        situations, counts = add_up(_unsigned(block["situation"]), block["n"].to_numpy())
-        found = Predictions(situations, predictors, frequent.value, rare, left_out=1)
+        situations, counts = add_up(*_from_lists(block))
+        found = Predictions(situations, counts, predictors, frequent.value, rare, left_out=1)
         bundles = [
             {"gate": gate, "log_odds": found.log_odds[rows].T.tobytes(), "counts": counts[rows].tobytes()}
             for gate in range(GATES)
@@ -245,7 +292,7 @@ def _predicted_from_others(seen: DataFrame, model: ContextModel) -> DataFrame:
         ]
         return pa.Table.from_pylist(bundles)
 
-    blocks = _in_blocks(seen, F.xxhash64("situation"), seen.count() // _BLOCK_SITUATIONS + 1)
+    blocks = _in_blocks(seen, F.xxhash64("situations", "counts"), seen.count() // 2)
     return _with_rare_counts(blocks, model, situations_in, predict, "gate bigint, log_odds binary, counts binary")
 
 

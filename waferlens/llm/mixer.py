@@ -27,18 +27,12 @@ from waferlens.llm.bit_predictors import GATES, LOG_ODDS_STEP, Predictions, Reca
 _GROUP_BYTES = 1 << 19
 _BLOCK_BYTES = 64
 _WEIGHT_RATE = np.float32(0.0015)
-_MAP_RATE = np.float32(0.004)
-# The map has a correction for each whole log-odds value up to this size.
-_MAP_REACH = 12
-_MAP_SIZE = 2 * _MAP_REACH + 1
-# How many lanes take a step together, and for each bit of their blocks the middle of its lane's map.
+_MAP_RATE = np.float32(0.0005)
+# The map adds to the mixed log-odds a curve that is linear between these sizes, and has opposite values for opposite
+# log-odds, so that both bits' probabilities still sum to 1. It is a weighted sum of one ramp up to each knot.
+_MAP_KNOTS = (1, 2, 4)
+_SUREST_LOG_ODDS = 16
 _LANES_AT_ONCE = 128
-_MAP_CENTRES = np.repeat(np.arange(_LANES_AT_ONCE, dtype=np.float32) * _MAP_SIZE + _MAP_REACH, 8 * _BLOCK_BYTES)
-# The cost and the error of a bit are looked up by its final log-odds, rounded to a fine grid.
-_GRID_STEPS = 128
-_GRID = np.arange(-16 * _GRID_STEPS, 16 * _GRID_STEPS + 1) / _GRID_STEPS
-_BITS = np.log2(1 + np.exp(-_GRID)).astype(np.float32)
-_ERROR = (1 / (1 + np.exp(_GRID))).astype(np.float32)
 
 
 @dataclass(frozen=True)
@@ -69,8 +63,7 @@ class Mixer:
         recalled = [np.append(recall.log_odds(situations, offsets), np.uint64(0)) for recall in self.recalls]
 
         weights, bits = self.weights[lanes.gate], np.zeros(len(lanes.gate))
-        # Corrections are in steps of the grid. They start at its middle, and the half step makes truncation round.
-        corrections = np.full((len(weights), _MAP_SIZE), len(_GRID) / 2, np.float32)
+        corrections = np.zeros((len(weights), len(_MAP_KNOTS)), np.float32)
         for places, steps in lanes.schedule():
             inputs = self._inputs(rows.take(places), [log_odds.take(places) for log_odds in recalled])
             for blocks, some in steps:
@@ -124,19 +117,18 @@ class _Lanes:
 
 def _learn_from(blocks: np.ndarray, weights: np.ndarray, corrections: np.ndarray) -> np.ndarray:
     """The bits of one block of each of some lanes, whose weights and corrections then take their step in place."""
-    log_odds = (weights[:, :, None] * np.float32(LOG_ODDS_STEP)) @ blocks
-    log_odds = log_odds.clip(-_MAP_REACH, _MAP_REACH, out=log_odds).ravel()
-    entries = np.rint(log_odds)
-    entries += _MAP_CENTRES[: len(entries)]
-    entries = entries.astype(np.int64)
-    log_odds *= _GRID_STEPS
-    log_odds += corrections.take(entries, mode="clip")
-    refined = log_odds.astype(np.int64)
-
-    error = _ERROR.take(refined, mode="clip")
+    mixed = ((weights[:, :, None] * np.float32(LOG_ODDS_STEP)) @ blocks).reshape(len(blocks), -1)
+    ramps = np.empty((len(_MAP_KNOTS), *mixed.shape), np.float32)
+    for ramp, knot in zip(ramps, _MAP_KNOTS):
+        mixed.clip(-knot, knot, out=ramp)
+    ramps = ramps.swapaxes(0, 1)
+    against = (-corrections[:, None] @ ramps)[:, 0]
+    against -= mixed
+    odds_against = np.exp(against.clip(-_SUREST_LOG_ODDS, _SUREST_LOG_ODDS, out=against), out=against)
+    surprise = np.add(odds_against, 1, out=mixed)
+
+    error = np.divide(odds_against, surprise, out=odds_against)
     weights += _WEIGHT_RATE * np.float32(LOG_ODDS_STEP) * (blocks @ error.reshape(len(blocks), 2, -1, 1))[..., 0]
-    # A correction for some log-odds is the opposite for the other bit's, so both probabilities still sum to 1.
-    pull = np.zeros(corrections.shape, np.float32)
-    np.add.at(pull.ravel(), entries, error)
-    corrections += _MAP_RATE * _GRID_STEPS * (pull - pull[:, ::-1])
-    return _BITS.take(refined, mode="clip").reshape(len(blocks), -1).sum(axis=1)
+    corrections += _MAP_RATE * (ramps @ error[..., None])[..., 0]
+    # Four bits share one logarithm; the product of more could overflow.
+    return np.log2(surprise.reshape(len(blocks), 4, -1).prod(axis=1)).sum(axis=1)
