@@ -75,8 +75,8 @@ def test_spans_are_cut_out_or_their_documents_dropped(spark):
     texts = [f"Vorwort für alle: {disguised} Danach. {QUESTION[:-1]}", QUESTION[:-1], nine_words, None, ""]
     docs, items = documents(spark, texts), benchmark(spark, [(7, QUESTION)])
     cut = remove_spans(docs, items)
-    clean = [(2, 0, nine_words), (3, 0, None), (4, 0, "")]
-    assert_same_rows(cut.select("doc_id", "piece", "text"), [(0, 0, "Vorwort für alle: "), (0, 1, "? Danach. "), *clean])
+    pieces = [(0, 0, "Vorwort für alle: "), (0, 1, "? Danach. "), (2, 0, nine_words), (3, 0, None), (4, 0, "")]
+    assert_same_rows(cut.select("doc_id", "piece", "text"), pieces)
     assert find_contamination(cut, items).where("n_hit > 0").isEmpty()
     kept = drop_contaminated(docs, items)
     assert_same_rows(kept, docs.where("doc_id >= 2"))

@@ -51,7 +51,7 @@ def test_a_licence_is_known_by_its_whole_name(spark):
         "// SPDX-License-Identifier: MIT-0": [],
         "# SPDX-License-Identifier: GPL-2.0+": ["GPL-2.0-or-later"],
         "# SPDX-License-Identifier: LGPL-2.1-only": ["LGPL-2.1-only"],
-        "This text is licensed under the Creative Commons Attribution-ShareAlike 3.0 Unported License": ["CC-BY-SA-3.0"],
+        "This is licensed under the Creative Commons Attribution-ShareAlike 3.0 Unported License": ["CC-BY-SA-3.0"],
         "GNU LESSER GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007": ["LGPL-3.0-only"],
         "Creative Commons Legal Code\n\nCC0 1.0 Universal": ["CC0-1.0"],
     }

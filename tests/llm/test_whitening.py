@@ -30,7 +30,7 @@ def in_blocks(matrix, passes):
 
 @pytest.mark.parametrize(
     "values",
-    [CROWD, [*CROWD, 0, 0], [3, 3, 3, 2, 2, *CROWD], [1] * 20, [1, 1e-3, 1e-6, 1e-8, 1e-9], [5, 4, 0, 0, 0, 0], [0] * 3],
+    [CROWD, [*CROWD, 0, 0], [3, 3, 3, 2, 2, *CROWD], [1] * 20, [1, 1e-3, 1e-6, 1e-8, 1e-9], [5, 4, 0, 0, 0], [0] * 3],
     ids=["crowded", "with a null space", "repeated", "all equal", "graded", "low rank", "zero"],
 )
 def test_bidiagonalisation_equals_a_dense_decomposition(values):

@@ -13,7 +13,7 @@ _MOST_STATES = 100_000
 
 
 def allowed_edits(term: str) -> int:
-    """How many insertions, deletions, substitutions and swaps of neighbouring letters still leave a term recognisable."""
+    """How many insertions, deletions, substitutions and swaps of neighbours still leave a term recognisable."""
     return 0 if len(term) < 5 else 1 if len(term) < 9 else 2
 
 

@@ -135,7 +135,7 @@ def mix(
     """
     mixture = calibrate(token_sums(docs, list(targets or DIMENSIONS)), targets, token_share)
     if mixture.error > tolerance:
-        raise UnmetTargetsError(f"The targets contradict each other: one is missed by {mixture.error:.1%} of the budget")
+        raise UnmetTargetsError(f"The targets conflict: one is missed by {mixture.error:.1%} of the budget")
     return draw(docs, mixture, seed)
 
 

@@ -34,8 +34,8 @@ def rake(cells: DataFrame, keys: Sequence[str], budget: float) -> tuple[DataFram
     sizes = cells.agg(*(F.approx_count_distinct(key).alias(key) for key in keys)).first()
     widest, *others = sorted(keys, key=lambda key: -sizes[key])
     cells = cells.withColumn("combination", F.to_json(F.struct(*others, F.lit(0))))
-    small = cells.groupBy("combination", *others, *(f"quota{key}" for key in others)).agg(F.sum("n_tokens").alias("all"))
-    small = small.toArrow().sort_by("combination")
+    small = cells.groupBy("combination", *others, *(f"quota{key}" for key in others))
+    small = small.agg(F.sum("n_tokens").alias("all")).toArrow().sort_by("combination")
     combinations = small["combination"].combine_chunks()
 
     with Scratch(cells.sparkSession) as scratch:

@@ -44,7 +44,7 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray, least_width: int = 0) -> np.n
 
 
 def tiles(queries: DataFrame, blocks: int, candidates: DataFrame, shards: int) -> PandasCogroupedOps:
-    """Hash the queries into ``blocks`` and the candidates into ``shards``, and group them by ``block`` and ``shard``."""
+    """Hash the queries into ``blocks`` and the candidates into ``shards``, and group by ``block`` and ``shard``."""
 
     def dealt(side: DataFrame, own: str, own_count: int, other: str, other_count: int) -> GroupedData:
         placed = side.withColumn(own, F.pmod(F.xxhash64("vec_id", "embedding"), own_count).cast("int"))
