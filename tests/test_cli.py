@@ -5,11 +5,13 @@ import uuid
 import pytest
 
 from tests.support import by_hand
+from tests.support.pictures import encode, noise
 from tests.support.tables import assert_matches_sql, assert_same_rows, records
 from waferlens import schemas
 from waferlens.cli import main
 from waferlens.jobs.inference import MANIFEST_SCORES
 from waferlens.plans import merges
+from waferlens.sources.checkpoints import load_checkpoint
 from waferlens.sources.database import Database
 from waferlens.sources.tables import ParquetTable, read_table
 
@@ -75,6 +77,26 @@ def test_train_on_a_folder_and_score_with_the_result(spark, run, sample_dir, tmp
     assert_same_rows(scores.select("head_serial_num"), expected)
 
 
+def test_audit_a_folder_load_it_into_a_store_and_fit_from_there(spark, run, tmp_path):
+    folder, store = tmp_path / "pictures", tmp_path / "store"
+    folder.mkdir()
+    for number in range(9):
+        (folder / f"HLOT{number}.png").write_bytes(encode(noise(number) // 2 + 100 * (number % 4 < 2)))
+    lists = {name: tmp_path / f"{name}.csv" for name in ("train", "val")}
+    for file, numbers in zip(lists.values(), (range(5), range(5, 8))):
+        file.write_text("HEAD_SERIAL_NUM,Type\n" + "".join(f"HLOT{n},{int(n % 4 < 2)}\n" for n in numbers))
+
+    run("audit", root=folder, labelled=lists["train"], report=tmp_path / "audit")
+    statuses = ParquetTable(spark, str(tmp_path / "audit")).read().groupBy("status").count()
+    assert_same_rows(statuses, [("listed", 5), ("unlisted", 4)])
+    run("load-pictures", picture_folder=folder, store=store, buckets=2)
+    run("fit", picture_store=store, output=tmp_path / "head", **lists)
+    assert load_checkpoint(spark, str(tmp_path / "head")).figures.val_acc == 1
+    run("cross-validate", picture_store=store, output=tmp_path / "lots", folds=2, **lists)
+    figures = ParquetTable(spark, str(tmp_path / "lots/folds")).read()
+    assert_same_rows(figures.drop("loss"), [(0, 4, 1.0), (1, 4, 1.0)])
+
+
 def test_merge_a_feed(spark, run, awkward_dir, tmp_path):
     inputs = {"feed": f"{awkward_dir}/measurement_feed.parquet", "initial": f"{awkward_dir}/measurements.parquet"}
     run("merge", table=tmp_path / "table", quarantine=tmp_path / "quarantine", policy="operational", **inputs)

@@ -109,7 +109,7 @@ def test_a_host_with_most_of_the_links_stays_within_its_budget(spark, servers):
 
 def test_a_busy_host_gets_pauses_and_holds_up_no_other(spark, servers):
     links = ["https://limited.example/429-200", "https://busy.example/503-503-200"]
-    links += [f"https://{host}.example/{n}/{status}" for host, status in (("down", 503), ("up", 200)) for n in range(10)]
+    links += [f"https://{host}.example/{n}/{code}" for host, code in (("down", 503), ("up", 200)) for n in range(10)]
     download = HttpDownloader(1, new_session=servers, hosts=HostPolicy(connections=1, attempts=3, first_pause=0.1))
     rows = download(frame(spark, [(link,) for link in links], "url string")).select("url", "http_status")
     assert_same_rows(rows, [(link, 503 if "down" in link else 200) for link in links])

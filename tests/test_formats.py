@@ -55,13 +55,13 @@ def served(spark, bodies):
 
 
 def test_every_format_is_told_by_its_bytes_and_decoded_in_rgb_order(spark, bodies):
-    others = {"page": awkward.ERROR_PAGE, "empty": b"", "null": None, "bare signature": b"II*\0", "text": b"BMW parts list"}
+    others = {"page": awkward.ERROR_PAGE, "empty": b"", "null": None, "start": b"II*\0", "text": b"BM is text here"}
     files = frame(spark, [*bodies.items(), *others.items(), ("jpeg", bodies["jpeg"])], schemas.IMAGE_FILES)
     rows = any_format(pictures.decode, Scratch(spark))(files.withColumn("told", picture_format("content"))).collect()
     assert len(rows) == len(bodies) + len(others) + 1
     for row in rows:
         assert row.decoded == (row.file_name in FORMATS), row.file_name
-        assert row.told == {"bare signature": "tiff", **{name: name.split()[-1] for name in bodies}}.get(row.file_name)
+        assert row.told == {"start": "tiff", **{name: name.split()[-1] for name in bodies}}.get(row.file_name)
         if row.decoded:
             pixels = np.frombuffer(row.pixels, np.uint8).reshape(row.height, row.width, row.channels)
             np.testing.assert_allclose(pixels.astype(int), RAMP, atol=8 if row.told == "jpeg" else 0)
@@ -75,9 +75,9 @@ def test_spark_decodes_png_as_the_library_does(spark, data_dir):
 def test_deep_grey_pictures_are_refused_rather_than_garbled(spark):
     grey = noise(1, channels=1)
     deep = encode(grey.astype(int) * 256, depth=16)
-    files = [("8 bits", converted(spark, encode(grey), "tiff")), ("tiff", converted(spark, deep, "tiff")), ("png", deep)]
+    files = [("flat", converted(spark, encode(grey), "tiff")), ("tiff", converted(spark, deep, "tiff")), ("png", deep)]
     decoded = decode_in_jvm(frame(spark, files, schemas.IMAGE_FILES), pictures.decode, Scratch(spark))
-    assert_same_rows(decoded.select("file_name", "pixels"), [("8 bits", grey.tobytes()), ("tiff", None), ("png", None)])
+    assert_same_rows(decoded.select("file_name", "pixels"), [("flat", grey.tobytes()), ("tiff", None), ("png", None)])
 
 
 def test_the_hourly_job_classifies_every_format_and_logs_broken_ones(workspace, awkward_dir, served):
@@ -100,6 +100,7 @@ def test_every_format_is_staged_byte_for_byte_and_scored_from_a_folder(spark, wo
 
     folders.write_files(store.read(), str(tmp_path / "loose"))
     lines = frame(spark, [(number, "test", name, None) for number, name in enumerate(FORMATS)], schemas.MANIFESTS)
-    scores, files = workspace.table("scores", inference.MANIFEST_SCORES), folders.listed_pictures(lines, str(tmp_path / "loose"))
+    scores = workspace.table("scores", inference.MANIFEST_SCORES)
+    files = folders.listed_pictures(lines, str(tmp_path / "loose"))
     inference.score_manifest(lines, files, workspace.head(), scores, workspace.log())
     assert scores.read().count() == 5

@@ -133,7 +133,7 @@ def test_a_dead_link_is_tried_ever_more_rarely_but_never_given_up(spark, workspa
 
 def test_a_retried_row_wins_late_and_each_new_cause_is_logged_after_expiry(spark, workspace, deliver, progress):
     results, bodies = workspace.working_copy("stored_results", schemas.RESULT_KEY), workspace.read("url_bodies")
-    rows = [("H1", awkward.link(name), awkward.day(2), "K7", awkward.day(day)) for name, day in (("rgb", 1), ("dot", 2))]
+    rows = [("H1", awkward.link(name), awkward.day(2), "K7", awkward.day(n)) for name, n in (("rgb", 1), ("dot", 2))]
     source, is_first = deliver(rows, schemas.SOURCE_IMAGES), F.col("url") == awkward.link("rgb")
     gone, broken = bodies.where(~is_first), bodies.withColumn("content", F.when(~is_first, F.col("content")))
     judged = []

@@ -6,8 +6,9 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 from pathlib import Path
 
 import pandas as pd
@@ -16,20 +17,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from waferlens import schemas
-from waferlens.jobs import classify, inference, measurements, training
+from waferlens.jobs import classify, fitting, inference, measurements, training
 from waferlens.jobs.database import DatabaseJob, SourceTable, error_table
 from waferlens.jobs.failures import crashes_logged
 from waferlens.jobs.repeating import every, repeat
 from waferlens.operators.columns import as_text, standard_names
 from waferlens.operators.links import Downloader
+from waferlens.operators.logistic import DEFAULT_PENALTY
 from waferlens.operators.ordering import DEFAULT_BATCH_SIZE
 from waferlens.operators.quality import missing_links
 from waferlens.operators.selection import Scope
+from waferlens.operators.store_audit import AUDIT, audit_store
 from waferlens.session import Scratch, build_session
 from waferlens.sources import checkpoints, folders, manifests
 from waferlens.sources.database import Database
-from waferlens.sources.downloads import ArchiveDownloader, HttpDownloader
-from waferlens.sources.tables import PATCHES_BETWEEN_REWRITES, KeyedTable, Log, ParquetLog, ParquetTable
+from waferlens.sources.downloads import ArchiveDownloader, HostPolicy, HttpDownloader
+from waferlens.sources.picture_stores import BucketedStore
+from waferlens.sources.tables import KeyedTable, Log, ParquetLog, ParquetTable, Partitioning
 from waferlens.streaming.batches import arriving_rows
 from waferlens.streaming.classify import ClassifyStream
 from waferlens.vision.models import Classifier, OnnxClassifier
@@ -99,15 +103,43 @@ class _Commands:
         network = self._model() if options.model else None
         if isinstance(network, OnnxClassifier):
             raise ValueError("An ONNX model can only score")
-        lines = manifests.read_manifest(spark, options.train, "train", labelled=True)
-        lines = lines.unionByName(manifests.read_manifest(spark, options.val, "val", labelled=True))
         settings = training.Hyperparameters(
             options.learning_rates, options.batch_size, options.epochs, options.seed, options.shards
         )
         with Scratch(spark) as scratch:
-            examples = training.prepare_examples(lines, self._pictures(lines), self.error_log, scratch)
-            folder = training.TrainingFolder(spark, options.output)
-            training.train(examples, network or training.untrained_head(examples), folder, settings)
+            examples, folder = self._examples(scratch), training.TrainingFolder(spark, options.output)
+            network = network or training.untrained_head(examples)
+            training.train(examples, network, folder, replace(settings, shared_model=options.shared_model))
+
+    def fit(self) -> None:
+        """Fit a linear head to convergence, with the whole cluster working on every step."""
+        with Scratch(self.spark) as scratch:
+            if not fitting.fit(self._examples(scratch), self.options.output, self.options.penalty):
+                raise ValueError("The training list needs readable pictures of both labels")
+
+    def cross_validate(self) -> None:
+        """Score every labelled picture with a head that was fitted on other lots."""
+        spark, options = self.spark, self.options
+        held_out = ParquetTable(spark, f"{options.output}/scores", fitting.HELD_OUT_SCORES)
+        figures = ParquetTable(spark, f"{options.output}/folds", fitting.FOLD_FIGURES)
+        with Scratch(spark) as scratch:
+            fitting.cross_validate(self._examples(scratch), held_out, figures, options.folds, options.penalty)
+
+    def load_pictures(self) -> None:
+        """Add the new pictures of a folder or table to a bucketed store, which jobs read without a shuffle."""
+        spark, options = self.spark, self.options
+        files = folders.read_folder(spark, options.picture_folder) if options.picture_folder else self._picture_table()
+        BucketedStore(spark, options.store, buckets=options.buckets).add(files)
+
+    def audit(self) -> None:
+        """List a folder tree of pictures, and report stray, empty and unlisted files."""
+        spark, options = self.spark, self.options
+        files = [*options.manifests, *options.labelled]
+        lines = [manifests.read_manifest(spark, file, file, file in options.labelled) for file in files]
+        lines = reduce(DataFrame.union, lines, spark.createDataFrame([], schemas.MANIFESTS))
+        with Scratch(spark) as scratch:
+            audited = audit_store(folders.list_tree(spark, options.root, scratch), lines)
+            ParquetTable(spark, options.report, AUDIT).replace(audited)
 
     def merge(self) -> None:
         """Merge a feed into a measurements table."""
@@ -135,8 +167,13 @@ class _Commands:
         return standard_names(self.spark.read.parquet(self.options.initial)) if self.options.initial else None
 
     def _results(self) -> ParquetTable:
-        location, max_patches = self.options.results, self.options.max_patches
-        return ParquetTable(self.spark, location, schemas.RESULTS, schemas.RESULT_KEY, self._initial(), max_patches)
+        return self._keyed_table(self.options.results, schemas.RESULTS, schemas.RESULT_KEY, self._initial())
+
+    def _keyed_table(
+        self, location: str, schema: str | None, keys: Sequence[str], initial: DataFrame | None
+    ) -> ParquetTable:
+        partitioning = Partitioning.usual(keys, self.options.buckets) if self.options.buckets else None
+        return ParquetTable(self.spark, location, schema, keys, initial, partitioning)
 
     def _measurements(self, feed: DataFrame, policy: measurements.MergePolicy) -> KeyedTable:
         if self.database:
@@ -145,17 +182,26 @@ class _Commands:
         if initial is None:
             initial = measurements.feed_changes(feed).where(F.lit(False))
         initial = as_text(initial) if policy.as_text else initial
-        return ParquetTable(self.spark, self.options.table, None, schemas.MEASUREMENT_KEY, initial)
+        return self._keyed_table(self.options.table, None, schemas.MEASUREMENT_KEY, initial)
 
     def _downloader(self) -> Downloader:
         if self.options.archive:
             return ArchiveDownloader(self.spark.read.schema(schemas.URL_BODIES).parquet(self.options.archive))
-        return HttpDownloader(self.options.download_tasks)
+        return HttpDownloader(self.options.download_tasks, hosts=HostPolicy(self.options.host_connections))
+
+    def _examples(self, scratch: Scratch) -> DataFrame:
+        lines = manifests.read_manifest(self.spark, self.options.train, "train", labelled=True)
+        lines = lines.unionByName(manifests.read_manifest(self.spark, self.options.val, "val", labelled=True))
+        return training.prepare_examples(lines, self._pictures(lines), self.error_log, scratch)
 
     def _pictures(self, lines: DataFrame) -> DataFrame:
-        if self.options.picture_table:
-            return self.spark.read.schema(schemas.IMAGE_FILES).parquet(self.options.picture_table)
-        return folders.listed_pictures(lines, self.options.picture_folder)
+        folder = self.options.picture_folder
+        return folders.listed_pictures(lines, folder) if folder else self._picture_table()
+
+    def _picture_table(self) -> DataFrame:
+        if self.options.picture_store:
+            return BucketedStore(self.spark, self.options.picture_store).read()
+        return self.spark.read.schema(schemas.IMAGE_FILES).parquet(self.options.picture_table)
 
     def _model(self) -> Classifier:
         spark, options = self.spark, self.options
@@ -172,7 +218,7 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(run: Callable[[_Commands], None]) -> ArgumentParser:
-        added = commands.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
+        added = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run, database=None, run_time=None)
         added.add_argument("--errors", required=True, help="the error log")
         return added
@@ -199,20 +245,40 @@ def _parser() -> ArgumentParser:
 
     train, defaults = command(_Commands.train), training.Hyperparameters()
     _add_model_options(train, required=False)
-    _add_picture_options(train)
-    for split in schemas.LABELLED_SPLITS:
-        train.add_argument(f"--{split}", required=True, help="CSV with the header HEAD_SERIAL_NUM,Type")
+    _add_example_options(train)
     train.add_argument("--output", required=True, help="folder for checkpoints and history; reuse it to resume")
     train.add_argument("--learning-rates", type=float, nargs="+", default=defaults.learning_rates)
     train.add_argument("--epochs", type=int, default=defaults.epochs)
     train.add_argument("--seed", type=int, default=defaults.seed)
     train.add_argument("--shards", type=int, default=defaults.shards, help="tasks that train side by side")
+    train.add_argument("--shared-model", action="store_true", help="one model takes every step, in place of shards")
+    for batched in (score, train):
+        batched.add_argument("--batch-size", type=int, default=DEFAULT_BATCH_SIZE)
+
+    fit, cross_validate = command(_Commands.fit), command(_Commands.cross_validate)
+    for fitted, output in ((fit, "the checkpoint"), (cross_validate, "folder for the tables scores and folds")):
+        _add_example_options(fitted)
+        fitted.add_argument("--output", required=True, help=output)
+        fitted.add_argument("--penalty", type=float, default=DEFAULT_PENALTY, help="on the sum of squared weights")
+    cross_validate.add_argument("--folds", type=int, default=fitting.DEFAULT_FOLDS)
+
+    load = command(_Commands.load_pictures)
+    _add_picture_options(load)
+    load.add_argument("--store", required=True, help="the store to add to")
+    load.add_argument("--buckets", type=int, help="of a new store; allow one per 256 MB that it will come to hold")
+
+    audit = command(_Commands.audit)
+    audit.add_argument("--root", required=True, help="the top folder of the tree")
+    audit.add_argument("--manifests", nargs="+", default=(), help="CSVs with the header HEAD_SERIAL_NUM")
+    audit.add_argument("--labelled", nargs="+", default=(), help="CSVs with the header HEAD_SERIAL_NUM,Type")
+    audit.add_argument("--report", required=True, help="the table with a row per file")
 
     merge = command(_Commands.merge)
     _add_database_option(merge)
     merge.add_argument("--feed", required=True, help="Parquet of incoming rows")
     merge.add_argument("--table", required=True, help="the measurements table")
     merge.add_argument("--initial", help="plain Parquet that a new Parquet table starts out as")
+    _add_buckets_option(merge)
     merge.add_argument("--quarantine", required=True, help="the table for rows with a null key")
     merge.add_argument("--policy", choices=measurements.POLICIES, default="warehouse")
     return parser
@@ -223,11 +289,16 @@ def _add_classify_options(parser: ArgumentParser) -> None:
     parser.add_argument("--source", required=True, help="the registered pictures")
     parser.add_argument("--results", required=True, help="the results table")
     parser.add_argument("--initial", help="plain Parquet that a new Parquet table of results starts out as")
-    parser.add_argument("--max-patches", type=int, default=PATCHES_BETWEEN_REWRITES, help="runs between full rewrites")
+    _add_buckets_option(parser)
     parser.add_argument("--missing-links", help="the report of heads without a link")
     parser.add_argument("--every", type=pd.Timedelta, nargs="?", const="1 hour", help="repeat, by default hourly")
     parser.add_argument("--archive", help="Parquet of url and content to use in place of the network")
     parser.add_argument("--download-tasks", type=int, help="tasks that download at once")
+    parser.add_argument("--host-connections", type=int, default=HostPolicy.connections, help="most per image server")
+
+
+def _add_buckets_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--buckets", type=int, help="partitions of a new Parquet table; allow one per gigabyte")
 
 
 def _add_database_option(parser: ArgumentParser) -> None:
@@ -245,4 +316,10 @@ def _add_picture_options(parser: ArgumentParser) -> None:
     where = parser.add_mutually_exclusive_group(required=True)
     where.add_argument("--picture-folder", help="folder of <serial>.png files")
     where.add_argument("--picture-table", help="Parquet of file_name and content")
-    parser.add_argument("--batch-size", type=int, default=DEFAULT_BATCH_SIZE)
+    where.add_argument("--picture-store", help="a store that load-pictures has filled")
+
+
+def _add_example_options(parser: ArgumentParser) -> None:
+    _add_picture_options(parser)
+    for split in schemas.LABELLED_SPLITS:
+        parser.add_argument(f"--{split}", required=True, help="CSV with the header HEAD_SERIAL_NUM,Type")

@@ -93,7 +93,7 @@ def read_files(names: DataFrame, folder: str) -> DataFrame:
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_name`` of every file directly in a folder. Spark's own file sources pass over empty and hidden ones."""
+    """The ``file_name`` of every file directly in a folder. Spark's file sources pass over empty and hidden ones."""
     entries = _root(spark).mapInArrow(partial(_walk, uri=_uri(spark, folder), visits=1), _ENTRIES)
     return entries.where("NOT is_dir").select(F.make_valid_utf8(F.col("path").cast("string")).alias("file_name"))
 
