@@ -122,7 +122,7 @@ def test_a_text_of_a_megabyte_is_coded_without_a_break(spark, model):
 
 
 def test_counts_over_partitions_equal_counts_in_one_place(model):
-    stored = [sorted(divmod(follower, 256) for follower in row.followers) for row in model.counts.collect()]
+    stored = [sorted(zip(*np.divmod(np.frombuffer(row.followers, int), 256))) for row in model.counts.collect()]
     counted = [after for predictor in model.predictors for after in followers(predictor).values() if after]
     assert sorted(stored) == sorted(sorted((n, byte) for byte, n in after.items()) for after in counted)
 

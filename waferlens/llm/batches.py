@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
@@ -10,9 +11,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waferlens.session import ship_package, shuffle_width
+from waferlens.session import default_settings, ship_package, shuffle_width
 
 CHUNK_BYTES = 4 << 20
+# Spark ends a batch with the text that crosses its limit, and a batch should still fit into one chunk.
+_SLACK_BYTES = 1 << 18
 
 # The words of many texts end to end, and the offsets at which each text's words begin and the last one's end.
 Words = tuple[pa.Array, np.ndarray]
@@ -81,6 +84,12 @@ def record(**fields: pa.Array | np.ndarray) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), names=list(fields))
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, texts are read and handed to Python a few megabytes at a time, and not by the ten thousand."""
+    limits = {"execution.arrow.maxBytesPerBatch": CHUNK_BYTES - _SLACK_BYTES, "parquet.columnarReaderBatchSize": 512}
+    return default_settings(spark, {f"spark.sql.{name}": str(limit) for name, limit in limits.items()})
+
+
 def release_memory() -> None:
     """Hand freed memory back to the system, from Arrow's allocator and from the one that NumPy uses."""
     pa.default_memory_pool().release_unused()
@@ -141,6 +150,7 @@ def count_words(docs: DataFrame, split: Callable[[pa.Array], Words], by: Sequenc
                 found = pa.table({name: batch[name][chunk].take(owners(offsets)) for name in by} | {"word": words})
                 counted = found.group_by(found.column_names, use_threads=False).aggregate([([], "count_all")])
                 yield from counted.rename_columns({"count_all": "n"}).select([*by, "word", "n"]).to_batches()
+        release_memory()
 
     schema = docs.select(*by).schema.toNullable().add("word", "string").add("n", "long")
     partial = docs.select(*by, whole_text().alias("text")).mapInArrow(count, schema)

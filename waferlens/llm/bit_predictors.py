@@ -87,12 +87,33 @@ def _recalled(wrong_bits: int) -> list[int]:
 _RECALLED = np.array([*map(_recalled, range(256)), [0] * 8], np.int8).view(np.uint64).ravel()
 
 
+class HashIndex:
+    """Finds keys among sorted, distinct ones. Of those that share a slot, all but the commonest are searched for."""
+
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, slots_per_key: int):
+        self._keys, self._bits = keys, (slots_per_key * len(keys) + 1).bit_length()
+        self._guesses = np.zeros(1 << self._bits, np.int32)
+        for least_count in (1, 3, 16, 128):
+            for some in slices(len(keys)):
+                places = np.flatnonzero(counts[some] >= least_count) + some.start
+                self._guesses[scatter(keys[places], self._bits)] = places
+
+    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place of each wanted key, and the numbers of those that are absent and have got an arbitrary place."""
+        places = self._guesses.take(scatter(wanted, self._bits)).astype(np.int64)
+        missed = np.flatnonzero(self._keys.take(places) != wanted)
+        missed = missed[np.argsort(wanted[missed])]
+        places[missed] = np.minimum(self._keys.searchsorted(wanted[missed]), len(self._keys) - 1)
+        return places, missed[self._keys.take(places[missed]) != wanted[missed]]
+
+
 class Counts:
     """How often each pair occurs, from a list in which a pair may come several times."""
 
     def __init__(self, pairs: np.ndarray, counts: np.ndarray):
         self.pairs, counts = add_up(pairs, counts)
-        self._before = offsets_of(counts)
+        before = offsets_of(counts)
+        self._before = before.astype(np.min_scalar_type(before[-1]))
 
     def knows_context(self, pairs: np.ndarray) -> np.ndarray:
         """Whether anything follows each pair's context."""
@@ -118,7 +139,7 @@ class Counts:
         return odds.view(np.uint64).take(places), is_familiar.take(places)
 
     def _below(self, pairs: np.ndarray, side: str = "left") -> np.ndarray:
-        return self._before.take(np.searchsorted(self.pairs, pairs, side))
+        return self._before.take(self.pairs.searchsorted(pairs, side)).astype(np.int64)
 
 
 class FrequentCounts(Counts):
@@ -126,6 +147,7 @@ class FrequentCounts(Counts):
 
     def __init__(self, pairs: np.ndarray, counts: np.ndarray):
         super().__init__(pairs, counts)
+        self._index = HashIndex(self.pairs, np.diff(self._before), slots_per_key=1)
         self._log_odds, self._is_familiar = np.empty(len(self.pairs), np.uint64), np.empty(len(self.pairs), bool)
         for some in slices(len(self.pairs)):
             self._log_odds[some], self._is_familiar[some] = self.predict(self.pairs[some])
@@ -136,8 +158,7 @@ class FrequentCounts(Counts):
             missing = np.arange(len(pairs))
             log_odds, is_familiar = np.empty(len(pairs), np.uint64), np.empty(len(pairs), bool)
         else:
-            places = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
-            missing = np.flatnonzero(self.pairs.take(places) != pairs)
+            places, missing = self._index.find(pairs)
             log_odds, is_familiar = self._log_odds.take(places), self._is_familiar.take(places)
         is_here = self.knows_context(pairs[missing])
         for counts, wanted in ((self, missing[is_here]), (rare, missing[~is_here])):
@@ -161,8 +182,7 @@ class Predictions:
         rare: Counts,
         left_out: int = 0,
     ):
-        self._situations, self._bits = situations, (3 * len(situations) + 1).bit_length()
-        self._guesses = np.zeros(1 << self._bits, np.int32)
+        self._index = HashIndex(situations, counts, slots_per_key=2)
         self.log_odds = np.zeros((len(situations) + 1, len(predictors)), np.uint64)
         self.gate = np.empty(len(situations), np.uint8)
         for some in slices(len(situations)):
@@ -170,24 +190,10 @@ class Predictions:
                 pairs = predictor.pairs(situations[some])
                 self.log_odds[some, number], is_familiar = frequent.predict_with(rare, pairs, left_out)
             self.gate[some] = 2 * _STAGE_IN_WORD.take(_in_word(situations[some])) + is_familiar
-        # Of situations that share a slot, the more frequent one is entered later and keeps it.
-        for least_count in (1, 3, 16, 128):
-            rows = np.flatnonzero(counts >= least_count)
-            self._guesses[self._slots(situations[rows])] = rows
 
     def rows(self, situations: np.ndarray) -> np.ndarray:
-        """Where these situations are held. Those that lost their slot in the hash index are searched for."""
-        rows = np.empty(len(situations), np.int64)
-        for some in slices(len(situations)):
-            wanted, found = situations[some], rows[some]
-            found[:] = self._guesses.take(self._slots(wanted))
-            missed = np.flatnonzero(self._situations.take(found) != wanted)
-            missed = missed[np.argsort(wanted[missed])]
-            found[missed] = self._situations.searchsorted(wanted[missed])
-        return rows
-
-    def _slots(self, situations: np.ndarray) -> np.ndarray:
-        return scatter(situations, self._bits)
+        """Where these situations are held."""
+        return np.concatenate([self._index.find(situations[some])[0] for some in slices(len(situations))])
 
 
 def situations_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -19,7 +19,15 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waferlens.llm.batches import chunks, release_memory, sum_of_batches, whole_text
+from waferlens.llm.batches import (
+    CHUNK_BYTES,
+    bytes_of,
+    chunks,
+    release_memory,
+    small_batches,
+    sum_of_batches,
+    whole_text,
+)
 from waferlens.llm.bit_predictors import (
     GATES,
     LOG_ODDS_STEP,
@@ -44,14 +52,15 @@ PREDICTORS = (Predictor(1), Predictor(3), Predictor(5), Predictor(None), Recall(
 # Keys, and the count of each.
 _Tally = tuple[np.ndarray, np.ndarray]
 
-_SITUATIONS = "situations array<bigint>, counts array<bigint>"
-_CONTEXTS = "context bigint, followers array<bigint>, priority int"
+# Lists of 64-bit numbers are binary values here, since Spark would copy an array element by element.
+_SITUATIONS = "situations binary, counts binary"
+_CONTEXTS = "context bigint, followers binary, priority int"
 _BLOCK_BYTES = 6 << 20
 # A task adds up its counts until it holds so many, and then hands them to the shuffle.
 _TALLY_LENGTH = 3 << 19
-_NEWTON_STEPS = 6
-# A step may change the mixed log-odds by so large a share of their size.
-_LONGEST_STEP = 0.5
+# Steps are measured by how much they change the mixed log-odds, as a share of their size at the start. Their reach
+# shrinks, so that they cannot cycle. After the last one, Newton's method is off by about the square of its length.
+_FIRST_REACH, _LAST_STEP = 0.5, 0.02
 # How hard the weights are pulled towards equal ones; this only matters to gates that have hardly any bytes.
 _PRIOR_STRENGTH = 10.0
 
@@ -91,7 +100,7 @@ def fit_context_model(
     if not counted or len(set(predictors)) < len(predictors):
         raise ValueError("The predictors must differ, and at least one must draw on the corpus")
     ship_package(spark)
-    with Scratch(spark) as scratch, short_lived_shuffles(spark):
+    with Scratch(spark) as scratch, short_lived_shuffles(spark), small_batches(spark):
         seen = scratch.materialize(_count_situations(docs))
         counts = (store or Scratch(spark)).materialize(_count_contexts(seen, counted))
         rare_priority = _rare_priority(counts, broadcast_pairs)
@@ -137,7 +146,7 @@ def bits_by_document(docs: DataFrame, model: ContextModel, key: str) -> DataFram
     blocks = _in_blocks(keyed, F.xxhash64(key, F.spark_partition_id()), n_bytes // _BLOCK_BYTES + 1)
     schema = f"{key} string, bits double, bits_per_byte double"
     scores = _with_rare_counts(blocks.dropDuplicates(["block", key]), model, situations_in, code, schema)
-    with short_lived_shuffles(spark):
+    with short_lived_shuffles(spark), small_batches(spark):
         return Scratch(spark).materialize(scores.dropDuplicates([key]))
 
 
@@ -149,7 +158,7 @@ def _count_situations(docs: DataFrame) -> DataFrame:
     width = shuffle_width(docs.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts = (batch["text"][chunk] for batch in batches for chunk in chunks(batch["text"], _BLOCK_BYTES // 2))
+        texts = (batch["text"][chunk] for batch in batches for chunk in chunks(batch["text"], CHUNK_BYTES))
         for situations, counts in _tallied(map(count_situations, texts)):
             # Those that share their last five bytes stay together, as they share most of their contexts.
             shard = (scatter(situations >> 24, 32) % width).astype(np.min_scalar_type(width))
@@ -168,7 +177,7 @@ def _count_situations(docs: DataFrame) -> DataFrame:
 
 
 def _count_contexts(seen: DataFrame, predictors: Sequence[Predictor]) -> DataFrame:
-    """The table of ``ContextModel``. A priority is the logarithm of a context's count, with ties broken by a hash."""
+    """The table of ``ContextModel``. A priority is the logarithm of the count per follower; a hash breaks ties."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (part for batch in batches for part in _in_slices(*_from_lists(batch)))
@@ -179,8 +188,8 @@ def _count_contexts(seen: DataFrame, predictors: Sequence[Predictor]) -> DataFra
     def contexts(pairs: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
         offsets = run_offsets(pairs >> 8)
         context, total = pairs[offsets[:-1]] >> 8, np.add.reduceat(counts, offsets[:-1])
-        followers = pa.ListArray.from_arrays(offsets, counts << 8 | pairs.view(np.int64) & 0xFF)
-        priority = (256 * np.log2(total + scatter(context, 10) / 1024)).astype(np.int32)
+        followers = _packed(counts << 8 | pairs.view(np.int64) & 0xFF, offsets)
+        priority = (256 * np.log2((total + scatter(context, 10) / 1024) / np.diff(offsets))).astype(np.int32)
         return pa.record_batch({"context": context.view(np.int64), "followers": followers, "priority": priority})
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,18 +229,27 @@ def _in_slices(keys: np.ndarray, counts: np.ndarray) -> Iterator[_Tally]:
 
 
 def _as_lists(situations: np.ndarray, counts: np.ndarray, offsets: Sequence[int]) -> pa.RecordBatch:
-    lists = [pa.ListArray.from_arrays(offsets, numbers.view(np.int64)) for numbers in (situations, counts)]
-    return pa.record_batch(lists, ["situations", "counts"])
+    return pa.record_batch({"situations": _packed(situations, offsets), "counts": _packed(counts, offsets)})
 
 
 def _from_lists(rows: pa.RecordBatch | pa.Table) -> _Tally:
-    return _unsigned(pc.list_flatten(rows["situations"])), pc.list_flatten(rows["counts"]).to_numpy()
+    return _unpacked(rows["situations"]), _unpacked(rows["counts"]).view(np.int64)
+
+
+def _packed(numbers: np.ndarray, offsets: Sequence[int]) -> pa.BinaryArray:
+    buffers = [None, pa.py_buffer(8 * np.array(offsets, np.int32)), pa.py_buffer(numbers)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def _unpacked(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return bytes_of(lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists)[0].view(np.uint64)
 
 
 def _rare_priority(counts: DataFrame, broadcast_pairs: int) -> int:
     """The highest priority that no longer fits into the broadcast. There are at most 256 per doubling of a count."""
-    for priority, n_pairs in sorted(counts.groupBy("priority").agg(F.sum(F.size("followers"))).collect(), reverse=True):
-        broadcast_pairs -= n_pairs
+    sizes = counts.groupBy("priority").agg(F.sum(F.octet_length("followers"))).collect()
+    for priority, n_bytes in sorted(sizes, reverse=True):
+        broadcast_pairs -= n_bytes // 8
         if broadcast_pairs < 0:
             return priority
     return -1
@@ -298,15 +316,16 @@ def _predicted_from_others(seen: DataFrame, model: ContextModel) -> DataFrame:
 
 def _fit_weights(bundles: DataFrame, prior: np.ndarray) -> np.ndarray:
     """Newton's method for each gate and half-byte. Weighting situations by their counts covers every training bit."""
-    weights, size = prior, prior.shape[-1]
-    for _ in range(_NEWTON_STEPS):
+    weights, size, reach, moved = prior, prior.shape[-1], _FIRST_REACH, np.inf
+    while min(np.max(moved), reach) > _LAST_STEP:
         slopes = sum_of_batches(bundles, partial(_slopes, weights=weights), prior.size * (size + 1))
         slopes = slopes.reshape(*prior.shape, size + 1)
         gradient = slopes[..., -1:] - _PRIOR_STRENGTH * (weights - prior)[..., None]
         curvature = slopes[..., :-1] + _PRIOR_STRENGTH * np.eye(size)
         step = np.linalg.solve(curvature, gradient)[..., 0]
-        change, present = (np.einsum("...i,...ij,...j", one, curvature, one) for one in (step, weights))
-        weights = weights + step / np.maximum(1, np.sqrt(change / present) / _LONGEST_STEP)[..., None]
+        change, present = (np.einsum("...i,...ij,...j", one, curvature, one) for one in (step, prior))
+        moved = np.sqrt(change / present)
+        weights, reach = weights + step / np.maximum(1, moved / reach)[..., None], 0.9 * reach
     # Rounding keeps the order of summation out of the scores.
     return weights.round(5)
 
@@ -327,9 +346,8 @@ def _slopes(bundles: pa.RecordBatch, weights: np.ndarray) -> np.ndarray:
 
 
 def _pairs_and_counts(contexts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    followers, lengths = pc.list_flatten(contexts["followers"]), pc.list_value_length(contexts["followers"])
-    pairs = np.repeat(_unsigned(contexts["context"]) << 8, lengths.to_numpy()) | _unsigned(followers) & 0xFF
-    return pairs, followers.to_numpy() >> 8
+    followers, lengths = _unpacked(contexts["followers"]), pc.binary_length(contexts["followers"]).to_numpy() // 8
+    return np.repeat(_unsigned(contexts["context"]) << 8, lengths) | followers & 0xFF, (followers >> 8).view(np.int64)
 
 
 def _unsigned(numbers: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waferlens.llm import bpe, context_mixing, language, mixing, near_duplicates, quality, search, toxicity, warc
+from waferlens.llm.batches import small_batches
 from waferlens.llm.corpus import document_key, in_fold, read_corpus_table
 from waferlens.llm.decontamination import find_contamination
 from waferlens.llm.licenses import scan_licenses
@@ -131,7 +132,7 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log10 probability of each document under context mixing and under unigrams, learnt from six sevenths."""
     docs, held_out = _documents(spark, data_dir).select("doc_id", "text"), in_fold(2, 7)
     training = docs.where(~held_out)
-    with Scratch(spark) as store, short_lived_shuffles(spark):
+    with Scratch(spark) as store, short_lived_shuffles(spark), small_batches(spark):
         model = context_mixing.fit_context_model(training, store=store)
         bits = context_mixing.bits_by_document(docs, model, "key")
         model.frequent.destroy()

@@ -23,8 +23,6 @@ from waferlens.llm.shortlists import most_frequent
 from waferlens.session import Scratch
 
 _LOOKED_UP = "n_words bigint, n_known bigint, log_counts double, rare_words array<string>"
-# The frequent words are hashed anew for each chunk.
-_CHUNK_BYTES = 8 << 20
 
 
 def score_unigrams(docs: DataFrame, training: DataFrame, broadcast_words: int = 1 << 18) -> DataFrame:
@@ -43,7 +41,7 @@ def score_unigrams(docs: DataFrame, training: DataFrame, broadcast_words: int =
         frequent = spark.sparkContext.broadcast(most_frequent(counts, broadcast_words).toArrow())
 
         look_up = partial(_look_up, frequent=frequent)
-        found = map_texts(spark, lambda: look_up, _LOOKED_UP, chunk_bytes=_CHUNK_BYTES)
+        found = map_texts(spark, lambda: look_up, _LOOKED_UP)
         rows = docs.select(document_key().alias("key"), found.alias("found")).select("key", "found.*")
         rows = scratch.materialize(rows.withColumn("row", F.monotonically_increasing_id()))
         rare = rows.select("row", F.explode("rare_words").alias("word")).join(counts.hint("shuffle_hash"), "word")
