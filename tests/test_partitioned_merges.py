@@ -43,6 +43,15 @@ def test_a_merge_into_two_lots_reads_and_writes_only_their_partitions(spark, tmp
     assert tuple(merged.agg(F.count("*"), F.sum("value")).first()) == (100_001, 1001)
 
 
+def test_updates_and_deletes_rewrite_only_their_partitions(spark, tmp_path):
+    table = ParquetTable(spark, str(tmp_path), SCHEMA, ["hd_num"], None, Partitioning.usual(["hd_num"], 1000))
+    table.replace(frame(spark, [("HK7001-1", 0), ("HB2001-1", 0), ("HC3001", 0)], SCHEMA))
+    table.update(frame(spark, [("HK7001-1", 1), ("HK7001-new", 1)], SCHEMA))
+    table.delete(frame(spark, [("HB2001-1",), ("HB2001-1",), ("HB2001-unknown",)], "hd_num string"))
+    assert [len(partitions) for partitions in versions(tmp_path)] == [3, 1, 0]
+    assert_same_rows(table.read(), [("HK7001-1", 1), ("HC3001", 0)])
+
+
 def test_a_table_keeps_its_partitioning_until_it_is_written_whole(spark, tmp_path):
     def opened(buckets=None):
         return ParquetTable(spark, str(tmp_path), SCHEMA, ["hd_num"], None, buckets and Partitioning("hd_num", buckets))

@@ -85,8 +85,9 @@ def update_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark, data_dir)
     policy = measurements.TRACKING
     changes = workspace.scratch.materialize(measurements.feed_changes(workspace.read("measurement_feed"), policy))
-    updated = merge.update(workspace.read("measurements"), changes, MEASUREMENT_KEY, keep=policy.insert_only)
-    return workspace.stored("measurements", updated)
+    table = workspace.working_copy("measurements", MEASUREMENT_KEY)
+    table.update(changes, keep=policy.insert_only)
+    return table.read()
 
 
 UPDATE_FROM_FEED_SQL = f"""
@@ -160,8 +161,9 @@ FROM stored_results
 def delete_by_keys(spark: SparkSession, data_dir: str, head_list: str = HEAD_LIST) -> DataFrame:
     """Delete the stored results of a manifest's heads."""
     workspace = Workspace(spark, data_dir)
-    listed = workspace.lines(head_list).select(F.col(SERIAL).alias("hd_num"))
-    return workspace.stored("stored_results", merge.delete_keys(workspace.read("stored_results"), listed, RESULT_KEY))
+    table = workspace.working_copy("stored_results", RESULT_KEY)
+    table.delete(workspace.lines(head_list).select(F.col(SERIAL).alias("hd_num")))
+    return table.read()
 
 
 DELETE_BY_KEYS_SQL = f"FROM stored_results WHERE hd_num NOT IN ({LISTED_HEADS_SQL})"

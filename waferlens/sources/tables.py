@@ -204,6 +204,15 @@ class ParquetTable:
         merge.require_unique_keys(changes, self.keys)
         self._rewrite(merge.upsert(self._partitions_of(changes), changes, self.keys, insert_only))
 
+    def update(self, changes: DataFrame, keep: Collection[str] = ()) -> None:
+        """Apply `merge.update`. Null and repeated keys are refused before anything is written."""
+        merge.require_unique_keys(changes, self.keys)
+        self._rewrite(merge.update(self._partitions_of(changes), changes, self.keys, keep))
+
+    def delete(self, unwanted: DataFrame) -> None:
+        """Apply `merge.delete_keys`."""
+        self._rewrite(merge.delete_keys(self._partitions_of(unwanted), unwanted, self.keys), removed=unwanted)
+
     def put(self, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Store whole rows under their keys, nulls included, and drop the keys in ``removed``. No key may repeat."""
         rows = rows.to(self._schema)
