@@ -23,6 +23,8 @@ from waferlens.sources.image_source import any_format, decode_in_jvm
 from waferlens.sources.manifests import SortedManifest
 from waferlens.sources.picture_stores import StagedPictures
 from waferlens.sources.tables import read_table
+from waferlens.streaming.batches import arriving_rows
+from waferlens.streaming.pictures import PICTURE_SCORES, follow_pictures, score_new_files
 
 FORMATS = ("png", "jpeg", "tiff", "gif", "bmp")
 # Smooth, so that JPEG keeps it well, with few enough colours for GIF, and unlike in red and blue.
@@ -104,3 +106,16 @@ def test_every_format_is_staged_byte_for_byte_and_scored_from_a_folder(spark, wo
     files = folders.listed_pictures(lines, str(tmp_path / "loose"))
     inference.score_manifest(lines, files, workspace.head(), scores, workspace.log())
     assert scores.read().count() == 5
+
+    landed = workspace.log("landed", PICTURE_SCORES)
+    score_new_files(spark, str(tmp_path / "loose"), workspace.head(), landed, workspace.log(), str(tmp_path / "seen"))
+    assert_same_rows(landed.read(), scores.read().select(*landed.read().columns))
+
+
+def test_every_format_is_scored_as_it_arrives(spark, workspace, bodies, tmp_path):
+    inbox, scores = str(tmp_path / "inbox"), workspace.log("scores", PICTURE_SCORES)
+    frame(spark, [(f"{name}.png", body) for name, body in bodies.items()], schemas.IMAGE_FILES).write.parquet(inbox)
+    files = arriving_rows(spark, inbox, schemas.IMAGE_FILES)
+    follow_pictures(files, workspace.head(), scores, workspace.log(), str(tmp_path / "progress")).awaitTermination()
+    assert_same_rows(scores.read().select(schemas.SERIAL), [(name,) for name in FORMATS])
+    assert workspace.log().read().count() == 5

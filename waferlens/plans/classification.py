@@ -24,6 +24,7 @@ from waferlens.operators.selection import Scope
 from waferlens.plans.common import HEAD_LIST, RUN_TIME, WAFERS, Workspace, source_and_results
 from waferlens.plans.selection import NEWEST_PICTURES_SQL
 from waferlens.schemas import DEFORMED, LABELLED_SPLITS, LINK, RESULT_KEY, SERIAL
+from waferlens.sources.image_source import any_format
 from waferlens.sources.manifests import SortedManifest
 from waferlens.sources.picture_stores import StagedPictures
 from waferlens.sources.tables import KeyedTable
@@ -126,7 +127,7 @@ def batch_inference(spark: SparkSession, data_dir: str, model: Classifier | None
 def mirror_sensitivity(spark: SparkSession, data_dir: str, model: Classifier | None = None) -> DataFrame:
     """Score each test picture plain and mirrored, to find the verdicts that random mirroring would leave to chance."""
     workspace = Workspace(spark, data_dir)
-    both_ways = partial(scoring.score_both_ways, model=model or workspace.head())
+    both_ways = any_format(partial(scoring.score_both_ways, model=model or workspace.head()), workspace.scratch)
     lines, files = workspace.lines("test"), workspace.read("image_files")
     scored = examples.with_pictures(lines, files, both_ways).where(succeeded())
     plain, mirrored = probability("logits", DEFORMED), probability("mirrored_logits", DEFORMED)

@@ -8,6 +8,7 @@ makes of them is joined back.
 from __future__ import annotations
 
 import struct
+from collections.abc import Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -37,17 +38,27 @@ def any_format(operator: Operator, scratch: Scratch) -> Operator:
     """
 
     def apply(files: DataFrame) -> DataFrame:
-        tally, other = Observation(), F.when(picture_format("content") != PNG, F.col("content"))
-        first_pass = scratch.materialize(operator(files.withColumn(_BODY, other)).observe(tally, F.count(_BODY)))
-        finished = first_pass.where(F.col(_BODY).isNull()).drop(_BODY)
-        if not any(tally.get.values()):
-            return finished
-        set_aside = first_pass.where(F.col(_BODY).isNotNull()).withColumn("content", F.col(_BODY))
-        return finished.unionByName(decode_in_jvm(set_aside.select(*files.columns), operator, scratch))
+        tally = Observation()
+        rows = scratch.materialize(first_pass(files, operator).observe(tally, F.count(_BODY)))
+        return second_pass(rows, files.columns, operator, scratch) if any(tally.get.values()) else rows.drop(_BODY)
 
     return apply
 
 
+def first_pass(files: DataFrame, operator: Operator) -> DataFrame:
+    """The operator's result, in which pictures that are not PNG are set aside. The files may be a stream."""
+    return operator(files.withColumn(_BODY, F.when(picture_format("content") != PNG, F.col("content"))))
+
+
+def second_pass(rows: DataFrame, columns: Sequence[str], operator: Operator, scratch: Scratch) -> DataFrame:
+    """Complete the written `first_pass` over files that had these ``columns``."""
+    finished, set_aside = rows.where(F.col(_BODY).isNull()).drop(_BODY), rows.where(F.col(_BODY).isNotNull())
+    if set_aside.isEmpty():
+        return finished
+    files = set_aside.withColumn("content", F.col(_BODY)).select(*columns)
+    return finished.unionByName(decode_in_jvm(files, operator, scratch))
+
+
 def decode_in_jvm(
     files: DataFrame, operator: Operator, scratch: Scratch, files_per_read: int = FILES_PER_READ
 ) -> DataFrame:

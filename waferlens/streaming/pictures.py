@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from waferlens.operators.scoring import score_pictures
 from waferlens.schemas import SERIAL
 from waferlens.session import Scratch
 from waferlens.sources.folders import list_folder, read_files
+from waferlens.sources.image_source import any_format, first_pass, second_pass
 from waferlens.sources.tables import ParquetLog
 from waferlens.streaming.batches import progress_table, start_batches
 from waferlens.vision.models import Classifier
@@ -35,11 +37,13 @@ def follow_pictures(
     clock: Callable[[], datetime] = datetime.now,
 ) -> StreamingQuery:
     """Append the `PICTURE_SCORES` of each arriving ``<serial>.png`` exactly once, and log the unreadable ones."""
+    named, score = _named(files), partial(score_pictures, model=model)
 
     def store(scored: DataFrame, batch: str) -> None:
-        _store(scored, batch, scores, error_log, clock())
+        with Scratch(scored.sparkSession) as scratch:
+            _store(second_pass(scored, named.columns, score, scratch), batch, scores, error_log, clock())
 
-    return start_batches(_scored(files, model), store, progress, every)
+    return start_batches(first_pass(named, score), store, progress, every)
 
 
 def score_new_files(
@@ -58,7 +62,8 @@ def score_new_files(
     def finish_batch() -> None:
         if unfinished := unseen(claimed.read()).first():
             with Scratch(spark) as scratch:
-                scored = scratch.materialize(_scored(read_files(claimed.read(), folder), model))
+                files = _named(read_files(claimed.read(), folder))
+                scored = any_format(partial(score_pictures, model=model), scratch)(files)
                 _store(scored, unfinished.batch, scores, error_log, datetime.now())
             seen.append(claimed.read())
 
@@ -67,9 +72,8 @@ def score_new_files(
     finish_batch()
 
 
-def _scored(files: DataFrame, model: Classifier) -> DataFrame:
-    named = files.select(serial_of_picture("file_name").alias(SERIAL), "content").where(F.col(SERIAL).isNotNull())
-    return score_pictures(named, model)
+def _named(files: DataFrame) -> DataFrame:
+    return files.select(serial_of_picture("file_name").alias(SERIAL), "content").where(F.col(SERIAL).isNotNull())
 
 
 def _store(scored: DataFrame, batch: str, scores: ParquetLog, error_log: ParquetLog, now: datetime) -> None:
