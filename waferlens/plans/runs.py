@@ -142,6 +142,24 @@ def learning_rate_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.rate_schedules(read_table(spark, data_dir, "training_history"), DEFAULT_LEARNING_RATE)
 
 
+LEARNING_RATE_SCHEDULE_SQL = f"""
+WITH RECURSIVE numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY epoch) AS place FROM ({LOGGED_EPOCHS_SQL})
+), replayed AS (
+    SELECT run_id, epoch, 0::BIGINT AS place, 'infinity'::DOUBLE AS best, 0 AS stalled, false AS improved,
+           NULL::DOUBLE AS learning_rate, {DEFAULT_LEARNING_RATE}::DOUBLE AS next_rate
+    FROM numbered WHERE place = 1
+    UNION ALL
+    SELECT run_id, epoch, place, if(improved, val_loss, best), if(improved, 0, (stalled + 1) % 4), improved, rate,
+           if(NOT improved AND stalled = 3 AND rate / 2 > 1e-8, rate / 2, rate)
+    FROM (SELECT n.*, best, stalled, next_rate AS rate, coalesce(val_loss < best * 0.999, false) AS improved
+          FROM replayed r JOIN numbered n ON n.run_id = r.run_id AND n.place = r.place + 1)
+)
+SELECT run_id, epoch, learning_rate, improved, next_rate < learning_rate AS halved, next_rate
+FROM replayed WHERE place > 0
+"""
+
+
 def threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each decision threshold, the deformed validation heads that it catches and the intact ones it rejects."""
     return metrics.threshold_curves(read_table(spark, data_dir, "logged_scores").where(F.col("split") == "val"))
