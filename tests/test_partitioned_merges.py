@@ -20,12 +20,12 @@ def versions(location):
 
 @pytest.mark.parametrize("threshold", ["10m", "-1"], ids=["broadcast changes", "shuffled changes"])
 def test_a_merge_into_two_lots_reads_and_writes_only_their_partitions(spark, tmp_path, configure, threshold):
-    table = ParquetTable(spark, str(tmp_path), SCHEMA, ["hd_num"])
+    by_lot = Partitioning.usual(["hd_num"], 16)
+    table = ParquetTable(spark, str(tmp_path), SCHEMA, ["hd_num"], partitioning=by_lot)
     table.replace(spark.range(100_000).selectExpr(f"{SERIAL} AS hd_num", "0 AS value"))
     serials = [f"HL{lot:04d}-{head:04d}" for lot in (3, 97) for head in range(500)]
     changes = frame(spark, [(serial, 1) for serial in (*serials, "HL0003-new")], SCHEMA)
-    buckets = changes.select(Partitioning.usual(["hd_num"]).bucket()).collect()
-    touched = {f"key_bucket={number}" for (number,) in buckets}
+    touched = {f"key_bucket={number}" for (number,) in changes.select(by_lot.bucket()).collect()}
 
     # While the other partitions are deliberately damaged, any attempt to read them fails.
     others = {file: file.read_bytes() for file in tmp_path.glob("*/*/*.parquet") if file.parent.name not in touched}

@@ -62,6 +62,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def known_bytes(rows: DataFrame) -> int:
+    """As `estimated_bytes`, but 0 where the planner has no idea and assumes tens of petabytes or more."""
+    estimate = estimated_bytes(rows)
+    return estimate if estimate < 10**16 else 0
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
     return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -21,15 +21,15 @@ from pyspark.sql.types import StructType
 
 from waferlens import schemas
 from waferlens.operators import merge
-from waferlens.session import hadoop_path
+from waferlens.session import hadoop_path, known_bytes
 
-DEFAULT_BUCKETS = 16
 # The two partition columns in the folder names of a table.
 VERSION = "table_version"
 BUCKET = "key_bucket"
 
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _LAYOUT_FILE = "_layout.json"
+_BUCKET_BYTES = 1 << 30
 
 
 class KeyedTable(Protocol):
@@ -138,10 +138,10 @@ class Partitioning:
     """
 
     by: str
-    buckets: int = DEFAULT_BUCKETS
+    buckets: int
 
     @classmethod
-    def usual(cls, keys: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> Partitioning:
+    def usual(cls, keys: Sequence[str], buckets: int) -> Partitioning:
         """By lot for a table of heads, and else by the first key column, such as the test group of measurements."""
         is_serial = keys[0] in (schemas.SERIAL, *schemas.RESULT_KEY)
         return cls(f"substring(`{keys[0]}`, 2, 5)" if is_serial else f"`{keys[0]}`", buckets)
@@ -159,7 +159,8 @@ class ParquetTable:
 
     A table with ``keys`` is ordinary Parquet, partitioned by key bucket. A merge reads the partitions of its keys and
     writes those anew, and a reader takes each partition from the newest version that has it. ``partitioning`` applies
-    whenever the table is written whole; without it the table keeps the one it has, or gets the usual one.
+    whenever the table is written whole. Without it the table keeps the one it has, and a new table gets the usual
+    one, with a bucket for each core or, if that gives more, for each gigabyte of ``initial``.
     """
 
     def __init__(
@@ -194,7 +195,7 @@ class ParquetTable:
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         if self.keys:
-            partitioning = self._partitioning or self._stored_partitioning() or Partitioning.usual(self.keys)
+            partitioning = self._partitioning or self._stored_partitioning() or self._usual_partitioning()
             self._write_partitions(rows, partitioning, replaced=self._partition_folders())
         else:
             marked_writer(rows.to(self._schema)).parquet(self._versions.next())
@@ -236,6 +237,10 @@ class ParquetTable:
             raise FileNotFoundError(f"There is no table at {self._location}, and no schema was given for a new one")
         return self._initial.schema
 
+    def _usual_partitioning(self) -> Partitioning:
+        by_size = 0 if self._initial is None else known_bytes(self._initial) // _BUCKET_BYTES
+        return Partitioning.usual(self.keys, max(by_size, self._spark.sparkContext.defaultParallelism))
+
     def _stored_partitioning(self) -> Partitioning | None:
         versions = self._versions.complete()
         layout = self._versions.layout(versions[-1]) if versions else None
