@@ -88,6 +88,15 @@ def test_a_store_grows_by_new_names_only_and_survives_a_dead_delivery(spark, tmp
     assert_same_rows(pick(store.read(), wanted, "file_name"), first + second)
 
 
+def test_a_folder_is_loaded_as_it_grows(spark, tmp_path):
+    store, folder = BucketedStore(spark, str(tmp_path / "store")), tmp_path / "pictures"
+    folder.mkdir()
+    for name in ("A.png", ".B.png"):
+        (folder / name).write_text(name)
+        store.add_folder(str(folder))
+    assert_same_rows(store.read(), [("A.png", b"A.png"), (".B.png", b".B.png")])
+
+
 def test_staging_writes_each_picture_once(spark, awkward_dir, error_log, tmp_path, written_plans):
     workspace, store = Workspace(spark, awkward_dir), StagedPictures(spark, str(tmp_path / "store"))
     heads = selection.newest_pictures(workspace.read("source_images"))

@@ -127,9 +127,11 @@ class _Commands:
 
     def load_pictures(self) -> None:
         """Add the new pictures of a folder or table to a bucketed store, which jobs read without a shuffle."""
-        spark, options = self.spark, self.options
-        files = folders.read_folder(spark, options.picture_folder) if options.picture_folder else self._picture_table()
-        BucketedStore(spark, options.store, buckets=options.buckets).add(files)
+        store = BucketedStore(self.spark, self.options.store, buckets=self.options.buckets)
+        if self.options.picture_folder:
+            store.add_folder(self.options.picture_folder)
+        else:
+            store.add(self._picture_table())
 
     def audit(self) -> None:
         """List a folder tree of pictures, and report stray, empty and unlisted files."""

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from waferlens.functions.formats import PNG, picture_format
 from waferlens.operators.pictures import Operator, is_bulky
 from waferlens.operators.skew import lookup_join
-from waferlens.session import Scratch
+from waferlens.session import Scratch, hadoop_path
 from waferlens.sources.folders import write_files
 
 # Spark lists a source's files on the driver, so about this many are read at a time.
@@ -69,11 +69,13 @@ def decode_in_jvm(
     spark, digest = files.sparkSession, F.sha2("content", 256)
     is_safe = F.arrow_udf(lambda bodies: pa.array([_is_safe(body.as_py() or b"") for body in bodies]), "boolean")
     reads, of_reads = files.count() // files_per_read + 1, []
-    for number in range(reads):
-        bodies = files.where(F.pmod(F.xxhash64("content"), reads) == number).where(is_safe("content"))
-        with Scratch(spark) as loose:
-            write_files(bodies.select(digest.alias("file_name"), "content"), loose.path("pictures"))
-            images = spark.read.format("image").load(loose.path("pictures"))
+    with Scratch(spark) as loose:
+        bodies = files.where(is_safe("content")).select(digest.alias("file_name"), "content")
+        write_files(bodies, loose.path("pictures"), subfolder=F.pmod(F.xxhash64("file_name"), reads).cast("string"))
+        for folder in (loose.path(f"pictures/{number}") for number in range(reads)):
+            file_system, path = hadoop_path(spark, folder)
+            file_system.mkdirs(path)
+            images = spark.read.format("image").load(folder)
             named = images.select(F.right("image.origin", F.lit(64)).alias(_DIGEST), F.col("image").alias("content"))
             outcomes = operator(named)
             of_reads.append(scratch.materialize(outcomes.drop("content")))

@@ -15,7 +15,8 @@ from waferlens.functions.status import BAD_IMAGE, OK, succeeded
 from waferlens.operators.picking import BUCKETS
 from waferlens.operators.pictures import verified
 from waferlens.schemas import LINK, SERIAL
-from waferlens.session import Scratch, estimated_bytes, shuffle_width
+from waferlens.session import Scratch, known_bytes, shuffle_width
+from waferlens.sources import folders
 from waferlens.sources.image_source import decode_in_jvm
 from waferlens.sources.tables import VERSION, Versions, unmarked_writer
 
@@ -57,15 +58,22 @@ class BucketedStore:
         self._spark.sql(f"DROP TABLE {name}")
         self._versions.finish(folder, layout)
 
+    def add_folder(self, folder: str) -> None:
+        """`add` the files of a folder. Those that are stored already are not even opened."""
+        names = folders.list_folder(self._spark, folder)
+        if self.is_written():
+            names = names.join(self.read().select("file_name"), "file_name", "left_anti")
+        self.add(folders.read_files(names, folder))
+
     def read(self) -> DataFrame:
         """The pictures of all finished deliveries. Later ones do not change the DataFrame."""
-        folders = self._versions.complete()
-        if not folders:
+        deliveries = self._versions.complete()
+        if not deliveries:
             raise FileNotFoundError("No pictures have been added to the store")
-        layout, location = self._versions.layout(folders[-1]), folders[-1].rpartition("/")[0]
+        layout, location = self._versions.layout(deliveries[-1]), deliveries[-1].rpartition("/")[0]
         key, buckets, columns = layout["key"], layout["buckets"], StructType.fromJson(layout["schema"]).toDDL()
         name = f"waferlens_{hashlib.sha256(f'{location} {layout}'.encode()).hexdigest()[:32]}"
-        numbers = [folder.rpartition("=")[2] for folder in folders]
+        numbers = [folder.rpartition("=")[2] for folder in deliveries]
         self._spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({columns}, {VERSION} string) USING parquet PARTITIONED BY ({VERSION}) "
             f"CLUSTERED BY (`{key}`) INTO {buckets} BUCKETS LOCATION :location",
@@ -78,7 +86,7 @@ class BucketedStore:
 
     def _first_layout(self, rows: DataFrame) -> dict:
         most = int(self._spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-        buckets = self._buckets or min(max(estimated_bytes(rows) // _BUCKET_BYTES, shuffle_width(self._spark)), most)
+        buckets = self._buckets or min(max(known_bytes(rows) // _BUCKET_BYTES, shuffle_width(self._spark)), most)
         return {"key": self._key, "buckets": buckets, "schema": rows.schema.toNullable().jsonValue()}
 
 
