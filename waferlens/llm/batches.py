@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager
 
@@ -91,9 +93,10 @@ def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
 
 
 def release_memory() -> None:
-    """Hand freed memory back to the system, from Arrow's allocator and from the one that NumPy uses."""
+    """Hand freed memory back to the system. Arrow and the GNU C library, which NumPy uses, would both keep theirs."""
     pa.default_memory_pool().release_unused()
-    pa.system_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
 
 
 def map_texts(
@@ -117,6 +120,7 @@ def map_texts(
                 yield function(texts[chunk])
                 # A worker serves many stages, and Arrow would keep the memory of the hungriest.
                 pa.default_memory_pool().release_unused()
+        release_memory()
 
     # Without the mark, Spark copies the call into every filter on its result, and so repeats the work.
     return F.arrow_udf(apply, return_type).asNondeterministic()(whole_text(name))

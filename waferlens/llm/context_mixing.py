@@ -106,6 +106,7 @@ def fit_context_model(
         rare_priority = _rare_priority(counts, broadcast_pairs)
         frequent = counts.where(F.col("priority") > rare_priority).select("context", "followers")
         frequent = spark.sparkContext.broadcast(FrequentCounts(*_pairs_and_counts(frequent.toArrow())))
+        release_memory()
         even = np.full((GATES, 2, len(counted)), 1.2 / len(counted))
         model = ContextModel(counted, recalls, counts, rare_priority, frequent, even)
         weights = _fit_weights(scratch.materialize(_predicted_from_others(seen, model)), even)
@@ -275,13 +276,16 @@ def _with_rare_counts(
         situations, wanted = situations_in(block), []
         for some in slices(len(situations)):
             for predictor in predictors:
-                contexts = _distinct(predictor.pairs(situations[some]) >> 8)
+                contexts = _without_runs(predictor.pairs(situations[some]) >> 8)
                 wanted.append(contexts[~frequent.value.knows_context(contexts << 8)])
-        contexts = _distinct(np.concatenate(wanted)).view(np.int64)
+        contexts = _without_runs(np.sort(np.concatenate(wanted))).view(np.int64)
+        release_memory()
         return pa.table({"context": contexts, "block": pa.repeat(block["block"][0], len(contexts))})
 
     def meet(block: pa.Table, answers: pa.Table) -> pa.Table:
-        finished = finish(block, Counts(*_pairs_and_counts(answers)))
+        known = Counts(*_pairs_and_counts(answers))
+        release_memory()
+        finished = finish(block, known)
         release_memory()
         return finished
 
@@ -354,7 +358,5 @@ def _unsigned(numbers: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return numbers.to_numpy().view(np.uint64)
 
 
-def _distinct(numbers: np.ndarray) -> np.ndarray:
-    """As ``np.unique``, which hashes and is slower on numbers that come nearly sorted."""
-    numbers = np.sort(numbers)
-    return np.append(numbers[:1], numbers[1:][numbers[1:] != numbers[:-1]])
+def _without_runs(numbers: np.ndarray) -> np.ndarray:
+    return numbers[run_offsets(numbers)[:-1]]
