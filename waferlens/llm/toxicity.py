@@ -101,14 +101,15 @@ def _from_features(
 def _learn_terms(examples: DataFrame, words: DataFrame) -> dict[str, float]:
     """The words that surely lean to toxic documents, weighted by how many of those they account for.
 
-    Each toxic document divides one unit of credit among its candidates. The incidental words of a much-copied document
-    thus get little each, and any clean documents that have them outweigh it. Every candidate is weighed. The least
-    weight takes a ninth of a unit, so there are at most nine terms per toxic document.
+    Each toxic document divides one unit of credit among its candidates, in proportion to how many toxic documents have
+    them. Words that merely keep company with a real term, or that a much-copied document happens to have, thus get
+    little each, and any clean documents that have them outweigh it. Every candidate is weighed. The least weight takes
+    a ninth of a unit, so there are at most nine terms per toxic document.
     """
     n, toxic = F.col("toxic") + F.col("clean"), F.col("toxic")
     # The lower end of Wilson's interval at two standard deviations.
     precision = (toxic + 2 - 2 * F.sqrt(toxic * F.col("clean") / n + 1)) / (n + 4)
-    candidates = words.where(precision >= _LEAST_PRECISION).select("word", "clean")
+    candidates = words.where(precision >= _LEAST_PRECISION).select("word", "toxic", "clean")
 
     def word_lists(texts: pa.Array) -> pa.Array:
         found, offsets = distinct_words(texts)
@@ -117,7 +118,7 @@ def _learn_terms(examples: DataFrame, words: DataFrame) -> dict[str, float]:
     listed = map_texts(examples.sparkSession, lambda: word_lists, "array<string>")
     of_texts = examples.where("toxic = 1").select("doc_id", listed.alias("words"))
     uses = of_texts.select("doc_id", F.explode("words").alias("word")).join(candidates, "word")
-    shares = uses.withColumn("credit", 1 / F.count("*").over(Window.partitionBy("doc_id")))
+    shares = uses.withColumn("credit", toxic / F.sum(toxic).over(Window.partitionBy("doc_id")))
     weight = F.round(F.sum("credit") / (F.sum("credit") + F.max("clean") + 1), 6)
     return dict(shares.groupBy("word").agg(weight.alias("weight")).where(F.col("weight") >= _LEAST_WEIGHT).collect())
 
