@@ -22,6 +22,7 @@ from waferlens.session import Scratch
 _TOLERANCE = 1e-6
 # Quotas count as contradictory once so many sweeps in a row have not narrowed the gap by a hundredth.
 _PATIENCE = 25
+_SWEEPS_ON_DRIVER = 25
 _REMEMBERED_SWEEPS = 6
 _LARGEST_LOG_FACTOR = 30.0
 
@@ -91,7 +92,7 @@ def _converge(
         elif gap > 2 * least_gap and len(history) > 1:
             logs, history = history[-1][0], []
             continue
-        for one in [*dimensions] * _PATIENCE:
+        for one in [*dimensions] * _SWEEPS_ON_DRIVER:
             step += np.log(one.quotas / one.sums(tokens * np.exp(step)))[one.class_of]
         history = [*history, (logs + step, step)][-_REMEMBERED_SWEEPS:]
         places, steps = (np.diff(series, axis=0) for series in zip(*history))
