@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from waferlens.functions.formats import PNG, picture_format
 from waferlens.functions.serials import picture_name
 from waferlens.functions.status import BAD_IMAGE, OK, succeeded
+from waferlens.operators.merge import update_where
 from waferlens.operators.picking import BUCKETS
 from waferlens.operators.pictures import verified
 from waferlens.schemas import LINK, SERIAL
@@ -111,8 +112,8 @@ class StagedPictures:
         parked = self._outcomes(folder).where(F.col("status") == _UNDECIDED)
         if not parked.isEmpty():
             with Scratch(self._spark) as scratch:
-                checked = decode_in_jvm(parked, verified, scratch)
-                self._write(checked.withColumn("status", F.when(F.col("decoded"), OK).otherwise(BAD_IMAGE)), folder)
+                checked = decode_in_jvm(parked, verified, scratch).withColumn("status", F.lit(BAD_IMAGE))
+                self._write(update_where(checked, F.col("decoded"), {"status": OK, "cause": None}), folder)
         self._versions.finish(folder)
 
     def read(self) -> DataFrame:

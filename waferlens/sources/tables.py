@@ -161,6 +161,9 @@ class ParquetTable:
     writes those anew, and a reader takes each partition from the newest version that has it. ``partitioning`` applies
     whenever the table is written whole. Without it the table keeps the one it has, and a new table gets the usual
     one, with a bucket for each core or, if that gives more, for each gigabyte of ``initial``.
+
+    Changes are read once to find their partitions and again to be merged, and must give the same rows both times. So
+    write down those from a live source first, as with `session.Scratch.materialize`.
     """
 
     def __init__(
