@@ -148,6 +148,15 @@ def test_scores_do_not_depend_on_the_broadcast_or_on_blocks(spark, model, config
     assert bits_of(spark, texts, joined) == pytest.approx(expected)
 
 
+def test_copies_are_coded_once_and_a_huge_group_of_them_is_spread(spark, model):
+    texts = [prose(0 if n % 3 == 0 else n // 3, 30) for n in range(600)]
+    docs = documents(spark, texts).repartition(6)
+    blocks_of = Counter(row.text for row in context_mixing._distinct_texts(docs, "key").collect())
+    assert 1 < blocks_of.pop(texts[0]) <= 6 and set(blocks_of.values()) == {1}
+    scored = context_mixing.score_bits(docs, model).select("doc_id", "bits")
+    assert_same_rows(scored, enumerate(bit_by_bit(model, text) for text in texts), tolerance=1e-5)
+
+
 def test_the_weights_are_the_best_for_all_training_bytes_predicted_without_their_own_count(model):
     by_gate = defaultdict(list)
     for gate, odds, byte in (found for text in TRAINING for found in inputs_by_byte(model, text, left_out=1)):

@@ -42,7 +42,7 @@ from waferlens.llm.bit_predictors import (
     scatter,
     slices,
 )
-from waferlens.llm.corpus import document_key, spare_name
+from waferlens.llm.corpus import spare_name
 from waferlens.llm.mixer import Mixer
 from waferlens.session import Scratch, ship_package, short_lived_shuffles, shuffle_width
 
@@ -56,6 +56,7 @@ _Tally = tuple[np.ndarray, np.ndarray]
 _SITUATIONS = "situations binary, counts binary"
 _CONTEXTS = "context bigint, followers binary, priority int"
 _BLOCK_BYTES = 6 << 20
+_MOST_HOT_TEXTS = 10_000
 # A task adds up its counts until it holds so many, and then hands them to the shuffle.
 _TALLY_LENGTH = 3 << 19
 # Steps are measured by how much they change the mixed log-odds, as a share of their size at the start. Their reach
@@ -117,17 +118,21 @@ def score_bits(docs: DataFrame, model: ContextModel) -> DataFrame:
     """Add the ``bits`` that the model needs for the whole ``text`` and its end mark, and ``bits_per_byte``.
 
     ``2 ** -bits`` is a probability over all texts. A text of any length is coded in one piece by one task, which needs
-    some 60 bytes of memory for each byte of its longest. A null text is empty and has only the end mark, and
-    ``doc_id`` may be null. Repeated rows stay and no rows give no rows. The new columns replace those of the same
-    names.
+    some 60 bytes of memory for each byte of its longest. A null text is empty and has only the end mark. Repeated rows
+    stay and no rows give no rows. The new columns replace those of the same names, and all others pass through.
     """
     key = spare_name()
-    keyed = docs.drop("bits", "bits_per_byte").withColumn(key, document_key())
-    return keyed.join(bits_by_document(docs, model, key), key, "left").drop(key)
+    keyed = docs.drop("bits", "bits_per_byte").withColumn(key, text_key())
+    return keyed.join(bits_by_text(docs, model, key), key, "left").drop(key)
 
 
-def bits_by_document(docs: DataFrame, model: ContextModel, key: str) -> DataFrame:
-    """The columns that ``score_bits`` adds, once for each ``document_key``, which is in the column ``key``."""
+def text_key() -> Column:
+    """A short key that is never null, and that copies of a ``text`` share: two unrelated hashes and the length."""
+    return F.concat_ws(":", F.xxhash64("text"), F.crc32(F.col("text").cast("binary")), F.octet_length("text"))
+
+
+def bits_by_text(docs: DataFrame, model: ContextModel, key: str) -> DataFrame:
+    """The columns that ``score_bits`` adds, once for each ``text_key``, which is in the column ``key``."""
     spark = docs.sparkSession
     predictors, recalls, frequent, weights = model.predictors, model.recalls, model.frequent, model.weights
 
@@ -141,16 +146,23 @@ def bits_by_document(docs: DataFrame, model: ContextModel, key: str) -> DataFram
         per_byte = bits / (pc.binary_length(texts).to_numpy() + 1)
         return pa.table({key: block[key], "bits": bits, "bits_per_byte": per_byte})
 
-    keyed = docs.select(document_key().alias(key), whole_text().alias("text"))
-    n_bytes = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()[0] or 0
-    # The partition's number spreads a much-repeated row, whose copies in a block then become one.
-    blocks = _in_blocks(keyed, F.xxhash64(key, F.spark_partition_id()), n_bytes // _BLOCK_BYTES + 1)
     schema = f"{key} string, bits double, bits_per_byte double"
-    scores = _with_rare_counts(blocks.dropDuplicates(["block", key]), model, situations_in, code, schema)
+    scores = _with_rare_counts(_distinct_texts(docs, key), model, situations_in, code, schema)
     with short_lived_shuffles(spark), small_batches(spark):
         return Scratch(spark).materialize(scores.dropDuplicates([key]))
 
 
+def _distinct_texts(docs: DataFrame, key: str) -> DataFrame:
+    """The texts by ``block``. Copies meet in one and become one row, unless they are so many that they are spread."""
+    keyed = docs.select(text_key().alias(key), whole_text().alias("text"), F.octet_length("text").alias("length"))
+    at_most = min(4 * shuffle_width(docs.sparkSession), _MOST_HOT_TEXTS)
+    size, commonest = F.coalesce("length", F.lit(0)) + 64, F.expr(f"approx_top_k(`{key}`, {at_most}, {16 * at_most})")
+    n_rows, n_bytes, copies = keyed.agg(F.count("*"), F.sum(size), commonest).first()
+    is_hot = F.col(key).isin([text for text, count in copies if count > n_rows / at_most])
+    row_hash = F.xxhash64(key, F.when(is_hot, F.spark_partition_id()))
+    return _in_blocks(keyed.drop("length"), row_hash, (n_bytes or 0) // _BLOCK_BYTES + 1).dropDuplicates(["block", key])
+
+
 def _count_situations(docs: DataFrame) -> DataFrame:
     """The ``situations`` of the texts and their ``counts``, in lists of bounded length. A situation may be in several.
 

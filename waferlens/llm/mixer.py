@@ -24,7 +24,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from waferlens.llm.batches import chunks, offsets_of, owners
 from waferlens.llm.bit_predictors import GATES, LOG_ODDS_STEP, Predictions, Recall, situations_of
 
-_GROUP_BYTES = 1 << 19
+_GROUP_BYTES = 1 << 18
 _BLOCK_BYTES = 64
 _WEIGHT_RATE = np.float32(0.0015)
 _MAP_RATE = np.float32(0.0005)
@@ -32,7 +32,7 @@ _MAP_RATE = np.float32(0.0005)
 # log-odds, so that both bits' probabilities still sum to 1. It is a weighted sum of one ramp up to each knot.
 _MAP_KNOTS = (1, 2, 4)
 _SUREST_LOG_ODDS = 16
-_LANES_AT_ONCE = 128
+_LANES_AT_ONCE = 256
 
 
 @dataclass(frozen=True)

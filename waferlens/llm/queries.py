@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from waferlens.llm import bpe, context_mixing, language, mixing, near_duplicates, quality, search, toxicity, warc
 from waferlens.llm.batches import small_batches
-from waferlens.llm.corpus import document_key, in_fold, read_corpus_table
+from waferlens.llm.corpus import in_fold, read_corpus_table
 from waferlens.llm.decontamination import find_contamination
 from waferlens.llm.licenses import scan_licenses
 from waferlens.llm.unigrams import score_unigrams
@@ -134,9 +134,9 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     training = docs.where(~held_out)
     with Scratch(spark) as store, short_lived_shuffles(spark), small_batches(spark):
         model = context_mixing.fit_context_model(training, store=store)
-        bits = context_mixing.bits_by_document(docs, model, "key")
+        bits = context_mixing.bits_by_text(docs, model, "key")
         model.frequent.destroy()
-        scored = score_unigrams(docs.withColumn("key", document_key()), training).join(bits, "key")
+        scored = score_unigrams(docs.withColumn("key", context_mixing.text_key()), training).join(bits, "key")
     score = (F.col("bits") * -math.log10(2)).alias("score")
     baseline = ["n_tokens", "n_known", "train_tokens", "base_score"]
     return scored.select("doc_id", held_out.alias("held_out"), *baseline, score, "bits_per_byte")

@@ -8,16 +8,15 @@ from __future__ import annotations
 
 import math
 from functools import partial
-from itertools import pairwise
+from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waferlens.llm.batches import count_words, map_texts, record, split_lowered_words
+from waferlens.llm.batches import count_words, map_texts, record, split_lowered_words, strings
 from waferlens.llm.corpus import document_key, spare_name, with_fields
 from waferlens.llm.shortlists import most_frequent
 from waferlens.session import Scratch
@@ -38,7 +37,8 @@ def score_unigrams(docs: DataFrame, training: DataFrame, broadcast_words: int =
         counts = scratch.materialize(count_words(training, split_lowered_words))
         n_ends = training.count()
         n_words, n_distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-        frequent = spark.sparkContext.broadcast(most_frequent(counts, broadcast_words).toArrow())
+        frequent = most_frequent(counts, broadcast_words).toArrow().to_pydict()
+        frequent = spark.sparkContext.broadcast(dict(zip(frequent["word"], frequent["n"])))
 
         look_up = partial(_look_up, frequent=frequent)
         found = map_texts(spark, lambda: look_up, _LOOKED_UP)
@@ -62,10 +62,10 @@ def score_unigrams(docs: DataFrame, training: DataFrame, broadcast_words: int =
     return with_fields(joined, F.col(fields)).drop(key, fields)
 
 
-def _look_up(texts: pa.Array, frequent: Broadcast[pa.Table]) -> pa.StructArray:
+def _look_up(texts: pa.Array, frequent: Broadcast[dict[str, int]]) -> pa.StructArray:
     words, offsets = split_lowered_words(texts)
     words = words.dictionary_encode()
-    counts = frequent.value["n"].take(pc.index_in(words.dictionary, frequent.value["word"])).fill_null(0).to_numpy()
+    counts = np.fromiter(map(frequent.value.get, strings(words.dictionary), repeat(0)), np.int64)
     log_counts = np.log10(counts + 1)[words.indices.to_numpy()]
     rare = np.flatnonzero(log_counts == 0)
     rare_offsets = np.searchsorted(rare, offsets)
