@@ -8,39 +8,48 @@ of the lexicon, and most words end in the dead state after a few letters.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from itertools import count, pairwise
 
 _MOST_STATES = 100_000
+_MOST_EDITS = 2
 
 
 def allowed_edits(term: str) -> int:
     """How many insertions, deletions, substitutions and swaps of neighbours still leave a term recognisable."""
-    return 0 if len(term) < 5 else 1 if len(term) < 9 else 2
+    return 0 if len(term) < 5 else 1 if len(term) < 9 else _MOST_EDITS
 
 
 class _Node:
-    """A trie node, with the term that ends here and the most edits that any term below allows."""
+    """A trie node, with the term that ends here and the most edits that any term below allows.
 
-    __slots__ = ("budget", "children", "term")
+    ``positions`` has one for each number of edits. States share these, so that the automaton stays small.
+    """
 
-    def __init__(self) -> None:
-        self.budget = 0
+    __slots__ = ("budget", "children", "positions", "previous_letter", "term")
+
+    def __init__(self, number: int, previous_letter: str) -> None:
+        self.budget, self.previous_letter = 0, previous_letter
         self.children: dict[str, _Node] = {}
+        self.positions = [(number, edits, self) for edits in range(_MOST_EDITS + 1)]
         self.term: str | None = None
 
 
-# A swap that is half read: the letter that has to come next, and the position that it then leads to.
-_Swap = tuple[str, _Node, int]
+# The node's number, by which positions are sorted, the edits spent, and the node.
+_Position = tuple[int, int, _Node]
 
 
 class _State:
-    """The fewest edits with which each node is reached, the moves found so far, and the match if a word ends here."""
+    """The fewest edits with which each node is reached, the moves found so far, and the match if a word ends here.
+
+    ``swaps`` are the positions whose last letter has just been read, and which are reached if the one before follows.
+    """
 
     __slots__ = ("match", "moves", "positions", "swaps")
 
-    def __init__(self, positions: frozenset[tuple[_Node, int]], swaps: frozenset[_Swap]):
+    def __init__(self, positions: tuple[_Position, ...], swaps: tuple[_Position, ...]):
         self.positions, self.swaps = positions, swaps
         self.moves: dict[str, _State] = {}
-        ends = [(edits, node.term) for node, edits in positions if node.term and edits <= allowed_edits(node.term)]
+        ends = [(edits, node.term) for _, edits, node in positions if node.term and edits <= allowed_edits(node.term)]
         self.match = min(ends, default=None)
 
 
@@ -48,16 +57,18 @@ class FuzzyLexicon:
     """Finds the nearest term within its ``allowed_edits``."""
 
     def __init__(self, terms: Iterable[str]):
-        self._root = _Node()
+        numbers = count()
+        self._root = _Node(next(numbers), "")
         self._alphabet: set[str] = set()
         for term in terms:
             path = [self._root]
-            for letter in term:
-                path.append(path[-1].children.setdefault(letter, _Node()))
+            for previous, letter in pairwise(["", *term]):
+                path.append(path[-1].children.setdefault(letter, _Node(next(numbers), previous)))
             for node in path:
                 node.budget = max(node.budget, allowed_edits(term))
             path[-1].term = term
             self._alphabet.update(term)
+        self._states: dict[tuple, _State] = {}
         self._forget_states()
 
     def nearest(self, word: str) -> tuple[int, str] | None:
@@ -72,35 +83,33 @@ class FuzzyLexicon:
         return state.match
 
     def _forget_states(self) -> None:
-        self._states: dict[frozenset, _State] = {}
+        self._states.clear()
         self._start = self._closure([(self._root, 0)])
 
     def _move(self, state: _State, letter: str) -> _State:
         # All letters that no term has act alike, and share one move.
         letter = letter if letter in self._alphabet else ""
         if letter not in state.moves:
-            reached = [(node, edits + 1) for node, edits in state.positions]
-            for node, edits in state.positions:
-                reached += [(child, edits + (label != letter)) for label, child in node.children.items()]
-            reached += [(node, edits) for awaited, node, edits in state.swaps if awaited == letter]
-            swaps = [
-                (label, beyond, edits + 1)
-                for node, edits in state.positions
-                for label, child in node.children.items()
-                if (beyond := child.children.get(letter)) and edits < beyond.budget
-            ]
+            reached, swaps = [(node, edits) for _, edits, node in state.swaps if node.previous_letter == letter], []
+            for _, edits, node in state.positions:
+                if letter in node.children:
+                    reached.append((node.children[letter], edits))
+                if edits < node.budget:
+                    reached += [(other, edits + 1) for other in (node, *node.children.values())]
+                    beyond = [child.children[letter] for child in node.children.values() if letter in child.children]
+                    swaps += [other.positions[edits + 1] for other in beyond if edits < other.budget]
             state.moves[letter] = self._closure(reached, swaps)
         return state.moves[letter]
 
-    def _closure(self, reached: list[tuple[_Node, int]], swaps: Iterable[_Swap] = ()) -> _State:
-        """The state of these positions and of those that leaving out letters of a term leads to."""
+    def _closure(self, reached: list[tuple[_Node, int]], swaps: Iterable[_Position] = ()) -> _State:
+        """The state of these nodes and of those that leaving out letters of a term leads to."""
         fewest: dict[_Node, int] = {}
         while reached:
             node, edits = reached.pop()
             if edits < fewest.get(node, node.budget + 1):
                 fewest[node] = edits
                 reached += [(child, edits + 1) for child in node.children.values() if edits < child.budget]
-        key = frozenset(fewest.items()), frozenset(swaps)
+        key = tuple(sorted(node.positions[edits] for node, edits in fewest.items())), tuple(sorted(swaps))
         if key not in self._states:
             self._states[key] = _State(*key)
         return self._states[key]
