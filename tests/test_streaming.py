@@ -131,6 +131,20 @@ def test_a_dead_link_is_tried_ever_more_rarely_but_never_given_up(spark, workspa
     assert results.read().where("hd_num = 'HK7001NEW' AND peg_class IS NOT NULL").count() == 1
 
 
+def test_a_failure_is_not_retried_within_its_own_turn(workspace, deliver, progress):
+    results = workspace.working_copy("stored_results", schemas.RESULT_KEY)
+    server, asked = ArchiveDownloader(workspace.read("url_bodies").where("false")), []
+
+    def download(urls):
+        asked.extend(row.url for row in urls.collect())
+        return server(urls)
+
+    for name in ("dot", "rgb"):
+        source = deliver([(name, awkward.link(name), awkward.day(2), "K7", awkward.day(2))], schemas.SOURCE_IMAGES)
+    classify(workspace, results, source, progress, download)
+    assert sorted(asked) == sorted(awkward.link(name) for name in ("dot", "rgb"))
+
+
 def test_a_retried_row_wins_late_and_each_new_cause_is_logged_after_expiry(spark, workspace, deliver, progress):
     results, bodies = workspace.working_copy("stored_results", schemas.RESULT_KEY), workspace.read("url_bodies")
     rows = [("H1", awkward.link(name), awkward.day(2), "K7", awkward.day(n)) for name, n in (("rgb", 1), ("dot", 2))]

@@ -114,8 +114,8 @@ class ClassifyStream:
             with Scratch(self._spark) as scratch:
                 contenders = scratch.materialize(self._contenders(events.where(kind.isin(_ARRIVED, DUE, ADMITTED))))
                 if not contenders.isEmpty():
-                    outcomes = self._outcomes_of(contenders, scratch).withColumn("run_date", F.lit(now.date()))
-                    self._outcomes.append(outcomes, once_as=batch)
+                    times = {"run_date": F.lit(now.date()), "tried_at": F.lit(self._last_tick["milliseconds"])}
+                    self._outcomes.append(self._outcomes_of(contenders, scratch).withColumns(times), once_as=batch)
         # While rows keep arriving the turn does not end, and the timers must not wait for the next one.
         if _ARRIVED in kinds and now - self._ticked_at > head_state.RETRY_PAUSE:
             self._tick()

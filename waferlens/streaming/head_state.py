@@ -30,7 +30,7 @@ from waferlens.session import ship_package
 EVENT = (
     f"kind string, {SERIAL} string, {LINK} string, {TAKEN} timestamp_ntz, insert_date timestamp_ntz, "
     "date_before timestamp_ntz, logits array<double>, run_date date, "
-    "status string, cause string, http_status int, detail string, attempts int, logged_cause string"
+    "status string, cause string, http_status int, detail string, attempts int, logged_cause string, tried_at bigint"
 )
 SCORED, CLAIM, FAILED = "scored", "claim", "failed"
 WINNER, ADMITTED, DUE, NEWS = "winner", "admitted", "due", "news"
@@ -95,15 +95,18 @@ def _wait_for_retry(failures: Iterable[dict], state: GroupState) -> Iterator[dic
         state.remove()
         yield waiting | {"kind": DUE}
         return
+    # The watermark that a key is shown lags behind the ticks, so a pause counted from it alone would end too soon.
+    tried_at = max(state.getCurrentWatermarkMs(), 1)
     for failure in failures:
         earlier = waiting or failure
         if failure.get("cause") != earlier.get("logged_cause") or not earlier["attempts"]:
             yield failure | {"kind": NEWS}
         attempts = max(failure["attempts"] + 1, earlier["attempts"])
         waiting = max(failure, earlier, key=_rank) | {"attempts": attempts, "logged_cause": failure.get("cause")}
+        tried_at = max(tried_at, failure.get("tried_at", 0))
     pause = RETRY_PAUSE * min(2 ** (waiting["attempts"] - 1) - 1, LONGEST_PAUSE // RETRY_PAUSE)
     state.update((json.dumps(waiting),))
-    state.setTimeoutTimestamp(max(state.getCurrentWatermarkMs(), 1) + pause // MILLISECOND)
+    state.setTimeoutTimestamp(tried_at + pause // MILLISECOND)
 
 
 def _held(state: GroupState) -> dict | None:
