@@ -14,7 +14,10 @@ from waferlens.sources.downloads import HostPolicy, HttpDownloader
 
 @pytest.fixture
 def servers(tmp_path):
-    """Stands in for the network. A link's last part lists its statuses, request by request; the last one stays."""
+    """Stands in for the network. A link's last part lists its statuses, request by request; the last one stays.
+
+    The status 0 stands for a timeout.
+    """
     journal = tmp_path / "requests"
 
     class Recording(requests.adapters.BaseAdapter):
@@ -31,6 +34,8 @@ def servers(tmp_path):
             time.sleep(0.01)
             with journal.open("a") as stream:
                 stream.write(f"{began} {time.monotonic()} {request.url}\n")
+            if not response.status_code:
+                raise requests.Timeout()
             return response
 
         def close(self):
@@ -120,6 +125,19 @@ def test_a_busy_host_gets_pauses_and_holds_up_no_other(spark, servers):
     assert len(servers.requests_for("down")) == 3 + 9
 
 
+@pytest.mark.parametrize("rest_seconds, requests_made", [(0, 20), (1e-9, 20), (600, 3)], ids=["none", "over", "long"])
+def test_a_silent_host_is_given_a_rest_and_every_link_still_gets_its_row(spark, servers, rest_seconds, requests_made):
+    statuses = {"silent": [0] * 20, "flaky": [0, 0] + [200] * 18}
+    links = [f"https://{host}.example/{n}/{code}" for host, codes in statuses.items() for n, code in enumerate(codes)]
+    policy = HostPolicy(connections=1, attempts=3, rest_seconds=rest_seconds)
+    urls = frame(spark, [(link,) for link in links], "url string")
+    rows = HttpDownloader(1, new_session=servers, hosts=policy)(urls).collect()
+    expected = [(link, *(("no_response", "timeout") if link.endswith("/0") else ("ok", None))) for link in links]
+    assert_same_rows([(row.url, row.status, row.cause) for row in rows], expected)
+    assert len(servers.requests_for("silent")) == requests_made
+    assert sum("Not requested" in (row.detail or "") for row in rows) == 20 - requests_made
+
+
 def test_a_pause_is_what_the_server_asks_for_within_bounds():
     headers = ["", "soon", "0", "7", "86400", formatdate(time.time() + 30, usegmt=True), formatdate(0, usegmt=True)]
     assert [HostPolicy().pause(3, header) for header in headers] == [2, 2, 2, 7, 60, pytest.approx(30, abs=2), 2]

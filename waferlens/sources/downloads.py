@@ -75,6 +75,14 @@ class _Answer(NamedTuple):
     detail: str | None = None
 
 
+class _Silence(NamedTuple):
+    """How many links in a row got no answer, the failure of the last, and until when no other is tried."""
+
+    links: int = 0
+    last: _Answer | None = None
+    rests_until: float = 0.0
+
+
 @dataclass(frozen=True)
 class HostPolicy:
     """How hard the whole cluster may press one server.
@@ -83,6 +91,10 @@ class HostPolicy:
     lower case. A lane lies in one task and has one request open at a time. If the server answers 429 or 503, the lane
     waits as long as it asks, or else for a pause that doubles, but never beyond ``longest_pause`` seconds. A link gets
     so many ``attempts``.
+
+    A server that has gone silent costs a whole timeout for every link, which for a million links is weeks. Given
+    ``rest_seconds``, a lane that got no answer for ``attempts`` links in a row rests that long and then tries one link
+    again. Those that it meets meanwhile fail at once with the same cause, so their heads stay pending.
     """
 
     connections: int = 8
@@ -90,6 +102,7 @@ class HostPolicy:
     attempts: int = 4
     first_pause: float = 0.5
     longest_pause: float = 60.0
+    rest_seconds: float = 0.0
 
     def __post_init__(self):
         if min(self.connections, self.attempts, *self.by_host.values()) < 1:
@@ -164,6 +177,7 @@ class _Lanes:
         self._session = session
         self._pool = pool
         self._down: set[int] = set()
+        self._silences: dict[int, _Silence] = {}
 
     def answers(self, rows: pa.RecordBatch) -> Iterator[tuple[int, _Answer]]:
         """Each row's place and answer as it comes in. The lanes take turns, so a slow host holds up only its own."""
@@ -175,7 +189,7 @@ class _Lanes:
             while idle and len(running) < self._settings.threads:
                 lane = idle.popleft()
                 place, url = waiting[lane].popleft()
-                running[self._pool.submit(self._download, lane, url)] = lane, place
+                running[self._pool.submit(self._download_unless_resting, lane, url)] = lane, place
             for request in wait(running, return_when=FIRST_COMPLETED).done:
                 lane, place = running.pop(request)
                 if waiting[lane]:
@@ -195,6 +209,17 @@ class _Lanes:
             time.sleep(policy.pause(attempt, response.headers.get("Retry-After", "").strip()))
         return response
 
+    def _download_unless_resting(self, lane: int, url: str) -> _Answer:
+        policy, silence = self._settings.hosts, self._silences.get(lane, _Silence())
+        if silence.links >= policy.attempts and time.monotonic() < silence.rests_until:
+            return silence.last._replace(detail=f"Not requested, as the server had gone silent: {silence.last.detail}")
+        answer = self._download(lane, url)
+        if answer.cause in (TIMEOUT, CONNECTION_ERROR):
+            self._silences[lane] = _Silence(silence.links + 1, answer, time.monotonic() + policy.rest_seconds)
+        else:
+            self._silences.pop(lane, None)
+        return answer
+
     def _download(self, lane: int, url: str) -> _Answer:
         try:
             response = self._get(lane, url)
