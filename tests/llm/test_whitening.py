@@ -8,7 +8,7 @@ from tests.support.tables import frame, records
 from waferlens.llm import queries
 from waferlens.llm.corpus import SCHEMAS
 from waferlens.llm.lanczos import leading_singular_vectors
-from waferlens.llm.whitening import fit_whitening, whiten
+from waferlens.llm.whitening import fit_whitening, load_whitening, save_whitening, whiten
 
 VECTORS = "vec_id bigint, embedding array<double>"
 CROWD = np.linspace(1.1, 0.9, 50).tolist()
@@ -90,3 +90,19 @@ def test_a_deviation_beyond_64_bits_is_null(spark, tmp_path):
     rows = sorted(queries.whitened_vectors(spark, write_table(table, tmp_path, "embeddings")).collect())
     assert [row.deviation for row in rows] == [None, 0, None]
     assert [row.whitened for row in rows] == pytest.approx([-(1.5**0.5), 0, 1.5**0.5])
+
+
+@pytest.mark.parametrize(
+    "vectors, number",
+    [([[0.1, 2.0], [1e-7, 0.3], [5.0]], "double"), ([[2**62, 1], [2**62 + 2**40 + 1, 5]], "bigint"), ([], "double")],
+    ids=["fractions", "sums beyond 64 bits", "no rows"],
+)
+def test_a_saved_model_whitens_exactly_as_before(spark, tmp_path, vectors, number):
+    table = frame(spark, list(enumerate(vectors)), f"vec_id bigint, embedding array<{number}>")
+    with pytest.raises(FileNotFoundError):
+        load_whitening(spark, str(tmp_path))
+    model = fit_whitening(table, components=2)
+    save_whitening(spark, model, str(tmp_path))
+    loaded = load_whitening(spark, str(tmp_path))
+    np.testing.assert_equal(vars(loaded), vars(model))
+    assert whiten(table, loaded).collect() == whiten(table, model).collect()

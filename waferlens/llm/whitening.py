@@ -7,23 +7,28 @@ only vectors of the embeddings' width ever leave the executors.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from decimal import Decimal
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waferlens.llm.batches import sum_of_batches
 from waferlens.llm.lanczos import leading_singular_vectors
 from waferlens.llm.vectors import as_matrix, is_finite_vector, number_type
 from waferlens.session import Scratch, ship_package
+from waferlens.sources.tables import ParquetTable, small_table
 
 # A block of so many numbers stays in the processor's cache through all the products of a pass.
 _BLOCK_ENTRIES = 1 << 16
 # Deviations below these shares of the whole spread, or of the mean's length, are rounding errors.
 _NOISE_OF_SPREAD, _NOISE_OF_MEAN = 1e-12, 1e-15
+_SAVED = (
+    "count bigint, sums array<string>, is_exact boolean, components array<double>, deviations array<double>, "
+    "total_variance double, identity_error double"
+)
 
 
 @dataclass(frozen=True)
@@ -107,6 +112,25 @@ def whiten(rows: DataFrame, model: Whitening) -> DataFrame:
     return rows.withColumn("whitened", F.arrow_udf(project, "array<double>").asNondeterministic()(usable))
 
 
+def save_whitening(spark: SparkSession, model: Whitening, location: str) -> None:
+    """Store the model, so that later queries are whitened just as their corpus was. A failed save changes nothing."""
+    row = asdict(model) | {
+        "sums": [str(total) for total in model.sums],
+        "is_exact": any(isinstance(total, Decimal) for total in model.sums),
+        "components": model.components.ravel().tolist(),
+        "deviations": model.deviations.tolist(),
+    }
+    ParquetTable(spark, location, _SAVED).replace(small_table(spark, [row], _SAVED))
+
+
+def load_whitening(spark: SparkSession, location: str) -> Whitening:
+    """The model that was last saved at ``location``."""
+    row = ParquetTable(spark, location).read().first()
+    sums = tuple(map(Decimal if row.is_exact else float, row.sums))
+    components = np.reshape(row.components, (len(row.deviations), len(sums)))
+    return Whitening(row["count"], sums, components, np.array(row.deviations), row.total_variance, row.identity_error)
+
+
 def _mean(sums: tuple[Decimal | float, ...], count: int) -> np.ndarray:
     return np.array([float(total / count) for total in sums])
 
