@@ -13,7 +13,7 @@ from tests.llm.support import ODD_TEXTS, documents, odd_rows, plan_of, prose
 from tests.support.tables import assert_same_rows, frame
 from waferlens.llm import queries, window_set
 from waferlens.llm.corpus import SCHEMAS
-from waferlens.llm.decontamination import drop_contaminated, find_contamination, remove_spans
+from waferlens.llm.decontamination import drop_contaminated, find_contamination, leaked_items, remove_spans
 from waferlens.llm.window_set import WindowSet
 
 FOUND = ["doc_id", "n_words", "n_hit", "spans", "items"]
@@ -99,3 +99,14 @@ def test_the_sample_documents_against_sql(spark, sample_dir):
     rows = queries.document_contamination(spark, sample_dir).collect()
     assert any(row.contaminated for row in rows)
     assert_same_rows(rows, run_corpus_sql(sample_dir, queries.DOCUMENT_CONTAMINATION_SQL))
+
+
+@pytest.mark.parametrize("part_bytes", [1 << 20, 100], ids=["one broadcast", "several"])
+def test_each_item_is_reported_with_the_documents_that_quote_it(spark, part_bytes):
+    items = [(1, QUESTION), (1, "old town"), (2, "Old town"), (3, "never quoted"), (4, None), (None, "rivers")]
+    rows = [(7, QUESTION, 0), (7, QUESTION, 0), (5, "an OLD, town", 0), (None, "old town", 0), (2, None, 0)]
+    docs, items = frame(spark, rows, "doc_id bigint, text string, item_id int"), benchmark(spark, items)
+    expected = [(1, 4, 5), (2, 4, 5), (3, 0, None), (4, 0, None)]
+    assert_same_rows(leaked_items(docs, items, part_bytes=part_bytes), expected)
+    assert_same_rows(leaked_items(docs.limit(0), items), [(n, 0, None) for n in (1, 2, 3, 4)])
+    assert leaked_items(docs, items.limit(0)).collect() == []

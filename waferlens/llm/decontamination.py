@@ -78,6 +78,21 @@ def remove_spans(
     return cut.where(is_clean | F.col("text").rlike(r"\S")).drop(found, piece, data)
 
 
+def leaked_items(
+    docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, part_bytes: int = PART_BYTES
+) -> DataFrame:
+    """For each ``item_id``, the ``n_documents`` that hold any of its windows, and the least ``doc_id`` among them.
+
+    Where a model has already seen the corpus, the items with 0 are those that it can still be measured on. Items
+    without an id are left out, and repeated rows of ``docs`` count again. Each task adds up its own hits, so an item
+    that most documents quote is no hot key.
+    """
+    found = find_contamination(docs.select("doc_id", "text"), benchmark, window_words, part_bytes)
+    hits = found.select(F.explode("items").alias("item_id"), "doc_id", F.lit(True).alias("hit"))
+    listed = hits.unionByName(benchmark.select("item_id").dropna(), allowMissingColumns=True)
+    return listed.groupBy("item_id").agg(F.count("hit").alias("n_documents"), F.min("doc_id").alias("doc_id"))
+
+
 def _scan(docs: DataFrame, benchmark: DataFrame, found: str, window_words: int, part_bytes: int) -> DataFrame:
     """Add the result of ``WindowSet.scan`` for the whole benchmark as the column ``found``."""
     if min(window_words, part_bytes) < 1:
