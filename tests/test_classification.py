@@ -1,6 +1,7 @@
 from dataclasses import replace
 from datetime import datetime, timedelta
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -55,6 +56,14 @@ def test_listed_heads(spark, data_dir):
     assert_same_rows(classification.classify_listed_heads(spark, data_dir), tagged(written, stored))
 
 
+def test_wafers_are_judged_anew_after_their_verdicts_are_withdrawn(spark, data_dir):
+    stored, wafers = by_hand.stored_results(data_dir), ("K7", "B2", "07")
+    cleared = dict.fromkeys(["peg_class", "probability_intact", "probability_deformation"])
+    stored |= {key: SimpleNamespace(**vars(row) | cleared) for key, row in stored.items() if row.wafercode in wafers}
+    written = by_hand.hourly_run(data_dir, stored, lambda row: row.wafercode in wafers)
+    assert_same_rows(classification.reclassify_wafers(spark, data_dir), as_rows(stored | written))
+
+
 def test_listed_wafers(spark, data_dir):
     stored = by_hand.stored_results(data_dir)
     written = by_hand.hourly_run(data_dir, stored, lambda row: row.wafercode in ("K7", "B2", "07"))

@@ -106,6 +106,22 @@ def test_merge_a_feed(spark, run, awkward_dir, tmp_path):
     assert_matches_sql(merged, awkward_dir, merges.UPSERT_SKIP_UPDATE_DATE_SQL)
 
 
+def test_merge_into_balanced_partitions_and_purge(spark, run, sample_dir, tmp_path):
+    inputs = {"feed": f"{sample_dir}/measurement_feed.parquet", "initial": f"{sample_dir}/measurements.parquet"}
+    run("merge", table=tmp_path / "table", quarantine=tmp_path / "quarantine", buckets=30, **inputs)
+    main_group = spark.read.parquet(str(tmp_path / "table")).where("sbr_group = 'RQ-MAIN'")
+    assert main_group.select("key_bucket").distinct().count() > 1
+    run("purge", table=tmp_path / "table", where="last_update_date < '2024-01-01'")
+    assert_matches_sql(ParquetTable(spark, str(tmp_path / "table")).read(), sample_dir, merges.UPSERT_AND_PURGE_SQL)
+
+
+def test_withdraw_verdicts(spark, run, awkward_dir, tmp_path):
+    results = ParquetTable(spark, str(tmp_path / "results"), schemas.RESULTS, schemas.RESULT_KEY)
+    results.replace(read_table(spark, awkward_dir, "stored_results"))
+    run("withdraw", results=tmp_path / "results", where="wafercode IN ('K7', 'B2', '07')")
+    assert_matches_sql(results.read(), awkward_dir, merges.UPDATE_BY_PREDICATE_SQL)
+
+
 def test_classify_wafers_in_a_database(spark, run, classify_options, awkward_dir, tmp_path):
     url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
     # The user and password are made up for the test.

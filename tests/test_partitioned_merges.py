@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.support.plans import plan_of
 from tests.support.tables import assert_same_rows, frame
 from waferlens.operators import merge
+from waferlens.session import known_bytes
 from waferlens.sources.tables import ParquetTable, Partitioning
 
 SCHEMA = "hd_num string, value int"
@@ -52,6 +53,44 @@ def test_updates_and_deletes_rewrite_only_their_partitions(spark, tmp_path):
     assert_same_rows(table.read(), [("HK7001-1", 1), ("HC3001", 0)])
 
 
+def test_conditional_changes_rewrite_only_the_partitions_with_a_match(spark, tmp_path):
+    table = ParquetTable(spark, str(tmp_path), SCHEMA, ["hd_num"], None, Partitioning.usual(["hd_num"], 1000))
+    table.replace(frame(spark, [("HK7001-1", 1), ("HK7001-2", None), ("HB2001-1", 2), ("HC3001", None)], SCHEMA))
+    table.update_where(F.col("value") == 1, {"value": F.col("value") + 10})
+    table.delete_where(F.col("value") < 5)
+    table.delete_where(F.col("value") > 99)
+    table.update_where(F.col("value") > 99, {"value": 0})
+    assert [len(partitions) for partitions in versions(tmp_path)] == [3, 1, 0]
+    assert_same_rows(table.read(), [("HK7001-1", 11), ("HK7001-2", None), ("HC3001", None)])
+    for opened in (table, ParquetTable(spark, str(tmp_path))):
+        with pytest.raises(ValueError, match="keys"):
+            opened.update_where(F.lit(True), {"HD_NUM": "HC3001-2"})
+
+
+@pytest.mark.parametrize("asked_for", [True, False], ids=["on request", "for a large table"])
+def test_a_change_to_one_drive_of_a_crowded_group_rewrites_only_a_piece_of_it(spark, tmp_path, monkeypatch, asked_for):
+    group = "CASE WHEN id < 30000 THEN 'it''s main' WHEN id < 40000 THEN 'second' ELSE string(id div 100) END"
+    keys, location = ["test_group", "drive", "head"], tmp_path / "table"
+    rows = spark.range(60_000).selectExpr(f"{group} AS test_group", "id div 4 AS drive", "id % 4 AS head", "0 AS value")
+    monkeypatch.setattr("waferlens.sources.tables._BUCKET_BYTES", known_bytes(rows) // 32)
+    partitioning = Partitioning.usual(keys, 32).balanced(rows, keys) if asked_for else None
+    ParquetTable(spark, str(location), None, keys, rows, partitioning).replace(rows)
+
+    table = ParquetTable(spark, str(location), keys=keys)
+    table.upsert(rows.where("drive = 7").withColumn("value", F.lit(1)))
+    rewritten = spark.read.parquet(str(max(location.iterdir())))
+    assert len(versions(location)[1]) == 1 and rewritten.count() < 10_000
+    assert tuple(table.read().agg(F.count("*"), F.sum("value")).first()) == (60_000, 4)
+    stored = spark.read.parquet(str(min(location.iterdir()))).groupBy("test_group")
+    cut = stored.agg(F.count_distinct("key_bucket").alias("pieces")).where("pieces > 1")
+    assert {row.test_group for row in cut.collect()} == {rows.first().test_group, "second"}
+
+
+def test_even_and_empty_tables_need_no_balancing(spark):
+    by_lot, heads = Partitioning.usual(["hd_num"], 16), spark.range(1000).selectExpr(f"{SERIAL} AS hd_num")
+    assert by_lot.balanced(heads, ["hd_num"]) == by_lot.balanced(heads.limit(0), ["hd_num"]) == by_lot
+
+
 def test_a_table_keeps_its_partitioning_until_it_is_written_whole(spark, tmp_path):
     def opened(buckets=None):
         return ParquetTable(spark, str(tmp_path), SCHEMA, ["hd_num"], None, buckets and Partitioning("hd_num", buckets))

@@ -33,7 +33,7 @@ from waferlens.sources import checkpoints, folders, manifests
 from waferlens.sources.database import Database
 from waferlens.sources.downloads import ArchiveDownloader, HostPolicy, HttpDownloader
 from waferlens.sources.picture_stores import BucketedStore
-from waferlens.sources.tables import KeyedTable, Log, ParquetLog, ParquetTable, Partitioning
+from waferlens.sources.tables import KeyedTable, Log, ParquetLog, ParquetTable, Partitioning, Versions
 from waferlens.streaming.batches import arriving_rows
 from waferlens.streaming.classify import ClassifyStream
 from waferlens.vision.models import Classifier, OnnxClassifier
@@ -149,6 +149,15 @@ class _Commands:
         policy, quarantine = measurements.POLICIES[self.options.policy], self._log(self.options.quarantine, feed.schema)
         measurements.merge_feed(feed, self._measurements(feed, policy), quarantine, policy)
 
+    def withdraw(self) -> None:
+        """Clear the verdicts that meet a condition, so that their heads are pending again."""
+        results = ParquetTable(self.spark, self.options.results, keys=schemas.RESULT_KEY)
+        results.update_where(F.expr(self.options.where), classify.NO_VERDICT)
+
+    def purge(self) -> None:
+        """Delete the rows of a Parquet table that meet a condition."""
+        ParquetTable(self.spark, self.options.table).delete_where(F.expr(self.options.where))
+
     def _once_or_repeatedly(self, run: Callable[[datetime | None], object]) -> None:
         if self.options.every:
             repeat(self.spark, run, self.error_log, self.options.command, every(self.options.every))
@@ -175,6 +184,8 @@ class _Commands:
         self, location: str, schema: str | None, keys: Sequence[str], initial: DataFrame | None
     ) -> ParquetTable:
         partitioning = Partitioning.usual(keys, self.options.buckets) if self.options.buckets else None
+        if partitioning and initial is not None and not Versions(self.spark, location).complete():
+            partitioning = partitioning.balanced(initial, keys)
         return ParquetTable(self.spark, location, schema, keys, initial, partitioning)
 
     def _measurements(self, feed: DataFrame, policy: measurements.MergePolicy) -> KeyedTable:
@@ -283,6 +294,12 @@ def _parser() -> ArgumentParser:
     _add_buckets_option(merge)
     merge.add_argument("--quarantine", required=True, help="the table for rows with a null key")
     merge.add_argument("--policy", choices=measurements.POLICIES, default="warehouse")
+
+    withdraw, purge = command(_Commands.withdraw), command(_Commands.purge)
+    withdraw.add_argument("--results", required=True, help="the results table")
+    purge.add_argument("--table", required=True, help="a table of results or measurements")
+    for conditional in (withdraw, purge):
+        conditional.add_argument("--where", required=True, help="a condition in Spark SQL")
     return parser
 
 

@@ -60,6 +60,22 @@ def incremental_classify(
     return job.results.read()
 
 
+def reclassify_wafers(
+    spark: SparkSession, data_dir: str, wafers: Sequence[str] = WAFERS, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Withdraw the verdicts of some wafers, as after a faulty model, judge them anew, and return the whole table.
+
+    The table is partitioned by lot, and both steps rewrite only the partitions that they change. A head whose picture
+    is gone is left without a verdict.
+    """
+    workspace = Workspace(spark, data_dir)
+    results = workspace.partitioned_copy("stored_results", RESULT_KEY)
+    results.update_where(F.col("wafercode").isin(list(wafers)), classify.NO_VERDICT)
+    if wafers:
+        classify_job(workspace, results).run(workspace.read("source_images"), run_time, Scope(wafers=wafers))
+    return results.read()
+
+
 def classify_first_run(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Backfill: create the results table and classify the whole source into it."""
     workspace = Workspace(spark, data_dir)

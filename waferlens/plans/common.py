@@ -14,7 +14,7 @@ from waferlens.session import Scratch
 from waferlens.sources.checkpoints import registered_head
 from waferlens.sources.downloads import ArchiveDownloader
 from waferlens.sources.picture_stores import BucketedStore
-from waferlens.sources.tables import ParquetLog, ParquetTable, read_table
+from waferlens.sources.tables import ParquetLog, ParquetTable, Partitioning, read_table, usual_buckets
 from waferlens.vision.models import LinearHead
 
 RUN_TIME = datetime(2025, 3, 1)
@@ -58,6 +58,14 @@ class Workspace:
         """An output table that starts out as a standard table."""
         return self.table(name, schemas.BY_TABLE[name], keys, initial=self.read(name), **options)
 
+    def partitioned_copy(self, name: str, keys: Sequence[str]) -> ParquetTable:
+        """A standard table written into even partitions, of which each later change reads and writes only its own."""
+        rows = self.read(name)
+        partitioning = Partitioning.usual(keys, usual_buckets(rows)).balanced(rows, keys)
+        table = self.table(name, rows.schema, keys, partitioning=partitioning)
+        table.replace(rows)
+        return table
+
     def log(self, name: str = "error_log", schema: str = schemas.ERROR_LOG) -> ParquetLog:
         """An output log, by default the error log."""
         return ParquetLog(self.spark, self.scratch.path(name), schema)

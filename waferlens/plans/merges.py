@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from waferlens import schemas
 from waferlens.functions.dates import timestamp
 from waferlens.jobs import measurements
+from waferlens.jobs.classify import NO_VERDICT
 from waferlens.jobs.measurements import FEED_ORDER, MergePolicy
 from waferlens.operators import merge, quality
 from waferlens.operators.columns import as_text
@@ -19,7 +20,6 @@ from waferlens.plans.selection import LISTED_HEADS_SQL
 from waferlens.schemas import MEASUREMENT_KEY, RESULT_KEY, SERIAL
 from waferlens.sources.tables import read_table
 
-NO_VERDICT = {"peg_class": None, "probability_deformation": None, "probability_intact": None}
 PURGE_BEFORE = datetime(2024, 1, 1)
 
 KEYED_FEED_SQL = """
@@ -179,6 +179,21 @@ def delete_by_predicate(spark: SparkSession, data_dir: str, condition: Column |
 DELETE_BY_PREDICATE_SQL = "FROM measurements WHERE last_update_date IS NULL OR last_update_date >= '2024-01-01'"
 
 
+def upsert_and_purge(spark: SparkSession, data_dir: str, before: datetime = PURGE_BEFORE) -> DataFrame:
+    """A night's upkeep of the partitioned warehouse table: merge the feed, then purge what is out of date."""
+    workspace = Workspace(spark, data_dir)
+    table = workspace.partitioned_copy("measurements", MEASUREMENT_KEY)
+    quarantine = workspace.log("quarantine", schemas.MEASUREMENT_FEED)
+    measurements.merge_feed(workspace.read("measurement_feed"), table, quarantine)
+    table.delete_where(F.col("last_update_date") < timestamp(before))
+    return table.read()
+
+
+UPSERT_AND_PURGE_SQL = f"""
+FROM ({UPSERT_COMPOSITE_SQL}) WHERE last_update_date IS NULL OR last_update_date >= '2024-01-01'
+"""
+
+
 def _merged(spark: SparkSession, data_dir: str, policy: MergePolicy) -> DataFrame:
     workspace = Workspace(spark, data_dir)
     stored = as_text(workspace.read("measurements")) if policy.as_text else workspace.read("measurements")

@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Protocol
 
@@ -87,6 +87,11 @@ def unmarked_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.option(_MARK_SUCCESS, "false")
 
 
+def usual_buckets(rows: DataFrame) -> int:
+    """A bucket for each core or, if that gives more, for each gigabyte."""
+    return max(known_bytes(rows) // _BUCKET_BYTES, rows.sparkSession.sparkContext.defaultParallelism)
+
+
 class Versions:
     """The numbered subfolders of a location, one for each write to it."""
 
@@ -146,6 +151,24 @@ class Partitioning:
         is_serial = keys[0] in (schemas.SERIAL, *schemas.RESULT_KEY)
         return cls(f"substring(`{keys[0]}`, 2, 5)" if is_serial else f"`{keys[0]}`", buckets)
 
+    def balanced(self, rows: DataFrame, keys: Sequence[str]) -> Partitioning:
+        """The same, but a lot or group that would fill over two buckets of ``rows`` is cut into pieces of about one.
+
+        Otherwise a change to one drive of the main test group would rewrite that whole group. The cut is by the first
+        two key columns, so a drive stays together. There are fewer such groups than buckets, and only their hashes
+        are collected.
+        """
+        group, total = f"xxhash64(string({self.by}))", max(rows.count(), 1)
+        filled = F.count("*") * float(self.buckets) / total
+        crowded = rows.groupBy(F.expr(group).alias("group")).agg(filled.alias("filled")).where("filled > 2")
+        by_size = crowded.groupBy(F.ceil(F.log2("filled"))).agg(F.sort_array(F.collect_list("group"))).collect()
+        if not by_size:
+            return self
+        cases = [f"WHEN {group} IN ({', '.join(map(str, some))}) THEN {2**size}" for size, some in sorted(by_size)]
+        within = ", ".join(f"string(`{key}`)" for key in keys[:2])
+        piece = f"pmod(xxhash64({within}), CASE {' '.join(cases)} END)"
+        return Partitioning(f"concat_ws('/', string({self.by}), string({piece}))", self.buckets)
+
     def bucket(self) -> Column:
         """The bucket of a row."""
         return F.pmod(F.hash(F.expr(self.by).cast("string")), self.buckets).alias(BUCKET)
@@ -160,7 +183,8 @@ class ParquetTable:
     A table with ``keys`` is ordinary Parquet, partitioned by key bucket. A merge reads the partitions of its keys and
     writes those anew, and a reader takes each partition from the newest version that has it. ``partitioning`` applies
     whenever the table is written whole. Without it the table keeps the one it has, and a new table gets the usual
-    one, with a bucket for each core or, if that gives more, for each gigabyte of ``initial``.
+    one, with a bucket for each core or, if that gives more, for each gigabyte of ``initial``. From a gigabyte on, it
+    is also `Partitioning.balanced`.
 
     Changes are read once to find their partitions and again to be merged, and must give the same rows both times. So
     write down those from a live source first, as with `session.Scratch.materialize`.
@@ -217,6 +241,16 @@ class ParquetTable:
         """Apply `merge.delete_keys`."""
         self._rewrite(merge.delete_keys(self._partitions_of(unwanted), unwanted, self.keys), removed=unwanted)
 
+    def update_where(self, condition: Column, values: Mapping[str, object]) -> None:
+        """Apply `merge.update_where` to the partitions that hold a match. A row's key cannot be set."""
+        if not self.keys or {name.lower() for name in values} & {key.lower() for key in self.keys}:
+            raise ValueError("An update needs to know the table's keys, and must leave them as they are")
+        self._change_where(condition, lambda rows: merge.update_where(rows, condition, values))
+
+    def delete_where(self, condition: Column) -> None:
+        """Apply `merge.delete_where` to the partitions that hold a match."""
+        self._change_where(condition, lambda rows: merge.delete_where(rows, condition))
+
     def put(self, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Store whole rows under their keys, nulls included, and drop the keys in ``removed``. No key may repeat."""
         rows = rows.to(self._schema)
@@ -241,8 +275,10 @@ class ParquetTable:
         return self._initial.schema
 
     def _usual_partitioning(self) -> Partitioning:
-        by_size = 0 if self._initial is None else known_bytes(self._initial) // _BUCKET_BYTES
-        return Partitioning.usual(self.keys, max(by_size, self._spark.sparkContext.defaultParallelism))
+        if self._initial is None:
+            return Partitioning.usual(self.keys, self._spark.sparkContext.defaultParallelism)
+        usual = Partitioning.usual(self.keys, usual_buckets(self._initial))
+        return usual if known_bytes(self._initial) < _BUCKET_BYTES else usual.balanced(self._initial, self.keys)
 
     def _stored_partitioning(self) -> Partitioning | None:
         versions = self._versions.complete()
@@ -287,6 +323,14 @@ class ParquetTable:
         shrunk = [] if removed is None else [bucket for (bucket,) in self._buckets_of(removed, partitioning).collect()]
         self._write_partitions(partitions, partitioning, replaced=shrunk)
 
+    def _change_where(self, condition: Column, change: Callable[[DataFrame], DataFrame]) -> None:
+        """The search for matches reads only the condition's columns, and Parquet's statistics can spare it those."""
+        partitioning, rows = self._stored_partitioning(), self._scan()
+        if not partitioning:
+            self.replace(change(rows))
+        elif touched := [bucket for (bucket,) in rows.where(condition).select(BUCKET).distinct().collect()]:
+            self._write_partitions(change(rows.where(F.col(BUCKET).isin(touched)).drop(BUCKET)), partitioning, touched)
+
     def _write_partitions(self, rows: DataFrame, partitioning: Partitioning, replaced: Collection[int]) -> None:
         """A ``replaced`` bucket that is left without rows gets an empty folder, which hides its older ones."""
         folder = self._versions.next()
