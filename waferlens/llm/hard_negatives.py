@@ -23,6 +23,9 @@ from waferlens.llm.batches import offsets_of, record
 from waferlens.llm.vectors import as_matrix, inner_products, is_finite_vector, merge_in_tree, number_type, tiles
 from waferlens.session import Scratch, ship_package
 
+# So many rows of a shard set the score that its others must reach. The number changes the work, and never a result.
+_PACEMAKERS = 1024
+
 
 @dataclass(frozen=True)
 class MiningRule:
@@ -134,26 +137,47 @@ def _select_in_tile(block: pa.Table, shard: pa.Table, k: int, same_label: bool)
     limits = as_matrix(block["limits"], least_width=n_limits.max(initial=1) + 1)
     nothing = -np.inf if limits.dtype.kind == "f" else np.iinfo(np.int64).min
     limits[np.arange(limits.shape[1]) >= n_limits[:, None]] = nothing
+    last_limits = limits[np.arange(len(limits)), n_limits - 1]
 
     found = []
     for strip, scores in inner_products(block["embedding"], shard["embedding"]):
-        scores[((anchor_labels[strip, None] == labels) != same_label) | (anchor_ids[strip, None] == ids)] = nothing
+        is_eligible = ((anchor_labels[strip, None] == labels) == same_label) & (anchor_ids[strip, None] != ids)
+        is_eligible &= scores <= limits[strip, :1]
+        scores, scored_ids = _contenders(scores, is_eligible, ids, last_limits[strip], k, nothing)
         for slot in range(limits.shape[1] - 1):
             inside = (scores <= limits[strip, slot, None]) & (scores > limits[strip, slot + 1, None])
-            best = _take_highest(np.where(inside, scores, nothing), ids, k, nothing)
+            best = _take_highest(np.where(inside, scores, nothing), scored_ids, k, nothing)
             found.append(pa.table({"vec_id": anchor_ids[strip], "slot": np.full(len(best), slot), "best": best}))
     lists = pa.concat_tables(found)
     return lists.filter(pc.greater(pc.list_value_length(lists["best"]), 0))
 
 
+def _contenders(
+    scores: np.ndarray, is_eligible: np.ndarray, ids: np.ndarray, last_limits: np.ndarray, k: int, nothing: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per anchor, the eligible scores that may enter a list, moved to the left in order, and their ids.
+
+    Any ``k`` rows of the last slot rule out all lower scores, since the other slots lie above it.
+    """
+    first = scores[:, :_PACEMAKERS]
+    in_last_slot = np.where(is_eligible[:, :_PACEMAKERS] & (first <= last_limits[:, None]), first, nothing)
+    to_reach = np.partition(in_last_slot, -k, axis=1)[:, -k, None] if first.shape[1] >= k else nothing
+    rows, columns = np.divmod(np.flatnonzero(is_eligible & (scores >= to_reach)), max(len(ids), 1))
+    counts = np.bincount(rows, minlength=len(scores))
+    is_used = np.arange(counts.max(initial=0)) < counts[:, None]
+    packed, packed_ids = np.full(is_used.shape, nothing, scores.dtype), np.zeros(is_used.shape, np.int64)
+    packed[is_used], packed_ids[is_used] = scores[rows, columns], ids[columns]
+    return packed, packed_ids
+
+
 def _take_highest(scores: np.ndarray, ids: np.ndarray, k: int, nothing: float) -> pa.ListArray:
     """Per row, its ``k`` highest scores above ``nothing``, which are overwritten. Of equal ones the first is taken."""
     rows = np.arange(len(scores))
-    columns = np.empty((len(rows), min(k, len(ids))), np.int64)
+    columns = np.empty((len(rows), min(k, scores.shape[1])), np.int64)
     highest = np.empty(columns.shape, scores.dtype)
     for place in range(columns.shape[1]):
         columns[:, place] = column = scores.argmax(axis=1)
         highest[:, place], scores[rows, column] = scores[rows, column], nothing
     is_found = highest > nothing
-    entries = record(cost=-highest[is_found], vec_id=ids[columns[is_found]])
+    entries = record(cost=-highest[is_found], vec_id=ids[rows[:, None], columns][is_found])
     return pa.ListArray.from_arrays(offsets_of(is_found.sum(axis=1)), entries)
