@@ -200,7 +200,8 @@ class _Commands:
     def _downloader(self) -> Downloader:
         if self.options.archive:
             return ArchiveDownloader(self.spark.read.schema(schemas.URL_BODIES).parquet(self.options.archive))
-        return HttpDownloader(self.options.download_tasks, hosts=HostPolicy(self.options.host_connections))
+        hosts = HostPolicy(self.options.host_connections, rest_seconds=self.options.host_rest)
+        return HttpDownloader(self.options.download_tasks, hosts=hosts)
 
     def _examples(self, scratch: Scratch) -> DataFrame:
         lines = manifests.read_manifest(self.spark, self.options.train, "train", labelled=True)
@@ -314,6 +315,7 @@ def _add_classify_options(parser: ArgumentParser) -> None:
     parser.add_argument("--archive", help="Parquet of url and content to use in place of the network")
     parser.add_argument("--download-tasks", type=int, help="tasks that download at once")
     parser.add_argument("--host-connections", type=int, default=HostPolicy.connections, help="most per image server")
+    parser.add_argument("--host-rest", type=float, default=0, help="seconds for which a silent server is not asked")
 
 
 def _add_buckets_option(parser: ArgumentParser) -> None:
