@@ -33,6 +33,7 @@ from pyspark.sql.types import StructType
 from waferlens.llm import warc_records
 from waferlens.llm.batches import CHUNK_BYTES, whole_text
 from waferlens.session import Scratch, hadoop_path, ship_package, shuffle_width
+from waferlens.sources.folders import list_folder
 
 ARCHIVE_SUFFIX = ".warc.gz"
 INDEX_SUFFIX = ".index.jsonl"
@@ -90,18 +91,18 @@ def normalise_archives(spark: SparkSession, source_folder: str, folder: str, lev
     """
     ship_package(spark)
     source, target = _uri(spark, source_folder), _new_folder(spark, folder)
-    file_system, path = fs.FileSystem.from_uri(source)
-    listing = file_system.get_file_info(fs.FileSelector(path))
-    names = sorted(entry.base_name for entry in listing if entry.is_file and entry.path.endswith(ARCHIVE_SUFFIX))
+    archives = list_folder(spark, source_folder).where(F.col("file_name").endswith(ARCHIVE_SUFFIX))
     fields = to_arrow_schema(StructType.fromDDL(REPORT))
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            reports = [_normalise(source, names[number], target, level) for number in batch["id"].to_pylist()]
+            reports = [_normalise(source, name, target, level) for name in batch["file_name"].to_pylist()]
             yield pa.RecordBatch.from_pylist(reports, fields)
 
-    one_per_task = spark.range(len(names), numPartitions=max(len(names), 1))
-    return Scratch(spark).materialize(one_per_task.mapInArrow(rewrite, REPORT))
+    with Scratch(spark) as scratch:
+        numbered = scratch.materialize(archives.withColumn("task", F.monotonically_increasing_id().cast("int")))
+        one_per_task = numbered.repartitionById(max(numbered.count(), 1), "task")
+        return Scratch(spark).materialize(one_per_task.mapInArrow(rewrite, REPORT))
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
