@@ -12,6 +12,7 @@ a lost executor takes no state with it.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 
@@ -21,6 +22,8 @@ RowSum = Callable[[Callable[[np.ndarray], np.ndarray], int], np.ndarray]
 _TOLERANCE = 1e-14
 # A value is surely too small to matter once its error bound is this share of what it falls short by.
 _SHARE_OF_SHORTFALL = 1e-3
+# Right vectors are multiplied so many at a time. The shape is fixed, so that each is rounded alike in every pass.
+_PANEL = 8
 
 
 def leading_singular_vectors(
@@ -77,7 +80,8 @@ class _Bidiagonalisation:
     def _step(self, sum_rows: RowSum, negligible: float) -> np.ndarray:
         """Add the left vector u of the newest right one, and return what is new in ``X' u``."""
         steps, width = self.right.shape
-        image, overlaps, (square,) = np.split(sum_rows(self._products, width + steps), [width, -1])
+        panels = np.pad(self.right, [(0, -steps % _PANEL), (0, 0)]).reshape(-1, _PANEL, width)
+        image, overlaps, (square,) = np.split(sum_rows(partial(self._products, panels), width + steps), [width, -1])
         length = np.sqrt(max(square - overlaps @ overlaps, 0))
         self._diagonal.append(length)
         if length <= negligible:
@@ -86,11 +90,10 @@ class _Bidiagonalisation:
         self._images = np.vstack([self._images, (image - overlaps @ self._images) / length])
         return _orthogonal(self._images[-1] - length * self.right[-1], np.vstack([self._explored, self.right]))
 
-    def _products(self, rows: np.ndarray) -> np.ndarray:
+    def _products(self, panels: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """These rows' share in ``X' r``, ``U' r`` and ``r' r``, where r is ``X v`` less its part along the last u."""
-        left = np.empty((len(self.right), len(rows)))
-        for step, vector in enumerate(self.right):
-            left[step] = rows @ vector
+        left = (panels @ rows.T).reshape(len(panels) * _PANEL, len(rows))[: len(self.right)]
+        for step in range(len(left)):
             if step:
                 left[step] -= self._above_diagonal[step - 1] * left[step - 1]
             if step < len(self._overlaps):
