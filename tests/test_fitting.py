@@ -11,7 +11,8 @@ from tests.support.learning import PlainAdam, plain_examples
 from tests.support.tables import assert_same_rows
 from waferlens.jobs import fitting, training
 from waferlens.jobs.training import Hyperparameters, TrainingFolder
-from waferlens.operators import logistic, relay
+from waferlens.operators import learning, logistic, relay
+from waferlens.operators.sums import sum_over_partitions
 from waferlens.plans import training as plans
 from waferlens.plans.common import Workspace
 from waferlens.session import Scratch
@@ -131,3 +132,35 @@ def test_a_shared_model_is_validated_saved_and_resumed(spark, workspace, example
     batches = folder.example_losses.read().groupBy("epoch", "batch").agg(F.avg("loss").alias("loss"))
     assert_same_rows(folder.history.read().select("epoch", "train_loss"), batches.groupBy("epoch").avg("loss"))
     assert trial.optimiser.steps == batches.count() and load_checkpoint(spark, folder.best).figures == trial.kept
+
+
+@pytest.fixture(scope="module")
+def long_partition(spark):
+    """Made-up examples with 14 MB of features in one partition."""
+    features = "transform(sequence(1, 588), place -> sin(id * place)) AS features"
+    columns = "id AS line_id", "concat('H', id % 3) AS head_serial_num", "int(id % 2) AS label", features
+    return Scratch(spark).materialize(spark.range(3000, numPartitions=1).selectExpr(*columns)).coalesce(1)
+
+
+def test_a_long_partition_is_summed_a_few_megabytes_at_a_time(long_partition):
+    sizes = sum_over_partitions(long_partition, lambda batches: {"rows": np.array([len(each) for each in batches])})
+    assert sizes["rows"].sum() == 3000
+    assert sizes["rows"].max() < 1000
+
+
+def test_cross_validation_scores_a_few_megabytes_at_a_time(workspace, long_partition, monkeypatch):
+    score_examples = learning.score_examples
+
+    def only_small(batches):
+        for batch in batches:
+            if len(batch) >= 1000:
+                raise MemoryError(f"{len(batch)} examples at once")
+            yield batch
+
+    def watched(examples, *arguments, **options):
+        return score_examples(examples.coalesce(1).mapInArrow(only_small, examples.schema), *arguments, **options)
+
+    monkeypatch.setattr(learning, "score_examples", watched)
+    held_out = workspace.table("long_held_out", fitting.HELD_OUT_SCORES)
+    fitting.cross_validate(long_partition, held_out, workspace.table("long_folds", fitting.FOLD_FIGURES), folds=2)
+    assert held_out.read().where("logits IS NOT NULL").count() == 3000

@@ -11,6 +11,7 @@ from waferlens.operators import learning
 from waferlens.operators.logistic import DEFAULT_PENALTY, fit_heads
 from waferlens.operators.ordering import with_sorted_position
 from waferlens.operators.skew import lookup_join
+from waferlens.operators.sums import small_arrow_batches
 from waferlens.schemas import SERIAL
 from waferlens.session import Scratch
 from waferlens.sources.checkpoints import Checkpoint, EpochFigures, save_checkpoint
@@ -52,7 +53,7 @@ def cross_validate(
     """
     if folds < 2:
         raise ValueError("Cross-validation needs at least two folds")
-    with Scratch(examples.sparkSession) as scratch:
+    with Scratch(examples.sparkSession) as scratch, small_arrow_batches(examples.sparkSession):
         in_lots, fold = examples.withColumn("lot", lot_id(SERIAL)), F.col("fold")
         lots = with_sorted_position(in_lots.select("lot").distinct(), ["lot"], scratch=scratch)
         lots = scratch.materialize(lots.select("lot", (F.col("position") % folds).cast("int").alias("fold")))
