@@ -85,3 +85,14 @@ def test_whole_pictures_are_offered_to_later_steps(spark):
     noisy, _, dark = (row["values"] for row in pictures.model_inputs(files).collect())
     np.testing.assert_allclose(noisy, plain.model_input(full_size).ravel(), atol=1e-5)
     assert dark[:: 224 * 224] == pytest.approx([-2.117904, -2.035714, -1.804444], abs=1e-6)
+
+
+def test_a_task_holds_no_more_decoded_pictures_when_its_partition_grows(spark):
+    def most_at_once(count):
+        content = plain.encode(plain.noise(1))
+        files = frame(spark, [(f"{number}.png", content) for number in range(count)], schemas.IMAGE_FILES).coalesce(1)
+        rows = pictures.map_pictures(files, lambda group: [[len(group)] * len(group)], "held int").collect()
+        assert len(rows) == count
+        return max(row.held for row in rows)
+
+    assert most_at_once(6000) == most_at_once(1500)
