@@ -3,6 +3,7 @@ import random
 import re
 import string
 from collections import Counter, defaultdict
+from dataclasses import replace
 from functools import cache
 
 import numpy as np
@@ -148,6 +149,23 @@ def test_scores_do_not_depend_on_the_broadcast_or_on_blocks(spark, model, config
     assert bits_of(spark, texts, joined) == pytest.approx(expected)
 
 
+def test_a_large_block_is_predicted_in_pieces_with_the_same_scores(spark, model, configure):
+    texts = [f"{number} {prose(number % 3, 2000)}" for number in range(3)]
+    texts = [text * (900_000 // len(text)) for text in texts]
+    expected, crowded = bits_of(spark, texts, model), spark.sparkContext.accumulator(0)
+
+    class Counting(Predictor):
+        def pairs(self, situations):
+            # Only a text's first byte has no history, so these are the texts whose situations are held together.
+            crowded.add(int(np.count_nonzero(situations < 256) > 1))
+            return super().pairs(situations)
+
+    configure({"spark.sql.shuffle.partitions": "1"})
+    watched = replace(model, predictors=tuple(Counting(predictor.order) for predictor in model.predictors))
+    assert bits_of(spark, texts, watched) == expected
+    assert crowded.value == 0
+
+
 def test_copies_are_coded_once_and_a_huge_group_of_them_is_spread(spark, model):
     texts = [prose(0 if n % 3 == 0 else n // 3, 30) for n in range(600)]
     docs = documents(spark, texts).repartition(6)

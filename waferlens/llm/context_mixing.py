@@ -56,6 +56,8 @@ _Tally = tuple[np.ndarray, np.ndarray]
 _SITUATIONS = "situations binary, counts binary"
 _CONTEXTS = "context bigint, followers binary, priority int"
 _BLOCK_BYTES = 6 << 20
+# Coding takes some 14 times the bytes of the texts that share their predictions, so a block is coded in pieces.
+_PIECE_BYTES = 3 << 19
 _MOST_HOT_TEXTS = 10_000
 # A task adds up its counts until it holds so many, and then hands them to the shuffle.
 _TALLY_LENGTH = 3 << 19
@@ -136,14 +138,16 @@ def bits_by_text(docs: DataFrame, model: ContextModel, key: str) -> DataFrame:
     spark = docs.sparkSession
     predictors, recalls, frequent, weights = model.predictors, model.recalls, model.frequent, model.weights
 
-    def situations_in(block: pa.Table) -> np.ndarray:
-        return count_situations(block["text"].combine_chunks())[0]
+    def situations_in(block: pa.Table) -> Iterator[np.ndarray]:
+        return (count_situations(texts)[0] for texts in _pieces(block))
 
-    def code(block: pa.Table, rare: Counts) -> pa.Table:
-        texts = block["text"].combine_chunks()
+    def bits_of(texts: pa.Array, rare: Counts) -> np.ndarray:
         predictions = Predictions(*count_situations(texts), predictors, frequent.value, rare)
-        bits = Mixer(predictions, recalls, weights).bits(texts)
-        per_byte = bits / (pc.binary_length(texts).to_numpy() + 1)
+        return Mixer(predictions, recalls, weights).bits(texts)
+
+    def code(block: pa.Table, rare: Counts) -> pa.Table:
+        bits = np.concatenate([bits_of(texts, rare) for texts in _pieces(block)])
+        per_byte = bits / (pc.binary_length(block["text"]).to_numpy() + 1)
         return pa.table({key: block[key], "bits": bits, "bits_per_byte": per_byte})
 
     schema = f"{key} string, bits double, bits_per_byte double"
@@ -152,6 +156,10 @@ def bits_by_text(docs: DataFrame, model: ContextModel, key: str) -> DataFrame:
         return Scratch(spark).materialize(scores.dropDuplicates([key]))
 
 
+def _pieces(block: pa.Table) -> Iterator[pa.Array]:
+    return (texts[some] for texts in block["text"].chunks for some in chunks(texts, _PIECE_BYTES))
+
+
 def _distinct_texts(docs: DataFrame, key: str) -> DataFrame:
     """The texts by ``block``. Copies meet in one and become one row, unless they are so many that they are spread."""
     keyed = docs.select(text_key().alias(key), whole_text().alias("text"), F.octet_length("text").alias("length"))
@@ -277,7 +285,7 @@ def _in_blocks(rows: DataFrame, row_hash: Column, least_blocks: int) -> DataFram
 def _with_rare_counts(
     blocks: DataFrame,
     model: ContextModel,
-    situations_in: Callable[[pa.Table], np.ndarray],
+    situations_in: Callable[[pa.Table], Iterator[np.ndarray]],
     finish: Callable[[pa.Table, Counts], pa.Table],
     schema: str,
 ) -> DataFrame:
@@ -285,10 +293,10 @@ def _with_rare_counts(
     predictors, frequent = model.predictors, model.frequent
 
     def ask(block: pa.Table) -> pa.Table:
-        situations, wanted = situations_in(block), []
-        for some in slices(len(situations)):
+        wanted = []
+        for situations in (piece[some] for piece in situations_in(block) for some in slices(len(piece))):
             for predictor in predictors:
-                contexts = _without_runs(predictor.pairs(situations[some]) >> 8)
+                contexts = _without_runs(predictor.pairs(situations) >> 8)
                 wanted.append(contexts[~frequent.value.knows_context(contexts << 8)])
         contexts = _without_runs(np.sort(np.concatenate(wanted))).view(np.int64)
         release_memory()
@@ -312,8 +320,8 @@ def _predicted_from_others(seen: DataFrame, model: ContextModel) -> DataFrame:
     """In bundles of one ``gate``, the ``counts`` of situations and their ``log_odds`` with one occurrence left out."""
     predictors, frequent = model.predictors, model.frequent
 
-    def situations_in(block: pa.Table) -> np.ndarray:
-        return _from_lists(block)[0]
+    def situations_in(block: pa.Table) -> Iterator[np.ndarray]:
+        yield _from_lists(block)[0]
 
     def predict(block: pa.Table, rare: Counts) -> pa.Table:
         situations, counts = add_up(*_from_lists(block))
