@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import awkward, by_hand
 from tests.support.by_hand import RUN_TIME
@@ -74,6 +75,21 @@ def test_spark_decodes_png_as_the_library_does(spark, data_dir):
     assert_same_rows(decode_in_jvm(files, pictures.decode, Scratch(spark), files_per_read=200), pictures.decode(files))
 
 
+def test_small_pictures_share_their_tasks(spark, configure):
+    configure({"spark.sql.files.openCostInBytes": "4m", "spark.sql.files.maxPartitionBytes": "16m"})
+    cores = spark.sparkContext.defaultParallelism
+    seeds = range(12 * cores)
+    files = frame(spark, [(str(seed), encode(noise(seed))) for seed in seeds], schemas.IMAGE_FILES)
+
+    def decode_and_name_task(files):
+        return pictures.decode(files).withColumn("task", F.spark_partition_id())
+
+    rows = decode_in_jvm(files, decode_and_name_task, Scratch(spark)).collect()
+    assert {row.file_name: row.pixels for row in rows} == {str(seed): noise(seed).tobytes() for seed in seeds}
+    assert len({row.task for row in rows}) <= cores + 1
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == "4m"
+
+
 def test_deep_grey_pictures_are_refused_rather_than_garbled(spark):
     grey = noise(1, channels=1)
     deep = encode(grey.astype(int) * 256, depth=16)
