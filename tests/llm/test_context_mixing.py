@@ -8,6 +8,7 @@ from functools import cache
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import documents, fold, odd_rows, prose, words
 from tests.support.tables import assert_same_rows, records
@@ -166,6 +167,24 @@ def test_a_large_block_is_predicted_in_pieces_with_the_same_scores(spark, model,
     assert crowded.value == 0
 
 
+@pytest.mark.parametrize("least_blocks", [0, 8, 11, 17])
+def test_every_task_gets_an_equal_share_of_the_blocks(spark, least_blocks):
+    blocks = context_mixing._in_blocks(spark.range(8000), F.xxhash64("id"), least_blocks)
+    shares = blocks.groupBy(F.spark_partition_id()).agg(F.count_distinct("block")).collect()
+    assert [share for _, share in shares] == [max(1, math.ceil(least_blocks / 8))] * 8
+
+
+def test_many_situations_are_all_counted_in_short_rows(spark, configure):
+    # Random letters, made up for the test, so that hardly any situation comes twice.
+    text = "".join(random.Random(0).choices(string.ascii_letters, k=300_000))
+    configure({"spark.sql.shuffle.partitions": "2"})
+    rows = context_mixing._count_situations(documents(spark, [text, text])).collect()
+    situations = np.frombuffer(b"".join(row.situations for row in rows), np.uint64)
+    assert len(np.unique(situations)) == len(situations)
+    assert sum(np.frombuffer(row.counts, np.int64).sum() for row in rows) == 2 * (len(text) + 1)
+    assert max(len(row.situations) + len(row.counts) for row in rows) <= 256 << 10
+
+
 def test_copies_are_coded_once_and_a_huge_group_of_them_is_spread(spark, model):
     texts = [prose(0 if n % 3 == 0 else n // 3, 30) for n in range(600)]
     docs = documents(spark, texts).repartition(6)

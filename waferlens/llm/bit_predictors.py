@@ -99,7 +99,7 @@ class HashIndex:
                 self._guesses[scatter(keys[places], self._bits)] = places
 
     def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The place of each wanted key, and the numbers of those that are absent and have got an arbitrary place."""
+        """The place of each wanted key, and the numbers of the absent ones, which get the next key's or the last."""
         places = self._guesses.take(scatter(wanted, self._bits)).astype(np.int64)
         missed = np.flatnonzero(self._keys.take(places) != wanted)
         missed = missed[np.argsort(wanted[missed])]
@@ -127,19 +127,29 @@ class Counts:
         A bit has even odds if its context was never followed by the bits before it.
         """
         pairs, places = np.unique(pairs, return_inverse=True)
+        start, stop = self.pairs.searchsorted(pairs >> 8 << 8), self.pairs.searchsorted(pairs | 0xFF, "right")
+        low, high = self._below(start), self._below(stop)
+        total = high - low - left_out
+        # Most rare contexts were never followed by another byte, and so give all eight bits the same odds.
+        odds = _in_steps(total, 0).repeat(8).reshape(-1, 8)
+        known = np.flatnonzero(stop > start)
+        contested = known[(self.pairs[start[known]] != pairs[known]) | (stop[known] - start[known] > 1)]
+        odds[contested] = self._bit_by_bit(pairs[contested], low[contested], high[contested], left_out)
+        return odds.view(np.uint64).take(places), (total >= _FAMILIAR_COUNT).take(places)
+
+    def _bit_by_bit(self, pairs: np.ndarray, low: np.ndarray, high: np.ndarray, left_out: int) -> np.ndarray:
+        """The log-odds of pairs whose contexts' occurrences are those from ``low`` to ``high`` among all."""
         odds = np.empty((len(pairs), 8), np.int8)
-        low, high = self._below(pairs >> 8 << 8), self._below(pairs | 0xFF, "right")
-        is_familiar = high - low - left_out >= _FAMILIAR_COUNT
         for bit in range(8):
             leading = pairs >> (7 - bit)
-            middle, is_one = self._below((leading | 1) << (7 - bit)), (leading & 1).astype(bool)
+            middle = self._below(self.pairs.searchsorted((leading | 1) << (7 - bit)))
+            is_one = (leading & 1).astype(bool)
             either, low, high = high - low, np.where(is_one, middle, low), np.where(is_one, high, middle)
-            ratio = (high - low - left_out + _PSEUDO_COUNT) / (either - (high - low) + _PSEUDO_COUNT)
-            odds[:, bit] = np.rint(np.log(ratio) / LOG_ODDS_STEP).clip(-127, 127)
-        return odds.view(np.uint64).take(places), is_familiar.take(places)
+            odds[:, bit] = _in_steps(high - low - left_out, either - (high - low))
+        return odds
 
-    def _below(self, pairs: np.ndarray, side: str = "left") -> np.ndarray:
-        return self._before.take(self.pairs.searchsorted(pairs, side)).astype(np.int64)
+    def _below(self, places: np.ndarray) -> np.ndarray:
+        return self._before.take(places).astype(np.int64)
 
 
 class FrequentCounts(Counts):
@@ -155,12 +165,14 @@ class FrequentCounts(Counts):
     def predict_with(self, rare: Counts, pairs: np.ndarray, left_out: int = 0) -> tuple[np.ndarray, np.ndarray]:
         """As ``predict``, taking the contexts that are not known here from ``rare``."""
         if left_out or not len(self.pairs):
-            missing = np.arange(len(pairs))
+            missing, is_here = np.arange(len(pairs)), self.knows_context(pairs)
             log_odds, is_familiar = np.empty(len(pairs), np.uint64), np.empty(len(pairs), bool)
         else:
             places, missing = self._index.find(pairs)
             log_odds, is_familiar = self._log_odds.take(places), self._is_familiar.take(places)
-        is_here = self.knows_context(pairs[missing])
+            # A known context has a pair on one side of the place where the absent one would stand.
+            before, after = (self.pairs.take(places[missing] - back) ^ pairs[missing] for back in (1, 0))
+            is_here = np.minimum(before, after) < 256
         for counts, wanted in ((self, missing[is_here]), (rare, missing[~is_here])):
             if len(wanted):
                 log_odds[wanted], is_familiar[wanted] = counts.predict(pairs[wanted], left_out)
@@ -182,7 +194,7 @@ class Predictions:
         rare: Counts,
         left_out: int = 0,
     ):
-        self._index = HashIndex(situations, counts, slots_per_key=2)
+        self._index = HashIndex(situations, counts, slots_per_key=4)
         self.log_odds = np.zeros((len(situations) + 1, len(predictors)), np.uint64)
         self.gate = np.empty(len(situations), np.uint8)
         for some in slices(len(situations)):
@@ -253,6 +265,12 @@ def run_offsets(ordered: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_edge)
 
 
+def _in_steps(in_favour: np.ndarray, against: np.ndarray | int) -> np.ndarray:
+    """The log-odds of these counts."""
+    ratio = (in_favour + _PSEUDO_COUNT) / (against + _PSEUDO_COUNT)
+    return np.rint(np.log(ratio) / LOG_ODDS_STEP).clip(-127, 127).astype(np.int8)
+
+
 def _in_word(situations: np.ndarray) -> np.ndarray:
     """How many of the last five bytes come after the last space or control character."""
     is_letter = (np.ascontiguousarray(situations).view(np.uint8) > ord(" ")).reshape(-1, 8)

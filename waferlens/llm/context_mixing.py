@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import chain, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -61,6 +62,9 @@ _PIECE_BYTES = 3 << 19
 _MOST_HOT_TEXTS = 10_000
 # A task adds up its counts until it holds so many, and then hands them to the shuffle.
 _TALLY_LENGTH = 3 << 19
+# A row has at most so many situations, which take 256 kB. The JVM gives far larger values heap regions of their own.
+_LIST_LENGTH = 1 << 14
+_LISTS_PER_BLOCK = 8
 # Steps are measured by how much they change the mixed log-odds, as a share of their size at the start. Their reach
 # shrinks, so that they cannot cycle. After the last one, Newton's method is off by about the square of its length.
 _FIRST_REACH, _LAST_STEP = 0.5, 0.02
@@ -174,24 +178,27 @@ def _distinct_texts(docs: DataFrame, key: str) -> DataFrame:
 def _count_situations(docs: DataFrame) -> DataFrame:
     """The ``situations`` of the texts and their ``counts``, in lists of bounded length. A situation may be in several.
 
-    A task sends each shuffle partition one list, which costs Spark far less than as many rows.
+    A task sends each shuffle partition a few lists, which cost Spark far less than as many rows.
     """
     width = shuffle_width(docs.sparkSession)
 
+    def deal(situations: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        # Those that share their last five bytes stay together, as they share most of their contexts.
+        shards = (scatter(situations >> 24, 32) % width).astype(np.min_scalar_type(width))
+        order = np.argsort(shards, kind="stable")
+        for places in (order[some] for some in slices(len(order))):
+            offsets = np.union1d(run_offsets(shards[places]), _list_offsets(len(places)))
+            lists = _as_lists(situations[places], counts[places], offsets)
+            yield lists.append_column("shard", pa.array(shards[places[offsets[:-1]]], pa.int32()))
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = (batch["text"][chunk] for batch in batches for chunk in chunks(batch["text"], CHUNK_BYTES))
-        for situations, counts in _tallied(map(count_situations, texts)):
-            # Those that share their last five bytes stay together, as they share most of their contexts.
-            shard = (scatter(situations >> 24, 32) % width).astype(np.min_scalar_type(width))
-            order = np.argsort(shard, kind="stable")
-            offsets = run_offsets(shard[order])
-            lists = _as_lists(situations[order], counts[order], offsets)
-            yield lists.append_column("shard", pa.array(shard[order[offsets[:-1]]], pa.int32()))
+        return chain.from_iterable(starmap(deal, _tallied(map(count_situations, texts))))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (part for batch in batches for part in _in_slices(*_from_lists(batch)))
         for situations, counts in (part for tally in _tallied(parts) for part in _in_slices(*tally)):
-            yield _as_lists(situations, counts, [0, len(counts)])
+            yield _as_lists(situations, counts, _list_offsets(len(counts)))
 
     counted = docs.select(whole_text().alias("text")).mapInArrow(count, f"{_SITUATIONS}, shard int")
     return counted.repartitionById(width, "shard").mapInArrow(merge, _SITUATIONS)
@@ -230,18 +237,24 @@ def _count_contexts(seen: DataFrame, predictors: Sequence[Predictor]) -> DataFra
 def _tallied(parts: Iterable[_Tally]) -> Iterator[_Tally]:
     """Add up lists of keys and counts in bounded memory. A key may be in several of the results."""
     held, length = [], 0
+
+    def take_sum() -> _Tally:
+        keys, counts = map(np.concatenate, zip(*held))
+        held.clear()
+        return add_up(keys, counts)
+
     for part in parts:
         held.append(part)
         length += len(part[0])
+        del part
         if length >= _TALLY_LENGTH:
-            held = [add_up(*map(np.concatenate, zip(*held)))]
+            held.append(take_sum())
             length = len(held[0][0])
             if length >= 0.8 * _TALLY_LENGTH:
                 yield held.pop()
                 length = 0
     if held:
-        held = [add_up(*map(np.concatenate, zip(*held)))]
-        yield held.pop()
+        yield take_sum()
     release_memory()
 
 
@@ -249,6 +262,10 @@ def _in_slices(keys: np.ndarray, counts: np.ndarray) -> Iterator[_Tally]:
     return ((keys[some], counts[some]) for some in slices(len(keys)))
 
 
+def _list_offsets(length: int) -> list[int]:
+    return [*range(0, length, _LIST_LENGTH), length]
+
+
 def _as_lists(situations: np.ndarray, counts: np.ndarray, offsets: Sequence[int]) -> pa.RecordBatch:
     return pa.record_batch({"situations": _packed(situations, offsets), "counts": _packed(counts, offsets)})
 
@@ -277,9 +294,13 @@ def _rare_priority(counts: DataFrame, broadcast_pairs: int) -> int:
 
 
 def _in_blocks(rows: DataFrame, row_hash: Column, least_blocks: int) -> DataFrame:
-    """Deal the rows by ``block``. Blocks are much work for their bytes, so their partitions are never merged."""
+    """Deal the rows by ``block``, equally many blocks to each partition. A hash would give some several times as many.
+
+    Blocks are much work for their bytes, so their partitions are never merged.
+    """
     width = shuffle_width(rows.sparkSession)
-    return rows.withColumn("block", F.pmod(row_hash, max(least_blocks, width)).cast("int")).repartition(width, "block")
+    blocks = width * max(1, -(-least_blocks // width))
+    return rows.withColumn("block", F.pmod(row_hash, blocks).cast("int")).repartitionById(width, "block")
 
 
 def _with_rare_counts(
@@ -312,7 +333,7 @@ def _with_rare_counts(
     rare = model.counts.where(F.col("priority") <= model.rare_priority).drop("priority")
     questions = blocks.groupBy("block").applyInArrow(ask, "context bigint, block int")
     # Spark cannot tell how many questions a Python stage asks, and must not try to broadcast them.
-    answers = questions.hint("merge").join(rare, "context")
+    answers = questions.hint("merge").join(rare, "context").repartitionById(shuffle_width(blocks.sparkSession), "block")
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(meet, schema)
 
 
@@ -334,7 +355,7 @@ def _predicted_from_others(seen: DataFrame, model: ContextModel) -> DataFrame:
         ]
         return pa.Table.from_pylist(bundles)
 
-    blocks = _in_blocks(seen, F.xxhash64("situations", "counts"), seen.count() // 2)
+    blocks = _in_blocks(seen, F.xxhash64("situations", "counts"), seen.count() // _LISTS_PER_BLOCK)
     return _with_rare_counts(blocks, model, situations_in, predict, "gate bigint, log_odds binary, counts binary")
 
 
