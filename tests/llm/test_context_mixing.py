@@ -7,6 +7,7 @@ from dataclasses import replace
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -167,6 +168,47 @@ def test_a_large_block_is_predicted_in_pieces_with_the_same_scores(spark, model,
     assert crowded.value == 0
 
 
+def test_counts_reach_a_block_in_one_row_per_shard(spark, model):
+    nothing = bit_predictors.FrequentCounts(np.zeros(0, np.uint64), np.zeros(0, np.int64))
+    joined = replace(model, rare_priority=1 << 30, frequent=spark.sparkContext.broadcast(nothing))
+    blocks = context_mixing._distinct_texts(documents(spark, TRAINING[:1]), "key")
+    stored = {row.context: np.frombuffer(row.followers, int).tolist() for row in model.counts.collect()}
+    situations, _ = bit_predictors.situations_of(pa.array(TRAINING[:1]))
+    needed = {int(pair) >> 8 for predictor in model.predictors for pair in predictor.pairs(situations)}
+    # A larger model has more shards, however few the blocks are.
+    for rare_pairs, shards in [(0, 8), (20 * context_mixing._PAIRS_PER_SHARD, 21)]:
+        answers = context_mixing._rare_answers(blocks, replace(joined, rare_pairs=rare_pairs), lambda _: [situations])
+        rows = answers.select("contexts", "sizes", "followers").collect()
+        contexts, sizes, found = (np.frombuffer(b"".join(lists), int) for lists in zip(*rows))
+        assert len(rows) == shards and sorted(contexts) == sorted(needed)
+        assert [some.tolist() for some in np.split(found, sizes.cumsum()[:-1])] == [stored[one] for one in contexts]
+
+
+def test_all_texts_of_a_piece_step_together(model, monkeypatch):
+    texts = pa.array([prose(number, 6000) for number in range(20)])
+    nothing, steps, learn = bit_predictors.Counts(np.zeros(0, np.uint64), np.zeros(0, np.int64)), [], mixer._learn_from
+    monkeypatch.setattr(mixer, "_learn_from", lambda *arguments: steps.append(1) or learn(*arguments))
+
+    def predict(situations):
+        return bit_predictors.Predictions(situations, model.predictors, model.frequent.value, nothing)
+
+    def bits_and_steps(some):
+        steps.clear()
+        return mixer.Mixer(predict, model.recalls, model.weights).bits(some), len(steps)
+
+    bits_alone, steps_alone = zip(*(bits_and_steps(texts[number : number + 1]) for number in range(len(texts))))
+    bits, n_steps = bits_and_steps(texts)
+    assert np.array_equal(bits, np.concatenate(bits_alone)) and n_steps == max(steps_alone)
+
+
+def test_situations_that_share_a_hash_keep_their_own_rows():
+    # Random situations, made up for the test. All have the same latest bytes, so that many share a hash.
+    draw = np.random.default_rng(0)
+    situations = draw.permutation(draw.integers(0, 1 << 40, 100_000, np.uint64).repeat(4))
+    listed, rows = bit_predictors.share_rows(situations)
+    assert np.array_equal(listed[rows], situations) and 101_000 < len(listed) < 120_000
+
+
 @pytest.mark.parametrize("least_blocks", [0, 8, 11, 17])
 def test_every_task_gets_an_equal_share_of_the_blocks(spark, least_blocks):
     blocks = context_mixing._in_blocks(spark.range(8000), F.xxhash64("id"), least_blocks)
@@ -248,6 +290,14 @@ def test_unigram_scores_do_not_depend_on_what_is_broadcast(odd_docs, broadcast_w
     assert_same_rows(scored.select(BASELINE), unigram_scores(rows, training))
 
 
+def test_words_that_differ_only_in_length_or_in_their_last_byte_keep_their_own_counts(spark):
+    # Words made up for the test, on both sides of the lengths that fit into one number and into two.
+    alike = ["a" * length + end for length in range(20) for end in ("b", "c", "\0", "\0\0", "é", "\x0f")]
+    training = [" ".join([word] * number) for number, word in enumerate(alike) if number % 5]
+    scored = score_unigrams(documents(spark, alike), documents(spark, training))
+    assert_same_rows(scored.select(BASELINE), unigram_scores(enumerate(alike), training))
+
+
 def test_unigrams_of_empty_tables(spark, no_docs):
     assert_same_rows(score_unigrams(documents(spark, ["a b"]), no_docs).select(BASELINE), [(0, 3, 0, 0, 0.0)])
     assert score_unigrams(no_docs, no_docs).collect() == []

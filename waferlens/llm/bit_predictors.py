@@ -4,19 +4,20 @@ A text is its UTF-8 bytes and an end mark. The *situation* of a byte is one 64-b
 five bytes before it (the latest first), a 16-bit hash of up to three earlier bytes of the same word, and the byte.
 
 Every predictor's context is a part of that, so counting situations counts for all predictors at once. A context and
-the byte that follows it form a *pair*. Among sorted pairs, those that share a context and the first bits of their
-byte lie together, so their counts give the odds of each bit after the bits before it.
+the byte that follows it form a *pair*. Among sorted pairs, those that share a context lie together, and their counts
+give the odds of each bit after the bits before it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 
-from waferlens.llm.batches import bytes_of, chunks, offsets_of
+from waferlens.llm.batches import bytes_of, chunks, ranges
 
 # Log-odds are stored in one signed byte, in steps of this size. Those of a byte's eight bits fill one word.
 LOG_ODDS_STEP = 1 / 12
@@ -35,8 +36,14 @@ _LEAST_HASH = 8
 _PAIR_MASKS = np.array([(1 << 64) - (1 << (64 - 8 * count)) | 0xFF for count in range(_EXACT_BYTES + 1)], np.uint64)
 _WORD_MASKS = np.append(_PAIR_MASKS[:-1], ~np.uint64(0))
 _STAGE_IN_WORD = np.array([0, 0, 1, 1, 1, 2], np.uint8)
+# By the difference of two bytes, how many of their first bits agree.
+_AGREEING_BITS = np.array([8 - difference.bit_length() for difference in range(256)])
 # Long arrays are worked on in slices that stay in the processor's cache.
 _SLICE = 1 << 16
+# So many pairs at once are compared with the followers of their contexts, of which each has at most 256.
+_COMPARED_PAIRS = 1 << 12
+_INDEX_LEVELS = 3
+_SEEN_BITS = 18
 
 
 @dataclass(frozen=True)
@@ -66,8 +73,8 @@ class Recall:
         if self.order not in (1, 2):
             raise ValueError("The order must be 1 or 2")
 
-    def log_odds(self, situations: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """For the situations of texts that start at these offsets, the log-odds of the bits that occur."""
+    def wrong_bits(self, situations: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """For the situations of texts that start at these offsets, the bits expected wrongly, or 256 for no recall."""
         contexts = (situations >> np.uint64(64 - 8 * self.order)).astype(np.uint16)
         order = np.argsort(contexts, kind="stable")
         marks = np.repeat(np.arange(len(offsets) - 1) << 24, np.diff(offsets))
@@ -76,7 +83,7 @@ class Recall:
         # Neighbours of the same text and context differ only in the bits that were expected wrongly.
         wrong_bits = np.full(len(situations), 256, np.uint16)
         wrong_bits[order[1:]] = np.minimum(marks[1:] ^ marks[:-1], 256).astype(np.uint16)
-        return _RECALLED.take(wrong_bits)
+        return wrong_bits
 
 
 def _recalled(wrong_bits: int) -> list[int]:
@@ -84,103 +91,138 @@ def _recalled(wrong_bits: int) -> list[int]:
     return ([RECALL_STEPS] * (8 - wrong_bits.bit_length()) + [-RECALL_STEPS] + [0] * 7)[:8]
 
 
-_RECALLED = np.array([*map(_recalled, range(256)), [0] * 8], np.int8).view(np.uint64).ravel()
+# By what ``Recall.wrong_bits`` gives, the log-odds of the bits that occur.
+RECALLED = np.array([*map(_recalled, range(256)), [0] * 8], np.int8).view(np.uint64).ravel()
 
 
 class HashIndex:
-    """Finds keys among sorted, distinct ones. Of those that share a slot, all but the commonest are searched for."""
-
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, slots_per_key: int):
-        self._keys, self._bits = keys, (slots_per_key * len(keys) + 1).bit_length()
-        self._guesses = np.zeros(1 << self._bits, np.int32)
-        for least_count in (1, 3, 16, 128):
+    """Finds nearly all of some distinct keys. Of those that share a slot, all but the commonest move a level on."""
+
+    def __init__(self, keys: np.ndarray, counts: np.ndarray):
+        self._keys, self._levels, is_left = keys, [], np.ones(len(keys), bool)
+        for level in range(_INDEX_LEVELS):
+            self._levels.append(guesses := np.zeros(1 << (int(is_left.sum()) + 1).bit_length(), np.int32))
+            for least_count in (1, 3, 16, 128):
+                for some in slices(len(keys)):
+                    places = np.flatnonzero(is_left[some] & (counts[some] >= least_count)) + some.start
+                    guesses[self._slots(keys[places], level)] = places
             for some in slices(len(keys)):
-                places = np.flatnonzero(counts[some] >= least_count) + some.start
-                self._guesses[scatter(keys[places], self._bits)] = places
+                is_left[some] &= keys.take(self._guess(keys[some], level)) != keys[some]
 
     def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The place of each wanted key, and the numbers of the absent ones, which get the next key's or the last."""
-        places = self._guesses.take(scatter(wanted, self._bits)).astype(np.int64)
+        """The place of each wanted key, and the numbers of those that were not found, which get another key's."""
+        places = self._guess(wanted, 0)
         missed = np.flatnonzero(self._keys.take(places) != wanted)
-        missed = missed[np.argsort(wanted[missed])]
-        places[missed] = np.minimum(self._keys.searchsorted(wanted[missed]), len(self._keys) - 1)
-        return places, missed[self._keys.take(places[missed]) != wanted[missed]]
+        for level in range(1, _INDEX_LEVELS):
+            left = wanted.take(missed)
+            places[missed] = guessed = self._guess(left, level)
+            missed = missed.compress(self._keys.take(guessed) != left)
+        return places, missed
 
+    def _guess(self, keys: np.ndarray, level: int) -> np.ndarray:
+        return self._levels[level].take(self._slots(keys, level)).astype(np.int64)
 
-class Counts:
-    """How often each pair occurs, from a list in which a pair may come several times."""
+    def _slots(self, keys: np.ndarray, level: int) -> np.ndarray:
+        # Keys that met on one level must part on the next.
+        return scatter(keys ^ keys >> (29 + level) if level else keys, len(self._levels[level]).bit_length() - 1)
 
-    def __init__(self, pairs: np.ndarray, counts: np.ndarray):
-        self.pairs, counts = add_up(pairs, counts)
-        before = offsets_of(counts)
-        self._before = before.astype(np.min_scalar_type(before[-1]))
+
+class Followers:
+    """What follows some distinct contexts. Each has a range of ``followers``: a count times 256 plus a byte."""
+
+    def __init__(self, contexts: np.ndarray, offsets: np.ndarray, followers: np.ndarray):
+        order = np.argsort(contexts)
+        # A last number, which is above every context, ends all searches.
+        self._contexts = np.append(contexts[order], ~np.uint64(0))
+        self._starts = offsets[order].astype(np.min_scalar_type(len(followers)))
+        self._sizes = np.diff(offsets)[order].astype(np.uint16)
+        self._bytes = followers.astype(np.uint8)
+        self._counts = (followers >> 8).astype(np.min_scalar_type(followers.max(initial=0) >> 8))
 
     def knows_context(self, pairs: np.ndarray) -> np.ndarray:
-        """Whether anything follows each pair's context."""
-        if not len(self.pairs):
-            return np.zeros(len(pairs), bool)
-        return self.pairs.take(np.searchsorted(self.pairs, pairs >> 8 << 8), mode="clip") ^ pairs < 256
+        """Whether anything follows each pair's context. This is fastest for sorted pairs."""
+        return self._find_contexts(pairs)[1]
 
     def predict(self, pairs: np.ndarray, left_out: int = 0) -> tuple[np.ndarray, np.ndarray]:
-        """Per pair, the log-odds of its bits and whether its context is familiar, without so many of its occurrences.
+        """Per pair, the log-odds of its bits and how often its context occurs, without so many of its own occurrences.
 
-        A bit has even odds if its context was never followed by the bits before it.
+        A bit has even odds if its context was never followed by the bits before it. This is fastest for sorted pairs.
         """
-        pairs, places = np.unique(pairs, return_inverse=True)
-        start, stop = self.pairs.searchsorted(pairs >> 8 << 8), self.pairs.searchsorted(pairs | 0xFF, "right")
-        low, high = self._below(start), self._below(stop)
-        total = high - low - left_out
-        # Most rare contexts were never followed by another byte, and so give all eight bits the same odds.
-        odds = _in_steps(total, 0).repeat(8).reshape(-1, 8)
-        known = np.flatnonzero(stop > start)
-        contested = known[(self.pairs[start[known]] != pairs[known]) | (stop[known] - start[known] > 1)]
-        odds[contested] = self._bit_by_bit(pairs[contested], low[contested], high[contested], left_out)
-        return odds.view(np.uint64).take(places), (total >= _FAMILIAR_COUNT).take(places)
-
-    def _bit_by_bit(self, pairs: np.ndarray, low: np.ndarray, high: np.ndarray, left_out: int) -> np.ndarray:
-        """The log-odds of pairs whose contexts' occurrences are those from ``low`` to ``high`` among all."""
-        odds = np.empty((len(pairs), 8), np.int8)
-        for bit in range(8):
-            leading = pairs >> (7 - bit)
-            middle = self._below(self.pairs.searchsorted((leading | 1) << (7 - bit)))
-            is_one = (leading & 1).astype(bool)
-            either, low, high = high - low, np.where(is_one, middle, low), np.where(is_one, high, middle)
-            odds[:, bit] = _in_steps(high - low - left_out, either - (high - low))
-        return odds
-
-    def _below(self, places: np.ndarray) -> np.ndarray:
-        return self._before.take(places).astype(np.int64)
+        contexts, is_known = self._find_contexts(pairs)
+        known = np.flatnonzero(is_known)
+        log_odds, totals = np.zeros(len(pairs), np.uint64), np.zeros(len(pairs), np.int64)
+        for some in (known[some] for some in slices(len(known), _COMPARED_PAIRS)):
+            log_odds[some], totals[some] = self._against_followers(pairs[some], contexts[some], left_out)
+        return log_odds, totals
+
+    def _find_contexts(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        contexts = self._contexts.searchsorted(pairs >> 8)
+        return contexts, self._contexts.take(contexts) == pairs >> 8
+
+    def _against_followers(
+        self, pairs: np.ndarray, contexts: np.ndarray, left_out: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """A follower speaks for the first bits that it shares with a pair's byte, and against the next."""
+        starts = self._starts.take(contexts).astype(np.int64)
+        followers, pair_of = ranges(starts, starts + self._sizes.take(contexts))
+        agreeing = _AGREEING_BITS.take(self._bytes.take(followers) ^ pairs.astype(np.uint8).take(pair_of))
+        against = np.bincount(agreeing * len(pairs) + pair_of, self._counts.take(followers), 9 * len(pairs))
+        against = against.reshape(9, -1)
+        odds, in_favour = np.empty((len(pairs), 8), np.int8), against[8] - left_out
+        for bit in reversed(range(8)):
+            odds[:, bit] = _in_steps(in_favour, against[bit])
+            in_favour += against[bit]
+        return odds.view(np.uint64).ravel(), in_favour
+
+
+class Counts(Followers):
+    """How often each pair occurs, from a list in which a pair may come several times."""
+
+    def __init__(self, pairs: np.ndarray, counts: np.ndarray):
+        pairs, counts = add_up(pairs, counts)
+        offsets = run_offsets(pairs >> 8)
+        super().__init__(pairs[offsets[:-1]] >> 8, offsets, counts << 8 | pairs.astype(np.uint8))
+
+    @property
+    def pairs(self) -> np.ndarray:
+        """The sorted, distinct pairs."""
+        return (self._contexts[:-1] << 8).repeat(self._sizes) | self._bytes
 
 
 class FrequentCounts(Counts):
-    """Counts that every task asks about, with the predictions for their own pairs worked out beforehand."""
+    """Counts that every task asks about, with the predictions for the commoner half of the pairs worked out ahead."""
 
     def __init__(self, pairs: np.ndarray, counts: np.ndarray):
         super().__init__(pairs, counts)
-        self._index = HashIndex(self.pairs, np.diff(self._before), slots_per_key=1)
-        self._log_odds, self._is_familiar = np.empty(len(self.pairs), np.uint64), np.empty(len(self.pairs), bool)
-        for some in slices(len(self.pairs)):
-            self._log_odds[some], self._is_familiar[some] = self.predict(self.pairs[some])
-
-    def predict_with(self, rare: Counts, pairs: np.ndarray, left_out: int = 0) -> tuple[np.ndarray, np.ndarray]:
-        """As ``predict``, taking the contexts that are not known here from ``rare``."""
-        if left_out or not len(self.pairs):
-            missing, is_here = np.arange(len(pairs)), self.knows_context(pairs)
-            log_odds, is_familiar = np.empty(len(pairs), np.uint64), np.empty(len(pairs), bool)
-        else:
-            places, missing = self._index.find(pairs)
-            log_odds, is_familiar = self._log_odds.take(places), self._is_familiar.take(places)
-            # A known context has a pair on one side of the place where the absent one would stand.
-            before, after = (self.pairs.take(places[missing] - back) ^ pairs[missing] for back in (1, 0))
-            is_here = np.minimum(before, after) < 256
-        for counts, wanted in ((self, missing[is_here]), (rare, missing[~is_here])):
-            if len(wanted):
-                log_odds[wanted], is_familiar[wanted] = counts.predict(pairs[wanted], left_out)
+        by_count = np.argsort(np.minimum(self._counts, np.uint16(0xFFFF)).astype(np.uint16), kind="stable")
+        commoner = np.sort(by_count[len(by_count) // 2 :])
+        pairs = self.pairs[commoner]
+        self._index = HashIndex(pairs, self._counts[commoner])
+        self._log_odds, self._is_familiar = np.empty(len(pairs), np.uint64), np.empty(len(pairs), bool)
+        for some in slices(len(pairs)):
+            self._log_odds[some], totals = self.predict(pairs[some])
+            self._is_familiar[some] = totals >= _FAMILIAR_COUNT
+
+    def predict_with(self, rare: Followers, pairs: np.ndarray, left_out: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """The log-odds of ``predict`` and whether each context is familiar. Those not known here are in ``rare``."""
+        if left_out or not len(self._log_odds):
+            return self._work_out(rare, pairs, left_out)
+        places, missing = self._index.find(pairs)
+        log_odds, is_familiar = self._log_odds.take(places), self._is_familiar.take(places)
+        if len(missing):
+            log_odds[missing], is_familiar[missing] = self._work_out(rare, pairs[missing], left_out)
         return log_odds, is_familiar
 
+    def _work_out(self, rare: Followers, pairs: np.ndarray, left_out: int) -> tuple[np.ndarray, np.ndarray]:
+        pairs, places = np.unique(pairs, return_inverse=True)
+        log_odds, totals = rare.predict(pairs, left_out)
+        others = np.flatnonzero(totals == 0)
+        log_odds[others], totals[others] = self.predict(pairs[others], left_out)
+        return log_odds.take(places), (totals >= _FAMILIAR_COUNT).take(places)
+
 
 class Predictions:
-    """For sorted, distinct situations, each predictor's ``log_odds`` and the ``gate``; a last row has even odds.
+    """For each situation, each predictor's ``log_odds`` and the ``gate``; a last row has even odds.
 
     The gate tells how far into a word the byte is, and whether the last predictor's context is familiar.
     """
@@ -188,14 +230,15 @@ class Predictions:
     def __init__(
         self,
         situations: np.ndarray,
-        counts: np.ndarray,
         predictors: Sequence[Predictor],
         frequent: FrequentCounts,
-        rare: Counts,
+        rare: Followers,
         left_out: int = 0,
     ):
-        self._index = HashIndex(situations, counts, slots_per_key=4)
-        self.log_odds = np.zeros((len(situations) + 1, len(predictors)), np.uint64)
+        # Rows are fetched at random, so they are lined up with the processor's cache lines.
+        words = np.zeros((len(situations) + 1) * len(predictors) + 8, np.uint64)
+        skipped = -words.ctypes.data % 64 // 8
+        self.log_odds = words[skipped : skipped - 8].reshape(-1, len(predictors))
         self.gate = np.empty(len(situations), np.uint8)
         for some in slices(len(situations)):
             for number, predictor in enumerate(predictors):
@@ -203,10 +246,6 @@ class Predictions:
                 self.log_odds[some, number], is_familiar = frequent.predict_with(rare, pairs, left_out)
             self.gate[some] = 2 * _STAGE_IN_WORD.take(_in_word(situations[some])) + is_familiar
 
-    def rows(self, situations: np.ndarray) -> np.ndarray:
-        """Where these situations are held."""
-        return np.concatenate([self._index.find(situations[some])[0] for some in slices(len(situations))])
-
 
 def situations_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The situations of all bytes and end marks of at least one text, and the offsets of each text's."""
@@ -228,18 +267,59 @@ def situations_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return situations[~is_padding[8:]], offsets + np.arange(len(offsets))
 
 
+def grouped_situations(texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """For a few texts at a time, which of all the situations are theirs, and what ``situations_of`` gives."""
+    filled = 0
+    for some in chunks(texts, 2 * _SLICE):
+        situations, offsets = situations_of(texts[some])
+        yield slice(filled, filled + len(situations)), situations, offsets
+        filled += len(situations)
+
+
 def count_situations(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The sorted, distinct situations of the texts, and how often each occurs."""
-    situations, filled = np.empty(len(bytes_of(texts)[0]) + len(texts), np.uint64), 0
-    for some in chunks(texts, 2 * _SLICE):
-        found, _ = situations_of(texts[some])
-        situations[filled : filled + len(found)] = found
-        filled += len(found)
+    situations = np.empty(len(bytes_of(texts)[0]) + len(texts), np.uint64)
+    for places, found, _ in grouped_situations(texts):
+        situations[places] = found
     situations.sort()
     offsets = run_offsets(situations)
     return situations[offsets[:-1]], np.diff(offsets)
 
 
+def histories(pieces: Iterable[pa.Array]) -> Iterator[np.ndarray]:
+    """Sorted lists with every situation of the texts at least once, its byte set to 0. They hold all the contexts."""
+    # The latest history of each hash. None is odd.
+    seen = np.ones(1 << _SEEN_BITS, np.uint64)
+    for _, situations, _ in chain.from_iterable(map(grouped_situations, pieces)):
+        situations &= ~np.uint64(0xFF)
+        new = np.sort(situations.compress(seen.take(scatter(situations, _SEEN_BITS)) != situations))
+        new = new.take(run_offsets(new)[:-1])
+        seen[scatter(new, _SEEN_BITS)] = new
+        yield new
+
+
+def share_rows(situations: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A list in which hardly any of these situations comes twice, and the row of each in it.
+
+    One plain sort finds both. Its keys are the three latest bytes, a hash of the situation, and the position.
+    Situations that share a hash interleave, which only gives them more rows.
+    """
+    position_bits, keys = len(situations).bit_length(), np.arange(len(situations), dtype=np.uint64)
+    for some in slices(len(keys)):
+        hashes = scatter(situations[some], 40 - position_bits).view(np.uint64)
+        keys[some] |= situations[some] >> 40 << 40 | hashes << position_bits
+    keys.sort()
+    listed, rows, filled = [], np.empty(len(keys), np.uint32), 0
+    for some in slices(len(keys)):
+        positions = keys[some].view(np.int64) & (1 << position_bits) - 1
+        ordered = situations.take(positions)
+        offsets = run_offsets(ordered)
+        listed.append(ordered.take(offsets[:-1]))
+        rows[positions] = np.arange(filled, filled + len(listed[-1]), dtype=np.uint32).repeat(np.diff(offsets))
+        filled += len(listed[-1])
+    return np.concatenate(listed), rows
+
+
 def add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sorted, distinct keys with the sums of their counts. This is fastest for a few sorted runs."""
     order = np.argsort(keys, kind="stable")
@@ -253,9 +333,9 @@ def scatter(keys: np.ndarray, bits: int) -> np.ndarray:
     return (keys * _MULTIPLIER >> np.uint64(64 - bits)).view(np.int64)
 
 
-def slices(length: int) -> Iterator[slice]:
+def slices(length: int, step: int = _SLICE) -> Iterator[slice]:
     """Consecutive ranges that cover an array."""
-    return (slice(start, min(start + _SLICE, length)) for start in range(0, length, _SLICE))
+    return (slice(start, min(start + step, length)) for start in range(0, length, step))
 
 
 def run_offsets(ordered: np.ndarray) -> np.ndarray:
@@ -265,7 +345,7 @@ def run_offsets(ordered: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_edge)
 
 
-def _in_steps(in_favour: np.ndarray, against: np.ndarray | int) -> np.ndarray:
+def _in_steps(in_favour: np.ndarray, against: np.ndarray) -> np.ndarray:
     """The log-odds of these counts."""
     ratio = (in_favour + _PSEUDO_COUNT) / (against + _PSEUDO_COUNT)
     return np.rint(np.log(ratio) / LOG_ODDS_STEP).clip(-127, 127).astype(np.int8)

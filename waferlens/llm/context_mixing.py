@@ -2,8 +2,9 @@
 
 Spark counts what follows each context in all training texts. The counts grow with the corpus and stay a table, of
 which only the most frequent contexts, a bounded number, are broadcast. Texts are dealt into blocks. A block names each
-of its other contexts once, a join fetches their counts, and the block is then coded. So no context is hot, and a score
-does not depend on what was broadcast. See ``bit_predictors`` and ``mixer`` for what a task does.
+of its other contexts once, in one list for each shard of the table; the shards answer with their counts, and the block
+is then coded. So no context is hot, and a score does not depend on what was broadcast. See ``bit_predictors`` and
+``mixer`` for what a task does.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from waferlens.llm.batches import (
     CHUNK_BYTES,
     bytes_of,
     chunks,
+    offsets_of,
     release_memory,
     small_batches,
     sum_of_batches,
@@ -32,13 +34,14 @@ from waferlens.llm.batches import (
 from waferlens.llm.bit_predictors import (
     GATES,
     LOG_ODDS_STEP,
-    Counts,
+    Followers,
     FrequentCounts,
     Predictions,
     Predictor,
     Recall,
     add_up,
     count_situations,
+    histories,
     run_offsets,
     scatter,
     slices,
@@ -56,8 +59,10 @@ _Tally = tuple[np.ndarray, np.ndarray]
 # Lists of 64-bit numbers are binary values here, since Spark would copy an array element by element.
 _SITUATIONS = "situations binary, counts binary"
 _CONTEXTS = "context bigint, followers binary, priority int"
+_QUESTIONS = "shard int, block int, contexts binary"
+_ANSWERS = "block int, contexts binary, sizes binary, followers binary"
 _BLOCK_BYTES = 6 << 20
-# Coding takes some 14 times the bytes of the texts that share their predictions, so a block is coded in pieces.
+# Coding takes some 30 times the bytes of the texts that share their predictions, so a block is coded in pieces.
 _PIECE_BYTES = 3 << 19
 _MOST_HOT_TEXTS = 10_000
 # A task adds up its counts until it holds so many, and then hands them to the shuffle.
@@ -65,6 +70,9 @@ _TALLY_LENGTH = 3 << 19
 # A row has at most so many situations, which take 256 kB. The JVM gives far larger values heap regions of their own.
 _LIST_LENGTH = 1 << 14
 _LISTS_PER_BLOCK = 8
+_PAIRS_PER_SHARD = 1 << 19
+# Spark and NumPy must agree on a context's shard, so its hash is the remainder by this prime.
+_SHARD_PRIME = 2_654_435_761
 # Steps are measured by how much they change the mixed log-odds, as a share of their size at the start. Their reach
 # shrinks, so that they cannot cycle. After the last one, Newton's method is off by about the square of its length.
 _FIRST_REACH, _LAST_STEP = 0.5, 0.02
@@ -77,13 +85,15 @@ class ContextModel:
     """The predictors, the counts of all their contexts, and the mixer's starting weights.
 
     ``counts`` has a row per ``context``. Each of its ``followers`` is a count times 256 plus the byte that it is for.
-    The rows whose ``priority`` is above ``rare_priority`` are also in the broadcast ``frequent``.
+    The rows whose ``priority`` is above ``rare_priority`` are also in the broadcast ``frequent``; the others have
+    ``rare_pairs`` followers in all.
     """
 
     predictors: tuple[Predictor, ...]
     recalls: tuple[Recall, ...]
     counts: DataFrame
     rare_priority: int
+    rare_pairs: int
     frequent: Broadcast[FrequentCounts]
     weights: np.ndarray
 
@@ -110,12 +120,12 @@ def fit_context_model(
     with Scratch(spark) as scratch, short_lived_shuffles(spark), small_batches(spark):
         seen = scratch.materialize(_count_situations(docs))
         counts = (store or Scratch(spark)).materialize(_count_contexts(seen, counted))
-        rare_priority = _rare_priority(counts, broadcast_pairs)
+        rare_priority, rare_pairs = _beyond_broadcast(counts, broadcast_pairs)
         frequent = counts.where(F.col("priority") > rare_priority).select("context", "followers")
         frequent = spark.sparkContext.broadcast(FrequentCounts(*_pairs_and_counts(frequent.toArrow())))
         release_memory()
         even = np.full((GATES, 2, len(counted)), 1.2 / len(counted))
-        model = ContextModel(counted, recalls, counts, rare_priority, frequent, even)
+        model = ContextModel(counted, recalls, counts, rare_priority, rare_pairs, frequent, even)
         weights = _fit_weights(scratch.materialize(_predicted_from_others(seen, model)), even)
     return replace(model, weights=np.pad(weights, [(0, 0), (0, 0), (0, len(recalls))]).astype(np.float32))
 
@@ -143,16 +153,14 @@ def bits_by_text(docs: DataFrame, model: ContextModel, key: str) -> DataFrame:
     predictors, recalls, frequent, weights = model.predictors, model.recalls, model.frequent, model.weights
 
     def situations_in(block: pa.Table) -> Iterator[np.ndarray]:
-        return (count_situations(texts)[0] for texts in _pieces(block))
+        return histories(block["text"].chunks)
 
-    def bits_of(texts: pa.Array, rare: Counts) -> np.ndarray:
-        predictions = Predictions(*count_situations(texts), predictors, frequent.value, rare)
-        return Mixer(predictions, recalls, weights).bits(texts)
-
-    def code(block: pa.Table, rare: Counts) -> pa.Table:
-        bits = np.concatenate([bits_of(texts, rare) for texts in _pieces(block)])
-        per_byte = bits / (pc.binary_length(block["text"]).to_numpy() + 1)
-        return pa.table({key: block[key], "bits": bits, "bits_per_byte": per_byte})
+    def code(block: pa.Table, rare: Followers) -> pa.Table:
+        mixer = Mixer(partial(Predictions, predictors=predictors, frequent=frequent.value, rare=rare), recalls, weights)
+        lengths, bits = pc.binary_length(block["text"]).to_numpy(), np.empty(len(block))
+        for rows, texts in _pieces(block):
+            bits[rows] = mixer.bits(texts)
+        return pa.table({key: block[key], "bits": bits, "bits_per_byte": bits / (lengths + 1)})
 
     schema = f"{key} string, bits double, bits_per_byte double"
     scores = _with_rare_counts(_distinct_texts(docs, key), model, situations_in, code, schema)
@@ -160,8 +168,16 @@ def bits_by_text(docs: DataFrame, model: ContextModel, key: str) -> DataFrame:
         return Scratch(spark).materialize(scores.dropDuplicates([key]))
 
 
-def _pieces(block: pa.Table) -> Iterator[pa.Array]:
-    return (texts[some] for texts in block["text"].chunks for some in chunks(texts, _PIECE_BYTES))
+def _pieces(block: pa.Table) -> Iterator[tuple[np.ndarray, pa.Array]]:
+    """The row numbers and texts of one piece after another. Texts of similar length go together."""
+    first_row = 0
+    for texts in block["text"].chunks:
+        by_length = np.argsort(pc.binary_length(texts).to_numpy())
+        # The sorted copy serves only to cut the pieces, and is gone before they are coded.
+        pieces = [by_length[some] for some in chunks(texts.take(by_length), _PIECE_BYTES)]
+        release_memory()
+        yield from ((first_row + rows, texts.take(rows)) for rows in pieces)
+        first_row += len(texts)
 
 
 def _distinct_texts(docs: DataFrame, key: str) -> DataFrame:
@@ -280,63 +296,99 @@ def _packed(numbers: np.ndarray, offsets: Sequence[int]) -> pa.BinaryArray:
 
 
 def _unpacked(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return bytes_of(lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists)[0].view(np.uint64)
+    return _numbers_of(lists)[0]
+
+
+def _numbers_of(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all lists end to end, and the offsets of the lists in them."""
+    data, offsets = bytes_of(lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists)
+    return data.view(np.uint64), offsets // 8
 
 
-def _rare_priority(counts: DataFrame, broadcast_pairs: int) -> int:
-    """The highest priority that no longer fits into the broadcast. There are at most 256 per doubling of a count."""
-    sizes = counts.groupBy("priority").agg(F.sum(F.octet_length("followers"))).collect()
-    for priority, n_bytes in sorted(sizes, reverse=True):
+def _beyond_broadcast(counts: DataFrame, broadcast_pairs: int) -> tuple[int, int]:
+    """The highest priority that no longer fits into the broadcast, and the number of pairs that are left out with it.
+
+    There are at most 256 priorities per doubling of a count.
+    """
+    sizes = sorted(counts.groupBy("priority").agg(F.sum(F.octet_length("followers"))).collect(), reverse=True)
+    for place, (priority, n_bytes) in enumerate(sizes):
         broadcast_pairs -= n_bytes // 8
         if broadcast_pairs < 0:
-            return priority
-    return -1
+            return priority, sum(size for _, size in sizes[place:]) // 8
+    return -1, 0
 
 
 def _in_blocks(rows: DataFrame, row_hash: Column, least_blocks: int) -> DataFrame:
     """Deal the rows by ``block``, equally many blocks to each partition. A hash would give some several times as many.
 
-    Blocks are much work for their bytes, so their partitions are never merged.
+    Blocks are much work for their bytes, so their partitions are never merged. The column's metadata has their number.
     """
     width = shuffle_width(rows.sparkSession)
     blocks = width * max(1, -(-least_blocks // width))
-    return rows.withColumn("block", F.pmod(row_hash, blocks).cast("int")).repartitionById(width, "block")
+    dealt = rows.withColumn("block", F.pmod(row_hash, blocks).cast("int")).withMetadata("block", {"number": blocks})
+    return dealt.repartitionById(width, "block")
 
 
 def _with_rare_counts(
     blocks: DataFrame,
     model: ContextModel,
     situations_in: Callable[[pa.Table], Iterator[np.ndarray]],
-    finish: Callable[[pa.Table, Counts], pa.Table],
+    finish: Callable[[pa.Table, Followers], pa.Table],
     schema: str,
 ) -> DataFrame:
     """Call ``finish`` with each block and the counts of those contexts of its situations that are not broadcast."""
-    predictors, frequent = model.predictors, model.frequent
-
-    def ask(block: pa.Table) -> pa.Table:
-        wanted = []
-        for situations in (piece[some] for piece in situations_in(block) for some in slices(len(piece))):
-            for predictor in predictors:
-                contexts = _without_runs(predictor.pairs(situations) >> 8)
-                wanted.append(contexts[~frequent.value.knows_context(contexts << 8)])
-        contexts = _without_runs(np.sort(np.concatenate(wanted))).view(np.int64)
-        release_memory()
-        return pa.table({"context": contexts, "block": pa.repeat(block["block"][0], len(contexts))})
 
     def meet(block: pa.Table, answers: pa.Table) -> pa.Table:
-        known = Counts(*_pairs_and_counts(answers))
+        offsets = offsets_of(_unpacked(answers["sizes"]))
+        known = Followers(_unpacked(answers["contexts"]), offsets, _unpacked(answers["followers"]))
         release_memory()
         finished = finish(block, known)
         release_memory()
         return finished
 
-    rare = model.counts.where(F.col("priority") <= model.rare_priority).drop("priority")
-    questions = blocks.groupBy("block").applyInArrow(ask, "context bigint, block int")
-    # Spark cannot tell how many questions a Python stage asks, and must not try to broadcast them.
-    answers = questions.hint("merge").join(rare, "context").repartitionById(shuffle_width(blocks.sparkSession), "block")
+    answers = _rare_answers(blocks, model, situations_in).repartitionById(shuffle_width(blocks.sparkSession), "block")
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(meet, schema)
 
 
+def _rare_answers(
+    blocks: DataFrame, model: ContextModel, situations_in: Callable[[pa.Table], Iterator[np.ndarray]]
+) -> DataFrame:
+    """A row for each block and each shard of the counts that it needs, as a row per context would cost Spark far more.
+
+    There are so many shards that each holds a bounded part of the counts and is asked about as much as one block asks.
+    """
+    predictors, frequent, width = model.predictors, model.frequent, shuffle_width(blocks.sparkSession)
+    n_shards = max(blocks.schema["block"].metadata["number"], model.rare_pairs // _PAIRS_PER_SHARD + 1)
+
+    def ask(block: pa.Table) -> pa.Table:
+        wanted = []
+        for situations in (piece[some] for piece in situations_in(block) for some in slices(len(piece))):
+            wanted.extend(_without_runs(predictor.pairs(situations) >> 8) for predictor in predictors)
+        contexts = _without_runs(np.sort(np.concatenate(wanted)))
+        contexts = contexts[~frequent.value.knows_context(contexts << 8)]
+        shards = (contexts % _SHARD_PRIME % n_shards).astype(np.min_scalar_type(n_shards))
+        order = np.argsort(shards, kind="stable")
+        offsets = run_offsets(shards[order])
+        asked, lists = shards[order[offsets[:-1]]].astype(np.int32), _packed(contexts[order], offsets)
+        release_memory()
+        return pa.table({"shard": asked, "block": pa.repeat(block["block"][0], len(asked)), "contexts": lists})
+
+    rare = model.counts.where(F.col("priority") <= model.rare_priority).drop("priority")
+    rare = rare.withColumn("shard", (F.col("context") % _SHARD_PRIME % n_shards).cast("int"))
+    questions = blocks.groupBy("block").applyInArrow(ask, _QUESTIONS)
+    questions, rare = (rows.repartitionById(width, "shard").groupBy("shard") for rows in (questions, rare))
+    return questions.cogroup(rare).applyInArrow(_answer, _ANSWERS)
+
+
+def _answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
+    """Add to each list of ``contexts`` all their ``followers`` and, in ``sizes``, how many each context has."""
+    contexts, offsets = _numbers_of(questions["contexts"])
+    found = shard["followers"].take(pc.index_in(contexts.view(np.int64), shard["context"]))
+    followers, starts = _numbers_of(found.fill_null(b""))
+    lists = {"sizes": _packed(np.diff(starts), offsets), "followers": _packed(followers, starts[offsets])}
+    return pa.table({"block": questions["block"], "contexts": questions["contexts"]} | lists)
+
+
 def _predicted_from_others(seen: DataFrame, model: ContextModel) -> DataFrame:
     """In bundles of one ``gate``, the ``counts`` of situations and their ``log_odds`` with one occurrence left out."""
     predictors, frequent = model.predictors, model.frequent
@@ -344,9 +396,9 @@ def _predicted_from_others(seen: DataFrame, model: ContextModel) -> DataFrame:
     def situations_in(block: pa.Table) -> Iterator[np.ndarray]:
         yield _from_lists(block)[0]
 
-    def predict(block: pa.Table, rare: Counts) -> pa.Table:
+    def predict(block: pa.Table, rare: Followers) -> pa.Table:
         situations, counts = add_up(*_from_lists(block))
-        found = Predictions(situations, counts, predictors, frequent.value, rare, left_out=1)
+        found = Predictions(situations, predictors, frequent.value, rare, left_out=1)
         bundles = [
             {"gate": gate, "log_odds": found.log_odds[rows].T.tobytes(), "counts": counts[rows].tobytes()}
             for gate in range(GATES)

@@ -12,7 +12,7 @@ matrix product.
 from __future__ import annotations
 
 from bisect import bisect_right
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -21,10 +21,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from waferlens.llm.batches import chunks, offsets_of, owners
-from waferlens.llm.bit_predictors import GATES, LOG_ODDS_STEP, Predictions, Recall, situations_of
+from waferlens.llm.batches import offsets_of, owners
+from waferlens.llm.bit_predictors import (
+    GATES,
+    LOG_ODDS_STEP,
+    RECALLED,
+    Predictions,
+    Recall,
+    grouped_situations,
+    share_rows,
+)
 
-_GROUP_BYTES = 1 << 18
 _BLOCK_BYTES = 64
 _WEIGHT_RATE = np.float32(0.0015)
 _MAP_RATE = np.float32(0.0005)
@@ -32,49 +39,51 @@ _MAP_RATE = np.float32(0.0005)
 # log-odds, so that both bits' probabilities still sum to 1. It is a weighted sum of one ramp up to each knot.
 _MAP_KNOTS = (1, 2, 4)
 _SUREST_LOG_ODDS = 16
-_LANES_AT_ONCE = 256
+_LANES_AT_ONCE = 128
 
 
 @dataclass(frozen=True)
 class Mixer:
-    """The corpus's predictions for every situation of the texts to be coded, and the predictors that need none.
+    """What gives the corpus's predictions for a list of situations, and the predictors that need no corpus.
 
     The starting ``weights`` are by gate, half-byte and predictor, with the ``recalls`` last.
     """
 
-    predictions: Predictions
+    predict: Callable[[np.ndarray], Predictions]
     recalls: Sequence[Recall]
     weights: np.ndarray
 
     def bits(self, texts: pa.Array) -> np.ndarray:
-        """The length to which an arithmetic coder would compress each text."""
-        # Texts of similar length go together, so that few steps are taken for the sake of a single long lane.
-        by_length = np.argsort(pc.binary_length(texts).to_numpy())
-        texts, bits = texts.take(by_length), np.zeros(len(texts))
-        for group in chunks(texts, _GROUP_BYTES):
-            bits[by_length[group]] = self._bits_of_group(*situations_of(texts[group]))
-        return bits
-
-    def _bits_of_group(self, situations: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        rows = self.predictions.rows(situations)
-        lanes = _Lanes(self.predictions.gate.take(rows), offsets)
+        """The length to which an arithmetic coder would compress each of at least one text.
+
+        All the texts step together. If they are of similar length, few steps are taken for a single long lane.
+        """
+        offsets = offsets_of(pc.binary_length(texts).to_numpy() + 1)
+        situations = np.empty(offsets[-1], np.uint64)
         # One more position, at which every predictor gives even odds, fills the lanes' last blocks.
-        rows = np.append(rows, -1)
-        recalled = [np.append(recall.log_odds(situations, offsets), np.uint64(0)) for recall in self.recalls]
+        wrong_bits = np.full((len(self.recalls), offsets[-1] + 1), len(RECALLED) - 1, np.uint16)
+        for places, found, starts in grouped_situations(texts):
+            situations[places] = found
+            for wrong, recall in zip(wrong_bits, self.recalls):
+                wrong[places] = recall.wrong_bits(found, starts)
+        situations, rows = share_rows(situations)
+        predictions = self.predict(situations)
+        lanes = _Lanes(predictions.gate[rows], offsets)
+        rows = np.append(rows, np.uint32(len(situations)))
 
         weights, bits = self.weights[lanes.gate], np.zeros(len(lanes.gate))
         corrections = np.zeros((len(weights), len(_MAP_KNOTS)), np.float32)
         for places, steps in lanes.schedule():
-            inputs = self._inputs(rows.take(places), [log_odds.take(places) for log_odds in recalled])
+            counted = predictions.log_odds.take(rows.take(places), axis=0)
+            inputs = self._inputs(counted, [RECALLED.take(wrong.take(places)) for wrong in wrong_bits])
             for blocks, some in steps:
                 bits[some] += _learn_from(inputs[blocks].astype(np.float32), weights[some], corrections[some])
         # Each bit of the filling added exactly one bit.
         return np.bincount(lanes.text, bits - 8 * (-lanes.length % _BLOCK_BYTES))
 
-    def _inputs(self, rows: np.ndarray, recalled: list[np.ndarray]) -> np.ndarray:
+    def _inputs(self, counted: np.ndarray, recalled: list[np.ndarray]) -> np.ndarray:
         """By block, half-byte, predictor and bit, the log-odds of the bit that occurs."""
-        counted = self.predictions.log_odds.take(rows, axis=0)
-        inputs = np.empty((len(rows), 2, self.weights.shape[-1], _BLOCK_BYTES), np.uint32)
+        inputs = np.empty((len(counted), 2, self.weights.shape[-1], _BLOCK_BYTES), np.uint32)
         for number, log_odds in enumerate([*np.moveaxis(counted, 2, 0), *recalled]):
             inputs[:, :, number] = log_odds[..., None].view(np.uint32).swapaxes(1, 2)
         return inputs.view(np.int8)
@@ -84,8 +93,8 @@ class _Lanes:
     """Lanes from the longest to the shortest, and their blocks laid out step by step."""
 
     def __init__(self, gate: np.ndarray, offsets: np.ndarray):
-        by_gate = [np.flatnonzero(gate == number) for number in range(GATES)]
-        lengths = np.diff([np.searchsorted(places, offsets) for places in by_gate]).ravel()
+        by_gate = [np.flatnonzero(gate == number).astype(np.uint32) for number in range(GATES)]
+        lengths = np.diff([places.searchsorted(offsets.astype(np.uint32)) for places in by_gate]).ravel()
         used = np.argsort(-lengths, kind="stable")[: np.count_nonzero(lengths)]
         self.gate, self.text = np.divmod(used, len(offsets) - 1)
         self.length = lengths[used]
@@ -94,7 +103,7 @@ class _Lanes:
 
         step = owners(step_offsets)
         self._lane = np.arange(len(step)) - step_offsets[step]
-        windows = sliding_window_view(np.concatenate([*by_gate, np.zeros(_BLOCK_BYTES, np.int64)]), _BLOCK_BYTES)
+        windows = sliding_window_view(np.concatenate([*by_gate, np.zeros(_BLOCK_BYTES, np.uint32)]), _BLOCK_BYTES)
         self._places = windows[offsets_of(lengths)[used[self._lane]] + step * _BLOCK_BYTES]
         last_blocks = step_offsets[blocks - 1] + np.arange(len(used))
         is_filled = np.arange(_BLOCK_BYTES) <= (self.length[:, None] - 1) % _BLOCK_BYTES
@@ -111,7 +120,7 @@ class _Lanes:
                 (slice(start - origin, stop - origin), slice(self._lane[start], self._lane[stop - 1] + 1))
                 for start, stop in pairwise(edges[first : last + 1])
             ]
-            yield self._places[origin : edges[last]], steps
+            yield self._places[origin : edges[last]].astype(np.int64), steps
             first = last
 
 

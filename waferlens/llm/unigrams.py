@@ -8,20 +8,25 @@ from __future__ import annotations
 
 import math
 from functools import partial
-from itertools import pairwise, repeat
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waferlens.llm.batches import count_words, map_texts, record, split_lowered_words, strings
+from waferlens.llm.batches import bytes_of, count_words, map_texts, record, split_lowered_words
+from waferlens.llm.bit_predictors import HashIndex, scatter, slices
 from waferlens.llm.corpus import document_key, spare_name, with_fields
 from waferlens.llm.shortlists import most_frequent
 from waferlens.session import Scratch
 
 _LOOKED_UP = "n_words bigint, n_known bigint, log_counts double, rare_words array<string>"
+# A word of up to so many bytes fits, with its length, into two 64-bit numbers.
+_SHORT_BYTES = 15
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def score_unigrams(docs: DataFrame, training: DataFrame, broadcast_words: int = 1 << 18) -> DataFrame:
@@ -37,8 +42,9 @@ def score_unigrams(docs: DataFrame, training: DataFrame, broadcast_words: int =
         counts = scratch.materialize(count_words(training, split_lowered_words))
         n_ends = training.count()
         n_words, n_distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-        frequent = most_frequent(counts, broadcast_words).toArrow().to_pydict()
-        frequent = spark.sparkContext.broadcast(dict(zip(frequent["word"], frequent["n"])))
+        frequent = most_frequent(counts, broadcast_words).toArrow()
+        frequent = _FrequentWords(frequent["word"].combine_chunks(), frequent["n"].to_numpy())
+        frequent = spark.sparkContext.broadcast(frequent)
 
         look_up = partial(_look_up, frequent=frequent)
         found = map_texts(spark, lambda: look_up, _LOOKED_UP)
@@ -62,16 +68,54 @@ def score_unigrams(docs: DataFrame, training: DataFrame, broadcast_words: int =
     return with_fields(joined, F.col(fields)).drop(key, fields)
 
 
-def _look_up(texts: pa.Array, frequent: Broadcast[dict[str, int]]) -> pa.StructArray:
+class _FrequentWords:
+    """The counts of some distinct words. Short ones are looked up as numbers, which is far faster than as text."""
+
+    def __init__(self, words: pa.Array, counts: np.ndarray):
+        # A first entry, the empty word, stands for all that are not listed.
+        words = pa.concat_arrays([pa.array([""], words.type), words])
+        self._log_counts = np.log10(np.append(0, counts) + 1)
+        keys, self._tails = _as_numbers(words)
+        self._index = HashIndex(keys, np.append(1, counts))
+        self._other_places = np.append(0, self._find(words)[1])
+        self._others = words.take(self._other_places)
+
+    def log_counts(self, words: pa.Array) -> np.ndarray:
+        """``log10(c + 1)`` for each word's count c, which is 0 if the word is not listed."""
+        places, is_missed = np.empty(len(words), np.int64), np.zeros(len(words), bool)
+        for some in slices(len(words)):
+            places[some], missed = self._find(words[some])
+            is_missed[some][missed] = True
+        others = pc.index_in(words.filter(is_missed), self._others).fill_null(0)
+        places[is_missed] = self._other_places.take(others.to_numpy())
+        return self._log_counts.take(places)
+
+    def _find(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        keys, tails = _as_numbers(words)
+        places, missed = self._index.find(keys)
+        is_missed = (self._tails.take(places) != tails) | (tails >> 56 > _SHORT_BYTES)
+        is_missed[missed] = True
+        return places, np.flatnonzero(is_missed)
+
+
+def _as_numbers(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Per word a key and a tail, which together tell short words apart. A tail's top byte tells whether it is short."""
+    data, offsets = bytes_of(words)
+    starts, lengths = offsets[:-1], np.minimum(np.diff(offsets), _SHORT_BYTES + 1)
+    windows = np.ndarray(len(data) + 9, "<u8", np.append(data, np.zeros(16, np.uint8)), strides=1)
+    heads, tails = (windows[starts + skip] & _FIRST_BYTES.take(lengths - skip, mode="clip") for skip in (0, 8))
+    tails |= lengths.view(np.uint64) << 56
+    return heads ^ scatter(tails, 64).view(np.uint64), tails
+
+
+def _look_up(texts: pa.Array, frequent: Broadcast[_FrequentWords]) -> pa.StructArray:
     words, offsets = split_lowered_words(texts)
-    words = words.dictionary_encode()
-    counts = np.fromiter(map(frequent.value.get, strings(words.dictionary), repeat(0)), np.int64)
-    log_counts = np.log10(counts + 1)[words.indices.to_numpy()]
+    log_counts = frequent.value.log_counts(words)
     rare = np.flatnonzero(log_counts == 0)
     rare_offsets = np.searchsorted(rare, offsets)
     return record(
         n_words=np.diff(offsets),
         n_known=np.diff(offsets - rare_offsets),
         log_counts=np.array([log_counts[start:stop].sum() for start, stop in pairwise(offsets)]),
-        rare_words=pa.ListArray.from_arrays(rare_offsets, words.take(rare).dictionary_decode()),
+        rare_words=pa.ListArray.from_arrays(rare_offsets, words.take(rare)),
     )
